@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from registerkit.functions.sql import quoted
-from registerkit.functions.text import token_set, tokens
-
 _V, _C = "[aeiouyè]", "[^aeiouyè]"
 # What must stand before a suffix for it to lie in the algorithm's regions R1 and R2.
 _R1 = f"^((?>.*?{_V}{_C}).*?)"
@@ -41,9 +37,3 @@ def dutch_stem(word: Column | str) -> Column:
     plain = F.translate(word, "äëïöüáéíóú", "aeiouaeiou")
     stem = reduce(lambda text, step: F.regexp_replace(text, *step), _STEPS, plain)
     return F.translate(stem, "IY", "iy")
-
-
-def stemmed_tokens(text: Column | str, stop_words: Sequence[str]) -> Column:
-    """The set of stems of a text's tokens, leaving out the stop words."""
-    words = F.array_except(tokens(text), F.expr(f"CAST(array({quoted(*stop_words)}) AS array<string>)"))
-    return token_set(F.transform(words, dutch_stem))

@@ -1,4 +1,4 @@
-"""Moving repeated versions from the register to the archive, and back.
+"""Moving repeated versions from the register to the archive.
 
 The losers are found on the key columns of all tables at once. Each table that has any is then
 read and written a single time, joined on the unique gid, so no business key can skew it.
@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from registerkit.functions.formats import pack_json, unpack_json
+from registerkit.functions.formats import pack_json
 from registerkit.functions.sql import per_table, quoted
-from registerkit.model import ARCHIVE, KEYED, LOAD_LOG, REGISTER, STATISTICS, TableSpec
+from registerkit.model import ARCHIVE, KEYED, REGISTER, STATISTICS, TableSpec
 from registerkit.operators.dedup import deduplicate, replaced_in_turn
 from registerkit.operators.relational import absent_rows, broadcast_if_small, union_all
 from registerkit.plans import statistics
@@ -75,21 +75,6 @@ def remove_in_turn(pending: Transaction, marks: Mapping[str, int], names: Sequen
     return removals.withColumnRenamed("replaced_in", "file_id")
 
 
-def roll_back_delivery(store: Store, file_id: int) -> None:
-    """Undo the latest delivery: drop its rows and put back the older ones that it displaced."""
-    if file_id != statistics.latest_delivery(store):
-        raise ValueError(f"delivery {file_id} is not the latest in the register")
-    others = f"file_id != {file_id}"
-    tables = {
-        name: store[name].where(others) for name in (*REGISTER, ARCHIVE, STATISTICS, LOAD_LOG) if name in store
-    }
-    displaced = store[ARCHIVE].where(f"file_id = {file_id}")
-    for name in tables.keys() & set(KEYED):
-        tables[name] = tables[name].unionByName(unarchive(displaced, REGISTER[name]).where(others))
-    with store.transaction() as pending:
-        pending.write(replace=tables)
-
-
 def archive_duplicates(removed: DataFrame, spec: TableSpec) -> DataFrame:
     """Removed rows as the archive keeps them: the key in columns and all else as JSON."""
     return removed.withColumn("rest", pack_json(spec.rest.names)).selectExpr(
@@ -97,13 +82,6 @@ def archive_duplicates(removed: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def unarchive(archive: DataFrame, spec: TableSpec) -> DataFrame:
-    """The archived rows of one table, exactly as they were."""
-    rows = archive.where(f"table_name = {quoted(spec.name)}")
-    unpacked = rows.select("gid", *spec.key, F.inline(F.array(unpack_json("rest", spec.rest))))
-    return unpacked.select(*spec.schema.names)
-
-
 def _statistics_of(version: Version, file_id: int) -> list[Row]:
     """The delivery's statistics and mark, one row per keyed table."""
     if STATISTICS not in version:

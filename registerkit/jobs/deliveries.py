@@ -19,13 +19,14 @@ from registerkit.jobs.deduplicate import deduplicate_delivery, record_statistics
 from registerkit.jobs.ledger import enter_download, finish_deliveries
 from registerkit.jobs.load import append_records
 from registerkit.jobs.refresh import refresh_all
+from registerkit.jobs.rollback import take_out
 from registerkit.jobs.setup import create_store
 from registerkit.jobs.snapshots import AFTER_CLEANING, BEFORE_CLEANING, snapshot_tables
 from registerkit.model import ARCHIVE, KEYED, LEDGER, LOAD_LOG, QUARANTINE, REGISTER, SCHEMAS, STATISTICS, Tables
 from registerkit.operators.numbering import dense_ids
 from registerkit.plans import ledger
 from registerkit.plans.derived import DERIVATIONS
-from registerkit.session import concurrently, literal_rows
+from registerkit.session import literal_rows, side_by_side
 from registerkit.sources.folders import read_dump
 from registerkit.sources.records import Records, read_json_records
 from registerkit.sources.store import Store
@@ -74,23 +75,26 @@ def json_source(raw: DataFrame) -> Source:
 def process_next_delivery(store: Store, source: Source, options: Options = Options()) -> Outcome | None:
     """Finish the delivery that was under way, or else process the oldest pending one, if any."""
     if _UNDER_WAY in store.state:
-        return process_delta(store, store.state[_UNDER_WAY]["file_id"], source, options)
+        return process_delta(store, store.state[_UNDER_WAY], source, options)
     oldest = ledger.oldest_pending(store[LEDGER]).select("file_id").first()
     return None if oldest is None else process_delta(store, oldest.file_id, source, options)
 
 
 def process_delta(store: Store, file_id: int, source: Source, options: Options = Options()) -> Outcome:
     """Take one delivery through all its remaining steps."""
-    under_way = store.state.get(_UNDER_WAY)
-    if under_way and under_way["file_id"] != file_id:
-        raise RuntimeError(f"delivery {under_way['file_id']} has to be finished first")
+    if store.state.get(_UNDER_WAY, file_id) != file_id:
+        raise RuntimeError(f"delivery {store.state[_UNDER_WAY]} has to be finished first")
+
+    def snapshot_as_loaded() -> None:
+        if options.snapshots:
+            snapshot_tables(_as_loaded(store), options.snapshots, file_id, BEFORE_CLEANING)
+
     try:
-        if not under_way:
+        if _UNDER_WAY not in store.state:
             _load(store, file_id, source(file_id), options)
-        if options.snapshots:
-            loaded = Store(store.spark, store.root, store.state[_UNDER_WAY]["version_before"] + 1)
-            snapshot_tables(loaded, options.snapshots, file_id, BEFORE_CLEANING)
-        removed_rows = deduplicate_delivery(store, file_id)
+        _, removed_rows = side_by_side(
+            store.spark, snapshot_as_loaded, lambda: deduplicate_delivery(store, file_id)
+        )
         log.info("delivery %s: removed %s duplicates", file_id, removed_rows)
         if options.refresh_at:
             refresh_all(store, options.refresh_at)
@@ -112,8 +116,11 @@ def process_backlog(store: Store, records: Records, options: Options = Options(s
     """
     if _UNDER_WAY in store.state:
         process_next_delivery(store, records.of_delivery, options)
-    queue, _ = dense_ids(ledger.pending(store[LEDGER]), ledger.PENDING_ORDER, name="run_no")
-    for delivery in queue.orderBy("run_no").select("file_id").toLocalIterator():
+    loadable = "all_readable <=> true" if options.strict else "all_readable IS NOT NULL"
+    waiting = ledger.pending(store[LEDGER]).join(records.deliveries(), "file_id", "left")
+    queue, _ = dense_ids(waiting, ledger.PENDING_ORDER, name="run_no")
+    _refuse(store, queue.where(f"NOT ({loadable})"), records, options)
+    for delivery in queue.where(loadable).orderBy("run_no").select("file_id").toLocalIterator():
         process_delta(store, delivery.file_id, records.of_delivery, options)
     totals = (
         store[STATISTICS]
@@ -142,37 +149,55 @@ def initial_load(spark: SparkSession, root: str, dump: str, areas: Tables, optio
 def _load(store: Store, file_id: int, records: Records, options: Options) -> None:
     """Publish the delivery's rows, its statistics and its status Updated together."""
     if options.strict and not records.rejected.isEmpty():
-        with store.transaction() as pending:
-            pending.write(append={QUARANTINE: records.rejected})
+        _refuse(store, _only(store, file_id), records, options)
         raise DeliveryRefused("it has unreadable records")
-    if records.is_empty():
-        raise DeliveryRefused("it has no records")
     if STATISTICS not in store and any(name in store for name in KEYED):
         record_statistics(store)
 
-    with store.transaction() as pending:
+    def append() -> None:
+        loaded = append_records(pending, records)
+        if not any(table.new_rows for table in loaded) and records.rejected.isEmpty():
+            raise DeliveryRefused("it has no records")
+        sizes = [{"file_id": file_id, **asdict(table)} for table in loaded]
+        earlier = pending[STATISTICS].where(f"file_id != {file_id}")
+        taken = literal_rows(store.spark, sizes, SCHEMAS[STATISTICS])
+        pending.write(replace={STATISTICS: earlier.unionByName(taken).hint("rebalance")})
 
-        def append() -> None:
-            sizes = [{"file_id": file_id, **asdict(table)} for table in append_records(pending, records)]
-            earlier = pending[STATISTICS].where(f"file_id != {file_id}")
-            taken = literal_rows(store.spark, sizes, SCHEMAS[STATISTICS])
-            pending.write(replace={STATISTICS: earlier.unionByName(taken).hint("rebalance")})
+    def mark_updated() -> None:
+        finish_deliveries(pending, _only(store, file_id), "Updated", options.clock())
+
+    with store.transaction() as pending:
+        side_by_side(store.spark, append, mark_updated)
+        pending.state[_UNDER_WAY] = file_id
 
-        def mark_updated() -> None:
-            finish_deliveries(pending, _only(store, file_id), "Updated", options.clock())
 
-        concurrently(store.spark, lambda step: step(), [append, mark_updated])
-        pending.state[_UNDER_WAY] = {"file_id": file_id, "version_before": store.version}
+def _refuse(store: Store, refused: DataFrame, records: Records, options: Options) -> None:
+    """Mark deliveries Error without loading them, keeping their bad records for inspection."""
+    if not refused.isEmpty():
+        with store.transaction() as pending:
+            pending.write(append={QUARANTINE: records.rejected.join(refused, "file_id", "left_semi")})
+            finish_deliveries(pending, refused, "Error", options.clock())
 
 
 def _give_up(store: Store, file_id: int, options: Options) -> None:
     with store.transaction() as pending:
-        under_way = pending.state.pop(_UNDER_WAY, None)
-        if under_way:
-            before = Store(store.spark, store.root, under_way["version_before"])
-            pending.revert([*REGISTER, STATISTICS, ARCHIVE, LOAD_LOG, *DERIVATIONS], before)
+        if pending.state.pop(_UNDER_WAY, None) is not None:
+            before = _as_loaded(store).previous()
+            if before is None:
+                # The store was restored from a snapshot of this delivery and has no past.
+                take_out(pending, file_id)
+            else:
+                pending.revert([*REGISTER, STATISTICS, ARCHIVE, LOAD_LOG, *DERIVATIONS], before)
         finish_deliveries(pending, _only(store, file_id), "Error", options.clock())
 
 
+def _as_loaded(store: Store) -> Store:
+    """The first version in which the present delivery is under way."""
+    version = Store(store.spark, store.root, store.version)
+    while (before := version.previous()) is not None and _UNDER_WAY in before.state:
+        version = before
+    return version
+
+
 def _only(store: Store, file_id: int) -> DataFrame:
     return store.spark.sql(f"SELECT {file_id}L AS file_id")

@@ -7,6 +7,7 @@ disagrees with the addresses it came from.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timezone
 from typing import Any
@@ -14,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from registerkit.model import REGISTRY, REGISTRY_HISTORY, SCHEMAS
-from registerkit.plans.derived import DERIVATIONS, NUMBERED_LINKS, DerivedTables, number_rows, stamp_refresh
+from registerkit.plans.derived import DERIVATIONS, INTERMEDIATES, DerivedTables, number_rows, stamp_refresh
 from registerkit.plans.register import Register
 from registerkit.session import checkpoint, concurrently, literal_rows
 from registerkit.sources.store import Store, Transaction, Version
@@ -77,12 +78,12 @@ def _rebuild(pending: Transaction, numbers: Mapping[str, int], as_of: datetime)
     published = {name: pending[name] for name in DERIVATIONS if name in pending and name not in numbers}
     tables = DerivedTables(Register(pending, as_of), published)
     sources = {name: DERIVATIONS[name].source for name in numbers}
-    if list(sources.values()).count(NUMBERED_LINKS) > 1:
-        sources[NUMBERED_LINKS] = None
+    readers = Counter(sources.values())
+    sources.update({name: None for name in INTERMEDIATES if readers[name] > 1})
     sizes = {}
 
     def build(name: str) -> None:
-        if name == NUMBERED_LINKS:
+        if name in INTERMEDIATES:
             tables.ready[name] = checkpoint(tables[name])
         else:
             sizes[name] = materialize(pending, name, tables[name], numbers[name])

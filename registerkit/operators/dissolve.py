@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions import geometry
-from registerkit.operators.relational import union_all
+from registerkit.operators.relational import join_summary
 from registerkit.operators.rings import chain_edges
 from registerkit.operators.spatial import points_in_boxes
 from registerkit.session import checkpoint
@@ -27,59 +27,63 @@ _CELL_SIZE = 512.0
 
 def dissolve(df: DataFrame, keys: Sequence[str], outline: str) -> DataFrame:
     """One row per group with the union of its outlines, which is empty if they hold no land."""
-    edge = "IF(forward, array(x1, y1, x2, y2), array(x2, y2, x1, y1)) AS edge"
-    border = boundary_edges(df, keys, outline).selectExpr(*keys, edge)
-    groups = union_all([border, df.select(*keys)]).groupBy(*keys)
-    gathered = groups.agg(F.expr("collect_list(edge) AS edges"))
-    return checkpoint(gathered.select(*keys, chain_edges("edges").alias(outline)))
+    return dissolve_stretches(stretches(df, keys, outline), keys, outline)
 
 
-def boundary_edges(df: DataFrame, keys: Sequence[str], outline: str) -> DataFrame:
-    """The stretches that have a group's land on one side only.
+def stretches(df: DataFrame, keys: Sequence[str], outline: str) -> DataFrame:
+    """The borders of all outlines, cut so that a shared stretch has the same ends in each.
 
-    Each runs from its lower end ``x1, y1`` to its higher, and ``forward`` tells whether the land
-    is then on the left. A stretch has the same ends in every group that it borders.
+    A stretch runs from its lower end ``x1, y1`` to its higher, and ``forward`` tells whether the
+    land is then on its left. An outline without land gives a row of nulls.
     """
-    edges = checkpoint(directed_edges(df, keys, outline).distinct())
-    pieces = _split_at_vertices(edges, keys).selectExpr(
-        "*", "x1 < x2 OR (x1 = x2 AND y1 < y2) AS forward"
-    )
+    pieces = _split_at_vertices(checkpoint(directed_edges(df, keys, outline)), keys)
     flipped = zip(EDGE, ("x2", "y2", "x1", "y1"))
-    stretches = pieces.selectExpr(
+    return pieces.selectExpr("*", "x1 < x2 OR (x1 = x2 AND y1 < y2) AS forward").selectExpr(
         *keys, *[f"IF(forward, {end}, {other}) AS {end}" for end, other in flipped], "forward"
     )
-    sides = stretches.groupBy(*keys, *EDGE).agg(
-        F.expr("max(forward) AS forward"), F.expr("min(forward) != max(forward) AS inland")
-    )
-    return sides.where("NOT inland").drop("inland")
 
 
-def shared_borders(df: DataFrame, key: str, outline: str) -> DataFrame:
-    """``(a, b, border_length)`` for the groups ``a < b`` that share more than single points.
+def dissolve_stretches(borders: DataFrame, keys: Sequence[str], outline: str) -> DataFrame:
+    """:func:`dissolve` from ready :func:`stretches`, which several groupings can share."""
+    edge = "CASE forward WHEN true THEN array(x1, y1, x2, y2) WHEN false THEN array(x2, y2, x1, y1) END"
+    gathered = _rim(borders, keys).groupBy(*keys).agg(F.expr(f"collect_list({edge}) AS edges"))
+    return checkpoint(gathered.select(*keys, chain_edges("edges").alias(outline)))
+
+
+def shared_borders(borders: DataFrame, key: str) -> DataFrame:
+    """``(a, b, border_length)`` for the groups ``a < b`` that have :func:`stretches` in common.
 
     A stretch borders two groups unless some cover the same land, so the join stays linear.
     """
-    stretches = checkpoint(boundary_edges(df, [key], outline).where(f"{key} IS NOT NULL"))
-    a, b = (stretches.selectExpr(*EDGE, f"{key} AS {side}") for side in "ab")
+    rim = checkpoint(_rim(borders.where("forward IS NOT NULL"), [key]))
+    a, b = (rim.selectExpr(*EDGE, f"{key} AS {side}") for side in "ab")
     length = F.expr("sum(hypot(x2 - x1, y2 - y1)) AS border_length")
     return a.join(b, list(EDGE)).where("a < b").groupBy("a", "b").agg(length)
 
 
 def directed_edges(df: DataFrame, keys: Sequence[str], outline: str) -> DataFrame:
-    """The sides of all rings that enclose something, directed so that the land is on the left."""
+    """The sides of all rings with the land on their left; nulls for what encloses nothing."""
     shape = geometry.as_multi(outline, df.schema[outline].dataType)
     rings = (
-        df.select(*keys, F.explode(shape).alias("rings"))
-        .selectExpr(*keys, "posexplode(rings) AS (place, ring)")
+        df.select(*keys, F.explode_outer(shape).alias("rings"))
+        .selectExpr(*keys, "posexplode_outer(rings) AS (place, ring)")
         .withColumn("area", geometry.signed_area("ring"))
     )
     oriented = f"""CASE WHEN abs(area) < {geometry.NO_AREA}D THEN NULL
                         WHEN (area > 0) = (place = 0) THEN ring ELSE reverse(ring) END"""
     return (
         rings.selectExpr(*keys, f"{oriented} AS ring")
-        .selectExpr(*keys, f"inline({geometry.ring_edges('ring')})")
-        .where("x1 != x2 OR y1 != y2")
+        .selectExpr(*keys, f"inline_outer({geometry.ring_edges('ring')})")
+        .where("x1 IS NULL OR x1 != x2 OR y1 != y2")
+    )
+
+
+def _rim(borders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's stretches, once, without those that have its land on both sides."""
+    sides = borders.groupBy(*EDGE, *keys).agg(
+        F.expr("max(forward) AS forward"), F.expr("min(forward) AS always_forward")
     )
+    return sides.where("forward <=> always_forward").drop("always_forward")
 
 
 def _split_at_vertices(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,7 +109,7 @@ def _split_at_vertices(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         for axis in "xy"
     ]
     return (
-        edges.join(cuts, list(EDGE), "left")
+        join_summary(edges, cuts, EDGE, "left")
         .selectExpr(*keys, *stops)
         .selectExpr("*", "explode(sequence(1, size(xs) - 1)) AS i")
         .selectExpr(*keys, "xs[i - 1] AS x1", "ys[i - 1] AS y1", "xs[i] AS x2", "ys[i] AS y2")

@@ -36,6 +36,14 @@ def override_columns(df: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
     return df.withColumns(merged).drop(*overrides.values())
 
 
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    With ``withColumn``, each later filter on it is pushed down as one more copy of the expression.
+    """
+    return df.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def order_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sort ascending with nulls last; Spark's own default puts them first."""
     return df.orderBy(*[F.asc_nulls_last(column) for column in columns])

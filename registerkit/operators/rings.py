@@ -28,9 +28,10 @@ def chain_edges(edges: Column | str) -> Column:
     arrow_type = to_arrow_type(OUTLINE)
 
     def chain(batch: pa.Array) -> pa.Array:
+        groups = (row.values.flatten().to_numpy().reshape(-1, 4).tolist() for row in batch)
         outlines = [
-            [[[(x, y, None) for x, y in ring] for ring in rings] for rings in polygons(row.as_py())]
-            for row in batch
+            [[[(x, y, None) for x, y in ring] for ring in rings] for rings in polygons(group)]
+            for group in groups
         ]
         return pa.array(outlines, arrow_type)
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions.text import token_set
-from registerkit.operators.relational import join_summary
+from registerkit.operators.relational import join_summary, with_costly_column
 from registerkit.session import checkpoint
 
 # A token in more documents than this is too common to select candidates on its own.
@@ -96,6 +97,20 @@ class TokenIndex:
         )
 
 
+def translate_tokens(rows: DataFrame, translate: Callable[[str], Column]) -> DataFrame:
+    """Replace each of the ``tokens`` by its translation, or leave it out where that is null.
+
+    The translation runs once per distinct token, of which there are far fewer than rows. Rows
+    that are left without tokens disappear.
+    """
+    others = [name for name in rows.columns if name != "tokens"]
+    words = checkpoint(rows).selectExpr(*others, "array_join(tokens, ' ') AS _text", "explode(tokens) AS token")
+    dictionary = with_costly_column(words.select("token").distinct(), "_new", translate("token"))
+    translated = join_summary(words, dictionary.where("_new IS NOT NULL"), ["token"])
+    gathered = translated.groupBy(*others, "_text").agg(F.expr("sort_array(collect_set(_new)) AS tokens"))
+    return gathered.drop("_text")
+
+
 def _shortened(words: DataFrame, word: str) -> DataFrame:
     """Each word with the hash of itself and of itself without each one of its characters."""
     places = words.selectExpr(word, f"explode(sequence(0, length({word}))) AS _gap")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from registerkit.functions.sql import quoted, wall_clock
 from registerkit.model import BEGIN, END, INACTIVE
-from registerkit.operators.relational import union_all
+from registerkit.operators.relational import union_all, with_costly_column
 
 IN_FORCE = "in_force"
 MAX_MOMENTS = 63
@@ -31,11 +31,7 @@ def is_current(as_of: datetime, status: str | None = None, withdrawn: Sequence[s
 
     With a ``status`` column, that must also be neither null nor one of ``withdrawn``.
     """
-    tests = [has_begun(as_of), f"({END} IS NULL OR {END} >= {wall_clock(as_of)})"]
-    if status:
-        tests.append(f"{status} IS NOT NULL")
-        tests.extend(f"{status} != {quoted(value)}" for value in withdrawn)
-    return "(" + " AND ".join(tests) + ")"
+    return f"({has_begun(as_of)} AND {_not_ended(as_of)} AND {_not_withdrawn(status, withdrawn)})"
 
 
 def current_records(
@@ -49,12 +45,13 @@ def current_records(
         return df.where(is_current(as_of, status, withdrawn))
     if not 0 < len(as_of) <= MAX_MOMENTS:
         raise ValueError(f"give 1 to {MAX_MOMENTS} moments at a time, not {len(as_of)}")
-    mask = " + ".join(
-        f"IF({is_current(moment, status, withdrawn)}, {1 << bit}L, 0L)"
+    mask = " | ".join(
+        f"IF({BEGIN} <= {wall_clock(moment)} AND {_not_ended(moment)}, {1 << bit}L, 0L)"
         for bit, moment in enumerate(as_of)
     )
-    begun = df.where(has_begun(max(as_of)))
-    return begun.withColumn(IN_FORCE, F.expr(mask)).where(f"{IN_FORCE} != 0")
+    possible = f"{has_begun(max(as_of))} AND {_not_ended(min(as_of))}"
+    rows = df.where(possible).where(_not_withdrawn(status, withdrawn))
+    return with_costly_column(rows, IN_FORCE, F.expr(mask)).where(f"{IN_FORCE} != 0")
 
 
 def join_in_force(
@@ -77,3 +74,13 @@ def with_absences(df: DataFrame, key: str) -> DataFrame:
     if IN_FORCE not in df.columns:
         return df
     return union_all([df, df.groupBy(key).agg(F.expr(f"~bit_or({IN_FORCE}) AS {IN_FORCE}"))])
+
+
+def _not_ended(as_of: datetime) -> str:
+    return f"({END} IS NULL OR {END} >= {wall_clock(as_of)})"
+
+
+def _not_withdrawn(status: str | None, withdrawn: Sequence[str]) -> str:
+    if not status:
+        return "true"
+    return f"{status} NOT IN ({quoted(*withdrawn)})" if withdrawn else f"{status} IS NOT NULL"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from registerkit import model
 from registerkit.functions import geometry
 from registerkit.functions.text import address_label, search_tokens
-from registerkit.operators.relational import conform_columns, override_columns, union_all
+from registerkit.operators.relational import conform_columns, override_columns, union_all, with_costly_column
 from registerkit.operators.temporal import join_in_force, with_absences
 from registerkit.plans.register import Register, keep
 
@@ -70,12 +70,10 @@ def objects(register: Register) -> DataFrame:
     """Existing dwellings, moorings and pitches, each with its main number and its point."""
     common = ("identificatie AS adresseerbaarobject", "hoofdadres")
     dwellings = register.existing(model.DWELLINGS, *common, "'VBO' AS typeadresseerbaarobject", "geopunt")
-    plots = (
-        register.existing(model.PLOTS, *common, "soort AS typeadresseerbaarobject", "geovlak")
-        .withColumn("geopunt", geometry.centroid("geovlak"))
-        .withColumn("geopunt", geometry.force_dims("geopunt", 3))
-    )
-    return dwellings.unionByName(plots.drop("geovlak"))
+    plots = register.existing(model.PLOTS, *common, "soort AS typeadresseerbaarobject", "geovlak")
+    centred = with_costly_column(plots, "centre", geometry.centroid("geovlak"))
+    pointed = centred.withColumn("geopunt", geometry.force_dims("centre", 3))
+    return dwellings.unionByName(pointed.drop("geovlak", "centre"))
 
 
 def address_links(register: Register) -> DataFrame:

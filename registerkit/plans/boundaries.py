@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from registerkit import model
 from registerkit.operators.components import label_groups
-from registerkit.operators.dissolve import directed_edges, dissolve, shared_borders
+from registerkit.operators.dissolve import directed_edges, dissolve_stretches, shared_borders, stretches
 from registerkit.operators.spatial import BOX
 from registerkit.plans.addresses import join_areas
 from registerkit.plans.register import Register
@@ -18,19 +18,22 @@ def town_outlines(register: Register) -> DataFrame:
     return register.existing(model.TOWNS, "identificatie AS town_id", "geovlak")
 
 
-def municipal_land(register: Register) -> DataFrame:
-    """``(gemeentecode, geovlak)``: the undissolved town outlines of each municipality."""
-    return town_outlines(register).join(_memberships(register), "town_id").drop("town_id")
+def town_stretches(register: Register) -> DataFrame:
+    """The borders of the existing towns, cut so that neighbours have the same stretches."""
+    return stretches(town_outlines(register), ["town_id"], "geovlak")
 
 
-def municipalities(register: Register) -> DataFrame:
-    """The union of the towns of each municipality."""
-    return _dissolve_by(["gemeentecode", "gemeentenaam"], register, municipal_land(register))
+def municipalities(register: Register, borders: DataFrame | None = None) -> DataFrame:
+    """The union of the towns of each municipality. ``borders`` are ready :func:`town_stretches`."""
+    return _dissolve_towns(register, borders, ["gemeentecode", "gemeentenaam"])
 
 
-def provinces(register: Register, land: DataFrame) -> DataFrame:
-    """The union of the ``land`` of each province's municipalities, dissolved already or not."""
-    return _dissolve_by(["provinciecode", "provincienaam"], register, land)
+def provinces(register: Register, borders: DataFrame | None = None) -> DataFrame:
+    """The union of the towns of each province.
+
+    Their municipalities' outlines will not do: two that share a town overlap in part.
+    """
+    return _dissolve_towns(register, borders, ["provinciecode", "provincienaam"])
 
 
 def area_boxes(register: Register) -> DataFrame:
@@ -52,7 +55,7 @@ def area_boxes(register: Register) -> DataFrame:
 
 def town_borders(register: Register) -> DataFrame:
     """Pairs of adjoining towns, lower id first, with the length of their shared border."""
-    borders = shared_borders(town_outlines(register), "town_id", "geovlak")
+    borders = shared_borders(town_stretches(register), "town_id")
     return borders.toDF("town_a", "town_b", "border_length")
 
 
@@ -72,7 +75,6 @@ def _memberships(register: Register) -> DataFrame:
     return links.selectExpr("woonplaatscode AS town_id", "gemeentecode").distinct()
 
 
-def _dissolve_by(keys: list[str], register: Register, land: DataFrame) -> DataFrame:
-    names = register[model.MUNICIPALITY_PROVINCES].select(*dict.fromkeys(["gemeentecode", *keys]))
-    parts = land.select("gemeentecode", "geovlak").join(names.distinct(), "gemeentecode")
-    return dissolve(parts, keys, "geovlak")
+def _dissolve_towns(register: Register, borders: DataFrame | None, keys: list[str]) -> DataFrame:
+    borders = town_stretches(register) if borders is None else borders
+    return dissolve_stretches(join_areas(borders, register), keys, "geovlak")

@@ -17,6 +17,7 @@ from registerkit.operators.spatial import outline_bands, points_in_outlines, poi
 from registerkit.operators.temporal import current_records
 from registerkit.plans import addresses
 from registerkit.plans.boundaries import town_outlines
+from registerkit.plans.ledger import LEDGER_RULES
 from registerkit.plans.register import TAGGED_KEY, Register, version_keys
 from registerkit.session import checkpoint
 
@@ -31,6 +32,15 @@ NUMBER_RULES = {
     "postcode_form": f"postcode RLIKE r'{POSTCODE_PATTERN}'",
 }
 
+_UNIQUE_KEYS = (
+    (model.LEDGER, ["file_id"]),
+    (model.LEDGER, ["update_url"]),
+    (model.LEDGER_HISTORY, ["file_id", "version_no"]),
+    (model.STATISTICS, ["file_id", "table_name"]),
+    (model.ARCHIVE, ["table_name", "gid"]),
+    (model.REGISTRY, ["mview_name"]),
+)
+
 # The kinds of thing that rows point to: the columns that define each, and those that refer to it.
 _DEFINED_BY = {
     "number": [(model.NUMBERS, ID)],
@@ -64,6 +74,20 @@ def rule_violations(tables: Tables) -> DataFrame:
     return union_tagged({name: rows.select("gid", "rule_name", ID) for name, rows in broken.items()})
 
 
+def bookkeeping_violations(store: Tables) -> DataFrame:
+    """How many rows of a store's ledger, history, statistics and archive break each constraint."""
+    ledger = store[model.LEDGER]
+    broken = [check_rows(ledger, LEDGER_RULES).selectExpr(f"'{model.LEDGER}'", "rule_name", "1L")]
+    for name, keys in _UNIQUE_KEYS:
+        rule = f"unique({', '.join(keys)})"
+        broken.append(check_unique(store[name], keys).selectExpr(f"'{name}'", f"'{rule}'", "row_count"))
+    for name in (model.STATISTICS, model.ARCHIVE):
+        orphans = check_references(store[name], ledger, {"file_id": "file_id"})
+        broken.append(orphans.selectExpr(f"'{name}'", "'known_delivery'", "row_count"))
+    rows = union_all(part.toDF("table_name", "rule_name", "rows") for part in broken)
+    return rows.groupBy("table_name", "rule_name").agg(F.expr("sum(rows) AS row_count"))
+
+
 def dangling_references(tables: Tables) -> DataFrame:
     """Ids that rows refer to but that were never delivered, for all foreign keys in one join."""
 
@@ -118,7 +142,7 @@ def multiple_current_versions(register: Register) -> DataFrame:
 
 def validity_gaps_and_overlaps(tables: Tables) -> DataFrame:
     """Successive active versions of a thing where one does not end as the next begins."""
-    thing, order = ["table_name", ID], [BEGIN, "gid"]
+    thing, order = [ID, "table_name"], [BEGIN, "gid"]
     versions = cleaned(version_keys(tables, END), TAGGED_KEY)
     active = versions.where(f"NOT {model.INACTIVE} AND {BEGIN} IS NOT NULL")
     sliced = slice_by_range(active.selectExpr(*thing, *order, f"{END} AS valid_to"), thing, order)

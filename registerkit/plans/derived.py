@@ -13,8 +13,9 @@ from registerkit.plans import addresses, boundaries, gazetteers
 from registerkit.plans.register import Register
 from registerkit.session import checkpoint, concurrently
 
-# Not a published table, but the costly join that both address tables start from.
-NUMBERED_LINKS = "numbered_links"
+# Not published, but costly, and each the start of two tables that are.
+NUMBERED_LINKS, TOWN_STRETCHES = "numbered_links", "town_stretches"
+INTERMEDIATES = {NUMBERED_LINKS: addresses.numbered_links, TOWN_STRETCHES: boundaries.town_stretches}
 
 
 class DerivedTables:
@@ -30,8 +31,8 @@ class DerivedTables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.ready:
             return self.ready[name]
-        if name == NUMBERED_LINKS:
-            return addresses.numbered_links(self.register)
+        if name in INTERMEDIATES:
+            return INTERMEDIATES[name](self.register)
         return DERIVATIONS[name].build(self)
 
     def computed(self, *names: str) -> DerivedTables:
@@ -52,19 +53,18 @@ class Derivation:
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
-def _provinces(tables: DerivedTables) -> DataFrame:
-    """From the municipalities if they are ready; dissolving them only for this is wasted work."""
-    land = tables.ready.get("gemeente")
-    land = boundaries.municipal_land(tables.register) if land is None else land
-    return boundaries.provinces(tables.register, land)
-
-
 # In the order of refreshing.
 DERIVATIONS = {
     "gemeente": Derivation(
-        lambda tables: boundaries.municipalities(tables.register), ("gemeentecode", "gemeentenaam")
+        lambda tables: boundaries.municipalities(tables.register, tables[TOWN_STRETCHES]),
+        ("gemeentecode", "gemeentenaam"),
+        TOWN_STRETCHES,
+    ),
+    "provincie": Derivation(
+        lambda tables: boundaries.provinces(tables.register, tables[TOWN_STRETCHES]),
+        ("provinciecode", "provincienaam"),
+        TOWN_STRETCHES,
     ),
-    "provincie": Derivation(_provinces, ("provinciecode", "provincienaam"), "gemeente"),
     "adres": Derivation(
         lambda tables: addresses.addresses(tables.register, tables[NUMBERED_LINKS]),
         addresses.WRITTEN_ADDRESS,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from registerkit.model import Tables
 from registerkit.operators.relational import distinct_on, join_summary
 from registerkit.operators.search import TokenIndex
-from registerkit.plans.search import address_index, plain_tokens, spellings
+from registerkit.plans.search import documents, plain_tokens, spellings
 from registerkit.session import checkpoint
 
 _RESPELLABLE = r"length(token) >= 3 AND NOT token RLIKE r'\p{N}'"
@@ -33,7 +33,7 @@ def match_addresses(texts: DataFrame, confirmed: DataFrame, derived: Tables) ->
     score is the estimated chance of being right; both are null where nothing fits.
     """
     queries = checkpoint(texts.select("request_id", plain_tokens("query_text").alias("tokens")))
-    found = checkpoint(candidates(address_index(derived), queries))
+    found = checkpoint(candidates(TokenIndex(documents(derived)), queries))
     scored = found.withColumn("score", F.expr(_fit(found.join(confirmed, "request_id"))))
     best = distinct_on(scored, ["request_id"], [F.desc("score"), "predicted_number"])
     return queries.join(best, "request_id", "left").select("request_id", "predicted_number", "score")

@@ -13,8 +13,8 @@ from registerkit.operators.dedup import cleaned
 from registerkit.operators.relational import union_tagged
 from registerkit.operators.temporal import IN_FORCE, current_records
 
-# The business key of rows from several tables at once.
-TAGGED_KEY = ("table_name", *BUSINESS_KEY)
+# The business key of rows from several tables at once. The id leads, as it sorts fastest.
+TAGGED_KEY = (*BUSINESS_KEY, "table_name")
 
 
 @dataclass(frozen=True)

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registerkit.functions.stemming import stemmed_tokens
+from registerkit.functions.sql import quoted
+from registerkit.functions.stemming import dutch_stem
 from registerkit.functions.text import token_set, tokens
 from registerkit.model import Tables
-from registerkit.operators.search import TokenIndex
+from registerkit.operators.search import TokenIndex, translate_tokens
 from registerkit.plans.geocoding import requests_of_kind
 from registerkit.session import checkpoint
 
-Tokenizer = Callable[[str], Column]
-
 # An error is forgiven in names, but not in numbers or short words, where it changes the meaning.
 FORGIVABLE = r"length(token) >= 5 AND NOT token RLIKE r'\p{N}'"
 
@@ -31,28 +28,31 @@ def labels(derived: Tables) -> DataFrame:
     return derived["adres"].select("nummeraanduiding", "label").distinct()
 
 
-def address_index(derived: Tables, tokenize: Tokenizer = plain_tokens) -> TokenIndex:
-    """The address labels, ready to be searched."""
+def documents(derived: Tables) -> DataFrame:
+    """``(nummeraanduiding, tokens)`` for each label of the address table."""
     named = labels(derived).where("label IS NOT NULL")
-    return TokenIndex(named.select("nummeraanduiding", tokenize("label").alias("tokens")))
+    return named.select("nummeraanduiding", plain_tokens("label").alias("tokens"))
 
 
-def search_addresses(requests: DataFrame, derived: Tables, tokenize: Tokenizer = plain_tokens) -> DataFrame:
+def search_addresses(requests: DataFrame, derived: Tables) -> DataFrame:
     """``(request_id, nummeraanduiding)`` where a label has every token of the request."""
-    found = address_index(derived, tokenize).containing(_queries(requests, tokenize))
-    return found.select("request_id", "nummeraanduiding").distinct()
+    return _pairs(documents(derived), _queries(requests))
 
 
 def stemmed_search(requests: DataFrame, derived: Tables) -> DataFrame:
     """:func:`search_addresses` on Dutch stems, ignoring accents and Dutch stop words."""
     stop_words = StopWordsRemover.loadDefaultStopWords("dutch")
-    return search_addresses(requests, derived, lambda text: stemmed_tokens(text, stop_words))
+
+    def stem(word: str) -> Column:
+        return F.when(F.expr(f"{word} NOT IN ({quoted(*stop_words)})"), dutch_stem(word))
+
+    return _pairs(translate_tokens(documents(derived), stem), translate_tokens(_queries(requests), stem))
 
 
 def fuzzy_search(requests: DataFrame, derived: Tables) -> DataFrame:
     """All matches with no typing error or with one, and the fewest ``edits`` that each needs."""
-    index = address_index(derived)
-    found = index.containing(spellings(index, _queries(requests, plain_tokens), FORGIVABLE))
+    index = TokenIndex(documents(derived))
+    found = index.containing(spellings(index, checkpoint(_queries(requests)), FORGIVABLE))
     return found.groupBy("request_id", "nummeraanduiding").agg(F.expr("min(edits) AS edits"))
 
 
@@ -62,6 +62,11 @@ def spellings(index: TokenIndex, queries: DataFrame, eligible: str) -> DataFrame
     return checkpoint(queries.selectExpr("*", "0 AS edits").unionByName(respelled))
 
 
-def _queries(requests: DataFrame, tokenize: Tokenizer) -> DataFrame:
+def _queries(requests: DataFrame) -> DataFrame:
     texts = requests_of_kind(requests, "text", "query_text")
-    return texts.select("request_id", tokenize("query_text").alias("tokens"))
+    return texts.select("request_id", plain_tokens("query_text").alias("tokens"))
+
+
+def _pairs(labelled: DataFrame, queries: DataFrame) -> DataFrame:
+    found = TokenIndex(labelled).containing(checkpoint(queries))
+    return found.select("request_id", "nummeraanduiding").distinct()

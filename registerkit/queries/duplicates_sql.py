@@ -72,7 +72,7 @@ WHERE table_name <> '{BRIDGE}' GROUP BY table_name""",
 
 _KEY_COUNTS = f"""{VERSIONS}, {marks("latest")},
 key_counts AS (
-    SELECT table_name, {KEY}, max(gid) AS winner_gid,
+    SELECT {KEY}, table_name, max(gid) AS winner_gid,
            count(*) FILTER (gid > mark) AS new_rows, count(*) FILTER (gid <= mark) AS old_rows
     FROM keyed_rows JOIN marks USING (table_name) WHERE {COMPLETE} GROUP BY ALL)"""
 

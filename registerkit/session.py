@@ -90,6 +90,12 @@ def scratch_table(
     return (reader or df.sparkSession).read.schema(df.schema).parquet(folder)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan out over all cores before costly work, if it has too few partitions for them."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType
 ) -> DataFrame:
@@ -108,3 +114,8 @@ def concurrently(
     with ThreadPoolExecutor(len(items)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """:func:`concurrently` for steps that differ; returns their results in order."""
+    return concurrently(spark, lambda step: step(), steps)

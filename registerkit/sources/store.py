@@ -126,6 +126,10 @@ class Store(Version):
             self.tables, self.state = self._load(version)
             self.version = version
 
+    def previous(self) -> Store | None:
+        """The version before this one, if there is any."""
+        return Store(self.spark, self.root, self.version - 1) if self.version > 1 else None
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish what the block writes if it ends normally, and nothing if it does not.

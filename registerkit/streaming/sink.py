@@ -25,12 +25,14 @@ def write_to_store(
     The query keeps its offsets in the store under ``name``. It looks for input at the interval
     ``every``, such as ``"1 hour"``, or without one it ends once it has handled what is there.
     """
-    last_batch = f"last_batch:{name}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is skipped is read, or the stream's own state would miss it. The
         # store's session takes over, as a stateful stream's has adaptive execution turned off.
         rows = scratch_table(batch, reader=store.spark)
+        # A query that lost its offsets counts from 0 again, under a new id.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        last_batch = f"last_batch:{name}:{query_id}"
         store.reload()
         if batch_id > store.state.get(last_batch, -1):
             with store.transaction() as pending:
