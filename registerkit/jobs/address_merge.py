@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from registerkit import model
 from registerkit.model import ID, Tables
 from registerkit.operators.changes import change_set
-from registerkit.operators.relational import join_summary, union_all
+from registerkit.operators.relational import skew_join, union_all
 from registerkit.plans.addresses import ADDRESS_COLUMNS, addresses
 from registerkit.plans.register import Register, stacked
 from registerkit.session import checkpoint, scratch_table
@@ -51,7 +51,7 @@ def merge_delivery(store: Store, file_id: int) -> None:
 
     numbers = touched.withColumnRenamed(ID, "nummeraanduiding")
     stale, untouched = (
-        store[ADDRESS_ROWS].join(numbers, "nummeraanduiding", how) for how in ("left_semi", "left_anti")
+        skew_join(store[ADDRESS_ROWS], numbers, ["nummeraanduiding"], how) for how in ("left_semi", "left_anti")
     )
     difference = change_set(stale, fresh).selectExpr(f"{file_id}L AS file_id", "*")
     with store.transaction() as pending:
@@ -86,8 +86,8 @@ def _around(tables: Tables, numbers: DataFrame) -> Tables:
     holders = scratch_table(_referring(_holdings(tables), "number", numbers).distinct())
     return {
         **{name: tables[name] for name in (model.STREETS, model.TOWNS, *model.AREA_TABLES)},
-        **{name: tables[name].join(holders, ID, "left_semi") for name in _HOLDERS},
-        model.NUMBERS: tables[model.NUMBERS].join(numbers, ID, "left_semi"),
+        **{name: skew_join(tables[name], holders, [ID], "left_semi") for name in _HOLDERS},
+        model.NUMBERS: skew_join(tables[model.NUMBERS], numbers, [ID], "left_semi"),
     }
 
 
@@ -98,4 +98,4 @@ def _holdings(tables: Tables) -> DataFrame:
 def _referring(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     """The ``identificatie`` of the rows whose ``column`` is among the targets."""
     wanted = targets.distinct().withColumnRenamed(ID, column)
-    return join_summary(rows.where(f"{column} IS NOT NULL"), wanted, [column], "left_semi").select(ID)
+    return skew_join(rows.where(f"{column} IS NOT NULL"), wanted, [column], "left_semi").select(ID)

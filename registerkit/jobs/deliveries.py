@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +50,14 @@ class Options:
 
     ``refresh_at`` is the time at which to derive the tables; without it, the refresh and the
     snapshot after it are skipped. ``snapshots`` is the folder for snapshots, if any are wanted.
-    ``strict`` refuses a delivery with an unreadable record instead of loading the others.
+    ``strict`` refuses a delivery with an unreadable record instead of loading the others. One
+    without any record is refused too, unless it ``may_be_empty``.
     """
 
     refresh_at: datetime | None = None
     snapshots: str | None = None
     strict: bool = False
+    may_be_empty: bool = False
     clock: Callable[[], datetime] = lambda: datetime.now(timezone.utc)
 
 
@@ -140,7 +143,8 @@ def initial_load(spark: SparkSession, root: str, dump: str, areas: Tables, optio
     """Create a store and process the full dump in the folder ``dump`` as its first delivery."""
     store = create_store(spark, root, areas)
     file_id = enter_download(store, dump, dump.rstrip("/").rpartition("/")[2], options.clock())
-    outcome = process_delta(store, file_id, lambda number: read_dump(spark, dump, number), options)
+    source = partial(read_dump, spark, dump)
+    outcome = process_delta(store, file_id, source, replace(options, may_be_empty=True))
     if outcome.error:
         raise outcome.error
     return store
@@ -156,7 +160,8 @@ def _load(store: Store, file_id: int, records: Records, options: Options) -> Non
 
     def append() -> None:
         loaded = append_records(pending, records)
-        if not any(table.new_rows for table in loaded) and records.rejected.isEmpty():
+        nothing_loaded = not any(table.new_rows for table in loaded)
+        if nothing_loaded and not options.may_be_empty and records.rejected.isEmpty():
             raise DeliveryRefused("it has no records")
         sizes = [{"file_id": file_id, **asdict(table)} for table in loaded]
         earlier = pending[STATISTICS].where(f"file_id != {file_id}")

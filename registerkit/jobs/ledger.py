@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from registerkit.model import LEDGER, LEDGER_HISTORY, SCHEMAS
 from registerkit.operators.changes import audit_trail
-from registerkit.operators.relational import join_summary
+from registerkit.operators.relational import skew_join
 from registerkit.plans import ledger as rules
 from registerkit.session import checkpoint, literal_rows
 from registerkit.sources.store import Store, Transaction, Version
@@ -113,5 +113,5 @@ def _single_step(images: DataFrame) -> DataFrame:
 def _as_history(version: Version, images: DataFrame) -> DataFrame:
     """Number each delivery's new row images on from its stored history."""
     stored = version[LEDGER_HISTORY].groupBy("file_id").agg(F.expr("max(version_no) AS version_no"))
-    continued = join_summary(images, stored, ["file_id"], "left")
+    continued = skew_join(images, stored, ["file_id"], "left")
     return continued.withColumn("version_no", F.expr("coalesce(version_no, 0) + step"))

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registerkit.operators.relational import join_summary
+from registerkit.operators.relational import skew_join
 from registerkit.session import checkpoint
 
 EDGES_PER_TASK = 1_000_000
@@ -50,13 +50,13 @@ def connected_components(
             break
         lowest = local.groupBy(*node).agg(F.expr("min(component) AS component"))
         layers.append(lowest)
-        links = join_summary(local.withColumnRenamed("component", "a"), lowest, node)
+        links = skew_join(local.withColumnRenamed("component", "a"), lowest, node)
         edges = checkpoint(links.selectExpr(*within, "a", "component AS b").where("a != b").distinct())
 
     labels = layers.pop()
     for layer in reversed(layers):
         above = labels.selectExpr(*within, "node AS component", "component AS final")
-        labels = join_summary(layer, above, [*within, "component"], "left").selectExpr(
+        labels = skew_join(layer, above, [*within, "component"], "left").selectExpr(
             *node, "coalesce(final, component) AS component"
         )
     return labels
@@ -66,7 +66,7 @@ def label_groups(nodes: DataFrame, edges: DataFrame, within: Sequence[str] = ())
     """Every distinct ``node`` with its ``component`` and that component's ``size``."""
     group = [*within, "component"]
     linked = checkpoint(connected_components(edges, within))
-    sized = join_summary(linked, linked.groupBy(*group).count(), group)
+    sized = skew_join(linked, linked.groupBy(*group).count(), group)
     return nodes.join(sized, [*within, "node"], "left").selectExpr(
         *within, "node", "coalesce(component, node) AS component", "coalesce(count, 1L) AS size"
     )
@@ -79,7 +79,7 @@ def _share_out(edges: DataFrame, within: Sequence[str], tasks: int, seed: int) -
     owner = [*within, "_owner"]
     owned = edges.selectExpr("*", f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS _owner")
     hubs = owned.groupBy(*owner).agg(F.expr(f"count(*) div {_HUB_EDGES} + 1 AS _ways"))
-    salted = join_summary(owned, hubs.where("_ways > 1"), owner, "left")
+    salted = skew_join(owned, hubs.where("_ways > 1"), owner, "left")
     salt = F.expr("pmod(xxhash64(a, b), coalesce(_ways, 1))")
     return salted.repartition(tasks, *owner, salt).drop("_owner", "_ways")
 

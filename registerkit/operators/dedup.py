@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from registerkit.functions.sql import all_present
 from registerkit.operators.ordered import SLICE, look_ahead, slice_by_id
-from registerkit.operators.relational import distinct_on, join_summary
+from registerkit.operators.relational import distinct_on, skew_join
 
 Mark = int | str
 
@@ -62,7 +62,7 @@ def split_duplicates(
     Removed rows name that winner in ``replaced_by``.
     """
     winners = winners.selectExpr(*key, "winner_gid AS replaced_by")
-    judged = join_summary(df, winners, key, "left").select(*df.columns, "replaced_by")
+    judged = skew_join(df, winners, key, "left").select(*df.columns, "replaced_by")
     kept = judged.where("replaced_by IS NULL OR gid >= replaced_by").drop("replaced_by")
     return kept, judged.where("gid < replaced_by")
 
@@ -83,7 +83,7 @@ def replaced_in_turn(df: DataFrame, key: Sequence[str], mark: Mark = 0) -> DataF
     """
     copies = df.where(all_present(key))
     if mark:
-        copies = join_summary(copies, _new_keys(df, key, mark), key, "left_semi")
+        copies = skew_join(copies, _new_keys(df, key, mark), key, "left_semi")
     successor = {
         "replaced_by": f"IF(gid > {mark}, gid, NULL)",
         "replaced_in": f"IF(gid > {mark}, file_id, NULL)",
@@ -100,7 +100,7 @@ def payload_changes(df: DataFrame, key: Sequence[str], compared: Sequence[str])
     )
     changed = ", ".join(f"IF({name} <=> winner.{name}, NULL, '{name}')" for name in compared)
     return (
-        join_summary(copies, winners, key)
+        skew_join(copies, winners, key)
         .where("gid < winner_gid")
         .selectExpr("gid", *key, "winner_gid", f"concat_ws(',', {changed}) AS changed_columns")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions import geometry
-from registerkit.operators.relational import join_summary
+from registerkit.operators.relational import skew_join
 from registerkit.operators.rings import chain_edges
 from registerkit.operators.spatial import points_in_boxes
 from registerkit.session import checkpoint
@@ -109,7 +109,7 @@ def _split_at_vertices(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         for axis in "xy"
     ]
     return (
-        join_summary(edges, cuts, EDGE, "left")
+        skew_join(edges, cuts, EDGE, "left")
         .selectExpr(*keys, *stops)
         .selectExpr("*", "explode(sequence(1, size(xs) - 1)) AS i")
         .selectExpr(*keys, "xs[i - 1] AS x1", "ys[i - 1] AS y1", "xs[i] AS x2", "ys[i] AS y2")

@@ -61,16 +61,17 @@ def distinct_on(
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+def skew_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate on ``keys`` in a way that lets Spark split a hot key.
+    """An equi-join in which Spark is always free to split a hot key over many tasks.
 
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle,
-    which an aggregate on the join keys does not. Joining on their hash as well gives it one.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+    nothing after it relies on its partitioning. An aggregate, window or join on the same keys,
+    before or after, spoils that. Joining on a hash of the keys as well keeps this one apart.
     """
-    digest = F.xxhash64(*keys)
-    left, right = rows.withColumn("_digest", digest), summary.withColumn("_digest", digest)
+    digest = F.expr(f"xxhash64({', '.join(keys)})")
+    left, right = (side.withColumn("_digest", digest) for side in (left, right))
     return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
@@ -81,8 +82,9 @@ def broadcast_if_small(df: DataFrame, row_count: int) -> DataFrame:
 
 def absent_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``target``; here null equals null."""
-    known = target.select(F.struct(*keys).alias("_known"))
-    return rows.join(known, F.struct(*keys) == known["_known"], "left_anti")
+    key = f"struct({', '.join(keys)})"
+    known = target.selectExpr(f"xxhash64({key}) AS _digest", f"{key} AS _known").distinct()
+    return rows.join(known, F.expr(f"xxhash64({key}) = _digest AND {key} = _known"), "left_anti")
 
 
 def append_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions.text import token_set
-from registerkit.operators.relational import join_summary, with_costly_column
+from registerkit.operators.relational import skew_join, with_costly_column
 from registerkit.session import checkpoint
 
 # A token in more documents than this is too common to select candidates on its own.
@@ -43,7 +43,7 @@ class TokenIndex:
         """
         keyed = queries.selectExpr("*", f"{_QUERY_KEY} AS _query")
         probes = checkpoint(self._probes(keyed))
-        postings = join_summary(
+        postings = skew_join(
             self.documents.selectExpr("*", "explode(tokens) AS _first"),
             probes.select("_first", "_paired").distinct(),
             ["_first"],
@@ -62,7 +62,7 @@ class TokenIndex:
         """
         keyed = queries.where(f"size(tokens) <= {self.longest}").selectExpr("*", f"{_QUERY_KEY} AS _query")
         typed = keyed.selectExpr("_query", "explode(tokens) AS token").where(eligible).distinct()
-        swaps = join_summary(typed, self.one_edit_away(typed.select("token")), ["token"])
+        swaps = skew_join(typed, self.one_edit_away(typed.select("token")), ["token"])
         swapped = token_set(F.expr("array_append(array_remove(tokens, token), indexed)"))
         return keyed.join(swaps, "_query").withColumn("tokens", swapped).select(*queries.columns)
 
@@ -82,7 +82,7 @@ class TokenIndex:
         words = keyed.selectExpr("_query", "explode(tokens) AS token").distinct()
         by_rarity = "sort_array(collect_list(struct(coalesce(frequency, 0) AS frequency, token)))"
         ranked = (
-            join_summary(words, self.frequencies, ["token"], "left")
+            skew_join(words, self.frequencies, ["token"], "left")
             .groupBy("_query")
             .agg(F.expr(f"{by_rarity} AS ranked"))
             .where("ranked[0].frequency > 0")
@@ -106,7 +106,7 @@ def translate_tokens(rows: DataFrame, translate: Callable[[str], Column]) -> Dat
     others = [name for name in rows.columns if name != "tokens"]
     words = checkpoint(rows).selectExpr(*others, "array_join(tokens, ' ') AS _text", "explode(tokens) AS token")
     dictionary = with_costly_column(words.select("token").distinct(), "_new", translate("token"))
-    translated = join_summary(words, dictionary.where("_new IS NOT NULL"), ["token"])
+    translated = skew_join(words, dictionary.where("_new IS NOT NULL"), ["token"])
     gathered = translated.groupBy(*others, "_text").agg(F.expr("sort_array(collect_set(_new)) AS tokens"))
     return gathered.drop("_text")
 

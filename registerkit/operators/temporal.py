@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions.sql import quoted, wall_clock
 from registerkit.model import BEGIN, END, INACTIVE
-from registerkit.operators.relational import union_all, with_costly_column
+from registerkit.operators.relational import skew_join, union_all, with_costly_column
 
 IN_FORCE = "in_force"
 MAX_MOMENTS = 63
@@ -55,7 +55,7 @@ def current_records(
 
 
 def join_in_force(
-    left: DataFrame, right: DataFrame, on: str | Column, how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A join that keeps a pair only for the moments at which both rows hold.
 
@@ -63,8 +63,8 @@ def join_in_force(
     :func:`with_absences`.
     """
     if IN_FORCE not in left.columns or IN_FORCE not in right.columns:
-        return left.join(right, on, how)
-    joined = left.join(right.withColumnRenamed(IN_FORCE, "_other"), on, how)
+        return skew_join(left, right, keys, how)
+    joined = skew_join(left, right.withColumnRenamed(IN_FORCE, "_other"), keys, how)
     both = joined.withColumn(IN_FORCE, F.expr(f"{IN_FORCE} & coalesce(_other, -1)"))
     return both.where(f"{IN_FORCE} != 0").drop("_other")
 

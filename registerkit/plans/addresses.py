@@ -90,7 +90,7 @@ def join_secondary(things: DataFrame, bridge: DataFrame) -> DataFrame:
     main = bridge.select("adresseerbaarobject").distinct()
     slots = union_all([bridge.selectExpr("*", "true AS secondary"), main])
     return keep(
-        join_in_force(things, slots, "adresseerbaarobject", "left"),
+        join_in_force(things, slots, ["adresseerbaarobject"], "left"),
         "typeadresseerbaarobject",
         "adresseerbaarobject",
         "IF(secondary, further_number, hoofdadres) AS nummeraanduiding",
@@ -120,7 +120,7 @@ def streets(register: Register) -> DataFrame:
 
 def numbered_links(register: Register) -> DataFrame:
     """Address links joined to their house numbers: the large join behind both address tables."""
-    return join_in_force(address_links(register), house_numbers(register), "nummeraanduiding")
+    return join_in_force(address_links(register), house_numbers(register), ["nummeraanduiding"])
 
 
 def join_areas(towns: DataFrame, register: Register, how: str = "inner") -> DataFrame:
@@ -133,7 +133,7 @@ def join_areas(towns: DataFrame, register: Register, how: str = "inner") -> Data
 def join_hierarchy(rows: DataFrame, register: Register, towns: DataFrame) -> DataFrame:
     """Add the names from street up to province. A row without a match at any step drops out."""
     places = keep(join_areas(towns, register), "town_id", *PLACE_NAMES)
-    return join_in_force(rows, join_in_force(streets(register), places, "town_id"), "street_id")
+    return join_in_force(rows, join_in_force(streets(register), places, ["town_id"]), ["street_id"])
 
 
 def join_override(rows: DataFrame, register: Register, towns: DataFrame) -> DataFrame:
@@ -141,9 +141,17 @@ def join_override(rows: DataFrame, register: Register, towns: DataFrame) -> Data
     overrides = {name: f"own_{name}" for name in PLACE_NAMES}
     own = keep(
         join_areas(towns, register, "left"),
-        "town_id AS _town",
+        "town_id",
         *[f"{name} AS {override}" for name, override in overrides.items()],
     )
+    return override_columns(join_own_town(rows, with_absences(own, "town_id")), overrides)
+
+
+def join_own_town(rows: DataFrame, towns: DataFrame) -> DataFrame:
+    """Left join house numbers, by their ``own_town_id``, to rows with a ``town_id``."""
     # Few numbers have an own town. The rest are shuffled by their id and not all as one null.
-    same_town = F.expr("coalesce(own_town_id, nummeraanduiding) = _town AND own_town_id IS NOT NULL")
-    return override_columns(join_in_force(rows, with_absences(own, "_town"), same_town, "left"), overrides)
+    left = rows.selectExpr(
+        "*", "coalesce(own_town_id, nummeraanduiding) AS _town", "own_town_id IS NOT NULL AS _own"
+    )
+    right = towns.withColumnRenamed("town_id", "_town").selectExpr("*", "true AS _own")
+    return join_in_force(left, right, ["_town", "_own"], "left").drop("_town", "_own")

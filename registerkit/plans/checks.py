@@ -12,7 +12,7 @@ from registerkit.model import BEGIN, END, ID, KEYED, REGISTER, Tables
 from registerkit.operators.dedup import cleaned, payload_changes
 from registerkit.operators.ordered import look_ahead, slice_by_range
 from registerkit.operators.quality import check_references, check_rows, check_unique
-from registerkit.operators.relational import join_summary, union_all, union_tagged
+from registerkit.operators.relational import skew_join, union_all, union_tagged
 from registerkit.operators.spatial import outline_bands, points_in_outlines, points_outside_own_outline
 from registerkit.operators.temporal import current_records
 from registerkit.plans import addresses
@@ -169,17 +169,12 @@ def town_overrides(register: Register) -> DataFrame:
     towns = register.existing(model.TOWNS, ID, "woonplaatsnaam").distinct()
     street_towns = addresses.streets(register).select("street_id", "town_id").distinct()
     named = street_towns.join(towns.toDF("town_id", "street_town"), "town_id")
-    return (
-        addresses.house_numbers(register)
-        .join(named, "street_id")
-        .where("own_town_id != town_id")
-        .join(towns.toDF("own_town_id", "own_town"), "own_town_id", "left")
-        .selectExpr(
-            *["nummeraanduiding", "town_id AS street_town_id", "street_town", "own_town_id", "own_town"],
-            "coalesce(own_town, street_town) AS woonplaatsnaam",
-        )
-        .distinct()
-    )
+    differing = addresses.house_numbers(register).join(named, "street_id").where("own_town_id != town_id")
+    resolved = skew_join(differing, towns.toDF("own_town_id", "own_town"), ["own_town_id"], "left")
+    return resolved.selectExpr(
+        *["nummeraanduiding", "town_id AS street_town_id", "street_town", "own_town_id", "own_town"],
+        "coalesce(own_town, street_town) AS woonplaatsnaam",
+    ).distinct()
 
 
 def postcode_coverage(address_table: DataFrame) -> DataFrame:
@@ -202,7 +197,7 @@ def dropped_address_links(register: Register) -> DataFrame:
     known = register[model.MUNICIPALITY_PROVINCES].selectExpr("gemeentecode", f"{complete} AS reach")
 
     def furthest(rows: DataFrame, above: DataFrame, on: str, per: list[str], stop: int) -> DataFrame:
-        joined = join_summary(rows, above, [on], "left")
+        joined = skew_join(rows, above, [on], "left")
         return joined.groupBy(*per).agg(F.expr(f"max(coalesce(reach, {stop})) AS reach"))
 
     linked = furthest(links, known.distinct(), "gemeentecode", ["town_id"], no_province)
@@ -214,8 +209,7 @@ def dropped_address_links(register: Register) -> DataFrame:
     reach = f"""CASE WHEN reach IS NULL THEN {no_number}
                      WHEN {addresses.NUMBER_FITS_LINK} THEN reach ELSE {wrong_type} END"""
     return (
-        addresses.address_links(register)
-        .join(numbers, "nummeraanduiding", "left")
+        skew_join(addresses.address_links(register), numbers, ["nummeraanduiding"], "left")
         .groupBy(*addresses.LINK)
         .agg(F.expr(f"max({reach}) AS reach"))
         .where(f"reach < {complete}")
@@ -228,16 +222,13 @@ def dwellings_outside_town(register: Register) -> DataFrame:
     outlines = town_outlines(register)
     bands = outline_bands(outlines, ["town_id"], "geovlak")
     street_towns = addresses.streets(register).select("street_id", "town_id").distinct()
-    existing = outlines.selectExpr("town_id AS _town").distinct()
-    own_town = F.expr("coalesce(own_town_id, nummeraanduiding) = _town AND own_town_id IS NOT NULL")
+    existing = outlines.selectExpr("town_id", "town_id AS own_town").distinct()
     numbers = (
-        addresses.house_numbers(register)
+        addresses.join_own_town(addresses.house_numbers(register), existing)
         .join(street_towns, "street_id")
-        .join(existing, own_town, "left")
-        .selectExpr("nummeraanduiding AS hoofdadres", "coalesce(_town, town_id) AS town_id")
-        .join(bands.select("town_id"), "town_id", "left_semi")
-        .distinct()
+        .selectExpr("nummeraanduiding AS hoofdadres", "coalesce(own_town, town_id) AS town_id")
     )
+    numbers = skew_join(numbers, bands.select("town_id").distinct(), ["town_id"]).distinct()
     dwellings = register.existing(model.DWELLINGS, "gid", ID, "hoofdadres", "geopunt.x", "geopunt.y")
     addressed = dwellings.where("x IS NOT NULL AND y IS NOT NULL").join(numbers, "hoofdadres")
     strays = checkpoint(points_outside_own_outline(addressed, bands, "town_id"))
@@ -246,5 +237,5 @@ def dwellings_outside_town(register: Register) -> DataFrame:
         .groupBy("x", "y")
         .agg(F.expr("min(town_id) AS found_town_id"))
     )
-    located = join_summary(strays, found, ["x", "y"], "left")
+    located = skew_join(strays, found, ["x", "y"], "left")
     return located.select("gid", "town_id", ID, "x", "y", "found_town_id")

@@ -99,7 +99,8 @@ DERIVATIONS = {
 
 def number_rows(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
     """Give the rows gids 1..N. The other columns break ties, so a rerun gives the same gids."""
-    others = [name for name in rows.columns if name not in (*order_by, "geovlak")]
+    parts = {"geopunt": [f"geopunt.{axis}" for axis in "xyz"], "geovlak": []}
+    others = [part for name in rows.columns if name not in order_by for part in parts.get(name, [name])]
     return dense_ids(rows, [*order_by, *others])
 
 

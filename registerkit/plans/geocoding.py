@@ -12,7 +12,7 @@ from registerkit.functions.sql import all_present, quoted
 from registerkit.functions.text import postcode_key
 from registerkit.model import Tables
 from registerkit.operators.nearest import nearest_site
-from registerkit.operators.relational import join_summary, union_all
+from registerkit.operators.relational import skew_join, union_all
 from registerkit.operators.spatial import BOX, bbox_join, outline_bands, points_in_boxes, points_in_outlines
 from registerkit.plans.addresses import ADDRESS_COLUMNS, join_areas
 from registerkit.plans.boundaries import area_boxes, town_outlines
@@ -66,7 +66,7 @@ def count_postcode_matches(wanted: DataFrame, derived: Tables) -> DataFrame:
     """Add ``match_count``, ``x`` and ``y`` to rows with a ``postcode`` and a ``huisnummer``."""
     on = ("postcode", "huisnummer")
     keyed = wanted.withColumn("postcode", postcode_key("postcode"))
-    found = join_summary(keyed, _answers(derived["geo_adres"], on), on, "left")
+    found = skew_join(keyed, _answers(derived["geo_adres"], on), on, "left")
     return found.selectExpr(*wanted.columns, "coalesce(match_count, 0) AS match_count", "geopunt.x", "geopunt.y")
 
 
@@ -157,7 +157,7 @@ def nearest_address(requests: DataFrame, derived: Tables) -> DataFrame:
     address = ["nummeraanduiding", "adresseerbaarobject"]
     wanted = requests_of_kind(requests, "point", "x", "y")
     nearest = nearest_site(wanted, derived["adres"].select(*address, "geopunt.x", "geopunt.y"), address)
-    return join_summary(wanted, nearest, ["x", "y"], "left").select("request_id", *address, "distance_mm")
+    return skew_join(wanted, nearest, ["x", "y"], "left").select("request_id", *address, "distance_mm")
 
 
 def locate_points(requests: DataFrame, register: Register) -> DataFrame:

@@ -13,7 +13,7 @@ from registerkit.functions.sql import all_present, quoted
 from registerkit.model import BEGIN, BUSINESS_KEY, END, ID, REGISTER, Tables
 from registerkit.operators.components import label_groups
 from registerkit.operators.dedup import cleaned
-from registerkit.operators.relational import join_summary
+from registerkit.operators.relational import skew_join
 from registerkit.operators.temporal import IN_FORCE, has_begun, is_current
 from registerkit.plans.addresses import WRITTEN_ADDRESS, addresses
 from registerkit.plans.register import TAGGED_KEY, Register, version_keys
@@ -148,7 +148,7 @@ def object_lineage(tables: Tables) -> DataFrame:
     main = checkpoint(cleaned(versions, TAGGED_KEY).selectExpr(f"{ID} AS node", "hoofdadres AS number"))
     nodes = main.select("node").distinct()
     bridged = tables[model.BRIDGE].selectExpr(f"{ID} AS node", "nevenadres AS number")
-    held = main.union(join_summary(bridged, nodes, ["node"])).where("number IS NOT NULL")
+    held = main.union(skew_join(bridged, nodes, ["node"])).where("number IS NOT NULL")
     holders = held.groupBy("number").agg(F.expr("min(node) AS b"), F.expr("max(node) AS last"))
-    links = join_summary(held, holders.where("b != last"), ["number"]).selectExpr("node AS a", "b")
+    links = skew_join(held, holders.where("b != last"), ["number"]).selectExpr("node AS a", "b")
     return label_groups(nodes, links).toDF(ID, "lineage_id", "lineage_size")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit import model
-from registerkit.operators.relational import union_tagged
+from registerkit.operators.relational import conform_columns, override_columns, union_tagged
 from registerkit.plans import addresses
 from registerkit.plans.register import Register
 
@@ -33,20 +33,20 @@ def _rows_per_number(register: Register) -> DataFrame:
     towns = _tally(register.existing(model.TOWNS, "identificatie AS town_id"), ["town_id"], "towns")
     placed = _tally(addresses.join_areas(towns, register), ["town_id", "gemeentenaam"], "places", "towns")
     own = addresses.join_areas(towns, register, "left").selectExpr(
-        "town_id AS own_town_id", "gemeentenaam AS own_name", "towns"
+        "town_id", "gemeentenaam AS own_name", "towns"
     )
     streets = _tally(addresses.streets(register), ["street_id", "town_id"], "streets")
     number = ["nummeraanduiding", "number_type", "street_id", "own_town_id"]
-    joined = (
+    placed_links = (
         _tally(addresses.house_numbers(register), number, "numbers")
         .join(_weighted_links(register), "nummeraanduiding")
         .where(addresses.NUMBER_FITS_LINK)
         .join(streets.join(placed, "town_id"), "street_id")
-        .join(_tally(own, ["own_town_id", "own_name"], "own_places", "towns"), "own_town_id", "left")
-        .withColumn("gemeentenaam", F.coalesce("own_name", "gemeentenaam"))
     )
+    own_places = _tally(own, ["town_id", "own_name"], "own_places", "towns")
+    joined = override_columns(addresses.join_own_town(placed_links, own_places), {"gemeentenaam": "own_name"})
     product = "links * numbers * streets * places * coalesce(own_places, 1)"
-    return _tally(joined, ["gemeentenaam", "nummeraanduiding"], "weight", product)
+    return _tally(conform_columns(joined, model.WIDTHS), ["gemeentenaam", "nummeraanduiding"], "weight", product)
 
 
 def _weighted_links(register: Register) -> DataFrame:

@@ -15,7 +15,7 @@ from registerkit.model import LEDGER_COLUMNS
 from registerkit.operators.changes import apply_changes, touch_modified
 from registerkit.operators.numbering import dense_ids
 from registerkit.operators.ordered import IDS_PER_SLICE, SLICE, look_back, slice_by_id
-from registerkit.operators.relational import join_summary, order_rows, union_all
+from registerkit.operators.relational import skew_join, order_rows, union_all
 from registerkit.session import checkpoint
 
 # The ledger's value lists, its first id, and its retention of three years of 360 days.
@@ -96,7 +96,7 @@ def register_loads(ledger: DataFrame, requests: DataFrame, first_id: int) -> Dat
                       WHEN archived IS NOT NULL OR change_id > first_request THEN 'registered'
                       ELSE 'accepted' END AS outcome"""
     judged = checkpoint(
-        join_summary(requests, holders, ["update_url"], "left").selectExpr(
+        skew_join(requests, holders, ["update_url"], "left").selectExpr(
             "change_id", "issued_at", "update_url", outcome
         )
     )
@@ -147,7 +147,7 @@ def judge_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
         WHEN stored.downloaded_name IS NULL AND (named_by IS NULL OR named_by > change_id)
             THEN 'no_downloaded_name'
         WHEN log_file_name IS NULL THEN 'no_log_file_name' END AS reason"""
-    judged = join_summary(statements, targets, ["file_id"], "left")
+    judged = skew_join(statements, targets, ["file_id"], "left")
     return judged.selectExpr(*statements.columns, "stored", reason)
 
 

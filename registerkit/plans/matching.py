@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.model import Tables
-from registerkit.operators.relational import distinct_on, join_summary
+from registerkit.operators.relational import distinct_on, skew_join
 from registerkit.operators.search import TokenIndex
 from registerkit.plans.search import documents, plain_tokens, spellings
 from registerkit.session import checkpoint
@@ -80,7 +80,7 @@ def _matches(index: TokenIndex, queries: DataFrame) -> DataFrame:
         F.expr(f"{extra(_IS_NUMBER)} AS extra_numbers"),
         F.expr(f"{extra(f'NOT {_IS_NUMBER} AND length(word) <= 2')} AS extra_letters"),
     ).agg(F.expr("min(nummeraanduiding) AS predicted_number"), F.expr("ceil(log2(count(*))) AS rivals"))
-    return join_summary(spelled, kinds, ["tokens"]).drop("tokens")
+    return skew_join(spelled, kinds, ["tokens"]).drop("tokens")
 
 
 def _fit(examples: DataFrame) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from registerkit import model
 from registerkit.operators.ordered import look_ahead, look_back, slice_by_id
-from registerkit.operators.relational import distinct_on, join_summary
+from registerkit.operators.relational import distinct_on, skew_join
 from registerkit.plans.register import Register
 from registerkit.session import checkpoint
 
@@ -49,7 +49,7 @@ def infer_postcodes(numbers: DataFrame) -> DataFrame:
         .groupBy(*_HOUSE)
         .agg(F.expr("max(struct(evidence, proposal)).proposal AS predicted_postcode"))
     )
-    return join_summary(numbers.where("known_postcode IS NULL"), proposals, _HOUSE, "left")
+    return skew_join(numbers.where("known_postcode IS NULL"), proposals, _HOUSE, "left")
 
 
 def _witnesses(numbers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registerkit.model import ID
-from registerkit.operators.relational import distinct_on, join_summary
+from registerkit.operators.relational import distinct_on, skew_join
 from registerkit.operators.temporal import has_begun
 from registerkit.plans.register import Register
 from registerkit.sources.store import Store, Transaction
@@ -34,7 +34,7 @@ def stream_current(
 
     def update(pending: Transaction, batch: DataFrame) -> None:
         touched = batch.select(ID).distinct()
-        versions = join_summary(pending[candidates], touched, [ID], "left_semi").unionByName(batch)
+        versions = skew_join(pending[candidates], touched, [ID], "left_semi").unionByName(batch)
         existing = Register({name: versions}, as_of).existing(name)
         others = pending[current].join(touched, ID, "left_anti")
         merged = others.unionByName(distinct_on(existing, [ID], [F.desc("gid")]))

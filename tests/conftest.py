@@ -6,9 +6,12 @@ from hypothesis import HealthCheck, Phase, settings
 
 from registerkit.session import build_session
 from registerkit.sources.store import Store
+from tests.random_tables import random_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+DEFAULT_TABLES = "sf0.01,random-1"
+
 # Every example runs Spark jobs, so there are few of them and they are not shrunk.
 settings.register_profile(
     "spark",
@@ -22,12 +25,32 @@ settings.load_profile("spark")
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the subfolder of TEST_DATA_DIR to run queries on")
+    parser.addoption(
+        "--tables",
+        default=DEFAULT_TABLES,
+        help="what to compare the queries on: subfolders of TEST_DATA_DIR, random-<seed> or empty",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "any_tables" in metafunc.fixturenames:
+        names = metafunc.config.getoption("--tables", DEFAULT_TABLES).split(",")
+        metafunc.parametrize("any_tables", names, indirect=True, scope="module")
+
+
+@pytest.fixture(scope="module")
+def any_tables(request, tmp_path_factory):
+    """The folder of each set of tables that was asked for."""
+    kind, _, seed = request.param.partition("-")
+    if kind in ("random", "empty"):
+        return write_tables(tmp_path_factory.mktemp(kind), random_tables(int(seed)) if seed else {})
+    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.01")))
+def data_dir():
+    """Tables that are large and regular enough to learn from."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +62,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs finish sooner without the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # Not UTC, so that a result that depends on the session's zone shows up.
             "spark.sql.session.timeZone": "Europe/Amsterdam",

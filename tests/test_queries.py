@@ -49,24 +49,24 @@ STATED = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def results(request, spark, any_tables):
     """The selected queries, run a few at a time since each mostly waits for small jobs."""
     selected = [item for item in request.session.items if item.originalname == "test_query_equals_its_sql"]
-    names = [item.callspec.params["name"] for item in selected]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda name: STATED[name][0](spark, data_dir).toArrow(), name) for name in names}
+    yield {name: pool.submit(lambda name: STATED[name][0](spark, any_tables).toArrow(), name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(name, results, data_dir):
-    assert_same_rows(results[name].result(), run_sql(STATED[name][1], data_dir))
+def test_query_equals_its_sql(name, results, any_tables):
+    assert_same_rows(results[name].result(), run_sql(STATED[name][1], any_tables))
 
 
-def test_archive_holds_the_displaced_rows_with_all_their_other_columns(spark, data_dir):
-    archive = duplicates.deduplicate_delivery(spark, data_dir).toArrow()
-    assert_same_rows(archive.drop("rest"), run_sql(duplicates_sql.DISPLACED_BY_LATEST_DELIVERY, data_dir))
-    given = {(name, row["gid"]): row for name in KEYED for row in run_sql(f"FROM {name}", data_dir).to_pylist()}
+def test_archive_holds_the_displaced_rows_with_all_their_other_columns(spark, any_tables):
+    archive = duplicates.deduplicate_delivery(spark, any_tables).toArrow()
+    assert_same_rows(archive.drop("rest"), run_sql(duplicates_sql.DISPLACED_BY_LATEST_DELIVERY, any_tables))
+    given = {(name, row["gid"]): row for name in KEYED for row in run_sql(f"FROM {name}", any_tables).to_pylist()}
 
     def written(value):
         if hasattr(value, "microsecond"):
@@ -87,8 +87,8 @@ def test_archive_holds_the_displaced_rows_with_all_their_other_columns(spark, da
     ],
     ids=["municipalities", "provinces"],
 )
-def test_dissolved_outlines_have_the_measures_of_their_land(query, sql, spark, data_dir):
-    assert_same_rows(query(spark, data_dir).drop("polygon_count", "hole_count"), run_sql(sql, data_dir))
+def test_dissolved_outlines_have_the_measures_of_their_land(query, sql, spark, any_tables):
+    assert_same_rows(query(spark, any_tables).drop("polygon_count", "hole_count"), run_sql(sql, any_tables))
 
 
 def test_selected_refreshes_share_one_counter(spark, data_dir):
@@ -103,9 +103,9 @@ def test_selected_refreshes_share_one_counter(spark, data_dir):
     assert {row.mview_name for row in rows if row.refresh_type == "M"} == {"adres"}
 
 
-def test_distinct_keys_are_estimated_within_three_percent(spark, data_dir):
-    exact = run_sql(duplicates_sql.EXACT_DISTINCT_KEYS, data_dir).to_pylist()
-    estimated = {row[:2]: row for row in duplicates.approx_distinct_keys(spark, data_dir).collect()}
+def test_distinct_keys_are_estimated_within_three_percent(spark, any_tables):
+    exact = run_sql(duplicates_sql.EXACT_DISTINCT_KEYS, any_tables).to_pylist()
+    estimated = {row[:2]: row for row in duplicates.approx_distinct_keys(spark, any_tables).collect()}
     assert len(estimated) == len(exact)
     for true in exact:
         row = estimated[true["table_name"], true["file_id"]]
@@ -114,9 +114,9 @@ def test_distinct_keys_are_estimated_within_three_percent(spark, data_dir):
         assert row.id_estimate == pytest.approx(true["ids"], rel=0.03, abs=2)
 
 
-def test_lag_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    exact = run_sql(duplicates_sql.DELIVERY_LAGS, data_dir).to_pylist()
-    estimated = {row[:2]: row for row in duplicates.approx_delivery_lag(spark, data_dir).collect()}
+def test_lag_quantiles_are_within_half_a_percent_of_their_rank(spark, any_tables):
+    exact = run_sql(duplicates_sql.DELIVERY_LAGS, any_tables).to_pylist()
+    estimated = {row[:2]: row for row in duplicates.approx_delivery_lag(spark, any_tables).collect()}
     assert len(estimated) == len(exact)
     for true in exact:
         row, lags = estimated[true["table_name"], true["file_id"]], true["lags"]
