@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
-_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+def pack_json(columns: StructType) -> Column:
+    """The columns as one JSON object, in order and with nulls kept.
 
-def pack_json(columns: Sequence[str]) -> Column:
-    """The columns as one JSON object, in order, with nulls and microseconds kept."""
-    return F.to_json(F.struct(*columns), _JSON_OPTIONS)
+    Times are written as deliveries write them: with six decimals, or with none on a whole second.
+    """
+    values = []
+    for field in columns:
+        value = field.name
+        if isinstance(field.dataType, TimestampNTZType):
+            text = f"replace(string({value}), ' ', 'T')"
+            value = f"IF(contains({text}, '.'), rpad({text}, instr({text}, '.') + 6, '0'), {text})"
+        values.append(f"{value} AS {field.name}")
+    return F.to_json(F.expr(f"struct({', '.join(values)})"), {"ignoreNullFields": "false"})
 
 
-def unpack_json(packed: Column | str, schema: StructType) -> Column:
+def unpack_json(packed: Column | str, columns: StructType) -> Column:
     """The inverse of :func:`pack_json`, as a struct. Damaged JSON fails the job."""
-    return F.from_json(packed, schema, {**_JSON_OPTIONS, "mode": "FAILFAST"})
+    return F.from_json(packed, columns, {"mode": "FAILFAST"})
 
 
 def utc_wall_clock(timestamp: Column | str) -> Column:

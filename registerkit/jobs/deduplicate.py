@@ -17,10 +17,13 @@ from registerkit.model import ARCHIVE, KEYED, REGISTER, STATISTICS, TableSpec
 from registerkit.operators.dedup import deduplicate, replaced_in_turn
 from registerkit.operators.relational import absent_rows, broadcast_if_small, union_all
 from registerkit.plans import statistics
-from registerkit.plans.register import TAGGED_KEY, version_keys
+from registerkit.plans.register import TAGGED_KEY, stacked, version_keys
 from registerkit.session import checkpoint, concurrently
 from registerkit.sources.store import Store, Transaction, Version
 
+# Notes which folders, up to which gids, made up the register when it last had no duplicates.
+_CLEAN = "last_clean"
+
 
 def record_statistics(store: Store) -> None:
     """Store the statistics of the loaded deliveries that have none; stored rows stay as they are."""
@@ -42,13 +45,22 @@ def deduplicate_delivery(store: Store, file_id: int) -> int:
         raise ValueError(f"delivery {file_id} has not been loaded")
     if all(step.dup_count is not None for step in steps):
         return sum(step.dup_count for step in steps)
-    return _deduplicate(store, file_id, {step.table_name: step.mark for step in steps})
+    marks = {step.table_name: step.mark for step in steps}
+    return _deduplicate(store, file_id, marks, {step.table_name: step.max_gid for step in steps})
 
 
 def deduplicate_register(store: Store) -> int:
     """Archive every duplicate, also the old ones that deliveries skip, under the latest delivery."""
-    file_id = statistics.latest_delivery(store)
-    return 0 if file_id is None else _deduplicate(store, file_id, marks={})
+    highest = stacked(store, KEYED, "gid", "file_id").groupBy("table_name").max("gid", "file_id").collect()
+    if not highest:
+        return 0
+    latest = max(file_id for _, _, file_id in highest)
+    return _deduplicate(store, latest, {}, {name: gid for name, gid, _ in highest})
+
+
+def is_clean(version: Version) -> bool:
+    """Whether the register is known to hold no duplicates, which saves its readers a shuffle."""
+    return _CLEAN in version.state and version.state[_CLEAN]["folders"] == _folders(version)
 
 
 def replay_deliveries(store: Store) -> None:
@@ -77,7 +89,7 @@ def remove_in_turn(pending: Transaction, marks: Mapping[str, int], names: Sequen
 
 def archive_duplicates(removed: DataFrame, spec: TableSpec) -> DataFrame:
     """Removed rows as the archive keeps them: the key in columns and all else as JSON."""
-    return removed.withColumn("rest", pack_json(spec.rest.names)).selectExpr(
+    return removed.withColumn("rest", pack_json(spec.rest)).selectExpr(
         "replaced_in AS file_id", f"{quoted(spec.name)} AS table_name", "gid", *spec.key, "rest", "replaced_by"
     )
 
@@ -90,7 +102,7 @@ def _statistics_of(version: Version, file_id: int) -> list[Row]:
     return marked.where(f"file_id = {file_id} AND {statistics.IS_KEYED}").collect()
 
 
-def _deduplicate(store: Store, file_id: int, marks: Mapping[str, int]) -> int:
+def _deduplicate(store: Store, file_id: int, marks: Mapping[str, int], max_gids: dict[str, int]) -> int:
     _, removed = deduplicate(version_keys(store), TAGGED_KEY, per_table(marks))
     removals = checkpoint(removed.selectExpr("table_name", "gid", "replaced_by", f"{file_id}L AS replaced_in"))
     with store.transaction() as pending:
@@ -99,9 +111,26 @@ def _deduplicate(store: Store, file_id: int, marks: Mapping[str, int]) -> int:
             total = f"coalesce(dup_count, 0) + {per_table(counts)}"
             dup_count = F.expr(f"IF(file_id = {file_id} AND {statistics.IS_KEYED}, {total}, dup_count)")
             pending.write(replace={STATISTICS: store[STATISTICS].withColumn("dup_count", dup_count)})
+        if _clean_up_to(store, marks):
+            pending.state[_CLEAN] = {"folders": _folders(pending), "max_gids": max_gids}
     return sum(counts.values())
 
 
+def _clean_up_to(version: Version, marks: Mapping[str, int]) -> bool:
+    """Whether all rows at or below the marks were there when the register was last clean."""
+    if _CLEAN not in version.state or not any(marks.values()):
+        return not any(marks.values())
+    then, now = version.state[_CLEAN], _folders(version)
+    return all(
+        set(then["folders"][name]) <= set(now[name]) and mark <= then["max_gids"].get(name, 0)
+        for name, mark in marks.items()
+    )
+
+
+def _folders(version: Version) -> dict[str, list[str]]:
+    return {name: list(version.tables[name].folders) for name in KEYED}
+
+
 def _remove(pending: Transaction, removals: DataFrame) -> dict[str, int]:
     """Move the rows named by ``table_name`` and ``gid`` to the archive; return counts per table."""
     counts = dict(removals.groupBy("table_name").count().collect())

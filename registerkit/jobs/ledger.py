@@ -16,6 +16,7 @@ from registerkit.sources.store import Store, Transaction, Version
 
 URL_REQUESTS = "url_request"
 REFUSED_CHANGES = "refused_change"
+DRY_RUN_REFUSALS = "refused_change_dry_run"
 _LAST_CHANGE = "last_change_id"
 
 
@@ -67,6 +68,12 @@ def apply_change_log(store: Store, changes: DataFrame) -> None:
             pending.state[_LAST_CHANGE] = last
 
 
+def quarantine_changes(store: Store, changes: DataFrame) -> None:
+    """A dry run of a change log: store the statements that would be refused, and apply none."""
+    with store.transaction() as pending:
+        pending.write(replace={DRY_RUN_REFUSALS: rules.refused(rules.judge_changes(store[LEDGER], changes))})
+
+
 def merge_changes(pending: Transaction, changes: DataFrame) -> None:
     """Apply updates and deletes in ``change_id`` order, and set aside those that break a rule."""
     judged = checkpoint(rules.judge_changes(pending[LEDGER], changes))

@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from registerkit.jobs.deduplicate import is_clean
 from registerkit.model import REGISTRY, REGISTRY_HISTORY, SCHEMAS
 from registerkit.plans.derived import DERIVATIONS, INTERMEDIATES, DerivedTables, number_rows, stamp_refresh
 from registerkit.plans.register import Register
@@ -76,7 +77,7 @@ def refresh(pending: Transaction, as_of: datetime, names: Sequence[str] | None =
 def _rebuild(pending: Transaction, numbers: Mapping[str, int], as_of: datetime) -> dict[str, int]:
     """Write each table after the one it is made from, and independent tables side by side."""
     published = {name: pending[name] for name in DERIVATIONS if name in pending and name not in numbers}
-    tables = DerivedTables(Register(pending, as_of), published)
+    tables = DerivedTables(Register(pending, as_of, resolve_copies=not is_clean(pending)), published)
     sources = {name: DERIVATIONS[name].source for name in numbers}
     readers = Counter(sources.values())
     sources.update({name: None for name in INTERMEDIATES if readers[name] > 1})

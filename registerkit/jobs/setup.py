@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+from registerkit.jobs.refresh import register_tables
 from registerkit.model import AREA_TABLES, LEDGER, LEDGER_HISTORY, Tables
 from registerkit.plans.ledger import opening_history
 from registerkit.sources.store import Store
@@ -13,7 +14,7 @@ from registerkit.sources.tables import TableFolder
 
 
 def create_store(spark: SparkSession, root: str, areas: Tables | None = None) -> Store:
-    """An empty register with an empty ledger, history, statistics, archive and registry.
+    """An empty register with its ledger, history, statistics and archive, and the registry.
 
     ``areas`` supplies the two municipality tables, which do not come with deliveries.
     """
@@ -21,6 +22,7 @@ def create_store(spark: SparkSession, root: str, areas: Tables | None = None) ->
     with store.transaction() as pending:
         if areas is not None:
             pending.write(replace={name: areas[name] for name in AREA_TABLES})
+    register_tables(store)
     return store
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registerkit.functions.sql import quoted
 from registerkit.jobs.setup import unused_store
-from registerkit.operators.relational import union_all, union_tagged
+from registerkit.operators.relational import union_tagged, with_every
 from registerkit.sources.store import Store, Stored
 
 BEFORE_CLEANING, AFTER_CLEANING = "dups", "de_duplicated"
@@ -36,9 +35,8 @@ def describe_tables(store: Store, names: list[str]) -> DataFrame:
     rows = union_tagged(
         {name: store[name].selectExpr(f"bigint({gid}) AS gid", "1 AS one") for name, gid in gids.items()}
     )
-    every_table = store.spark.sql(f"SELECT explode(array({quoted(*names)})) AS table_name")
     return (
-        union_all([rows, every_table])
+        with_every(rows, "table_name", names)
         .groupBy("table_name")
         .agg(F.expr("count(one) AS row_count"), F.expr("min(gid) AS min_gid"), F.expr("max(gid) AS max_gid"))
     )

@@ -1,23 +1,23 @@
-"""The last step of a dissolve: chaining the edges of one finished outline into polygons."""
+"""The last step of a dissolve: chaining the edges of one finished outline into polygons.
+
+Vertices are complex numbers here, which numpy sorts, searches and turns as single values.
+"""
 
 from __future__ import annotations
 
-import math
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from registerkit.model import OUTLINE
 
-Vertex = tuple[float, float]
-Ring = list[Vertex]
+Ring = np.ndarray
+Polygon = list[Ring]
 
 # Executors get this module's task code with the task, so they need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,77 +25,75 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def chain_edges(edges: Column | str) -> Column:
     """An outline from an array of ``[x1, y1, x2, y2]`` edges that have the land on their left."""
-    arrow_type = to_arrow_type(OUTLINE)
 
     def chain(batch: pa.Array) -> pa.Array:
-        groups = (row.values.flatten().to_numpy().reshape(-1, 4).tolist() for row in batch)
-        outlines = [
-            [[[(x, y, None) for x, y in ring] for ring in rings] for rings in polygons(group)]
-            for group in groups
-        ]
-        return pa.array(outlines, arrow_type)
+        groups = (row.values.flatten().to_numpy().view(complex).reshape(-1, 2) for row in batch)
+        return _to_arrow([_polygons(list(_rings(*group.T))) for group in groups])
 
     return F.arrow_udf(chain, OUTLINE)(edges)
 
 
-def polygons(edges: Iterable[list[float]]) -> list[list[Ring]]:
+def _rings(tails: np.ndarray, heads: np.ndarray) -> Iterator[Ring]:
+    """Follow the edges around each piece of land, closing a ring whenever a vertex comes again."""
+    order = np.lexsort((heads, tails))
+    tails, heads = tails[order], heads[order]
+    following = _following(tails, heads).tolist()
+    vertex = np.searchsorted(tails, tails).tolist()
+    for edge in range(len(following)):
+        path, places = [], {}
+        while edge is not None:
+            if (start := places.get(vertex[edge])) is not None:
+                yield tails[[*path[start:], edge]]
+                while len(path) > start:
+                    del places[vertex[path.pop()]]
+            places[vertex[edge]] = len(path)
+            path.append(edge)
+            following[edge], edge = None, following[edge]
+
+
+def _following(tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """The edge after each edge. Where pieces touch, the sharpest left turn keeps to one of them."""
+    following, end = np.searchsorted(tails, heads), np.searchsorted(tails, heads, "right")
+    closed = end > following
+    for edge in np.flatnonzero(end - following > 1):
+        onward = heads[following[edge] : end[edge]] - heads[edge]
+        following[edge] += np.argmin(np.angle((tails[edge] - heads[edge]) / onward) % (2 * np.pi))
+    closed &= np.bincount(following)[following] == 1
+    if not closed.all():
+        at = heads[~closed][0]
+        raise ValueError(f"the border does not close at {at.real}, {at.imag}; do outlines overlap?")
+    return following
+
+
+def _polygons(rings: list[Ring]) -> list[Polygon]:
     """Anticlockwise rings become shells; each clockwise one is a hole of the smallest around it."""
-    rings = sorted((_twice_area(ring), ring) for ring in _rings(edges))
-    found = [[ring] for area, ring in rings if area > 0]
-    boxes = [[bound(axis) for axis in zip(*shell) for bound in (min, max)] for (shell,) in found]
-    for hole in (ring for area, ring in rings if area < 0):
+    areas = [np.vdot(ring[:-1] - ring[0], ring[1:] - ring[0]).imag for ring in rings]
+    by_area = np.argsort(areas, kind="stable")
+    found = [[rings[place]] for place in by_area if areas[place] > 0]
+    west, south, east, north = (
+        np.array([bound(axis(shell)) for (shell,) in found])
+        for bound in (np.min, np.max)
+        for axis in (np.real, np.imag)
+    )
+    for hole in (rings[place] for place in by_area if areas[place] < 0):
         # A hole can touch a shell at a vertex, but not in the middle of an edge.
-        x, y = (hole[0][0] + hole[1][0]) / 2, (hole[0][1] + hole[1][1]) / 2
-        for polygon, (west, east, south, north) in zip(found, boxes):
-            if west <= x <= east and south <= y <= north and _encloses(polygon[0], x, y):
-                polygon.append(hole)
-                break
+        at = (hole[0] + hole[1]) / 2
+        in_box = (west <= at.real) & (at.real <= east) & (south <= at.imag) & (at.imag <= north)
+        *smaller, largest = (found[place] for place in np.flatnonzero(in_box))
+        next((polygon for polygon in smaller if _encloses(polygon[0], at)), largest).append(hole)
     return found[::-1]
 
 
-def _rings(edges: Iterable[list[float]]) -> Iterator[Ring]:
-    """Follow the edges around each piece of land, closing a ring whenever a vertex comes again."""
-    ordered = [((x1, y1), (x2, y2)) for x1, y1, x2, y2 in sorted(edges)]
-    onward: dict[Vertex, list[Vertex]] = defaultdict(list)
-    for tail, head in ordered:
-        onward[tail].append(head)
-    unused = set(ordered)
-    for tail, head in ordered:
-        path, places = [tail], {tail: 0}
-        while (tail, head) in unused:
-            unused.remove((tail, head))
-            if head in places:
-                start = places[head]
-                yield [*path[start:], head]
-                while len(path) > start + 1:
-                    del places[path.pop()]
-            else:
-                places[head] = len(path)
-                path.append(head)
-            tail, head = head, _sharpest_left(tail, head, onward[head])
-        if len(path) > 1:
-            raise ValueError(f"the border does not close at {path[-1]}; do outlines overlap there?")
-
-
-def _sharpest_left(tail: Vertex, corner: Vertex, heads: list[Vertex]) -> Vertex | None:
-    """Where pieces touch at a point, turning left stays on the same piece."""
-    if len(heads) < 2:
-        return heads[0] if heads else None
-
-    def bearing(to: Vertex) -> float:
-        return math.atan2(to[1] - corner[1], to[0] - corner[0])
-
-    return min(heads, key=lambda head: (bearing(tail) - bearing(head)) % math.tau)
-
-
-def _twice_area(ring: Ring) -> float:
-    x, y = ring[0]
-    return sum((ax - x) * (by - y) - (bx - x) * (ay - y) for (ax, ay), (bx, by) in pairwise(ring))
-
-
-def _encloses(ring: Ring, x: float, y: float) -> bool:
-    crossings = sum(
-        (ay > y) != (by > y) and x < ax + (y - ay) * (bx - ax) / (by - ay)
-        for (ax, ay), (bx, by) in pairwise(ring)
-    )
-    return crossings % 2 == 1
+def _encloses(shell: Ring, at: complex) -> bool:
+    return np.angle((shell[1:] - at) / (shell[:-1] - at)).sum() > np.pi
+
+
+def _to_arrow(outlines: list[list[Polygon]]) -> pa.Array:
+    polygons = [polygon for outline in outlines for polygon in outline]
+    rings = [ring for polygon in polygons for ring in polygon]
+    vertices = np.concatenate([np.empty(0, complex), *rings])
+    axes = [pa.array(vertices.real), pa.array(vertices.imag), pa.nulls(len(vertices), pa.float64())]
+    nested = pa.StructArray.from_arrays(axes, names=["x", "y", "z"])
+    for level in (rings, polygons, outlines):
+        nested = pa.ListArray.from_arrays(np.cumsum([0, *map(len, level)]), nested)
+    return nested

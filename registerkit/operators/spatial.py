@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions import geometry
+from registerkit.operators.relational import skew_join, with_costly_column
 from registerkit.session import checkpoint
 
 BOX = ("min_x", "min_y", "max_x", "max_y")
 CELL_SIZE = 128.0
 _GROWTH = 8
 _CELL = ["_level", "_column", "_row"]
-# An outline is cut into one horizontal band per this many sides.
+# An outline is cut into about one horizontal band per this many sides.
 _SIDES_PER_BAND = 8
 
 
@@ -45,45 +46,46 @@ def bbox_join(boxes: DataFrame, others: DataFrame, cell_size: float = CELL_SIZE)
     )
 
 
-def outline_bands(df: DataFrame, keys: Sequence[str], outline: str) -> DataFrame:
+def outline_bands(df: DataFrame, key: str, outline: str) -> DataFrame:
     """Cut outlines into horizontal bands: a box, and the ``edges`` that reach into it.
 
-    Testing a point then takes a handful of edges however detailed the outline is. Outlines
-    without area have no bands, and copies of an outline under one key count once.
+    Testing a point then takes a handful of edges however detailed the outline is. All bands of
+    a key are equally high. Outlines without area have none, and copies under one key count once.
     """
-    sides = f"flatten(transform(flatten({outline}), ring -> {geometry.ring_edges('ring')}))"
-    shapes = (
-        df.select(*keys, outline)
-        .distinct()
-        .where(geometry.area(outline) > 0)
-        .select(*keys, F.expr(f"{sides} AS sides"), geometry.bounding_box(outline).alias("box"))
-        .withColumn("bands", F.expr(f"size(sides) div {_SIDES_PER_BAND} + 1"))
+    shapes = with_costly_column(df.select(key, outline).distinct(), "area", geometry.area(outline))
+    measured = shapes.where("area > 0").withColumns(
+        {"box": geometry.bounding_box(outline), "sides": geometry.vertex_count(outline)}
+    )
+    # A power of two, so that dividing by it is exact.
+    height = f"pow(2, ceil(log2((box.max_y - box.min_y) * {_SIDES_PER_BAND} / sides)))"
+    heights = measured.groupBy(key).agg(F.expr(f"min({height}) AS _height"))
+    reached = "sequence(floor(e.y1 / _height), floor(e.y2 / _height))"
+    bands = (
+        skew_join(measured, heights, [key])
+        .selectExpr(key, "_height", outline, f"xxhash64({outline}) AS _shape")
+        .selectExpr(key, "_height", "_shape", f"explode(flatten({outline})) AS ring")
+        .selectExpr(key, "_height", "_shape", f"explode({geometry.ring_edges('ring')}) AS e")
+        .selectExpr("*", f"explode({reached}) AS _band")
+        .groupBy(key, "_height", "_shape", "_band")
+        .agg(F.expr("collect_list(e) AS edges"))
     )
-    height = "(box.max_y - box.min_y) / bands"
-    limits = f"""transform(sequence(1, bands), band -> named_struct(
-        'low', box.min_y + (band - 1) * {height},
-        'high', IF(band = bands, box.max_y, box.min_y + band * {height})))"""
-    reaching = "filter(sides, e -> greatest(e.y1, e.y2) >= b.low AND least(e.y1, e.y2) <= b.high)"
-    band = f"named_struct('min_y', b.low, 'max_y', b.high, 'edges', {reaching})"
-    bands = shapes.selectExpr(*keys, f"inline(transform({limits}, b -> {band}))")
     xs = "concat(edges.x1, edges.x2)"
-    return checkpoint(bands.selectExpr("*", f"array_min({xs}) AS min_x", f"array_max({xs}) AS max_x"))
+    bounds = f"array_min({xs})", "_band * _height", f"array_max({xs})", "(_band + 1) * _height"
+    return checkpoint(bands.withColumns(dict(zip(BOX, map(F.expr, bounds)))).drop("_shape"))
 
 
 def points_in_outlines(points: DataFrame, bands: DataFrame, cell_size: float = 1024.0) -> DataFrame:
-    """Points with the keys of each outline that covers them, borders included.
-
-    A point on the line between two bands is found in both, so pairs can repeat.
-    """
-    candidates = points_in_boxes(points, bands, cell_size)
-    return candidates.where(geometry.covers("edges", "x", "y")).drop("edges", *BOX)
+    """Each point with the key of every outline that covers it, borders included."""
+    candidates = points_in_boxes(points, bands, cell_size).where("y < max_y")
+    return candidates.where(geometry.covers("edges", "x", "y")).drop("edges", "_height", "_band", *BOX)
 
 
 def points_outside_own_outline(points: DataFrame, bands: DataFrame, key: str) -> DataFrame:
-    """The points that no outline with the same ``key`` covers."""
-    near = F.expr(f"{key} = _own AND y >= min_y AND y <= max_y")
-    covered = near & geometry.covers("edges", "x", "y")
-    return points.join(bands.withColumnRenamed(key, "_own"), covered, "left_anti")
+    """The points whose ``key`` has outlines with area, none of which covers them."""
+    banded = skew_join(points, bands.select(key, "_height").distinct(), [key])
+    own = bands.selectExpr(f"{key} AS _own", "_band", "edges")
+    covered = F.expr(f"{key} = _own AND floor(y / _height) = _band") & geometry.covers("edges", "x", "y")
+    return banded.join(own, covered, "left_anti").drop("_height")
 
 
 def _index(coordinate: str, cell_size: float) -> str:

@@ -17,7 +17,7 @@ from registerkit.operators.spatial import outline_bands, points_in_outlines, poi
 from registerkit.operators.temporal import current_records
 from registerkit.plans import addresses
 from registerkit.plans.boundaries import town_outlines
-from registerkit.plans.ledger import LEDGER_RULES
+from registerkit.plans.ledger import constraint_violations
 from registerkit.plans.register import TAGGED_KEY, Register, version_keys
 from registerkit.session import checkpoint
 
@@ -33,8 +33,6 @@ NUMBER_RULES = {
 }
 
 _UNIQUE_KEYS = (
-    (model.LEDGER, ["file_id"]),
-    (model.LEDGER, ["update_url"]),
     (model.LEDGER_HISTORY, ["file_id", "version_no"]),
     (model.STATISTICS, ["file_id", "table_name"]),
     (model.ARCHIVE, ["table_name", "gid"]),
@@ -77,7 +75,7 @@ def rule_violations(tables: Tables) -> DataFrame:
 def bookkeeping_violations(store: Tables) -> DataFrame:
     """How many rows of a store's ledger, history, statistics and archive break each constraint."""
     ledger = store[model.LEDGER]
-    broken = [check_rows(ledger, LEDGER_RULES).selectExpr(f"'{model.LEDGER}'", "rule_name", "1L")]
+    broken = [constraint_violations(ledger).where("row_count > 0").selectExpr(f"'{model.LEDGER}'", "*")]
     for name, keys in _UNIQUE_KEYS:
         rule = f"unique({', '.join(keys)})"
         broken.append(check_unique(store[name], keys).selectExpr(f"'{name}'", f"'{rule}'", "row_count"))
@@ -220,15 +218,15 @@ def dropped_address_links(register: Register) -> DataFrame:
 def dwellings_outside_town(register: Register) -> DataFrame:
     """Dwellings whose point is not in the town of their address, with the town it is in."""
     outlines = town_outlines(register)
-    bands = outline_bands(outlines, ["town_id"], "geovlak")
+    bands = outline_bands(outlines, "town_id", "geovlak")
     street_towns = addresses.streets(register).select("street_id", "town_id").distinct()
     existing = outlines.selectExpr("town_id", "town_id AS own_town").distinct()
     numbers = (
         addresses.join_own_town(addresses.house_numbers(register), existing)
         .join(street_towns, "street_id")
         .selectExpr("nummeraanduiding AS hoofdadres", "coalesce(own_town, town_id) AS town_id")
+        .distinct()
     )
-    numbers = skew_join(numbers, bands.select("town_id").distinct(), ["town_id"]).distinct()
     dwellings = register.existing(model.DWELLINGS, "gid", ID, "hoofdadres", "geopunt.x", "geopunt.y")
     addressed = dwellings.where("x IS NOT NULL AND y IS NOT NULL").join(numbers, "hoofdadres")
     strays = checkpoint(points_outside_own_outline(addressed, bands, "town_id"))

@@ -163,7 +163,7 @@ def nearest_address(requests: DataFrame, derived: Tables) -> DataFrame:
 def locate_points(requests: DataFrame, register: Register) -> DataFrame:
     """The town, municipality and province of each requested point; on a border, all of them."""
     wanted = requests_of_kind(requests, "point", "x", "y")
-    towns = points_in_outlines(wanted, outline_bands(town_outlines(register), ["town_id"], "geovlak"))
+    towns = points_in_outlines(wanted, outline_bands(town_outlines(register), "town_id", "geovlak"))
     areas = join_areas(towns, register, "left").select("request_id", "town_id", "gemeentecode", "provinciecode")
     return lookup_keys(wanted, areas.distinct(), ["request_id"])
 

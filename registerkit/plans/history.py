@@ -13,6 +13,7 @@ from registerkit.functions.sql import all_present, quoted
 from registerkit.model import BEGIN, BUSINESS_KEY, END, ID, REGISTER, Tables
 from registerkit.operators.components import label_groups
 from registerkit.operators.dedup import cleaned
+from registerkit.operators.intervals import overlap_join
 from registerkit.operators.relational import skew_join
 from registerkit.operators.temporal import IN_FORCE, has_begun, is_current
 from registerkit.plans.addresses import WRITTEN_ADDRESS, addresses
@@ -70,32 +71,32 @@ def address_stock(tables: Tables, moments: Sequence[datetime]) -> DataFrame:
 def address_name_history(tables: Tables) -> DataFrame:
     """Each version of a house number with each version of its street, for the time they share."""
 
-    def versions(name: str, prefix: str, *columns: str) -> DataFrame:
+    def versions(name: str, *columns: str) -> DataFrame:
         spec = REGISTER[name]
         return (
             cleaned(tables[name], spec.key)
             .where(f"NOT {model.INACTIVE} AND {spec.status} != {quoted(spec.withdrawn)}")
-            .where(f"{BEGIN} IS NOT NULL")
-            .selectExpr(f"gid AS {prefix}_gid", f"{BEGIN} AS {prefix}_from", f"{END} AS {prefix}_to", *columns)
+            .selectExpr(f"{BEGIN} AS valid_from", f"{END} AS valid_to", *columns)
         )
 
     numbers = versions(
         model.NUMBERS,
-        "number",
+        "gid AS number_gid",
         f"{ID} AS nummeraanduiding",
         "gerelateerdeopenbareruimte AS street_id",
         "huisnummer",
         "postcode",
     )
-    streets = versions(model.STREETS, "street", f"{ID} AS street_id", "openbareruimtenaam")
-    return (
-        numbers.join(streets, "street_id")
-        .selectExpr(
-            *["number_gid", "street_gid", "nummeraanduiding", "openbareruimtenaam", "huisnummer", "postcode"],
-            "greatest(number_from, street_from) AS valid_from",
-            "least(number_to, street_to) AS valid_to",
-        )
-        .where("valid_to IS NULL OR valid_from < valid_to")
+    streets = versions(model.STREETS, "gid AS street_gid", f"{ID} AS street_id", "openbareruimtenaam")
+    return overlap_join(numbers, streets, "street_id").select(
+        "number_gid",
+        "street_gid",
+        "nummeraanduiding",
+        "openbareruimtenaam",
+        "huisnummer",
+        "postcode",
+        "valid_from",
+        "valid_to",
     )
 
 

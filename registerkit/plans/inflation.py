@@ -20,7 +20,7 @@ from registerkit.plans.register import Register
 
 def address_inflation(register: Register) -> DataFrame:
     """Per municipality name, address rows and distinct numbers with and without duplicates."""
-    sides = {"raw": replace(register, clean=False), "clean": replace(register, clean=True)}
+    sides = {"raw": replace(register, resolve_copies=False), "clean": replace(register, resolve_copies=True)}
     weights = union_tagged({side: _rows_per_number(view) for side, view in sides.items()}, "side")
     return weights.groupBy("gemeentenaam").agg(
         *[F.expr(f"sum(IF(side = '{side}', weight, 0)) AS {side}_rows") for side in sides],

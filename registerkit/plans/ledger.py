@@ -15,7 +15,8 @@ from registerkit.model import LEDGER_COLUMNS
 from registerkit.operators.changes import apply_changes, touch_modified
 from registerkit.operators.numbering import dense_ids
 from registerkit.operators.ordered import IDS_PER_SLICE, SLICE, look_back, slice_by_id
-from registerkit.operators.relational import skew_join, order_rows, union_all
+from registerkit.operators.quality import check_rows, check_unique
+from registerkit.operators.relational import order_rows, skew_join, union_all, union_tagged, with_every
 from registerkit.session import checkpoint
 
 # The ledger's value lists, its first id, and its retention of three years of 360 days.
@@ -189,6 +190,12 @@ def effects(judged: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> DataFrame:
     return images.select(*LEDGER_COLUMNS, "operation", "change_id", "step")
 
 
+def full_history(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history that starts with the ledger as it is and goes on with the changes."""
+    images = effects(checkpoint(judge_changes(ledger, changes)))
+    return opening_history(ledger).unionByName(images.selectExpr("*", "step + 1 AS version_no").drop("step"))
+
+
 def after_effects(ledger: DataFrame, images: DataFrame) -> DataFrame:
     """The ledger once the :func:`effects` have been applied."""
     assigns = dict.fromkeys([*_ASSIGNS, "modify_dt", "operation"], "true")
@@ -196,6 +203,14 @@ def after_effects(ledger: DataFrame, images: DataFrame) -> DataFrame:
     return merged.where("operation != 'D'").drop("operation")
 
 
+def constraint_violations(ledger: DataFrame) -> DataFrame:
+    """``(rule_name, row_count)`` for each rule and unique key of the ledger; 0 where it holds."""
+    unique = {f"unique({column})": check_unique(ledger, [column]) for column in ("file_id", "update_url")}
+    broken = check_rows(ledger, LEDGER_RULES).selectExpr("rule_name", "1L AS row_count")
+    rows = with_every(union_all([broken, union_tagged(unique, "rule_name")]), "rule_name", [*LEDGER_RULES, *unique])
+    return rows.groupBy("rule_name").agg(F.expr("coalesce(sum(row_count), 0) AS row_count"))
+
+
 def duplicates_per_load(ledger: DataFrame, statistics: DataFrame) -> DataFrame:
     """Add ``dups``: the sum of a delivery's ``dup_count`` values, 0 if it has none."""
     totals = statistics.groupBy("file_id").agg(F.expr("sum(dup_count) AS dups"))

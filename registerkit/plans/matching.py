@@ -96,4 +96,4 @@ def _fit(examples: DataFrame) -> str:
     training = checkpoint(counted.union(prior)).withColumn("features", array_to_vector("features"))
     fitted = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training)
     terms = [f"{float(weight)!r}D * {name}" for weight, name in zip(fitted.coefficients, _FEATURES)]
-    return f"1 / (1 + exp(-({fitted.intercept!r}D + {' + '.join(terms)})))"
+    return f"round(1 / (1 + exp(-({fitted.intercept!r}D + {' + '.join(terms)}))), 6)"

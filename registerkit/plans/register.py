@@ -22,17 +22,17 @@ class Register:
     """Views of ``tables`` at the time ``as_of``, or at each of several times.
 
     Repeated versions are resolved before anything is filtered, because the copy that wins may
-    be the one that closes or withdraws the version. ``clean=False`` leaves them in.
+    be the one that closes or withdraws the version. ``resolve_copies=False`` leaves them in.
     """
 
     tables: Tables
     as_of: datetime | Sequence[datetime]
-    clean: bool = True
+    resolve_copies: bool = True
 
     def __getitem__(self, name: str) -> DataFrame:
         """All versions in a table."""
         table = self.tables[name]
-        return cleaned(table, REGISTER[name].key) if self.clean and name in KEYED else table
+        return cleaned(table, REGISTER[name].key) if self.resolve_copies and name in KEYED else table
 
     def current(self, name: str, *columns: str) -> DataFrame:
         """The versions in force, withdrawn or not; ``columns`` are SQL expressions to select."""

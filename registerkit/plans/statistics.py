@@ -14,7 +14,7 @@ from registerkit.functions.formats import utc_wall_clock
 from registerkit.functions.sql import all_present, quoted
 from registerkit.model import BUSINESS_KEY, KEYED, REGISTER, Tables
 from registerkit.operators.quality import check_unique
-from registerkit.operators.relational import union_all
+from registerkit.operators.relational import with_every
 from registerkit.plans.register import TAGGED_KEY, stacked, version_keys
 
 IS_KEYED = f"table_name IN ({quoted(*KEYED)})"
@@ -25,9 +25,8 @@ _SKETCH_BITS = 16
 
 def table_stats(tables: Tables) -> DataFrame:
     """``(table_name, row_count, max_gid)`` of every register table; zeros for an empty one."""
-    rows = stacked(tables, REGISTER, "gid")
     return (
-        union_all([rows, _table_names(rows, *REGISTER)])
+        with_every(stacked(tables, REGISTER, "gid"), "table_name", REGISTER)
         .groupBy("table_name")
         .agg(F.expr("count(gid) AS row_count"), F.expr("coalesce(max(gid), 0) AS max_gid"))
     )
@@ -51,20 +50,20 @@ def growth(rows: DataFrame) -> DataFrame:
     One row per delivery and register table, with its ``new_rows``, and the ``row_count`` and
     ``max_gid`` so far. ``loaded`` tells whether the delivery brought a row to any keyed table.
     """
-    arrived = rows.groupBy("file_id", "table_name").agg(F.expr("struct(count(*), max(gid)) AS sizes"))
+    arrived = rows.groupBy("file_id", "table_name").agg(F.expr("struct(count(*) AS rows, max(gid) AS gid) AS sizes"))
     per_delivery = arrived.groupBy("file_id").agg(
         F.expr("map_from_entries(collect_list(struct(table_name, sizes))) AS brought"),
         F.expr(f"bool_or({IS_KEYED}) AS loaded"),
     )
     grid = per_delivery.selectExpr("*", f"explode(array({quoted(*REGISTER)})) AS table_name")
-    new_rows = "coalesce(brought[table_name].col1, 0)"
+    new_rows = "coalesce(brought[table_name].rows, 0)"
     return grid.selectExpr(
         "file_id",
         "table_name",
         "loaded",
         f"{new_rows} AS new_rows",
         f"sum({new_rows}) {_SO_FAR} AS row_count",
-        f"coalesce(max(brought[table_name].col2) {_SO_FAR}, 0) AS max_gid",
+        f"coalesce(max(brought[table_name].gid) {_SO_FAR}, 0) AS max_gid",
     )
 
 
@@ -98,7 +97,7 @@ def duplicate_report(tables: Tables) -> DataFrame:
     """Per keyed table, the business keys held by several rows and those rows. Nulls group."""
     repeated = check_unique(version_keys(tables), TAGGED_KEY).select("table_name", "row_count")
     return (
-        union_all([repeated, _table_names(repeated, *KEYED)])
+        with_every(repeated, "table_name", KEYED)
         .groupBy("table_name")
         .agg(F.expr("count(row_count) AS dup_keys"), F.expr("coalesce(sum(row_count), 0) AS dup_count"))
     )
@@ -166,7 +165,3 @@ def approx_delivery_lag(tables: Tables) -> DataFrame:
         "day + most AS max_lag",
         *[f"day + quantiles[{place}] AS p{share}_lag" for place, share in enumerate((50, 90, 99))],
     )
-
-
-def _table_names(like: DataFrame, *names: str) -> DataFrame:
-    return like.sparkSession.sql(f"SELECT explode(array({quoted(*names)})) AS table_name")

@@ -12,8 +12,8 @@ from registerkit.functions import geometry
 from registerkit.functions.text import format_search_tokens
 from registerkit.jobs import refresh
 from registerkit.jobs.snapshots import describe_tables
+from registerkit.plans import addresses as address_plans
 from registerkit.plans import boundaries, gazetteers
-from registerkit.plans.addresses import with_search_tokens
 from registerkit.plans.derived import number_rows
 from registerkit.plans.register import Register, stacked
 from registerkit.plans.search import labels
@@ -103,12 +103,17 @@ def geo_provinces(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 def current_house_numbers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The house-number rows in force at a time, with or without a postcode, repeats included."""
-    return Register(TableFolder(spark, data_dir), as_of, clean=False).existing(model.NUMBERS)
+    return Register(TableFolder(spark, data_dir), as_of, resolve_copies=False).existing(model.NUMBERS)
+
+
+def address_links(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every existing object with its point and each number that it claims, resolvable or not."""
+    return _with_coordinates(address_plans.address_links(register_at(spark, data_dir, as_of)), "xyz")
 
 
 def address_search_labels(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each house number's one-line labels, with their search tokens and positions as text."""
-    tokenized = with_search_tokens(labels(derived_at(spark, data_dir, as_of)))
+    tokenized = address_plans.with_search_tokens(labels(derived_at(spark, data_dir, as_of)))
     written = format_search_tokens("textsearchable_adres").alias("search_tokens")
     return tokenized.select("nummeraanduiding", "label", written)
 

@@ -68,6 +68,14 @@ REFRESH_DERIVED_TABLES = statement(
 CURRENT_HOUSE_NUMBERS = f"""
 SELECT * FROM nummeraanduiding WHERE {current(AS_OF)} AND nummeraanduidingstatus <> 'Naamgeving ingetrokken'"""
 
+ADDRESS_LINKS = statement(
+    REGISTER,
+    select="""
+SELECT kind AS typeadresseerbaarobject, object_id AS adresseerbaarobject, number_id AS nummeraanduiding,
+       secondary AS nevenadres, x, y, z
+FROM links""",
+)
+
 ADDRESS_SEARCH_LABELS = statement(
     REGISTER,
     LABELS,

@@ -29,6 +29,17 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.load_report(tables[LEDGER], repeats_per_delivery(tables))
 
 
+def duplicates_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ledger, archived deliveries too, with the duplicates that each brought."""
+    tables = TableFolder(spark, data_dir)
+    return rules.duplicates_per_load(tables[LEDGER], repeats_per_delivery(tables))
+
+
+def ledger_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ledger rows break each value list, conditional rule and unique key."""
+    return rules.constraint_violations(TableFolder(spark, data_dir)[LEDGER])
+
+
 def oldest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger row of the delivery that the monthly job would take next."""
     return rules.oldest_pending(TableFolder(spark, data_dir)[LEDGER])
@@ -41,11 +52,9 @@ def apply_ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refused_ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the statements that would break a rule, with the reason, and apply nothing."""
-    store = working_store(spark, data_dir)
-    judged = rules.judge_changes(TableFolder(spark, data_dir)[LEDGER], _changes(spark, data_dir))
-    with store.transaction() as pending:
-        pending.write(replace={jobs.REFUSED_CHANGES: rules.refused(judged)})
-    return store[jobs.REFUSED_CHANGES].select("change_id", "file_id", "change_kind", "file_status", "reason")
+    store = working_store(spark, data_dir, [LEDGER])
+    jobs.quarantine_changes(store, _changes(spark, data_dir))
+    return store[jobs.DRY_RUN_REFUSALS].select("change_id", "file_id", "change_kind", "file_status", "reason")
 
 
 def ledger_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +64,7 @@ def ledger_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_updated_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes by which a delivery becomes Updated, which is when its statistics are due."""
-    history = _changed(spark, data_dir)[LEDGER_HISTORY]
+    history = rules.full_history(TableFolder(spark, data_dir)[LEDGER], _changes(spark, data_dir))
     return status_transitions(history, ["file_id"], "file_status", "Updated").selectExpr(
         "change_id", "file_id", "modify_dt AS issued_at", "log_file_name", "previous_status"
     )

@@ -17,13 +17,18 @@ SELECT *, if(outcome = 'accepted',
              + row_number() OVER (PARTITION BY outcome ORDER BY change_id), NULL) AS file_id
 FROM judged"""
 
-DELIVERY_REPORT = statement(
-    VERSIONS,
-    f"""
+_REPEATS = f"""{VERSIONS},
 repeats AS (
     SELECT file_id, count(*) AS repeated FROM keyed_rows a
     WHERE EXISTS (FROM keyed_rows b WHERE b.table_name = a.table_name AND {same_key("a", "b")} AND b.gid < a.gid)
-    GROUP BY file_id)""",
+    GROUP BY file_id)"""
+
+DUPLICATES_PER_LOAD = statement(
+    _REPEATS, select="SELECT l.*, coalesce(repeated, 0) AS dups FROM file_ledger l LEFT JOIN repeats USING (file_id)"
+)
+
+DELIVERY_REPORT = statement(
+    _REPEATS,
     select="""
 SELECT file_id, (row_number() OVER (ORDER BY modify_dt DESC, file_id))::INTEGER AS report_rank,
        file_type, file_status, downloaded_name,
@@ -34,6 +39,18 @@ SELECT file_id, (row_number() OVER (ORDER BY modify_dt DESC, file_id))::INTEGER
 FROM file_ledger LEFT JOIN repeats USING (file_id) WHERE file_status <> 'Archived' QUALIFY report_rank <= 100""",
 )
 
+LEDGER_CONSTRAINTS = """
+UNPIVOT (
+    SELECT count(*) FILTER (file_type <> 'BAG') AS type_value,
+           count(*) FILTER (file_status NOT IN ('Registered', 'Downloaded', 'Updated', 'Error', 'Archived'))
+               AS status_value,
+           count(*) FILTER (file_status IN ('Downloaded', 'Updated') AND downloaded_name IS NULL) AS no_downloaded_name,
+           count(*) FILTER (file_status = 'Updated' AND log_file_name IS NULL) AS no_log_file_name,
+           count(*) FILTER (ids > 1) AS "unique(file_id)", count(*) FILTER (urls > 1) AS "unique(update_url)"
+    FROM (SELECT *, count(*) OVER (PARTITION BY file_id) AS ids, count(*) OVER (PARTITION BY update_url) AS urls
+          FROM file_ledger))
+ON COLUMNS(*) INTO NAME rule_name VALUE row_count"""
+
 OLDEST_PENDING = """
 SELECT * FROM file_ledger WHERE file_status IN ('Registered', 'Downloaded')
 QUALIFY row_number() OVER (ORDER BY modify_dt, downloaded_name, file_id) = 1"""

@@ -31,7 +31,8 @@ def process_next_delivery(spark: SparkSession, data_dir: str, as_of: datetime |
     outcome = deliveries.process_next_delivery(store, deliveries.json_source(_raw(spark, data_dir)), options)
     if outcome and outcome.error and not isinstance(outcome.error, deliveries.DeliveryRefused):
         raise outcome.error
-    return stored_statistics(store).where(f"file_id = {outcome.file_id}" if outcome else "false")
+    loaded = outcome is not None and outcome.error is None
+    return stored_statistics(store).where(f"file_id = {outcome.file_id}" if loaded else "false")
 
 
 def process_delivery_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

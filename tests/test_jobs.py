@@ -135,6 +135,20 @@ def test_deduplicating_twice_changes_nothing_and_rolling_back_restores_every_val
     assert store[ARCHIVE].isEmpty()
 
 
+def test_the_register_counts_as_clean_only_while_no_row_has_escaped_deduplication(spark, store):
+    def deliver(file_id):
+        load.load_records(store, read_json_records(raw(spark, (file_id, number(0, file_id % 2)))))
+        assert not deduplicate.is_clean(store)
+
+    fill(store, {NUMBERS: table(spark, NUMBERS, [number(1, 1), number(2, 1)])})
+    assert deduplicate.deduplicate_register(store) == 1 and deduplicate.is_clean(store)
+    deliver(1002)
+    assert deduplicate.deduplicate_delivery(store, 1002) == 0 and deduplicate.is_clean(store)
+    deliver(1003)
+    deliver(1004)
+    assert deduplicate.deduplicate_delivery(store, 1004) == 1 and not deduplicate.is_clean(store)
+
+
 def test_insert_only_merge_loads_a_key_once_even_with_nulls(spark, store):
     unnumbered = {model.CORRECTION: None}
     fill(store, {NUMBERS: table(spark, NUMBERS, [number(7, 1, **unnumbered)])})

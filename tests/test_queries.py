@@ -69,8 +69,6 @@ def test_archive_holds_the_displaced_rows_with_all_their_other_columns(spark, an
     given = {(name, row["gid"]): row for name in KEYED for row in run_sql(f"FROM {name}", any_tables).to_pylist()}
 
     def written(value):
-        if hasattr(value, "microsecond"):
-            return value.isoformat(timespec="microseconds")
         return value.isoformat() if hasattr(value, "isoformat") else value
 
     for row in archive.to_pylist():

@@ -1,9 +1,10 @@
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
 from registerkit.operators import changes, ordered, quality, relational
+from registerkit.operators.intervals import overlap_join
 from registerkit.operators.numbering import dense_ids
 from tests.builders import NOW, frame, tuples
 
@@ -41,6 +42,28 @@ def test_looking_back_and_ahead_crosses_slices(spark, scattered, slicing):
     assert tuples(both, "t", "before", "after", "place") == [expected(key, time) for key, time, _ in rows]
 
 
+@pytest.mark.parametrize("periods_per_bucket", [4, 1000])
+def test_overlap_join_equals_testing_every_pair(spark, periods_per_bucket):
+    chance = random.Random(9)
+    # These include the hour that the session's zone skips.
+    moments = [None, *(datetime(2025, 3, 30) + timedelta(minutes=20 * step) for step in range(15))]
+    these, those = (
+        [(place, chance.choice([1, 1, 1, 1, 2, None]), *chance.choices(moments, k=2)) for place in range(120)]
+        for _ in range(2)
+    )
+    periods = "k int, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    found = overlap_join(
+        frame(spark, these, f"a int, {periods}"), frame(spark, those, f"b int, {periods}"), "k", periods_per_bucket
+    )
+    shared = [
+        (a[0], b[0], max(a[2], b[2]), min(filter(None, (a[3], b[3])), default=None))
+        for a in these
+        for b in those
+        if a[1] and a[1] == b[1] and a[2] and b[2]
+    ]
+    assert tuples(found, "a", "b", "valid_from", "valid_to") == [row for row in shared if not row[3] or row[2] < row[3]]
+
+
 def test_columns_are_cut_by_code_point_and_overridden_unless_null(spark):
     df = frame(spark, [("é😀xyz", None), ("a", "own")], "name string, other string")
     merged = relational.override_columns(df, {"name": "other"})

@@ -40,12 +40,12 @@ def test_outlines_cover_their_borders_but_not_their_holes(spark):
     corners = [(20 - abs(step), step) for step in range(-20, 20)]
     diamond = ring(*corners, *((-x, -y) for x, y in corners))
     shapes = [(1, [[diamond, box(-3, -3, 3, 3)]]), (2, [[ring((0, 0), (5, 5), (9, 9))]]), (3, None)]
-    bands = spatial.outline_bands(frame(spark, shapes, f"k int, shape {OUTLINE.simpleString()}"), ["k"], "shape")
+    bands = spatial.outline_bands(frame(spark, shapes, f"k int, shape {OUTLINE.simpleString()}"), "k", "shape")
     assert bands.count() > 5
     grid = [(float(x), float(y)) for x in range(-22, 23) for y in range(-22, 23)]
     inside = {(x, y) for x, y in grid if abs(x) + abs(y) <= 20 and max(abs(x), abs(y)) >= 3}
     points = frame(spark, grid, "x double, y double")
-    assert set(tuples(spatial.points_in_outlines(points, bands))) == {(x, y, 1) for x, y in inside}
+    assert tuples(spatial.points_in_outlines(points, bands)) == sorted((x, y, 1) for x, y in inside)
     strays = spatial.points_outside_own_outline(points.selectExpr("*", "1 AS k"), bands, "k")
     assert set(tuples(strays, "x", "y")) == set(grid) - inside
 

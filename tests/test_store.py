@@ -26,9 +26,10 @@ def test_readers_keep_their_version_and_a_failed_block_publishes_nothing(spark,
     assert tuples(reader[NUMBERS], "gid") == [(3,)]
 
 
-def test_a_store_is_created_once_with_all_its_tables_empty(spark, tmp_path):
+def test_a_store_is_created_once_and_holds_only_its_registry(spark, tmp_path):
     store = setup.create_store(spark, str(tmp_path))
-    assert all(store[name].isEmpty() for name in model.STORE_SCHEMAS)
+    sizes = {name: size for name in model.STORE_SCHEMAS if (size := store[name].count())}
+    assert sizes == {model.REGISTRY: 10, model.REGISTRY_HISTORY: 10}
     with pytest.raises(FileExistsError):
         setup.create_store(spark, str(tmp_path))
 
