@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions.formats import pack_json
@@ -32,21 +32,22 @@ def record_statistics(store: Store) -> None:
         pending.write(append={STATISTICS: absent_rows(store[STATISTICS], history, ["file_id", "table_name"])})
 
 
-def deduplicate_delivery(store: Store, file_id: int) -> int:
-    """Archive the duplicates that a delivery caused, and return how many there were.
+def deduplicate_delivery(store: Store, file_id: int | None = None) -> int:
+    """Archive the duplicates that a delivery caused, by default the latest; return their number.
 
     Kept rows, archive and counts are published together. A second run changes nothing.
     """
-    steps = _statistics_of(store, file_id)
+    known = file_id is not None and STATISTICS in store
+    steps = statistics.of_delivery(store[STATISTICS], file_id) if known else []
     if not steps:
         record_statistics(store)
-        steps = _statistics_of(store, file_id)
-    if not steps:
+        steps = statistics.of_delivery(store[STATISTICS], file_id)
+    if not steps and file_id is not None:
         raise ValueError(f"delivery {file_id} has not been loaded")
     if all(step.dup_count is not None for step in steps):
         return sum(step.dup_count for step in steps)
     marks = {step.table_name: step.mark for step in steps}
-    return _deduplicate(store, file_id, marks, {step.table_name: step.max_gid for step in steps})
+    return _deduplicate(store, steps[0].file_id, marks, {step.table_name: step.max_gid for step in steps})
 
 
 def deduplicate_register(store: Store) -> int:
@@ -94,14 +95,6 @@ def archive_duplicates(removed: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _statistics_of(version: Version, file_id: int) -> list[Row]:
-    """The delivery's statistics and mark, one row per keyed table."""
-    if STATISTICS not in version:
-        return []
-    marked = statistics.previous_high_water_mark(version[STATISTICS])
-    return marked.where(f"file_id = {file_id} AND {statistics.IS_KEYED}").collect()
-
-
 def _deduplicate(store: Store, file_id: int, marks: Mapping[str, int], max_gids: dict[str, int]) -> int:
     _, removed = deduplicate(version_keys(store), TAGGED_KEY, per_table(marks))
     removals = checkpoint(removed.selectExpr("table_name", "gid", "replaced_by", f"{file_id}L AS replaced_in"))

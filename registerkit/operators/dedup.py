@@ -22,8 +22,8 @@ Mark = int | str
 
 def cleaned(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table without its losing copies, in one shuffle. Rows with a null in the key stay."""
-    on_its_own = F.expr(f"IF({all_present(key)}, NULL, gid)")
-    return distinct_on(df, [*key, on_its_own], [F.desc("gid")])
+    on_its_own = f"IF({all_present(key)}, NULL, gid)"
+    return distinct_on(df, [*key, on_its_own], ["gid DESC"])
 
 
 def key_counts(df: DataFrame, key: Sequence[str], mark: Mark) -> DataFrame:
@@ -94,15 +94,14 @@ def replaced_in_turn(df: DataFrame, key: Sequence[str], mark: Mark = 0) -> DataF
 
 def payload_changes(df: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """Each losing copy with its ``winner_gid`` and the ``changed_columns``, joined by commas."""
-    copies = df.where(all_present(key))
-    winners = distinct_on(copies, key, [F.desc("gid")]).selectExpr(
-        *key, "gid AS winner_gid", f"struct({', '.join(compared)}) AS winner"
+    _, losers = deduplicate(df.select("gid", *key), key)
+    payloads = df.selectExpr("gid", f"struct({', '.join(compared)})")
+    pairs = losers.join(payloads.toDF("gid", "old"), "gid").join(
+        payloads.toDF("replaced_by", "new"), "replaced_by"
     )
-    changed = ", ".join(f"IF({name} <=> winner.{name}, NULL, '{name}')" for name in compared)
-    return (
-        skew_join(copies, winners, key)
-        .where("gid < winner_gid")
-        .selectExpr("gid", *key, "winner_gid", f"concat_ws(',', {changed}) AS changed_columns")
+    changed = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in compared)
+    return pairs.selectExpr(
+        "gid", *key, "replaced_by AS winner_gid", f"concat_ws(',', {changed}) AS changed_columns"
     )
 
 

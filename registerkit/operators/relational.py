@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions.sql import quoted
@@ -56,16 +56,14 @@ def order_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(column) for column in columns])
 
 
-def distinct_on(
-    df: DataFrame, keys: Sequence[Column | str], tie_break: Sequence[Column | str]
-) -> DataFrame:
-    """The first whole row of each key by ``tie_break``; null keys form a group.
+def distinct_on(df: DataFrame, keys: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
+    """The first whole row of each key by ``tie_break``, both given in SQL; null keys form a group.
 
     Spark plans this filter as a group limit that also runs before the shuffle, so a hot key
     sends one row per input partition and never gathers in one task.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*tie_break))
-    return df.withColumn("_place", place).where("_place = 1").drop("_place")
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(tie_break)})"
+    return df.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
 def skew_join(
@@ -77,8 +75,8 @@ def skew_join(
     nothing after it relies on its partitioning. An aggregate, window or join on the same keys,
     before or after, spoils that. Joining on a hash of the keys as well keeps this one apart.
     """
-    digest = F.expr(f"xxhash64({', '.join(keys)})")
-    left, right = (side.withColumn("_digest", digest) for side in (left, right))
+    digest = f"xxhash64({', '.join(keys)}) AS _digest"
+    left, right = (side.selectExpr("*", digest) for side in (left, right))
     return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from registerkit.functions.text import token_set
 from registerkit.operators.relational import skew_join, with_costly_column
-from registerkit.session import checkpoint
+from registerkit.session import checkpoint, scratch_table
 
 # A token in more documents than this is too common to select candidates on its own.
 COMMON_TOKEN = 128
@@ -30,10 +30,15 @@ class TokenIndex:
         self._common_token = common_token
 
     @cached_property
-    def longest(self) -> int:
+    def most_tokens(self) -> int:
         """The most tokens in one document; a query with more cannot match."""
         return self.documents.selectExpr("coalesce(max(array_size(tokens)), 0)").first()[0]
 
+    @cached_property
+    def longest_token(self) -> int:
+        """The most characters in one indexed token."""
+        return self.frequencies.selectExpr("coalesce(max(length(token)), 0)").first()[0]
+
     def containing(self, queries: DataFrame) -> DataFrame:
         """Each query with each document that has all its tokens; no tokens, no match.
 
@@ -42,7 +47,7 @@ class TokenIndex:
         is common, so that house number 1 or a large city never fans out.
         """
         keyed = queries.selectExpr("*", f"{_QUERY_KEY} AS _query")
-        probes = checkpoint(self._probes(keyed))
+        probes = scratch_table(self._probes(keyed))
         postings = skew_join(
             self.documents.selectExpr("*", "explode(tokens) AS _first"),
             probes.select("_first", "_paired").distinct(),
@@ -60,7 +65,7 @@ class TokenIndex:
 
         ``eligible`` is a SQL condition on the ``token`` that is replaced.
         """
-        keyed = queries.where(f"size(tokens) <= {self.longest}").selectExpr("*", f"{_QUERY_KEY} AS _query")
+        keyed = queries.where(f"size(tokens) <= {self.most_tokens}").selectExpr("*", f"{_QUERY_KEY} AS _query")
         typed = keyed.selectExpr("_query", "explode(tokens) AS token").where(eligible).distinct()
         swaps = skew_join(typed, self.one_edit_away(typed.select("token")), ["token"])
         swapped = token_set(F.expr("array_append(array_remove(tokens, token), indexed)"))
@@ -73,7 +78,8 @@ class TokenIndex:
         those shortened forms and no other pair is compared.
         """
         indexed = self.frequencies.selectExpr("token AS indexed")
-        pairs = _shortened(words.distinct(), "token").join(_shortened(indexed, "indexed"), "_form")
+        typed = words.where(f"length(token) <= {self.longest_token + 1}").distinct()
+        pairs = _shortened(typed, "token").join(_shortened(indexed, "indexed"), "_form")
         close = pairs.where("levenshtein(token, indexed, 1) = 1")
         return close.select("token", "indexed").distinct()
 
@@ -106,7 +112,7 @@ def translate_tokens(rows: DataFrame, translate: Callable[[str], Column]) -> Dat
     others = [name for name in rows.columns if name != "tokens"]
     words = checkpoint(rows).selectExpr(*others, "array_join(tokens, ' ') AS _text", "explode(tokens) AS token")
     dictionary = with_costly_column(words.select("token").distinct(), "_new", translate("token"))
-    translated = skew_join(words, dictionary.where("_new IS NOT NULL"), ["token"])
+    translated = words.join(scratch_table(dictionary.where("_new IS NOT NULL")), "token")
     gathered = translated.groupBy(*others, "_text").agg(F.expr("sort_array(collect_set(_new)) AS tokens"))
     return gathered.drop("_text")
 

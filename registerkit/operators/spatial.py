@@ -8,14 +8,12 @@ whole country takes no more rows than one over a village.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions import geometry
 from registerkit.operators.relational import skew_join, with_costly_column
-from registerkit.session import checkpoint
+from registerkit.session import checkpoint, scratch_table
 
 BOX = ("min_x", "min_y", "max_x", "max_y")
 CELL_SIZE = 128.0
@@ -71,7 +69,7 @@ def outline_bands(df: DataFrame, key: str, outline: str) -> DataFrame:
     )
     xs = "concat(edges.x1, edges.x2)"
     bounds = f"array_min({xs})", "_band * _height", f"array_max({xs})", "(_band + 1) * _height"
-    return checkpoint(bands.withColumns(dict(zip(BOX, map(F.expr, bounds)))).drop("_shape"))
+    return scratch_table(bands.withColumns(dict(zip(BOX, map(F.expr, bounds)))).drop("_shape"))
 
 
 def points_in_outlines(points: DataFrame, bands: DataFrame, cell_size: float = 1024.0) -> DataFrame:

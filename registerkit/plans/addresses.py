@@ -8,7 +8,6 @@ the register, so none is broadcast by hint; Spark decides that from their measur
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from registerkit import model
 from registerkit.functions import geometry

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from registerkit import model
 from registerkit.functions.geometry import centroid, force_dims
@@ -62,5 +61,5 @@ def _centred(outlines: DataFrame) -> DataFrame:
 
 def _first_located(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per group, with a point if any has one, and the same row on every run."""
-    tie_break = [F.isnull("geopunt"), *map(F.asc_nulls_last, order), "geopunt"]
-    return distinct_on(rows, keys, tie_break)
+    in_order = [f"{column} NULLS LAST" for column in order]
+    return distinct_on(rows, keys, ["geopunt IS NULL", *in_order, "geopunt"])

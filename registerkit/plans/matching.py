@@ -35,7 +35,7 @@ def match_addresses(texts: DataFrame, confirmed: DataFrame, derived: Tables) ->
     queries = checkpoint(texts.select("request_id", plain_tokens("query_text").alias("tokens")))
     found = checkpoint(candidates(TokenIndex(documents(derived)), queries))
     scored = found.withColumn("score", F.expr(_fit(found.join(confirmed, "request_id"))))
-    best = distinct_on(scored, ["request_id"], [F.desc("score"), "predicted_number"])
+    best = distinct_on(scored, ["request_id"], ["score DESC", "predicted_number"])
     return queries.join(best, "request_id", "left").select("request_id", "predicted_number", "score")
 
 
@@ -45,7 +45,7 @@ def candidates(index: TokenIndex, queries: DataFrame) -> DataFrame:
     close = checkpoint(_matches(index, whole))
     shortened = (
         queries.join(close, "request_id", "left_anti")
-        .where(f"size(tokens) BETWEEN 2 AND {index.longest + 1}")
+        .where(f"size(tokens) BETWEEN 2 AND {index.most_tokens + 1}")
         .selectExpr("*", "explode(tokens) AS word")
         .selectExpr(
             "request_id",

@@ -25,7 +25,7 @@ def latest_numbers(register: Register) -> DataFrame:
     versions = register.existing(
         model.NUMBERS, "gid", model.ID, "gerelateerdeopenbareruimte AS street_id", "huisnummer", "postcode"
     )
-    latest = distinct_on(versions, [model.ID], [F.desc("gid")])
+    latest = distinct_on(versions, [model.ID], ["gid DESC"])
     return latest.where("street_id IS NOT NULL AND huisnummer IS NOT NULL").drop("gid")
 
 

@@ -6,7 +6,7 @@ more rows than there are deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from registerkit import model
@@ -38,10 +38,16 @@ def latest_delivery(tables: Tables) -> int | None:
 
 
 def latest_marks(tables: Tables) -> dict[str, int]:
-    """The latest delivery's mark in each register table, read off the tables themselves."""
-    marked = previous_high_water_mark(delivery_history(tables))
-    latest = marked.orderBy(F.desc("file_id")).limit(len(REGISTER))
-    return dict(latest.select("table_name", "mark").collect())
+    """The latest delivery's mark in each keyed table, read off the tables themselves."""
+    return {step.table_name: step.mark for step in of_delivery(delivery_history(tables))}
+
+
+def of_delivery(statistics: DataFrame, file_id: int | None = None) -> list[Row]:
+    """The statistics and ``mark`` of a delivery, by default the latest, per keyed table."""
+    marked = previous_high_water_mark(statistics).where(IS_KEYED)
+    if file_id is not None:
+        marked = marked.where(f"file_id = {file_id}")
+    return marked.orderBy(F.desc("file_id")).take(len(KEYED))
 
 
 def growth(rows: DataFrame) -> DataFrame:

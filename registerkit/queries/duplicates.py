@@ -22,9 +22,7 @@ from registerkit.sources.tables import TableFolder
 def deduplicate_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the duplicates that the latest delivery caused, and return their archive."""
     store = working_store(spark, data_dir, KEYED)
-    file_id = statistics.latest_delivery(store)
-    if file_id is not None:
-        deduplicate.deduplicate_delivery(store, file_id)
+    deduplicate.deduplicate_delivery(store)
     return store[ARCHIVE].drop("replaced_by")
 
 

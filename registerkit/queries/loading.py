@@ -15,7 +15,7 @@ from registerkit.operators.relational import union_tagged
 from registerkit.plans.register import version_keys
 from registerkit.plans.statistics import latest_delivery
 from registerkit.queries.common import AS_OF, REGISTER_AND_AREAS, working_store
-from registerkit.session import concurrently, new_folder
+from registerkit.session import concurrently, new_folder, spread
 from registerkit.sources.records import parse_json_records, read_json_records
 from registerkit.sources.store import Store
 from registerkit.sources.tables import TableFolder
@@ -55,7 +55,7 @@ def load_delta_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_delta_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the records that cannot be loaded, with the reason."""
     store = working_store(spark, data_dir)
-    load.quarantine_records(store, parse_json_records(_raw(spark, data_dir)))
+    load.quarantine_records(store, parse_json_records(spread(_raw(spark, data_dir))))
     return store[model.QUARANTINE].select("record_id", "file_id", "table_name", "payload", "reason")
 
 

@@ -84,7 +84,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def scratch_table(
     df: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None
 ) -> DataFrame:
-    """Like :func:`checkpoint`, as Parquet: for readers that each need only some of the data."""
+    """Like :func:`checkpoint`, as Parquet.
+
+    Readers can skip what they do not need, and Spark knows the size when it plans a join, so it
+    leaves the other side unshuffled if this one is small.
+    """
     folder = new_folder(df.sparkSession, "scratch")
     df.write.partitionBy(*partition_by).parquet(folder)
     return (reader or df.sparkSession).read.schema(df.schema).parquet(folder)

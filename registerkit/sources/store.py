@@ -41,6 +41,8 @@ class Version:
         self.spark = spark
         self.tables = dict(tables)
         self.state = dict(state)
+        # Opening a table lists its files, which is worth doing only once.
+        self._opened: dict[str, tuple[Stored, DataFrame]] = {}
 
     def __contains__(self, name: str) -> bool:
         """Whether anything was ever written to the table."""
@@ -48,6 +50,13 @@ class Version:
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.tables[name]
+        opened_as, df = self._opened.get(name, (None, None))
+        if opened_as != table:
+            df = self._open(name, table)
+            self._opened[name] = table, df
+        return df
+
+    def _open(self, name: str, table: Stored) -> DataFrame:
         if not table.folders:
             return literal_rows(self.spark, [], table.schema)
         reader = self.spark.read.schema(table.schema)
@@ -61,7 +70,7 @@ class Transaction(Version):
 
     def __init__(self, store: Store):
         super().__init__(store.spark, store.tables, store.state)
-        self._root = store.root
+        self._root, self._opened = store.root, store._opened
 
     def write(
         self,
@@ -76,7 +85,7 @@ class Transaction(Version):
             earlier = self.tables.get(name) if name in (append or {}) else None
             schema = earlier.schema if earlier else STORE_SCHEMAS.get(name)
             if schema:
-                df = df.select(*schema.names).to(schema)
+                df = df.to(schema)
             folder = self._new_folder(name)
             df.write.partitionBy(*_PARTITIONED_BY.get(name, ())).parquet(folder)
             kept = earlier.folders if earlier else ()
@@ -150,10 +159,7 @@ class Store(Version):
     def publish(self, pending: Version) -> None:
         """Make ``pending`` the next version."""
         tables = {
-            name: {
-                "schema": table.schema.jsonValue(),
-                "folders": [folder.replace(f"{self.root}/", "./", 1) for folder in table.folders],
-            }
+            name: {"schema": table.schema.jsonValue(), "folders": list(map(self._relative, table.folders))}
             for name, table in pending.tables.items()
         }
         listing = json.dumps({"tables": tables, "state": pending.state})
@@ -182,14 +188,18 @@ class Store(Version):
     def _load(self, number: int) -> tuple[dict[str, Stored], dict[str, Any]]:
         listing = json.loads(self._files.read(_version_file(number)))
         tables = {
-            name: Stored(
-                StructType.fromJson(table["schema"]),
-                tuple(self.root + path[1:] if path[0] == "." else path for path in table["folders"]),
-            )
+            name: Stored(StructType.fromJson(table["schema"]), tuple(map(self._absolute, table["folders"])))
             for name, table in listing["tables"].items()
         }
         return tables, listing["state"]
 
+    def _relative(self, folder: str) -> str:
+        """The store's own folders are listed without its root, so that it can be moved."""
+        return "." + folder[len(self.root) :] if folder.startswith(f"{self.root}/") else folder
+
+    def _absolute(self, folder: str) -> str:
+        return self.root + folder[1:] if folder.startswith("./") else folder
+
 
 def _version_file(number: int) -> str:
     return f"versions/{number:08d}.json"

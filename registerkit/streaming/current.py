@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registerkit.model import ID
@@ -37,7 +36,7 @@ def stream_current(
         versions = skew_join(pending[candidates], touched, [ID], "left_semi").unionByName(batch)
         existing = Register({name: versions}, as_of).existing(name)
         others = pending[current].join(touched, ID, "left_anti")
-        merged = others.unionByName(distinct_on(existing, [ID], [F.desc("gid")]))
+        merged = others.unionByName(distinct_on(existing, [ID], ["gid DESC"]))
         pending.write(replace={current: merged.select(*batch.columns)}, append={candidates: batch})
 
     for table in (current, candidates):

@@ -81,7 +81,7 @@ def stream_progress(raw: DataFrame, store: Store, every: str | None = None) -> S
         pending.write(replace={DELIVERY_PROGRESS: upsert(pending[DELIVERY_PROGRESS], changed, _PER_TABLE)})
 
     store.declare(DELIVERY_PROGRESS, counts.schema)
-    return write_to_store(counts, store, DELIVERY_PROGRESS, merge, every, "update")
+    return write_to_store(counts, store, DELIVERY_PROGRESS, merge, every, stateful_mode="update")
 
 
 def _continued(stored: DataFrame, steps: DataFrame, loaded: list[Loaded]) -> DataFrame:

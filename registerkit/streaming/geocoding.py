@@ -30,4 +30,4 @@ def stream_geocoding(requests: DataFrame, store: Store, every: str | None = None
         pending.write(append={ANSWERS: count_postcode_matches(batch, pending)})
 
     store.declare(ANSWERS, _ANSWER)
-    return write_to_store(unanswered, store, ANSWERS, answer, every)
+    return write_to_store(unanswered, store, ANSWERS, answer, every, stateful_mode="append")

@@ -17,31 +17,33 @@ def write_to_store(
     name: str,
     apply_batch: Callable[[Transaction, DataFrame], None],
     every: str | None = None,
-    output_mode: str = "append",
+    stateful_mode: str | None = None,
 ) -> StreamingQuery:
     """Start a query that publishes what ``apply_batch`` writes, together with the batch's number.
 
     After a stop Spark offers the last batch again, and that number tells whether it is needed.
     The query keeps its offsets in the store under ``name``. It looks for input at the interval
     ``every``, such as ``"1 hour"``, or without one it ends once it has handled what is there.
+    A stream that keeps state of its own names its output mode in ``stateful_mode``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Even a batch that is skipped is read, or the stream's own state would miss it. The
-        # store's session takes over, as a stateful stream's has adaptive execution turned off.
-        rows = scratch_table(batch, reader=store.spark)
+        if stateful_mode:
+            # Such a batch must be computed exactly once, even if it is then skipped. The store's
+            # session takes over, because the stream's has adaptive execution turned off.
+            batch = scratch_table(batch, reader=store.spark)
         # A query that lost its offsets counts from 0 again, under a new id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         last_batch = f"last_batch:{name}:{query_id}"
         store.reload()
         if batch_id > store.state.get(last_batch, -1):
             with store.transaction() as pending:
-                apply_batch(pending, rows)
+                apply_batch(pending, batch)
                 pending.state[last_batch] = batch_id
 
     return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
+        .outputMode(stateful_mode or "append")
         .option("checkpointLocation", f"{store.root}/streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
