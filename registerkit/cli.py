@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from registerkit import model
 from registerkit.jobs import deduplicate, deliveries, ledger, refresh, rollback, setup, snapshots
+from registerkit.jobs.compact import compact_tables
 from registerkit.plans.checks import bookkeeping_violations
 from registerkit.plans.ledger import load_report
 from registerkit.plans.statistics import duplicate_report
@@ -28,16 +29,22 @@ Command = Callable[[Store, Namespace], "int | None"]
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The status is 1 if a delivery ended in Error or a check found a fault."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("registerkit").setLevel(logging.INFO)
-    return args.run(Store(build_session(), args.store), args) or 0
+    store = Store(build_session(), args.store)
+    if not store.version and args.run not in (_init, _adopt, _restore):
+        parser.error(f"there is no store at {store.root}")
+    return args.run(store, args) or 0
 
 
 def _init(store: Store, args: Namespace) -> None:
     """Create a store and load the first full dump into it."""
     options = deliveries.Options(refresh_at=args.as_of)
-    deliveries.initial_load(store.spark, store.root, args.dump, TableFolder(store.spark, args.areas), options)
+    deliveries.initial_load(
+        store.spark, store.root, args.dump, TableFolder(store.spark, args.areas), options
+    )
 
 
 def _adopt(store: Store, args: Namespace) -> None:
@@ -49,7 +56,10 @@ def _adopt(store: Store, args: Namespace) -> None:
 def _register(store: Store, args: Namespace) -> None:
     """Enter the URLs of new deliveries in the ledger."""
     now = datetime.now(timezone.utc)
-    rows = [{"change_id": place, "issued_at": now, "update_url": url} for place, url in enumerate(args.urls)]
+    rows = [
+        {"change_id": place, "issued_at": now, "update_url": url}
+        for place, url in enumerate(args.urls)
+    ]
     requests = literal_rows(store.spark, rows, model.SCHEMAS[model.LEDGER_CHANGES])
     outcomes = ledger.register_urls(store, requests, now).orderBy("change_id")
     outcomes.select("update_url", "outcome", "file_id").show(len(rows), truncate=False)
@@ -73,7 +83,9 @@ def _process(store: Store, args: Namespace) -> int:
     source = downloaded
     if args.records:
         source = deliveries.json_source(_feed(store, model.DELTA_RECORDS, args.records))
-    options = deliveries.Options(None if args.no_refresh else args.as_of, args.snapshots, args.strict)
+    options = deliveries.Options(
+        None if args.no_refresh else args.as_of, args.snapshots, args.strict
+    )
     failed = False
     while outcome := deliveries.process_next_delivery(store, source, options):
         failed |= outcome.error is not None
@@ -140,6 +152,12 @@ def _check(store: Store, _: Namespace) -> int:
     return int(bool(violations))
 
 
+def _compact(store: Store, args: Namespace) -> None:
+    """Merge the folders of tables that have been appended to many times."""
+    for name in compact_tables(store, args.max_folders):
+        print(f"compacted {name}")
+
+
 def _unused(store: Store, args: Namespace) -> None:
     """List the folders that recent versions no longer read, so that they can be deleted."""
     for folder in store.unused_folders(args.keep_versions):
@@ -160,7 +178,9 @@ def _parser() -> ArgumentParser:
         sub.add_argument("store", help="the store's folder")
         if as_of:
             when = "the time at which to derive the tables (default: now)"
-            sub.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help=when)
+            sub.add_argument(
+                "--as-of", type=datetime.fromisoformat, default=datetime.now(), help=when
+            )
         return sub
 
     sub = command("init", _init, as_of=True)
@@ -168,7 +188,9 @@ def _parser() -> ArgumentParser:
     sub.add_argument("areas", help="folder with the two municipality tables")
     command("adopt", _adopt).add_argument("tables", help="folder with a <name>.parquet per table")
     command("register", _register).add_argument("urls", nargs="+")
-    command("apply-changes", _apply_changes).add_argument("changes", help="Parquet ledger statements")
+    command("apply-changes", _apply_changes).add_argument(
+        "changes", help="Parquet ledger statements"
+    )
 
     sub = command("process", _process, as_of=True)
     origin = sub.add_mutually_exclusive_group(required=True)
@@ -194,5 +216,6 @@ def _parser() -> ArgumentParser:
     command("restore", _restore).add_argument("snapshot")
     command("report", _report).add_argument("--size", type=int, default=100)
     command("check", _check)
+    command("compact", _compact).add_argument("--max-folders", type=int, default=32)
     command("unused", _unused).add_argument("--keep-versions", type=int, default=10)
     return parser

@@ -111,7 +111,8 @@ def ring_edges(ring: str) -> str:
     """SQL for a ring's sides as ``array<struct<x1, y1, x2, y2>>``."""
     return f"""transform(
         slice({ring}, 2, size({ring})),
-        (head, i) -> named_struct('x1', {ring}[i].x, 'y1', {ring}[i].y, 'x2', head.x, 'y2', head.y))"""
+        (head, i) -> named_struct(
+            'x1', {ring}[i].x, 'y1', {ring}[i].y, 'x2', head.x, 'y2', head.y))"""
 
 
 def covers(edges: str, x: str, y: str) -> Column:

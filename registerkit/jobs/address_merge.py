@@ -51,12 +51,14 @@ def merge_delivery(store: Store, file_id: int) -> None:
 
     numbers = touched.withColumnRenamed(ID, "nummeraanduiding")
     stale, untouched = (
-        skew_join(store[ADDRESS_ROWS], numbers, ["nummeraanduiding"], how) for how in ("left_semi", "left_anti")
+        skew_join(store[ADDRESS_ROWS], numbers, ["nummeraanduiding"], how)
+        for how in ("left_semi", "left_anti")
     )
     difference = change_set(stale, fresh).selectExpr(f"{file_id}L AS file_id", "*")
     with store.transaction() as pending:
         pending.write(
-            replace={ADDRESS_ROWS: fresh.unionByName(untouched)}, append={ADDRESS_CHANGE_SETS: difference}
+            replace={ADDRESS_ROWS: fresh.unionByName(untouched)},
+            append={ADDRESS_CHANGE_SETS: difference},
         )
 
 
@@ -67,7 +69,9 @@ def touched_numbers(tables: Tables, file_id: int) -> DataFrame:
         return stacked(tables, names, ID, "file_id").where(f"file_id = {file_id}").select(ID)
 
     towns = delivered(model.TOWNS)
-    streets = delivered(model.STREETS).union(_referring(tables[model.STREETS], "gerelateerdewoonplaats", towns))
+    streets = delivered(model.STREETS).union(
+        _referring(tables[model.STREETS], "gerelateerdewoonplaats", towns)
+    )
     return union_all(
         [
             delivered(model.NUMBERS),
@@ -92,7 +96,9 @@ def _around(tables: Tables, numbers: DataFrame) -> Tables:
 
 
 def _holdings(tables: Tables) -> DataFrame:
-    return union_all(tables[name].selectExpr(ID, f"{column} AS number") for name, column in _HOLDERS.items())
+    return union_all(
+        tables[name].selectExpr(ID, f"{column} AS number") for name, column in _HOLDERS.items()
+    )
 
 
 def _referring(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:

@@ -26,10 +26,12 @@ _CLEAN = "last_clean"
 
 
 def record_statistics(store: Store) -> None:
-    """Store the statistics of the loaded deliveries that have none; stored rows stay as they are."""
+    """Store the statistics of the loaded deliveries that have none; stored rows stay."""
     history = statistics.delivery_history(store)
     with store.transaction() as pending:
-        pending.write(append={STATISTICS: absent_rows(store[STATISTICS], history, ["file_id", "table_name"])})
+        pending.write(
+            append={STATISTICS: absent_rows(store[STATISTICS], history, ["file_id", "table_name"])}
+        )
 
 
 def deduplicate_delivery(store: Store, file_id: int | None = None) -> int:
@@ -47,12 +49,19 @@ def deduplicate_delivery(store: Store, file_id: int | None = None) -> int:
     if all(step.dup_count is not None for step in steps):
         return sum(step.dup_count for step in steps)
     marks = {step.table_name: step.mark for step in steps}
-    return _deduplicate(store, steps[0].file_id, marks, {step.table_name: step.max_gid for step in steps})
+    return _deduplicate(
+        store, steps[0].file_id, marks, {step.table_name: step.max_gid for step in steps}
+    )
 
 
 def deduplicate_register(store: Store) -> int:
-    """Archive every duplicate, also the old ones that deliveries skip, under the latest delivery."""
-    highest = stacked(store, KEYED, "gid", "file_id").groupBy("table_name").max("gid", "file_id").collect()
+    """Archive every duplicate, also old ones that deliveries skip, under the latest delivery."""
+    highest = (
+        stacked(store, KEYED, "gid", "file_id")
+        .groupBy("table_name")
+        .max("gid", "file_id")
+        .collect()
+    )
     if not highest:
         return 0
     latest = max(file_id for _, _, file_id in highest)
@@ -76,7 +85,9 @@ def replay_deliveries(store: Store) -> None:
         pending.write(replace={STATISTICS: history})
 
 
-def remove_in_turn(pending: Transaction, marks: Mapping[str, int], names: Sequence[str] = KEYED) -> DataFrame:
+def remove_in_turn(
+    pending: Transaction, marks: Mapping[str, int], names: Sequence[str] = KEYED
+) -> DataFrame:
     """Archive the duplicates of several deliveries, each under the one that caused it.
 
     Returns the ``table_name``, ``gid`` and that ``file_id`` of the rows removed.
@@ -91,19 +102,32 @@ def remove_in_turn(pending: Transaction, marks: Mapping[str, int], names: Sequen
 def archive_duplicates(removed: DataFrame, spec: TableSpec) -> DataFrame:
     """Removed rows as the archive keeps them: the key in columns and all else as JSON."""
     return removed.withColumn("rest", pack_json(spec.rest)).selectExpr(
-        "replaced_in AS file_id", f"{quoted(spec.name)} AS table_name", "gid", *spec.key, "rest", "replaced_by"
+        "replaced_in AS file_id",
+        f"{quoted(spec.name)} AS table_name",
+        "gid",
+        *spec.key,
+        "rest",
+        "replaced_by",
     )
 
 
-def _deduplicate(store: Store, file_id: int, marks: Mapping[str, int], max_gids: dict[str, int]) -> int:
+def _deduplicate(
+    store: Store, file_id: int, marks: Mapping[str, int], max_gids: dict[str, int]
+) -> int:
     _, removed = deduplicate(version_keys(store), TAGGED_KEY, per_table(marks))
-    removals = checkpoint(removed.selectExpr("table_name", "gid", "replaced_by", f"{file_id}L AS replaced_in"))
+    removals = checkpoint(
+        removed.selectExpr("table_name", "gid", "replaced_by", f"{file_id}L AS replaced_in")
+    )
     with store.transaction() as pending:
         counts = _remove(pending, removals)
         if STATISTICS in store:
             total = f"coalesce(dup_count, 0) + {per_table(counts)}"
-            dup_count = F.expr(f"IF(file_id = {file_id} AND {statistics.IS_KEYED}, {total}, dup_count)")
-            pending.write(replace={STATISTICS: store[STATISTICS].withColumn("dup_count", dup_count)})
+            dup_count = F.expr(
+                f"IF(file_id = {file_id} AND {statistics.IS_KEYED}, {total}, dup_count)"
+            )
+            pending.write(
+                replace={STATISTICS: store[STATISTICS].withColumn("dup_count", dup_count)}
+            )
         if _clean_up_to(store, marks):
             pending.state[_CLEAN] = {"folders": _folders(pending), "max_gids": max_gids}
     return sum(counts.values())
@@ -111,8 +135,10 @@ def _deduplicate(store: Store, file_id: int, marks: Mapping[str, int], max_gids:
 
 def _clean_up_to(version: Version, marks: Mapping[str, int]) -> bool:
     """Whether all rows at or below the marks were there when the register was last clean."""
-    if _CLEAN not in version.state or not any(marks.values()):
-        return not any(marks.values())
+    if not any(marks.values()):
+        return True
+    if _CLEAN not in version.state:
+        return False
     then, now = version.state[_CLEAN], _folders(version)
     return all(
         set(then["folders"][name]) <= set(now[name]) and mark <= then["max_gids"].get(name, 0)

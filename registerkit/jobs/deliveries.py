@@ -23,7 +23,17 @@ from registerkit.jobs.refresh import refresh_all
 from registerkit.jobs.rollback import take_out
 from registerkit.jobs.setup import create_store
 from registerkit.jobs.snapshots import AFTER_CLEANING, BEFORE_CLEANING, snapshot_tables
-from registerkit.model import ARCHIVE, KEYED, LEDGER, LOAD_LOG, QUARANTINE, REGISTER, SCHEMAS, STATISTICS, Tables
+from registerkit.model import (
+    ARCHIVE,
+    KEYED,
+    LEDGER,
+    LOAD_LOG,
+    QUARANTINE,
+    REGISTER,
+    SCHEMAS,
+    STATISTICS,
+    Tables,
+)
 from registerkit.operators.numbering import dense_ids
 from registerkit.plans import ledger
 from registerkit.plans.derived import DERIVATIONS
@@ -75,7 +85,9 @@ def json_source(raw: DataFrame) -> Source:
     return lambda file_id: read_json_records(raw.where(f"file_id = {file_id}"))
 
 
-def process_next_delivery(store: Store, source: Source, options: Options = Options()) -> Outcome | None:
+def process_next_delivery(
+    store: Store, source: Source, options: Options = Options()
+) -> Outcome | None:
     """Finish the delivery that was under way, or else process the oldest pending one, if any."""
     if _UNDER_WAY in store.state:
         return process_delta(store, store.state[_UNDER_WAY], source, options)
@@ -83,10 +95,15 @@ def process_next_delivery(store: Store, source: Source, options: Options = Optio
     return None if oldest is None else process_delta(store, oldest.file_id, source, options)
 
 
-def process_delta(store: Store, file_id: int, source: Source, options: Options = Options()) -> Outcome:
-    """Take one delivery through all its remaining steps."""
-    if store.state.get(_UNDER_WAY, file_id) != file_id:
-        raise RuntimeError(f"delivery {store.state[_UNDER_WAY]} has to be finished first")
+def process_delta(
+    store: Store, file_id: int, source: Source, options: Options = Options()
+) -> Outcome:
+    """Take a delivery that is pending or under way through all its remaining steps."""
+    if _UNDER_WAY in store.state:
+        if store.state[_UNDER_WAY] != file_id:
+            raise ValueError(f"delivery {store.state[_UNDER_WAY]} has to be finished first")
+    elif ledger.pending(store[LEDGER]).where(f"file_id = {file_id}").isEmpty():
+        raise ValueError(f"delivery {file_id} is not pending")
 
     def snapshot_as_loaded() -> None:
         if options.snapshots:
@@ -112,7 +129,9 @@ def process_delta(store: Store, file_id: int, source: Source, options: Options =
     return Outcome(file_id, removed_rows)
 
 
-def process_backlog(store: Store, records: Records, options: Options = Options(strict=True)) -> DataFrame:
+def process_backlog(
+    store: Store, records: Records, options: Options = Options(strict=True)
+) -> DataFrame:
     """Process all pending deliveries, oldest first; one that fails does not hold up the others.
 
     Returns, per delivery, its ``run_no``, final ``file_status``, and rows loaded and removed.
@@ -125,21 +144,12 @@ def process_backlog(store: Store, records: Records, options: Options = Options(s
     _refuse(store, queue.where(f"NOT ({loadable})"), records, options)
     for delivery in queue.where(loadable).orderBy("run_no").select("file_id").toLocalIterator():
         process_delta(store, delivery.file_id, records.of_delivery, options)
-    totals = (
-        store[STATISTICS]
-        .groupBy("file_id")
-        .agg(F.expr("sum(new_rows) AS loaded_rows"), F.expr("sum(dup_count) AS removed_rows"))
-    )
-    handled = queue.select("file_id", "run_no").join(store[LEDGER], "file_id").join(totals, "file_id", "left")
-    return handled.selectExpr(
-        "file_id",
-        "int(run_no) AS run_no",
-        "file_status",
-        *[f"IF(file_status = 'Updated', {name}, 0) AS {name}" for name in ("loaded_rows", "removed_rows")],
-    )
+    return _backlog_report(store, queue)
 
 
-def initial_load(spark: SparkSession, root: str, dump: str, areas: Tables, options: Options = Options()) -> Store:
+def initial_load(
+    spark: SparkSession, root: str, dump: str, areas: Tables, options: Options = Options()
+) -> Store:
     """Create a store and process the full dump in the folder ``dump`` as its first delivery."""
     store = create_store(spark, root, areas)
     file_id = enter_download(store, dump, dump.rstrip("/").rpartition("/")[2], options.clock())
@@ -180,7 +190,9 @@ def _refuse(store: Store, refused: DataFrame, records: Records, options: Options
     """Mark deliveries Error without loading them, keeping their bad records for inspection."""
     if not refused.isEmpty():
         with store.transaction() as pending:
-            pending.write(append={QUARANTINE: records.rejected.join(refused, "file_id", "left_semi")})
+            pending.write(
+                append={QUARANTINE: records.rejected.join(refused, "file_id", "left_semi")}
+            )
             finish_deliveries(pending, refused, "Error", options.clock())
 
 
@@ -196,6 +208,28 @@ def _give_up(store: Store, file_id: int, options: Options) -> None:
         finish_deliveries(pending, _only(store, file_id), "Error", options.clock())
 
 
+def _backlog_report(store: Store, queue: DataFrame) -> DataFrame:
+    totals = (
+        store[STATISTICS]
+        .groupBy("file_id")
+        .agg(F.expr("sum(new_rows) AS loaded_rows"), F.expr("sum(dup_count) AS removed_rows"))
+    )
+    handled = (
+        queue.select("file_id", "run_no")
+        .join(store[LEDGER], "file_id")
+        .join(totals, "file_id", "left")
+    )
+    return handled.selectExpr(
+        "file_id",
+        "int(run_no) AS run_no",
+        "file_status",
+        *[
+            f"IF(file_status = 'Updated', {name}, 0) AS {name}"
+            for name in ("loaded_rows", "removed_rows")
+        ],
+    )
+
+
 def _as_loaded(store: Store) -> Store:
     """The first version in which the present delivery is under way."""
     version = Store(store.spark, store.root, store.version)

@@ -71,7 +71,9 @@ def apply_change_log(store: Store, changes: DataFrame) -> None:
 def quarantine_changes(store: Store, changes: DataFrame) -> None:
     """A dry run of a change log: store the statements that would be refused, and apply none."""
     with store.transaction() as pending:
-        pending.write(replace={DRY_RUN_REFUSALS: rules.refused(rules.judge_changes(store[LEDGER], changes))})
+        pending.write(
+            replace={DRY_RUN_REFUSALS: rules.refused(rules.judge_changes(store[LEDGER], changes))}
+        )
 
 
 def merge_changes(pending: Transaction, changes: DataFrame) -> None:
@@ -80,11 +82,16 @@ def merge_changes(pending: Transaction, changes: DataFrame) -> None:
     images = checkpoint(rules.effects(judged))
     pending.write(
         replace={LEDGER: rules.after_effects(pending[LEDGER], images)},
-        append={LEDGER_HISTORY: _as_history(pending, images), REFUSED_CHANGES: rules.refused(judged)},
+        append={
+            LEDGER_HISTORY: _as_history(pending, images),
+            REFUSED_CHANGES: rules.refused(judged),
+        },
     )
 
 
-def finish_deliveries(pending: Transaction, deliveries: DataFrame, status: str, now: datetime) -> None:
+def finish_deliveries(
+    pending: Transaction, deliveries: DataFrame, status: str, now: datetime
+) -> None:
     """Set the deliveries, named by ``file_id``, to Updated or Error unless they are already."""
     ledger = pending[LEDGER]
     targets = deliveries.select("file_id")
@@ -92,7 +99,11 @@ def finish_deliveries(pending: Transaction, deliveries: DataFrame, status: str,
     changed = checkpoint(rules.finished(due, status, now))
     pending.write(
         replace={LEDGER: ledger.join(changed, "file_id", "left_anti").unionByName(changed)},
-        append={LEDGER_HISTORY: _as_history(pending, _single_step(changed.selectExpr("*", "'U' AS operation")))},
+        append={
+            LEDGER_HISTORY: _as_history(
+                pending, _single_step(changed.selectExpr("*", "'U' AS operation"))
+            )
+        },
     )
 
 

@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 
 from registerkit.jobs.deduplicate import is_clean
 from registerkit.model import REGISTRY, REGISTRY_HISTORY, SCHEMAS
-from registerkit.plans.derived import DERIVATIONS, INTERMEDIATES, DerivedTables, number_rows, stamp_refresh
+from registerkit.plans.derived import (
+    DERIVATIONS,
+    INTERMEDIATES,
+    DerivedTables,
+    number_rows,
+    stamp_refresh,
+)
 from registerkit.plans.register import Register
 from registerkit.session import checkpoint, concurrently, literal_rows
 from registerkit.sources.store import Store, Transaction, Version
@@ -58,7 +64,9 @@ def materialize(pending: Transaction, name: str, rows: DataFrame, refresh_no: in
     return row_count
 
 
-def refresh(pending: Transaction, as_of: datetime, names: Sequence[str] | None = None) -> dict[str, int]:
+def refresh(
+    pending: Transaction, as_of: datetime, names: Sequence[str] | None = None
+) -> dict[str, int]:
     """Rebuild the named tables, or the automatic ones, under the next numbers of one counter."""
     entries, history = _registry(pending)
     if names is None:
@@ -76,8 +84,12 @@ def refresh(pending: Transaction, as_of: datetime, names: Sequence[str] | None =
 
 def _rebuild(pending: Transaction, numbers: Mapping[str, int], as_of: datetime) -> dict[str, int]:
     """Write each table after the one it is made from, and independent tables side by side."""
-    published = {name: pending[name] for name in DERIVATIONS if name in pending and name not in numbers}
-    tables = DerivedTables(Register(pending, as_of, resolve_copies=not is_clean(pending)), published)
+    published = {
+        name: pending[name] for name in DERIVATIONS if name in pending and name not in numbers
+    }
+    tables = DerivedTables(
+        Register(pending, as_of, resolve_copies=not is_clean(pending)), published
+    )
     sources = {name: DERIVATIONS[name].source for name in numbers}
     readers = Counter(sources.values())
     sources.update({name: None for name in INTERMEDIATES if readers[name] > 1})
@@ -89,9 +101,13 @@ def _rebuild(pending: Transaction, numbers: Mapping[str, int], as_of: datetime)
         else:
             sizes[name] = materialize(pending, name, tables[name], numbers[name])
             tables.ready[name] = pending[name].drop("refresh_no", "gid")
-        concurrently(pending.spark, build, [later for later, source in sources.items() if source == name])
+        concurrently(
+            pending.spark, build, [later for later, source in sources.items() if source == name]
+        )
 
-    concurrently(pending.spark, build, [name for name, source in sources.items() if source not in sources])
+    concurrently(
+        pending.spark, build, [name for name, source in sources.items() if source not in sources]
+    )
     return sizes
 
 
@@ -113,11 +129,15 @@ def _registry(store: Version, manual: Collection[str] = ()) -> tuple[dict[str, E
     return entries, [{**entry, "operation": "I"} for entry in entries.values()]
 
 
-def _write_registry(pending: Transaction, entries: Mapping[str, Entry], history: list[Entry]) -> None:
+def _write_registry(
+    pending: Transaction, entries: Mapping[str, Entry], history: list[Entry]
+) -> None:
     def table(name: str, rows: Collection[Entry]) -> dict[str, DataFrame]:
         return {name: literal_rows(pending.spark, rows, SCHEMAS[name])}
 
-    pending.write(replace=table(REGISTRY, entries.values()), append=table(REGISTRY_HISTORY, history))
+    pending.write(
+        replace=table(REGISTRY, entries.values()), append=table(REGISTRY_HISTORY, history)
+    )
 
 
 def _check_names(names: Collection[str], known: Collection[str]) -> None:

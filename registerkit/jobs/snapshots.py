@@ -33,12 +33,19 @@ def describe_tables(store: Store, names: list[str]) -> DataFrame:
     """Per table its ``row_count``, and ``min_gid`` and ``max_gid`` where it has gids."""
     gids = {name: "gid" if "gid" in store.tables[name].schema.names else "NULL" for name in names}
     rows = union_tagged(
-        {name: store[name].selectExpr(f"bigint({gid}) AS gid", "1 AS one") for name, gid in gids.items()}
+        {
+            name: store[name].selectExpr(f"bigint({gid}) AS gid", "1 AS one")
+            for name, gid in gids.items()
+        }
     )
     return (
         with_every(rows, "table_name", names)
         .groupBy("table_name")
-        .agg(F.expr("count(one) AS row_count"), F.expr("min(gid) AS min_gid"), F.expr("max(gid) AS max_gid"))
+        .agg(
+            F.expr("count(one) AS row_count"),
+            F.expr("min(gid) AS min_gid"),
+            F.expr("max(gid) AS max_gid"),
+        )
     )
 
 

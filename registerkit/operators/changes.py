@@ -76,4 +76,6 @@ def change_set(old: DataFrame, new: DataFrame) -> DataFrame:
     """The difference of two tables without a key: ``copies`` of a row to add (I) or remove (D)."""
     signed = new.selectExpr("*", "1 AS _sign").unionByName(old.selectExpr("*", "-1 AS _sign"))
     net = signed.groupBy(*new.columns).agg(F.expr("sum(_sign) AS _net")).where("_net != 0")
-    return net.selectExpr(*new.columns, "IF(_net > 0, 'I', 'D') AS operation", "abs(_net) AS copies")
+    return net.selectExpr(
+        *new.columns, "IF(_net > 0, 'I', 'D') AS operation", "abs(_net) AS copies"
+    )

@@ -51,7 +51,9 @@ def connected_components(
         lowest = local.groupBy(*node).agg(F.expr("min(component) AS component"))
         layers.append(lowest)
         links = skew_join(local.withColumnRenamed("component", "a"), lowest, node)
-        edges = checkpoint(links.selectExpr(*within, "a", "component AS b").where("a != b").distinct())
+        edges = checkpoint(
+            links.selectExpr(*within, "a", "component AS b").where("a != b").distinct()
+        )
 
     labels = layers.pop()
     for layer in reversed(layers):

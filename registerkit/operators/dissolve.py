@@ -45,7 +45,8 @@ def stretches(df: DataFrame, keys: Sequence[str], outline: str) -> DataFrame:
 
 def dissolve_stretches(borders: DataFrame, keys: Sequence[str], outline: str) -> DataFrame:
     """:func:`dissolve` from ready :func:`stretches`, which several groupings can share."""
-    edge = "CASE forward WHEN true THEN array(x1, y1, x2, y2) WHEN false THEN array(x2, y2, x1, y1) END"
+    edge = """CASE forward WHEN true THEN array(x1, y1, x2, y2)
+                           WHEN false THEN array(x2, y2, x1, y1) END"""
     gathered = _rim(borders, keys).groupBy(*keys).agg(F.expr(f"collect_list({edge}) AS edges"))
     return checkpoint(gathered.select(*keys, chain_edges("edges").alias(outline)))
 

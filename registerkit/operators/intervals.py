@@ -21,7 +21,10 @@ def overlap_join(
     Both sides have ``valid_from`` and ``valid_to``; a null end is open. Where ``right`` has many
     periods for a key, its time is cut into buckets and rows meet only in those that they cover.
     """
-    left, right = (side.where("coalesce(valid_from < valid_to, valid_from IS NOT NULL)") for side in (left, right))
+    left, right = (
+        side.where("coalesce(valid_from < valid_to, valid_from IS NOT NULL)")
+        for side in (left, right)
+    )
     right = checkpoint(right)
     crowded = (
         right.groupBy(key)
@@ -34,11 +37,18 @@ def overlap_join(
     )
     on, once = [key], "true"
     if count := crowded.count():
-        left, right = (_in_buckets(side, broadcast_if_small(crowded, count), key) for side in (left, right))
+        left, right = (
+            _in_buckets(side, broadcast_if_small(crowded, count), key) for side in (left, right)
+        )
         # A pair shares a run of buckets, and counts in the first of them.
         on, once = [key, "_bucket"], "_bucket = greatest(_first, _other_first)"
-    other = right.withColumnsRenamed({"valid_from": "_from", "valid_to": "_to", "_first": "_other_first"})
-    shared = {"valid_from": F.greatest("valid_from", "_from"), "valid_to": F.least("valid_to", "_to")}
+    other = right.withColumnsRenamed(
+        {"valid_from": "_from", "valid_to": "_to", "_first": "_other_first"}
+    )
+    shared = {
+        "valid_from": F.greatest("valid_from", "_from"),
+        "valid_to": F.least("valid_to", "_to"),
+    }
     return (
         left.join(other, on)
         .where(once)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from registerkit.operators.relational import distinct_on
-from registerkit.operators.spatial import BOX
+from registerkit.operators.spatial import BOX, box_around_boxes, box_around_points
 from registerkit.session import checkpoint, scratch_table
 
 # A cell has 2**_BITS children each way.
@@ -74,7 +74,7 @@ def _leaves(sites: DataFrame) -> tuple[DataFrame, DataFrame, Row]:
         )
         leaves = located.groupBy(*_CELL).agg(
             F.expr("count(*) AS sites"),
-            *[F.expr(f"{end}(_{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xy"],
+            *box_around_points("_x", "_y"),
         )
         extent = leaves.selectExpr(
             "coalesce(max(sites), 0) AS fullest",
@@ -94,8 +94,7 @@ def _pyramid(leaves: DataFrame, levels: int) -> DataFrame:
     ancestors = leaves.selectExpr("*", f"explode(sequence(0, {levels - 1})) AS _level").selectExpr(
         "_level", *[f"shiftright({name}, {shift}) AS {name}" for name in _CELL], *BOX
     )
-    boxes = [F.expr(f"{bound[:3]}({bound}) AS {bound}") for bound in BOX]
-    return scratch_table(ancestors.groupBy("_level", *_CELL).agg(*boxes), ["_level"])
+    return scratch_table(ancestors.groupBy("_level", *_CELL).agg(*box_around_boxes()), ["_level"])
 
 
 def _descend(search: DataFrame, cells: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def dense_ids(
     The sorted partitions are checkpointed, because their boundaries come from a sample and
     would differ if computed again. Only one count per partition is collected.
     """
-    placed = checkpoint(order_rows(df, order_by).withColumn("_slot", F.monotonically_increasing_id()))
+    placed = checkpoint(
+        order_rows(df, order_by).withColumn("_slot", F.monotonically_increasing_id())
+    )
     partition = f"int(shiftright(_slot, {_PLACE_BITS}))"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))

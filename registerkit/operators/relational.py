@@ -21,12 +21,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def union_tagged(parts: Mapping[str, DataFrame], tag: str = "table_name") -> DataFrame:
     """:func:`union_all` with a first column that names the part each row came from."""
-    return union_all(part.selectExpr(f"{quoted(name)} AS {tag}", "*") for name, part in parts.items())
+    return union_all(
+        part.selectExpr(f"{quoted(name)} AS {tag}", "*") for name, part in parts.items()
+    )
 
 
 def with_every(df: DataFrame, tag: str, values: Iterable[str]) -> DataFrame:
     """Add a row of nulls for each value of ``tag``, so that grouping by it leaves none out."""
-    return union_all([df, df.sparkSession.sql(f"SELECT explode(array({quoted(*values)})) AS {tag}")])
+    return union_all(
+        [df, df.sparkSession.sql(f"SELECT explode(array({quoted(*values)})) AS {tag}")]
+    )
 
 
 def conform_columns(

@@ -65,7 +65,9 @@ class TokenIndex:
 
         ``eligible`` is a SQL condition on the ``token`` that is replaced.
         """
-        keyed = queries.where(f"size(tokens) <= {self.most_tokens}").selectExpr("*", f"{_QUERY_KEY} AS _query")
+        keyed = queries.where(f"size(tokens) <= {self.most_tokens}").selectExpr(
+            "*", f"{_QUERY_KEY} AS _query"
+        )
         typed = keyed.selectExpr("_query", "explode(tokens) AS token").where(eligible).distinct()
         swaps = skew_join(typed, self.one_edit_away(typed.select("token")), ["token"])
         swapped = token_set(F.expr("array_append(array_remove(tokens, token), indexed)"))
@@ -110,10 +112,14 @@ def translate_tokens(rows: DataFrame, translate: Callable[[str], Column]) -> Dat
     that are left without tokens disappear.
     """
     others = [name for name in rows.columns if name != "tokens"]
-    words = checkpoint(rows).selectExpr(*others, "array_join(tokens, ' ') AS _text", "explode(tokens) AS token")
+    words = checkpoint(rows).selectExpr(
+        *others, "array_join(tokens, ' ') AS _text", "explode(tokens) AS token"
+    )
     dictionary = with_costly_column(words.select("token").distinct(), "_new", translate("token"))
     translated = words.join(scratch_table(dictionary.where("_new IS NOT NULL")), "token")
-    gathered = translated.groupBy(*others, "_text").agg(F.expr("sort_array(collect_set(_new)) AS tokens"))
+    gathered = translated.groupBy(*others, "_text").agg(
+        F.expr("sort_array(collect_set(_new)) AS tokens")
+    )
     return gathered.drop("_text")
 
 

@@ -8,7 +8,7 @@ whole country takes no more rows than one over a village.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions import geometry
@@ -23,6 +23,18 @@ _CELL = ["_level", "_column", "_row"]
 _SIDES_PER_BAND = 8
 
 
+def box_around_points(x: str, y: str) -> list[Column]:
+    """Aggregates for the bounds of a group's points."""
+    extremes = F.min(x), F.min(y), F.max(x), F.max(y)
+    return [extreme.alias(bound) for extreme, bound in zip(extremes, BOX)]
+
+
+def box_around_boxes() -> list[Column]:
+    """Aggregates for the bounds of a group's boxes."""
+    extremes = F.min("min_x"), F.min("min_y"), F.max("max_x"), F.max("max_y")
+    return [extreme.alias(bound) for extreme, bound in zip(extremes, BOX)]
+
+
 def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     """Every pair of a point and a box that holds it, once, with the columns of both."""
     boxes = _with_level(boxes, cell_size)
@@ -75,14 +87,18 @@ def outline_bands(df: DataFrame, key: str, outline: str) -> DataFrame:
 def points_in_outlines(points: DataFrame, bands: DataFrame, cell_size: float = 1024.0) -> DataFrame:
     """Each point with the key of every outline that covers it, borders included."""
     candidates = points_in_boxes(points, bands, cell_size).where("y < max_y")
-    return candidates.where(geometry.covers("edges", "x", "y")).drop("edges", "_height", "_band", *BOX)
+    return candidates.where(geometry.covers("edges", "x", "y")).drop(
+        "edges", "_height", "_band", *BOX
+    )
 
 
 def points_outside_own_outline(points: DataFrame, bands: DataFrame, key: str) -> DataFrame:
     """The points whose ``key`` has outlines with area, none of which covers them."""
     banded = skew_join(points, bands.select(key, "_height").distinct(), [key])
     own = bands.selectExpr(f"{key} AS _own", "_band", "edges")
-    covered = F.expr(f"{key} = _own AND floor(y / _height) = _band") & geometry.covers("edges", "x", "y")
+    covered = (
+        F.expr(f"{key} = _own AND floor(y / _height) = _band") & geometry.covers("edges", "x", "y")
+    )
     return banded.join(own, covered, "left_anti").drop("_height")
 
 

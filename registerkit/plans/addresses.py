@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 from registerkit import model
 from registerkit.functions import geometry
 from registerkit.functions.text import address_label, search_tokens
-from registerkit.operators.relational import conform_columns, override_columns, union_all, with_costly_column
+from registerkit.operators.relational import (
+    conform_columns,
+    override_columns,
+    union_all,
+    with_costly_column,
+)
 from registerkit.operators.temporal import join_in_force, with_absences
 from registerkit.plans.register import Register, keep
 
@@ -68,7 +73,9 @@ def with_search_tokens(labelled: DataFrame) -> DataFrame:
 def objects(register: Register) -> DataFrame:
     """Existing dwellings, moorings and pitches, each with its main number and its point."""
     common = ("identificatie AS adresseerbaarobject", "hoofdadres")
-    dwellings = register.existing(model.DWELLINGS, *common, "'VBO' AS typeadresseerbaarobject", "geopunt")
+    dwellings = register.existing(
+        model.DWELLINGS, *common, "'VBO' AS typeadresseerbaarobject", "geopunt"
+    )
     plots = register.existing(model.PLOTS, *common, "soort AS typeadresseerbaarobject", "geovlak")
     centred = with_costly_column(plots, "centre", geometry.centroid("geovlak"))
     pointed = centred.withColumn("geopunt", geometry.force_dims("centre", 3))
@@ -113,7 +120,10 @@ def house_numbers(register: Register) -> DataFrame:
 def streets(register: Register) -> DataFrame:
     """Existing streets with their town."""
     return register.existing(
-        model.STREETS, "identificatie AS street_id", "openbareruimtenaam", "gerelateerdewoonplaats AS town_id"
+        model.STREETS,
+        "identificatie AS street_id",
+        "openbareruimtenaam",
+        "gerelateerdewoonplaats AS town_id",
     )
 
 

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from registerkit import model
 from registerkit.operators.components import label_groups
-from registerkit.operators.dissolve import directed_edges, dissolve_stretches, shared_borders, stretches
-from registerkit.operators.spatial import BOX
+from registerkit.operators.dissolve import (
+    directed_edges,
+    dissolve_stretches,
+    shared_borders,
+    stretches,
+)
+from registerkit.operators.spatial import BOX, box_around_boxes, box_around_points
 from registerkit.plans.addresses import join_areas
 from registerkit.plans.register import Register
 
@@ -39,18 +44,17 @@ def provinces(register: Register, borders: DataFrame | None = None) -> DataFrame
 def area_boxes(register: Register) -> DataFrame:
     """The bounding box of every municipality and province, found without dissolving them."""
     edges = directed_edges(town_outlines(register), ["town_id"], "geovlak")
-    towns = edges.groupBy("town_id").agg(*[F.expr(f"{bound[:3]}({bound[-1]}1) AS {bound}") for bound in BOX])
+    towns = edges.groupBy("town_id").agg(*box_around_points("x1", "y1"))
     areas = join_areas(towns, register).selectExpr(
-        "stack(2, 'gemeente', gemeentecode, 'provincie', provinciecode) AS (outline_kind, outline_code)",
+        "stack(2, 'gemeente', gemeentecode, 'provincie', provinciecode)"
+        " AS (outline_kind, outline_code)",
         "provincienaam",
         *BOX,
     )
     # One province code under two names is two outlines, each with its own box.
     name = F.expr("IF(outline_kind = 'provincie', provincienaam, NULL)")
-    around = [F.expr(f"{bound[:3]}({bound}) AS {bound}") for bound in BOX]
-    return areas.groupBy("outline_kind", "outline_code", name).agg(*around).select(
-        "outline_kind", "outline_code", *BOX
-    )
+    boxes = areas.groupBy("outline_kind", "outline_code", name).agg(*box_around_boxes())
+    return boxes.select("outline_kind", "outline_code", *BOX)
 
 
 def town_borders(register: Register) -> DataFrame:
@@ -66,7 +70,9 @@ def contiguous_town_groups(register: Register) -> DataFrame:
     borders = town_borders(register).selectExpr("town_a AS a", "town_b AS b")
     inner_borders = borders.join(in_a, "a").join(in_b, ["gemeentecode", "b"])
     towns = members.join(town_outlines(register), "town_id", "left_semi")
-    groups = label_groups(towns.withColumnRenamed("town_id", "node"), inner_borders, ["gemeentecode"])
+    groups = label_groups(
+        towns.withColumnRenamed("town_id", "node"), inner_borders, ["gemeentecode"]
+    )
     return groups.toDF("gemeentecode", "town_id", "group_id", "group_size")
 
 

@@ -1,4 +1,4 @@
-"""Data-quality reports on the register and on the addresses derived from it."""
+"""Data-quality reports on the rows of the register and of its bookkeeping."""
 
 from __future__ import annotations
 
@@ -6,20 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit import model
-from registerkit.functions.sql import all_present, quoted, wall_clock
+from registerkit.functions.sql import all_present, wall_clock
 from registerkit.functions.text import POSTCODE_PATTERN
 from registerkit.model import BEGIN, END, ID, KEYED, REGISTER, Tables
 from registerkit.operators.dedup import cleaned, payload_changes
 from registerkit.operators.ordered import look_ahead, slice_by_range
 from registerkit.operators.quality import check_references, check_rows, check_unique
-from registerkit.operators.relational import skew_join, union_all, union_tagged
-from registerkit.operators.spatial import outline_bands, points_in_outlines, points_outside_own_outline
+from registerkit.operators.relational import union_all, union_tagged
 from registerkit.operators.temporal import current_records
-from registerkit.plans import addresses
-from registerkit.plans.boundaries import town_outlines
 from registerkit.plans.ledger import constraint_violations
 from registerkit.plans.register import TAGGED_KEY, Register, version_keys
-from registerkit.session import checkpoint
 
 VERSION_RULES = {
     "key_null": all_present([model.INACTIVE, model.CORRECTION, BEGIN]),
@@ -48,7 +44,11 @@ _DEFINED_BY = {
     "municipality": [(model.MUNICIPALITY_PROVINCES, "gemeentecode")],
 }
 _REFERRED_TO_BY = {
-    "number": [(model.DWELLINGS, "hoofdadres"), (model.PLOTS, "hoofdadres"), (model.BRIDGE, "nevenadres")],
+    "number": [
+        (model.DWELLINGS, "hoofdadres"),
+        (model.PLOTS, "hoofdadres"),
+        (model.BRIDGE, "nevenadres"),
+    ],
     "object": [(model.BRIDGE, ID)],
     "street": [(model.NUMBERS, "gerelateerdeopenbareruimte")],
     "town": [
@@ -59,9 +59,6 @@ _REFERRED_TO_BY = {
     "municipality": [(model.TOWN_MUNICIPALITIES, "gemeentecode")],
 }
 
-# Why a link gives no address, by the number of steps up the hierarchy that it does get.
-_DROP_REASONS = ("no_number", "wrong_type", "no_street", "no_town", "no_municipality", "no_province")
-
 
 def rule_violations(tables: Tables) -> DataFrame:
     """Each register row once for every rule that it breaks."""
@@ -69,21 +66,27 @@ def rule_violations(tables: Tables) -> DataFrame:
         name: check_rows(tables[name], NUMBER_RULES if name == model.NUMBERS else VERSION_RULES)
         for name in REGISTER
     }
-    return union_tagged({name: rows.select("gid", "rule_name", ID) for name, rows in broken.items()})
+    return union_tagged(
+        {name: rows.select("gid", "rule_name", ID) for name, rows in broken.items()}
+    )
 
 
 def bookkeeping_violations(store: Tables) -> DataFrame:
     """How many rows of a store's ledger, history, statistics and archive break each constraint."""
     ledger = store[model.LEDGER]
-    broken = [constraint_violations(ledger).where("row_count > 0").selectExpr(f"'{model.LEDGER}'", "*")]
+    broken = [constraint_violations(ledger).withColumn("table_name", F.lit(model.LEDGER))]
+
+    def add(name: str, rule: str, violations: DataFrame) -> None:
+        broken.append(
+            violations.selectExpr(f"'{name}' AS table_name", f"'{rule}' AS rule_name", "row_count")
+        )
+
     for name, keys in _UNIQUE_KEYS:
-        rule = f"unique({', '.join(keys)})"
-        broken.append(check_unique(store[name], keys).selectExpr(f"'{name}'", f"'{rule}'", "row_count"))
+        add(name, f"unique({', '.join(keys)})", check_unique(store[name], keys))
     for name in (model.STATISTICS, model.ARCHIVE):
-        orphans = check_references(store[name], ledger, {"file_id": "file_id"})
-        broken.append(orphans.selectExpr(f"'{name}'", "'known_delivery'", "row_count"))
-    rows = union_all(part.toDF("table_name", "rule_name", "rows") for part in broken)
-    return rows.groupBy("table_name", "rule_name").agg(F.expr("sum(rows) AS row_count"))
+        add(name, "known_delivery", check_references(store[name], ledger, {"file_id": "file_id"}))
+    rows = union_all(broken).where("row_count > 0")
+    return rows.groupBy("table_name", "rule_name").agg(F.expr("sum(row_count) AS row_count"))
 
 
 def dangling_references(tables: Tables) -> DataFrame:
@@ -92,7 +95,10 @@ def dangling_references(tables: Tables) -> DataFrame:
     def ids(columns_by_kind: dict[str, list[tuple[str, str]]]) -> DataFrame:
         return union_all(
             tables[table].selectExpr(
-                f"'{table}' AS table_name", f"'{column}' AS column_name", f"'{kind}' AS kind", f"{column} AS id"
+                f"'{table}' AS table_name",
+                f"'{column}' AS column_name",
+                f"'{kind}' AS kind",
+                f"{column} AS id",
             )
             for kind, columns in columns_by_kind.items()
             for table, column in columns
@@ -107,8 +113,12 @@ def truncated_values(tables: Tables) -> DataFrame:
     """The values that are longer than the column that publishes them."""
     parts = {}
     for table in (model.NUMBERS, model.STREETS, model.TOWNS, model.MUNICIPALITY_PROVINCES):
-        widths = {name: model.WIDTHS[name] for name in model.SCHEMAS[table].names if name in model.WIDTHS}
-        cells = ", ".join(f"'{name}', {name}, left({name}, {width})" for name, width in widths.items())
+        widths = {
+            name: model.WIDTHS[name] for name in model.SCHEMAS[table].names if name in model.WIDTHS
+        }
+        cells = ", ".join(
+            f"'{name}', {name}, left({name}, {width})" for name, width in widths.items()
+        )
         too_long = " OR ".join(f"length({name}) > {width}" for name, width in widths.items())
         unpivot = f"stack({len(widths)}, {cells}) AS (column_name, full_value, cut_value)"
         parts[table] = tables[table].where(too_long).selectExpr(unpivot)
@@ -148,7 +158,12 @@ def validity_gaps_and_overlaps(tables: Tables) -> DataFrame:
         look_ahead(sliced, thing, order, {"next_gid": "gid", "next_from": BEGIN})
         .where("next_gid IS NOT NULL AND NOT valid_to <=> next_from")
         .selectExpr(
-            *["table_name", "gid", ID, "valid_to", "next_gid", "next_from"],
+            "table_name",
+            "gid",
+            ID,
+            "valid_to",
+            "next_gid",
+            "next_from",
             "IF(valid_to < next_from, 'gap', 'overlap') AS fault",
         )
     )
@@ -159,81 +174,5 @@ def repeated_addresses(register: Register) -> DataFrame:
     address = ["gerelateerdeopenbareruimte", "huisnummer", "huisletter", "huisnummertoevoeging"]
     numbers = register.existing(model.NUMBERS, *address, ID).where(all_present(address[:2]))
     ends = F.expr(f"min({ID}) AS first_id"), F.expr(f"max({ID}) AS last_id")
-    return check_unique(numbers.distinct(), address, *ends).withColumnRenamed("row_count", "id_count")
-
-
-def town_overrides(register: Register) -> DataFrame:
-    """House numbers whose own town is not their street's, with both towns and the one that wins."""
-    towns = register.existing(model.TOWNS, ID, "woonplaatsnaam").distinct()
-    street_towns = addresses.streets(register).select("street_id", "town_id").distinct()
-    named = street_towns.join(towns.toDF("town_id", "street_town"), "town_id")
-    differing = addresses.house_numbers(register).join(named, "street_id").where("own_town_id != town_id")
-    resolved = skew_join(differing, towns.toDF("own_town_id", "own_town"), ["own_town_id"], "left")
-    return resolved.selectExpr(
-        *["nummeraanduiding", "town_id AS street_town_id", "street_town", "own_town_id", "own_town"],
-        "coalesce(own_town, street_town) AS woonplaatsnaam",
-    ).distinct()
-
-
-def postcode_coverage(address_table: DataFrame) -> DataFrame:
-    """Per municipality and object type, the house numbers that have no postcode at all."""
-    group = ["provincienaam", "gemeentenaam", "typeadresseerbaarobject"]
-    numbers = address_table.groupBy(*group, "nummeraanduiding").agg(F.expr("count(postcode) AS known"))
-    counts = numbers.groupBy(*group).agg(
-        F.expr("count(*) AS number_count"), F.expr("count_if(known = 0) AS without_postcode")
-    )
-    return counts.selectExpr("*", "without_postcode / number_count AS missing_share")
-
-
-def dropped_address_links(register: Register) -> DataFrame:
-    """The links that give no address, with the first step of the hierarchy that has no match.
-
-    How far each town, street and number gets is worked out from the top down, one row per id.
-    """
-    no_number, wrong_type, no_street, no_town, no_municipality, no_province, complete = range(7)
-    links = register[model.TOWN_MUNICIPALITIES].withColumnRenamed("woonplaatscode", "town_id")
-    known = register[model.MUNICIPALITY_PROVINCES].selectExpr("gemeentecode", f"{complete} AS reach")
-
-    def furthest(rows: DataFrame, above: DataFrame, on: str, per: list[str], stop: int) -> DataFrame:
-        joined = skew_join(rows, above, [on], "left")
-        return joined.groupBy(*per).agg(F.expr(f"max(coalesce(reach, {stop})) AS reach"))
-
-    linked = furthest(links, known.distinct(), "gemeentecode", ["town_id"], no_province)
-    towns = furthest(town_outlines(register), linked, "town_id", ["town_id"], no_municipality)
-    streets = furthest(addresses.streets(register), towns, "town_id", ["street_id"], no_town)
-    numbers = furthest(
-        addresses.house_numbers(register), streets, "street_id", ["nummeraanduiding", "number_type"], no_street
-    )
-    reach = f"""CASE WHEN reach IS NULL THEN {no_number}
-                     WHEN {addresses.NUMBER_FITS_LINK} THEN reach ELSE {wrong_type} END"""
-    return (
-        skew_join(addresses.address_links(register), numbers, ["nummeraanduiding"], "left")
-        .groupBy(*addresses.LINK)
-        .agg(F.expr(f"max({reach}) AS reach"))
-        .where(f"reach < {complete}")
-        .selectExpr(*addresses.LINK, f"array({quoted(*_DROP_REASONS)})[reach] AS reason")
-    )
-
-
-def dwellings_outside_town(register: Register) -> DataFrame:
-    """Dwellings whose point is not in the town of their address, with the town it is in."""
-    outlines = town_outlines(register)
-    bands = outline_bands(outlines, "town_id", "geovlak")
-    street_towns = addresses.streets(register).select("street_id", "town_id").distinct()
-    existing = outlines.selectExpr("town_id", "town_id AS own_town").distinct()
-    numbers = (
-        addresses.join_own_town(addresses.house_numbers(register), existing)
-        .join(street_towns, "street_id")
-        .selectExpr("nummeraanduiding AS hoofdadres", "coalesce(own_town, town_id) AS town_id")
-        .distinct()
-    )
-    dwellings = register.existing(model.DWELLINGS, "gid", ID, "hoofdadres", "geopunt.x", "geopunt.y")
-    addressed = dwellings.where("x IS NOT NULL AND y IS NOT NULL").join(numbers, "hoofdadres")
-    strays = checkpoint(points_outside_own_outline(addressed, bands, "town_id"))
-    found = (
-        points_in_outlines(strays.select("x", "y").distinct(), bands)
-        .groupBy("x", "y")
-        .agg(F.expr("min(town_id) AS found_town_id"))
-    )
-    located = skew_join(strays, found, ["x", "y"], "left")
-    return located.select("gid", "town_id", ID, "x", "y", "found_town_id")
+    repeated = check_unique(numbers.distinct(), address, *ends)
+    return repeated.withColumnRenamed("row_count", "id_count")

@@ -15,7 +15,10 @@ from registerkit.session import checkpoint, concurrently
 
 # Not published, but costly, and each the start of two tables that are.
 NUMBERED_LINKS, TOWN_STRETCHES = "numbered_links", "town_stretches"
-INTERMEDIATES = {NUMBERED_LINKS: addresses.numbered_links, TOWN_STRETCHES: boundaries.town_stretches}
+INTERMEDIATES = {
+    NUMBERED_LINKS: addresses.numbered_links,
+    TOWN_STRETCHES: boundaries.town_stretches,
+}
 
 
 class DerivedTables:
@@ -77,15 +80,23 @@ DERIVATIONS = {
         NUMBERED_LINKS,
     ),
     "geo_postcode6": Derivation(
-        lambda tables: gazetteers.geo_postcode6(tables["geo_adres"]), gazetteers.POSTCODE, "geo_adres"
+        lambda tables: gazetteers.geo_postcode6(tables["geo_adres"]),
+        gazetteers.POSTCODE,
+        "geo_adres",
     ),
     "geo_postcode4": Derivation(
-        lambda tables: gazetteers.geo_postcode4(tables["geo_postcode6"]), gazetteers.TOWN, "geo_postcode6"
+        lambda tables: gazetteers.geo_postcode4(tables["geo_postcode6"]),
+        gazetteers.TOWN,
+        "geo_postcode6",
     ),
     "geo_straatnaam": Derivation(
-        lambda tables: gazetteers.geo_streets(tables["geo_postcode6"]), gazetteers.STREET, "geo_postcode6"
+        lambda tables: gazetteers.geo_streets(tables["geo_postcode6"]),
+        gazetteers.STREET,
+        "geo_postcode6",
+    ),
+    "geo_woonplaats": Derivation(
+        lambda tables: gazetteers.geo_towns(tables.register), gazetteers.TOWN
     ),
-    "geo_woonplaats": Derivation(lambda tables: gazetteers.geo_towns(tables.register), gazetteers.TOWN),
     "geo_gemeente": Derivation(
         lambda tables: gazetteers.geo_municipalities(tables.register, tables["gemeente"]),
         gazetteers.MUNICIPALITY,
@@ -100,7 +111,9 @@ DERIVATIONS = {
 def number_rows(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
     """Give the rows gids 1..N. The other columns break ties, so a rerun gives the same gids."""
     parts = {"geopunt": [f"geopunt.{axis}" for axis in "xyz"], "geovlak": []}
-    others = [part for name in rows.columns if name not in order_by for part in parts.get(name, [name])]
+    others = [
+        part for name in rows.columns if name not in order_by for part in parts.get(name, [name])
+    ]
     return dense_ids(rows, [*order_by, *others])
 
 

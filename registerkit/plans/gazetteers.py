@@ -29,7 +29,9 @@ def geo_postcode4(postcodes: DataFrame, per_prefix: bool = False) -> DataFrame:
     """Per town, one postcode area with its point; with ``per_prefix``, each of its areas."""
     areas = postcodes.withColumn("postcode", postcode_prefix("postcode"))
     keys = (*TOWN, "postcode") if per_prefix else TOWN
-    return _first_located(areas, keys, ["straatnaam", "postcode"]).select(*TOWN, "postcode", "geopunt")
+    return _first_located(areas, keys, ["straatnaam", "postcode"]).select(
+        *TOWN, "postcode", "geopunt"
+    )
 
 
 def geo_streets(postcodes: DataFrame) -> DataFrame:
@@ -40,7 +42,9 @@ def geo_streets(postcodes: DataFrame) -> DataFrame:
 def geo_towns(register: Register) -> DataFrame:
     """The centre of each current town, withdrawn or not."""
     towns = register.current(model.TOWNS, "identificatie AS town_id", "woonplaatsnaam", "geovlak")
-    return join_areas(_centred(towns), register).withColumnsRenamed(GEO_NAMES).select(*TOWN, "geopunt")
+    return (
+        join_areas(_centred(towns), register).withColumnsRenamed(GEO_NAMES).select(*TOWN, "geopunt")
+    )
 
 
 def geo_municipalities(register: Register, municipalities: DataFrame) -> DataFrame:

@@ -13,7 +13,13 @@ from registerkit.functions.text import postcode_key
 from registerkit.model import Tables
 from registerkit.operators.nearest import nearest_site
 from registerkit.operators.relational import skew_join, union_all
-from registerkit.operators.spatial import BOX, bbox_join, outline_bands, points_in_boxes, points_in_outlines
+from registerkit.operators.spatial import (
+    BOX,
+    bbox_join,
+    outline_bands,
+    points_in_boxes,
+    points_in_outlines,
+)
 from registerkit.plans.addresses import ADDRESS_COLUMNS, join_areas
 from registerkit.plans.boundaries import area_boxes, town_outlines
 from registerkit.plans.gazetteers import STREET
@@ -43,7 +49,9 @@ _PLACE_SPELLINGS = {
 
 def requests_of_kind(requests: DataFrame, kind: str, *columns: str) -> DataFrame:
     """``request_id`` and ``columns`` of one kind of request; a retried request counts once."""
-    return requests.where(f"request_kind = {quoted(kind)}").select("request_id", *columns).distinct()
+    return requests.where(f"request_kind = {quoted(kind)}").select(
+        "request_id", *columns
+    ).distinct()
 
 
 def lookup_keys(requests: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
@@ -55,10 +63,19 @@ def geocode_by_postcode(requests: DataFrame, derived: Tables) -> DataFrame:
     """All addresses with the requested postcode and house number, whatever its case or spacing."""
     wanted = requests_of_kind(requests, "address", "postcode", "huisnummer")
     keys = {"_postcode": postcode_key("postcode"), "_number": F.col("huisnummer")}
-    found = lookup_keys(wanted.withColumns(keys), derived["geo_adres"].withColumns(keys), list(keys))
+    found = lookup_keys(
+        wanted.withColumns(keys), derived["geo_adres"].withColumns(keys), list(keys)
+    )
     return found.select(
-        *["request_id", "straatnaam", "huisnummer", "huisletter", "toevoeging", "postcode", "woonplaats"],
-        *["geopunt.x", "geopunt.y"],
+        "request_id",
+        "straatnaam",
+        "huisnummer",
+        "huisletter",
+        "toevoeging",
+        "postcode",
+        "woonplaats",
+        "geopunt.x",
+        "geopunt.y",
     )
 
 
@@ -67,7 +84,9 @@ def count_postcode_matches(wanted: DataFrame, derived: Tables) -> DataFrame:
     on = ("postcode", "huisnummer")
     keyed = wanted.withColumn("postcode", postcode_key("postcode"))
     found = skew_join(keyed, _answers(derived["geo_adres"], on), on, "left")
-    return found.selectExpr(*wanted.columns, "coalesce(match_count, 0) AS match_count", "geopunt.x", "geopunt.y")
+    return found.selectExpr(
+        *wanted.columns, "coalesce(match_count, 0) AS match_count", "geopunt.x", "geopunt.y"
+    )
 
 
 def lookup_by_id(requests: DataFrame, derived: Tables) -> DataFrame:
@@ -76,9 +95,12 @@ def lookup_by_id(requests: DataFrame, derived: Tables) -> DataFrame:
     An "either id" condition cannot be hashed, so each id becomes a key of its own.
     """
     wanted = requests_of_kind(requests, "id", "object_id", "number_id")
-    probes = wanted.selectExpr("*", "stack(2, true, object_id, false, number_id) AS (_by_object, _id)")
+    probes = wanted.selectExpr(
+        "*", "stack(2, true, object_id, false, number_id) AS (_by_object, _id)"
+    )
     keyed = derived["adres"].selectExpr(
-        *ADDRESS_COLUMNS, "stack(2, true, adresseerbaarobject, false, nummeraanduiding) AS (_by_object, _id)"
+        *ADDRESS_COLUMNS,
+        "stack(2, true, adresseerbaarobject, false, nummeraanduiding) AS (_by_object, _id)",
     )
     found = probes.join(keyed, ["_by_object", "_id"])
     once = found.where("_by_object OR NOT object_id <=> adresseerbaarobject")
@@ -98,7 +120,9 @@ def geocode_by_place_name(requests: DataFrame, derived: Tables) -> DataFrame:
     for table, spellings in _PLACE_SPELLINGS.items():
         keys = ", ".join(f"IF({all_present(names)}, {key(names)}, NULL)" for names in spellings)
         places.append(derived[table].selectExpr("*", f"explode(array({keys})) AS _names"))
-    wanted = requests_of_kind(requests, "place", *_PLACE_NAMES).withColumn("_names", F.expr(key(_PLACE_NAMES)))
+    wanted = requests_of_kind(requests, "place", *_PLACE_NAMES).withColumn(
+        "_names", F.expr(key(_PLACE_NAMES))
+    )
     level = """CASE WHEN _names[0] IS NOT NULL THEN 'street' WHEN _names[1] IS NOT NULL THEN 'town'
                     ELSE 'municipality' END AS match_level"""
     found = lookup_keys(wanted, union_all(places), ["_names"])
@@ -156,15 +180,21 @@ def nearest_address(requests: DataFrame, derived: Tables) -> DataFrame:
     """The address nearest to each requested point, however far away."""
     address = ["nummeraanduiding", "adresseerbaarobject"]
     wanted = requests_of_kind(requests, "point", "x", "y")
-    nearest = nearest_site(wanted, derived["adres"].select(*address, "geopunt.x", "geopunt.y"), address)
-    return skew_join(wanted, nearest, ["x", "y"], "left").select("request_id", *address, "distance_mm")
+    nearest = nearest_site(
+        wanted, derived["adres"].select(*address, "geopunt.x", "geopunt.y"), address
+    )
+    return skew_join(wanted, nearest, ["x", "y"], "left").select(
+        "request_id", *address, "distance_mm"
+    )
 
 
 def locate_points(requests: DataFrame, register: Register) -> DataFrame:
     """The town, municipality and province of each requested point; on a border, all of them."""
     wanted = requests_of_kind(requests, "point", "x", "y")
     towns = points_in_outlines(wanted, outline_bands(town_outlines(register), "town_id", "geovlak"))
-    areas = join_areas(towns, register, "left").select("request_id", "town_id", "gemeentecode", "provinciecode")
+    areas = join_areas(towns, register, "left").select(
+        "request_id", "town_id", "gemeentecode", "provinciecode"
+    )
     return lookup_keys(wanted, areas.distinct(), ["request_id"])
 
 

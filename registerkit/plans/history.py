@@ -87,7 +87,9 @@ def address_name_history(tables: Tables) -> DataFrame:
         "huisnummer",
         "postcode",
     )
-    streets = versions(model.STREETS, "gid AS street_gid", f"{ID} AS street_id", "openbareruimtenaam")
+    streets = versions(
+        model.STREETS, "gid AS street_gid", f"{ID} AS street_id", "openbareruimtenaam"
+    )
     return overlap_join(numbers, streets, "street_id").select(
         "number_gid",
         "street_gid",
@@ -128,14 +130,18 @@ def restated_counts(tables: Tables, name: str, as_of: datetime) -> DataFrame:
         .agg(F.expr("sum(move) AS move"))
         .selectExpr("file_id", "move", f"sum(move) {so_far(ID)} AS versions")
         .selectExpr(
-            "file_id", "versions > 0 AND versions = move AS enters", "versions = 0 AND move < 0 AS leaves"
+            "file_id",
+            "versions > 0 AND versions = move AS enters",
+            "versions = 0 AND move < 0 AS leaves",
         )
     )
     deliveries = moves.unionByName(tables[name].select("file_id"), allowMissingColumns=True)
     return (
         deliveries.groupBy("file_id")
         .agg(F.expr("count_if(enters) AS added"), F.expr("count_if(leaves) AS removed"))
-        .selectExpr("file_id", "sum(added - removed) OVER (ORDER BY file_id) AS stock", "added", "removed")
+        .selectExpr(
+            "file_id", "sum(added - removed) OVER (ORDER BY file_id) AS stock", "added", "removed"
+        )
     )
 
 
@@ -146,7 +152,9 @@ def object_lineage(tables: Tables) -> DataFrame:
     holders gives that many links and not all their pairs.
     """
     versions = version_keys(tables, "hoofdadres", names=[model.DWELLINGS, model.PLOTS])
-    main = checkpoint(cleaned(versions, TAGGED_KEY).selectExpr(f"{ID} AS node", "hoofdadres AS number"))
+    main = checkpoint(
+        cleaned(versions, TAGGED_KEY).selectExpr(f"{ID} AS node", "hoofdadres AS number")
+    )
     nodes = main.select("node").distinct()
     bridged = tables[model.BRIDGE].selectExpr(f"{ID} AS node", "nevenadres AS number")
     held = main.union(skew_join(bridged, nodes, ["node"])).where("number IS NOT NULL")

@@ -20,7 +20,10 @@ from registerkit.plans.register import Register
 
 def address_inflation(register: Register) -> DataFrame:
     """Per municipality name, address rows and distinct numbers with and without duplicates."""
-    sides = {"raw": replace(register, resolve_copies=False), "clean": replace(register, resolve_copies=True)}
+    sides = {
+        "raw": replace(register, resolve_copies=False),
+        "clean": replace(register, resolve_copies=True),
+    }
     weights = union_tagged({side: _rows_per_number(view) for side, view in sides.items()}, "side")
     return weights.groupBy("gemeentenaam").agg(
         *[F.expr(f"sum(IF(side = '{side}', weight, 0)) AS {side}_rows") for side in sides],
@@ -31,7 +34,9 @@ def address_inflation(register: Register) -> DataFrame:
 def _rows_per_number(register: Register) -> DataFrame:
     """``(gemeentenaam, nummeraanduiding, weight)``: how many address rows each pair has."""
     towns = _tally(register.existing(model.TOWNS, "identificatie AS town_id"), ["town_id"], "towns")
-    placed = _tally(addresses.join_areas(towns, register), ["town_id", "gemeentenaam"], "places", "towns")
+    placed = _tally(
+        addresses.join_areas(towns, register), ["town_id", "gemeentenaam"], "places", "towns"
+    )
     own = addresses.join_areas(towns, register, "left").selectExpr(
         "town_id", "gemeentenaam AS own_name", "towns"
     )
@@ -44,20 +49,33 @@ def _rows_per_number(register: Register) -> DataFrame:
         .join(streets.join(placed, "town_id"), "street_id")
     )
     own_places = _tally(own, ["town_id", "own_name"], "own_places", "towns")
-    joined = override_columns(addresses.join_own_town(placed_links, own_places), {"gemeentenaam": "own_name"})
+    joined = override_columns(
+        addresses.join_own_town(placed_links, own_places), {"gemeentenaam": "own_name"}
+    )
     product = "links * numbers * streets * places * coalesce(own_places, 1)"
-    return _tally(conform_columns(joined, model.WIDTHS), ["gemeentenaam", "nummeraanduiding"], "weight", product)
+    return _tally(
+        conform_columns(joined, model.WIDTHS),
+        ["gemeentenaam", "nummeraanduiding"],
+        "weight",
+        product,
+    )
 
 
 def _weighted_links(register: Register) -> DataFrame:
     kind = "typeadresseerbaarobject"
     objects = addresses.objects(register)
-    main = objects.selectExpr(kind, "hoofdadres AS nummeraanduiding", "false AS nevenadres", "1L AS copies")
+    main = objects.selectExpr(
+        kind, "hoofdadres AS nummeraanduiding", "false AS nevenadres", "1L AS copies"
+    )
     bridge = register.current(
         model.BRIDGE, "identificatie AS adresseerbaarobject", "nevenadres AS nummeraanduiding"
     )
-    secondary = bridge.join(_tally(objects, ["adresseerbaarobject", kind], "copies"), "adresseerbaarobject")
-    links = main.unionByName(secondary.selectExpr(kind, "nummeraanduiding", "true AS nevenadres", "copies"))
+    secondary = bridge.join(
+        _tally(objects, ["adresseerbaarobject", kind], "copies"), "adresseerbaarobject"
+    )
+    links = main.unionByName(
+        secondary.selectExpr(kind, "nummeraanduiding", "true AS nevenadres", "copies")
+    )
     return _tally(links, [kind, "nummeraanduiding", "nevenadres"], "links", "copies")
 
 

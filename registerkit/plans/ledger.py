@@ -16,7 +16,13 @@ from registerkit.operators.changes import apply_changes, touch_modified
 from registerkit.operators.numbering import dense_ids
 from registerkit.operators.ordered import IDS_PER_SLICE, SLICE, look_back, slice_by_id
 from registerkit.operators.quality import check_rows, check_unique
-from registerkit.operators.relational import order_rows, skew_join, union_all, union_tagged, with_every
+from registerkit.operators.relational import (
+    order_rows,
+    skew_join,
+    union_all,
+    union_tagged,
+    with_every,
+)
 from registerkit.session import checkpoint
 
 # The ledger's value lists, its first id, and its retention of three years of 360 days.
@@ -30,7 +36,9 @@ PENDING_ORDER = ("modify_dt", "downloaded_name", "file_id")
 LEDGER_RULES = {
     "type_value": f"file_type = {quoted(FILE_TYPE)}",
     "status_value": f"file_status IN ({quoted(*STATUSES)})",
-    "no_downloaded_name": "file_status NOT IN ('Downloaded', 'Updated') OR downloaded_name IS NOT NULL",
+    "no_downloaded_name": (
+        "file_status NOT IN ('Downloaded', 'Updated') OR downloaded_name IS NOT NULL"
+    ),
     "no_log_file_name": "file_status != 'Updated' OR log_file_name IS NOT NULL",
 }
 
@@ -54,7 +62,9 @@ def oldest_pending(ledger: DataFrame, count: int = 1) -> DataFrame:
 
 def opening_history(rows: DataFrame) -> DataFrame:
     """The first history row of ledger rows that have just been inserted."""
-    return rows.selectExpr("*", "1L AS version_no", "'I' AS operation", "CAST(NULL AS bigint) AS change_id")
+    return rows.selectExpr(
+        "*", "1L AS version_no", "'I' AS operation", "CAST(NULL AS bigint) AS change_id"
+    )
 
 
 def finished(rows: DataFrame, status: str, now: datetime) -> DataFrame:
@@ -91,7 +101,8 @@ def register_loads(ledger: DataFrame, requests: DataFrame, first_id: int) -> Dat
         ]
     )
     holders = claims.groupBy("update_url").agg(
-        F.expr("min(change_id) AS first_request"), F.expr("bool_or(file_status = 'Archived') AS archived")
+        F.expr("min(change_id) AS first_request"),
+        F.expr("bool_or(file_status = 'Archived') AS archived"),
     )
     outcome = """CASE WHEN NOT is_valid THEN 'invalid' WHEN archived THEN 'archived'
                       WHEN archived IS NOT NULL OR change_id > first_request THEN 'registered'
@@ -101,7 +112,9 @@ def register_loads(ledger: DataFrame, requests: DataFrame, first_id: int) -> Dat
             "change_id", "issued_at", "update_url", outcome
         )
     )
-    accepted, _ = dense_ids(judged.where("outcome = 'accepted'"), ["change_id"], first_id, "file_id")
+    accepted, _ = dense_ids(
+        judged.where("outcome = 'accepted'"), ["change_id"], first_id, "file_id"
+    )
     return union_all([judged.where("outcome != 'accepted'"), accepted])
 
 
@@ -118,11 +131,15 @@ def registered_rows(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def archive_expired(ledger: DataFrame, now: datetime, retention: timedelta = RETENTION) -> DataFrame:
+def archive_expired(
+    ledger: DataFrame, now: datetime, retention: timedelta = RETENTION
+) -> DataFrame:
     """The ledger with every row that was left alone for longer than ``retention`` Archived."""
     age = f"unix_micros({instant(now)}) - unix_micros(modify_dt)"
     status = f"IF({age} > {retention // timedelta(microseconds=1)}L, 'Archived', file_status)"
-    return touch_modified(ledger, ledger.withColumn("file_status", F.expr(status)), ["file_id"], now)
+    return touch_modified(
+        ledger, ledger.withColumn("file_status", F.expr(status)), ["file_id"], now
+    )
 
 
 def judge_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
@@ -133,7 +150,9 @@ def judge_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     delivery's first delete and first download.
     """
     statements = changes.where("change_kind IN ('update', 'delete')").drop("update_url")
-    names_it = "change_kind = 'update' AND file_status = 'Downloaded' AND downloaded_name IS NOT NULL"
+    names_it = (
+        "change_kind = 'update' AND file_status = 'Downloaded' AND downloaded_name IS NOT NULL"
+    )
     milestones = statements.groupBy("file_id").agg(
         F.expr("min(change_id) FILTER (WHERE change_kind = 'delete') AS deleted_by"),
         F.expr(f"min(change_id) FILTER (WHERE {names_it}) AS named_by"),
@@ -163,9 +182,13 @@ def effects(judged: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> DataFrame:
     ``operation`` U has the row after the update and D the row before the delete. ``step`` counts
     a delivery's images from 1.
     """
-    assigned = {f"last_{name}": f"IF({when}, struct({name}), NULL)" for name, when in _ASSIGNS.items()}
+    assigned = {
+        f"last_{name}": f"IF({when}, struct({name}), NULL)" for name, when in _ASSIGNS.items()
+    }
     accepted = slice_by_id(judged.where("reason IS NULL"), "change_id", ids_per_slice)
-    before = {name: f"IF(last_{name} IS NULL, stored.{name}, last_{name}.{name})" for name in _ASSIGNS}
+    before = {
+        name: f"IF(last_{name} IS NULL, stored.{name}, last_{name}.{name})" for name in _ASSIGNS
+    }
     after = {
         name: f"IF(change_kind = 'update' AND {when}, {name}, {before[name]})"
         for name, when in _ASSIGNS.items()
@@ -175,11 +198,18 @@ def effects(judged: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> DataFrame:
         look_back(accepted, ["file_id"], ["change_id"], assigned)
         .where(f"change_kind = 'delete' OR NOT ({unchanged})")
         .selectExpr(
-            *["file_id", "change_id", "issued_at", "change_kind", "stored", SLICE],
+            "file_id",
+            "change_id",
+            "issued_at",
+            "change_kind",
+            "stored",
+            SLICE,
             *[f"{value} AS {name}" for name, value in after.items()],
         )
     )
-    counted = look_back(checkpoint(real), ["file_id"], ["change_id"], {"touched": "issued_at"}, "step")
+    counted = look_back(
+        checkpoint(real), ["file_id"], ["change_id"], {"touched": "issued_at"}, "step"
+    )
     images = counted.selectExpr(
         "*",
         "stored.file_type",
@@ -193,21 +223,31 @@ def effects(judged: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> DataFrame:
 def full_history(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """The history that starts with the ledger as it is and goes on with the changes."""
     images = effects(checkpoint(judge_changes(ledger, changes)))
-    return opening_history(ledger).unionByName(images.selectExpr("*", "step + 1 AS version_no").drop("step"))
+    return opening_history(ledger).unionByName(
+        images.selectExpr("*", "step + 1 AS version_no").drop("step")
+    )
 
 
 def after_effects(ledger: DataFrame, images: DataFrame) -> DataFrame:
     """The ledger once the :func:`effects` have been applied."""
     assigns = dict.fromkeys([*_ASSIGNS, "modify_dt", "operation"], "true")
-    merged = apply_changes(ledger.selectExpr("*", "'I' AS operation"), images, ["file_id"], assigns, "step")
+    merged = apply_changes(
+        ledger.selectExpr("*", "'I' AS operation"), images, ["file_id"], assigns, "step"
+    )
     return merged.where("operation != 'D'").drop("operation")
 
 
 def constraint_violations(ledger: DataFrame) -> DataFrame:
     """``(rule_name, row_count)`` for each rule and unique key of the ledger; 0 where it holds."""
-    unique = {f"unique({column})": check_unique(ledger, [column]) for column in ("file_id", "update_url")}
+    unique = {
+        f"unique({column})": check_unique(ledger, [column]) for column in ("file_id", "update_url")
+    }
     broken = check_rows(ledger, LEDGER_RULES).selectExpr("rule_name", "1L AS row_count")
-    rows = with_every(union_all([broken, union_tagged(unique, "rule_name")]), "rule_name", [*LEDGER_RULES, *unique])
+    rows = with_every(
+        union_all([broken, union_tagged(unique, "rule_name")]),
+        "rule_name",
+        [*LEDGER_RULES, *unique],
+    )
     return rows.groupBy("rule_name").agg(F.expr("coalesce(sum(row_count), 0) AS row_count"))
 
 
@@ -219,7 +259,11 @@ def duplicates_per_load(ledger: DataFrame, statistics: DataFrame) -> DataFrame:
 
 def load_report(ledger: DataFrame, statistics: DataFrame, size: int = 100) -> DataFrame:
     """The ``size`` newest deliveries that are not archived, written for a narrow page."""
-    newest = ledger.where("file_status != 'Archived'").orderBy(F.desc("modify_dt"), "file_id").limit(size)
+    newest = (
+        ledger.where("file_status != 'Archived'")
+        .orderBy(F.desc("modify_dt"), "file_id")
+        .limit(size)
+    )
     ranked = _ranked(newest, ["-unix_micros(modify_dt)", "file_id"], "report_rank")
     return duplicates_per_load(ranked, statistics).select(
         "file_id",
@@ -236,6 +280,8 @@ def load_report(ledger: DataFrame, statistics: DataFrame, size: int = 100) -> Da
 
 def _ranked(top: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Number the few rows of a top-k from 1."""
-    ordered = f"sort_array(collect_list(struct({', '.join(order_by)}, struct(*) AS line))).line AS lines"
+    ordered = (
+        f"sort_array(collect_list(struct({', '.join(order_by)}, struct(*) AS line))).line AS lines"
+    )
     lines = top.selectExpr(ordered).selectExpr("posexplode(lines) AS (place, line)")
     return lines.selectExpr("line.*", f"place + 1 AS {name}")

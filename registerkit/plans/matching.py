@@ -22,7 +22,14 @@ _RESPELLABLE = r"length(token) >= 3 AND NOT token RLIKE r'\p{N}'"
 _IS_NUMBER = r"word RLIKE r'\p{N}'"
 
 # What can count against a candidate. All are 0 for a perfect match without rivals.
-_FLAWS = ("edits", "words_dropped", "numbers_dropped", "extra_names", "extra_numbers", "extra_letters")
+_FLAWS = (
+    "edits",
+    "words_dropped",
+    "numbers_dropped",
+    "extra_names",
+    "extra_numbers",
+    "extra_letters",
+)
 _FEATURES = (*_FLAWS, "rivals", "behind_best", "tied_best")
 
 
@@ -36,11 +43,13 @@ def match_addresses(texts: DataFrame, confirmed: DataFrame, derived: Tables) ->
     found = checkpoint(candidates(TokenIndex(documents(derived)), queries))
     scored = found.withColumn("score", F.expr(_fit(found.join(confirmed, "request_id"))))
     best = distinct_on(scored, ["request_id"], ["score DESC", "predicted_number"])
-    return queries.join(best, "request_id", "left").select("request_id", "predicted_number", "score")
+    return queries.join(best, "request_id", "left").select(
+        "request_id", "predicted_number", "score"
+    )
 
 
 def candidates(index: TokenIndex, queries: DataFrame) -> DataFrame:
-    """``request_id``, ``predicted_number`` and the features of every kind of match a request has."""
+    """``request_id``, ``predicted_number`` and features for each kind of match of a request."""
     whole = queries.selectExpr("*", "0 AS words_dropped", "0 AS numbers_dropped")
     close = checkpoint(_matches(index, whole))
     shortened = (
@@ -58,7 +67,9 @@ def candidates(index: TokenIndex, queries: DataFrame) -> DataFrame:
     return (
         close.unionByName(_matches(index, checkpoint(shortened)))
         .selectExpr("*", f"{flaws} - min({flaws}) OVER (PARTITION BY request_id) AS behind_best")
-        .selectExpr("*", "int(count_if(behind_best = 0) OVER (PARTITION BY request_id) > 1) AS tied_best")
+        .selectExpr(
+            "*", "int(count_if(behind_best = 0) OVER (PARTITION BY request_id) > 1) AS tied_best"
+        )
     )
 
 
@@ -79,7 +90,10 @@ def _matches(index: TokenIndex, queries: DataFrame) -> DataFrame:
         F.expr(f"{extra(f'NOT {_IS_NUMBER} AND length(word) > 2')} AS extra_names"),
         F.expr(f"{extra(_IS_NUMBER)} AS extra_numbers"),
         F.expr(f"{extra(f'NOT {_IS_NUMBER} AND length(word) <= 2')} AS extra_letters"),
-    ).agg(F.expr("min(nummeraanduiding) AS predicted_number"), F.expr("ceil(log2(count(*))) AS rivals"))
+    ).agg(
+        F.expr("min(nummeraanduiding) AS predicted_number"),
+        F.expr("ceil(log2(count(*))) AS rivals"),
+    )
     return skew_join(spelled, kinds, ["tokens"]).drop("tokens")
 
 
@@ -87,7 +101,8 @@ def _fit(examples: DataFrame) -> str:
     """Train on the distinct feature rows, weighted by their counts; return the model as SQL."""
     features = f"CAST(array({', '.join(_FEATURES)}) AS array<double>)"
     counted = examples.groupBy(
-        F.expr(f"{features} AS features"), F.expr("double(predicted_number = confirmed_number) AS label")
+        F.expr(f"{features} AS features"),
+        F.expr("double(predicted_number = confirmed_number) AS label"),
     ).count()
     # A prior worth one example each way, which also gives a model when nothing is confirmed yet.
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(

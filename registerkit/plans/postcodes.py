@@ -23,7 +23,12 @@ _KIND = ["across", "distance"]
 def latest_numbers(register: Register) -> DataFrame:
     """Per existing house number its last-loaded version, if that has a street and a number."""
     versions = register.existing(
-        model.NUMBERS, "gid", model.ID, "gerelateerdeopenbareruimte AS street_id", "huisnummer", "postcode"
+        model.NUMBERS,
+        "gid",
+        model.ID,
+        "gerelateerdeopenbareruimte AS street_id",
+        "huisnummer",
+        "postcode",
     )
     latest = distinct_on(versions, [model.ID], ["gid DESC"])
     return latest.where("street_id IS NOT NULL AND huisnummer IS NOT NULL").drop("gid")
@@ -66,21 +71,19 @@ def _witnesses(numbers: DataFrame) -> DataFrame:
             F.expr("bool_or(known_postcode IS NULL) AS wanted"),
         )
     )
+    house = "struct(huisnummer, postcode)"
 
     def nearest(direction: str) -> dict[str, str]:
-        seen = "IF(postcode IS NOT NULL AND pmod(huisnummer, 2) = {}, struct(huisnummer, postcode), NULL)"
+        seen = f"IF(postcode IS NOT NULL AND pmod(huisnummer, 2) = {{}}, {house}, NULL)"
         return {f"{direction}_even": seen.format(0), f"{direction}_odd": seen.format(1)}
 
-    street, order = _HOUSE[:1], _HOUSE[1:]
+    street, order = ["street_id"], ["huisnummer"]
     below = look_back(slice_by_id(houses, "huisnummer"), street, order, nearest("below"))
     around = look_ahead(below, street, order, nearest("above"))
+    witnesses = f"array({house}, below_even, below_odd, above_even, above_odd)"
     itself = "witness.huisnummer = huisnummer"
     return (
-        around.selectExpr(
-            "*",
-            "explode(array(struct(huisnummer, postcode), below_even, below_odd, above_even, above_odd))"
-            " AS witness",
-        )
+        around.selectExpr("*", f"explode({witnesses}) AS witness")
         .where("witness.postcode IS NOT NULL")
         .selectExpr(
             *_HOUSE,

@@ -32,7 +32,9 @@ class Register:
     def __getitem__(self, name: str) -> DataFrame:
         """All versions in a table."""
         table = self.tables[name]
-        return cleaned(table, REGISTER[name].key) if self.resolve_copies and name in KEYED else table
+        return (
+            cleaned(table, REGISTER[name].key) if self.resolve_copies and name in KEYED else table
+        )
 
     def current(self, name: str, *columns: str) -> DataFrame:
         """The versions in force, withdrawn or not; ``columns`` are SQL expressions to select."""
@@ -41,7 +43,9 @@ class Register:
     def existing(self, name: str, *columns: str) -> DataFrame:
         """The versions in force that have a status and are not withdrawn."""
         spec = REGISTER[name]
-        return keep(current_records(self[name], self.as_of, spec.status, [spec.withdrawn]), *columns)
+        return keep(
+            current_records(self[name], self.as_of, spec.status, [spec.withdrawn]), *columns
+        )
 
 
 def keep(df: DataFrame, *columns: str) -> DataFrame:

@@ -46,7 +46,9 @@ def stemmed_search(requests: DataFrame, derived: Tables) -> DataFrame:
     def stem(word: str) -> Column:
         return F.when(F.expr(f"{word} NOT IN ({quoted(*stop_words)})"), dutch_stem(word))
 
-    return _pairs(translate_tokens(documents(derived), stem), translate_tokens(_queries(requests), stem))
+    return _pairs(
+        translate_tokens(documents(derived), stem), translate_tokens(_queries(requests), stem)
+    )
 
 
 def fuzzy_search(requests: DataFrame, derived: Tables) -> DataFrame:

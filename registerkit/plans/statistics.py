@@ -56,7 +56,9 @@ def growth(rows: DataFrame) -> DataFrame:
     One row per delivery and register table, with its ``new_rows``, and the ``row_count`` and
     ``max_gid`` so far. ``loaded`` tells whether the delivery brought a row to any keyed table.
     """
-    arrived = rows.groupBy("file_id", "table_name").agg(F.expr("struct(count(*) AS rows, max(gid) AS gid) AS sizes"))
+    arrived = rows.groupBy("file_id", "table_name").agg(
+        F.expr("struct(count(*) AS rows, max(gid) AS gid) AS sizes")
+    )
     per_delivery = arrived.groupBy("file_id").agg(
         F.expr("map_from_entries(collect_list(struct(table_name, sizes))) AS brought"),
         F.expr(f"bool_or({IS_KEYED}) AS loaded"),
@@ -80,11 +82,13 @@ def delivery_history(tables: Tables) -> DataFrame:
 
 
 def with_removals(history: DataFrame, removals: DataFrame) -> DataFrame:
-    """Correct :func:`growth` for the rows, by ``table_name`` and ``file_id``, removed on the way."""
+    """Correct :func:`growth` for the rows that each ``file_id`` removed from each table."""
     removed = removals.groupBy("file_id", "table_name").count()
     return history.join(removed, ["file_id", "table_name"], "left").withColumns(
         {
-            "row_count": F.expr(f"row_count + coalesce(count, 0) - coalesce(sum(count) {_SO_FAR}, 0)"),
+            "row_count": F.expr(
+                f"row_count + coalesce(count, 0) - coalesce(sum(count) {_SO_FAR}, 0)"
+            ),
             "dup_count": F.expr(f"IF({IS_KEYED}, coalesce(count, 0), NULL)"),
         }
     )
@@ -105,7 +109,10 @@ def duplicate_report(tables: Tables) -> DataFrame:
     return (
         with_every(repeated, "table_name", KEYED)
         .groupBy("table_name")
-        .agg(F.expr("count(row_count) AS dup_keys"), F.expr("coalesce(sum(row_count), 0) AS dup_count"))
+        .agg(
+            F.expr("count(row_count) AS dup_keys"),
+            F.expr("coalesce(sum(row_count), 0) AS dup_count"),
+        )
     )
 
 
@@ -121,13 +128,14 @@ def repeats_per_delivery(tables: Tables) -> DataFrame:
 
 def approx_distinct_keys(tables: Tables) -> DataFrame:
     """Estimated distinct versions and things so far, by merging one sketch per delivery."""
+    complete = all_present(BUSINESS_KEY)
     sketches = (
         version_keys(tables)
         .selectExpr(
             "table_name",
             "file_id",
-            f"IF({all_present(BUSINESS_KEY)}, xxhash64({', '.join(BUSINESS_KEY)}), NULL) AS version",
-            f"IF({all_present(BUSINESS_KEY)}, {model.ID}, NULL) AS thing",
+            f"IF({complete}, xxhash64({', '.join(BUSINESS_KEY)}), NULL) AS version",
+            f"IF({complete}, {model.ID}, NULL) AS thing",
         )
         .groupBy("table_name", "file_id")
         .agg(

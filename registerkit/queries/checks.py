@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registerkit.plans import checks
+from registerkit.plans import address_checks, checks
 from registerkit.queries.common import AS_OF, derived_at, register_at
 from registerkit.sources.tables import TableFolder
 
@@ -16,7 +16,9 @@ def register_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.rule_violations(TableFolder(spark, data_dir))
 
 
-def multiple_current_versions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def multiple_current_versions(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Things that still have several current versions after de-duplication."""
     return checks.multiple_current_versions(register_at(spark, data_dir, as_of))
 
@@ -38,7 +40,7 @@ def validity_gaps_and_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_address_links(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Why an existing object, or one of its addresses, is missing from the address table."""
-    return checks.dropped_address_links(register_at(spark, data_dir, as_of))
+    return address_checks.dropped_address_links(register_at(spark, data_dir, as_of))
 
 
 def truncated_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,16 +48,18 @@ def truncated_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.truncated_values(TableFolder(spark, data_dir))
 
 
-def dwellings_outside_town(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def dwellings_outside_town(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Dwellings whose point lies outside the town of their address."""
-    return checks.dwellings_outside_town(register_at(spark, data_dir, as_of))
+    return address_checks.dwellings_outside_town(register_at(spark, data_dir, as_of))
 
 
 def town_overrides(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """House numbers with a town of their own, on which the two address tables can disagree."""
-    return checks.town_overrides(register_at(spark, data_dir, as_of))
+    return address_checks.town_overrides(register_at(spark, data_dir, as_of))
 
 
 def postcode_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Per municipality and object type, the addresses that requiring a postcode would lose."""
-    return checks.postcode_coverage(derived_at(spark, data_dir, as_of)["adres"])
+    return address_checks.postcode_coverage(derived_at(spark, data_dir, as_of)["adres"])

@@ -7,9 +7,9 @@ from registerkit.queries.common_sql import (
     CLEANED,
     COMPLETE,
     END,
-    KEY,
     KEYED,
     REGISTER,
+    TAGGED_KEYS,
     VERSIONS,
     containing_towns,
     current,
@@ -18,13 +18,17 @@ from registerkit.queries.common_sql import (
 )
 
 _CLEAN_ROWS = f"""{CLEANED},
-clean_rows AS ({each(KEYED, f"SELECT '{{table}}' AS table_name, gid, {KEY}, {END} FROM clean_{{table}}")})"""
+clean_rows AS ({each(KEYED, f"{TAGGED_KEYS} FROM clean_{{table}}")})"""
 
 _FAULTS = (
     ("all_rows", "key_null", f"NOT {COMPLETE}"),
     ("all_rows", "end_before_begin", f"{END} < {BEGIN}"),
     ("number_rows", "number_null", "huisnummer IS NULL"),
-    ("number_rows", "status_value", "nummeraanduidingstatus NOT IN ('Naamgeving uitgegeven', 'Naamgeving ingetrokken')"),
+    (
+        "number_rows",
+        "status_value",
+        "nummeraanduidingstatus NOT IN ('Naamgeving uitgegeven', 'Naamgeving ingetrokken')",
+    ),
     ("number_rows", "postcode_form", "NOT regexp_full_match(postcode, '[0-9]{4}[A-Z]{2}')"),
 )
 
@@ -40,7 +44,8 @@ REGISTER_RULE_VIOLATIONS = statement(
 MULTIPLE_CURRENT_VERSIONS = statement(
     _CLEAN_ROWS,
     select=f"""
-SELECT table_name, identificatie, count(*) AS version_count, count(*) FILTER ({END} = {AS_OF}) AS ending_now,
+SELECT table_name, identificatie, count(*) AS version_count,
+       count(*) FILTER ({END} = {AS_OF}) AS ending_now,
        min(gid) AS min_gid, max(gid) AS max_gid
 FROM clean_rows WHERE {current(AS_OF)} GROUP BY ALL HAVING version_count > 1""",
 )
@@ -49,7 +54,8 @@ REPEATED_ADDRESSES = statement(
     REGISTER,
     select="""
 SELECT gerelateerdeopenbareruimte, huisnummer, huisletter, huisnummertoevoeging,
-       count(DISTINCT identificatie) AS id_count, min(identificatie) AS first_id, max(identificatie) AS last_id
+       count(DISTINCT identificatie) AS id_count, min(identificatie) AS first_id,
+       max(identificatie) AS last_id
 FROM numbers WHERE gerelateerdeopenbareruimte IS NOT NULL AND huisnummer IS NOT NULL
 GROUP BY ALL HAVING id_count > 1""",
 )
@@ -69,7 +75,8 @@ _FOREIGN_KEYS = (
 
 DANGLING_REFERENCES = " UNION ALL ".join(
     f"""
-SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS missing_id, count(*) AS row_count
+SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS missing_id,
+       count(*) AS row_count
 FROM {table} WHERE {column} IS NOT NULL AND {column} NOT IN ({targets}) GROUP BY {column}"""
     for table, column, targets in _FOREIGN_KEYS
 )
@@ -90,10 +97,12 @@ DROPPED_ADDRESS_LINKS = statement(
     """
 tried AS (
     SELECT links.*, n.gid AS number_gid, gerelateerdeopenbareruimte AS street_id,
-           NOT secondary OR kind = 'VBO' OR typeadresseerbaarobject = if(kind = 'LIG', 'Ligplaats', 'Standplaats') AS fits
+           NOT secondary OR kind = 'VBO'
+             OR typeadresseerbaarobject = if(kind = 'LIG', 'Ligplaats', 'Standplaats') AS fits
     FROM links LEFT JOIN numbers n ON identificatie = number_id)""",
     select="""
-SELECT kind AS typeadresseerbaarobject, object_id AS adresseerbaarobject, number_id AS nummeraanduiding,
+SELECT kind AS typeadresseerbaarobject, object_id AS adresseerbaarobject,
+       number_id AS nummeraanduiding,
        secondary AS nevenadres,
        CASE 0 WHEN count(number_gid) THEN 'no_number' WHEN count(*) FILTER (fits) THEN 'wrong_type'
               WHEN count(s.gid) THEN 'no_street' WHEN count(t.gid) THEN 'no_town'
@@ -138,14 +147,16 @@ placed AS (
     select="""
 SELECT *, (SELECT min(c.town_id) FROM containing c WHERE c.x = p.x AND c.y = p.y) AS found_town_id
 FROM placed p ANTI JOIN containing USING (x, y, town_id)
-WHERE town_id IN (SELECT identificatie FROM towns JOIN centres USING (gid) WHERE table_name = 'woonplaats')""",
+WHERE town_id IN (SELECT identificatie FROM towns JOIN centres USING (gid)
+                  WHERE table_name = 'woonplaats')""",
 )
 
 TOWN_OVERRIDES = statement(
     REGISTER,
     select="""
 SELECT DISTINCT n.identificatie AS nummeraanduiding, t.identificatie AS street_town_id,
-       t.woonplaatsnaam AS street_town, n.gerelateerdewoonplaats AS own_town_id, own.woonplaatsnaam AS own_town,
+       t.woonplaatsnaam AS street_town, n.gerelateerdewoonplaats AS own_town_id,
+       own.woonplaatsnaam AS own_town,
        coalesce(own_town, street_town) AS woonplaatsnaam
 FROM numbers n
 JOIN streets s ON s.identificatie = gerelateerdeopenbareruimte
@@ -157,8 +168,10 @@ WHERE n.gerelateerdewoonplaats <> t.identificatie""",
 POSTCODE_COVERAGE = statement(
     REGISTER,
     select="""
-SELECT provincienaam, gemeentenaam, typeadresseerbaarobject, count(DISTINCT nummeraanduiding) AS number_count,
-       number_count - count(DISTINCT nummeraanduiding) FILTER (postcode IS NOT NULL) AS without_postcode,
+SELECT provincienaam, gemeentenaam, typeadresseerbaarobject,
+       count(DISTINCT nummeraanduiding) AS number_count,
+       number_count - count(DISTINCT nummeraanduiding) FILTER (postcode IS NOT NULL)
+           AS without_postcode,
        without_postcode / number_count AS missing_share
 FROM address_rows GROUP BY provincienaam, gemeentenaam, typeadresseerbaarobject""",
 )

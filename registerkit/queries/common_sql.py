@@ -9,6 +9,7 @@ BRIDGE = "adresseerbaarobjectnevenadres"
 BEGIN, END = "begindatumtijdvakgeldigheid", "einddatumtijdvakgeldigheid"
 KEY = f"identificatie, aanduidingrecordinactief, aanduidingrecordcorrectie, {BEGIN}"
 COMPLETE = "(" + " AND ".join(f"{column} IS NOT NULL" for column in KEY.split(", ")) + ")"
+TAGGED_KEYS = f"SELECT '{{table}}' AS table_name, gid, file_id, {KEY}, {END}"
 AS_OF = "TIMESTAMP '2025-01-01'"
 
 
@@ -38,7 +39,7 @@ def tokens(text: str) -> str:
 
 
 VERSIONS = f"""
-all_rows AS ({each((*KEYED, BRIDGE), f"SELECT '{{table}}' AS table_name, gid, file_id, {KEY}, {END} FROM {{table}}")}),
+all_rows AS ({each((*KEYED, BRIDGE), f"{TAGGED_KEYS} FROM {{table}}")}),
 keyed_rows AS (FROM all_rows WHERE table_name <> '{BRIDGE}'),
 table_names AS (SELECT unnest({[*KEYED, BRIDGE]}) AS table_name),
 loaded AS (SELECT DISTINCT file_id FROM keyed_rows),
@@ -59,44 +60,56 @@ marks AS (
 CLEANED = ", ".join(
     f"""
 clean_{table} AS (
-    FROM {table} a WHERE NOT EXISTS (FROM {table} b WHERE {same_key("a", "b")} AND b.gid > a.gid))"""
+    FROM {table} a WHERE NOT EXISTS (FROM {table} b
+                                     WHERE {same_key("a", "b")} AND b.gid > a.gid))"""
     for table in KEYED
 )
 
 SHAPES = f"""
-outlines AS ({each(("ligstandplaats", "woonplaats"), "SELECT '{table}' AS table_name, gid, geovlak FROM {table}")}),
+outlines AS (
+    SELECT 'ligstandplaats' AS table_name, gid, geovlak FROM ligstandplaats
+    UNION ALL SELECT 'woonplaats', gid, geovlak FROM woonplaats),
 rings AS (
-    SELECT table_name, gid, polygon_no, generate_subscripts(polygon, 1) AS ring_no, unnest(polygon) AS ring
-    FROM (SELECT table_name, gid, generate_subscripts(geovlak, 1) AS polygon_no, unnest(geovlak) AS polygon
+    SELECT table_name, gid, polygon_no, generate_subscripts(polygon, 1) AS ring_no,
+           unnest(polygon) AS ring
+    FROM (SELECT table_name, gid, generate_subscripts(geovlak, 1) AS polygon_no,
+          unnest(geovlak) AS polygon
           FROM outlines)),
 sides AS (
     SELECT * EXCLUDE (a, b, o), a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2,
            ((a.x - o.x) * (b.y - o.y) - (b.x - o.x) * (a.y - o.y)) / 2 AS triangle,
            (o.x + a.x + b.x) / 3 AS middle_x, (o.y + a.y + b.y) / 3 AS middle_y
-    FROM (SELECT * EXCLUDE (ring), ring[1] AS o, unnest(ring[1:-2]) AS a, unnest(ring[2:]) AS b FROM rings)),
+    FROM (SELECT * EXCLUDE (ring), ring[1] AS o, unnest(ring[1:-2]) AS a, unnest(ring[2:]) AS b
+          FROM rings)),
 signed_sides AS (
     SELECT *, if(ring_no = 1, 1, -1)
-              * sign(round(sum(triangle) OVER (PARTITION BY table_name, gid, polygon_no, ring_no), 7)) AS sense
+              * sign(round(sum(triangle) OVER (PARTITION BY table_name, gid, polygon_no, ring_no),
+                  7)) AS sense
     FROM sides),
 centres AS (
     SELECT table_name, gid, sum(sense * triangle) AS area,
-           sum(sense * triangle * middle_x) / area AS x, sum(sense * triangle * middle_y) / area AS y
+           sum(sense * triangle * middle_x) / area AS x,
+           sum(sense * triangle * middle_y) / area AS y
     FROM signed_sides GROUP BY table_name, gid HAVING area > 1e-7)"""
 
 
 def register(at: str = AS_OF, prefix: str = "clean_") -> str:
     """The existing rows at a time, and the addresses made of them; needs CLEANED and SHAPES."""
     return f"""
-numbers AS (FROM {prefix}nummeraanduiding WHERE {current(at)} AND nummeraanduidingstatus <> 'Naamgeving ingetrokken'),
+numbers AS (FROM {prefix}nummeraanduiding
+            WHERE {current(at)} AND nummeraanduidingstatus <> 'Naamgeving ingetrokken'),
 streets AS (FROM {prefix}openbareruimte WHERE {current(at)} AND status <> 'Naamgeving ingetrokken'),
 current_towns AS (FROM {prefix}woonplaats WHERE {current(at)}),
 towns AS (FROM current_towns WHERE status <> 'Woonplaats ingetrokken'),
-dwellings AS (FROM {prefix}verblijfsobject WHERE {current(at)} AND status <> 'Verblijfsobject ingetrokken'),
+dwellings AS (FROM {prefix}verblijfsobject
+              WHERE {current(at)} AND status <> 'Verblijfsobject ingetrokken'),
 objects AS (
-    SELECT 'VBO' AS kind, identificatie AS object_id, hoofdadres, geopunt.x, geopunt.y, geopunt.z FROM dwellings
+    SELECT 'VBO' AS kind, identificatie AS object_id, hoofdadres, geopunt.x, geopunt.y, geopunt.z
+    FROM dwellings
     UNION ALL
     SELECT soort, identificatie, hoofdadres, c.x, c.y, if(c.x IS NULL, NULL, 0)
-    FROM {prefix}ligstandplaats p LEFT JOIN centres c ON c.table_name = 'ligstandplaats' AND c.gid = p.gid
+    FROM {prefix}ligstandplaats p
+    LEFT JOIN centres c ON c.table_name = 'ligstandplaats' AND c.gid = p.gid
     WHERE {current(at)} AND status <> 'Plaats ingetrokken'),
 links AS (
     SELECT kind, object_id, hoofdadres AS number_id, false AS secondary, x, y, z FROM objects
@@ -171,7 +184,8 @@ labels AS (
                   trim(concat(huisletter, ' ', huisnummertoevoeging), ' '), woonplaatsnaam) AS label
     FROM uncut),
 label_tokens AS (
-    SELECT *, unnest({tokens("label")}) AS token, generate_subscripts({tokens("label")}, 1) AS place FROM labels)"""
+    SELECT *, unnest({tokens("label")}) AS token, generate_subscripts({tokens("label")}, 1) AS place
+    FROM labels)"""
 
 # Town borders with the land on their left, cut at every vertex that lies on them.
 STRETCHES = """
@@ -184,23 +198,27 @@ town_sides AS (
 stretches AS (
     SELECT DISTINCT town_id, x AS x1, y AS y1, lead(x) OVER along AS x2, lead(y) OVER along AS y2
     FROM town_sides JOIN (SELECT DISTINCT ax AS x, ay AS y FROM town_sides)
-      ON x BETWEEN least(ax, bx) AND greatest(ax, bx) AND y BETWEEN least(ay, "by") AND greatest(ay, "by")
+      ON x BETWEEN least(ax, bx) AND greatest(ax, bx)
+        AND y BETWEEN least(ay, "by") AND greatest(ay, "by")
      AND (x - ax) * ("by" - ay) = (y - ay) * (bx - ax)
     WINDOW along AS (PARTITION BY town_id, ax, ay, bx, "by" ORDER BY abs(x - ax) + abs(y - ay))
     QUALIFY x2 IS NOT NULL)"""
 
 
 def dissolved(name: str, code: str, label: str) -> str:
-    """Area, perimeter and centre of each union of towns, from the stretches that it has one way only."""
+    """Area, perimeter and centre of each union of towns, from its one-way stretches."""
     return f"""
 {name}_towns AS (
     SELECT DISTINCT struct_pack({code}, {label}) AS area_id, identificatie AS town_id
     FROM gemeente_provincie JOIN gemeente_woonplaats USING (gemeentecode)
     JOIN towns ON identificatie = woonplaatscode),
-{name}_sides AS (SELECT DISTINCT area_id, x1, y1, x2, y2 FROM {name}_towns JOIN stretches USING (town_id)),
+{name}_sides AS (SELECT DISTINCT area_id, x1, y1, x2, y2 FROM {name}_towns
+                 JOIN stretches USING (town_id)),
 {name}_measures AS (
-    SELECT area_id, fsum(x1 * y2 - x2 * y1) / 2 AS area, fsum(sqrt((x2 - x1) ^ 2 + (y2 - y1) ^ 2)) AS perimeter,
-           fsum((x1 + x2) * (x1 * y2 - x2 * y1)) / 6 / area AS x, fsum((y1 + y2) * (x1 * y2 - x2 * y1)) / 6 / area AS y
+    SELECT area_id, fsum(x1 * y2 - x2 * y1) / 2 AS area,
+           fsum(sqrt((x2 - x1) ^ 2 + (y2 - y1) ^ 2)) AS perimeter,
+           fsum((x1 + x2) * (x1 * y2 - x2 * y1)) / 6 / area AS x,
+           fsum((y1 + y2) * (x1 * y2 - x2 * y1)) / 6 / area AS y
     FROM {name}_sides a
     WHERE NOT EXISTS (FROM {name}_sides b WHERE b.area_id = a.area_id
                       AND b.x1 = a.x2 AND b.y1 = a.y2 AND b.x2 = a.x1 AND b.y2 = a.y1)
@@ -225,21 +243,26 @@ containing AS (
     SELECT DISTINCT x, y, identificatie AS town_id
     FROM (SELECT DISTINCT x, y FROM {points})
     JOIN (SELECT *, min(x1) OVER (PARTITION BY gid) AS west, max(x1) OVER (PARTITION BY gid) AS east
-          FROM (FROM sides SEMI JOIN centres USING (table_name, gid) WHERE table_name = 'woonplaats')
+          FROM (FROM sides SEMI JOIN centres USING (table_name, gid)
+                WHERE table_name = 'woonplaats')
           JOIN (SELECT gid, identificatie FROM towns) USING (gid))
       ON y BETWEEN least(y1, y2) AND greatest(y1, y2) AND x BETWEEN west AND east
     GROUP BY x, y, gid, identificatie
-    HAVING bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1) AND x BETWEEN least(x1, x2) AND greatest(x1, x2))
-        OR count(*) FILTER ((y1 > y) <> (y2 > y) AND x < x1 + (y - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1)"""
+    HAVING bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1)
+          AND x BETWEEN least(x1, x2) AND greatest(x1, x2))
+        OR count(*) FILTER ((y1 > y) <> (y2 > y)
+            AND x < x1 + (y - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1)"""
 
 
 _DAY = r"\d{4}-\d\d-\d\d"
+_TIME = r"([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
 _NUMBER = "IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
 
 
 def _is_point(value: str) -> str:
     return f"""coalesce(json_type({value}, '$.x') {_NUMBER} AND json_type({value}, '$.y') {_NUMBER}
-        AND (coalesce(json_type({value}, '$.z'), 'NULL') = 'NULL' OR json_type({value}, '$.z') {_NUMBER}), false)"""
+        AND (coalesce(json_type({value}, '$.z'), 'NULL') = 'NULL'
+            OR json_type({value}, '$.z') {_NUMBER}), false)"""
 
 
 def _fits(column: str, kind: str) -> str:
@@ -254,7 +277,7 @@ def _fits(column: str, kind: str) -> str:
         "BOOLEAN": f"{json_type} = 'BOOLEAN'",
         "VARCHAR": f"{json_type} = 'VARCHAR'",
         "DATE": f"regexp_full_match({text}, '{_DAY}') AND {casts}",
-        "TIMESTAMP": rf"regexp_full_match({text}, '{_DAY}T([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?') AND {casts}",
+        "TIMESTAMP": f"regexp_full_match({text}, '{_DAY}T{_TIME}') AND {casts}",
         "point": _is_point(f"json_extract(doc, '$.{column}')"),
         "outline": f"{arrays} AND len([1 FOR v IN {vertices} IF NOT {_is_point('v')}]) = 0",
     }[kind]
@@ -266,9 +289,9 @@ def _all_fit(columns: str) -> str:
 
 
 _OWN_COLUMNS = {
-    "nummeraanduiding": """officieel BOOLEAN, inonderzoek BOOLEAN, documentnummer VARCHAR, documentdatum DATE,
-        huisnummer INTEGER, huisletter VARCHAR, huisnummertoevoeging VARCHAR, postcode VARCHAR,
-        nummeraanduidingstatus VARCHAR, typeadresseerbaarobject VARCHAR,
+    "nummeraanduiding": """officieel BOOLEAN, inonderzoek BOOLEAN, documentnummer VARCHAR,
+        documentdatum DATE, huisnummer INTEGER, huisletter VARCHAR, huisnummertoevoeging VARCHAR,
+        postcode VARCHAR, nummeraanduidingstatus VARCHAR, typeadresseerbaarobject VARCHAR,
         gerelateerdeopenbareruimte BIGINT, gerelateerdewoonplaats BIGINT""",
     "verblijfsobject": "hoofdadres BIGINT, status VARCHAR, geopunt point",
     "ligstandplaats": "soort VARCHAR, hoofdadres BIGINT, status VARCHAR, geovlak outline",
@@ -279,16 +302,20 @@ _OWN_COLUMNS = {
 _VERSION_COLUMNS = f"""identificatie BIGINT, aanduidingrecordinactief BOOLEAN,
     aanduidingrecordcorrectie INTEGER, {BEGIN} TIMESTAMP, {END} TIMESTAMP"""
 _VERSION_VALUES = ", ".join(
-    "try_cast(doc ->> '$.{0}' AS {1}) AS {0}".format(*column.split()) for column in _VERSION_COLUMNS.split(",")
+    "try_cast(doc ->> '$.{0}' AS {1}) AS {0}".format(*column.split())
+    for column in _VERSION_COLUMNS.split(",")
+)
+_OWN_COLUMNS_FIT = " ".join(
+    f"WHEN '{table}' THEN {_all_fit(columns)}" for table, columns in _OWN_COLUMNS.items()
 )
-_OWN_COLUMNS_FIT = " ".join(f"WHEN '{table}' THEN {_all_fit(columns)}" for table, columns in _OWN_COLUMNS.items())
 
 RECORDS = f"""
 records AS (
     SELECT *, {_VERSION_VALUES},
            CASE WHEN table_name NOT IN {(*KEYED, BRIDGE)} THEN 'unknown_table'
                 WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
-                WHEN NOT ({_all_fit(_VERSION_COLUMNS)} AND CASE table_name {_OWN_COLUMNS_FIT} END) THEN 'bad_value'
+                WHEN NOT ({_all_fit(_VERSION_COLUMNS)} AND CASE table_name {_OWN_COLUMNS_FIT} END)
+                  THEN 'bad_value'
                 WHEN (doc ->> '$.identificatie') IS NULL THEN 'no_id' END AS reason
     FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc FROM delta_record)),
 readable AS (FROM records WHERE reason IS NULL)"""
@@ -307,7 +334,8 @@ appended AS (
 NEXT_DELIVERY = f"""{VERSIONS}, {RECORDS},
 next_delivery AS (
     SELECT delivery FROM (
-        SELECT file_id AS delivery FROM file_ledger WHERE file_status IN ('Registered', 'Downloaded')
+        SELECT file_id AS delivery FROM file_ledger
+        WHERE file_status IN ('Registered', 'Downloaded')
         ORDER BY modify_dt, downloaded_name, file_id LIMIT 1)
     WHERE delivery IN (SELECT file_id FROM delta_record)),
 {marks("next_delivery")},
@@ -316,7 +344,8 @@ grown AS (FROM all_rows UNION ALL SELECT table_name, gid, file_id, {KEY}, {END}
 displaced AS (
     FROM grown a JOIN marks USING (table_name)
     WHERE table_name <> '{BRIDGE}' AND EXISTS (
-        FROM grown b WHERE b.table_name = a.table_name AND {same_key("a", "b")} AND b.gid > greatest(a.gid, mark)))"""
+        FROM grown b WHERE b.table_name = a.table_name AND {same_key("a", "b")}
+          AND b.gid > greatest(a.gid, mark)))"""
 
 # The ledger after each statement, replayed one at a time.
 LEDGER_REPLAY = """
@@ -324,12 +353,15 @@ statements AS (
     SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY change_id) AS step
     FROM ledger_change WHERE change_kind IN ('update', 'delete')),
 replay AS (
-    SELECT *, 0::BIGINT AS step, NULL::BIGINT AS change_id, 'I' AS operation, NULL::VARCHAR AS reason,
+    SELECT *, 0::BIGINT AS step, NULL::BIGINT AS change_id, 'I' AS operation,
+           NULL::VARCHAR AS reason,
            NULL::VARCHAR AS previous_status
     FROM file_ledger
     UNION ALL
-    SELECT file_id, file_type, if(applies, new_status, file_status), update_url, if(applies, issued_at, modify_dt),
-           if(applies, new_name, downloaded_name), if(applies, new_log, log_file_name), step + 1, next_change,
+    SELECT file_id, file_type, if(applies, new_status, file_status), update_url,
+           if(applies, issued_at, modify_dt),
+           if(applies, new_name, downloaded_name), if(applies, new_log, log_file_name), step + 1,
+           next_change,
            CASE WHEN deletes THEN 'D' WHEN applies THEN 'U' END, refusal, file_status
     FROM (
         SELECT r.*, s.change_id AS next_change, s.issued_at, s.change_kind = 'delete' AS deletes,
@@ -337,10 +369,13 @@ replay AS (
                if(new_status = 'Downloaded', s.downloaded_name, r.downloaded_name) AS new_name,
                if(new_status IN ('Updated', 'Error'), s.log_file_name, r.log_file_name) AS new_log,
                CASE WHEN deletes THEN NULL
-                    WHEN coalesce(new_status, '') NOT IN ('Registered', 'Downloaded', 'Updated', 'Error', 'Archived')
+                    WHEN coalesce(new_status, '') NOT IN ('Registered', 'Downloaded', 'Updated',
+                        'Error', 'Archived')
                         THEN 'bad_status'
-                    WHEN new_status IN ('Downloaded', 'Updated') AND new_name IS NULL THEN 'no_downloaded_name'
-                    WHEN new_status = 'Updated' AND new_log IS NULL THEN 'no_log_file_name' END AS refusal,
+                    WHEN new_status IN ('Downloaded', 'Updated') AND new_name IS NULL
+                      THEN 'no_downloaded_name'
+                    WHEN new_status = 'Updated' AND new_log IS NULL
+                      THEN 'no_log_file_name' END AS refusal,
                NOT deletes AND refusal IS NULL AND (
                    new_status <> r.file_status OR new_name IS DISTINCT FROM r.downloaded_name
                    OR new_log IS DISTINCT FROM r.log_file_name) AS applies
@@ -349,7 +384,8 @@ replay AS (
 final_ledger AS (
     SELECT file_id, file_type, file_status, update_url, modify_dt, downloaded_name, log_file_name,
            count(*) FILTER (operation = 'U') OVER (PARTITION BY file_id) AS update_count
-    FROM replay QUALIFY step = max(step) OVER (PARTITION BY file_id) AND operation IS DISTINCT FROM 'D')"""
+    FROM replay QUALIFY step = max(step) OVER (PARTITION BY file_id)
+      AND operation IS DISTINCT FROM 'D')"""
 
 
 def requests(kind: str) -> str:
@@ -359,4 +395,6 @@ def requests(kind: str) -> str:
 
 def same_postcode(a: str, b: str) -> str:
     """Whether two rows have the same postcode, whatever its case and spacing."""
-    return f"nullif(upper(replace({a}.postcode, ' ', '')), '') = upper(replace({b}.postcode, ' ', ''))"
+    return (
+        f"nullif(upper(replace({a}.postcode, ' ', '')), '') = upper(replace({b}.postcode, ' ', ''))"
+    )

@@ -17,11 +17,19 @@ from registerkit.plans import boundaries, gazetteers
 from registerkit.plans.derived import number_rows
 from registerkit.plans.register import Register, stacked
 from registerkit.plans.search import labels
-from registerkit.queries.common import AS_OF, REGISTER_AND_AREAS, derived_at, register_at, working_store
+from registerkit.queries.common import (
+    AS_OF,
+    REGISTER_AND_AREAS,
+    derived_at,
+    register_at,
+    working_store,
+)
 from registerkit.sources.tables import TableFolder
 
 
-def refresh_derived_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def refresh_derived_tables(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Rebuild all ten derived tables and describe what was published."""
     store = working_store(spark, data_dir, REGISTER_AND_AREAS)
     names = list(refresh.refresh_all(store, as_of))
@@ -31,7 +39,9 @@ def refresh_derived_tables(spark: SparkSession, data_dir: str, as_of: datetime =
     )
 
 
-def refresh_selected_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def refresh_selected_tables(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Refresh all tables but the addresses, then two by name; return the registry's history."""
     store = working_store(spark, data_dir, REGISTER_AND_AREAS)
     refresh.register_tables(store, manual=["adres"])
@@ -74,9 +84,13 @@ def geo_postcode4(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return _with_coordinates(_published(spark, data_dir, "geo_postcode4", as_of))
 
 
-def geo_postcode4_per_prefix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def geo_postcode4_per_prefix(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """One point for each postcode area of each town."""
-    areas = gazetteers.geo_postcode4(derived_at(spark, data_dir, as_of)["geo_postcode6"], per_prefix=True)
+    areas = gazetteers.geo_postcode4(
+        derived_at(spark, data_dir, as_of)["geo_postcode6"], per_prefix=True
+    )
     numbered, _ = number_rows(areas, [*gazetteers.TOWN, "postcode"])
     return _with_coordinates(numbered)
 
@@ -103,12 +117,16 @@ def geo_provinces(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 def current_house_numbers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The house-number rows in force at a time, with or without a postcode, repeats included."""
-    return Register(TableFolder(spark, data_dir), as_of, resolve_copies=False).existing(model.NUMBERS)
+    return (
+        Register(TableFolder(spark, data_dir), as_of, resolve_copies=False).existing(model.NUMBERS)
+    )
 
 
 def address_links(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every existing object with its point and each number that it claims, resolvable or not."""
-    return _with_coordinates(address_plans.address_links(register_at(spark, data_dir, as_of)), "xyz")
+    return _with_coordinates(
+        address_plans.address_links(register_at(spark, data_dir, as_of)), "xyz"
+    )
 
 
 def address_search_labels(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -129,7 +147,9 @@ def outline_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     z = F.when(F.col("table_name") == model.PLOTS, geometry.force_dims("centre", 3)["z"])
-    return measured.select("table_name", "gid", "area", "centre.x", "centre.y", z.alias("z"), "box.*")
+    return measured.select(
+        "table_name", "gid", "area", "centre.x", "centre.y", z.alias("z"), "box.*"
+    )
 
 
 def town_borders(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -137,8 +157,10 @@ def town_borders(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return boundaries.town_borders(register_at(spark, data_dir, as_of))
 
 
-def contiguous_town_groups(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each municipality's towns in groups that hang together, to find detached or misplaced ones."""
+def contiguous_town_groups(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Each municipality's towns in groups that hang together, to find the detached ones."""
     return boundaries.contiguous_town_groups(register_at(spark, data_dir, as_of))
 
 

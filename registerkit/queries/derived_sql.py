@@ -22,7 +22,8 @@ def _postcode_areas(keys: str) -> str:
     return f"""(
     SELECT provincie, gemeente, woonplaats, prefix AS postcode, x, y
     FROM (SELECT *, postcode[:4] AS prefix FROM postcode_rows)
-    QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY x IS NULL, straatnaam, prefix, x, y) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY {keys}
+                               ORDER BY x IS NULL, straatnaam, prefix, x, y) = 1)"""
 
 
 _TOWN = "provincie, gemeente, woonplaats"
@@ -31,15 +32,23 @@ ADDRESSES = statement(REGISTER, select=_numbered("address_rows"))
 GEO_ADDRESSES = statement(REGISTER, GAZETTEERS, select=_numbered("geo_rows"))
 GEO_POSTCODE6 = statement(REGISTER, GAZETTEERS, select=_numbered("postcode_rows"))
 GEO_POSTCODE4 = statement(REGISTER, GAZETTEERS, select=_numbered(_postcode_areas(_TOWN)))
-GEO_POSTCODE4_PER_PREFIX = statement(REGISTER, GAZETTEERS, select=_numbered(_postcode_areas(f"{_TOWN}, prefix")))
+GEO_POSTCODE4_PER_PREFIX = statement(
+    REGISTER, GAZETTEERS, select=_numbered(_postcode_areas(f"{_TOWN}, prefix"))
+)
 GEO_STREETS = statement(REGISTER, GAZETTEERS, select=_numbered("street_rows"))
 GEO_TOWNS = statement(REGISTER, GAZETTEERS, select=_numbered("town_rows"))
 GEO_MUNICIPALITIES = statement(REGISTER, AREAS, select=_numbered("municipality_rows"))
-GEO_PROVINCES = statement(REGISTER, AREAS, select=_numbered("(SELECT provincienaam AS provincie, x, y FROM provinces)"))
+GEO_PROVINCES = statement(
+    REGISTER, AREAS, select=_numbered("(SELECT provincienaam AS provincie, x, y FROM provinces)")
+)
 
 # The dissolved outlines without their numbers of pieces and holes.
-MUNICIPALITY_MEASURES = statement(REGISTER, AREAS, select=_numbered("(SELECT * EXCLUDE (x, y) FROM municipalities)"))
-PROVINCE_MEASURES = statement(REGISTER, AREAS, select=_numbered("(SELECT * EXCLUDE (x, y) FROM provinces)"))
+MUNICIPALITY_MEASURES = statement(
+    REGISTER, AREAS, select=_numbered("(SELECT * EXCLUDE (x, y) FROM municipalities)")
+)
+PROVINCE_MEASURES = statement(
+    REGISTER, AREAS, select=_numbered("(SELECT * EXCLUDE (x, y) FROM provinces)")
+)
 
 _DERIVED_TABLES = {
     "gemeente": "municipalities",
@@ -66,12 +75,14 @@ REFRESH_DERIVED_TABLES = statement(
 )
 
 CURRENT_HOUSE_NUMBERS = f"""
-SELECT * FROM nummeraanduiding WHERE {current(AS_OF)} AND nummeraanduidingstatus <> 'Naamgeving ingetrokken'"""
+SELECT * FROM nummeraanduiding
+WHERE {current(AS_OF)} AND nummeraanduidingstatus <> 'Naamgeving ingetrokken'"""
 
 ADDRESS_LINKS = statement(
     REGISTER,
     select="""
-SELECT kind AS typeadresseerbaarobject, object_id AS adresseerbaarobject, number_id AS nummeraanduiding,
+SELECT kind AS typeadresseerbaarobject, object_id AS adresseerbaarobject,
+       number_id AS nummeraanduiding,
        secondary AS nevenadres, x, y, z
 FROM links""",
 )
@@ -80,7 +91,8 @@ ADDRESS_SEARCH_LABELS = statement(
     REGISTER,
     LABELS,
     select="""
-SELECT nummeraanduiding, label, string_agg(token || ':' || places, ' ' ORDER BY token) AS search_tokens
+SELECT nummeraanduiding, label,
+       string_agg(token || ':' || places, ' ' ORDER BY token) AS search_tokens
 FROM labels LEFT JOIN (
     SELECT nummeraanduiding, label, token, string_agg(place::VARCHAR, ',' ORDER BY place) AS places
     FROM label_tokens GROUP BY ALL) USING (nummeraanduiding, label)
@@ -91,11 +103,14 @@ OUTLINE_CENTROIDS = statement(
     SHAPES,
     select="""
 SELECT table_name, gid, if(geovlak IS NULL, NULL, coalesce(area, 0)) AS area, x, y,
-       if(table_name = 'ligstandplaats' AND x IS NOT NULL, 0::DOUBLE, NULL) AS z, min_x, min_y, max_x, max_y
+       if(table_name = 'ligstandplaats' AND x IS NOT NULL, 0::DOUBLE, NULL) AS z, min_x, min_y,
+       max_x, max_y
 FROM outlines
 LEFT JOIN centres USING (table_name, gid)
-LEFT JOIN (SELECT table_name, gid, min(v.x) AS min_x, min(v.y) AS min_y, max(v.x) AS max_x, max(v.y) AS max_y
-           FROM (SELECT table_name, gid, unnest(ring) AS v FROM rings) GROUP BY ALL) USING (table_name, gid)""",
+LEFT JOIN (SELECT table_name, gid, min(v.x) AS min_x, min(v.y) AS min_y, max(v.x) AS max_x,
+           max(v.y) AS max_y
+           FROM (SELECT table_name, gid, unnest(ring) AS v FROM rings)
+           GROUP BY ALL) USING (table_name, gid)""",
 )
 
 _BORDERS = f"""{REGISTER}, {STRETCHES},
@@ -119,6 +134,9 @@ walks AS (
     SELECT gemeentecode, town_id, town_id AS reached FROM members
     UNION
     SELECT w.gemeentecode, w.town_id, town_b
-    FROM walks w JOIN steps ON town_a = reached JOIN members m ON m.gemeentecode = w.gemeentecode AND m.town_id = town_b)""",
-    select="SELECT gemeentecode, town_id, min(reached) AS group_id, count(*) AS group_size FROM walks GROUP BY ALL",
+    FROM walks w JOIN steps ON town_a = reached
+    JOIN members m ON m.gemeentecode = w.gemeentecode AND m.town_id = town_b)""",
+    select="""
+SELECT gemeentecode, town_id, min(reached) AS group_id, count(*) AS group_size
+FROM walks GROUP BY ALL""",
 )

@@ -44,7 +44,7 @@ def delivery_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the store as if each delivery had been de-duplicated, and give every step's counts."""
+    """Rebuild the store as if each delivery had been de-duplicated; give each step's counts."""
     store = working_store(spark, data_dir, REGISTER)
     deduplicate.replay_deliveries(store)
     return stored_statistics(store)
@@ -58,14 +58,18 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the keys that would lose rows to the latest delivery, and their winners."""
     tables = TableFolder(spark, data_dir)
-    keys = dedup.duplicate_keys(version_keys(tables), TAGGED_KEY, per_table(statistics.latest_marks(tables)))
+    keys = dedup.duplicate_keys(
+        version_keys(tables), TAGGED_KEY, per_table(statistics.latest_marks(tables))
+    )
     return keys.select("table_name", "winner_gid", *BUSINESS_KEY, "new_rows", "old_rows")
 
 
 def batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the latest delivery repeats within itself, which is a fault of its supplier."""
     tables = TableFolder(spark, data_dir)
-    return dedup.batch_duplicates(version_keys(tables), TAGGED_KEY, per_table(statistics.latest_marks(tables)))
+    return dedup.batch_duplicates(
+        version_keys(tables), TAGGED_KEY, per_table(statistics.latest_marks(tables))
+    )
 
 
 def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +84,9 @@ def duplicate_payload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.duplicate_payload_changes(TableFolder(spark, data_dir))
 
 
-def duplicate_address_inflation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def duplicate_address_inflation(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Per municipality, the address rows with and without the duplicates."""
     return address_inflation(register_at(spark, data_dir, as_of))
 

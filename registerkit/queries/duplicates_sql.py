@@ -23,13 +23,15 @@ DISPLACED_BY_LATEST_DELIVERY = statement(
 SELECT delivery AS file_id, table_name, gid, {KEY}
 FROM keyed_rows a JOIN marks USING (table_name)
 WHERE EXISTS (FROM keyed_rows b
-              WHERE b.table_name = a.table_name AND {same_key("a", "b")} AND b.gid > greatest(a.gid, mark))""",
+              WHERE b.table_name = a.table_name AND {same_key("a", "b")}
+                AND b.gid > greatest(a.gid, mark))""",
 )
 
 DEDUPLICATE_FULL_REGISTER = statement(
     VERSIONS,
     select=f"""
-SELECT table_name, gid, file_id, {KEY}, {END}, if({COMPLETE}, count(*) OVER copies - 1, 0) AS removed_copies
+SELECT table_name, gid, file_id, {KEY}, {END},
+       if({COMPLETE}, count(*) OVER copies - 1, 0) AS removed_copies
 FROM keyed_rows WINDOW copies AS (PARTITION BY table_name, {KEY})
 QUALIFY NOT {COMPLETE} OR gid = max(gid) OVER copies""",
 )
@@ -56,7 +58,8 @@ lives AS (
 SELECT file_id, s.table_name, count(gid) AS row_count, coalesce(max(gid), 0) AS max_gid,
        if(s.table_name = '{BRIDGE}', NULL, count(*) FILTER (removed_in = file_id)) AS dup_count
 FROM (FROM loaded, table_names) s
-LEFT JOIN lives l ON l.table_name = s.table_name AND file_id BETWEEN added_in AND coalesce(removed_in, file_id)
+LEFT JOIN lives l ON l.table_name = s.table_name
+  AND file_id BETWEEN added_in AND coalesce(removed_in, file_id)
 GROUP BY file_id, s.table_name""",
 )
 
@@ -65,7 +68,8 @@ DUPLICATE_REPORT = statement(
     select=f"""
 SELECT table_name, count(copies) AS dup_keys, coalesce(sum(copies), 0)::BIGINT AS dup_count
 FROM table_names
-LEFT JOIN (SELECT table_name, count(*) AS copies FROM keyed_rows GROUP BY table_name, {KEY} HAVING copies > 1)
+LEFT JOIN (SELECT table_name, count(*) AS copies FROM keyed_rows GROUP BY table_name, {KEY}
+           HAVING copies > 1)
 USING (table_name)
 WHERE table_name <> '{BRIDGE}' GROUP BY table_name""",
 )
@@ -83,9 +87,13 @@ SELECT table_name, winner_gid, {KEY}, new_rows, old_rows
 FROM key_counts WHERE new_rows >= 2 OR (new_rows >= 1 AND old_rows >= 1)""",
 )
 
-BATCH_DUPLICATES = statement(_KEY_COUNTS, select="SELECT * EXCLUDE (old_rows) FROM key_counts WHERE new_rows >= 2")
+BATCH_DUPLICATES = statement(
+    _KEY_COUNTS, select="SELECT * EXCLUDE (old_rows) FROM key_counts WHERE new_rows >= 2"
+)
 
-CROSS_BATCH_DUPLICATES = statement(_KEY_COUNTS, select="FROM key_counts WHERE new_rows >= 1 AND old_rows >= 1")
+CROSS_BATCH_DUPLICATES = statement(
+    _KEY_COUNTS, select="FROM key_counts WHERE new_rows >= 1 AND old_rows >= 1"
+)
 
 _PAYLOADS = {
     "nummeraanduiding": """officieel inonderzoek documentnummer documentdatum huisnummer huisletter
@@ -99,15 +107,20 @@ _PAYLOADS = {
 
 
 def _payload_changes(table: str, columns: list[str]) -> str:
-    changed = ", ".join(f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in columns)
+    changed = ", ".join(
+        f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in columns
+    )
     return f"""
-SELECT '{table}' AS table_name, a.gid, a.identificatie, b.gid AS winner_gid, concat_ws(',', {changed}) AS changed_columns
+SELECT '{table}' AS table_name, a.gid, a.identificatie, b.gid AS winner_gid,
+       concat_ws(',', {changed}) AS changed_columns
 FROM {table} a JOIN clean_{table} b ON {same_key("a", "b")} AND a.gid < b.gid"""
 
 
 DUPLICATE_PAYLOAD_CHANGES = statement(
     CLEANED,
-    select=" UNION ALL ".join(_payload_changes(table, [END, *names.split()]) for table, names in _PAYLOADS.items()),
+    select=" UNION ALL ".join(
+        _payload_changes(table, [END, *names.split()]) for table, names in _PAYLOADS.items()
+    ),
 )
 
 DUPLICATE_ADDRESS_INFLATION = statement(
@@ -117,7 +130,8 @@ DUPLICATE_ADDRESS_INFLATION = statement(
 SELECT gemeentenaam, count(*) FILTER (raw) AS raw_rows, count(*) FILTER (NOT raw) AS clean_rows,
        count(DISTINCT nummeraanduiding) FILTER (raw) AS raw_numbers,
        count(DISTINCT nummeraanduiding) FILTER (NOT raw) AS clean_numbers
-FROM (SELECT *, true AS raw FROM {addresses_at(AS_OF, prefix="")} UNION ALL SELECT *, false FROM {addresses_at(AS_OF)})
+FROM (SELECT *, true AS raw FROM {addresses_at(AS_OF, prefix="")} UNION ALL SELECT *, false
+      FROM {addresses_at(AS_OF)})
 GROUP BY gemeentenaam""",
 )
 
@@ -126,7 +140,8 @@ EXACT_DISTINCT_KEYS = statement(
     VERSIONS,
     select=f"""
 SELECT s.table_name, s.file_id, count(gid) AS row_count,
-       count(DISTINCT ({KEY})) FILTER (gid IS NOT NULL) AS keys, count(DISTINCT identificatie) AS ids
+       count(DISTINCT ({KEY})) FILTER (gid IS NOT NULL) AS keys,
+       count(DISTINCT identificatie) AS ids
 FROM (SELECT DISTINCT table_name, file_id FROM keyed_rows) s
 LEFT JOIN keyed_rows r ON r.table_name = s.table_name AND r.file_id <= s.file_id AND {COMPLETE}
 GROUP BY s.table_name, s.file_id""",
@@ -135,6 +150,8 @@ GROUP BY s.table_name, s.file_id""",
 DELIVERY_LAGS = statement(
     VERSIONS,
     select="""
-SELECT table_name, file_id, list((modify_dt AT TIME ZONE 'UTC')::DATE - begindatumtijdvakgeldigheid::DATE) AS lags
-FROM keyed_rows JOIN file_ledger USING (file_id) WHERE begindatumtijdvakgeldigheid IS NOT NULL GROUP BY ALL""",
+SELECT table_name, file_id,
+       list((modify_dt AT TIME ZONE 'UTC')::DATE - begindatumtijdvakgeldigheid::DATE) AS lags
+FROM keyed_rows JOIN file_ledger USING (file_id) WHERE begindatumtijdvakgeldigheid IS NOT NULL
+GROUP BY ALL""",
 )

@@ -33,7 +33,9 @@ def address_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.address_name_history(TableFolder(spark, data_dir))
 
 
-def restated_number_counts(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_BEFORE) -> DataFrame:
+def restated_number_counts(
+    spark: SparkSession, data_dir: str, as_of: datetime = YEAR_BEFORE
+) -> DataFrame:
     """How late and corrected rows in each delivery rewrote a past stock of house numbers."""
     counts = history.restated_counts(TableFolder(spark, data_dir), NUMBERS, as_of)
     return counts.withColumnRenamed("stock", "number_count")

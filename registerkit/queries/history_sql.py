@@ -21,8 +21,10 @@ def _spellings(at: str) -> str:
     return f"""(
     SELECT adresseerbaarobject, nummeraanduiding, nevenadres, min(postcode) AS postcode,
            min(openbareruimtenaam) AS street,
-           list_sort(list(DISTINCT json_array(openbareruimtenaam, huisnummer, huisletter, huisnummertoevoeging,
-                                              postcode, woonplaatsnaam, gemeentenaam, provincienaam)::VARCHAR)) AS content
+           list_sort(list(DISTINCT json_array(openbareruimtenaam, huisnummer, huisletter,
+               huisnummertoevoeging,
+                                              postcode, woonplaatsnaam, gemeentenaam,
+                                              provincienaam)::VARCHAR)) AS content
     FROM {addresses_at(at)} GROUP BY ALL)"""
 
 
@@ -31,8 +33,10 @@ ADDRESS_CHANGES = statement(
     SHAPES,
     select=f"""
 SELECT adresseerbaarobject, nummeraanduiding, nevenadres,
-       CASE WHEN a.content IS NULL THEN 'I' WHEN b.content IS NULL THEN 'D' ELSE 'U' END AS operation,
-       a.postcode AS old_postcode, b.postcode AS new_postcode, a.street AS old_street, b.street AS new_street
+       CASE WHEN a.content IS NULL THEN 'I' WHEN b.content IS NULL
+         THEN 'D' ELSE 'U' END AS operation,
+       a.postcode AS old_postcode, b.postcode AS new_postcode, a.street AS old_street,
+       b.street AS new_street
 FROM {_spellings(_YEAR_BEFORE)} a
 FULL JOIN {_spellings(AS_OF)} b USING (adresseerbaarobject, nummeraanduiding, nevenadres)
 WHERE a.content IS DISTINCT FROM b.content""",
@@ -45,7 +49,8 @@ ADDRESS_STOCK_BY_MONTH = statement(
     SHAPES,
     select=" UNION ALL ".join(
         f"""
-SELECT DATE '{day}' AS as_of, provincienaam, gemeentenaam, count(DISTINCT nummeraanduiding) AS number_count,
+SELECT DATE '{day}' AS as_of, provincienaam, gemeentenaam,
+       count(DISTINCT nummeraanduiding) AS number_count,
        count(DISTINCT adresseerbaarobject) AS object_count
 FROM {addresses_at(f"TIMESTAMP '{day}'")} GROUP BY provincienaam, gemeentenaam"""
         for day in _MONTHS
@@ -55,11 +60,16 @@ FROM {addresses_at(f"TIMESTAMP '{day}'")} GROUP BY provincienaam, gemeentenaam""
 ADDRESS_NAME_HISTORY = statement(
     CLEANED,
     select=f"""
-SELECT n.gid AS number_gid, s.gid AS street_gid, n.identificatie AS nummeraanduiding, openbareruimtenaam,
-       huisnummer, postcode, greatest(n.{BEGIN}, s.{BEGIN}) AS valid_from, least(n.{END}, s.{END}) AS valid_to
-FROM clean_nummeraanduiding n JOIN clean_openbareruimte s ON s.identificatie = gerelateerdeopenbareruimte
-WHERE NOT n.aanduidingrecordinactief AND n.{BEGIN} IS NOT NULL AND nummeraanduidingstatus <> 'Naamgeving ingetrokken'
-  AND NOT s.aanduidingrecordinactief AND s.{BEGIN} IS NOT NULL AND status <> 'Naamgeving ingetrokken'
+SELECT n.gid AS number_gid, s.gid AS street_gid, n.identificatie AS nummeraanduiding,
+       openbareruimtenaam,
+       huisnummer, postcode, greatest(n.{BEGIN}, s.{BEGIN}) AS valid_from,
+       least(n.{END}, s.{END}) AS valid_to
+FROM clean_nummeraanduiding n
+JOIN clean_openbareruimte s ON s.identificatie = gerelateerdeopenbareruimte
+WHERE NOT n.aanduidingrecordinactief AND n.{BEGIN} IS NOT NULL
+  AND nummeraanduidingstatus <> 'Naamgeving ingetrokken'
+  AND NOT s.aanduidingrecordinactief AND s.{BEGIN} IS NOT NULL
+  AND status <> 'Naamgeving ingetrokken'
   AND coalesce(valid_from < valid_to, true)""",
 )
 
@@ -71,7 +81,8 @@ known AS (
     QUALIFY NOT {COMPLETE} OR gid = max(gid) OVER (PARTITION BY delivery, {KEY})),
 stocks AS (
     SELECT delivery, coalesce(list(DISTINCT identificatie) FILTER (
-        {current(_YEAR_BEFORE)} AND nummeraanduidingstatus <> 'Naamgeving ingetrokken'), []) AS stock
+        {current(_YEAR_BEFORE)} AND nummeraanduidingstatus <> 'Naamgeving ingetrokken'),
+        []) AS stock
     FROM known GROUP BY delivery)""",
     select="""
 SELECT delivery AS file_id, len(stock) AS number_count,
@@ -86,8 +97,10 @@ OBJECT_LINEAGE = statement(
 main AS (
     SELECT identificatie, hoofdadres AS number FROM clean_verblijfsobject
     UNION SELECT identificatie, hoofdadres FROM clean_ligstandplaats),
-held AS (FROM main UNION SELECT identificatie, nevenadres FROM {BRIDGE} SEMI JOIN main USING (identificatie)),
-linked AS (SELECT DISTINCT a.identificatie AS here, b.identificatie AS there FROM held a JOIN held b USING (number)),
+held AS (FROM main UNION SELECT identificatie, nevenadres FROM {BRIDGE}
+         SEMI JOIN main USING (identificatie)),
+linked AS (SELECT DISTINCT a.identificatie AS here, b.identificatie AS there FROM held a
+           JOIN held b USING (number)),
 spread AS (
     SELECT DISTINCT identificatie, identificatie AS origin FROM main
     WHERE identificatie NOT IN (SELECT here FROM linked WHERE there < here)

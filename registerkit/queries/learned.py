@@ -16,7 +16,9 @@ from registerkit.queries.common import AS_OF, derived_at, register_at
 from registerkit.sources.tables import TableFolder
 
 
-def infer_missing_postcodes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def infer_missing_postcodes(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Propose a postcode for each number without a proper one, and for a tenth of the others."""
     numbers = (
         latest_numbers(register_at(spark, data_dir, as_of))
@@ -27,7 +29,9 @@ def infer_missing_postcodes(spark: SparkSession, data_dir: str, as_of: datetime
     return infer_postcodes(numbers).select(ID, "held_out", "postcode", "predicted_postcode")
 
 
-def match_addresses_learned(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def match_addresses_learned(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Pick the address that each free-text request means, learning from most confirmed ones."""
     requests = TableFolder(spark, data_dir)[REQUESTS]
     texts = requests_of_kind(requests, "text", "query_text", "confirmed_number")

@@ -54,7 +54,9 @@ def refused_ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the statements that would break a rule, with the reason, and apply nothing."""
     store = working_store(spark, data_dir, [LEDGER])
     jobs.quarantine_changes(store, _changes(spark, data_dir))
-    return store[jobs.DRY_RUN_REFUSALS].select("change_id", "file_id", "change_kind", "file_status", "reason")
+    return store[jobs.DRY_RUN_REFUSALS].select(
+        "change_id", "file_id", "change_kind", "file_status", "reason"
+    )
 
 
 def ledger_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +72,15 @@ def ledger_updated_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archive_expired_deliveries(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def archive_expired_deliveries(
+    spark: SparkSession, data_dir: str, now: datetime = NOW
+) -> DataFrame:
     """Archive the ledger rows left alone for three years; ``expired`` marks those changed."""
     store = working_store(spark, data_dir, [LEDGER])
     jobs.archive_expired_deliveries(store, now)
-    changed = store[LEDGER_HISTORY].where("operation = 'U'").selectExpr("file_id", "true AS expired")
+    changed = store[LEDGER_HISTORY].where("operation = 'U'").selectExpr(
+        "file_id", "true AS expired"
+    )
     return store[LEDGER].join(changed, "file_id", "left").fillna({"expired": False})
 
 

@@ -6,10 +6,12 @@ REGISTER_DELIVERY_URLS = r"""
 WITH judged AS (
     SELECT change_id, update_url,
            CASE WHEN NOT regexp_full_match(
-                    coalesce(update_url, ''), '[[:alpha:]][[:alnum:]+.-]*://[[:alnum:].-]+(:\d+)?([/?#][[:graph:]]*)?')
+                    coalesce(update_url, ''),
+                    '[[:alpha:]][[:alnum:]+.-]*://[[:alnum:].-]+(:\d+)?([/?#][[:graph:]]*)?')
                     THEN 'invalid'
                 WHEN l.file_status = 'Archived' THEN 'archived'
-                WHEN l.file_id IS NOT NULL OR change_id > min(change_id) OVER (PARTITION BY update_url) THEN 'registered'
+                WHEN l.file_id IS NOT NULL
+                  OR change_id > min(change_id) OVER (PARTITION BY update_url) THEN 'registered'
                 ELSE 'accepted' END AS outcome
     FROM ledger_change LEFT JOIN file_ledger l USING (update_url) WHERE change_kind = 'register')
 SELECT *, if(outcome = 'accepted',
@@ -20,11 +22,15 @@ FROM judged"""
 _REPEATS = f"""{VERSIONS},
 repeats AS (
     SELECT file_id, count(*) AS repeated FROM keyed_rows a
-    WHERE EXISTS (FROM keyed_rows b WHERE b.table_name = a.table_name AND {same_key("a", "b")} AND b.gid < a.gid)
+    WHERE EXISTS (FROM keyed_rows b
+                  WHERE b.table_name = a.table_name AND {same_key("a", "b")} AND b.gid < a.gid)
     GROUP BY file_id)"""
 
 DUPLICATES_PER_LOAD = statement(
-    _REPEATS, select="SELECT l.*, coalesce(repeated, 0) AS dups FROM file_ledger l LEFT JOIN repeats USING (file_id)"
+    _REPEATS,
+    select="""
+SELECT l.*, coalesce(repeated, 0) AS dups
+FROM file_ledger l LEFT JOIN repeats USING (file_id)""",
 )
 
 DELIVERY_REPORT = statement(
@@ -36,18 +42,23 @@ SELECT file_id, (row_number() OVER (ORDER BY modify_dt DESC, file_id))::INTEGER
        if(length(update_url) >= 39, '...', '') || right(update_url, 39) AS short_url,
        left(log_file_name, 22) || if(length(log_file_name) > 22, '...', '') AS short_log,
        coalesce(repeated, 0) AS dups
-FROM file_ledger LEFT JOIN repeats USING (file_id) WHERE file_status <> 'Archived' QUALIFY report_rank <= 100""",
+FROM file_ledger LEFT JOIN repeats USING (file_id) WHERE file_status <> 'Archived'
+QUALIFY report_rank <= 100""",
 )
 
 LEDGER_CONSTRAINTS = """
 UNPIVOT (
     SELECT count(*) FILTER (file_type <> 'BAG') AS type_value,
-           count(*) FILTER (file_status NOT IN ('Registered', 'Downloaded', 'Updated', 'Error', 'Archived'))
+           count(*) FILTER (file_status NOT IN ('Registered', 'Downloaded', 'Updated', 'Error',
+               'Archived'))
                AS status_value,
-           count(*) FILTER (file_status IN ('Downloaded', 'Updated') AND downloaded_name IS NULL) AS no_downloaded_name,
+           count(*) FILTER (file_status IN ('Downloaded', 'Updated') AND downloaded_name IS NULL)
+               AS no_downloaded_name,
            count(*) FILTER (file_status = 'Updated' AND log_file_name IS NULL) AS no_log_file_name,
-           count(*) FILTER (ids > 1) AS "unique(file_id)", count(*) FILTER (urls > 1) AS "unique(update_url)"
-    FROM (SELECT *, count(*) OVER (PARTITION BY file_id) AS ids, count(*) OVER (PARTITION BY update_url) AS urls
+           count(*) FILTER (ids > 1) AS "unique(file_id)",
+           count(*) FILTER (urls > 1) AS "unique(update_url)"
+    FROM (SELECT *, count(*) OVER (PARTITION BY file_id) AS ids,
+          count(*) OVER (PARTITION BY update_url) AS urls
           FROM file_ledger))
 ON COLUMNS(*) INTO NAME rule_name VALUE row_count"""
 
@@ -55,13 +66,16 @@ OLDEST_PENDING = """
 SELECT * FROM file_ledger WHERE file_status IN ('Registered', 'Downloaded')
 QUALIFY row_number() OVER (ORDER BY modify_dt, downloaded_name, file_id) = 1"""
 
-APPLY_LEDGER_CHANGES = statement(LEDGER_REPLAY, select="SELECT * EXCLUDE (update_count) FROM final_ledger")
+APPLY_LEDGER_CHANGES = statement(
+    LEDGER_REPLAY, select="SELECT * EXCLUDE (update_count) FROM final_ledger"
+)
 
 REFUSED_LEDGER_CHANGES = statement(
     LEDGER_REPLAY,
     select="""
 SELECT change_id, s.file_id, change_kind, s.file_status, coalesce(reason, 'unknown_file') AS reason
-FROM statements s LEFT JOIN replay r USING (change_id) WHERE r.file_id IS NULL OR r.reason IS NOT NULL""",
+FROM statements s LEFT JOIN replay r USING (change_id)
+WHERE r.file_id IS NULL OR r.reason IS NOT NULL""",
 )
 
 LEDGER_AUDIT_TRAIL = statement(

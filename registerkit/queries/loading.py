@@ -21,14 +21,18 @@ from registerkit.sources.store import Store
 from registerkit.sources.tables import TableFolder
 
 
-def process_next_delivery(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
+def process_next_delivery(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF
+) -> DataFrame:
     """Run the monthly job on the oldest pending delivery and return its statistics.
 
     With ``as_of`` None, the refresh and the second snapshot are skipped.
     """
     store = working_store(spark, data_dir, [*REGISTER_AND_AREAS, model.LEDGER])
     options = deliveries.Options(refresh_at=as_of, snapshots=new_folder(spark, "snapshots"))
-    outcome = deliveries.process_next_delivery(store, deliveries.json_source(_raw(spark, data_dir)), options)
+    outcome = deliveries.process_next_delivery(
+        store, deliveries.json_source(_raw(spark, data_dir)), options
+    )
     if outcome and outcome.error and not isinstance(outcome.error, deliveries.DeliveryRefused):
         raise outcome.error
     loaded = outcome is not None and outcome.error is None
@@ -47,7 +51,15 @@ def load_delta_records(spark: SparkSession, data_dir: str) -> DataFrame:
     load.load_records(store, read_json_records(_raw(spark, data_dir)))
     rows = union_tagged({name: store[name] for name in REGISTER})
     return _with_record_ids(store, rows).select(
-        *["record_id", "file_id", "table_name", "gid", *BUSINESS_KEY, END, "postcode", "geopunt.x", "geopunt.y"],
+        "record_id",
+        "file_id",
+        "table_name",
+        "gid",
+        *BUSINESS_KEY,
+        END,
+        "postcode",
+        "geopunt.x",
+        "geopunt.y",
         vertex_count("geovlak").alias("vertex_count"),
     )
 
@@ -80,7 +92,9 @@ def snapshot_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
         if source is store and file_id is not None:
             deduplicate_delivery(store, file_id)
         snapshot = snapshots.snapshot_tables(source, folder, file_id, stage)
-        return snapshots.describe_tables(snapshots.restore_snapshot(snapshot, new_folder(spark, "store")), names)
+        return snapshots.describe_tables(
+            snapshots.restore_snapshot(snapshot, new_folder(spark, "store")), names
+        )
 
     stages = [snapshots.BEFORE_CLEANING, snapshots.AFTER_CLEANING]
     restored = union_tagged(dict(zip(stages, concurrently(spark, round_trip, stages))), "stage")
@@ -90,7 +104,9 @@ def snapshot_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_statistics(store: Store) -> DataFrame:
     """Per delivery and table: its size after loading, and the duplicates then removed."""
-    return store[model.STATISTICS].select("file_id", "table_name", "row_count", "max_gid", "dup_count")
+    return store[model.STATISTICS].select(
+        "file_id", "table_name", "row_count", "max_gid", "dup_count"
+    )
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +114,6 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_record_ids(store: Store, rows: DataFrame) -> DataFrame:
-    return rows.join(store[model.LOAD_LOG].select("table_name", "gid", "record_id"), ["table_name", "gid"])
+    return rows.join(
+        store[model.LOAD_LOG].select("table_name", "gid", "record_id"), ["table_name", "gid"]
+    )

@@ -33,12 +33,14 @@ PROCESS_DELIVERY_BACKLOG = statement(
     f"""
 queue AS (
     SELECT file_id, row_number() OVER (ORDER BY modify_dt, downloaded_name, file_id) AS run_no,
-           coalesce((SELECT bool_and(reason IS NULL) FROM records r WHERE r.file_id = l.file_id), false) AS loads
+           coalesce((SELECT bool_and(reason IS NULL) FROM records r WHERE r.file_id = l.file_id),
+               false) AS loads
     FROM file_ledger l WHERE file_status IN ('Registered', 'Downloaded')),
 runs AS (
     SELECT file_id, run_no,
            file_id - 1 IN (FROM loaded) OR EXISTS (
-               FROM queue p WHERE p.file_id = q.file_id - 1 AND p.loads AND p.run_no < q.run_no) AS has_mark
+               FROM queue p WHERE p.file_id = q.file_id - 1 AND p.loads
+                 AND p.run_no < q.run_no) AS has_mark
     FROM queue q WHERE loads),
 arrivals AS (
     SELECT table_name, {KEY}, file_id, 0 AS run_no, gid AS place FROM keyed_rows WHERE {COMPLETE}
@@ -48,7 +50,8 @@ arrivals AS (
 removals AS (
     SELECT min(runs.run_no) AS removed_in
     FROM arrivals a
-    JOIN arrivals b ON a.table_name = b.table_name AND {same_key("a", "b")} AND (b.run_no, b.place) > (a.run_no, a.place)
+    JOIN arrivals b ON a.table_name = b.table_name AND {same_key("a", "b")}
+      AND (b.run_no, b.place) > (a.run_no, a.place)
     JOIN runs ON runs.run_no >= b.run_no AND (NOT has_mark OR b.file_id >= runs.file_id)
     GROUP BY a.table_name, a.run_no, a.place)""",
     select="""
@@ -74,7 +77,9 @@ FROM appended""",
 
 QUARANTINE_DELTA_RECORDS = statement(
     RECORDS,
-    select="SELECT record_id, file_id, table_name, payload, reason FROM records WHERE reason IS NOT NULL",
+    select="""
+SELECT record_id, file_id, table_name, payload, reason
+FROM records WHERE reason IS NOT NULL""",
 )
 
 APPEND_NEW_VERSIONS = statement(
@@ -83,7 +88,8 @@ APPEND_NEW_VERSIONS = statement(
     select=f"""
 SELECT record_id, file_id, table_name, {KEY}, {END}
 FROM (FROM keyed_rows UNION ALL BY NAME FROM readable WHERE table_name <> '{BRIDGE}')
-QUALIFY gid IS NULL AND row_number() OVER (PARTITION BY table_name, {KEY} ORDER BY gid, file_id, record_id) = 1""",
+QUALIFY gid IS NULL AND row_number()
+    OVER (PARTITION BY table_name, {KEY} ORDER BY gid, file_id, record_id) = 1""",
 )
 
 _PLAIN_TABLES = ("gemeente_woonplaats", "gemeente_provincie", "file_ledger")
@@ -95,7 +101,8 @@ SNAPSHOT_AND_RESTORE = statement(
 stored AS (
     SELECT table_name, gid, table_name <> '{BRIDGE}' AND EXISTS (
         FROM keyed_rows b
-        WHERE b.table_name = a.table_name AND {same_key("a", "b")} AND b.gid > greatest(a.gid, mark)) AS displaced
+        WHERE b.table_name = a.table_name AND {same_key("a", "b")}
+          AND b.gid > greatest(a.gid, mark)) AS displaced
     FROM all_rows a JOIN marks USING (table_name)
     UNION ALL {each(_PLAIN_TABLES, "SELECT '{table}', NULL, false FROM {table}")}),
 snapshots AS (
@@ -104,6 +111,7 @@ snapshots AS (
     select="""
 SELECT stage, s.table_name, (FROM latest) AS file_id, count(displaced) AS row_count,
        min(gid) AS min_gid, max(gid) AS max_gid
-FROM snapshots s LEFT JOIN stored t ON t.table_name = s.table_name AND (stage = 'dups' OR NOT displaced)
+FROM snapshots s LEFT JOIN stored t ON t.table_name = s.table_name
+  AND (stage = 'dups' OR NOT displaced)
 GROUP BY stage, s.table_name""",
 )

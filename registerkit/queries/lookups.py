@@ -14,10 +14,14 @@ from registerkit.sources.tables import TableFolder
 
 def geocode_by_postcode(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The addresses with each requested postcode and house number."""
-    return geocoding.geocode_by_postcode(_requests(spark, data_dir), derived_at(spark, data_dir, as_of))
+    return geocoding.geocode_by_postcode(
+        _requests(spark, data_dir), derived_at(spark, data_dir, as_of)
+    )
 
 
-def lookup_addresses_by_id(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def lookup_addresses_by_id(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The full addresses of each requested object or house number."""
     found = geocoding.lookup_by_id(_requests(spark, data_dir), derived_at(spark, data_dir, as_of))
     return found.select("*", "geopunt.*").drop("geopunt")
@@ -25,7 +29,9 @@ def lookup_addresses_by_id(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def geocode_by_place_name(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The streets, towns and municipalities with the requested names."""
-    return geocoding.geocode_by_place_name(_requests(spark, data_dir), derived_at(spark, data_dir, as_of))
+    return geocoding.geocode_by_place_name(
+        _requests(spark, data_dir), derived_at(spark, data_dir, as_of)
+    )
 
 
 def geocode_with_fallback(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -39,24 +45,32 @@ def search_addresses(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return search.search_addresses(_requests(spark, data_dir), derived_at(spark, data_dir, as_of))
 
 
-def search_addresses_stemmed(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def search_addresses_stemmed(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Free-text search that ignores Dutch inflection, accents and stop words."""
     return search.stemmed_search(_requests(spark, data_dir), derived_at(spark, data_dir, as_of))
 
 
-def fuzzy_search_addresses(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def fuzzy_search_addresses(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Free-text search that forgives one typing error in a name."""
     return search.fuzzy_search(_requests(spark, data_dir), derived_at(spark, data_dir, as_of))
 
 
 def addresses_in_box(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The addresses inside each requested map window."""
-    return geocoding.addresses_in_box(_requests(spark, data_dir), derived_at(spark, data_dir, as_of))
+    return geocoding.addresses_in_box(
+        _requests(spark, data_dir), derived_at(spark, data_dir, as_of)
+    )
 
 
 def outlines_in_box(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The municipalities and provinces whose bounding box meets each requested map window."""
-    return geocoding.outlines_in_box(_requests(spark, data_dir), register_at(spark, data_dir, as_of))
+    return geocoding.outlines_in_box(
+        _requests(spark, data_dir), register_at(spark, data_dir, as_of)
+    )
 
 
 def nearest_address(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

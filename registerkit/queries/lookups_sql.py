@@ -17,8 +17,10 @@ GEOCODE_BY_POSTCODE = statement(
     GAZETTEERS,
     requests("address"),
     select=f"""
-SELECT request_id, g.straatnaam, g.huisnummer, huisletter, toevoeging, g.postcode, g.woonplaats, g.x, g.y
-FROM requests r LEFT JOIN geo_rows g ON g.huisnummer = r.huisnummer AND {same_postcode("r", "g")}""",
+SELECT request_id, g.straatnaam, g.huisnummer, huisletter, toevoeging, g.postcode, g.woonplaats,
+       g.x, g.y
+FROM requests r LEFT JOIN geo_rows g ON g.huisnummer = r.huisnummer
+  AND {same_postcode("r", "g")}""",
 )
 
 LOOKUP_ADDRESSES_BY_ID = statement(
@@ -26,7 +28,8 @@ LOOKUP_ADDRESSES_BY_ID = statement(
     requests("id"),
     select="""
 SELECT request_id, a.*
-FROM requests LEFT JOIN address_rows a ON object_id = adresseerbaarobject OR number_id = nummeraanduiding""",
+FROM requests LEFT JOIN address_rows a ON object_id = adresseerbaarobject
+  OR number_id = nummeraanduiding""",
 )
 
 GEOCODE_BY_PLACE_NAME = statement(
@@ -61,7 +64,8 @@ _LEVELS = (
 )
 _MATCHES_PER_LEVEL = " UNION ALL ".join(
     f"""
-    SELECT request_id, {rank} AS rank, '{level}' AS level, count(*) AS matches, min([g.x, g.y]) AS point
+    SELECT request_id, {rank} AS rank, '{level}' AS level, count(*) AS matches,
+           min([g.x, g.y]) AS point
     FROM requests r JOIN {rows} g ON {condition} GROUP BY request_id"""
     for rank, (level, rows, condition) in enumerate(_LEVELS)
 )
@@ -88,12 +92,15 @@ alike AS (
       ON length(token) BETWEEN length(word) - 1 AND length(word) + 1
      AND (word[:2] = token[:2] OR word[-2:] = token[-2:])
     WHERE word = token OR (length(word) >= 5 AND NOT regexp_matches(word, '\pN') AND list_bool_or([
-        word[:i] = token[:i] AND (word[i + 2:] IN (token[i + 1:], token[i + 2:]) OR word[i + 1:] = token[i + 2:])
+        word[:i] = token[:i] AND (word[i + 2:] IN (token[i + 1:], token[i + 2:])
+              OR word[i + 1:] = token[i + 2:])
         FOR i IN range(length(word) + 1)]))),
 compared AS (
-    SELECT request_id, nummeraanduiding, word_count - count(DISTINCT word) FILTER (word = token) AS edits
+    SELECT request_id, nummeraanduiding,
+           word_count - count(DISTINCT word) FILTER (word = token) AS edits
     FROM words JOIN alike USING (word) JOIN label_tokens USING (token)
-    GROUP BY request_id, word_count, nummeraanduiding, label HAVING count(DISTINCT word) = word_count)"""
+    GROUP BY request_id, word_count, nummeraanduiding, label
+    HAVING count(DISTINCT word) = word_count)"""
 
 SEARCH_ADDRESSES = statement(
     _COMPARED, select="SELECT DISTINCT request_id, nummeraanduiding FROM compared WHERE edits = 0"
@@ -101,7 +108,9 @@ SEARCH_ADDRESSES = statement(
 
 FUZZY_SEARCH_ADDRESSES = statement(
     _COMPARED,
-    select="SELECT request_id, nummeraanduiding, min(edits)::INTEGER AS edits FROM compared WHERE edits <= 1 GROUP BY ALL",
+    select="""
+SELECT request_id, nummeraanduiding, min(edits)::INTEGER AS edits
+FROM compared WHERE edits <= 1 GROUP BY ALL""",
 )
 
 ADDRESSES_IN_BOX = statement(
@@ -122,7 +131,8 @@ bounds AS (
            min(x1) AS west, min(y1) AS south, max(x1) AS east, max(y1) AS north
     FROM municipalities_sides GROUP BY area_id
     UNION ALL
-    SELECT 'provincie', area_id.provinciecode, min(x1), min(y1), max(x1), max(y1) FROM provinces_sides GROUP BY area_id)""",
+    SELECT 'provincie', area_id.provinciecode, min(x1), min(y1), max(x1), max(y1)
+    FROM provinces_sides GROUP BY area_id)""",
     select="""
 SELECT DISTINCT request_id, outline_kind, outline_code
 FROM requests JOIN bounds ON min_x <= east AND west <= max_x AND min_y <= north AND south <= max_y
@@ -136,9 +146,11 @@ NEAREST_ADDRESS = statement(
 nearest AS (
     SELECT request_id, min([floor(sqrt((r.x - a.x) ^ 2 + (r.y - a.y) ^ 2) * 1000 + 0.5)::BIGINT,
                             nummeraanduiding, adresseerbaarobject]) AS best
-    FROM requests r JOIN address_rows a ON r.x + r.y + a.x + a.y IS NOT NULL GROUP BY request_id)""",
+    FROM requests r JOIN address_rows a ON r.x + r.y + a.x + a.y IS NOT NULL
+    GROUP BY request_id)""",
     select="""
-SELECT request_id, best[2] AS nummeraanduiding, best[3] AS adresseerbaarobject, best[1] AS distance_mm
+SELECT request_id, best[2] AS nummeraanduiding, best[3] AS adresseerbaarobject,
+       best[1] AS distance_mm
 FROM requests LEFT JOIN nearest USING (request_id)""",
 )
 
@@ -149,5 +161,6 @@ LOCATE_POINTS = statement(
     select="""
 SELECT DISTINCT request_id, town_id, gemeentecode, provinciecode
 FROM requests LEFT JOIN containing USING (x, y)
-LEFT JOIN gemeente_woonplaats ON woonplaatscode = town_id LEFT JOIN gemeente_provincie USING (gemeentecode)""",
+LEFT JOIN gemeente_woonplaats ON woonplaatscode = town_id
+LEFT JOIN gemeente_provincie USING (gemeentecode)""",
 )

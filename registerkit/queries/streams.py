@@ -21,7 +21,9 @@ from registerkit.streaming.geocoding import ANSWERS, stream_geocoding
 from registerkit.streaming.ledger import stream_changes
 
 
-def stream_deliveries(spark: SparkSession, data_dir: str, refresh_at: datetime | None = None) -> DataFrame:
+def stream_deliveries(
+    spark: SparkSession, data_dir: str, refresh_at: datetime | None = None
+) -> DataFrame:
     """Stream the raw records into the cleaned register; list the rows kept and their origin."""
     store = working_store(spark, data_dir, [*REGISTER_AND_AREAS, model.LEDGER])
     deduplicate_register(store)
@@ -41,15 +43,23 @@ def stream_deliveries(spark: SparkSession, data_dir: str, refresh_at: datetime |
 def stream_duplicate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the house numbers into an empty store; list each replaced row with its successor."""
     store = working_store(spark, data_dir)
-    deliveries.stream_versions(TableFolder(spark, data_dir).stream(NUMBERS), store, NUMBERS).awaitTermination()
+    deliveries.stream_versions(
+        TableFolder(spark, data_dir).stream(NUMBERS), store, NUMBERS
+    ).awaitTermination()
     return store[model.ARCHIVE].select("gid", *BUSINESS_KEY, "replaced_by", "file_id")
 
 
-def stream_current_house_numbers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_current_house_numbers(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """One current row per house number, kept from the stream of their versions."""
     store = working_store(spark, data_dir)
-    stream_current(TableFolder(spark, data_dir).stream(NUMBERS), store, NUMBERS, as_of).awaitTermination()
-    return store[current_table(NUMBERS)].select(model.ID, "gid", *HOUSE, "gerelateerdeopenbareruimte")
+    stream_current(
+        TableFolder(spark, data_dir).stream(NUMBERS), store, NUMBERS, as_of
+    ).awaitTermination()
+    return store[current_table(NUMBERS)].select(
+        model.ID, "gid", *HOUSE, "gerelateerdeopenbareruimte"
+    )
 
 
 def stream_delivery_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +73,20 @@ def stream_delivery_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the stream of statements, with the number of real updates to each row."""
     store = working_store(spark, data_dir, [model.LEDGER])
-    stream_changes(TableFolder(spark, data_dir).stream(model.LEDGER_CHANGES), store).awaitTermination()
-    updates = store[model.LEDGER_HISTORY].groupBy("file_id").agg(F.expr("count_if(operation = 'U') AS update_count"))
+    stream_changes(
+        TableFolder(spark, data_dir).stream(model.LEDGER_CHANGES), store
+    ).awaitTermination()
+    updates = (
+        store[model.LEDGER_HISTORY]
+        .groupBy("file_id")
+        .agg(F.expr("count_if(operation = 'U') AS update_count"))
+    )
     return store[model.LEDGER].join(updates, "file_id")
 
 
-def stream_geocode_requests(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_geocode_requests(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Publish the geocoding table and answer the stream of address requests, each once."""
     store = working_store(spark, data_dir, REGISTER_AND_AREAS)
     refresh_table(store, "geo_adres", as_of)

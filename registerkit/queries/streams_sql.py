@@ -22,9 +22,11 @@ STREAM_DELIVERIES = statement(
 SELECT * FROM (
     SELECT table_name, 'register' AS origin, gid AS origin_id, file_id, {KEY}, {END} FROM keyed_rows
     UNION ALL
-    SELECT table_name, 'delta', record_id, file_id, {KEY}, {END} FROM readable WHERE table_name <> '{BRIDGE}')
+    SELECT table_name, 'delta', record_id, file_id, {KEY}, {END} FROM readable
+    WHERE table_name <> '{BRIDGE}')
 QUALIFY NOT {COMPLETE} OR row_number() OVER (
-    PARTITION BY table_name, {KEY} ORDER BY origin = 'delta' DESC, file_id DESC, origin_id DESC) = 1""",
+    PARTITION BY table_name, {KEY}
+    ORDER BY origin = 'delta' DESC, file_id DESC, origin_id DESC) = 1""",
 )
 
 STREAM_DUPLICATE_ARCHIVE = f"""
@@ -35,7 +37,8 @@ WINDOW copies AS (PARTITION BY {KEY} ORDER BY gid) QUALIFY replaced_by IS NOT NU
 STREAM_CURRENT_HOUSE_NUMBERS = statement(
     REGISTER,
     select="""
-SELECT identificatie, gid, huisnummer, huisletter, huisnummertoevoeging, postcode, gerelateerdeopenbareruimte
+SELECT identificatie, gid, huisnummer, huisletter, huisnummertoevoeging, postcode,
+       gerelateerdeopenbareruimte
 FROM numbers QUALIFY gid = max(gid) OVER (PARTITION BY identificatie)""",
 )
 
@@ -43,7 +46,8 @@ STREAM_DELIVERY_PROGRESS = statement(
     RECORDS,
     select="""
 SELECT file_id, table_name, count(*) AS record_count, count(reason) AS unreadable_count,
-       max(record_id) AS last_record_id, min(begindatumtijdvakgeldigheid) FILTER (reason IS NULL) AS oldest_begin
+       max(record_id) AS last_record_id,
+       min(begindatumtijdvakgeldigheid) FILTER (reason IS NULL) AS oldest_begin
 FROM records GROUP BY ALL""",
 )
 
@@ -54,7 +58,8 @@ STREAM_GEOCODE_REQUESTS = statement(
     GAZETTEERS,
     requests("address"),
     select=f"""
-SELECT request_id, received_at, count(g.postcode) AS match_count, min([g.x, g.y])[1] AS x, min([g.x, g.y])[2] AS y
+SELECT request_id, received_at, count(g.postcode) AS match_count, min([g.x, g.y])[1] AS x,
+       min([g.x, g.y])[2] AS y
 FROM requests r LEFT JOIN geo_rows g ON g.huisnummer = r.huisnummer AND {same_postcode("r", "g")}
 GROUP BY request_id, received_at""",
 )

@@ -20,7 +20,9 @@ class Files:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(folder)))
+        return sorted(
+            entry.getPath().getName() for entry in self._system.listStatus(self._at(folder))
+        )
 
     def exists(self, path: str) -> bool:
         """Whether there is such a file or folder."""

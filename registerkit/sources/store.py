@@ -124,7 +124,9 @@ class Store(Version):
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self._files = Files(spark, root)
         self.root = self._files.root
-        super().__init__(spark, {name: Stored(schema) for name, schema in STORE_SCHEMAS.items()}, {})
+        super().__init__(
+            spark, {name: Stored(schema) for name, schema in STORE_SCHEMAS.items()}, {}
+        )
         self.version = 0
         self.reload(version)
 
@@ -159,7 +161,10 @@ class Store(Version):
     def publish(self, pending: Version) -> None:
         """Make ``pending`` the next version."""
         tables = {
-            name: {"schema": table.schema.jsonValue(), "folders": list(map(self._relative, table.folders))}
+            name: {
+                "schema": table.schema.jsonValue(),
+                "folders": list(map(self._relative, table.folders)),
+            }
             for name, table in pending.tables.items()
         }
         listing = json.dumps({"tables": tables, "state": pending.state})
@@ -169,9 +174,14 @@ class Store(Version):
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that the last versions do not read, which an operator may delete."""
+        if keep_versions < 1:
+            raise ValueError("the latest version has to be kept")
         kept = range(max(self.version - keep_versions, 0) + 1, self.version + 1)
         in_use = {
-            path for number in kept for table in self._load(number)[0].values() for path in table.folders
+            path
+            for number in kept
+            for table in self._load(number)[0].values()
+            for path in table.folders
         }
         in_use |= {path.rpartition("/")[0] for path in in_use}
         written = (
@@ -188,7 +198,9 @@ class Store(Version):
     def _load(self, number: int) -> tuple[dict[str, Stored], dict[str, Any]]:
         listing = json.loads(self._files.read(_version_file(number)))
         tables = {
-            name: Stored(StructType.fromJson(table["schema"]), tuple(map(self._absolute, table["folders"])))
+            name: Stored(
+                StructType.fromJson(table["schema"]), tuple(map(self._absolute, table["folders"]))
+            )
             for name, table in listing["tables"].items()
         }
         return tables, listing["state"]

@@ -44,14 +44,18 @@ def stream_deltas(
         arrived = stacked(pending, REGISTER, "gid", "file_id").where(f"gid > {per_table(marks)}")
         steps = with_removals(growth(arrived), remove_in_turn(pending, marks))
         pending.write(replace={STATISTICS: _continued(pending[STATISTICS], steps, loaded)})
-        finish_deliveries(pending, batch.select("file_id").distinct(), "Updated", datetime.now(timezone.utc))
+        finish_deliveries(
+            pending, batch.select("file_id").distinct(), "Updated", datetime.now(timezone.utc)
+        )
         if refresh_at:
             refresh(pending, refresh_at)
 
     return write_to_store(raw, store, "deltas", load, every)
 
 
-def stream_versions(rows: DataFrame, store: Store, name: str, every: str | None = None) -> StreamingQuery:
+def stream_versions(
+    rows: DataFrame, store: Store, name: str, every: str | None = None
+) -> StreamingQuery:
     """Add rows that already have gids to one register table, archiving the copies they replace."""
 
     def add(pending: Transaction, batch: DataFrame) -> None:
@@ -78,7 +82,9 @@ def stream_progress(raw: DataFrame, store: Store, every: str | None = None) -> S
     )
 
     def merge(pending: Transaction, changed: DataFrame) -> None:
-        pending.write(replace={DELIVERY_PROGRESS: upsert(pending[DELIVERY_PROGRESS], changed, _PER_TABLE)})
+        pending.write(
+            replace={DELIVERY_PROGRESS: upsert(pending[DELIVERY_PROGRESS], changed, _PER_TABLE)}
+        )
 
     store.declare(DELIVERY_PROGRESS, counts.schema)
     return write_to_store(counts, store, DELIVERY_PROGRESS, merge, every, stateful_mode="update")
@@ -86,7 +92,9 @@ def stream_progress(raw: DataFrame, store: Store, every: str | None = None) -> S
 
 def _continued(stored: DataFrame, steps: DataFrame, loaded: list[Loaded]) -> DataFrame:
     """The stored statistics plus a batch's, the first of which may carry on a stored delivery."""
-    rows_before = per_table({table.table_name: table.row_count - table.new_rows for table in loaded})
+    rows_before = per_table(
+        {table.table_name: table.row_count - table.new_rows for table in loaded}
+    )
     marks = per_table({table.table_name: table.mark for table in loaded})
     begun = stored.selectExpr(*_PER_TABLE, "new_rows AS had_rows", "dup_count AS had_dups")
     totals = steps.join(begun, _PER_TABLE, "left").selectExpr(

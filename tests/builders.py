@@ -90,7 +90,9 @@ def record(record_id, file_id, row, name=model.NUMBERS):
 
 
 def area(code, name, province, province_name):
-    return dict(gemeentecode=code, gemeentenaam=name, provinciecode=province, provincienaam=province_name)
+    return dict(
+        gemeentecode=code, gemeentenaam=name, provinciecode=province, provincienaam=province_name
+    )
 
 
 def village(spark, **rows):
@@ -109,7 +111,10 @@ def village(spark, **rows):
             {"woonplaatscode": 20, "gemeentecode": 30},
             {"woonplaatscode": 21, "gemeentecode": 31},
         ],
-        model.MUNICIPALITY_PROVINCES: [area(30, "Westland", 40, "Noord"), area(31, "Oostland", 40, "Noord")],
+        model.MUNICIPALITY_PROVINCES: [
+            area(30, "Westland", 40, "Noord"),
+            area(31, "Oostland", 40, "Noord"),
+        ],
     }
     return {name: table(spark, name, content) for name, content in {**defaults, **rows}.items()}
 

@@ -26,11 +26,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns in the same order, and the same rows equally often."""
-    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    actual, expected = (
+        side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
+    )
     assert actual.column_names == expected.column_names
     found, wanted = _sorted_rows(actual), _sorted_rows(expected)
     for row, other in zip(found, wanted):
-        assert all(map(_close, row, other)), f"{row} != {other} ({len(found)} and {len(wanted)} rows)"
+        assert all(map(_close, row, other)), f"{row} != {other}"
     assert len(found) == len(wanted)
 
 

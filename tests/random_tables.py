@@ -16,9 +16,22 @@ from tests.builders import AWKWARD_TEXTS, NOW, box, ledger_row, point, record, r
 
 NUMBER_IDS, OBJECT_IDS = range(9_100_000_000_000_001, 9_100_000_000_000_060), range(500, 560)
 STREET_IDS, TOWN_IDS = range(10, 18), range(20, 32)
-NAMES = ["Molenweg", "Molenweg ", "MOLENWEG", "Molenwég", "'t Hoekje", "Oude Kade", "", "y" * 80 + "a", "y" * 80 + "b"]
+NAMES = [
+    "Molenweg",
+    "Molenweg ",
+    "MOLENWEG",
+    "Molenwég",
+    "'t Hoekje",
+    "Oude Kade",
+    "",
+    "y" * 80 + "a",
+    "y" * 80 + "b",
+]
 POSTCODES = ["1000AA", "1000AB", "1000 aa", "2000AA", "1000AAX", "12", "", " "]
-MOMENTS = [datetime(*day) for day in ((2001, 1, 1), (2020, 1, 1), (2024, 1, 1), (2024, 3, 31, 2, 30), (2025, 1, 1))]
+MOMENTS = [
+    datetime(*day)
+    for day in ((2001, 1, 1), (2020, 1, 1), (2024, 1, 1), (2024, 3, 31, 2, 30), (2025, 1, 1))
+]
 TOWN_SIZE = 512
 
 
@@ -36,7 +49,8 @@ def random_tables(seed: int) -> dict[str, list[dict]]:
     sizes = dict(zip(model.REGISTER, (220, 120, 50, 30, 40, 50)))
     tables = {name: dice.register_table(name, size) for name, size in sizes.items()}
     tables[model.TOWN_MUNICIPALITIES] = [
-        {"woonplaatscode": dice.choice([*TOWN_IDS, 99]), "gemeentecode": dice.maybe(range(30, 36))} for _ in range(20)
+        {"woonplaatscode": dice.choice([*TOWN_IDS, 99]), "gemeentecode": dice.maybe(range(30, 36))}
+        for _ in range(20)
     ]
     tables[model.MUNICIPALITY_PROVINCES] = [
         {
@@ -68,14 +82,17 @@ class _Dice(random.Random):
         deliveries = [1001, 1001, 1002, 1004, 1005, *([1003] if name == model.BRIDGE else [])]
         file_ids = sorted(self.choices(deliveries, k=size))
         return [
-            {"gid": place * 3000, "file_id": file_id, **self.version(name)} for place, file_id in enumerate(file_ids, 1)
+            {"gid": place * 3000, "file_id": file_id, **self.version(name)}
+            for place, file_id in enumerate(file_ids, 1)
         ]
 
     def version(self, name):
         spec = model.REGISTER[name]
         ids = {model.NUMBERS: NUMBER_IDS, model.STREETS: STREET_IDS, model.TOWNS: TOWN_IDS}
         thing = self.choice(ids.get(name, OBJECT_IDS))
-        status = self.maybe(["Naamgeving uitgegeven"] * 6 + [spec.withdrawn, (spec.withdrawn or "").upper()])
+        status = self.maybe(
+            ["Naamgeving uitgegeven"] * 6 + [spec.withdrawn, (spec.withdrawn or "").upper()]
+        )
         x, y = self.coordinate(), self.coordinate()
         land = self.town_outline(thing) if name == model.TOWNS else [[box(x, y, x + 8, y + 4)]]
         values = {
@@ -93,7 +110,9 @@ class _Dice(random.Random):
             "nummeraanduidingstatus": status,
             "typeadresseerbaarobject": self.maybe(["Verblijfsobject", "Ligplaats", "Standplaats"]),
             "gerelateerdeopenbareruimte": self.maybe([*STREET_IDS, 99]),
-            "gerelateerdewoonplaats": self.maybe([*TOWN_IDS, 98], 0.6 if name == model.NUMBERS else 0.05),
+            "gerelateerdewoonplaats": self.maybe(
+                [*TOWN_IDS, 98], 0.6 if name == model.NUMBERS else 0.05
+            ),
             "hoofdadres": self.maybe([*NUMBER_IDS, 1]),
             "nevenadres": self.maybe([*NUMBER_IDS, 2]),
             "status": status,
@@ -101,7 +120,9 @@ class _Dice(random.Random):
             "openbareruimtenaam": self.maybe(NAMES),
             "woonplaatsnaam": self.maybe(NAMES),
             "geopunt": self.maybe([point(x, y), point(x, y, 3.0)]),
-            "geovlak": self.maybe([*[land] * 10, [], [[ring((x, y), (x + 3, y + 3), (x + 1, y + 1))]]]),
+            "geovlak": self.maybe(
+                [*[land] * 10, [], [[ring((x, y), (x + 3, y + 3), (x + 1, y + 1))]]]
+            ),
         }
         return {column: values.get(column) for column in spec.delivered.names}
 
@@ -119,7 +140,9 @@ class _Dice(random.Random):
     def ledger_row(self, file_id):
         status = self.choice(STATUSES[:2] if file_id > 1005 or file_id == 1003 else STATUSES[2:])
         modified = NOW - timedelta(days=self.choice([0, 1, 2, 1080, 1081]))
-        return ledger_row(file_id, status, modified, self.maybe("ab", 0.3), self.maybe(["", "l" * 22, "l" * 23]))
+        return ledger_row(
+            file_id, status, modified, self.maybe("ab", 0.3), self.maybe(["", "l" * 22, "l" * 23])
+        )
 
     def statement(self, change_id):
         return {
@@ -127,14 +150,18 @@ class _Dice(random.Random):
             "issued_at": NOW - timedelta(hours=self.randrange(5)),
             "change_kind": self.choice([*["update"] * 12, *["register"] * 4, "delete"]),
             "file_id": self.maybe([*range(1000, 1018), *[1001] * 9]),
-            "update_url": self.maybe([f"https://example.org/{self.randrange(1000, 1030)}.zip", "http://a b"]),
+            "update_url": self.maybe(
+                [f"https://example.org/{self.randrange(1000, 1030)}.zip", "http://a b"]
+            ),
             "file_status": self.maybe([*STATUSES, "updated"]),
             "downloaded_name": self.maybe("ab", 0.3),
             "log_file_name": self.maybe("ab", 0.3),
         }
 
     def record(self, record_id):
-        file_id, name = self.choice([1003, *range(1006, 1010)]), self.choice([*model.REGISTER, model.NUMBERS])
+        file_id, name = self.choice([1003, *range(1006, 1010)]), self.choice(
+            [*model.REGISTER, model.NUMBERS]
+        )
         faults = ["", "{}", '{"identificatie":"een"}'] if file_id == 1007 else []
         return record(record_id, file_id, self.choice([self.version(name), *faults]), name)
 
@@ -146,10 +173,16 @@ class _Dice(random.Random):
             "request_kind": self.choice(["address", "place", "text", "id", "point", "box"]),
             "postcode": self.maybe([*POSTCODES, "9999ZZ"], 0.3),
             "huisnummer": self.maybe(range(6)),
-            **{name: self.maybe([*NAMES, "y" * 80], 0.4) for name in ("straatnaam", "woonplaats", "gemeente")},
+            **{
+                name: self.maybe([*NAMES, "y" * 80], 0.4)
+                for name in ("straatnaam", "woonplaats", "gemeente")
+            },
             "query_text": self.maybe([", ".join(self.choices(words, k=self.randrange(4)))]),
             "object_id": self.maybe(OBJECT_IDS, 0.3),
             "number_id": self.maybe(NUMBER_IDS, 0.3),
-            **{name: self.maybe([self.coordinate()], 0.03) for name in ("x", "y", "min_x", "min_y", "max_x", "max_y")},
+            **{
+                name: self.maybe([self.coordinate()], 0.03)
+                for name in ("x", "y", "min_x", "min_y", "max_x", "max_y")
+            },
             "confirmed_number": self.maybe(NUMBER_IDS, 0.5),
         }

@@ -34,10 +34,18 @@ def test_where_the_two_address_tables_differ(spark):
     tables = village(
         spark,
         **{
-            NUMBERS: [number(1, 1, postcode=None), number(2, 2), number(3, 3, typeadresseerbaarobject="Ligplaats")],
+            NUMBERS: [
+                number(1, 1, postcode=None),
+                number(2, 2),
+                number(3, 3, typeadresseerbaarobject="Ligplaats"),
+            ],
             DWELLINGS: [],
             PLOTS: [version(1, 600, soort="LIG", hoofdadres=1, geovlak=[[box(0, 0, 2, 4)]])],
-            BRIDGE: [version(1, 600, nevenadres=2), version(2, 600, nevenadres=3), version(3, 600, nevenadres=3)],
+            BRIDGE: [
+                version(1, 600, nevenadres=2),
+                version(2, 600, nevenadres=3),
+                version(3, 600, nevenadres=3),
+            ],
         },
     )
     register = Register(tables, AS_OF)
@@ -50,10 +58,19 @@ def test_an_own_town_overrides_name_by_name_as_far_as_it_resolves(spark):
     tables = village(
         spark,
         **{
-            NUMBERS: [number(gid, 20 + gid, gerelateerdewoonplaats=town) for gid, town in enumerate([None, 21, 22, 99], 1)],
+            NUMBERS: [
+                number(gid, 20 + gid, gerelateerdewoonplaats=town)
+                for gid, town in enumerate([None, 21, 22, 99], 1)
+            ],
             DWELLINGS: dwellings(21, 22, 23, 24),
-            TOWNS: [version(gid, 20 + gid, woonplaatsnaam=name) for gid, name in enumerate(["West", "Oost", "Los"])],
-            model.MUNICIPALITY_PROVINCES: [area(30, "Westland", 40, "Noord"), area(31, None, 41, "P" * 20)],
+            TOWNS: [
+                version(gid, 20 + gid, woonplaatsnaam=name)
+                for gid, name in enumerate(["West", "Oost", "Los"])
+            ],
+            model.MUNICIPALITY_PROVINCES: [
+                area(30, "Westland", 40, "Noord"),
+                area(31, None, 41, "P" * 20),
+            ],
         },
     )
     assert tuples(addresses(Register(tables, AS_OF)), "huisnummer", *PLACE_NAMES) == [
@@ -72,13 +89,18 @@ def test_several_moments_at_once_equal_each_on_its_own(spark):
         **{
             NUMBERS: [number(1, 1, gerelateerdewoonplaats=21), number(2, 2, **until)],
             BRIDGE: [version(1, 500, nevenadres=2, **since)],
-            TOWNS: [version(1, 20, woonplaatsnaam="West"), version(2, 21, woonplaatsnaam="Oost", **since, **until)],
+            TOWNS: [
+                version(1, 20, woonplaatsnaam="West"),
+                version(2, 21, woonplaatsnaam="Oost", **since, **until),
+            ],
         },
     )
     together = addresses(Register(tables, moments)).toArrow()
     for bit, moment in enumerate(moments):
         holds = [bool(mask >> bit & 1) for mask in together["in_force"].to_pylist()]
-        assert_same_rows(together.filter(holds).drop("in_force"), addresses(Register(tables, moment)))
+        assert_same_rows(
+            together.filter(holds).drop("in_force"), addresses(Register(tables, moment))
+        )
 
 
 def test_a_town_has_one_postcode_area_unless_each_is_asked_for(spark):
@@ -86,7 +108,10 @@ def test_a_town_has_one_postcode_area_unless_each_is_asked_for(spark):
     register = Register(village(spark, **{NUMBERS: numbers, DWELLINGS: dwellings(1, 2)}), AS_OF)
     postcodes = gazetteers.geo_postcode6(geo_addresses(register))
     assert tuples(gazetteers.geo_postcode4(postcodes), "postcode") == [("1011",)]
-    assert tuples(gazetteers.geo_postcode4(postcodes, per_prefix=True), "postcode") == [("1011",), ("1012",)]
+    assert tuples(gazetteers.geo_postcode4(postcodes, per_prefix=True), "postcode") == [
+        ("1011",),
+        ("1012",),
+    ]
 
 
 def test_merging_a_delivery_equals_deriving_everything_again(spark, store):
@@ -95,7 +120,10 @@ def test_merging_a_delivery_equals_deriving_everything_again(spark, store):
         **{
             NUMBERS: [
                 *[number(1, 1), number(2, 2), number(3, 3), number(4, 4)],
-                *[number(5, 5, gerelateerdewoonplaats=21), number(6, 6, gerelateerdeopenbareruimte=11)],
+                *[
+                    number(5, 5, gerelateerdewoonplaats=21),
+                    number(6, 6, gerelateerdeopenbareruimte=11),
+                ],
             ],
             DWELLINGS: [*dwellings(1, 3, 5, 6), version(9, 501, 1002, hoofdadres=2)],
             BRIDGE: [version(1, 503, 1002, nevenadres=4)],
@@ -110,7 +138,10 @@ def test_merging_a_delivery_equals_deriving_everything_again(spark, store):
             ],
         },
     )
-    earlier = {name: rows.where("file_id < 1002") if name in model.REGISTER else rows for name, rows in tables.items()}
+    earlier = {
+        name: rows.where("file_id < 1002") if name in model.REGISTER else rows
+        for name, rows in tables.items()
+    }
     address_merge.store_addresses(fill(store, tables), AS_OF, earlier)
     expected = addresses(Register(tables, AS_OF)).select(*ADDRESS_COLUMNS).toArrow()
     for _ in range(2):

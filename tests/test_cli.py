@@ -1,10 +1,12 @@
+import zipfile
+
 import pytest
 
 from registerkit import cli, model
 from registerkit.model import LEDGER, NUMBERS, STATISTICS
 from registerkit.sources.folders import write_files
 from registerkit.sources.store import Store
-from tests.builders import number, record, table, tuples, village, write_folder
+from tests.builders import NOW, ledger_row, number, record, table, tuples, village, write_folder
 
 
 @pytest.fixture
@@ -22,16 +24,19 @@ def test_from_the_first_dump_to_a_restored_snapshot(spark, run, tmp_path):
     tables = village(spark, **{NUMBERS: [number(4, 1, postcode="old"), number(9, 1)]})
     for name in model.REGISTER:
         write_files(tables[name].drop("gid", "file_id"), str(tmp_path / "dump" / name), "json")
-    tables[model.DELTA_RECORDS] = table(spark, model.DELTA_RECORDS, [record(1, 1002, number(0, 1, postcode="2000BB"))])
+    tables[model.DELTA_RECORDS] = table(
+        spark, model.DELTA_RECORDS, [record(1, 1002, number(0, 1, postcode="2000BB"))]
+    )
     folder, root = write_folder(tmp_path / "tables", tables), tmp_path / "store"
     records = "--records", f"{folder}/{model.DELTA_RECORDS}.parquet"
 
     run("init", root, tmp_path / "dump", folder, "--as-of", "2025-01-01")
     store = Store(spark, str(root))
-    assert tuples(store[STATISTICS].where(f"table_name = '{NUMBERS}'")) == [(1001, NUMBERS, 2, 2, 2, 1)]
-    assert tuples(store["adres"], "refresh_no", "gid", "postcode", "textsearchable_adres.token") == [
-        (3, 1, "1000AA", ["1", "dam", "west"])
+    assert tuples(store[STATISTICS].where(f"table_name = '{NUMBERS}'")) == [
+        (1001, NUMBERS, 2, 2, 2, 1)
     ]
+    found = tuples(store["adres"], "refresh_no", "gid", "postcode", "textsearchable_adres.token")
+    assert found == [(3, 1, "1000AA", ["1", "dam", "west"])]
 
     assert "1003" in run("register", root, "https://example.org/a.zip", "https://example.org/b.zip")
     run("process", root, *records, "--all", "--no-refresh", "--snapshots", tmp_path, status=1)
@@ -45,10 +50,34 @@ def test_from_the_first_dump_to_a_restored_snapshot(spark, run, tmp_path):
     run("roll-back", root, 1002)
     store.reload()
     assert tuples(store[NUMBERS], "gid", "postcode") == [(2, "1000AA")]
-    assert tuples(store[LEDGER], "file_id", "file_status") == [(1001, "Updated"), (1002, "Error"), (1003, "Error")]
+    assert tuples(store[LEDGER], "file_id", "file_status") == [
+        (1001, "Updated"),
+        (1002, "Error"),
+        (1003, "Error"),
+    ]
     in_use = {folder for stored in store.tables.values() for folder in stored.folders}
     assert not any(path.startswith(tuple(run("unused", root).split())) for path in in_use)
 
     run("restore", tmp_path / "restored", tmp_path / "1002-dups")
     run("process", tmp_path / "restored", *records, "--no-refresh", "--snapshots", tmp_path)
-    assert tuples(Store(spark, str(tmp_path / "restored"))[NUMBERS], "gid", "postcode") == [(3, "2000BB")]
+    assert tuples(
+        Store(spark, str(tmp_path / "restored"))[NUMBERS], "gid", "postcode"
+    ) == [(3, "2000BB")]
+
+
+def test_an_adopted_register_takes_a_downloaded_zip(spark, run, tmp_path):
+    download = {"change_id": 1, "issued_at": NOW, "change_kind": "update", "file_id": 1002}
+    download.update(file_status="Downloaded", downloaded_name="delta.zip")
+    tables = village(spark, **{LEDGER: [ledger_row(1002)], model.LEDGER_CHANGES: [download]})
+    folder, root = write_folder(tmp_path / "tables", tables), tmp_path / "store"
+    with zipfile.ZipFile(tmp_path / "delta.zip", "w") as archive:
+        archive.writestr("a.xml", "<Woonplaats><identificatie>22</identificatie></Woonplaats>")
+
+    with pytest.raises(SystemExit):
+        run("report", root)
+    run("adopt", root, folder)
+    run("apply-changes", root, f"{folder}/{model.LEDGER_CHANGES}.parquet")
+    run("process", root, "--downloads", tmp_path, "--no-refresh")
+    assert tuples(Store(spark, str(root))[model.LOAD_LOG]) == [
+        (model.TOWNS, 3, 1002, "delta.zip/a.xml", 1)
+    ]

@@ -10,7 +10,9 @@ BIG = 9_100_000_000_000_001
 
 def test_a_shuffled_chain_contracts_over_several_passes(spark):
     chain = random.Random(6).sample(range(BIG, BIG + 400), 400)
-    found = connected_components(frame(spark, list(pairwise(chain)), "a long, b long"), edges_per_task=60)
+    found = connected_components(
+        frame(spark, list(pairwise(chain)), "a long, b long"), edges_per_task=60
+    )
     assert dict(tuples(found)) == dict.fromkeys(chain, BIG)
 
 
@@ -22,7 +24,9 @@ def test_hubs_that_are_dealt_out_stay_whole(spark):
 
 
 def test_each_graph_is_grouped_on_its_own_and_lone_nodes_stay(spark):
-    nodes = frame(spark, [(graph, node) for graph in (1, 2) for node in (1, 2, 3)], "g int, node long")
+    nodes = frame(
+        spark, [(graph, node) for graph in (1, 2) for node in (1, 2, 3)], "g int, node long"
+    )
     edges = frame(spark, [(1, 1, 2), (1, 2, 1), (1, 3, 3), (2, 3, 2)], "g int, a long, b long")
     assert tuples(label_groups(nodes, edges, ["g"])) == [
         *[(1, 1, 1, 2), (1, 2, 1, 2), (1, 3, 3, 1)],

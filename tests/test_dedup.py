@@ -6,16 +6,33 @@ from registerkit.operators.ordered import IDS_PER_SLICE
 from tests.builders import frame, tuples
 
 MARK = 10
-COPIES = {"a": [1], "b": [2, 3], "c": [4, 11], "d": [12, 13], "e": [5, 6, 14, 15], "f": [10, 16], None: [17, 18]}
+COPIES = {
+    "a": [1],
+    "b": [2, 3],
+    "c": [4, 11],
+    "d": [12, 13],
+    "e": [5, 6, 14, 15],
+    "f": [10, 16],
+    None: [17, 18],
+}
 
 
 def copies(spark):
-    return frame(spark, [(gid, key) for key, gids in COPIES.items() for gid in gids], "gid long, k string")
+    return frame(
+        spark, [(gid, key) for key, gids in COPIES.items() for gid in gids], "gid long, k string"
+    )
 
 
 def test_only_keys_above_the_mark_lose_rows_and_null_keys_never(spark):
     kept, removed = dedup.deduplicate(copies(spark), ["k"], MARK)
-    assert tuples(removed, "gid", "replaced_by") == [(4, 11), (5, 15), (6, 15), (10, 16), (12, 13), (14, 15)]
+    assert tuples(removed, "gid", "replaced_by") == [
+        (4, 11),
+        (5, 15),
+        (6, 15),
+        (10, 16),
+        (12, 13),
+        (14, 15),
+    ]
     assert [gid for gid, _ in tuples(kept)] == [1, 2, 3, 11, 13, 15, 16, 17, 18]
     assert dedup.deduplicate(kept, ["k"], MARK)[1].isEmpty()
 
@@ -26,17 +43,28 @@ def test_duplicate_keys_are_those_within_the_batch_or_across_it_once_each(spark)
     assert tuples(dedup.cross_batch_duplicates(rows, ["k"], MARK), "k") == [("c",), ("e",), ("f",)]
     winners = dedup.duplicate_keys(rows, ["k"], MARK)
     assert tuples(winners) == [("c", 11, 1, 1), ("d", 13, 2, 0), ("e", 15, 2, 2), ("f", 16, 1, 1)]
-    stepwise, at_once = dedup.split_duplicates(rows, winners, ["k"]), dedup.deduplicate(rows, ["k"], MARK)
+    stepwise, at_once = (
+        dedup.split_duplicates(rows, winners, ["k"]), dedup.deduplicate(rows, ["k"], MARK)
+    )
     assert tuples(stepwise[1]) == tuples(at_once[1])
 
 
 def test_payload_changes_tell_null_from_empty(spark):
-    rows = frame(spark, [(1, 1, None, "a"), (2, 1, "", "A"), (3, 1, None, "a")], "gid long, k int, p string, q string")
-    assert tuples(dedup.payload_changes(rows, ["k"], ["p", "q"])) == [(1, 1, 3, ""), (2, 1, 3, "p,q")]
+    rows = frame(
+        spark,
+        [(1, 1, None, "a"), (2, 1, "", "A"), (3, 1, None, "a")],
+        "gid long, k int, p string, q string",
+    )
+    assert tuples(dedup.payload_changes(rows, ["k"], ["p", "q"])) == [
+        (1, 1, 3, ""),
+        (2, 1, 3, "p,q"),
+    ]
 
 
 @given(
-    keys=st.lists(st.tuples(st.sampled_from([1, 2, 3, None]), st.booleans()), min_size=30, max_size=60),
+    keys=st.lists(
+        st.tuples(st.sampled_from([1, 2, 3, None]), st.booleans()), min_size=30, max_size=60
+    ),
     first_new=st.integers(0, 3),
 )
 def test_one_pass_equals_cleaning_after_each_delivery(spark, keys, first_new):

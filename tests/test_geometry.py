@@ -13,7 +13,8 @@ SHAPES = f"k int, shape {OUTLINE.simpleString()}"
 
 def measures(outlines):
     """Per key: area, perimeter, pieces and holes."""
-    columns = geometry.area("shape"), geometry.perimeter("shape"), F.size("shape"), geometry.hole_count("shape")
+    functions = geometry.area, geometry.perimeter, F.size, geometry.hole_count
+    columns = [function("shape") for function in functions]
     return {row[0]: row[1:] for row in outlines.select("k", *columns).collect()}
 
 
@@ -30,14 +31,18 @@ def test_centroids_weigh_by_area_whatever_the_direction_of_rings(spark):
         None,
     ]
     df = frame(spark, list(enumerate(shapes)), SHAPES).withColumn("c", geometry.centroid("shape"))
-    found = tuples(df.select("k", geometry.area("shape"), "c.x", "c.y", geometry.force_dims("c", 3)["z"]))
+    found = tuples(
+        df.select("k", geometry.area("shape"), "c.x", "c.y", geometry.force_dims("c", 3)["z"])
+    )
     assert found[:3] == [
         pytest.approx((0, 3, 5 / 6, 5 / 6, 0)),
         pytest.approx((1, 15, 61 / 30, 61 / 30, 0)),
         pytest.approx((2, 4, 2.75, 0.5, 0)),
     ]
     assert found[3] == (3, 1 / 64, far + 0.0625, far + 0.0625, 0)
-    assert [row[1:] for row in found[4:]] == [(0, None, None, None)] * 3 + [(None, None, None, None)]
+    assert [row[1:] for row in found[4:]] == [(0, None, None, None)] * 3 + [
+        (None, None, None, None)
+    ]
 
 
 def test_dissolve_on_hand_made_cases(spark):
@@ -55,7 +60,10 @@ def test_dissolve_on_hand_made_cases(spark):
         # The same land twice, with other vertices and in the other direction.
         ([[[box(0, 0, 2, 1)]], [[ring((0, 1), (2, 1), (2, 0), (0.5, 0), (0, 0))]]], (2, 6, 1, 0)),
         # An island with a pond, in a lake.
-        ([[[box(0, 0, 7, 7), box(1, 1, 6, 6)]], [[box(2, 2, 5, 5), box(3, 3, 4, 4)]]], (32, 64, 2, 2)),
+        (
+            [[[box(0, 0, 7, 7), box(1, 1, 6, 6)]], [[box(2, 2, 5, 5), box(3, 3, 4, 4)]]],
+            (32, 64, 2, 2),
+        ),
         ([[[box(0, 0, 3, 3), box(1, 1, 2, 2)]], *squares((1, 1))], (9, 12, 1, 0)),
         ([None, [], [[ring((0, 0), (1, 1), (2, 2))]]], (0, 0, 0, 0)),
     ]
@@ -87,7 +95,9 @@ def test_dissolve_equals_counting_cells_of_random_slanted_grids(spark, scattered
         return found
 
     plane = {(x, y) for x in range(-1, 9) for y in range(-1, 9)}
-    grids = [[(x, y) for x in range(8) for y in range(8) if chance.random() < 0.65] for _ in range(40)]
+    grids = [
+        [(x, y) for x in range(8) for y in range(8) if chance.random() < 0.65] for _ in range(40)
+    ]
     rows = [(key, tile(*cell)) for key, cells in enumerate(grids) for cell in cells + cells[:5]]
     found = measures(dissolve(frame(spark, rows, SHAPES), ["k"], "shape"))
     for key, cells in enumerate(grids):
@@ -117,4 +127,6 @@ def test_shared_borders_count_each_stretch_once_and_no_corners(spark):
         (3, [[box(4, 4, 5, 5)]]),
         (4, None),
     ]
-    assert tuples(shared_borders(stretches(frame(spark, rows, SHAPES), ["k"], "shape"), "k")) == [(1, 2, 6)]
+    assert tuples(
+        shared_borders(stretches(frame(spark, rows, SHAPES), ["k"], "shape"), "k")
+    ) == [(1, 2, 6)]

@@ -5,7 +5,16 @@ import pytest
 from registerkit import model
 from registerkit.jobs import deduplicate, deliveries, load, refresh, rollback
 from registerkit.jobs.deliveries import Options
-from registerkit.model import ARCHIVE, END, LEDGER, LEDGER_HISTORY, NUMBERS, QUARANTINE, STATISTICS, TOWNS
+from registerkit.model import (
+    ARCHIVE,
+    END,
+    LEDGER,
+    LEDGER_HISTORY,
+    NUMBERS,
+    QUARANTINE,
+    STATISTICS,
+    TOWNS,
+)
 from registerkit.plans.checks import bookkeeping_violations
 from registerkit.sources.records import read_json_records
 from registerkit.sources.store import Store
@@ -35,19 +44,35 @@ class Killed(BaseException):
 def waiting_store(spark, store, *pending):
     """Number 2 is stored twice, and the given deliveries are waiting, oldest first."""
     ledger = [ledger_row(1001, "Updated", name="full", log="log")]
-    ledger += [ledger_row(file_id, "Downloaded", NOW + timedelta(place), "zip") for place, file_id in enumerate(pending)]
+    ledger += [
+        ledger_row(file_id, "Downloaded", NOW + timedelta(place), "zip")
+        for place, file_id in enumerate(pending)
+    ]
     numbers = [number(1, 1), number(2, 2), number(5, 2)]
     return fill(store, village(spark, **{NUMBERS: numbers, LEDGER: ledger}))
 
 
 def raw(spark, *records):
-    return table(spark, model.DELTA_RECORDS, [record(place, *content) for place, content in enumerate(records)])
+    return table(
+        spark,
+        model.DELTA_RECORDS,
+        [record(place, *content) for place, content in enumerate(records)],
+    )
 
 
-def test_a_job_that_is_killed_at_every_publication_ends_like_one_that_is_not(spark, store, tmp_path):
+def test_a_job_that_is_killed_at_every_publication_ends_like_one_that_is_not(
+    spark, store, tmp_path
+):
     waiting_store(spark, store, 1002, 1003)
     source = deliveries.json_source(
-        raw(spark, (1002, number(0, 1)), (1002, "cut"), (1002, number(0, 3)), (1002, number(0, 3)), (1003, number(0, 4)))
+        raw(
+            spark,
+            (1002, number(0, 1)),
+            (1002, "cut"),
+            (1002, number(0, 3)),
+            (1002, number(0, 3)),
+            (1003, number(0, 4)),
+        )
     )
     options, attempts = Options(snapshots=str(tmp_path)), []
 
@@ -66,9 +91,14 @@ def test_a_job_that_is_killed_at_every_publication_ends_like_one_that_is_not(spa
     assert not store.state
     assert tuples(store[NUMBERS], "gid", "identificatie") == [(2, 2), (5, 2), (6, 1), (8, 3)]
     assert tuples(store[ARCHIVE], "file_id", "gid", "replaced_by") == [(1002, 1, 6), (1002, 7, 8)]
-    assert tuples(store[STATISTICS].where(OF_NUMBERS)) == [(1001, NUMBERS, 3, 3, 5, None), (1002, NUMBERS, 3, 6, 8, 2)]
+    assert tuples(store[STATISTICS].where(OF_NUMBERS)) == [
+        (1001, NUMBERS, 3, 3, 5, None),
+        (1002, NUMBERS, 3, 6, 8, 2),
+    ]
     assert tuples(store[QUARANTINE], "file_id", "payload", "reason") == [(1002, "cut", "malformed")]
-    assert tuples(store[LEDGER_HISTORY].where("operation = 'U'"), "file_id", "file_status") == [(1002, "Updated")]
+    assert tuples(
+        store[LEDGER_HISTORY].where("operation = 'U'"), "file_id", "file_status"
+    ) == [(1002, "Updated")]
     assert Store(spark, str(tmp_path / "1002-dups"))[NUMBERS].count() == 6
     assert not (tmp_path / "1002-de_duplicated").exists()
     assert bookkeeping_violations(store).isEmpty()
@@ -81,13 +111,21 @@ def test_a_failure_after_loading_takes_the_delivery_out_again(spark, store, monk
     monkeypatch.setattr(deliveries, "refresh_all", fail)
     before = tuples(waiting_store(spark, store, 1002)[NUMBERS])
     source = deliveries.json_source(raw(spark, (1002, number(0, 1))))
-    assert isinstance(deliveries.process_next_delivery(store, source, Options(AS_OF)).error, OSError)
+    assert isinstance(
+        deliveries.process_next_delivery(store, source, Options(AS_OF)).error, OSError
+    )
 
     assert tuples(store[NUMBERS]) == before
     assert store[ARCHIVE].isEmpty() and store[STATISTICS].where("file_id = 1002").isEmpty()
     history = store[LEDGER_HISTORY].where("file_id = 1002")
-    assert tuples(history, "version_no", "file_status") == [(1, "Downloaded"), (2, "Updated"), (3, "Error")]
+    assert tuples(history, "version_no", "file_status") == [
+        (1, "Downloaded"),
+        (2, "Updated"),
+        (3, "Error"),
+    ]
     assert deliveries.process_next_delivery(store, source) is None
+    with pytest.raises(ValueError, match="not pending"):
+        deliveries.process_delta(store, 1002, source)
 
 
 def test_a_delivery_without_records_or_with_a_bad_one_is_refused(spark, store):
@@ -103,9 +141,15 @@ def test_a_delivery_without_records_or_with_a_bad_one_is_refused(spark, store):
 
 def test_the_delivery_after_a_failed_one_cleans_the_whole_table(spark, store):
     waiting_store(spark, store, 1002, 1004, 1003)
-    records = read_json_records(raw(spark, (1002, number(0, 9)), (1002, "cut"), (1003, number(0, 1))))
+    records = read_json_records(
+        raw(spark, (1002, number(0, 9)), (1002, "cut"), (1003, number(0, 1)))
+    )
     report = deliveries.process_backlog(store, records)
-    assert tuples(report) == [(1002, 1, "Error", 0, 0), (1003, 3, "Updated", 1, 2), (1004, 2, "Error", 0, 0)]
+    assert tuples(report) == [
+        (1002, 1, "Error", 0, 0),
+        (1003, 3, "Updated", 1, 2),
+        (1004, 2, "Error", 0, 0),
+    ]
     assert tuples(store[NUMBERS], "gid") == [(5,), (6,)]
     done = store.version
     assert deliveries.process_backlog(store, records).isEmpty()
@@ -114,9 +158,13 @@ def test_the_delivery_after_a_failed_one_cleans_the_whole_table(spark, store):
 
 def test_deduplicating_twice_changes_nothing_and_rolling_back_restores_every_value(spark, store):
     ends = {END: datetime(2030, 3, 31, 2, 30, 0, 1)}
-    old = [number(gid, gid, documentnummer=text, **ends) for gid, text in enumerate(AWKWARD_TEXTS, 1)]
+    old = [
+        number(gid, gid, documentnummer=text, **ends) for gid, text in enumerate(AWKWARD_TEXTS, 1)
+    ]
     towns = [version(1, 20, geovlak=[[box(0.1, 0.2, 155000.333, 1e-3)]])]
-    again = [number(100 + row["gid"], row["gid"] % len(old) + 1, 1002) for row in old] + [number(200, 1, 1002)]
+    again = [number(100 + row["gid"], row["gid"] % len(old) + 1, 1002) for row in old] + [
+        number(200, 1, 1002)
+    ]
     fill(store, village(spark, **{NUMBERS: old + again, TOWNS: [*towns, version(2, 20, 1002)]}))
 
     assert deduplicate.deduplicate_delivery(store, 1002) == len(old) + 2
@@ -127,7 +175,10 @@ def test_deduplicating_twice_changes_nothing_and_rolling_back_restores_every_val
         rollback.roll_back_delivery(store, 1001)
     with pytest.raises(ValueError, match="not been loaded"):
         deduplicate.deduplicate_delivery(store, 1003)
-    assert tuples(store[STATISTICS].where(OF_NUMBERS), "row_count") == [(len(old),), (len(old + again),)]
+    assert tuples(store[STATISTICS].where(OF_NUMBERS), "row_count") == [
+        (len(old),),
+        (len(old + again),),
+    ]
 
     rollback.roll_back_delivery(store, 1002)
     assert_same_rows(store[NUMBERS], table(spark, NUMBERS, old))
@@ -152,7 +203,9 @@ def test_the_register_counts_as_clean_only_while_no_row_has_escaped_deduplicatio
 def test_insert_only_merge_loads_a_key_once_even_with_nulls(spark, store):
     unnumbered = {model.CORRECTION: None}
     fill(store, {NUMBERS: table(spark, NUMBERS, [number(7, 1, **unnumbered)])})
-    rows = number(0, 1, **unnumbered), number(0, 2, postcode="first"), number(0, 2, postcode="second"), "cut"
+    rows = number(0, 1, **unnumbered), number(0, 2, postcode="first"), number(
+        0, 2, postcode="second"
+    ), "cut"
     records = read_json_records(raw(spark, *[(1002, row) for row in rows]))
     assert [load.append_new_versions(store, records) for _ in range(2)] == [1, 0]
     assert tuples(store[NUMBERS], "gid", "postcode") == [(7, "1000AA"), (8, "first")]
@@ -165,7 +218,9 @@ def test_a_table_refreshed_by_name_reads_what_is_published(spark, store):
     fill(store, {NUMBERS: table(spark, NUMBERS, [number(1, 1, postcode="2000BB")])})
     later = Store(spark, store.root)
     assert refresh.refresh_table(later, "geo_postcode6", AS_OF) == 2
-    assert tuples(later["geo_postcode6"], "refresh_no", "gid", "postcode", "geopunt.z") == [(2, 1, "1000AA", None)]
+    assert tuples(later["geo_postcode6"], "refresh_no", "gid", "postcode", "geopunt.z") == [
+        (2, 1, "1000AA", None)
+    ]
     with pytest.raises(ValueError, match="not a registered"):
         refresh.refresh_table(later, "pand", AS_OF)
 
@@ -173,7 +228,10 @@ def test_a_table_refreshed_by_name_reads_what_is_published(spark, store):
 def test_broken_bookkeeping_is_reported(spark, store):
     ledger = [ledger_row(1001, "Updated"), ledger_row(1001, "Lost")]
     statistics = [{"file_id": 7, "table_name": NUMBERS}]
-    fill(store, {LEDGER: table(spark, LEDGER, ledger), STATISTICS: table(spark, STATISTICS, statistics)})
+    fill(
+        store,
+        {LEDGER: table(spark, LEDGER, ledger), STATISTICS: table(spark, STATISTICS, statistics)},
+    )
     assert tuples(bookkeeping_violations(store)) == [
         (LEDGER, "no_downloaded_name", 1),
         (LEDGER, "no_log_file_name", 1),

@@ -28,8 +28,15 @@ def random_statements(count):
 
 
 def ledger_tables(spark, statements):
-    ledger = [ledger_row(1001), ledger_row(1002, "Updated", name="zip", log="log"), *map(ledger_row, (1003, 1004, 1005))]
-    return {LEDGER: table(spark, LEDGER, ledger), LEDGER_CHANGES: table(spark, LEDGER_CHANGES, statements)}
+    ledger = [
+        ledger_row(1001),
+        ledger_row(1002, "Updated", name="zip", log="log"),
+        *map(ledger_row, (1003, 1004, 1005)),
+    ]
+    return {
+        LEDGER: table(spark, LEDGER, ledger),
+        LEDGER_CHANGES: table(spark, LEDGER_CHANGES, statements),
+    }
 
 
 def test_a_growing_log_gives_what_replaying_each_statement_gives(spark, store, tmp_path, scattered):
@@ -52,16 +59,26 @@ def test_a_growing_log_gives_what_replaying_each_statement_gives(spark, store, t
 
 def test_a_url_is_accepted_once_and_registering_runs_the_retention(spark, store):
     def register(urls, now):
-        rows = [{"change_id": place, "issued_at": now, "update_url": url} for place, url in enumerate(urls)]
+        rows = [
+            {"change_id": place, "issued_at": now, "update_url": url}
+            for place, url in enumerate(urls)
+        ]
         outcomes = jobs.register_urls(store, table(spark, LEDGER_CHANGES, rows), now)
         return [row[1:] for row in tuples(outcomes, "change_id", "outcome", "file_id")]
 
     first = register(["http://b", "not a url", None, "http://a", "http://b"], NOW)
-    assert first == [("accepted", 1001), ("invalid", None), ("invalid", None), ("accepted", 1002), ("registered", None)]
+    assert first == [
+        ("accepted", 1001),
+        ("invalid", None),
+        ("invalid", None),
+        ("accepted", 1002),
+        ("registered", None),
+    ]
     later = NOW + timedelta(days=2000)
     assert register(["http://a", "http://c"], later) == [("registered", None), ("accepted", 1003)]
     assert register(["http://a", "http://c"], later) == [("archived", None), ("registered", None)]
-    assert tuples(store[LEDGER_HISTORY].where("file_id > 1001"), "file_id", "version_no", "file_status") == [
+    history = store[LEDGER_HISTORY].where("file_id > 1001")
+    assert tuples(history, "file_id", "version_no", "file_status") == [
         (1002, 1, "Registered"),
         (1002, 2, "Archived"),
         (1003, 1, "Registered"),
@@ -71,6 +88,12 @@ def test_a_url_is_accepted_once_and_registering_runs_the_retention(spark, store)
 def test_exactly_three_years_is_not_enough_to_expire(spark):
     limit = NOW - timedelta(days=1080)
     older = limit - timedelta(microseconds=1)
-    rows = [ledger_row(1, "Error", limit), ledger_row(2, "Registered", older), ledger_row(3, "Archived", older)]
+    rows = [
+        ledger_row(1, "Error", limit),
+        ledger_row(2, "Registered", older),
+        ledger_row(3, "Archived", older),
+    ]
     after = [rows[0], ledger_row(2, "Archived", NOW), rows[2]]
-    assert_same_rows(rules.archive_expired(table(spark, LEDGER, rows), NOW), table(spark, LEDGER, after))
+    assert_same_rows(
+        rules.archive_expired(table(spark, LEDGER, rows), NOW), table(spark, LEDGER, after)
+    )

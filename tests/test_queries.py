@@ -1,8 +1,10 @@
 """Every query against its statement in SQL, or against what else is known of its result."""
 
+import inspect
 import json
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from registerkit.model import KEYED, REGISTER
@@ -39,95 +41,128 @@ _MODULES = {
     history: history_sql,
     streams: streams_sql,
 }
-# A statement with the name of a query states its whole result.
-STATED = {
-    name.lower(): (getattr(queries, name.lower()), sql)
-    for queries, statements in _MODULES.items()
-    for name, sql in vars(statements).items()
-    if name.isupper() and getattr(getattr(queries, name.lower(), None), "__module__", "") == queries.__name__
+QUERIES = {
+    name: (query, getattr(statements, name.upper(), None))
+    for module, statements in _MODULES.items()
+    for name, query in vars(module).items()
+    if inspect.isfunction(query) and query.__module__ == module.__name__
 }
+# A statement with the name of a query states its whole result.
+STATED = {name: pair for name, pair in QUERIES.items() if pair[1]}
+
+
+def checking(*names):
+    """Run a test for each of the named queries, whose result it gets as ``result``."""
+    return pytest.mark.parametrize("name", names)
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, any_tables):
-    """The selected queries, run a few at a time since each mostly waits for small jobs."""
-    selected = [item for item in request.session.items if item.originalname == "test_query_equals_its_sql"]
-    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda name: STATED[name][0](spark, any_tables).toArrow(), name) for name in names}
+def running(request, spark, any_tables):
+    """The selected queries, run several at a time since each mostly waits for small jobs."""
+    tests = [item for item in request.session.items if "running" in item.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name):
+        return QUERIES[name][0](spark, any_tables).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(name, results, any_tables):
-    assert_same_rows(results[name].result(), run_sql(STATED[name][1], any_tables))
+@pytest.fixture
+def result(name, running):
+    return running[name].result()
+
+
+def by_delivery(table):
+    return {(row["table_name"], row["file_id"]): row for row in table.to_pylist()}
 
 
-def test_archive_holds_the_displaced_rows_with_all_their_other_columns(spark, any_tables):
-    archive = duplicates.deduplicate_delivery(spark, any_tables).toArrow()
-    assert_same_rows(archive.drop("rest"), run_sql(duplicates_sql.DISPLACED_BY_LATEST_DELIVERY, any_tables))
-    given = {(name, row["gid"]): row for name in KEYED for row in run_sql(f"FROM {name}", any_tables).to_pylist()}
+@checking(*STATED)
+def test_query_equals_its_sql(name, result, any_tables):
+    assert_same_rows(result, run_sql(STATED[name][1], any_tables))
+
+
+@checking("deduplicate_delivery")
+def test_archive_holds_the_displaced_rows_with_all_their_other_columns(result, any_tables):
+    displaced = run_sql(duplicates_sql.DISPLACED_BY_LATEST_DELIVERY, any_tables)
+    assert_same_rows(result.drop("rest"), displaced)
+    given = {
+        (name, row["gid"]): row
+        for name in KEYED
+        for row in run_sql(f"FROM {name}", any_tables).to_pylist()
+    }
 
     def written(value):
         return value.isoformat() if hasattr(value, "isoformat") else value
 
-    for row in archive.to_pylist():
+    for row in result.to_pylist():
         original = given[row["table_name"], row["gid"]]
-        expected = [(name, written(original[name])) for name in REGISTER[row["table_name"]].rest.names]
+        expected = [
+            (name, written(original[name])) for name in REGISTER[row["table_name"]].rest.names
+        ]
         assert list(json.loads(row["rest"]).items()) == expected
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        (derived.municipality_outlines, derived_sql.MUNICIPALITY_MEASURES),
-        (derived.province_outlines, derived_sql.PROVINCE_MEASURES),
-    ],
-    ids=["municipalities", "provinces"],
-)
-def test_dissolved_outlines_have_the_measures_of_their_land(query, sql, spark, any_tables):
-    assert_same_rows(query(spark, any_tables).drop("polygon_count", "hole_count"), run_sql(sql, any_tables))
-
-
-def test_selected_refreshes_share_one_counter(spark, data_dir):
-    rows = derived.refresh_selected_tables(spark, data_dir).orderBy("refresh_no", "seq_no").collect()
-    full = run_sql(derived_sql.REFRESH_DERIVED_TABLES, data_dir).sort_by("seq_no").to_pylist()
-    sizes = {row["mview_name"]: row["row_count"] for row in full}
-    refreshed = [*(name for name in sizes if name != "adres"), "adres", "geo_postcode4"]
-    assert [(row.mview_name, row.refresh_no, row.operation, row.row_count) for row in rows] == [
-        *((name, 0, "I", None) for name in sizes),
-        *((name, number, "U", sizes[name]) for number, name in enumerate(refreshed, 1)),
-    ]
-    assert {row.mview_name for row in rows if row.refresh_type == "M"} == {"adres"}
-
-
-def test_distinct_keys_are_estimated_within_three_percent(spark, any_tables):
-    exact = run_sql(duplicates_sql.EXACT_DISTINCT_KEYS, any_tables).to_pylist()
-    estimated = {row[:2]: row for row in duplicates.approx_distinct_keys(spark, any_tables).collect()}
-    assert len(estimated) == len(exact)
-    for true in exact:
-        row = estimated[true["table_name"], true["file_id"]]
-        assert row.row_count == true["row_count"]
-        assert row.key_estimate == pytest.approx(true["keys"], rel=0.03, abs=2)
-        assert row.id_estimate == pytest.approx(true["ids"], rel=0.03, abs=2)
-
-
-def test_lag_quantiles_are_within_half_a_percent_of_their_rank(spark, any_tables):
-    exact = run_sql(duplicates_sql.DELIVERY_LAGS, any_tables).to_pylist()
-    estimated = {row[:2]: row for row in duplicates.approx_delivery_lag(spark, any_tables).collect()}
-    assert len(estimated) == len(exact)
-    for true in exact:
-        row, lags = estimated[true["table_name"], true["file_id"]], true["lags"]
-        assert (row.row_count, row.min_lag, row.max_lag) == (len(lags), min(lags), max(lags))
-        for share, lag in ((0.5, row.p50_lag), (0.9, row.p90_lag), (0.99, row.p99_lag)):
+@checking("municipality_outlines", "province_outlines")
+def test_dissolved_outlines_have_the_measures_of_their_land(name, result, any_tables):
+    sql = getattr(derived_sql, name.replace("outlines", "measures").upper())
+    assert_same_rows(result.drop(["polygon_count", "hole_count"]), run_sql(sql, any_tables))
+
+
+@checking("refresh_selected_tables")
+def test_selected_refreshes_share_one_counter(result, any_tables):
+    full = run_sql(derived_sql.REFRESH_DERIVED_TABLES, any_tables).sort_by("seq_no").to_pylist()
+    tables = {row["mview_name"]: row for row in full}
+
+    def entry(name, number):
+        return {
+            "mview_name": name,
+            "refresh_no": number,
+            "seq_no": tables[name]["seq_no"],
+            "refresh_type": "M" if name == "adres" else "A",
+            "operation": "U" if number else "I",
+            "row_count": tables[name]["row_count"] if number else None,
+        }
+
+    refreshed = [*(name for name in tables if name != "adres"), "adres", "geo_postcode4"]
+    expected = [entry(name, 0) for name in tables]
+    expected += [entry(name, number) for number, name in enumerate(refreshed, 1)]
+    assert_same_rows(result.drop("modify_dt"), pa.Table.from_pylist(expected))
+
+
+@checking("approx_distinct_keys")
+def test_distinct_keys_are_estimated_within_three_percent(result, any_tables):
+    exact = by_delivery(run_sql(duplicates_sql.EXACT_DISTINCT_KEYS, any_tables))
+    assert len(result) == len(exact)
+    for key, true in exact.items():
+        row = by_delivery(result)[key]
+        assert row["row_count"] == true["row_count"]
+        assert row["key_estimate"] == pytest.approx(true["keys"], rel=0.03, abs=2)
+        assert row["id_estimate"] == pytest.approx(true["ids"], rel=0.03, abs=2)
+
+
+@checking("approx_delivery_lag")
+def test_lag_quantiles_are_within_half_a_percent_of_their_rank(result, any_tables):
+    exact = by_delivery(run_sql(duplicates_sql.DELIVERY_LAGS, any_tables))
+    assert len(result) == len(exact)
+    for key, true in exact.items():
+        row, lags = by_delivery(result)[key], true["lags"]
+        assert row["row_count"] == len(lags)
+        assert (row["min_lag"], row["max_lag"]) == (min(lags), max(lags))
+        for percent in (50, 90, 99):
+            lag = row[f"p{percent}_lag"]
             assert lag in lags
-            assert sum(other < lag for other in lags) <= (share + 0.005) * len(lags)
-            assert sum(other <= lag for other in lags) >= (share - 0.005) * len(lags)
+            assert 100 * sum(other < lag for other in lags) <= (percent + 0.5) * len(lags)
+            assert 100 * sum(other <= lag for other in lags) >= (percent - 0.5) * len(lags)
 
 
-def test_stemming_finds_all_exact_matches_and_more(spark, data_dir):
-    exact = {tuple(row.values()) for row in run_sql(lookups_sql.SEARCH_ADDRESSES, data_dir).to_pylist()}
-    assert exact <= set(map(tuple, lookups.search_addresses_stemmed(spark, data_dir).collect()))
+@checking("search_addresses_stemmed")
+def test_stemming_finds_all_exact_matches_and_more(result, any_tables):
+    exact = run_sql(lookups_sql.SEARCH_ADDRESSES, any_tables)
+    fewer, more = ({tuple(row.values()) for row in table.to_pylist()} for table in (exact, result))
+    assert fewer <= more and len(more) == len(result)
 
 
 def test_held_out_postcodes_are_inferred_from_their_own_street(spark, data_dir):
@@ -141,7 +176,9 @@ def test_held_out_postcodes_are_inferred_from_their_own_street(spark, data_dir):
     taught = {}
     for thing in numbers.keys() - {row.identificatie for row in rows}:
         assert thing % 10 != 0
-        taught.setdefault(numbers[thing]["gerelateerdeopenbareruimte"], set()).add(numbers[thing]["postcode"])
+        taught.setdefault(numbers[thing]["gerelateerdeopenbareruimte"], set()).add(
+            numbers[thing]["postcode"]
+        )
     for row in rows:
         street = numbers[row.identificatie]["gerelateerdeopenbareruimte"]
         assert row.predicted_postcode in taught.get(street, {None})
@@ -151,11 +188,16 @@ def test_held_out_postcodes_are_inferred_from_their_own_street(spark, data_dir):
 
 def test_held_out_requests_are_matched_to_their_confirmed_address(spark, data_dir):
     askable = """SELECT DISTINCT request_id, confirmed_number FROM address_request
-                 WHERE confirmed_number % 5 = 0 AND confirmed_number IN (SELECT nummeraanduiding FROM address_rows)"""
+                 WHERE confirmed_number % 5 = 0
+                   AND confirmed_number IN (SELECT nummeraanduiding FROM address_rows)"""
     held_out = run_sql(statement(REGISTER_VIEWS, select=askable), data_dir).to_pylist()
-    rows = {row.request_id: row for row in learned.match_addresses_learned(spark, data_dir).collect()}
+    rows = {
+        row.request_id: row for row in learned.match_addresses_learned(spark, data_dir).collect()
+    }
     for row in rows.values():
         assert row.score is None if row.predicted_number is None else 0 <= row.score <= 1
     assert all(rows[true["request_id"]].held_out for true in held_out)
-    right = [rows[true["request_id"]].predicted_number == true["confirmed_number"] for true in held_out]
+    right = [
+        rows[true["request_id"]].predicted_number == true["confirmed_number"] for true in held_out
+    ]
     assert sum(right) >= 0.85 * len(right) > 0

@@ -11,10 +11,14 @@ from tests.builders import NOW, frame, tuples
 
 def test_dense_ids_follow_the_order_across_partitions_with_nulls_last(spark, scattered):
     words = [*(f"w{number % 37}" for number in range(300)), None, "É", "Z", "😀", "ｚ", ""]
-    numbered, count = dense_ids(frame(spark, [(word,) for word in words], "w string").repartition(5), ["w"], start=11)
+    numbered, count = dense_ids(
+        frame(spark, [(word,) for word in words], "w string").repartition(5), ["w"], start=11
+    )
     assert count == len(words)
     assert numbered.rdd.getNumPartitions() > 1
-    assert tuples(numbered) == list(enumerate([*sorted(word for word in words if word is not None), None], 11))
+    assert tuples(numbered) == list(
+        enumerate([*sorted(word for word in words if word is not None), None], 11)
+    )
 
 
 def test_dense_ids_of_nothing(spark):
@@ -26,10 +30,15 @@ def test_dense_ids_of_nothing(spark):
 def test_looking_back_and_ahead_crosses_slices(spark, scattered, slicing):
     chance = random.Random(1)
     rows = [
-        (chance.choice("hhhhab"), place, place if chance.random() < 0.1 else None) for place in range(-50, 250)
+        (chance.choice("hhhhab"), place, place if chance.random() < 0.1 else None)
+        for place in range(-50, 250)
     ]
     df = frame(spark, rows, "k string, t int, v int")
-    sliced = ordered.slice_by_id(df, "t", 7) if slicing == "id" else ordered.slice_by_range(df, ["k"], ["t"])
+    sliced = (
+        ordered.slice_by_id(df, "t", 7)
+        if slicing == "id"
+        else ordered.slice_by_range(df, ["k"], ["t"])
+    )
     back = ordered.look_back(sliced, ["k"], ["t"], {"before": "v"}, position="place")
     both = ordered.look_ahead(back, ["k"], ["t"], {"after": "v"})
 
@@ -39,7 +48,9 @@ def test_looking_back_and_ahead_crosses_slices(spark, scattered, slicing):
         after = min((v for v in values if v > time), default=None)
         return time, before, after, sum(k == key and t <= time for k, t, _ in rows)
 
-    assert tuples(both, "t", "before", "after", "place") == [expected(key, time) for key, time, _ in rows]
+    assert tuples(both, "t", "before", "after", "place") == [
+        expected(key, time) for key, time, _ in rows
+    ]
 
 
 @pytest.mark.parametrize("periods_per_bucket", [4, 1000])
@@ -48,12 +59,18 @@ def test_overlap_join_equals_testing_every_pair(spark, periods_per_bucket):
     # These include the hour that the session's zone skips.
     moments = [None, *(datetime(2025, 3, 30) + timedelta(minutes=20 * step) for step in range(15))]
     these, those = (
-        [(place, chance.choice([1, 1, 1, 1, 2, None]), *chance.choices(moments, k=2)) for place in range(120)]
+        [
+            (place, chance.choice([1, 1, 1, 1, 2, None]), *chance.choices(moments, k=2))
+            for place in range(120)
+        ]
         for _ in range(2)
     )
     periods = "k int, valid_from timestamp_ntz, valid_to timestamp_ntz"
     found = overlap_join(
-        frame(spark, these, f"a int, {periods}"), frame(spark, those, f"b int, {periods}"), "k", periods_per_bucket
+        frame(spark, these, f"a int, {periods}"),
+        frame(spark, those, f"b int, {periods}"),
+        "k",
+        periods_per_bucket,
     )
     shared = [
         (a[0], b[0], max(a[2], b[2]), min(filter(None, (a[3], b[3])), default=None))
@@ -61,7 +78,9 @@ def test_overlap_join_equals_testing_every_pair(spark, periods_per_bucket):
         for b in those
         if a[1] and a[1] == b[1] and a[2] and b[2]
     ]
-    assert tuples(found, "a", "b", "valid_from", "valid_to") == [row for row in shared if not row[3] or row[2] < row[3]]
+    assert tuples(found, "a", "b", "valid_from", "valid_to") == [
+        row for row in shared if not row[3] or row[2] < row[3]
+    ]
 
 
 def test_columns_are_cut_by_code_point_and_overridden_unless_null(spark):
@@ -74,16 +93,31 @@ def test_columns_are_cut_by_code_point_and_overridden_unless_null(spark):
 def test_null_is_a_key_for_distinct_on_append_and_upsert(spark):
     target = frame(spark, [(None, "old"), (1, "old")], "k int, v string")
     rows = frame(spark, [(None, "new"), (2, "new")], "k int, v string")
-    assert tuples(relational.append_if_absent(target, rows, ["k"])) == [(1, "old"), (2, "new"), (None, "old")]
+    assert tuples(relational.append_if_absent(target, rows, ["k"])) == [
+        (1, "old"),
+        (2, "new"),
+        (None, "old"),
+    ]
     assert tuples(relational.upsert(target, rows, ["k"])) == [(1, "old"), (2, "new"), (None, "new")]
     both = relational.union_tagged({"x": target, "y": rows}, "side")
-    assert tuples(relational.distinct_on(both, ["k"], ["v"]), "k", "side") == [(1, "x"), (2, "y"), (None, "y")]
+    assert tuples(relational.distinct_on(both, ["k"], ["v"]), "k", "side") == [
+        (1, "x"),
+        (2, "y"),
+        (None, "y"),
+    ]
 
 
 def test_checks_let_nulls_pass_except_in_unique_keys(spark):
     df = frame(spark, [(1, 5), (1, -1), (None, None), (None, 20)], "k int, v int")
-    broken = quality.check_rows(df, {"positive": "v > 0", "small": "v < 10", "keyed": "k IS NOT NULL"})
-    assert tuples(broken, "rule_name", "v") == [("keyed", 20), ("keyed", None), ("positive", -1), ("small", 20)]
+    broken = quality.check_rows(
+        df, {"positive": "v > 0", "small": "v < 10", "keyed": "k IS NOT NULL"}
+    )
+    assert tuples(broken, "rule_name", "v") == [
+        ("keyed", 20),
+        ("keyed", None),
+        ("positive", -1),
+        ("small", 20),
+    ]
     assert tuples(quality.check_unique(df, ["k"])) == [(1, 2), (None, 2)]
     assert tuples(quality.check_references(df, df, {"k": "v"})) == [(1, 2)]
 
@@ -92,7 +126,12 @@ def test_partial_updates_tell_setting_null_from_leaving_alone(spark):
     table = frame(spark, [(1, "a", "b"), (2, "a", "b")], "k int, p string, q string")
     log = frame(
         spark,
-        [(1, 1, "p", "first", None), (1, 2, "p", None, None), (2, 3, "q", None, "set"), (9, 4, "p", "x", None)],
+        [
+            (1, 1, "p", "first", None),
+            (1, 2, "p", None, None),
+            (2, 3, "q", None, "set"),
+            (9, 4, "p", "x", None),
+        ],
         "k int, t int, sets string, p string, q string",
     )
     merged = changes.apply_changes(table, log, ["k"], {"p": "sets = 'p'", "q": "sets = 'q'"}, "t")
@@ -102,15 +141,27 @@ def test_partial_updates_tell_setting_null_from_leaving_alone(spark):
 def test_only_real_changes_are_stamped_and_audited(spark):
     then, own = NOW - timedelta(days=2), NOW - timedelta(days=1)
     schema = "k int, v string, modify_dt timestamp"
-    old = frame(spark, [(1, "same", then), (2, None, then), (3, "a", then), (4, "gone", then)], schema)
-    new = frame(spark, [(1, "same", then), (2, "set", then), (3, "b", own), (5, "new", None)], schema)
+    old = frame(
+        spark, [(1, "same", then), (2, None, then), (3, "a", then), (4, "gone", then)], schema
+    )
+    new = frame(
+        spark, [(1, "same", then), (2, "set", then), (3, "b", own), (5, "new", None)], schema
+    )
     touched = changes.touch_modified(old, new, ["k"], NOW)
     stamps = [moment.timestamp() for moment in (then, NOW, own, NOW)]
     assert tuples(touched, "k", "unix_seconds(modify_dt)") == list(zip([1, 2, 3, 5], stamps))
     trail = changes.audit_trail(old, touched, ["k"])
-    assert tuples(trail, "k", "v", "operation") == [(2, "set", "U"), (3, "b", "U"), (4, "gone", "D"), (5, "new", "I")]
+    assert tuples(trail, "k", "v", "operation") == [
+        (2, "set", "U"),
+        (3, "b", "U"),
+        (4, "gone", "D"),
+        (5, "new", "I"),
+    ]
 
 
 def test_change_set_counts_repeated_rows(spark):
-    old, new = (frame(spark, [(v,) for v in values], "v int") for values in ([1, 1, 1, 2, None], [1, 2, 3, None]))
+    old, new = (
+        frame(spark, [(v,) for v in values], "v int")
+        for values in ([1, 1, 1, 2, None], [1, 2, 3, None])
+    )
     assert tuples(changes.change_set(old, new)) == [(1, "D", 2), (3, "I", 1)]

@@ -26,7 +26,12 @@ def plan_of(df):
 
 def largest_share(df):
     """The share of all rows that the fullest task of the last stage produced."""
-    sizes = df.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].value_counts().field("counts")
+    sizes = (
+        df.select("*", F.spark_partition_id().alias("task"))
+        .toArrow()["task"]
+        .value_counts()
+        .field("counts")
+    )
     return max(sizes.to_pylist()) / sum(sizes.to_pylist())
 
 
@@ -49,7 +54,9 @@ def large(configure):
 @pytest.fixture
 def hot(spark, large):
     """Rows of which a third have key 0."""
-    return spark.range(1, ROWS, numPartitions=16).selectExpr("id AS gid", "IF(id % 3 = 0, 0, id) AS k")
+    return spark.range(1, ROWS, numPartitions=16).selectExpr(
+        "id AS gid", "IF(id % 3 = 0, 0, id) AS k"
+    )
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(hot):
@@ -104,8 +111,12 @@ def test_addresses_read_each_large_table_once_and_only_what_they_need(spark, dat
     ],
     ids=lambda query: query.__name__,
 )
-def test_plans_need_no_broadcast_no_product_no_single_task_and_no_python(query, spark, data_dir, large):
-    assert not re.findall("Broadcast|CartesianProduct|SinglePartition|Python", plan_of(query(spark, data_dir)))
+def test_plans_need_no_broadcast_no_product_no_single_task_and_no_python(
+    query, spark, data_dir, large
+):
+    assert not re.findall(
+        "Broadcast|CartesianProduct|SinglePartition|Python", plan_of(query(spark, data_dir))
+    )
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -113,7 +124,9 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster = Mock(
+        **{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
+    )
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)

@@ -21,8 +21,11 @@ def addresses(spark):
 
 
 def answers(spark, find, texts):
-    """The numbers that a search gives for each text. The typing errors are made up for the tests."""
-    rows = [{"request_id": place, "request_kind": "text", "query_text": text} for place, text in enumerate(texts)]
+    """What a search gives for each text. The typing errors are made up for the tests."""
+    rows = [
+        {"request_id": place, "request_kind": "text", "query_text": text}
+        for place, text in enumerate(texts)
+    ]
     found = tuples(find(table(spark, model.REQUESTS, rows * 2), addresses(spark)))
     return {text: [row[1:] for row in found if row[0] == place] for place, text in enumerate(texts)}
 
@@ -32,13 +35,23 @@ def test_containment_equals_testing_every_pair_with_rare_and_common_tokens(spark
     vocabulary = [*"aaaaabbbbcccdde", *(f"w{number}" for number in range(30))]
 
     def token_sets(count, most):
-        return [(key, sorted(set(chance.choices(vocabulary, k=chance.randint(0, most))))) for key in range(count)]
-
-    documents, queries = token_sets(150, 6), [*token_sets(150, 3), (-1, ["a", "unknown"]), (-2, None)]
+        return [
+            (key, sorted(set(chance.choices(vocabulary, k=chance.randint(0, most)))))
+            for key in range(count)
+        ]
+
+    documents, queries = token_sets(150, 6), [
+        *token_sets(150, 3),
+        (-1, ["a", "unknown"]),
+        (-2, None),
+    ]
     index = TokenIndex(frame(spark, documents, "d int, tokens array<string>"), common_token=10)
     found = index.containing(frame(spark, queries, "q int, tokens array<string>"))
     assert tuples(found, "q", "d") == [
-        (q, d) for q, wanted in queries for d, held in documents if wanted and set(wanted) <= set(held)
+        (q, d)
+        for q, wanted in queries
+        for d, held in documents
+        if wanted and set(wanted) <= set(held)
     ]
 
 
@@ -62,12 +75,22 @@ def test_one_error_is_forgiven_in_one_long_word_only(spark):
 
 
 def test_stemmed_search_ignores_inflection_accents_and_stop_words(spark):
-    expected = {"de Molenstraten 12345 te Zuidhoek": [(3,)], "achter hoven elst": [(4,)], "de het": []}
+    expected = {
+        "de Molenstraten 12345 te Zuidhoek": [(3,)],
+        "achter hoven elst": [(4,)],
+        "de het": [],
+    }
     assert answers(spark, search.stemmed_search, expected) == expected
 
 
 def test_matching_without_confirmed_requests_prefers_the_closest_label(spark):
-    expected = {"Molenstraat 1 Zuidhoek": 1, "MOLENSTRAT 1 a": 2, "Achter de Hoven 1 Elders": 4, "xyz": None, "": None}
+    expected = {
+        "Molenstraat 1 Zuidhoek": 1,
+        "MOLENSTRAT 1 a": 2,
+        "Achter de Hoven 1 Elders": 4,
+        "xyz": None,
+        "": None,
+    }
     texts = frame(spark, list(enumerate(expected)), "request_id long, query_text string")
     confirmed = frame(spark, [], "request_id long, confirmed_number long")
     found = match_addresses(texts, confirmed, addresses(spark))
@@ -75,9 +98,22 @@ def test_matching_without_confirmed_requests_prefers_the_closest_label(spark):
 
 
 def test_postcodes_come_from_the_same_side_when_the_data_says_that_sides_differ(spark):
-    known = [(1, house, "EVEN" if house % 2 == 0 else "ODD") for house in range(40) if house not in (10, 12, 14)]
-    rows = [*known, (1, 12, None), (1, 2_000_000_001, None), (2, 1, "ONLY"), (2, 2, None), (3, 1, None)]
-    found = infer_postcodes(frame(spark, rows, "street_id long, huisnummer int, known_postcode string"))
+    known = [
+        (1, house, "EVEN" if house % 2 == 0 else "ODD")
+        for house in range(40)
+        if house not in (10, 12, 14)
+    ]
+    rows = [
+        *known,
+        (1, 12, None),
+        (1, 2_000_000_001, None),
+        (2, 1, "ONLY"),
+        (2, 2, None),
+        (3, 1, None),
+    ]
+    found = infer_postcodes(
+        frame(spark, rows, "street_id long, huisnummer int, known_postcode string")
+    )
     assert tuples(found, "street_id", "huisnummer", "predicted_postcode") == [
         (1, 12, "EVEN"),
         (1, 2_000_000_001, "ODD"),

@@ -21,26 +21,61 @@ JSON_FAULTS = [
     *[
         (NUMBERS, payload, "malformed")
         for payload in (
-            *["", " ", "null", "1", '[{"identificatie":1}]', '{"identificatie":1', "{'identificatie':1}"],
-            *['{"identificatie":1} x', '{"identificatie":1}{}', '{"identificatie":1},2', '{"identificatie":1}]'],
+            *[
+                "",
+                " ",
+                "null",
+                "1",
+                '[{"identificatie":1}]',
+                '{"identificatie":1',
+                "{'identificatie':1}",
+            ],
+            *[
+                '{"identificatie":1} x',
+                '{"identificatie":1}{}',
+                '{"identificatie":1},2',
+                '{"identificatie":1}]',
+            ],
         )
     ],
-    *[(NUMBERS, payload, "no_id") for payload in ("{}", '{"identificatie":null}', '{"Identificatie":1}')],
+    *[
+        (NUMBERS, payload, "no_id")
+        for payload in ("{}", '{"identificatie":null}', '{"Identificatie":1}')
+    ],
     (NUMBERS, '{"huisnummer":"twee"}', "bad_value"),
     (NUMBERS, '{"identificatie":9223372036854775808}', "bad_value"),
-    (NUMBERS, ' {"geopunt":"of another table","extra":[1,{}],"huisnummer":null,"identificatie":1}\n', None),
+    (
+        NUMBERS,
+        ' {"geopunt":"of another table","extra":[1,{}],"huisnummer":null,"identificatie":1}\n',
+        None,
+    ),
 ]
 VALUES = {
-    (NUMBERS, "huisnummer"): (["-0", "2147483647"], ['"1"', "1.0", "1e2", "true", "2147483648", "[1]"]),
+    (NUMBERS, "huisnummer"): (
+        ["-0", "2147483647"],
+        ['"1"', "1.0", "1e2", "true", "2147483648", "[1]"],
+    ),
     (NUMBERS, "officieel"): (["false"], ["0", '"true"']),
     (NUMBERS, "postcode"): (['""', '"null"'], ["1234", "{}", "true"]),
     (NUMBERS, "documentdatum"): (
         ['"2024-02-29"', '"1500-01-01"'],
-        ['"2023-02-29"', '"2024-2-9"', '"2024-01-01T00:00:00"', '"0000-01-01"', '"2024-01-01\\n"', "20240101"],
+        [
+            '"2023-02-29"',
+            '"2024-2-9"',
+            '"2024-01-01T00:00:00"',
+            '"0000-01-01"',
+            '"2024-01-01\\n"',
+            "20240101",
+        ],
     ),
     (NUMBERS, BEGIN): (
         ['"2025-03-30T02:30:00"', '"2024-01-01T23:59:59.000001"'],
-        ['"2024-01-01"', '"2024-01-01 00:00:00"', '"2024-01-01T24:00:00"', '"2024-01-01T00:00:00Z"'],
+        [
+            '"2024-01-01"',
+            '"2024-01-01 00:00:00"',
+            '"2024-01-01T24:00:00"',
+            '"2024-01-01T00:00:00Z"',
+        ],
     ),
     (model.DWELLINGS, "geopunt"): (
         ['{"y":2,"x":1e3}', '{"x":1.5,"y":2,"z":null,"m":"?"}'],
@@ -54,16 +89,31 @@ VALUES = {
 
 
 def awkward_numbers(file_id, first_gid=1):
-    values = {BEGIN: datetime(2025, 3, 30, 2, 30, 0, 120), "documentdatum": date(1901, 2, 3), "huisnummer": 1}
+    values = {
+        BEGIN: datetime(2025, 3, 30, 2, 30, 0, 120),
+        "documentdatum": date(1901, 2, 3),
+        "huisnummer": 1,
+    }
     return [
-        number(gid, 9_999_999_999_999_999 - gid, file_id, documentnummer=text, huisletter=text, **values)
+        number(
+            gid,
+            9_999_999_999_999_999 - gid,
+            file_id,
+            documentnummer=text,
+            huisletter=text,
+            **values,
+        )
         for gid, text in enumerate(AWKWARD_TEXTS, first_gid)
     ]
 
 
 def test_each_json_fault_gets_its_reason(spark):
     cases = JSON_FAULTS + [
-        (name, f'{{"identificatie":1,"{column}":{value}}}', None if value in fitting else "bad_value")
+        (
+            name,
+            f'{{"identificatie":1,"{column}":{value}}}',
+            None if value in fitting else "bad_value",
+        )
         for (name, column), (fitting, others) in VALUES.items()
         for value in fitting + others
     ]
@@ -73,12 +123,17 @@ def test_each_json_fault_gets_its_reason(spark):
 
 
 def test_json_records_keep_every_value(spark):
-    rows = {NUMBERS: awkward_numbers(7), model.TOWNS: [version(1, 2, 7, geovlak=[[box(0.1, 0.2, 155000.333, 1e-3)]])]}
+    rows = {
+        NUMBERS: awkward_numbers(7),
+        model.TOWNS: [version(1, 2, 7, geovlak=[[box(0.1, 0.2, 155000.333, 1e-3)]])],
+    }
     raw = [record(row["gid"], 7, row, name) for name in rows for row in rows[name]]
     records = read_json_records(table(spark, model.DELTA_RECORDS, raw))
     for name in rows:
         columns = REGISTER[name].delivered.names
-        assert_same_rows(records.readable[name].select(columns), table(spark, name, rows[name]).select(columns))
+        assert_same_rows(
+            records.readable[name].select(columns), table(spark, name, rows[name]).select(columns)
+        )
 
 
 def test_text_formats_lose_nothing(spark, tmp_path):
@@ -87,7 +142,9 @@ def test_text_formats_lose_nothing(spark, tmp_path):
         delivery = awkward_numbers(file_id, len(rows) + 1)
         write_files(table(spark, NUMBERS, delivery), str(tmp_path), file_format, by_delivery=True)
         rows += delivery
-    assert_same_rows(read_files(spark, str(tmp_path), REGISTER[NUMBERS].schema), table(spark, NUMBERS, rows))
+    assert_same_rows(
+        read_files(spark, str(tmp_path), REGISTER[NUMBERS].schema), table(spark, NUMBERS, rows)
+    )
 
 
 def test_a_dump_is_read_in_the_order_of_its_files_and_lines(spark, tmp_path, configure):
@@ -133,7 +190,8 @@ PLOT = """<?xml version="1.0"?><x:all xmlns:x="urn:x" xmlns:o="urn:o" xmlns:gml=
   </o:tijdvakgeldigheid>
 </o:Ligplaats></x:all>"""
 FAULTY = """<all><Pand><identificatie>1</identificatie></Pand>
-<Woonplaats><identificatie>1</identificatie><aanduidingRecordInactief>?</aanduidingRecordInactief></Woonplaats>
+<Woonplaats><identificatie>1</identificatie>
+  <aanduidingRecordInactief>?</aanduidingRecordInactief></Woonplaats>
 <Woonplaats><woonplaatsNaam>Nameless</woonplaatsNaam></Woonplaats>
 <Woonplaats><identificatie>1</identificatie><woonplaatsNa"""
 
@@ -149,9 +207,18 @@ def test_exchange_archives_are_read_through_nested_zips(spark, tmp_path):
 
     records = read_archives(spark, str(tmp_path))
     begin = datetime(2010, 10, 20, 13, 14, 15, 500_000)
-    columns = "file_id", "identificatie", model.INACTIVE, BEGIN, "soort", "hoofdadres", "status", "geovlak[0][0].x"
-    assert tuples(records.readable[model.PLOTS], *columns) == [
-        (1014, 9999020000000001, False, begin, "LIG", 1200000000001, "Plaats aangewezen", [0, 4.5, 0, 0])
+    columns = "file_id", "identificatie", model.INACTIVE, BEGIN, "soort", "hoofdadres", "status"
+    assert tuples(records.readable[model.PLOTS], *columns, "geovlak[0][0].x") == [
+        (
+            1014,
+            9999020000000001,
+            False,
+            begin,
+            "LIG",
+            1200000000001,
+            "Plaats aangewezen",
+            [0, 4.5, 0, 0],
+        )
     ]
     assert tuples(records.readable[model.BRIDGE], "nevenadres", BEGIN) == [(2, begin), (3, begin)]
     reasons = ["unknown_table", "bad_value", "no_id", "malformed"]

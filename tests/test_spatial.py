@@ -7,7 +7,12 @@ from registerkit.operators.nearest import nearest_site
 from tests.builders import box, frame, ring, tuples
 
 BOUNDS = "min_x double, min_y double, max_x double, max_y double"
-ODD_BOXES = [(0.0, 0.0, 0.0, 0.0), (5.0, 0.0, 1.0, 9.0), (None, 0.0, 9.0, 9.0), (-1.7e308, -1.7e308, 1.7e308, 1.7e308)]
+ODD_BOXES = [
+    (0.0, 0.0, 0.0, 0.0),
+    (5.0, 0.0, 1.0, 9.0),
+    (None, 0.0, 9.0, 9.0),
+    (-1.7e308, -1.7e308, 1.7e308, 1.7e308),
+]
 
 
 def random_boxes(seed):
@@ -19,7 +24,7 @@ def random_boxes(seed):
 
 
 def meet(a, b):
-    return None not in a + b and max(a[0], b[0]) <= min(a[2], b[2]) and max(a[1], b[1]) <= min(a[3], b[3])
+    return None not in a + b and all(max(a[i], b[i]) <= min(a[i + 2], b[i + 2]) for i in (0, 1))
 
 
 def test_points_in_boxes_equals_testing_every_pair(spark):
@@ -27,20 +32,28 @@ def test_points_in_boxes_equals_testing_every_pair(spark):
     found = spatial.points_in_boxes(
         frame(spark, points, "p int, x double, y double"), frame(spark, boxes, f"b int, {BOUNDS}")
     )
-    assert tuples(found, "p", "b") == [(p[0], b[0]) for p in points for b in boxes if meet(p[1:] * 2, b[1:])]
+    assert tuples(found, "p", "b") == [
+        (p[0], b[0]) for p in points for b in boxes if meet(p[1:] * 2, b[1:])
+    ]
 
 
 def test_bbox_join_gives_every_meeting_pair_once(spark):
     these, those = random_boxes(3), random_boxes(4)
-    found = spatial.bbox_join(frame(spark, these, f"a int, {BOUNDS}"), frame(spark, those, f"b int, {BOUNDS}"))
-    assert tuples(found, "a", "b") == [(a[0], b[0]) for a in these for b in those if meet(a[1:], b[1:])]
+    found = spatial.bbox_join(
+        frame(spark, these, f"a int, {BOUNDS}"), frame(spark, those, f"b int, {BOUNDS}")
+    )
+    assert tuples(found, "a", "b") == [
+        (a[0], b[0]) for a in these for b in those if meet(a[1:], b[1:])
+    ]
 
 
 def test_outlines_cover_their_borders_but_not_their_holes(spark):
     corners = [(20 - abs(step), step) for step in range(-20, 20)]
     diamond = ring(*corners, *((-x, -y) for x, y in corners))
     shapes = [(1, [[diamond, box(-3, -3, 3, 3)]]), (2, [[ring((0, 0), (5, 5), (9, 9))]]), (3, None)]
-    bands = spatial.outline_bands(frame(spark, shapes, f"k int, shape {OUTLINE.simpleString()}"), "k", "shape")
+    bands = spatial.outline_bands(
+        frame(spark, shapes, f"k int, shape {OUTLINE.simpleString()}"), "k", "shape"
+    )
     assert bands.count() > 5
     grid = [(float(x), float(y)) for x in range(-22, 23) for y in range(-22, 23)]
     inside = {(x, y) for x, y in grid if abs(x) + abs(y) <= 20 and max(abs(x), abs(y)) >= 3}
@@ -60,15 +73,23 @@ def test_nearest_equals_measuring_every_pair(spark):
     ]
     sites = [(site, x, y) for site, (x, y) in enumerate(places)]
     points = [
-        *((chance.gauss(0, scale), chance.gauss(0, scale)) for scale in (10, 1000, 1e7) for _ in range(40)),
+        *(
+            (chance.gauss(0, scale), chance.gauss(0, scale))
+            for scale in (10, 1000, 1e7)
+            for _ in range(40)
+        ),
         *[(5000.0, 0.0), (7000.0, 0.0)],
     ]
 
     def nearest(x, y):
-        return min((math.floor(math.hypot(x - u, y - v) * 1000 + 0.5), site) for site, u, v in sites)
+        return min(
+            (math.floor(math.hypot(x - u, y - v) * 1000 + 0.5), site) for site, u, v in sites
+        )
 
     asked = frame(spark, [*points, (None, 1.0)], "x double, y double")
     known = frame(spark, [*sites, (-1, None, None)], "site int, x double, y double")
     found = nearest_site(asked, known, ["site"])
-    assert tuples(found, "x", "y", "distance_mm", "site") == sorted((*at, *nearest(*at)) for at in points)
+    assert tuples(found, "x", "y", "distance_mm", "site") == sorted(
+        (*at, *nearest(*at)) for at in points
+    )
     assert nearest_site(asked, known.where("site < 0"), ["site"]).isEmpty()

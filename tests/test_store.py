@@ -2,7 +2,8 @@ import pytest
 
 from registerkit import model
 from registerkit.jobs import setup, snapshots
-from registerkit.model import NUMBERS
+from registerkit.jobs.compact import compact_tables
+from registerkit.model import NUMBERS, QUARANTINE
 from registerkit.sources.store import Store
 from tests.builders import fill, number, table, tuples, village
 from tests.compare import assert_same_rows
@@ -34,13 +35,25 @@ def test_a_store_is_created_once_and_holds_only_its_registry(spark, tmp_path):
         setup.create_store(spark, str(tmp_path))
 
 
+def test_compacting_keeps_all_rows_also_of_a_partitioned_table(spark, store):
+    rows = [{"file_id": 1001 + place % 2, "record_id": place} for place in range(3)]
+    for batch in ([], *([row] for row in rows)):
+        with store.transaction() as pending:
+            pending.write(append={QUARANTINE: table(spark, QUARANTINE, batch)})
+    assert compact_tables(store, max_folders=3) == [QUARANTINE]
+    assert compact_tables(store, max_folders=1) == []
+    assert_same_rows(store[QUARANTINE], table(spark, QUARANTINE, rows))
+
+
 def test_a_snapshot_stands_alone_is_not_overwritten_and_restores_exactly(spark, store, tmp_path):
     tables = village(spark)
     snapshot = snapshots.snapshot_tables(fill(store, tables), str(tmp_path), 1001, "dups")
     fill(store, {NUMBERS: table(spark, NUMBERS, [])})
     assert snapshots.snapshot_tables(store, str(tmp_path), 1001, "dups").tables == snapshot.tables
 
-    restored = snapshots.restore_snapshot(Store(spark, str(tmp_path / "1001-dups")), str(tmp_path / "new"))
+    restored = snapshots.restore_snapshot(
+        Store(spark, str(tmp_path / "1001-dups")), str(tmp_path / "new")
+    )
     for name, rows in tables.items():
         assert restored[name].schema == rows.schema
         assert all(folder.startswith(restored.root) for folder in restored.tables[name].folders)

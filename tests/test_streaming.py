@@ -13,7 +13,19 @@ from registerkit.streaming import deliveries
 from registerkit.streaming.current import current_table, stream_current
 from registerkit.streaming.geocoding import ANSWERS, stream_geocoding
 from registerkit.streaming.ledger import stream_changes
-from tests.builders import AS_OF, LONG_AGO, NOW, fill, ledger_row, number, record, table, tuples, village, write_folder
+from tests.builders import (
+    AS_OF,
+    LONG_AGO,
+    NOW,
+    fill,
+    ledger_row,
+    number,
+    record,
+    table,
+    tuples,
+    village,
+    write_folder,
+)
 from tests.compare import assert_same_rows, run_sql
 from tests.test_ledger import ledger_tables, random_statements
 
@@ -30,7 +42,7 @@ class StopsAfterABatch(Store):
 
 @pytest.fixture
 def feed(spark, store, tmp_path):
-    """Send pieces of a table through a stream, with a restart after each and a crash in the first."""
+    """Stream pieces of a table, with a restart after each and a crash in the first."""
 
     def run(name, pieces, start):
         inbox = tmp_path / "inbox"
@@ -49,7 +61,11 @@ def feed(spark, store, tmp_path):
 
 RECORDS = [
     [record(1, 1002, number(0, 1)), record(2, 1002, number(0, 2))],
-    [record(3, 1002, number(0, 2)), record(4, 1002, "cut"), record(5, 1003, number(0, 1, postcode="2000BB"))],
+    [
+        record(3, 1002, number(0, 2)),
+        record(4, 1002, "cut"),
+        record(5, 1003, number(0, 1, postcode="2000BB")),
+    ],
 ]
 
 
@@ -74,7 +90,10 @@ def test_progress_counts_each_record_once(store, feed):
 
 
 def test_each_replaced_row_is_archived_once(store, feed):
-    pieces = [[number(1, 1), number(2, 2), number(3, 1)], [number(7, 2, 1002), number(8, 2, 1003), number(9, 1, 1003)]]
+    pieces = [
+        [number(1, 1), number(2, 2), number(3, 1)],
+        [number(7, 2, 1002), number(8, 2, 1003), number(9, 1, 1003)],
+    ]
     feed(NUMBERS, pieces, lambda rows, into: deliveries.stream_versions(rows, into, NUMBERS))
     archived = tuples(store[ARCHIVE], "gid", "replaced_by", "file_id")
     assert archived == [(1, 3, 1001), (2, 7, 1002), (3, 9, 1003), (7, 8, 1003)]
@@ -84,7 +103,13 @@ def test_each_replaced_row_is_archived_once(store, feed):
 def test_current_rows_fall_back_disappear_and_ignore_stale_copies(store, feed):
     closed, corrected = {END: LONG_AGO}, {model.CORRECTION: 1}
     pieces = [
-        [number(1, 1), number(2, 1, **corrected), number(3, 2), number(9, 3, **closed), number(5, 4)],
+        [
+            number(1, 1),
+            number(2, 1, **corrected),
+            number(3, 2),
+            number(9, 3, **closed),
+            number(5, 4),
+        ],
         [number(6, 1, **corrected, **closed), number(7, 2, **closed), number(4, 3), number(8, 5)],
     ]
     feed(NUMBERS, pieces, lambda rows, into: stream_current(rows, into, NUMBERS, AS_OF))
@@ -103,9 +128,18 @@ def test_ledger_statements_are_applied_once(spark, store, feed, tmp_path):
 
 def test_a_retried_request_is_answered_once(spark, store, feed):
     def request(request_id, postcode, kind="address"):
-        return dict(request_id=request_id, received_at=NOW, request_kind=kind, postcode=postcode, huisnummer=1)
+        return dict(
+            request_id=request_id,
+            received_at=NOW,
+            request_kind=kind,
+            postcode=postcode,
+            huisnummer=1,
+        )
 
     refresh_table(fill(store, village(spark)), "geo_adres", AS_OF)
-    pieces = [[request(1, "1000 aa")] * 2, [request(1, "1000 aa"), request(2, " "), request(3, "1000AA", "id")]]
+    pieces = [
+        [request(1, "1000 aa")] * 2,
+        [request(1, "1000 aa"), request(2, " "), request(3, "1000AA", "id")],
+    ]
     feed(model.REQUESTS, pieces, stream_geocoding)
     assert tuples(store[ANSWERS], "request_id", "match_count", "x") == [(1, 1, 1), (2, 0, None)]

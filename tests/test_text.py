@@ -7,7 +7,9 @@ from tests.builders import frame
 
 def applied(spark, function, values, kind="string"):
     """Each value with what a column function makes of it."""
-    rows = frame(spark, list(enumerate(values)), f"place int, v {kind}").select("place", function("v"))
+    rows = frame(spark, list(enumerate(values)), f"place int, v {kind}").select(
+        "place", function("v")
+    )
     return dict(zip(values, (result for _, result in sorted(rows.collect()))))
 
 
@@ -22,7 +24,8 @@ def test_labels_keep_the_place_of_letter_and_suffix(spark):
     df = frame(spark, parts, "s string, n int, l string, x string, t string")
     labelled = df.select(text.address_label(*df.columns).alias("label"))
     tokenized = labelled.withColumn("tokens", text.search_tokens("label"))
-    assert list(map(tuple, tokenized.select("label", text.format_search_tokens("tokens")).collect())) == [
+    written = tokenized.select("label", text.format_search_tokens("tokens"))
+    assert list(map(tuple, written.collect())) == [
         ("Dam 1  Aa", "1:2 aa:3 dam:1"),
         ("Dam 1 bis Aa", "1:2 aa:4 bis:3 dam:1"),
         ("Dam 1  Aa", "1:2 aa:3 dam:1"),
@@ -39,20 +42,48 @@ def test_tokens_are_runs_of_letters_and_digits(spark):
 
 def test_postcodes(spark):
     values = ["1234AB", " 1234 ab", "1234AB\n", "12", " ", None]
-    assert list(applied(spark, text.postcode_key, values).values()) == ["1234AB", "1234AB", "1234AB\n", "12", None, None]
-    assert list(applied(spark, text.is_postcode, values).values()) == [True, False, False, False, False, None]
+    assert list(applied(spark, text.postcode_key, values).values()) == [
+        "1234AB",
+        "1234AB",
+        "1234AB\n",
+        "12",
+        None,
+        None,
+    ]
+    assert list(applied(spark, text.is_postcode, values).values()) == [
+        True,
+        False,
+        False,
+        False,
+        False,
+        None,
+    ]
     assert applied(spark, text.postcode_prefix, ["1234AB", "12"]) == {"1234AB": "1234", "12": "12"}
 
 
 def test_urls_must_be_whole_and_have_a_host(spark):
     valid = ["http://full", "svn+ssh://a-b.example:22/x?y=1#z", "https://example.org?"]
-    invalid = ["not a url", "http://", "http://a/b c", "http://a:/", "http://a\n", "1ttp://a", "http://é.org", "", None]
-    assert applied(spark, text.is_url, valid + invalid) == {url: url in valid for url in valid + invalid}
+    invalid = [
+        "not a url",
+        "http://",
+        "http://a/b c",
+        "http://a:/",
+        "http://a\n",
+        "1ttp://a",
+        "http://é.org",
+        "",
+        None,
+    ]
+    assert applied(spark, text.is_url, valid + invalid) == {
+        url: url in valid for url in valid + invalid
+    }
 
 
 def test_times_are_written_in_utc_even_in_the_sessions_daylight_saving_gap(spark):
     moment = datetime(2025, 3, 30, 2, 5, 59, tzinfo=timezone.utc)
-    assert applied(spark, formats.format_timestamp, [moment], "timestamp") == {moment: "30-Mar/2025 02:05"}
+    assert applied(spark, formats.format_timestamp, [moment], "timestamp") == {
+        moment: "30-Mar/2025 02:05"
+    }
 
 
 def test_abbreviations_at_and_around_their_width(spark):
