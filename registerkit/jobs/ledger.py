@@ -72,19 +72,19 @@ def quarantine_changes(store: Store, changes: DataFrame) -> None:
     """A dry run of a change log: store the statements that would be refused, and apply none."""
     with store.transaction() as pending:
         pending.write(
-            replace={DRY_RUN_REFUSALS: rules.refused(rules.judge_changes(store[LEDGER], changes))}
+            replace={DRY_RUN_REFUSALS: rules.refused(rules.vet_changes(store[LEDGER], changes))}
         )
 
 
 def merge_changes(pending: Transaction, changes: DataFrame) -> None:
     """Apply updates and deletes in ``change_id`` order, and set aside those that break a rule."""
-    judged = checkpoint(rules.judge_changes(pending[LEDGER], changes))
-    images = checkpoint(rules.effects(judged))
+    vetted = checkpoint(rules.vet_changes(pending[LEDGER], changes))
+    images = checkpoint(rules.effects(vetted))
     pending.write(
         replace={LEDGER: rules.after_effects(pending[LEDGER], images)},
         append={
             LEDGER_HISTORY: _as_history(pending, images),
-            REFUSED_CHANGES: rules.refused(judged),
+            REFUSED_CHANGES: rules.refused(vetted),
         },
     )
 

@@ -62,9 +62,9 @@ def split_duplicates(
     Removed rows name that winner in ``replaced_by``.
     """
     winners = winners.selectExpr(*key, "winner_gid AS replaced_by")
-    judged = skew_join(df, winners, key, "left").select(*df.columns, "replaced_by")
-    kept = judged.where("replaced_by IS NULL OR gid >= replaced_by").drop("replaced_by")
-    return kept, judged.where("gid < replaced_by")
+    vetted = skew_join(df, winners, key, "left").select(*df.columns, "replaced_by")
+    kept = vetted.where("replaced_by IS NULL OR gid >= replaced_by").drop("replaced_by")
+    return kept, vetted.where("gid < replaced_by")
 
 
 def deduplicate(df: DataFrame, key: Sequence[str], mark: Mark = 0) -> tuple[DataFrame, DataFrame]:

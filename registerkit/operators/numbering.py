@@ -23,9 +23,10 @@ def dense_ids(
     The sorted partitions are checkpointed, because their boundaries come from a sample and
     would differ if computed again. Only one count per partition is collected.
     """
-    placed = checkpoint(
-        order_rows(df, order_by).withColumn("_slot", F.monotonically_increasing_id())
-    )
+    # Where a row comes from breaks the last ties, so that many equal rows can still be divided.
+    traced = df.selectExpr("*", "spark_partition_id() AS _origin")
+    ordered = order_rows(traced, [*order_by, "_origin"]).drop("_origin")
+    placed = checkpoint(ordered.selectExpr("*", "monotonically_increasing_id() AS _slot"))
     partition = f"int(shiftright(_slot, {_PLACE_BITS}))"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))

@@ -39,7 +39,7 @@ class DerivedTables:
         return DERIVATIONS[name].build(self)
 
     def computed(self, *names: str) -> DerivedTables:
-        """The same tables with the named ones computed once, for when several others read them."""
+        """The same tables with the named ones computed now, once and side by side."""
         spark = self.register[TOWNS].sparkSession
         tables = concurrently(spark, lambda name: checkpoint(self[name]), names)
         return DerivedTables(self.register, {**self.ready, **dict(zip(names, tables))})

@@ -24,6 +24,7 @@ from registerkit.plans.addresses import ADDRESS_COLUMNS, join_areas
 from registerkit.plans.boundaries import area_boxes, town_outlines
 from registerkit.plans.gazetteers import STREET
 from registerkit.plans.register import Register
+from registerkit.session import checkpoint
 
 # From best to worst: the level, its table, and the columns that must match.
 _FALLBACKS = (
@@ -49,14 +50,24 @@ _PLACE_SPELLINGS = {
 
 def requests_of_kind(requests: DataFrame, kind: str, *columns: str) -> DataFrame:
     """``request_id`` and ``columns`` of one kind of request; a retried request counts once."""
-    return requests.where(f"request_kind = {quoted(kind)}").select(
-        "request_id", *columns
-    ).distinct()
+    of_kind = requests.where(f"request_kind = {quoted(kind)}")
+    return of_kind.select("request_id", *columns).distinct()
 
 
 def lookup_keys(requests: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
-    """Each request with every row that matches it, or with nulls if none does."""
-    return requests.select(*dict.fromkeys(["request_id", *on])).join(table, on, "left")
+    """``request_id`` and the keys of each request, with every row that matches or with nulls."""
+    keyed = requests.select("request_id", *on)
+    return with_unmatched(keyed.join(table, on), keyed)
+
+
+def with_unmatched(matches: DataFrame, requests: DataFrame) -> DataFrame:
+    """The matches, and one row for each request that has none.
+
+    Unlike a left join, this lets Spark split a key that is hot on either side.
+    """
+    matches = checkpoint(matches)
+    answered = matches.select("request_id").distinct()
+    return union_all([matches, requests.join(answered, "request_id", "left_anti")])
 
 
 def geocode_by_postcode(requests: DataFrame, derived: Tables) -> DataFrame:
@@ -104,7 +115,7 @@ def lookup_by_id(requests: DataFrame, derived: Tables) -> DataFrame:
     )
     found = probes.join(keyed, ["_by_object", "_id"])
     once = found.where("_by_object OR NOT object_id <=> adresseerbaarobject")
-    return lookup_keys(wanted, once.select("request_id", *ADDRESS_COLUMNS), ["request_id"])
+    return with_unmatched(once.select("request_id", *ADDRESS_COLUMNS), wanted.select("request_id"))
 
 
 def geocode_by_place_name(requests: DataFrame, derived: Tables) -> DataFrame:
@@ -153,7 +164,7 @@ def geocode_with_fallback(requests: DataFrame, derived: Tables) -> DataFrame:
         .agg(F.expr("min(struct(_rank, match_count, geopunt)) AS best"))
     )
     levels = quoted(*[level for level, *_ in _FALLBACKS])
-    return lookup_keys(wanted, best, ["request_id"]).selectExpr(
+    return wanted.join(best, "request_id", "left").selectExpr(
         "request_id",
         f"coalesce(get(array({levels}), best._rank), 'none') AS match_level",
         "coalesce(best.match_count, 0) AS match_count",
@@ -180,22 +191,18 @@ def nearest_address(requests: DataFrame, derived: Tables) -> DataFrame:
     """The address nearest to each requested point, however far away."""
     address = ["nummeraanduiding", "adresseerbaarobject"]
     wanted = requests_of_kind(requests, "point", "x", "y")
-    nearest = nearest_site(
-        wanted, derived["adres"].select(*address, "geopunt.x", "geopunt.y"), address
-    )
-    return skew_join(wanted, nearest, ["x", "y"], "left").select(
-        "request_id", *address, "distance_mm"
-    )
+    sites = derived["adres"].select(*address, "geopunt.x", "geopunt.y")
+    found = skew_join(wanted, nearest_site(wanted, sites, address), ["x", "y"], "left")
+    return found.select("request_id", *address, "distance_mm")
 
 
 def locate_points(requests: DataFrame, register: Register) -> DataFrame:
     """The town, municipality and province of each requested point; on a border, all of them."""
     wanted = requests_of_kind(requests, "point", "x", "y")
     towns = points_in_outlines(wanted, outline_bands(town_outlines(register), "town_id", "geovlak"))
-    areas = join_areas(towns, register, "left").select(
-        "request_id", "town_id", "gemeentecode", "provinciecode"
-    )
-    return lookup_keys(wanted, areas.distinct(), ["request_id"])
+    areas = join_areas(towns, register, "left")
+    codes = areas.select("request_id", "town_id", "gemeentecode", "provinciecode").distinct()
+    return wanted.select("request_id").join(codes, "request_id", "left")
 
 
 def _answers(table: DataFrame, columns: tuple[str, ...]) -> DataFrame:

@@ -106,7 +106,7 @@ def restated_counts(tables: Tables, name: str, as_of: datetime) -> DataFrame:
     """How each delivery rewrote the stock of things that existed at one moment in the past.
 
     The stock is not recomputed per delivery. A version enters or leaves it when a new copy
-    judges it differently, and a thing when its first version enters or its last one leaves. The
+    says otherwise, and a thing when its first version enters or its last one leaves. The
     windows run over one row per delivery.
     """
     spec = REGISTER[name]

@@ -107,15 +107,15 @@ def register_loads(ledger: DataFrame, requests: DataFrame, first_id: int) -> Dat
     outcome = """CASE WHEN NOT is_valid THEN 'invalid' WHEN archived THEN 'archived'
                       WHEN archived IS NOT NULL OR change_id > first_request THEN 'registered'
                       ELSE 'accepted' END AS outcome"""
-    judged = checkpoint(
+    vetted = checkpoint(
         skew_join(requests, holders, ["update_url"], "left").selectExpr(
             "change_id", "issued_at", "update_url", outcome
         )
     )
     accepted, _ = dense_ids(
-        judged.where("outcome = 'accepted'"), ["change_id"], first_id, "file_id"
+        vetted.where("outcome = 'accepted'"), ["change_id"], first_id, "file_id"
     )
-    return union_all([judged.where("outcome != 'accepted'"), accepted])
+    return union_all([vetted.where("outcome != 'accepted'"), accepted])
 
 
 def registered_rows(outcomes: DataFrame) -> DataFrame:
@@ -142,10 +142,10 @@ def archive_expired(
     )
 
 
-def judge_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+def vet_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """Updates and deletes with the ``reason`` for refusing them, if any, and the ``stored`` row.
 
-    Statements count in ``change_id`` order, but need not be replayed to be judged. A deleted
+    Statements count in ``change_id`` order, but need not be replayed to be vetted. A deleted
     row stays deleted and a download name is never taken away, so it is enough to know each
     delivery's first delete and first download.
     """
@@ -167,16 +167,16 @@ def judge_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
         WHEN stored.downloaded_name IS NULL AND (named_by IS NULL OR named_by > change_id)
             THEN 'no_downloaded_name'
         WHEN log_file_name IS NULL THEN 'no_log_file_name' END AS reason"""
-    judged = skew_join(statements, targets, ["file_id"], "left")
-    return judged.selectExpr(*statements.columns, "stored", reason)
+    vetted = skew_join(statements, targets, ["file_id"], "left")
+    return vetted.selectExpr(*statements.columns, "stored", reason)
 
 
-def refused(judged: DataFrame) -> DataFrame:
+def refused(vetted: DataFrame) -> DataFrame:
     """The statements that have no effect because they break a rule."""
-    return judged.where("reason IS NOT NULL").drop("stored")
+    return vetted.where("reason IS NOT NULL").drop("stored")
 
 
-def effects(judged: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> DataFrame:
+def effects(vetted: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> DataFrame:
     """A row image for each accepted statement that changes something.
 
     ``operation`` U has the row after the update and D the row before the delete. ``step`` counts
@@ -185,7 +185,7 @@ def effects(judged: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> DataFrame:
     assigned = {
         f"last_{name}": f"IF({when}, struct({name}), NULL)" for name, when in _ASSIGNS.items()
     }
-    accepted = slice_by_id(judged.where("reason IS NULL"), "change_id", ids_per_slice)
+    accepted = slice_by_id(vetted.where("reason IS NULL"), "change_id", ids_per_slice)
     before = {
         name: f"IF(last_{name} IS NULL, stored.{name}, last_{name}.{name})" for name in _ASSIGNS
     }
@@ -222,7 +222,7 @@ def effects(judged: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> DataFrame:
 
 def full_history(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """The history that starts with the ledger as it is and goes on with the changes."""
-    images = effects(checkpoint(judge_changes(ledger, changes)))
+    images = effects(checkpoint(vet_changes(ledger, changes)))
     return opening_history(ledger).unionByName(
         images.selectExpr("*", "step + 1 AS version_no").drop("step")
     )

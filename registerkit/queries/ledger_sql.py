@@ -3,7 +3,7 @@
 from registerkit.queries.common_sql import LEDGER_REPLAY, VERSIONS, same_key, statement
 
 REGISTER_DELIVERY_URLS = r"""
-WITH judged AS (
+WITH vetted AS (
     SELECT change_id, update_url,
            CASE WHEN NOT regexp_full_match(
                     coalesce(update_url, ''),
@@ -17,7 +17,7 @@ WITH judged AS (
 SELECT *, if(outcome = 'accepted',
              (SELECT coalesce(max(file_id), 1000) FROM file_ledger)
              + row_number() OVER (PARTITION BY outcome ORDER BY change_id), NULL) AS file_id
-FROM judged"""
+FROM vetted"""
 
 _REPEATS = f"""{VERSIONS},
 repeats AS (

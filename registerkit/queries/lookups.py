@@ -29,14 +29,13 @@ def lookup_addresses_by_id(
 
 def geocode_by_place_name(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The streets, towns and municipalities with the requested names."""
-    return geocoding.geocode_by_place_name(
-        _requests(spark, data_dir), derived_at(spark, data_dir, as_of)
-    )
+    derived = derived_at(spark, data_dir, as_of).computed("geo_straatnaam", "geo_gemeente")
+    return geocoding.geocode_by_place_name(_requests(spark, data_dir), derived)
 
 
 def geocode_with_fallback(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The best point for each requested address: house, postcode, street, town or municipality."""
-    derived = derived_at(spark, data_dir, as_of).computed("geo_adres", "gemeente")
+    derived = derived_at(spark, data_dir, as_of).computed("geo_adres", "geo_gemeente")
     return geocoding.geocode_with_fallback(_requests(spark, data_dir), derived)
 
 

@@ -43,9 +43,8 @@ def stream_deliveries(
 def stream_duplicate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the house numbers into an empty store; list each replaced row with its successor."""
     store = working_store(spark, data_dir)
-    deliveries.stream_versions(
-        TableFolder(spark, data_dir).stream(NUMBERS), store, NUMBERS
-    ).awaitTermination()
+    rows = TableFolder(spark, data_dir).stream(NUMBERS)
+    deliveries.stream_versions(rows, store, NUMBERS).awaitTermination()
     return store[model.ARCHIVE].select("gid", *BUSINESS_KEY, "replaced_by", "file_id")
 
 
@@ -54,9 +53,8 @@ def stream_current_house_numbers(
 ) -> DataFrame:
     """One current row per house number, kept from the stream of their versions."""
     store = working_store(spark, data_dir)
-    stream_current(
-        TableFolder(spark, data_dir).stream(NUMBERS), store, NUMBERS, as_of
-    ).awaitTermination()
+    rows = TableFolder(spark, data_dir).stream(NUMBERS)
+    stream_current(rows, store, NUMBERS, as_of).awaitTermination()
     return store[current_table(NUMBERS)].select(
         model.ID, "gid", *HOUSE, "gerelateerdeopenbareruimte"
     )
@@ -73,9 +71,8 @@ def stream_delivery_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the stream of statements, with the number of real updates to each row."""
     store = working_store(spark, data_dir, [model.LEDGER])
-    stream_changes(
-        TableFolder(spark, data_dir).stream(model.LEDGER_CHANGES), store
-    ).awaitTermination()
+    changes = TableFolder(spark, data_dir).stream(model.LEDGER_CHANGES)
+    stream_changes(changes, store).awaitTermination()
     updates = (
         store[model.LEDGER_HISTORY]
         .groupBy("file_id")

@@ -22,10 +22,8 @@ class TableFolder:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, oldest first."""
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream; each micro-batch takes all the files that are new."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")

@@ -10,6 +10,7 @@ from registerkit import session
 from registerkit.functions.sql import per_table
 from registerkit.model import NUMBERS
 from registerkit.operators import dedup, ordered
+from registerkit.operators.numbering import dense_ids
 from registerkit.operators.relational import BROADCAST_ROWS, broadcast_if_small, skew_join
 from registerkit.plans.addresses import addresses
 from registerkit.plans.register import TAGGED_KEY, Register, version_keys
@@ -70,6 +71,12 @@ def test_a_hot_key_is_spread_when_looking_back(hot):
     assert largest_share(ordered.look_back(sliced, ["k"], ["gid"], {"before": "gid"})) < 0.1
 
 
+def test_equal_rows_are_spread_when_numbered(hot):
+    numbered, count = dense_ids(hot.select("k"), ["k"])
+    assert largest_share(numbered) < 0.1
+    assert numbered.selectExpr("count(DISTINCT gid)", "max(gid)").first() == (count, ROWS - 1)
+
+
 def test_cleaning_drops_copies_before_its_only_shuffle(hot):
     plan = plan_of(dedup.cleaned(hot, ["k"]))
     assert plan.count("Exchange") == 1
