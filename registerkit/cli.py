@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from registerkit import model
 from registerkit.jobs import deduplicate, deliveries, ledger, refresh, rollback, setup, snapshots
+from registerkit.jobs.address_merge import merge_delivery, store_addresses
 from registerkit.jobs.compact import compact_tables
 from registerkit.plans.checks import bookkeeping_violations
 from registerkit.plans.ledger import load_report
@@ -122,6 +123,14 @@ def _refresh(store: Store, args: Namespace) -> None:
         print(f"{name}: refresh {number}")
 
 
+def _merge_addresses(store: Store, args: Namespace) -> None:
+    """Merge one delivery into the incremental address table, or without one, start that table."""
+    if args.delivery is None:
+        store_addresses(store, args.as_of)
+    else:
+        merge_delivery(store, args.delivery)
+
+
 def _set_manual(store: Store, args: Namespace) -> None:
     """Say which derived tables are refreshed only by name."""
     refresh.register_tables(store, args.tables)
@@ -207,6 +216,8 @@ def _parser() -> ArgumentParser:
     command("deduplicate", _deduplicate).add_argument("delivery", type=int, nargs="?")
     command("roll-back", _roll_back).add_argument("delivery", type=int)
     command("refresh", _refresh, as_of=True).add_argument("tables", nargs="*")
+    sub = command("merge-addresses", _merge_addresses, as_of=True)
+    sub.add_argument("delivery", type=int, nargs="?")
     command("set-manual", _set_manual).add_argument("tables", nargs="*")
 
     sub = command("snapshot", _snapshot)

@@ -72,12 +72,15 @@ def touched_numbers(tables: Tables, file_id: int) -> DataFrame:
     streets = delivered(model.STREETS).union(
         _referring(tables[model.STREETS], "gerelateerdewoonplaats", towns)
     )
+    # The version that gave an object its stored address may be in the archive by now.
+    stored = tables[ADDRESS_ROWS].select("adresseerbaarobject", "nummeraanduiding")
+    held = _holdings(tables).union(stored)
     return union_all(
         [
             delivered(model.NUMBERS),
             _referring(tables[model.NUMBERS], "gerelateerdeopenbareruimte", streets),
             _referring(tables[model.NUMBERS], "gerelateerdewoonplaats", towns),
-            _referring(_holdings(tables).toDF("holder", ID), "holder", delivered(*_HOLDERS)),
+            _referring(held.toDF("holder", ID), "holder", delivered(*_HOLDERS)),
         ]
     ).distinct()
 

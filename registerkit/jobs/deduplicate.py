@@ -79,6 +79,8 @@ def replay_deliveries(store: Store) -> None:
     A row leaves when the next copy of its key arrives, so archive and statistics of all steps
     follow from one pass, however many deliveries there are.
     """
+    if ARCHIVE in store:
+        raise ValueError("rows have been archived already, so the register's history is incomplete")
     with store.transaction() as pending:
         removals = remove_in_turn(pending, marks={})
         history = statistics.with_removals(statistics.delivery_history(store), removals)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from registerkit.jobs.setup import adopt_tables
-from registerkit.model import AREA_TABLES, REGISTER
+from registerkit.model import AREA_TABLES, REGISTER, STATISTICS
 from registerkit.plans.derived import DerivedTables
 from registerkit.plans.register import Register
 from registerkit.session import new_folder
@@ -36,3 +36,10 @@ def register_at(spark: SparkSession, data_dir: str, as_of: datetime) -> Register
 def derived_at(spark: SparkSession, data_dir: str, as_of: datetime) -> DerivedTables:
     """The derived tables as plans, so that a lookup computes only the columns that it needs."""
     return DerivedTables(register_at(spark, data_dir, as_of))
+
+
+def stored_statistics(store: Store) -> DataFrame:
+    """Per delivery and table: its size after loading, and the duplicates then removed."""
+    return store[STATISTICS].select(
+        "file_id", "table_name", "row_count", "max_gid", "dup_count"
+    )

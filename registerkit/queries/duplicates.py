@@ -14,8 +14,7 @@ from registerkit.operators import dedup
 from registerkit.plans import checks, statistics
 from registerkit.plans.inflation import address_inflation
 from registerkit.plans.register import TAGGED_KEY, version_keys
-from registerkit.queries.common import AS_OF, register_at, working_store
-from registerkit.queries.loading import stored_statistics
+from registerkit.queries.common import AS_OF, register_at, stored_statistics, working_store
 from registerkit.sources.tables import TableFolder
 
 

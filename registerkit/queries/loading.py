@@ -14,7 +14,7 @@ from registerkit.model import BUSINESS_KEY, END, KEYED, REGISTER
 from registerkit.operators.relational import union_tagged
 from registerkit.plans.register import version_keys
 from registerkit.plans.statistics import latest_delivery
-from registerkit.queries.common import AS_OF, REGISTER_AND_AREAS, working_store
+from registerkit.queries.common import AS_OF, REGISTER_AND_AREAS, stored_statistics, working_store
 from registerkit.session import concurrently, new_folder, spread
 from registerkit.sources.records import parse_json_records, read_json_records
 from registerkit.sources.store import Store
@@ -102,13 +102,6 @@ def snapshot_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return restored.selectExpr("stage", "table_name", delivery, "row_count", "min_gid", "max_gid")
 
 
-def stored_statistics(store: Store) -> DataFrame:
-    """Per delivery and table: its size after loading, and the duplicates then removed."""
-    return store[model.STATISTICS].select(
-        "file_id", "table_name", "row_count", "max_gid", "dup_count"
-    )
-
-
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir)[model.DELTA_RECORDS]
 

@@ -2,6 +2,7 @@ from datetime import datetime
 
 from registerkit import model
 from registerkit.jobs import address_merge
+from registerkit.jobs.deduplicate import deduplicate_delivery
 from registerkit.model import BEGIN, BRIDGE, DWELLINGS, END, NUMBERS, PLOTS, STREETS, TOWNS
 from registerkit.plans import gazetteers
 from registerkit.plans.addresses import ADDRESS_COLUMNS, PLACE_NAMES, addresses, geo_addresses
@@ -144,6 +145,7 @@ def test_merging_a_delivery_equals_deriving_everything_again(spark, store):
     }
     address_merge.store_addresses(fill(store, tables), AS_OF, earlier)
     expected = addresses(Register(tables, AS_OF)).select(*ADDRESS_COLUMNS).toArrow()
+    assert deduplicate_delivery(store, 1002) == 2
     for _ in range(2):
         address_merge.merge_delivery(store, 1002)
         assert_same_rows(store[address_merge.ADDRESS_ROWS], expected)

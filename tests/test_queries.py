@@ -1,54 +1,27 @@
 """Every query against its statement in SQL, or against what else is known of its result."""
 
-import inspect
 import json
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pyarrow as pa
 import pytest
 
 from registerkit.model import KEYED, REGISTER
-from registerkit.queries import (
-    checks,
-    checks_sql,
-    derived,
-    derived_sql,
-    duplicates,
-    duplicates_sql,
-    history,
-    history_sql,
-    learned,
-    ledger,
-    ledger_sql,
-    loading,
-    loading_sql,
-    lookups,
-    lookups_sql,
-    streams,
-    streams_sql,
-)
+from registerkit.queries import catalogue, derived_sql, duplicates_sql, learned, lookups_sql
 from registerkit.queries.common_sql import REGISTER as REGISTER_VIEWS
 from registerkit.queries.common_sql import statement
 from tests.compare import assert_same_rows, run_sql
 
-_MODULES = {
-    loading: loading_sql,
-    duplicates: duplicates_sql,
-    derived: derived_sql,
-    ledger: ledger_sql,
-    checks: checks_sql,
-    lookups: lookups_sql,
-    history: history_sql,
-    streams: streams_sql,
+QUERIES = catalogue.all_queries()
+# A statement with the name of a query, in the module beside it, states its whole result.
+STATED = {
+    name: sql
+    for name, query in QUERIES.items()
+    if find_spec(module := f"{query.__module__}_sql")
+    if (sql := getattr(import_module(module), name.upper(), None))
 }
-QUERIES = {
-    name: (query, getattr(statements, name.upper(), None))
-    for module, statements in _MODULES.items()
-    for name, query in vars(module).items()
-    if inspect.isfunction(query) and query.__module__ == module.__name__
-}
-# A statement with the name of a query states its whole result.
-STATED = {name: pair for name, pair in QUERIES.items() if pair[1]}
 
 
 def checking(*names):
@@ -63,7 +36,7 @@ def running(request, spark, any_tables):
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
     def run(name):
-        return QUERIES[name][0](spark, any_tables).toArrow()
+        return QUERIES[name](spark, any_tables).toArrow()
 
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name) for name in names}
@@ -81,7 +54,7 @@ def by_delivery(table):
 
 @checking(*STATED)
 def test_query_equals_its_sql(name, result, any_tables):
-    assert_same_rows(result, run_sql(STATED[name][1], any_tables))
+    assert_same_rows(result, run_sql(STATED[name], any_tables))
 
 
 @checking("deduplicate_delivery")
@@ -201,3 +174,12 @@ def test_held_out_requests_are_matched_to_their_confirmed_address(spark, data_di
         rows[true["request_id"]].predicted_number == true["confirmed_number"] for true in held_out
     ]
     assert sum(right) >= 0.85 * len(right) > 0
+
+
+def test_queries_can_be_listed_and_run_by_name(spark, data_dir, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(catalogue, "build_session", lambda: spark)
+    catalogue.main([])
+    assert capsys.readouterr().out.splitlines()[::2] == list(QUERIES)
+    catalogue.main(["duplicate_report", data_dir, "--output", str(tmp_path / "report")])
+    written = spark.read.parquet(str(tmp_path / "report"))
+    assert_same_rows(written, run_sql(STATED["duplicate_report"], data_dir))
