@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from registerkit.functions.formats import pack_json
 from registerkit.functions.sql import per_table, quoted
 from registerkit.model import ARCHIVE, KEYED, REGISTER, STATISTICS, TableSpec
-from registerkit.operators.dedup import deduplicate, replaced_in_turn
+from registerkit.operators.dedup import Mark, contested_keys, replaced_in_turn, split_duplicates
 from registerkit.operators.relational import absent_rows, broadcast_if_small, union_all
 from registerkit.plans import statistics
 from registerkit.plans.register import TAGGED_KEY, stacked, version_keys
-from registerkit.session import checkpoint, concurrently
+from registerkit.session import checkpoint, concurrently, scratch_table
 from registerkit.sources.store import Store, Transaction, Version
 
 # Notes which folders, up to which gids, made up the register when it last had no duplicates.
@@ -94,8 +94,7 @@ def remove_in_turn(
 
     Returns the ``table_name``, ``gid`` and that ``file_id`` of the rows removed.
     """
-    mark = per_table(marks) if any(marks.values()) else 0
-    replaced = replaced_in_turn(version_keys(pending, names=names), TAGGED_KEY, mark)
+    replaced = replaced_in_turn(version_keys(pending, names=names), TAGGED_KEY, _as_mark(marks))
     removals = checkpoint(replaced.selectExpr("table_name", "gid", "replaced_by", "replaced_in"))
     _remove(pending, removals)
     return removals.withColumnRenamed("replaced_in", "file_id")
@@ -116,7 +115,9 @@ def archive_duplicates(removed: DataFrame, spec: TableSpec) -> DataFrame:
 def _deduplicate(
     store: Store, file_id: int, marks: Mapping[str, int], max_gids: dict[str, int]
 ) -> int:
-    _, removed = deduplicate(version_keys(store), TAGGED_KEY, per_table(marks))
+    keys = version_keys(store)
+    winners = scratch_table(contested_keys(keys, TAGGED_KEY, _as_mark(marks)))
+    _, removed = split_duplicates(keys, winners, TAGGED_KEY)
     removals = checkpoint(
         removed.selectExpr("table_name", "gid", "replaced_by", f"{file_id}L AS replaced_in")
     )
@@ -135,6 +136,10 @@ def _deduplicate(
     return sum(counts.values())
 
 
+def _as_mark(marks: Mapping[str, int]) -> Mark:
+    return per_table(marks) if any(marks.values()) else 0
+
+
 def _clean_up_to(version: Version, marks: Mapping[str, int]) -> bool:
     """Whether all rows at or below the marks were there when the register was last clean."""
     if not any(marks.values()):

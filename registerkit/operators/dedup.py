@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions.sql import all_present
-from registerkit.operators.ordered import SLICE, look_ahead, slice_by_id
+from registerkit.operators.ordered import with_neighbours
 from registerkit.operators.relational import distinct_on, skew_join
+from registerkit.session import checkpoint
 
 Mark = int | str
 
@@ -39,9 +40,19 @@ def key_counts(df: DataFrame, key: Sequence[str], mark: Mark) -> DataFrame:
     )
 
 
+def new_keys(df: DataFrame, key: Sequence[str], mark: Mark) -> DataFrame:
+    """The keys above the mark, with ``winner_gid`` and ``new_rows``. Old rows are not read."""
+    return key_counts(df.where(f"gid > {mark}"), key, mark).drop("old_rows")
+
+
+def contested_keys(df: DataFrame, key: Sequence[str], mark: Mark) -> DataFrame:
+    """The keys that may lose a row, as far as the new rows alone can tell."""
+    return new_keys(df, key, mark) if mark else batch_duplicates(df, key, mark)
+
+
 def batch_duplicates(df: DataFrame, key: Sequence[str], mark: Mark) -> DataFrame:
-    """Keys that the new rows repeat among themselves. Old rows are not read."""
-    return _new_keys(df, key, mark).where("new_rows > 1")
+    """Keys that the new rows repeat among themselves."""
+    return new_keys(df, key, mark).where("new_rows > 1")
 
 
 def cross_batch_duplicates(df: DataFrame, key: Sequence[str], mark: Mark) -> DataFrame:
@@ -72,7 +83,7 @@ def deduplicate(df: DataFrame, key: Sequence[str], mark: Mark = 0) -> tuple[Data
 
     Copies that all lie at or below the mark stay; mark 0 cleans the whole table.
     """
-    return split_duplicates(df, _new_keys(df, key, mark), key)
+    return split_duplicates(df, contested_keys(df, key, mark), key)
 
 
 def replaced_in_turn(df: DataFrame, key: Sequence[str], mark: Mark = 0) -> DataFrame:
@@ -83,13 +94,13 @@ def replaced_in_turn(df: DataFrame, key: Sequence[str], mark: Mark = 0) -> DataF
     """
     copies = df.where(all_present(key))
     if mark:
-        copies = skew_join(copies, _new_keys(df, key, mark), key, "left_semi")
+        copies = checkpoint(skew_join(copies, new_keys(df, key, mark), key, "left_semi"))
     successor = {
         "replaced_by": f"IF(gid > {mark}, gid, NULL)",
         "replaced_in": f"IF(gid > {mark}, file_id, NULL)",
     }
-    followed = look_ahead(slice_by_id(copies, "gid"), key, ["gid"], successor)
-    return followed.where("replaced_by IS NOT NULL").drop(SLICE)
+    followed = with_neighbours(copies, key, ["gid"], after=successor)
+    return followed.where("replaced_by IS NOT NULL")
 
 
 def payload_changes(df: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
@@ -103,7 +114,3 @@ def payload_changes(df: DataFrame, key: Sequence[str], compared: Sequence[str])
     return pairs.selectExpr(
         "gid", *key, "replaced_by AS winner_gid", f"concat_ws(',', {changed}) AS changed_columns"
     )
-
-
-def _new_keys(df: DataFrame, key: Sequence[str], mark: Mark) -> DataFrame:
-    return key_counts(df.where(f"gid > {mark}"), key, mark).drop("old_rows")

@@ -1,91 +1,124 @@
 """Looking back and ahead within a key, when one key may hold much of the table.
 
-A plain window sorts all rows of a key in one task. Here the rows are first cut into *slices*
-that follow their order. The window runs within each slice, and what a slice hands on to the
-next is worked out from one summary row per slice. Rows with a null key are only related within
-their slice, so callers leave them out.
+A window sorts all rows of a key in one task, which is fine for all but a few hot keys. Their
+rows are cut into ordered *slices* of equal size instead. The window runs within each slice, and
+what a slice hands on to the others is worked out from one summary row per slice. Both ways give
+the same result, so it does not matter that hot keys are only estimated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.session import checkpoint
 
-SLICE = "_slice"
-IDS_PER_SLICE = 16_384
+# A key with about this many rows is hot.
+HOT_ROWS = 10_000
+# How many of them the estimate looks at.
+_SEEN_PER_HOT_KEY = 20
+# Any key beyond the heaviest this many holds too small a share of the table to hold up a stage.
+_MOST_HOT_KEYS = 100_000
 
 
-def slice_by_id(df: DataFrame, id_column: str, width: int = IDS_PER_SLICE) -> DataFrame:
-    """Slice by an integer that is unique within a key: at most ``width`` of its rows per slice."""
-    return df.withColumn(SLICE, F.expr(f"{id_column} div {width}"))
+class _Lookup(NamedTuple):
+    name: str
+    value: str
+    ahead: bool
 
 
-def slice_by_range(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Slice by any order into ranges of about equal size, fixed by a checkpoint."""
-    ranged = df.repartitionByRange(*keys, *order_by)
-    return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
-
-
-def look_back(
-    sliced: DataFrame,
+def with_neighbours(
+    df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
-    values: Mapping[str, str],
+    *,
+    before: Mapping[str, str] | None = None,
+    after: Mapping[str, str] | None = None,
     position: str | None = None,
 ) -> DataFrame:
-    """Add, for each SQL expression in ``values``, its last non-null value before the row.
+    """Add columns that tell of the other rows of the same key, in a unique order.
 
-    With ``position``, a column of that name counts the key's rows from 1.
+    ``before`` and ``after`` map new columns to SQL expressions, of which they get the nearest
+    non-null value in that direction. A column named ``position`` counts the key's rows from 1.
+    ``df`` is read more than once, so it should be a scan or a checkpoint.
     """
-    return _carry(sliced, keys, order_by, values, position, descending=False)
-
-
-def look_ahead(
-    sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], values: Mapping[str, str]
+    lookups = [_Lookup(name, value, False) for name, value in (before or {}).items()]
+    lookups += [_Lookup(name, value, True) for name, value in (after or {}).items()]
+    hot = _hot_keys(df, keys)
+    if hot is None:
+        result = _windowed(df, keys, order_by, lookups)
+    else:
+        light, heavy = (df.join(hot, list(keys), how) for how in ("left_anti", "left_semi"))
+        result = _windowed(light, keys, order_by, lookups).unionByName(
+            _windowed_in_slices(heavy, keys, order_by, lookups)
+        )
+    counted = [f"_earlier + 1 AS {position}"] if position else []
+    return result.selectExpr(*df.columns, *(lookup.name for lookup in lookups), *counted)
+
+
+def _hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    share = min(_SEEN_PER_HOT_KEY / HOT_ROWS, 1.0)
+    seen = df.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    heaviest = seen.where(f"count >= {share * HOT_ROWS}").orderBy(F.desc("count"))
+    found = heaviest.limit(_MOST_HOT_KEYS).toArrow()
+    if not found.num_rows:
+        return None
+    return F.broadcast(df.sparkSession.createDataFrame(found, seen.schema).drop("count"))
+
+
+def _windowed(
+    df: DataFrame, group: Sequence[str], order_by: Sequence[str], lookups: Sequence[_Lookup]
 ) -> DataFrame:
-    """Add, for each SQL expression in ``values``, its first non-null value after the row."""
-    return _carry(sliced, keys, order_by, values, None, descending=True)
+    return df.selectExpr(
+        "*",
+        f"count(*) {_one_side(group, order_by)} AS _earlier",
+        *[
+            f"last({value}, true) {_one_side(group, order_by, ahead)} AS {name}"
+            for name, value, ahead in lookups
+        ],
+    )
 
 
-def _carry(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    values: Mapping[str, str],
-    position: str | None,
-    descending: bool,
+def _windowed_in_slices(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], lookups: Sequence[_Lookup]
 ) -> DataFrame:
-    def earlier(partition: Sequence[str], order: Sequence[str]) -> str:
-        ordering = ", ".join(f"{column} DESC" if descending else column for column in order)
-        return f"""OVER (PARTITION BY {", ".join(partition)} ORDER BY {ordering}
-                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    # The checkpoint fixes the ranges, whose boundaries would differ if computed again.
+    ranged = df.repartitionByRange(*keys, *order_by)
+    sliced = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
+    group, rank = [*keys, "_slice"], f"struct({', '.join(order_by)})"
 
-    group = [*keys, SLICE]
-    earlier_rows, earlier_slices = earlier(group, order_by), earlier(keys, [SLICE])
-    final = "min_by" if descending else "max_by"
-    rank = order_by[0] if len(order_by) == 1 else f"struct({', '.join(order_by)})"
+    def outermost(value: str, ahead: bool) -> str:
+        pick = "min_by" if ahead else "max_by"
+        return f"{pick}({value}, {rank}) FILTER (WHERE ({value}) IS NOT NULL)"
 
     summaries = sliced.groupBy(*group).agg(
         F.expr("count(*) AS _rows"),
-        *[
-            F.expr(f"{final}({value}, {rank}) FILTER (WHERE ({value}) IS NOT NULL) AS _{name}")
-            for name, value in values.items()
-        ],
+        *[F.expr(f"{outermost(value, ahead)} AS _{name}") for name, value, ahead in lookups],
     )
     handed_on = summaries.selectExpr(
         *group,
-        f"sum(_rows) {earlier_slices} AS _rows",
-        *[f"last(_{name}, true) {earlier_slices} AS _{name}" for name in values],
-    ).where("_rows > 0")
-
-    within = [f"last({value}, true) {earlier_rows} AS {name}" for name, value in values.items()]
-    across = {name: F.coalesce(name, f"_{name}") for name in values}
-    if position:
-        within.append(f"count(*) {earlier_rows} AS {position}")
-        across[position] = F.expr(f"1 + {position} + coalesce(_rows, 0)")
-    joined = sliced.selectExpr("*", *within).join(handed_on, group, "left")
-    return joined.withColumns(across).drop("_rows", *[f"_{name}" for name in values])
+        f"coalesce(sum(_rows) {_one_side(keys, ['_slice'])}, 0) AS _rows",
+        *[
+            f"last(_{name}, true) {_one_side(keys, ['_slice'], ahead)} AS _{name}"
+            for name, _, ahead in lookups
+        ],
+    )
+    joined = _windowed(sliced, group, order_by, lookups).join(handed_on, group)
+    return joined.selectExpr(
+        *df.columns,
+        "_earlier + _rows AS _earlier",
+        *[f"coalesce({name}, _{name}) AS {name}" for name, _, _ in lookups],
+    )
+
+
+def _one_side(group: Sequence[str], order_by: Sequence[str], ahead: bool = False) -> str:
+    """A frame over all rows before this one, or after it.
+
+    Looking ahead reverses the order, because Spark rescans a frame that runs to the end.
+    """
+    order = ", ".join(f"{column} DESC" if ahead else column for column in order_by)
+    return f"""OVER (PARTITION BY {", ".join(group)} ORDER BY {order}
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""

@@ -10,12 +10,13 @@ from registerkit.functions.sql import all_present, wall_clock
 from registerkit.functions.text import POSTCODE_PATTERN
 from registerkit.model import BEGIN, END, ID, KEYED, REGISTER, Tables
 from registerkit.operators.dedup import cleaned, payload_changes
-from registerkit.operators.ordered import look_ahead, slice_by_range
+from registerkit.operators.ordered import with_neighbours
 from registerkit.operators.quality import check_references, check_rows, check_unique
 from registerkit.operators.relational import union_all, union_tagged
 from registerkit.operators.temporal import current_records
 from registerkit.plans.ledger import constraint_violations
 from registerkit.plans.register import TAGGED_KEY, Register, version_keys
+from registerkit.session import checkpoint
 
 VERSION_RULES = {
     "key_null": all_present([model.INACTIVE, model.CORRECTION, BEGIN]),
@@ -153,9 +154,9 @@ def validity_gaps_and_overlaps(tables: Tables) -> DataFrame:
     thing, order = [ID, "table_name"], [BEGIN, "gid"]
     versions = cleaned(version_keys(tables, END), TAGGED_KEY)
     active = versions.where(f"NOT {model.INACTIVE} AND {BEGIN} IS NOT NULL")
-    sliced = slice_by_range(active.selectExpr(*thing, *order, f"{END} AS valid_to"), thing, order)
+    periods = checkpoint(active.selectExpr(*thing, *order, f"{END} AS valid_to"))
     return (
-        look_ahead(sliced, thing, order, {"next_gid": "gid", "next_from": BEGIN})
+        with_neighbours(periods, thing, order, after={"next_gid": "gid", "next_from": BEGIN})
         .where("next_gid IS NOT NULL AND NOT valid_to <=> next_from")
         .selectExpr(
             "table_name",

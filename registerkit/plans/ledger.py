@@ -14,7 +14,7 @@ from registerkit.functions.text import is_url
 from registerkit.model import LEDGER_COLUMNS
 from registerkit.operators.changes import apply_changes, touch_modified
 from registerkit.operators.numbering import dense_ids
-from registerkit.operators.ordered import IDS_PER_SLICE, SLICE, look_back, slice_by_id
+from registerkit.operators.ordered import with_neighbours
 from registerkit.operators.quality import check_rows, check_unique
 from registerkit.operators.relational import (
     order_rows,
@@ -176,7 +176,7 @@ def refused(vetted: DataFrame) -> DataFrame:
     return vetted.where("reason IS NOT NULL").drop("stored")
 
 
-def effects(vetted: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> DataFrame:
+def effects(vetted: DataFrame) -> DataFrame:
     """A row image for each accepted statement that changes something.
 
     ``operation`` U has the row after the update and D the row before the delete. ``step`` counts
@@ -185,7 +185,7 @@ def effects(vetted: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> DataFrame:
     assigned = {
         f"last_{name}": f"IF({when}, struct({name}), NULL)" for name, when in _ASSIGNS.items()
     }
-    accepted = slice_by_id(vetted.where("reason IS NULL"), "change_id", ids_per_slice)
+    accepted = vetted.where("reason IS NULL")
     before = {
         name: f"IF(last_{name} IS NULL, stored.{name}, last_{name}.{name})" for name in _ASSIGNS
     }
@@ -195,7 +195,7 @@ def effects(vetted: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> DataFrame:
     }
     unchanged = " AND ".join(f"{before[name]} <=> {after[name]}" for name in _ASSIGNS)
     real = (
-        look_back(accepted, ["file_id"], ["change_id"], assigned)
+        with_neighbours(accepted, ["file_id"], ["change_id"], before=assigned)
         .where(f"change_kind = 'delete' OR NOT ({unchanged})")
         .selectExpr(
             "file_id",
@@ -203,12 +203,15 @@ def effects(vetted: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> DataFrame:
             "issued_at",
             "change_kind",
             "stored",
-            SLICE,
             *[f"{value} AS {name}" for name, value in after.items()],
         )
     )
-    counted = look_back(
-        checkpoint(real), ["file_id"], ["change_id"], {"touched": "issued_at"}, "step"
+    counted = with_neighbours(
+        checkpoint(real),
+        ["file_id"],
+        ["change_id"],
+        before={"touched": "issued_at"},
+        position="step",
     )
     images = counted.selectExpr(
         "*",

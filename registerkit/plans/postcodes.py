@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit import model
-from registerkit.operators.ordered import look_ahead, look_back, slice_by_id
+from registerkit.operators.ordered import with_neighbours
 from registerkit.operators.relational import distinct_on, skew_join
 from registerkit.plans.register import Register
 from registerkit.session import checkpoint
@@ -77,9 +77,9 @@ def _witnesses(numbers: DataFrame) -> DataFrame:
         seen = f"IF(postcode IS NOT NULL AND pmod(huisnummer, 2) = {{}}, {house}, NULL)"
         return {f"{direction}_even": seen.format(0), f"{direction}_odd": seen.format(1)}
 
-    street, order = ["street_id"], ["huisnummer"]
-    below = look_back(slice_by_id(houses, "huisnummer"), street, order, nearest("below"))
-    around = look_ahead(below, street, order, nearest("above"))
+    around = with_neighbours(
+        houses, ["street_id"], ["huisnummer"], before=nearest("below"), after=nearest("above")
+    )
     witnesses = f"array({house}, below_even, below_odd, above_even, above_odd)"
     itself = "witness.huisnummer = huisnummer"
     return (

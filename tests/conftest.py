@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
+from registerkit.operators import ordered
 from registerkit.session import build_session
 from registerkit.sources.store import Store
 from tests.random_tables import random_tables, write_tables
@@ -97,6 +98,12 @@ def scattered(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def easily_hot(monkeypatch, scattered):
+    """Treat a key with a few rows as hot, so that small tables have keys of both sorts."""
+    monkeypatch.setattr(ordered, "HOT_ROWS", 6)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -2,7 +2,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from registerkit.operators import dedup
-from registerkit.operators.ordered import IDS_PER_SLICE
 from tests.builders import frame, tuples
 
 MARK = 10
@@ -67,8 +66,8 @@ def test_payload_changes_tell_null_from_empty(spark):
     ),
     first_new=st.integers(0, 3),
 )
-def test_one_pass_equals_cleaning_after_each_delivery(spark, keys, first_new):
-    step = IDS_PER_SLICE // 3
+def test_one_pass_equals_cleaning_after_each_delivery(spark, easily_hot, keys, first_new):
+    step = 7
     rows = [((place + 1) * step, place // 10, *key) for place, key in enumerate(keys)]
     df, mark = frame(spark, rows, "gid long, file_id long, a int, b boolean"), first_new * 10 * step
     stored, expected = [], []

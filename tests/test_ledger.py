@@ -3,7 +3,6 @@ from datetime import timedelta
 
 from registerkit.jobs import ledger as jobs
 from registerkit.model import LEDGER, LEDGER_CHANGES, LEDGER_HISTORY
-from registerkit.operators.ordered import IDS_PER_SLICE
 from registerkit.plans import ledger as rules
 from registerkit.queries import ledger_sql
 from tests.builders import NOW, fill, ledger_row, table, tuples, write_folder
@@ -11,11 +10,11 @@ from tests.compare import assert_same_rows, run_sql
 
 
 def random_statements(count):
-    """Mostly for one delivery, with ids far enough apart to fall in many slices."""
+    """Updates and a few late deletes, mostly for one delivery and often against the rules."""
     chance = random.Random(8)
     return [
         {
-            "change_id": place * IDS_PER_SLICE // 5,
+            "change_id": place,
             "issued_at": NOW + timedelta(hours=chance.randint(-9, 9)),
             "change_kind": "delete" if place > count // 2 and chance.random() < 0.03 else "update",
             "file_id": chance.choice([1001, 1001, 1001, 1002, 1003, 1004, 9999, None]),
@@ -39,7 +38,9 @@ def ledger_tables(spark, statements):
     }
 
 
-def test_a_growing_log_gives_what_replaying_each_statement_gives(spark, store, tmp_path, scattered):
+def test_a_growing_log_gives_what_replaying_each_statement_gives(
+    spark, store, tmp_path, easily_hot
+):
     statements = random_statements(400)
     tables = ledger_tables(spark, statements)
     folder = write_folder(tmp_path / "tables", tables)

@@ -26,21 +26,18 @@ def test_dense_ids_of_nothing(spark):
     assert (count, numbered.columns, numbered.count()) == (0, ["gid", "w"], 0)
 
 
-@pytest.mark.parametrize("slicing", ["id", "range"])
-def test_looking_back_and_ahead_crosses_slices(spark, scattered, slicing):
+@pytest.mark.parametrize("hot_rows", [1, 100, 1000], ids=["all hot", "one hot", "none hot"])
+def test_neighbours_are_the_same_with_and_without_slices(spark, scattered, monkeypatch, hot_rows):
+    monkeypatch.setattr(ordered, "HOT_ROWS", hot_rows)
     chance = random.Random(1)
     rows = [
         (chance.choice("hhhhab"), place, place if chance.random() < 0.1 else None)
         for place in range(-50, 250)
     ]
     df = frame(spark, rows, "k string, t int, v int")
-    sliced = (
-        ordered.slice_by_id(df, "t", 7)
-        if slicing == "id"
-        else ordered.slice_by_range(df, ["k"], ["t"])
+    both = ordered.with_neighbours(
+        df, ["k"], ["t"], before={"before": "v"}, after={"after": "v"}, position="place"
     )
-    back = ordered.look_back(sliced, ["k"], ["t"], {"before": "v"}, position="place")
-    both = ordered.look_ahead(back, ["k"], ["t"], {"after": "v"})
 
     def expected(key, time):
         values = [v for k, _, v in rows if k == key and v is not None]

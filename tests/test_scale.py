@@ -67,8 +67,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(hot):
 
 
 def test_a_hot_key_is_spread_when_looking_back(hot):
-    sliced = ordered.slice_by_id(hot, "gid")
-    assert largest_share(ordered.look_back(sliced, ["k"], ["gid"], {"before": "gid"})) < 0.1
+    assert largest_share(ordered.with_neighbours(hot, ["k"], ["gid"], before={"v": "gid"})) < 0.1
 
 
 def test_equal_rows_are_spread_when_numbered(hot):
