@@ -17,15 +17,12 @@ from registerkit.plans.checks import bookkeeping_violations
 from registerkit.plans.ledger import load_report
 from registerkit.plans.statistics import duplicate_report
 from registerkit.session import build_session, literal_rows
-from registerkit.sources.exchange import read_archives
-from registerkit.sources.folders import read_dump
-from registerkit.sources.records import Records
 from registerkit.sources.store import Store
 from registerkit.sources.tables import TableFolder
 from registerkit.streaming.deliveries import stream_deltas
 
 # Runs a command and returns its exit status; None means success.
-Command = Callable[[Store, Namespace], "int | None"]
+Command = Callable[[Store, Namespace], int | None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -37,7 +34,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     store = Store(build_session(), args.store)
     if not store.version and args.run not in (_init, _adopt, _restore):
         parser.error(f"there is no store at {store.root}")
-    return args.run(store, args) or 0
+    try:
+        return args.run(store, args) or 0
+    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
+        parser.error(str(refusal))
 
 
 def _init(store: Store, args: Namespace) -> None:
@@ -73,17 +73,10 @@ def _apply_changes(store: Store, args: Namespace) -> None:
 
 def _process(store: Store, args: Namespace) -> int:
     """Load, de-duplicate and refresh: the oldest pending delivery, or all of them."""
-
-    def downloaded(file_id: int) -> Records:
-        name = store[model.LEDGER].where(f"file_id = {file_id}").first().downloaded_name
-        if name is None:
-            raise deliveries.DeliveryRefused("it has not been downloaded")
-        read = read_archives if name.endswith(".zip") else read_dump
-        return read(store.spark, f"{args.downloads}/{name}", file_id)
-
-    source = downloaded
     if args.records:
         source = deliveries.json_source(_feed(store, model.DELTA_RECORDS, args.records))
+    else:
+        source = deliveries.download_source(store, args.downloads)
     options = deliveries.Options(
         None if args.no_refresh else args.as_of, args.snapshots, args.strict
     )

@@ -16,11 +16,12 @@ _DOUBLED = "(?:(?<=k)k|(?<=d)d|(?<=t)t)?"
 _EN = f"{_DOUBLED}{_THREE_BEFORE}(?<={_C})(?<!gem)en"
 _E = f"{_DOUBLED}{_THREE_BEFORE}(?<={_C})e"
 
-# Pattern and replacement of each step. I and Y mark vowels that act as consonants.
+# Pattern and replacement of each step. I and Y mark vowels that act as consonants, and #
+# marks a place for the next step.
 _STEPS = (
-    ("^y", "Y"),
-    (f"({_V})y", "$1Y"),
-    (f"({_V})i(?={_V})", "$1I"),
+    (f"(^(?=y)|{_V})(y|i(?={_V}))", "$1#$2"),
+    ("#y", "Y"),
+    ("#i", "I"),
     (f"{_R1}{_THREE_BEFORE}heden$", "$1heid"),
     (f"{_R1}(?:{_EN}e?|{_THREE_BEFORE}(?<={_C})(?<!j)se?)(?<!heden)$", "$1"),
     (f"{_R2}bare$", "$1baar"),

@@ -38,6 +38,8 @@ from registerkit.operators.numbering import dense_ids
 from registerkit.plans import ledger
 from registerkit.plans.derived import DERIVATIONS
 from registerkit.session import literal_rows, side_by_side
+from registerkit.sources.exchange import read_archives
+from registerkit.sources.files import Files
 from registerkit.sources.folders import read_dump
 from registerkit.sources.records import Records, read_json_records
 from registerkit.sources.store import Store
@@ -85,6 +87,23 @@ def json_source(raw: DataFrame) -> Source:
     return lambda file_id: read_json_records(raw.where(f"file_id = {file_id}"))
 
 
+def download_source(store: Store, folder: str) -> Source:
+    """Deliveries out of a folder of zips and dumps, under the names that the ledger gives them."""
+    downloads = Files(store.spark, folder)
+    if not downloads.exists(""):
+        raise FileNotFoundError(f"there is no folder {downloads.root}")
+
+    def read(file_id: int) -> Records:
+        entry = store[LEDGER].where(f"file_id = {file_id}")
+        name = entry.selectExpr(ledger.FILE_NAME).first()[0]
+        if not name or not downloads.exists(name):
+            raise DeliveryRefused(f"it has not been downloaded as {name!r}")
+        reader = read_archives if name.endswith(".zip") else read_dump
+        return reader(store.spark, f"{downloads.root}/{name}", file_id)
+
+    return read
+
+
 def process_next_delivery(
     store: Store, source: Source, options: Options = Options()
 ) -> Outcome | None:

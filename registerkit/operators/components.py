@@ -3,11 +3,12 @@
 Each task merges the nodes that its share of the edges connects. A node seen by several tasks
 links their results, and those links are the next, smaller graph. Edges go to the task of
 whichever end has the lower hash, so neighbouring edges often meet and even a single long chain
-loses about a third of its edges per pass.
+loses about a third of its edges per pass. What fits in one task's share is finished there.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -42,7 +43,7 @@ def connected_components(
     least_tasks = edges.sparkSession.sparkContext.defaultParallelism
     layers: list[DataFrame] = []
     while True:
-        tasks = max(-(-edges.count() // edges_per_task), 1 if layers else least_tasks)
+        tasks = max(math.ceil(edges.count() / edges_per_task), 1 if layers else least_tasks)
         shares = _share_out(edges, within, tasks, seed=len(layers))
         local = checkpoint(shares.mapInPandas(lambda rows: _contract(rows, within), schema))
         if tasks == 1:

@@ -7,6 +7,7 @@ per level, whether it lies in a city or far out at sea.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -45,7 +46,7 @@ def nearest_site(points: DataFrame, sites: DataFrame, tie_break: Sequence[str])
     sites = checkpoint(sites.selectExpr("x AS _x", "y AS _y", *tie_break))
     sites, leaves, extent = _leaves(sites)
     span = max(extent.last_column - extent.first_column, extent.last_row - extent.first_row)
-    levels = max(-(-span.bit_length() // _BITS), 1)
+    levels = max(math.ceil(span.bit_length() / _BITS), 1)
     pyramid = _pyramid(leaves, levels)
 
     # Above the highest level, two cells each way cover all sites.

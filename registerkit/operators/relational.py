@@ -79,6 +79,7 @@ def skew_join(
     nothing after it relies on its partitioning. An aggregate, window or join on the same keys,
     before or after, spoils that. Joining on a hash of the keys as well keeps this one apart.
     """
+    _require_same_types(left, right, keys)
     digest = f"xxhash64({', '.join(keys)}) AS _digest"
     left, right = (side.selectExpr("*", digest) for side in (left, right))
     return left.join(right, ["_digest", *keys], how).drop("_digest")
@@ -91,6 +92,7 @@ def broadcast_if_small(df: DataFrame, row_count: int) -> DataFrame:
 
 def absent_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``target``; here null equals null."""
+    _require_same_types(target, rows, keys)
     key = f"struct({', '.join(keys)})"
     known = target.selectExpr(f"xxhash64({key}) AS _digest", f"{key} AS _known").distinct()
     return rows.join(known, F.expr(f"xxhash64({key}) = _digest AND {key} = _known"), "left_anti")
@@ -104,3 +106,11 @@ def append_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
 def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` with ``rows`` added, in place of its own rows with the same key."""
     return append_if_absent(rows.select(*target.columns), target, keys)
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, and would silently not meet."""
+    for key in keys:
+        kinds = {side.schema[key].dataType.simpleString() for side in (left, right)}
+        if len(kinds) > 1:
+            raise TypeError(f"the key {key} is of two types: {', '.join(sorted(kinds))}")

@@ -14,7 +14,8 @@ from registerkit.session import checkpoint, scratch_table
 
 # A token in more documents than this is too common to select candidates on its own.
 COMMON_TOKEN = 128
-_QUERY_KEY = "unhex(sha2(array_join(tokens, ' '), 256))"
+# Stands in for a set of tokens of any size.
+_SET_KEY = "unhex(sha2(array_join(tokens, ' '), 256))"
 
 
 class TokenIndex:
@@ -46,7 +47,7 @@ class TokenIndex:
         are searched once. Each is joined on its rarest token, or on its two rarest if that one
         is common, so that house number 1 or a large city never fans out.
         """
-        keyed = queries.selectExpr("*", f"{_QUERY_KEY} AS _query")
+        keyed = queries.selectExpr("*", f"{_SET_KEY} AS _query")
         probes = scratch_table(self._probes(keyed))
         postings = skew_join(
             self.documents.selectExpr("*", "explode(tokens) AS _first"),
@@ -66,7 +67,7 @@ class TokenIndex:
         ``eligible`` is a SQL condition on the ``token`` that is replaced.
         """
         keyed = queries.where(f"size(tokens) <= {self.most_tokens}").selectExpr(
-            "*", f"{_QUERY_KEY} AS _query"
+            "*", f"{_SET_KEY} AS _query"
         )
         typed = keyed.selectExpr("_query", "explode(tokens) AS token").where(eligible).distinct()
         swaps = skew_join(typed, self.one_edit_away(typed.select("token")), ["token"])
@@ -112,15 +113,14 @@ def translate_tokens(rows: DataFrame, translate: Callable[[str], Column]) -> Dat
     that are left without tokens disappear.
     """
     others = [name for name in rows.columns if name != "tokens"]
-    words = checkpoint(rows).selectExpr(
-        *others, "array_join(tokens, ' ') AS _text", "explode(tokens) AS token"
-    )
+    keyed = checkpoint(rows.selectExpr("*", f"{_SET_KEY} AS _set"))
+    words = keyed.selectExpr(*others, "_set", "explode(tokens) AS token")
     dictionary = with_costly_column(words.select("token").distinct(), "_new", translate("token"))
     translated = words.join(scratch_table(dictionary.where("_new IS NOT NULL")), "token")
-    gathered = translated.groupBy(*others, "_text").agg(
+    gathered = translated.groupBy(*others, "_set").agg(
         F.expr("sort_array(collect_set(_new)) AS tokens")
     )
-    return gathered.drop("_text")
+    return gathered.drop("_set")
 
 
 def _shortened(words: DataFrame, word: str) -> DataFrame:

@@ -15,7 +15,7 @@ from registerkit.operators.components import label_groups
 from registerkit.operators.dedup import cleaned
 from registerkit.operators.intervals import overlap_join
 from registerkit.operators.relational import skew_join
-from registerkit.operators.temporal import IN_FORCE, has_begun, is_current
+from registerkit.operators.temporal import IN_FORCE, MAX_MOMENTS, has_begun, is_current
 from registerkit.plans.addresses import WRITTEN_ADDRESS, addresses
 from registerkit.plans.register import TAGGED_KEY, Register, version_keys
 from registerkit.session import checkpoint
@@ -46,6 +46,9 @@ def address_changes(tables: Tables, old: datetime, new: datetime) -> DataFrame:
 
 def address_stock(tables: Tables, moments: Sequence[datetime]) -> DataFrame:
     """Distinct house numbers and objects per municipality at each moment, from one derivation."""
+    if len(moments) > MAX_MOMENTS:
+        now, later = moments[:MAX_MOMENTS], moments[MAX_MOMENTS:]
+        return address_stock(tables, now).union(address_stock(tables, later))
     area = ["provincienaam", "gemeentenaam"]
     ids = "stack(2, true, nummeraanduiding, false, adresseerbaarobject) AS (is_number, id)"
     held = (
@@ -116,7 +119,7 @@ def restated_counts(tables: Tables, name: str, as_of: datetime) -> DataFrame:
     def so_far(*keys: str) -> str:
         return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY file_id)"
 
-    verdicts = (
+    last_copies = (
         tables[name]
         .where(has_begun(as_of))
         .selectExpr("*", f"IF({all_present(BUSINESS_KEY)}, NULL, gid) AS alone")
@@ -124,7 +127,9 @@ def restated_counts(tables: Tables, name: str, as_of: datetime) -> DataFrame:
         .agg(F.expr(f"max_by({exists}, gid) AS counts"))
     )
     moves = (
-        verdicts.selectExpr(ID, "file_id", f"counts - lag(counts, 1, 0) {so_far(*version)} AS move")
+        last_copies.selectExpr(
+            ID, "file_id", f"counts - lag(counts, 1, 0) {so_far(*version)} AS move"
+        )
         .where("move != 0")
         .groupBy(ID, "file_id")
         .agg(F.expr("sum(move) AS move"))

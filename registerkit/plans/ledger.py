@@ -32,6 +32,8 @@ FIRST_FILE_ID = 1001
 RETENTION = timedelta(days=1080)
 
 PENDING_ORDER = ("modify_dt", "downloaded_name", "file_id")
+# A delivery without a recorded download is named after the end of its URL's path.
+FILE_NAME = "coalesce(downloaded_name, regexp_extract(update_url, '([^/?#]*)(?:[?#]|$)', 1))"
 
 LEDGER_RULES = {
     "type_value": f"file_type = {quoted(FILE_TYPE)}",
@@ -68,16 +70,12 @@ def opening_history(rows: DataFrame) -> DataFrame:
 
 
 def finished(rows: DataFrame, status: str, now: datetime) -> DataFrame:
-    """Ledger rows as a load leaves them: Updated or Error, with the name of its log.
-
-    A delivery that is loaded without a recorded download is named after the end of its URL.
-    """
-    unnamed = "substring_index(update_url, '/', -1)" if status == "Updated" else "NULL"
+    """Ledger rows as a load leaves them: Updated or Error, with the name of its log."""
     return rows.withColumns(
         {
             "file_status": F.lit(status),
             "modify_dt": F.expr(instant(now)),
-            "downloaded_name": F.expr(f"coalesce(downloaded_name, {unnamed})"),
+            "downloaded_name": F.expr(FILE_NAME if status == "Updated" else "downloaded_name"),
             "log_file_name": F.expr(f"concat('{now:%Y%m%d.%H%M}-', file_id, '.log')"),
         }
     )

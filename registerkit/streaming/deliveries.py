@@ -21,7 +21,8 @@ from registerkit.model import BEGIN, REGISTER, STATISTICS
 from registerkit.operators.relational import upsert
 from registerkit.plans.register import stacked
 from registerkit.plans.statistics import growth, with_removals
-from registerkit.sources.records import parse_json_records, read_json_records
+from registerkit.session import side_by_side
+from registerkit.sources.records import Records, parse_json_records, read_json_records
 from registerkit.sources.store import Store, Transaction
 from registerkit.streaming.sink import write_to_store
 
@@ -34,18 +35,17 @@ def stream_deltas(
 ) -> StreamingQuery:
     """Load and de-duplicate raw records as they arrive, keeping ledger and statistics.
 
-    A micro-batch may hold several deliveries or part of one; either way each table is rewritten
-    once. With ``refresh_at``, the derived tables are published along with each batch.
+    Records count in the order of their micro-batches, and within one by ``file_id`` and
+    ``record_id``. A batch may hold several deliveries or part of one; either way each table is
+    rewritten once. With ``refresh_at``, the derived tables are published with each batch.
     """
 
     def load(pending: Transaction, batch: DataFrame) -> None:
-        loaded = append_records(pending, read_json_records(batch))
-        marks = {table.table_name: table.mark for table in loaded}
-        arrived = stacked(pending, REGISTER, "gid", "file_id").where(f"gid > {per_table(marks)}")
-        steps = with_removals(growth(arrived), remove_in_turn(pending, marks))
-        pending.write(replace={STATISTICS: _continued(pending[STATISTICS], steps, loaded)})
-        finish_deliveries(
-            pending, batch.select("file_id").distinct(), "Updated", datetime.now(timezone.utc)
+        file_ids, now = batch.select("file_id").distinct(), datetime.now(timezone.utc)
+        side_by_side(
+            store.spark,
+            lambda: _absorb(pending, read_json_records(batch)),
+            lambda: finish_deliveries(pending, file_ids, "Updated", now),
         )
         if refresh_at:
             refresh(pending, refresh_at)
@@ -90,6 +90,15 @@ def stream_progress(raw: DataFrame, store: Store, every: str | None = None) -> S
     return write_to_store(counts, store, DELIVERY_PROGRESS, merge, every, stateful_mode="update")
 
 
+def _absorb(pending: Transaction, records: Records) -> None:
+    """Append the records, then archive duplicates and take statistics per delivery."""
+    loaded = append_records(pending, records)
+    marks = {table.table_name: table.mark for table in loaded}
+    arrived = stacked(pending, REGISTER, "gid", "file_id").where(f"gid > {per_table(marks)}")
+    steps = with_removals(growth(arrived), remove_in_turn(pending, marks))
+    pending.write(replace={STATISTICS: _continued(pending[STATISTICS], steps, loaded)})
+
+
 def _continued(stored: DataFrame, steps: DataFrame, loaded: list[Loaded]) -> DataFrame:
     """The stored statistics plus a batch's, the first of which may carry on a stored delivery."""
     rows_before = per_table(

@@ -6,6 +6,7 @@ from registerkit.jobs.deduplicate import deduplicate_delivery
 from registerkit.model import BEGIN, BRIDGE, DWELLINGS, END, NUMBERS, PLOTS, STREETS, TOWNS
 from registerkit.plans import gazetteers
 from registerkit.plans.addresses import ADDRESS_COLUMNS, PLACE_NAMES, addresses, geo_addresses
+from registerkit.plans.history import address_stock
 from registerkit.plans.register import Register
 from tests.builders import AS_OF, area, box, fill, number, tuples, version, village
 from tests.compare import assert_same_rows
@@ -104,6 +105,12 @@ def test_several_moments_at_once_equal_each_on_its_own(spark):
         )
 
 
+def test_a_stock_series_can_be_longer_than_one_mask(spark):
+    years = range(1990, 2060)
+    stock = address_stock(village(spark), [datetime(year, 1, 1) for year in years])
+    assert tuples(stock, "year(as_of)", "number_count") == [(year, 1) for year in years[10:]]
+
+
 def test_a_town_has_one_postcode_area_unless_each_is_asked_for(spark):
     numbers = [number(1, 1, postcode="1011AA"), number(2, 2, postcode="1012AA")]
     register = Register(village(spark, **{NUMBERS: numbers, DWELLINGS: dwellings(1, 2)}), AS_OF)

@@ -4,6 +4,7 @@ import pytest
 
 from registerkit import cli, model
 from registerkit.model import LEDGER, NUMBERS, STATISTICS
+from registerkit.plans.geocoding import geocode_with_fallback
 from registerkit.sources.folders import write_files
 from registerkit.sources.store import Store
 from tests.builders import NOW, ledger_row, number, record, table, tuples, village, write_folder
@@ -37,6 +38,9 @@ def test_from_the_first_dump_to_a_restored_snapshot(spark, run, tmp_path):
     ]
     found = tuples(store["adres"], "refresh_no", "gid", "postcode", "textsearchable_adres.token")
     assert found == [(3, 1, "1000AA", ["1", "dam", "west"])]
+    request = {"request_id": 1, "request_kind": "address", "woonplaats": "Oost"}
+    answers = geocode_with_fallback(table(spark, model.REQUESTS, [request]), store)
+    assert tuples(answers) == [(1, "town", 1, 15, 5)]
 
     assert "1003" in run("register", root, "https://example.org/a.zip", "https://example.org/b.zip")
     run("process", root, *records, "--all", "--no-refresh", "--snapshots", tmp_path, status=1)
@@ -65,19 +69,26 @@ def test_from_the_first_dump_to_a_restored_snapshot(spark, run, tmp_path):
     ) == [(3, "2000BB")]
 
 
-def test_an_adopted_register_takes_a_downloaded_zip(spark, run, tmp_path):
+def test_an_adopted_register_takes_the_zips_that_have_been_downloaded(spark, run, tmp_path):
+    waiting = [ledger_row(file_id) for file_id in (1002, 1003, 1004)]
     download = {"change_id": 1, "issued_at": NOW, "change_kind": "update", "file_id": 1002}
     download.update(file_status="Downloaded", downloaded_name="delta.zip")
-    tables = village(spark, **{LEDGER: [ledger_row(1002)], model.LEDGER_CHANGES: [download]})
+    tables = village(spark, **{LEDGER: waiting, model.LEDGER_CHANGES: [download]})
     folder, root = write_folder(tmp_path / "tables", tables), tmp_path / "store"
-    with zipfile.ZipFile(tmp_path / "delta.zip", "w") as archive:
-        archive.writestr("a.xml", "<Woonplaats><identificatie>22</identificatie></Woonplaats>")
+    for name in ("delta.zip", "1003.zip"):
+        with zipfile.ZipFile(tmp_path / name, "w") as archive:
+            archive.writestr("a.xml", "<Woonplaats><identificatie>22</identificatie></Woonplaats>")
 
     with pytest.raises(SystemExit):
         run("report", root)
     run("adopt", root, folder)
     run("apply-changes", root, f"{folder}/{model.LEDGER_CHANGES}.parquet")
-    run("process", root, "--downloads", tmp_path, "--no-refresh")
-    assert tuples(Store(spark, str(root))[model.LOAD_LOG]) == [
-        (model.TOWNS, 3, 1002, "delta.zip/a.xml", 1)
+    with pytest.raises(SystemExit):
+        run("process", root, "--downloads", tmp_path / "mistyped")
+    run("process", root, "--downloads", tmp_path, "--no-refresh", "--all", status=1)
+    store = Store(spark, str(root))
+    assert tuples(store[model.LOAD_LOG]) == [
+        (model.TOWNS, 3, 1002, "delta.zip/a.xml", 1),
+        (model.TOWNS, 4, 1003, "1003.zip/a.xml", 1),
     ]
+    assert tuples(store[LEDGER].where("file_status = 'Error'"), "file_id") == [(1004,)]

@@ -7,12 +7,14 @@ from importlib.util import find_spec
 
 import pyarrow as pa
 import pytest
+from pyspark.ml.feature import StopWordsRemover
 
 from registerkit.model import KEYED, REGISTER
 from registerkit.queries import catalogue, derived_sql, duplicates_sql, learned, lookups_sql
+from registerkit.queries.common_sql import LABELS, requests, statement, tokens
 from registerkit.queries.common_sql import REGISTER as REGISTER_VIEWS
-from registerkit.queries.common_sql import statement
 from tests.compare import assert_same_rows, run_sql
+from tests.plain_stemmer import stem
 
 QUERIES = catalogue.all_queries()
 # A statement with the name of a query, in the module beside it, states its whole result.
@@ -132,10 +134,25 @@ def test_lag_quantiles_are_within_half_a_percent_of_their_rank(result, any_table
 
 
 @checking("search_addresses_stemmed")
-def test_stemming_finds_all_exact_matches_and_more(result, any_tables):
-    exact = run_sql(lookups_sql.SEARCH_ADDRESSES, any_tables)
-    fewer, more = ({tuple(row.values()) for row in table.to_pylist()} for table in (exact, result))
-    assert fewer <= more and len(more) == len(result)
+def test_stemmed_search_equals_comparing_every_request_with_every_label(result, any_tables):
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("dutch"))
+
+    def stemmed(key, text, rows):
+        select = f"SELECT {key} AS key, {tokens(text)} AS words FROM {rows}"
+        sql = statement(REGISTER_VIEWS, LABELS, requests("text"), select=select)
+        return [
+            (row["key"], {stem(word) for word in row["words"] or [] if word not in stop_words})
+            for row in run_sql(sql, any_tables).to_pylist()
+        ]
+
+    labels = stemmed("nummeraanduiding", "label", "labels")
+    expected = {
+        (request, number)
+        for request, wanted in stemmed("request_id", "query_text", "requests")
+        for number, held in labels
+        if wanted and wanted <= held
+    }
+    assert sorted(tuple(row.values()) for row in result.to_pylist()) == sorted(expected)
 
 
 def test_held_out_postcodes_are_inferred_from_their_own_street(spark, data_dir):

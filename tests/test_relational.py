@@ -104,6 +104,11 @@ def test_null_is_a_key_for_distinct_on_append_and_upsert(spark):
     ]
 
 
+def test_keys_of_different_types_are_refused_rather_than_missed(spark):
+    with pytest.raises(TypeError, match="bigint, int"):
+        relational.skew_join(frame(spark, [], "k int"), frame(spark, [], "k long"), ["k"])
+
+
 def test_checks_let_nulls_pass_except_in_unique_keys(spark):
     df = frame(spark, [(1, 5), (1, -1), (None, None), (None, 20)], "k int, v int")
     broken = quality.check_rows(

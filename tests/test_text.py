@@ -1,8 +1,10 @@
+import random
 from datetime import datetime, timezone
 
 from registerkit.functions import formats, text
 from registerkit.functions.stemming import dutch_stem
 from tests.builders import frame
+from tests.plain_stemmer import stem
 
 
 def applied(spark, function, values, kind="string"):
@@ -116,3 +118,11 @@ def test_dutch_stems(spark):
         "12a": "12a",
     }
     assert applied(spark, dutch_stem, expected) == expected
+
+
+def test_stems_equal_those_of_the_algorithm_taken_step_by_step(spark):
+    chance = random.Random(10)
+    pieces = "a oo e ë i y j k dd t c gem s en ene heden heid end ing ig lijk baar bar".split()
+    words = {"".join(chance.choices(pieces, k=chance.randint(1, 7))) for _ in range(30_000)}
+    stems = applied(spark, dutch_stem, words)
+    assert {word: found for word, found in stems.items() if found != stem(word)} == {}
