@@ -3,7 +3,8 @@
 Points have columns ``x`` and ``y``; boxes have ``min_x``, ``min_y``, ``max_x`` and ``max_y`` and
 include their edges. The grid has levels, each with cells eight times as wide as the one below.
 A box lives on the lowest level where it spans at most nine cells each way, so a window over the
-whole country takes no more rows than one over a village.
+whole country takes no more rows than one over a village. Levels below the base size come into use
+only if a base cell would otherwise be crowded with boxes far smaller than itself.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from registerkit.session import checkpoint, scratch_table
 BOX = ("min_x", "min_y", "max_x", "max_y")
 CELL_SIZE = 128.0
 _GROWTH = 8
+# The base is level 0. Below it, cells shrink until none holds more than this many tiny boxes.
+_TINY_BOXES_PER_CELL = 512
+_LOWEST_LEVEL = -4
 _CELL = ["_level", "_column", "_row"]
 # An outline is cut into about one horizontal band per this many sides.
 _SIDES_PER_BAND = 8
@@ -37,9 +41,9 @@ def box_around_boxes() -> list[Column]:
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     """Every pair of a point and a box that holds it, once, with the columns of both."""
-    boxes = _with_level(boxes, cell_size)
+    boxes, levels = _assign_levels(boxes, cell_size)
     on_levels = points.where("x IS NOT NULL AND y IS NOT NULL").selectExpr(
-        "*", f"explode({_levels_in_use(boxes)}) AS _level"
+        "*", f"explode({levels}) AS _level"
     )
     located = on_levels.selectExpr(
         "*", f"{_index('x', cell_size)} AS _column", f"{_index('y', cell_size)} AS _row"
@@ -50,10 +54,12 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_size: float = CELL
 
 def bbox_join(boxes: DataFrame, others: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     """Every pair of boxes that share a point, once, with their columns other than the bounds."""
-    boxes, others = (checkpoint(_with_level(side, cell_size)) for side in (boxes, others))
-    return _meet_larger(boxes, others, ">=", cell_size).unionByName(
-        _meet_larger(others, boxes, ">", cell_size)
-    )
+    boxes, levels = _assign_levels(checkpoint(boxes), cell_size)
+    others, other_levels = _assign_levels(checkpoint(others), cell_size)
+    # A pair meets on the level of its larger box, to which the other one is lifted.
+    upward = _lift(boxes, f"filter({other_levels}, level -> level >= _level)")
+    others_upward = _lift(others, f"filter({levels}, level -> level > _level)")
+    return _meet(upward, others, cell_size).unionByName(_meet(others_upward, boxes, cell_size))
 
 
 def outline_bands(df: DataFrame, key: str, outline: str) -> DataFrame:
@@ -106,18 +112,36 @@ def _index(coordinate: str, cell_size: float) -> str:
     return f"floor({coordinate} / ({cell_size}D * pow({_GROWTH}, _level)))"
 
 
-def _with_level(boxes: DataFrame, cell_size: float) -> DataFrame:
-    """The proper boxes with their level; those inside out or with a null bound hold nothing."""
+def _assign_levels(boxes: DataFrame, cell_size: float) -> tuple[DataFrame, str]:
+    """The proper boxes with their ``_level``, and a literal array of the levels in use.
+
+    Boxes that are inside out or have a null bound hold nothing. One row per level is collected,
+    and doubles allow only a few hundred levels.
+    """
     # Dividing before subtracting keeps the widest finite box from overflowing.
     cells = ", ".join(f"max_{axis} / {cell_size}D - min_{axis} / {cell_size}D" for axis in "xy")
-    level = f"int(ceil(log({_GROWTH}, greatest({cells}, 2D)))) - 1"
-    return boxes.where("min_x <= max_x AND min_y <= max_y").selectExpr("*", f"{level} AS _level")
+    fits = f"int(ceil(log({_GROWTH}, greatest({cells}, {_GROWTH**_LOWEST_LEVEL / 2}D))))"
+    proper = boxes.where("min_x <= max_x AND min_y <= max_y")
+    sized = proper.selectExpr("*", f"{fits} - int({fits} > 0) AS _best")
+
+    homes = sized.selectExpr("*", "explode(sequence(_best, greatest(_best, 0))) AS _level")
+    corner = [F.expr(_index(bound, cell_size)) for bound in ("min_x", "min_y")]
+    census = (
+        homes.groupBy("_level", *corner)
+        .agg(F.expr("count_if(_best < _level) AS tiny"), F.expr("bool_or(_best = _level) AS used"))
+        .groupBy("_level")
+        .agg(F.max("tiny"), F.bool_or("used"))
+        .collect()
+    )
+    crowded = [level for level, tiny, _ in census if tiny > _TINY_BOXES_PER_CELL]
+    lowest = min(crowded, default=1) - 1
+    levels = sorted({max(level, lowest) for level, _, used in census if used}) or [0]
+    placed = sized.selectExpr(*boxes.columns, f"greatest(_best, {lowest}) AS _level")
+    return placed, f"array({', '.join(map(str, levels))})"
 
 
-def _levels_in_use(boxes: DataFrame) -> str:
-    """A literal array of the levels that hold a box; doubles allow only a few hundred."""
-    levels = sorted(level for (level,) in boxes.select("_level").distinct().collect())
-    return f"array({', '.join(map(str, levels or [0]))})"
+def _lift(boxes: DataFrame, levels: str) -> DataFrame:
+    return boxes.withColumn("_level", F.expr(f"explode({levels})"))
 
 
 def _cover(boxes: DataFrame, cell_size: float) -> DataFrame:
@@ -128,16 +152,14 @@ def _cover(boxes: DataFrame, cell_size: float) -> DataFrame:
     return boxes
 
 
-def _meet_larger(small: DataFrame, large: DataFrame, larger: str, cell_size: float) -> DataFrame:
-    """The meeting pairs in which the level of ``large`` compares as ``larger`` to the other."""
-    above = f"filter({_levels_in_use(large)}, level -> level {larger} _level)"
-    lifted = _cover(small.withColumn("_level", F.expr(f"explode({above})")), cell_size)
-    other = _cover(large, cell_size).withColumnsRenamed({bound: f"_{bound}" for bound in BOX})
+def _meet(boxes: DataFrame, others: DataFrame, cell_size: float) -> DataFrame:
+    """The pairs on the same level that share a point."""
+    other = _cover(others, cell_size).withColumnsRenamed({bound: f"_{bound}" for bound in BOX})
     meet = "min_x <= _max_x AND _min_x <= max_x AND min_y <= _max_y AND _min_y <= max_y"
     # A pair can share several cells; only the one with the overlap's lower left corner counts.
     in_corner = (
         f"_column = {_index('greatest(min_x, _min_x)', cell_size)}"
         f" AND _row = {_index('greatest(min_y, _min_y)', cell_size)}"
     )
-    pairs = lifted.join(other, _CELL).where(f"{meet} AND {in_corner}")
+    pairs = _cover(boxes, cell_size).join(other, _CELL).where(f"{meet} AND {in_corner}")
     return pairs.drop(*_CELL, *BOX, *[f"_{bound}" for bound in BOX])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.feature import StopWordsRemover
 
 from registerkit.model import KEYED, REGISTER
-from registerkit.queries import catalogue, derived_sql, duplicates_sql, learned, lookups_sql
+from registerkit.queries import catalogue, derived_sql, duplicates_sql, learned
 from registerkit.queries.common_sql import LABELS, requests, statement, tokens
 from registerkit.queries.common_sql import REGISTER as REGISTER_VIEWS
 from tests.compare import assert_same_rows, run_sql

@@ -12,6 +12,7 @@ from registerkit.model import NUMBERS
 from registerkit.operators import dedup, ordered
 from registerkit.operators.numbering import dense_ids
 from registerkit.operators.relational import BROADCAST_ROWS, broadcast_if_small, skew_join
+from registerkit.operators.spatial import points_in_boxes
 from registerkit.plans.addresses import addresses
 from registerkit.plans.register import TAGGED_KEY, Register, version_keys
 from registerkit.queries import checks, derived, duplicates, history, lookups
@@ -76,6 +77,13 @@ def test_equal_rows_are_spread_when_numbered(hot):
     assert numbered.selectExpr("count(DISTINCT gid)", "max(gid)").first() == (count, ROWS - 1)
 
 
+def test_tiny_boxes_in_a_crowded_cell_do_not_meet_all_its_points(spark):
+    # All pairs would be 90 billion comparisons.
+    points = spark.range(ROWS).selectExpr("id % 600 / 8 AS x", "id div 600 / 8 AS y")
+    boxes = points.selectExpr("x AS min_x", "y AS min_y", "x + 0.1 AS max_x", "y + 0.1 AS max_y")
+    assert points_in_boxes(points, boxes).count() == ROWS
+
+
 def test_cleaning_drops_copies_before_its_only_shuffle(hot):
     plan = plan_of(dedup.cleaned(hot, ["k"]))
     assert plan.count("Exchange") == 1

@@ -1,6 +1,8 @@
 import math
 import random
 
+import pytest
+
 from registerkit.model import OUTLINE
 from registerkit.operators import spatial
 from registerkit.operators.nearest import nearest_site
@@ -15,10 +17,15 @@ ODD_BOXES = [
 ]
 
 
+@pytest.fixture(params=[512, 0], ids=["base cells", "finest cells"])
+def any_grid(request, monkeypatch):
+    monkeypatch.setattr(spatial, "_TINY_BOXES_PER_CELL", request.param)
+
+
 def random_boxes(seed):
     chance = random.Random(seed)
     corners = [(chance.randint(-40, 40) * 32.0, chance.randint(-40, 40) * 32.0) for _ in range(80)]
-    sizes = [0.0, 32.0, 128.0, 1024.0, 5000.0, 1e6]
+    sizes = [0.0, 0.25, 2.0, 16.0, 32.0, 128.0, 1024.0, 5000.0, 1e6]
     boxes = [(x, y, x + chance.choice(sizes), y + chance.choice(sizes)) for x, y in corners]
     return [(place, *bounds) for place, bounds in enumerate(boxes + ODD_BOXES)]
 
@@ -27,8 +34,10 @@ def meet(a, b):
     return None not in a + b and all(max(a[i], b[i]) <= min(a[i + 2], b[i + 2]) for i in (0, 1))
 
 
-def test_points_in_boxes_equals_testing_every_pair(spark):
-    boxes, points = random_boxes(1), [row[:3] for row in random_boxes(2)]
+def test_points_in_boxes_equals_testing_every_pair(spark, any_grid):
+    boxes = random_boxes(1)
+    corners = [corner for row in boxes + random_boxes(2) for corner in (row[1:3], row[3:])]
+    points = [(place, *corner) for place, corner in enumerate(corners)]
     found = spatial.points_in_boxes(
         frame(spark, points, "p int, x double, y double"), frame(spark, boxes, f"b int, {BOUNDS}")
     )
@@ -37,8 +46,9 @@ def test_points_in_boxes_equals_testing_every_pair(spark):
     ]
 
 
-def test_bbox_join_gives_every_meeting_pair_once(spark):
+def test_bbox_join_gives_every_meeting_pair_once(spark, any_grid):
     these, those = random_boxes(3), random_boxes(4)
+    those += [(len(those) + place, *bounds) for place, *bounds in these]
     found = spatial.bbox_join(
         frame(spark, these, f"a int, {BOUNDS}"), frame(spark, those, f"b int, {BOUNDS}")
     )
