@@ -31,6 +31,9 @@ def pytest_addoption(parser):
         default=DEFAULT_TABLES,
         help="what to compare the queries on: subfolders of TEST_DATA_DIR, random-<seed> or empty",
     )
+    parser.addoption(
+        "--lose-shuffles", action="store_true", help="also run jobs while shuffle output vanishes"
+    )
 
 
 def pytest_generate_tests(metafunc):
@@ -68,6 +71,7 @@ def spark(tmp_path_factory):
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             # Not UTC, so that a result that depends on the session's zone shows up.
             "spark.sql.session.timeZone": "Europe/Amsterdam",
