@@ -47,7 +47,7 @@ class Thresholds:
     overlaps are shares of the item's weight in the common subsequence.
     """
 
-    cosine: float = 0.45
+    cosine: float = 0.5
     overlap: float = 0.6
     overlap_with_answer: float = 0.4
 
@@ -123,13 +123,12 @@ class _Search:
 
     def matches(self, docs: pa.RecordBatch) -> list:
         """The columns of the candidates that pass the checks."""
-        passages, limits, rows = Passages(docs["text"]), self._thresholds, []
+        passages, rows = Passages(docs["text"]), []
         for (passage, item), cosine in self._candidates(passages).items():
             text, start = passages.text[passage], int(passages.first_word[passage])
-            overlap, has_answer = self._check(item, passages.words(text), start)
-            if overlap >= (limits.overlap_with_answer if has_answer else limits.overlap):
+            if checked := self._check(item, passages.words(text), start):
                 place = docs["doc_id"][text].as_py(), self._ids[item], start
-                rows.append(dict(zip(_MATCHES.names, (*place, cosine, overlap, has_answer))))
+                rows.append(dict(zip(_MATCHES.names, (*place, cosine, *checked))))
         return pa.RecordBatch.from_pylist(rows, _MATCHES).columns
 
     def _candidates(self, passages: Passages) -> dict[tuple[int, int], float]:
@@ -145,13 +144,19 @@ class _Search:
         keys = zip(near[row].tolist(), self._queries.text[query].tolist())
         return {key: round(cosine, 4) for cosine, key in sorted(zip(cosines.tolist(), keys))}
 
-    def _check(self, item: int, words: np.ndarray, start: int) -> tuple[float, bool]:
-        """The overlap of an item with the words around a passage, and whether they answer it."""
+    def _check(self, item: int, words: np.ndarray, start: int) -> tuple[float, bool] | None:
+        """If the words around a passage leak an item, their overlap and whether they answer it."""
+        limits = self._thresholds
         wanted, answer = self._queries.words(item), self._answers.words(item)
         reach = (len(wanted) + len(answer)) * 5 // 4
         region = words[max(start - reach, 0) : start + PASSAGE_WORDS + reach]
         weights = self._weights.idf[wanted % SLOTS].astype(float)
+        present = weights @ (wanted[:, None] == region).any(axis=1)
+        if present < min(limits.overlap, limits.overlap_with_answer) * weights.sum():
+            return None
         overlap = common_subsequence(wanted, weights, region) / weights.sum()
         answer = answer if len(answer) else wanted[-_CLOSING_WORDS:]
         places = sliding_window_view(np.pad(region, (0, len(answer))), len(answer))
-        return round(overlap, 4), bool((places == answer).all(axis=1).any())
+        has_answer = bool((places == answer).all(axis=1).any())
+        leaks = overlap >= (limits.overlap_with_answer if has_answer else limits.overlap)
+        return (round(overlap, 4), has_answer) if leaks else None
