@@ -24,6 +24,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def padded(values: np.ndarray, zeros: int) -> np.ndarray:
+    """The values followed by some zeros."""
+    return np.concatenate((values, np.zeros(zeros, values.dtype)))
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value starts a run of equal values."""
     changed = np.ones(len(values), bool)
@@ -80,7 +85,7 @@ def window_hashes(hashes: np.ndarray, width: int, step: int = 1) -> np.ndarray:
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """For each position, the lowest of ``width`` values from there on."""
-    lowest, covered = np.pad(values, (0, width - 1)), 1
+    lowest, covered = padded(values, width - 1), 1
     while covered < width:
         ahead = min(covered, width - covered)
         lowest = np.minimum(lowest[:-ahead], lowest[ahead:])
@@ -105,7 +110,7 @@ def window_runs(labels: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """For each position, the eight bytes from there on as one number."""
-    return np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    return np.ndarray(len(data), "<u8", padded(data, 8), strides=(1,))
 
 
 def unpack(strings: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:

@@ -17,18 +17,18 @@ SLICE_BYTES = 1 << 19
 _ROW_BYTES = 64
 
 
-def slices(column: pa.Array) -> Iterator[slice]:
-    """Consecutive rows that hold about :data:`SLICE_BYTES` of a column, or one long row."""
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive rows that hold about ``size`` bytes of a column, or one long row."""
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     before = arrays.offsets_of(measure(column).fill_null(0).to_numpy() + _ROW_BYTES)[:-1]
-    for start, count in zip(*arrays.runs(arrays.changes(before // SLICE_BYTES))):
+    for start, count in zip(*arrays.runs(arrays.changes(before // size))):
         yield slice(start, start + count)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], by: str) -> Batches:
+def sliced(batches: Iterable[pa.RecordBatch], by: str, size: int = SLICE_BYTES) -> Batches:
     """The same rows, in the :func:`slices` of one column."""
     for batch in batches:
-        for part in slices(batch[by]):
+        for part in slices(batch[by], size):
             yield batch[part]
 
 

@@ -53,7 +53,7 @@ class Census:
         return self._counts[self._find(hashes)]
 
     def homes(self, hashes: np.ndarray) -> np.ndarray:
-        """For keys that occur again, one of their places, on which all blocks agree."""
+        """For keys that occur again, the lowest of all their places."""
         return self._homes[self._find(hashes)]
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
@@ -62,14 +62,14 @@ class Census:
 
 def with_census(
     texts: DataFrame,
-    keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray | None]],
+    keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray | None]],
     finish: Callable[[pa.RecordBatch, Census], Sequence],
     schema: pa.Schema,
 ) -> DataFrame:
     """The rows whose columns ``finish`` makes of each block of ``texts`` and its census.
 
     ``texts`` has a ``text`` and columns that identify it. ``keys_of`` gives the 64-bit hashes of a
-    block's keys and, if homes are wanted, a 16-bit place in the block for each.
+    block's keys and, if homes are wanted, their places: numbers that grow in the order of its rows.
     """
     size = texts.select(F.sum(F.octet_length("text") + _BYTES_PER_KEY)).first()[0] or 1
     buckets = math.ceil(size / _BYTES_PER_KEY / BUCKET_KEYS)
@@ -78,11 +78,10 @@ def with_census(
     blocks = texts.withColumn("block", block)
 
     def in_order(rows: pa.Table) -> pa.RecordBatch:
-        """Places must come out the same when a lost task is run again."""
         return pa.concat_batches(rows.sort_by([(c, "ascending") for c in identity]).to_batches())
 
     def ask(rows):
-        return _ask(rows["block"][0].as_py(), *keys_of(in_order(rows)["text"]), buckets)
+        return _ask(rows["block"][0].as_py(), *keys_of(in_order(rows)), buckets)
 
     def conclude(rows, answers):
         return pa.table(list(finish(in_order(rows), Census(answers, buckets))), schema=schema)
@@ -108,16 +107,20 @@ def _ask(block: int, hashes: np.ndarray, places: np.ndarray | None, buckets: int
     order = arrays.sort_order(keys)
     firsts, counts = arrays.runs(arrays.changes(keys[order]))
     chosen = order[firsts]
+    if places is not None:
+        # In the order of the text, places compress to a byte or two each.
+        in_text = arrays.sort_order(keys[chosen] >> 32 << 32 | chosen)
+        chosen, counts = chosen[in_text], counts[in_text]
+        places = places[chosen]
     keys = keys[chosen]
     starts, lengths = arrays.runs(arrays.changes(keys >> 32))
-    places = None if places is None else places[chosen].astype(np.uint16)
     return _messages(np.full(len(starts), block), keys[starts] >> 32, lengths, keys, counts, places)
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """One message per block, with those of its keys that occur again, their counts and homes."""
     keys, lengths = _elements(asked, "keys", np.uint32)
-    places = _elements(asked, "places", np.uint16)[0]
+    places = _elements(asked, "places", np.int64)[0]
     blocks = np.repeat(asked["block"].to_numpy(), lengths)
     order = arrays.sort_order(keys)
     group = np.empty(len(keys), np.int32)
@@ -126,7 +129,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     again = np.flatnonzero((totals > 1)[group])
     group, blocks, homes = group[again], blocks[again], None
     if len(places):
-        homes = arrays.lowest_by(group, blocks << 16 | places[again], len(totals))[group]
+        homes = arrays.lowest_by(group, places[again], len(totals))[group]
     starts, lengths = arrays.runs(arrays.changes(blocks))
     bucket = asked["bucket"][: len(starts)]
     return _messages(blocks[starts], bucket, lengths, keys[again], totals[group], homes)

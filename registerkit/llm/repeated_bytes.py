@@ -5,11 +5,12 @@ shard's index takes quadratic time. So the index is sharded by content:
 
 1. Each window of ``width`` bytes has an *anchor*, the shorter string in it with the lowest hash.
    A window can repeat only if its anchor does.
-2. A census gives each repeated anchor a *home*, a stretch of one text that has it. Consecutive
-   windows with one home go there as one passage, so all copies of a window meet.
-3. At each home, the passages of the earliest document go into a run-length index, and all later
-   ones are streamed through it. Windows whose matching statistic reaches ``width`` are marked.
-   What stays unmatched goes into a second index, which finds the earliest holder of each window.
+2. A census gives each repeated anchor a *home*, the stretch of text where it first occurs.
+   Consecutive windows with one home go there as one passage, so all copies of a window meet.
+3. At each home, equal passages are folded into one. Those of the earliest document go into a
+   run-length index, and all later ones are streamed through it. Windows whose matching statistic
+   reaches ``width`` are marked. What stays unmatched goes into a second index, which finds the
+   earliest holder of each window.
 4. The passages of a hot anchor are split over several shares. Windows that a share leaves
    unmatched, one per distinct string, are then compared across the shares.
 
@@ -42,7 +43,10 @@ MATCH_BYTES = 50
 # An anchor that occurs more often than this is hot, and is split into shares of about this size.
 SHARE_COPIES = 4096
 SEGMENT_BYTES = 1 << 16
+_HASHED_AT_ONCE = 1 << 14
+_MATCHED_AT_ONCE = 3 << 19
 _HOME_BYTES = 2048
+_STRETCH_BITS = 16
 _PASSAGE_WINDOWS = 256
 
 _PASSAGES = pa.schema(
@@ -81,15 +85,13 @@ def repeated_byte_spans(docs: DataFrame, width: int = MATCH_BYTES) -> DataFrame:
         .selectExpr("doc_id", "variant", "start", segment)
     )
 
-    def anchor_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        anchors, _, firsts, _ = _anchors(texts, width)
-        return anchors, firsts // _HOME_BYTES
-
     def match_shards(batches: Batches) -> Batches:
-        for shards in whole_groups(sliced(batches, "bytes"), "shard"):
+        for shards in whole_groups(sliced(batches, "bytes", _MATCHED_AT_ONCE), "shard"):
             yield from _match(shards, width)
 
-    passages = with_census(segments, anchor_places, partial(_passages, width=width), _PASSAGES)
+    widest = docs.selectExpr("max(greatest(bigint(doc_id), ~bigint(doc_id)))").first()[0] or 0
+    places = partial(_anchor_places, width=width, id_bits=widest.bit_length())
+    passages = with_census(segments, places, partial(_passages, width=width), _PASSAGES)
     sharded = passages.repartition("shard").sortWithinPartitions("shard", "doc_id")
     found = tasks.settle(tasks.map_batches(sharded, match_shards, _FINDINGS))
     unmatched = found.where("bytes IS NOT NULL")
@@ -102,13 +104,35 @@ def repeated_byte_spans(docs: DataFrame, width: int = MATCH_BYTES) -> DataFrame:
 def _anchors(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:
     """The runs of windows with one anchor: its hash, their text, first position and number."""
     data, lengths = arrays.unpack(texts)
-    loads = max(width // 12, 1)
-    hashes = arrays.window_hashes(arrays.mix(arrays.eight_bytes(data)), loads, step=8)
-    lowest = arrays.window_minima(hashes, width - 8 * loads + 1)
+    lowest = np.empty(len(data), np.uint64)
+    for start in range(0, len(data), _HASHED_AT_ONCE):
+        end = start + _HASHED_AT_ONCE
+        lowest[start:end] = _lowest_hashes(data[start : end + width], width)[:_HASHED_AT_ONCE]
     text, firsts, counts = arrays.window_runs(lowest, lengths, width)
     return arrays.mix(lowest[firsts]), text, firsts, counts
 
 
+def _lowest_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """For each window, the lowest hash among its strings of 8, 16, 32 or more bytes.
+
+    Their length is doubled for as long as it stays within two thirds of the window.
+    """
+    hashes, length = arrays.eight_bytes(data) * arrays.GOLDEN, 8
+    hashes ^= hashes >> 32
+    while 3 * length <= width:
+        hashes[:-length] += hashes[length:] * pow(arrays.GOLDEN, length, 1 << 64)
+        length *= 2
+    return arrays.window_minima(hashes, width - length + 1)
+
+
+def _anchor_places(block: pa.RecordBatch, width: int, id_bits: int) -> tuple[np.ndarray, ...]:
+    """A block's anchors, each with a number for its stretch of text that grows with the id."""
+    anchors, text, firsts, _ = _anchors(block["text"], width)
+    shifts = block["start"].to_numpy() - arrays.offsets_of(arrays.unpack(block["text"])[1])[:-1]
+    ids = block["doc_id"].to_numpy() >> max(id_bits + _STRETCH_BITS - 62, 0)
+    return anchors, (ids[text] << _STRETCH_BITS) + (firsts + shifts[text]) // _HOME_BYTES
+
+
 def _passages(block: pa.RecordBatch, census: Census, width: int) -> list:
     """The stretches of a block whose anchors occur again, each with the shard that it goes to."""
     found = _anchors(block["text"], width)
@@ -131,22 +155,33 @@ def _passages(block: pa.RecordBatch, census: Census, width: int) -> list:
 
 def _match(passages: pa.RecordBatch, width: int) -> Batches:
     """The findings for some whole shards, each of which is in order of ``doc_id``."""
-    ids = passages["doc_id"].to_numpy()
-    firsts, sizes = arrays.runs(arrays.changes(passages["shard"].to_numpy()))
-    is_later = ids > np.repeat(ids[firsts], sizes)
-    has_later = ids < np.repeat(ids[firsts + sizes - 1], sizes)
-    rest = passages.filter(is_later)
+    _, which, holders = _distinct_passages(passages)
+    is_copy = holders[which] < passages["doc_id"].to_numpy()
+    yield _marks(passages.filter(is_copy))
+    passages = passages.filter(~is_copy)
+    is_later, is_contested = _standing(passages)
+    earliest, rest = passages.filter(~is_later), passages.filter(is_later)
     if len(rest):
-        repeats = _found_in(passages.filter(has_later & ~is_later), rest, width)
+        repeats = _found_in(passages.filter(is_contested & ~is_later), rest, width)
         marks, rest = _divide(rest, repeats, width)
         yield marks
+    _, is_contested = _standing(rest)
+    alone, rest = rest.filter(~is_contested), rest.filter(is_contested)
     if len(rest):
         marks, rest = _divide(rest, _found_among(rest, width), width)
         yield marks
-    unmatched = pa.concat_batches([passages.filter(~is_later), rest])
+    unmatched = pa.concat_batches([earliest, alone, rest])
     yield _single_windows(unmatched.filter(unmatched["hot"]), width)
 
 
+def _standing(passages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For each passage, whether its shard has a lower id, and whether it has any other."""
+    ids = passages["doc_id"].to_numpy()
+    firsts, sizes = arrays.runs(arrays.changes(passages["shard"].to_numpy()))
+    lowest, highest = ids[firsts], ids[firsts + sizes - 1]
+    return ids > np.repeat(lowest, sizes), np.repeat(lowest < highest, sizes)
+
+
 def _found_in(earlier: pa.RecordBatch, passages: pa.RecordBatch, width: int) -> np.ndarray:
     """For each byte of ``passages``, whether ``earlier`` has its window under a lower id."""
     texts, _, holders = _distinct_passages(earlier)
@@ -180,10 +215,14 @@ def _divide(passages: pa.RecordBatch, repeats: np.ndarray, width: int) -> list[p
     """The runs of windows that repeat as findings, and the other runs as shorter passages."""
     row, firsts, counts = arrays.window_runs(repeats, arrays.unpack(passages["bytes"])[1], width)
     excerpts = _excerpts(passages, "bytes", row, firsts, counts + width - 1)
-    marks = pa.record_batch([*excerpts[:-1], pa.nulls(len(row))], schema=_FINDINGS)
     origin = passages.select(["shard", "hot"]).take(row).columns
-    rest = pa.record_batch([*excerpts, *origin], schema=_PASSAGES)
-    return [marks.filter(repeats[firsts]), rest.filter(~repeats[firsts])]
+    parts = pa.record_batch([*excerpts, *origin], schema=_PASSAGES)
+    return [_marks(parts.filter(repeats[firsts])), parts.filter(~repeats[firsts])]
+
+
+def _marks(passages: pa.RecordBatch) -> pa.RecordBatch:
+    spans = passages.select(list(SPAN_COLUMNS)).columns
+    return pa.record_batch([*spans, pa.nulls(len(passages))], schema=_FINDINGS)
 
 
 def _single_windows(passages: pa.RecordBatch, width: int) -> pa.RecordBatch:

@@ -2,11 +2,13 @@
 
 This is the r-index of Gagie, Navarro and Prezza, with matching statistics computed from longest
 common extensions as Boucher and others describe. The suffix array exists only while the index is
-built. What stays is the text and five numbers per run, and repetitive texts have few runs.
+built. What stays is the text and a few numbers per run, and repetitive texts have few runs.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -16,7 +18,8 @@ from registerkit.llm import arrays
 # A byte is stored as its value plus one. Zero ends a text, and no two ends count as equal.
 _END = 0
 _SYMBOL_BITS = 9
-_FIRST_DEPTH = 4
+_FIRST_DEPTH = 5
+_FOLLOW_EVERY = 12
 
 
 class RunLengthIndex:
@@ -29,11 +32,16 @@ class RunLengthIndex:
         self._size = size = int(self._offsets[-1])
         symbols = np.zeros(size + width, np.int16)
         symbols[arrays.ranges(self._offsets[:-1], self._lengths)] = data.astype(np.int16) + 1
-        self._windows = sliding_window_view(symbols, width)
+        self._symbols, self._windows = symbols, sliding_window_view(symbols, width + 1)
 
         suffixes = _suffix_array(symbols[:size])
         transform = symbols[suffixes - 1]
-        rows, lengths = arrays.runs(arrays.changes(transform) | (transform == _END))
+        on_its_own = (transform == _END) | (suffixes == size - 1)
+        rows, lengths = arrays.runs(arrays.changes(transform) | on_its_own)
+        # The runs' first samples in text order, each with its row and the sample in the row above.
+        self._rows_in_text = rows[arrays.sort_order(suffixes[rows])]
+        self._samples_in_text = suffixes[self._rows_in_text]
+        self._preceding_in_text = suffixes[self._rows_in_text - 1]
         # Runs are kept by symbol, then row, which is their order in the first column.
         order = np.argsort(transform[rows], kind="stable")
         rows, self._run_lengths = rows[order], lengths[order]
@@ -51,21 +59,35 @@ class RunLengthIndex:
         """For each pattern byte, the longest match that starts there and a text that holds it.
 
         Lengths are counted up to the index's width. All patterns are streamed through the index
-        together, each from its last byte to its first.
+        together, each from its last byte to its first. A match that goes on for long is followed
+        in the text, from one sample straight to the last one that it reaches.
         """
         data, sizes = arrays.unpack(patterns)
-        longest_first = np.argsort(-sizes, kind="stable")
-        ends = np.cumsum(sizes)[longest_first]
-        active = np.searchsorted(-sizes[longest_first], -np.arange(sizes.max(initial=0)))
+        symbols = data.astype(np.int16) + 1
         lengths, positions = np.zeros((2, len(data)), np.int32)
-        row = length = np.zeros(len(sizes), np.int64)
-        position = np.full(len(sizes), self._offsets[1] - 1)
-        for taken, count in enumerate(active.tolist(), 1):
-            at = ends[:count] - taken
-            symbol = data[at].astype(np.int64) + 1
-            row, position, length = self._step(symbol, row[:count], position[:count], length[:count])
+        at, zero = np.cumsum(sizes), np.zeros_like(sizes)
+        streams = np.stack([at, at - sizes, zero, zero + self._offsets[1] - 1, zero])
+        for step in count(1):
+            if not (going := streams[0] > streams[1]).all():
+                streams = streams.compress(going, axis=1)
+            at, start, row, position, length = streams
+            if not len(at):
+                return lengths, arrays.owners(self._lengths + 1)[positions]
+            at -= 1
+            self._step(symbols[at].astype(np.int64), row, position, length)
             lengths[at], positions[at] = length, position
-        return lengths, arrays.owners(self._lengths + 1)[positions]
+            if step % _FOLLOW_EVERY == 0:
+                reach = self._reach(symbols, at, position, (at - start) * (length >= _FOLLOW_EVERY))
+                sample = self._samples_in_text.searchsorted(position - reach)
+                to_sample = (position - self._samples_in_text[sample]).clip(0)
+                skipped = np.where(reach == at - start, reach, to_sample)
+                stream, back = arrays.owners(skipped), arrays.ranges(1, skipped)
+                lengths[at[stream] - back] = np.minimum(length[stream] + back, self._width)
+                positions[at[stream] - back] = position[stream]
+                row[skipped > 0] = self._rows_in_text[sample[skipped > 0]]
+                at -= skipped
+                position -= skipped
+                length += skipped
 
     def lowest_labels(self, labels: np.ndarray) -> np.ndarray:
         """For each indexed byte, the lowest label among the texts that hold the window from there.
@@ -73,12 +95,9 @@ class RunLengthIndex:
         Equal windows are neighbours in suffix order. The suffix before any other follows from the
         nearest sample in the text, so all occurrences are reached without the suffix array.
         """
-        by_row = np.argsort(self._run_keys % self._size)
-        samples, preceding = self._first_samples[by_row], np.roll(self._last_samples[by_row], 1)
-        in_text = np.argsort(samples)
         whole = arrays.ranges(self._offsets[:-1], np.maximum(self._lengths - self._width + 1, 0))
-        nearest = in_text[np.searchsorted(samples[in_text], whole, "right") - 1]
-        neighbour = preceding[nearest] + whole - samples[nearest]
+        nearest = self._samples_in_text.searchsorted(whole, "right") - 1
+        neighbour = self._preceding_in_text[nearest] + whole - self._samples_in_text[nearest]
         equal = self._common(whole, neighbour) == self._width
         head = np.arange(self._size)
         head[whole[equal]] = neighbour[equal]
@@ -87,30 +106,40 @@ class RunLengthIndex:
         lowest = arrays.lowest_by(head, np.repeat(labels, self._lengths + 1), self._size)
         return np.delete(lowest[head], self._offsets[1:] - 1)
 
-    def _step(self, symbol, row, position, length) -> tuple[np.ndarray, ...]:
-        """Put a symbol in front of each match, and shorten those that it does not precede."""
+    def _step(self, symbol, row, position, length) -> None:
+        """Put a symbol in front of each match, in place, and shorten those that it cannot extend."""
         key = symbol * self._size + row
-        run = np.searchsorted(self._run_keys, key, "right") - 1
+        run = self._run_keys.searchsorted(key, "right") - 1
         within = key - self._run_keys[run]
-        row, before, longer = self._first_column[run] + within, position - 1, length + 1
-        lost = np.flatnonzero(within >= self._run_lengths[run])
+        row[:] = self._first_column[run] + within
+        (lost,) = (within >= self._run_lengths[run]).nonzero()
         if len(lost):
             # The best row with that symbol ends the run above or starts the run below.
-            above, below = run[lost], np.minimum(run[lost] + 1, self.run_count - 1)
-            near = np.stack([above, below])
-            rows = np.stack([self._first_column[above + 1] - 1, self._first_column[below]])
-            samples = np.stack([self._last_samples[above], self._first_samples[below]])
+            above = run[lost]
+            below = np.minimum(above + 1, self.run_count - 1)
+            samples = np.array([self._last_samples[above], self._first_samples[below]])
             shared = self._common(samples, position[lost])
-            shared[self._run_keys[near] // self._size != symbol[lost]] = -1
-            best = shared.argmax(axis=0), np.arange(len(lost))
-            row[lost], before[lost] = rows[best], samples[best] - 1
-            longer[lost] = np.minimum(length[lost], shared[best]) + 1
-        return row, before, np.minimum(longer, self._width)
+            shared[self._symbols[samples - 1] != symbol[lost]] = -1
+            down = shared[1] > shared[0]
+            row[lost] = self._first_column[above + 1] - 1 + down
+            position[lost] = np.where(down, samples[1], samples[0])
+            length[lost] = np.minimum(length[lost], np.maximum(*shared))
+        position -= 1
+        np.minimum(length + 1, self._width, out=length)
 
     def _common(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """How many symbols agree from two positions on, up to the width."""
         differs = self._windows[first] != self._windows[second]
-        return np.where(differs.any(axis=-1), differs.argmax(axis=-1), self._width)
+        differs[..., -1] = True
+        return differs.argmax(axis=-1)
+
+    def _reach(self, symbols, at, position, most) -> np.ndarray:
+        """How many symbols before ``at`` are those before ``position`` in the text."""
+        most = np.minimum(most, position.clip(0))
+        pattern, text = (arrays.ranges(end - most, most) for end in (at, position))
+        differing = np.append(-1, np.flatnonzero(symbols[pattern] != self._symbols[text]))
+        ends = np.cumsum(most)
+        return np.minimum(ends - 1 - differing[differing.searchsorted(ends) - 1], most)
 
 
 def _suffix_array(symbols: np.ndarray) -> np.ndarray:
