@@ -17,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +63,7 @@ class JaccardJoin:
         texts = docs.select(F.col("doc_id").cast("long"), tasks.raw_text().alias("text"))
         sign = partial(_signatures, percent=percent, width=width)
         self._signed = tasks.settle(
-            with_census(texts, lambda t: (shingle_sets(t, width)[0], None), sign, _SIGNATURES)
+            with_census(texts, lambda b: (shingle_sets(b["text"], width)[0], None), sign, _SIGNATURES)
         )
         self._contenders = self._signed.where("doc_id IS NOT NULL AND digest IS NOT NULL")
         alike = [F.first(name).alias(name) for name in ("n_shingles", "matches", "shared", "prefix")]
@@ -130,17 +129,20 @@ class JaccardJoin:
         left, right = left.selectExpr("token", "entry AS x"), right.selectExpr("token", "entry AS y")
         meetings = skew_join(left, right, ["token"]).where(condition).selectExpr(
             "x.doc_id AS a",
-            "y.doc_id AS b",
+            "least(x.doc_id, y.doc_id) AS low",
+            "greatest(x.doc_id, y.doc_id) AS high",
             "least(x.matches, y.matches) AS matches",
             f"({percent} * (x.n_shingles + y.n_shingles) - 1) div {100 + percent} + 1 AS needed",
             "least(x.rest, y.rest) AS rest",
         )
-        counted = (
+        # Two documents may meet in either direction, and all their meetings count together.
+        return (
             meetings.where("matches - 1 + rest >= needed")
-            .groupBy("a", "b", "matches", "needed")
-            .agg(F.expr("count(*) AS meetings"), F.expr("max(rest) AS possible"))
+            .groupBy("low", "high", "matches", "needed")
+            .agg(*map(F.expr, ["count(*) AS meetings", "max(rest) AS possible", "min(a) AS a"]))
+            .where("meetings >= matches AND possible >= needed")
+            .selectExpr("a", "IF(a = low, high, low) AS b")
         )
-        return counted.where("meetings >= matches AND possible >= needed").select("a", "b")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         for end in "ba":
@@ -180,7 +182,7 @@ def _signatures(block: pa.RecordBatch, census: Census, percent: int, width: int)
         matches[row], length = choose_matches(frequencies[own][rare_first], percent)
         prefixes[row] = hashes[own][rare_first[sizes[row] - shared[row] : length]].view(np.int64)
         digests[row] = hashlib.sha256(hashes[own]).digest()[:16]
-    texts = pc.if_else(contends, block["text"].cast(pa.binary()), None)
+    texts = block["text"].take(pa.array(np.arange(len(block)), mask=~contends))
     return [block["doc_id"], sizes, digests, matches, shared, prefixes, texts]
 
 
