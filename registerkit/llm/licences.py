@@ -110,7 +110,7 @@ def fit_licence_model(
     classes = [PROSE, UNKNOWN, *notices]
     texts, names = zip(*_examples(notices, prose, random.Random(0)))
     texts, labels = pa.array(texts), np.array([classes.index(name) for name in names])
-    held_out = np.arange(len(labels)) % 4 == 3
+    held_out = np.random.default_rng(0).random(len(labels)) < 0.25
     wording = [text for family in notices.values() for text in family]
     grams = pc.unique(_grams(pa.array(wording))[1])
     rows = _features(texts, grams)
@@ -184,12 +184,20 @@ def _examples(
             words.insert(chance.choice([0, len(words)]), chance.choice(surroundings))
         return " ".join(words)
 
+    def scattered(text: str) -> str:
+        """A few words of a notice, apart from each other, state no licence."""
+        words = text.split()
+        chosen = chance.sample(words, min(len(words), 2))
+        return " ".join(f"{word} {made_up_name()}" for word in chosen)
+
     yield from ((line, PROSE) for line in ["", *prose])
     for _ in range(_VARIANTS):
         yield from ((varied(text), PROSE) for text in LOOKALIKES)
         yield from ((varied(grant.format(made_up_name())), UNKNOWN) for grant in GRANTS * 2)
         for family, texts in notices.items():
-            yield from ((varied(text), family) for text in [*texts[:4], *chance.choices(texts, k=5)])
+            chosen = [*texts[:4], *chance.choices(texts, k=5)]
+            yield from ((varied(text), family) for text in chosen)
+            yield from ((scattered(text), PROSE) for text in chosen[:2])
 
 
 def _least_confidence(chances: np.ndarray, truth: np.ndarray) -> float:
