@@ -57,11 +57,13 @@ class Tokenizer:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``token_ids`` of each ``text``."""
-        return self._apply(docs, lambda coder, texts: [coder.encode(texts)], _ENCODED, tasks.valid_text())
+        text = tasks.valid_text()
+        return self._apply(docs, lambda coder, texts: [coder.encode(texts)], _ENCODED, text)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes of ``token_ids``; null if they are null or one is unknown."""
-        return self._apply(encoded, lambda coder, ids: [coder.decode(ids)], _DECODED, F.col("token_ids"))
+        token_ids = F.col("token_ids")
+        return self._apply(encoded, lambda coder, ids: [coder.decode(ids)], _DECODED, token_ids)
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """:meth:`encode` and :meth:`decode` in one pass."""
@@ -92,13 +94,16 @@ class Tokenizer:
             return [columns[0], list(map(coder.walk_back, tables)), tables]
 
         new_text = F.make_valid_utf8(F.coalesce(new_text, F.lit("")))
-        return self._apply(encoded, update, _EDITED, new_text, tasks.valid_text(), F.col("last_tokens"))
+        stored = tasks.valid_text(), F.col("last_tokens")
+        return self._apply(encoded, update, _EDITED, new_text, *stored)
 
     def append(self, encoded: DataFrame, addition: Column) -> DataFrame:
         """:meth:`edit` that adds to the end of each text; null adds nothing."""
         return self.edit(encoded, F.concat_ws("", "text", addition))
 
-    def _apply(self, df: DataFrame, work: Callable, schema: pa.Schema, *inputs: Column) -> DataFrame:
+    def _apply(
+        self, df: DataFrame, work: Callable, schema: pa.Schema, *inputs: Column
+    ) -> DataFrame:
         shared = df.sparkSession.sparkContext.broadcast({"ranks": self._ranks})
         pattern = self._pattern
 
@@ -139,7 +144,8 @@ class PrefixCoder:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        tokens = self._token_array.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens))))
+        unknown = (flat < 0) | (flat >= len(self._tokens))
+        tokens = self._token_array.take(pa.array(flat, mask=unknown))
         offsets = arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
@@ -203,7 +209,7 @@ class PrefixCoder:
         return answer
 
     def _merged(self, data: bytes) -> list[bytes]:
-        """The definition of BPE: join the leftmost pair of lowest rank for as long as one is left."""
+        """The definition of BPE: keep joining the leftmost pair of lowest rank."""
         rank, never = self._ranks.get, len(self._tokens)
         parts = [data[at : at + 1] for at in range(len(data))]
         joins = [rank(data[at : at + 2], never) for at in range(len(data) - 1)]

@@ -81,7 +81,8 @@ def find_leaks(
     weights = latent.term_weights(texts)
     found = [docs.sparkSession.createDataFrame(_MATCHES.empty_table(), from_arrow_schema(_MATCHES))]
     for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).distinct().toArrow()
+        in_block = F.pmod(F.xxhash64("text"), F.lit(blocks)) == number
+        block = items.where(in_block).distinct().toArrow()
         block = block.sort_by([(name, "ascending") for name in block.column_names])
         if queries := Passages(block["text"].combine_chunks()):
             space = latent.fit_latent_space(texts, queries, weights, rank, fit_passages)

@@ -63,10 +63,10 @@ class JaccardJoin:
         texts = docs.select(F.col("doc_id").cast("long"), tasks.raw_text().alias("text"))
         sign = partial(_signatures, percent=percent, width=width)
         self._signed = tasks.settle(
-            with_census(texts, lambda b: (shingle_sets(b["text"], width)[0], None), sign, _SIGNATURES)
+            with_census(texts, partial(_census_keys, width=width), sign, _SIGNATURES)
         )
         self._contenders = self._signed.where("doc_id IS NOT NULL AND digest IS NOT NULL")
-        alike = [F.first(name).alias(name) for name in ("n_shingles", "matches", "shared", "prefix")]
+        alike = [F.first(c).alias(c) for c in ("n_shingles", "matches", "shared", "prefix")]
         self._classes = tasks.settle(
             self._contenders.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
         )
@@ -83,7 +83,8 @@ class JaccardJoin:
         A family of near copies has a link for each of its pairs; :meth:`components` avoids them.
         """
         postings = _postings(self._classes)
-        return self._verified(self._candidates(postings, postings, "x.doc_id < y.doc_id")).distinct()
+        candidates = self._candidates(postings, postings, "x.doc_id < y.doc_id")
+        return self._verified(candidates).distinct()
 
     def components(self) -> DataFrame:
         """``(doc_id, n_shingles, component_id)``: the lowest id that each row can reach by links.
@@ -121,12 +122,14 @@ class JaccardJoin:
         disputed = skew_join(postings, tokens.where("disputed"), ["token"])
         disputed = tasks.settle(disputed.select("token", entry.alias("entry")))
         # A shingle's main star is on one side of the join only, so it never meets itself.
-        return self._candidates(disputed.where("NOT entry.main"), disputed, "y.main OR x.star < y.star")
+        outsiders = disputed.where("NOT entry.main")
+        return self._candidates(outsiders, disputed, "y.main OR x.star < y.star")
 
     def _candidates(self, left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
         """``(a, b)`` for postings that meet as often as the shorter extension demands."""
         percent = self._percent
-        left, right = left.selectExpr("token", "entry AS x"), right.selectExpr("token", "entry AS y")
+        left = left.selectExpr("token", "entry AS x")
+        right = right.selectExpr("token", "entry AS y")
         meetings = skew_join(left, right, ["token"]).where(condition).selectExpr(
             "x.doc_id AS a",
             "least(x.doc_id, y.doc_id) AS low",
@@ -169,6 +172,10 @@ def choose_matches(frequencies: np.ndarray, percent: int) -> tuple[int, int]:
     return int(matches[best]), int(lengths[best])
 
 
+def _census_keys(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, None]:
+    return shingle_sets(block["text"], width)[0], None
+
+
 def _signatures(block: pa.RecordBatch, census: Census, percent: int, width: int) -> list:
     """Each document's size and, if its prefix has shingles that others have too, those."""
     hashes, sizes = shingle_sets(block["text"], width)

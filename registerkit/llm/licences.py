@@ -100,7 +100,7 @@ def fit_licence_model(
 ) -> LicenceModel:
     """Train on reworded templates against ``prose``, and calibrate on a held-out quarter."""
     notices = {
-        family: [*texts, *(grant.format(name) for name in NAMES.get(family, ()) for grant in GRANTS)]
+        family: [*texts, *(way.format(name) for name in NAMES.get(family, ()) for way in GRANTS)]
         for family, texts in templates.items()
     }
     pairs = {family: list(map(_word_pairs, texts)) for family, texts in notices.items()}
@@ -114,7 +114,8 @@ def fit_licence_model(
     wording = [text for family in notices.values() for text in family]
     grams = pc.unique(_grams(pa.array(wording))[1])
     rows = _features(texts, grams)
-    weights = fit_logistic(rows.rows(~held_out), labels[~held_out], len(classes), len(grams), _PENALTY)
+    training = rows.rows(~held_out), labels[~held_out]
+    weights = fit_logistic(*training, len(classes), len(grams), _PENALTY)
 
     scores, truth = rows.rows(held_out).scores(weights), labels[held_out]
     temperature = min(np.geomspace(0.25, 4, 33), key=lambda t: log_loss(softmax(scores / t), truth))
@@ -174,7 +175,8 @@ def _examples(
     surroundings = [*prose, *LOOKALIKES]
 
     def made_up_name() -> str:
-        return " ".join("".join(chance.sample(string.ascii_letters, 6)) for _ in range(chance.randint(1, 2)))
+        words = (chance.sample(string.ascii_letters, 6) for _ in range(chance.randint(1, 2)))
+        return " ".join(map("".join, words))
 
     def varied(text: str) -> str:
         words = [word for word in text.split() if not word.islower() or chance.random() > 0.15]
@@ -214,4 +216,4 @@ def _word_pairs(text: str) -> set[tuple[str, str]]:
 
 
 def _best_share(pairs: set, templates: Sequence[set]) -> float:
-    return max((len(pairs & template) / len(template) for template in templates if template), default=0.0)
+    return max((len(pairs & wanted) / len(wanted) for wanted in templates if wanted), default=0.0)

@@ -34,7 +34,8 @@ class SparseRows:
     def rows(self, chosen: np.ndarray) -> SparseRows:
         """The rows of a mask, numbered anew."""
         kept, numbers = chosen[self.row], np.cumsum(chosen, dtype=np.int32) - 1
-        return SparseRows(numbers[self.row[kept]], self.column[kept], self.value[kept], chosen.sum())
+        row = numbers[self.row[kept]]
+        return SparseRows(row, self.column[kept], self.value[kept], chosen.sum())
 
     def columns(self, chosen: np.ndarray) -> SparseRows:
         """Some hashed columns, given in ascending order and numbered anew."""
@@ -47,12 +48,13 @@ class SparseRows:
     def beside(self, dense: np.ndarray, first_column: int) -> SparseRows:
         """With the columns of a dense matrix added, from ``first_column`` on."""
         row, column = np.indices(dense.shape).reshape(2, -1)
-        entries = zip((self.row, self.column, self.value), (row, first_column + column, dense.ravel()))
+        added = row, first_column + column, dense.ravel()
+        entries = zip((self.row, self.column, self.value), added)
         return SparseRows(*map(np.concatenate, entries), self.size)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """A score per row and class. ``weights`` has a row per class, which ends in its bias."""
-        sums = [np.bincount(self.row, self.value * each[self.column], self.size) for each in weights]
+        sums = [np.bincount(self.row, self.value * own[self.column], self.size) for own in weights]
         return np.stack(sums, axis=1) + weights[:, -1]
 
 

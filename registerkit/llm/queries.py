@@ -37,7 +37,7 @@ def default_tokenizer(folder: str | None = None) -> Tokenizer:
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
     """A chain over the two kinds of unwanted text that ``labels`` marks: junk, then toxic."""
-    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 AS junk", "toxic")
+    labels = read_table(spark, data_dir, "labels").withColumn("junk", F.col("quality") == 0)
     return train_chain(read_documents(spark, data_dir), labels, ["junk", "toxic"])
 
 

@@ -138,7 +138,8 @@ def _crowded_minimisers(texts: DataFrame, width: int) -> np.ndarray:
     """The sorted minimisers, of any length but the longest, that have too many strings."""
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_EVERY)) == 0)
     strings = tasks.map_slices(sample, partial(_at_all_lengths, width=width), _SUPER_KMERS)
-    loads = strings.select("minimiser", F.xxhash64("packed")).distinct().groupBy("minimiser").count()
+    different = strings.select("minimiser", F.xxhash64("packed")).distinct()
+    loads = different.groupBy("minimiser").count()
     heaviest = loads.where(F.col("count") >= CROWDED_STRINGS).orderBy(F.desc("count"))
     return np.sort(heaviest.limit(_MOST_CROWDED).toArrow()["minimiser"].to_numpy())
 
@@ -233,7 +234,8 @@ def _frequent_windows(buckets: pa.RecordBatch, width: int, at_least: int) -> pa.
     totals = np.bincount(windows.ranks, weights).astype(np.int64)
     chosen = np.flatnonzero(totals >= at_least)
     words = windows.vocabulary.take(windows.distinct[chosen].ravel())
-    lines = pc.binary_join(pa.ListArray.from_arrays(np.arange(len(chosen) + 1) * width, words), b" ")
+    offsets = np.arange(len(chosen) + 1) * width
+    lines = pc.binary_join(pa.ListArray.from_arrays(offsets, words), b" ")
     return pa.record_batch([lines, totals[chosen], windows.first_ids[chosen]], schema=_COUNTS)
 
 

@@ -107,7 +107,7 @@ class RunLengthIndex:
         return np.delete(lowest[head], self._offsets[1:] - 1)
 
     def _step(self, symbol, row, position, length) -> None:
-        """Put a symbol in front of each match, in place, and shorten those that it cannot extend."""
+        """Put a symbol in front of each match, in place; shorten those that it cannot extend."""
         key = symbol * self._size + row
         run = self._run_keys.searchsorted(key, "right") - 1
         within = key - self._run_keys[run]

@@ -104,7 +104,8 @@ def summed(
 
     stripes = map_batches(df, add_rows, schema)
     result = np.zeros(shape)
-    for start, values in stripes.groupBy("start").applyInArrow(add_stripes, stripes.schema).collect():
+    totals = stripes.groupBy("start").applyInArrow(add_stripes, stripes.schema)
+    for start, values in totals.collect():
         result.ravel()[start : start + _SUMMED_AT_ONCE] = np.frombuffer(values)
     return result
 

@@ -91,7 +91,8 @@ def train_chain(
     """
     marks = [F.max(F.col(name).cast("boolean")).cast("byte") for name in categories]
     known = F.array(*(F.coalesce(mark, F.lit(-1).cast("byte")) for mark in marks))
-    labelled = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(known.alias("labels"))
+    by_id = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    labelled = by_id.agg(known.alias("labels"))
     sample = labelled.orderBy(F.xxhash64("doc_id")).limit(most_examples)
     texts = docs.select(F.col("doc_id").cast("long"), tasks.valid_text().alias("text"))
     examples = tasks.map_slices(texts.join(F.broadcast(sample), "doc_id"), _examples, _EXAMPLES)
@@ -105,7 +106,8 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     matter. Other columns pass through unless they have a result's name.
     """
     schema = pa.schema({f"p_{category}": pa.float64() for category in chain.links})
-    return tasks.with_results(docs, lambda texts: chain.predict(texts).T, schema, tasks.valid_text())
+    text = tasks.valid_text()
+    return tasks.with_results(docs, lambda texts: chain.predict(texts).T, schema, text)
 
 
 def _features(texts: pa.Array) -> SparseRows:
@@ -145,7 +147,8 @@ def _fit_chain(examples: pa.Table, categories: Sequence[str], folds: int) -> Cla
     ids, families = examples["doc_id"].to_numpy(), examples["family"].to_numpy()
     labels = examples["labels"].combine_chunks().flatten().to_numpy().reshape(-1, len(categories))
     by_id = np.argsort(ids)
-    used = by_id[np.unique(np.column_stack([families, labels])[by_id], axis=0, return_index=True)[1]]
+    kinds = np.column_stack([families, labels])[by_id]
+    used = by_id[np.unique(kinds, axis=0, return_index=True)[1]]
     column, sizes = arrays.unpack(examples["columns"].take(used).combine_chunks(), np.int32)
     value, _ = arrays.unpack(examples["values"].take(used).combine_chunks(), np.float32)
     rows = SparseRows(arrays.owners(sizes).astype(np.int32), column, value, len(used))
@@ -187,7 +190,8 @@ def _telling_features(rows: SparseRows, truth: np.ndarray) -> tuple[np.ndarray,
     totals = np.array([[np.sum(truth == 0)], [np.sum(truth == 1)]])
     overall = (having.sum(axis=0) + 0.5) / (totals.sum() + 1)
     rates = (having + overall) / (totals + 1)
-    gains = having * np.log(rates / overall) + (totals - having) * np.log((1 - rates) / (1 - overall))
+    gains = having * np.log(rates / overall)
+    gains += (totals - having) * np.log((1 - rates) / (1 - overall))
     evidence = np.where(rates[1] > rates[0], 2 * gains.sum(axis=0), 0)
     best = np.argsort(-evidence, kind="stable")[:_MOST_FEATURES]
     best = np.sort(best[evidence[best] >= _LEAST_EVIDENCE])

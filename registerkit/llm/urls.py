@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import string
 from collections.abc import Mapping
+from functools import partial
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -46,7 +47,9 @@ def rule_table(spark: SparkSession, actions: Mapping[str, str]) -> DataFrame:
     return literal_rows(spark, rows, StructType.fromDDL("host string, path string, action string"))
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Allow or block each page ``(page_id, url, html)`` by its own rule or those of its aliases.
 
     Aliases come from the pages' canonical links and refresh tags and from ``redirects``, a table
@@ -61,7 +64,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     links = tasks.settle(links.where("contains(source, '://') AND contains(target, '://')"))
     crawled = pages.select("page_id", tasks.raw_text("url").alias("url"))
     linked = links.selectExpr("explode(array(source, target)) AS url")
-    ruled = match_rules(crawled.select("url").union(linked), rules).withColumn("node", address("url"))
+    ruled = match_rules(crawled.select("url").union(linked), rules)
+    ruled = ruled.withColumn("node", address("url"))
 
     edges = links.select(address("source").alias("a"), address("target").alias("b"))
     classified = tasks.settle(
@@ -70,7 +74,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         )
     )
     blocked = classified.where(F.col("action") == BLOCK).groupBy("alias_class")
-    judged = skew_join(classified, blocked.agg(F.min("url").alias("blocked_by")), ["alias_class"], "left")
+    culprits = blocked.agg(F.min("url").alias("blocked_by"))
+    judged = skew_join(classified, culprits, ["alias_class"], "left")
     verdict = F.coalesce("action", F.nvl2("blocked_by", F.lit(BLOCK), F.lit(ALLOW)))
     return skew_join(crawled, judged, ["url"]).select(
         "page_id",
@@ -91,14 +96,17 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     Rules without a host or a known action are ignored.
     """
     rules = rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
-        _ascii_lower(F.col("host")).alias("domain"), tasks.raw_text("path").alias("prefix"), "action"
+        _ascii_lower(F.col("host")).alias("domain"),
+        tasks.raw_text("path").alias("prefix"),
+        "action",
     )
     size, depth = rules.selectExpr(
         "coalesce(sum(octet_length(domain || prefix) + 64), 0)",
         "coalesce(max(size(split(domain, '[.]'))), 1)",
     ).first()
     depths = F.sequence(F.lit(1), F.lit(depth))
-    domains = F.transform(depths, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    last_labels = partial(F.call_function, "substring_index", "host", F.lit("."))
+    domains = F.transform(depths, lambda count: last_labels(-count))
     asked = urls.select("url", host_of("url").alias("host")).select(
         "url", path_of("url").alias("path"), F.explode(F.array_distinct(domains)).alias("domain")
     )
@@ -141,7 +149,8 @@ def address(url: Column | str) -> Column:
     """A URL without what never changes the page: scheme, usual port, tracking and fragment."""
     host = F.regexp_replace(host_of(url), r":(80|443)\z", "")
     path = F.regexp_replace(path_of(url), r"\A\z", "/")
-    query = F.regexp_replace(F.regexp_extract(url, r"\A[^?#]*(\?[^#]*)", 1), _TRACKING_PARAMETER, "")
+    parameters = F.regexp_extract(url, r"\A[^?#]*(\?[^#]*)", 1)
+    query = F.regexp_replace(parameters, _TRACKING_PARAMETER, "")
     return F.concat(host, path, F.regexp_replace(query, r"[?&]\z", ""))
 
 
