@@ -48,11 +48,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no copy or paraphrase of a benchmark item."""
     leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return _wrapped(docs).join(settle(leaks.select("doc_id")), "doc_id", "left_anti").select("row.*")
+    leaking = settle(leaks.select("doc_id"))
+    return _wrapped(docs).join(leaking, "doc_id", "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, token_ids, n_tokens, round_trip)``; the last says that the ids decode to the text."""
+    """``(doc_id, token_ids, n_tokens, round_trip)``; the last is true if the ids give the text."""
     return default_tokenizer().round_trip(docs.select("doc_id", "text")).selectExpr(
         "doc_id",
         "token_ids",
