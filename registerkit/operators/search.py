@@ -19,21 +19,25 @@ _SET_KEY = "unhex(sha2(array_join(tokens, ' '), 256))"
 
 
 class TokenIndex:
-    """Documents and the number of documents per token, computed once for several searches."""
+    """Documents and the number of documents per token, which is kept if the index is ``reused``."""
 
-    def __init__(self, documents: DataFrame, common_token: int = COMMON_TOKEN):
+    def __init__(self, documents: DataFrame, common_token: int = COMMON_TOKEN, reused: bool = True):
         self.documents = checkpoint(documents)
-        self.frequencies = checkpoint(
+        counts = (
             self.documents.selectExpr("explode(tokens) AS token")
             .groupBy("token")
             .agg(F.expr("count(*) AS frequency"))
         )
+        self.frequencies = checkpoint(counts) if reused else counts
         self._common_token = common_token
 
     @cached_property
-    def most_tokens(self) -> int:
-        """The most tokens in one document; a query with more cannot match."""
-        return self.documents.selectExpr("coalesce(max(array_size(tokens)), 0)").first()[0]
+    def most_respelled_tokens(self) -> int:
+        """The most tokens that a query can have and still match after one is respelled.
+
+        That is one more than any document has, because the new spelling may be in the query too.
+        """
+        return self.documents.selectExpr("coalesce(max(array_size(tokens)), 0) + 1").first()[0]
 
     @cached_property
     def longest_token(self) -> int:
@@ -66,8 +70,8 @@ class TokenIndex:
 
         ``eligible`` is a SQL condition on the ``token`` that is replaced.
         """
-        keyed = queries.where(f"size(tokens) <= {self.most_tokens}").selectExpr(
-            "*", f"{_SET_KEY} AS _query"
+        keyed = queries.selectExpr("*", f"{_SET_KEY} AS _query").where(
+            f"size(tokens) <= {self.most_respelled_tokens}"
         )
         typed = keyed.selectExpr("_query", "explode(tokens) AS token").where(eligible).distinct()
         swaps = skew_join(typed, self.one_edit_away(typed.select("token")), ["token"])

@@ -54,7 +54,7 @@ def candidates(index: TokenIndex, queries: DataFrame) -> DataFrame:
     close = checkpoint(_matches(index, whole))
     shortened = (
         queries.join(close, "request_id", "left_anti")
-        .where(f"size(tokens) BETWEEN 2 AND {index.most_tokens + 1}")
+        .where(f"size(tokens) BETWEEN 2 AND {index.most_respelled_tokens + 1}")
         .selectExpr("*", "explode(tokens) AS word")
         .selectExpr(
             "request_id",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from registerkit.functions.text import token_set, tokens
 from registerkit.model import Tables
 from registerkit.operators.search import TokenIndex, translate_tokens
 from registerkit.plans.geocoding import requests_of_kind
-from registerkit.session import checkpoint
+from registerkit.session import checkpoint, side_by_side
 
 # An error is forgiven in names, but not in numbers or short words, where it changes the meaning.
 FORGIVABLE = r"length(token) >= 5 AND NOT token RLIKE r'\p{N}'"
@@ -29,8 +31,11 @@ def labels(derived: Tables) -> DataFrame:
 
 
 def documents(derived: Tables) -> DataFrame:
-    """``(nummeraanduiding, tokens)`` for each label of the address table."""
-    named = labels(derived).where("label IS NOT NULL")
+    """``(nummeraanduiding, tokens)`` for each label; a published table has its tokens ready."""
+    if "textsearchable_adres" in (published := derived["adres"]).columns:
+        stored = published.selectExpr("nummeraanduiding", "textsearchable_adres.token AS tokens")
+        return stored.where("tokens IS NOT NULL").distinct()
+    named = labels({"adres": published}).where("label IS NOT NULL")
     return named.select("nummeraanduiding", plain_tokens("label").alias("tokens"))
 
 
@@ -70,5 +75,9 @@ def _queries(requests: DataFrame) -> DataFrame:
 
 
 def _pairs(labelled: DataFrame, queries: DataFrame) -> DataFrame:
-    found = TokenIndex(labelled).containing(checkpoint(queries))
-    return found.select("request_id", "nummeraanduiding").distinct()
+    index, queries = side_by_side(
+        queries.sparkSession,
+        partial(TokenIndex, labelled, reused=False),
+        partial(checkpoint, queries),
+    )
+    return index.containing(queries).select("request_id", "nummeraanduiding").distinct()

@@ -1,8 +1,10 @@
 import random
+from os.path import commonprefix
 
 from registerkit import model
 from registerkit.operators.search import TokenIndex
 from registerkit.plans import search
+from registerkit.plans.addresses import with_search_tokens
 from registerkit.plans.matching import match_addresses
 from registerkit.plans.postcodes import infer_postcodes
 from tests.builders import frame, table, tuples
@@ -16,17 +18,17 @@ LABELS = [
 ]
 
 
-def addresses(spark):
-    return {"adres": frame(spark, LABELS, "nummeraanduiding long, label string")}
+def addresses(spark, labels=LABELS):
+    return {"adres": frame(spark, labels, "nummeraanduiding long, label string")}
 
 
-def answers(spark, find, texts):
+def answers(spark, find, texts, derived=None):
     """What a search gives for each text. The typing errors are made up for the tests."""
     rows = [
         {"request_id": place, "request_kind": "text", "query_text": text}
         for place, text in enumerate(texts)
     ]
-    found = tuples(find(table(spark, model.REQUESTS, rows * 2), addresses(spark)))
+    found = tuples(find(table(spark, model.REQUESTS, rows * 2), derived or addresses(spark)))
     return {text: [row[1:] for row in found if row[0] == place] for place, text in enumerate(texts)}
 
 
@@ -74,6 +76,32 @@ def test_one_error_is_forgiven_in_one_long_word_only(spark):
     assert answers(spark, search.fuzzy_search, expected) == expected
 
 
+def test_fuzzy_search_on_published_tokens_equals_testing_every_pair(spark):
+    def one_edit_apart(a, b):
+        head = len(commonprefix([a, b]))
+        return a[head + 1 :] in (b[head + 1 :], b[head:]) or a[head:] == b[head + 1 :]
+
+    def edits(text, label):
+        missing = set(text.split()) - set(label.split())
+        forgiven = (
+            len(word) >= 5 and any(one_edit_apart(word, held) for held in label.split())
+            for word in missing
+        )
+        return len(missing) if len(missing) <= 1 and all(forgiven) else None
+
+    chance = random.Random(3)
+    words = "kerkstraat kerkstraet kerkstrat westdorp westdorpe dorp dorps 1 2".split()
+    labels = list(enumerate(" ".join(chance.sample(words, 3)) for _ in range(30)))
+    labels.append((30, "kerkstraat 1 westdorp"))
+    texts = {" ".join(chance.sample(words, chance.randint(1, 5))) for _ in range(150)}
+    texts = sorted({*texts, "kerkstraat kerkstraet 1 westdorp"})
+    published = {"adres": with_search_tokens(addresses(spark, labels)["adres"]).drop("label")}
+    assert answers(spark, search.fuzzy_search, texts, published) == {
+        text: [(key, edits(text, label)) for key, label in labels if edits(text, label) is not None]
+        for text in texts
+    }
+
+
 def test_stemmed_search_ignores_inflection_accents_and_stop_words(spark):
     expected = {
         "de Molenstraten 12345 te Zuidhoek": [(3,)],
@@ -88,6 +116,7 @@ def test_matching_without_confirmed_requests_prefers_the_closest_label(spark):
         "Molenstraat 1 Zuidhoek": 1,
         "MOLENSTRAT 1 a": 2,
         "Achter de Hoven 1 Elders": 4,
+        "Achter de Hoven Hovenn 1 Ëlst Elders": 4,
         "xyz": None,
         "": None,
     }
