@@ -2,8 +2,9 @@
 
 Outlines must either cover the same area or not overlap, and shared borders must coincide,
 though one side may have vertices that the other lacks. The work is spread by edge and by grid
-cell, not by group, so a few large provinces still use the whole cluster. Only the edges of the
-finished outline, which becomes a single value, are gathered per group.
+cell, not by group, so a few large provinces still use the whole cluster. A short border is then
+chained in one call. A long one is chained into paths cell by cell, the paths are put in order by
+their ends alone, and only finished rings are gathered into the single value that an outline is.
 """
 
 from __future__ import annotations
@@ -15,14 +16,17 @@ from pyspark.sql import functions as F
 
 from registerkit.functions import geometry
 from registerkit.operators.relational import skew_join
-from registerkit.operators.rings import chain_edges
-from registerkit.operators.spatial import points_in_boxes
+from registerkit.operators.rings import chain_edges, chain_paths, stitch_paths
+from registerkit.operators.spatial import outline_bands, points_in_boxes, points_in_outlines
 from registerkit.session import checkpoint
 
 EDGE = ("x1", "y1", "x2", "y2")
 # Metres. A vertex this close to an edge lies on it.
 _ON_EDGE = 1e-7
 _CELL_SIZE = 512.0
+# A border of more edges than this is chained in cells of so many metres.
+EDGES_PER_CALL = 50_000
+CHAINING_CELL = 2048.0
 
 
 def dissolve(df: DataFrame, keys: Sequence[str], outline: str) -> DataFrame:
@@ -46,9 +50,30 @@ def stretches(df: DataFrame, keys: Sequence[str], outline: str) -> DataFrame:
 def dissolve_stretches(borders: DataFrame, keys: Sequence[str], outline: str) -> DataFrame:
     """:func:`dissolve` from ready :func:`stretches`, which several groupings can share."""
     edge = """CASE forward WHEN true THEN array(x1, y1, x2, y2)
-                           WHEN false THEN array(x2, y2, x1, y1) END"""
-    gathered = _rim(borders, keys).groupBy(*keys).agg(F.expr(f"collect_list({edge}) AS edges"))
-    return checkpoint(gathered.select(*keys, chain_edges("edges").alias(outline)))
+                           WHEN false THEN array(x2, y2, x1, y1) END AS edge"""
+    rim = checkpoint(_rim(borders, keys).selectExpr(f"struct({', '.join(keys)}) AS area", edge))
+    if rim.groupBy("area").count().where(F.col("count") > EDGES_PER_CALL).isEmpty():
+        gathered = rim.groupBy("area").agg(F.collect_list("edge").alias("edges"))
+        return checkpoint(gathered.select("area.*", chain_edges("edges").alias(outline)))
+    polygons = _gather(_polygons(_rings_by_cell(rim)), ["area"], "-size", "polygon")
+    outlines = rim.select("area").distinct().join(polygons, "area", "left")
+    return checkpoint(outlines.selectExpr("area.*", f"coalesce(parts, array()) AS {outline}"))
+
+
+def dissolved_centres(borders: DataFrame, keys: Sequence[str], point: str) -> DataFrame:
+    """The centroid of each group's union, as sums over its border; null if it holds no land."""
+    across, up = (f"IF(forward, {axis}2 - {axis}1, {axis}1 - {axis}2)" for axis in "xy")
+    moments = (
+        _rim(borders, keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"sum((x1 + x2) * {up}) / 2 AS area"),
+            F.expr(f"sum((x1 * x1 + x1 * x2 + x2 * x2) * {up}) / 6 AS x"),
+            F.expr(f"sum((y1 * y1 + y1 * y2 + y2 * y2) * {across}) / -6 AS y"),
+        )
+    )
+    centre = "named_struct('x', x / area, 'y', y / area, 'z', double(NULL))"
+    return moments.selectExpr(*keys, f"IF(area >= {geometry.NO_AREA}D, {centre}, NULL) AS {point}")
 
 
 def shared_borders(borders: DataFrame, key: str) -> DataFrame:
@@ -87,6 +112,49 @@ def _rim(borders: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sides.where("forward <=> always_forward").drop("always_forward")
 
 
+def _rings_by_cell(rim: DataFrame) -> DataFrame:
+    """``(ring_id, ring, size)`` for the rings of each area; a hole's size is negative."""
+    cell = [F.expr(f"floor(edge[{axis}] / {CHAINING_CELL}D)") for axis in (0, 1)]
+    edges = rim.dropna(subset="edge")
+    cells = edges.groupBy("area", *cell).agg(F.expr("collect_list(edge) AS edges"))
+    ends = ", ".join(f"element_at(path, {at}).{axis}" for at in (1, 2, -2, -1) for axis in "xy")
+    chained = checkpoint(cells.select("area", chain_paths("edges").alias("paths")))
+    paths = chained.selectExpr("area", "explode(paths) AS path")
+    paths = paths.selectExpr("*", f"array({ends}) AS ends")
+    outlines = paths.groupBy("area").agg(F.expr("collect_list(ends) AS ends"))
+    order = checkpoint(
+        outlines.withColumn("rings", stitch_paths("ends"))
+        .withColumn("rings", F.expr("transform(rings, ring -> transform(ring, at -> ends[at]))"))
+        .selectExpr("area", "posexplode(rings) AS (no, ring)")
+        .selectExpr("area", "struct(area, no) AS ring_id", "posexplode(ring) AS (place, ends)")
+    )
+    own_vertices = "IF(place = 0, path, slice(path, 2, size(path)))"
+    rings = _gather(order.join(paths, ["area", "ends"]), ["ring_id"], "place", own_vertices)
+    rings = rings.selectExpr("ring_id", "flatten(parts) AS ring")
+    return checkpoint(rings.withColumn("size", geometry.signed_area("ring")))
+
+
+def _polygons(rings: DataFrame) -> DataFrame:
+    """``(area, size, polygon)``: each shell with the holes that it is the smallest around."""
+    shells = rings.where("size > 0").selectExpr("struct(size, ring_id) AS shell", "size", "ring")
+    shapes = shells.selectExpr("shell", "array(array(ring)) AS shape")
+    bands = outline_bands(shapes, "shell", "shape")
+    # A hole can touch a shell at a vertex, but not in the middle of an edge.
+    middle = [f"(ring[0].{axis} + ring[1].{axis}) / 2 AS {axis}" for axis in "xy"]
+    around = points_in_outlines(rings.where("size < 0").selectExpr("ring_id", *middle), bands)
+    smallest = F.expr("min(shell) AS shell")
+    homes = around.where("shell.ring_id.area = ring_id.area").groupBy("ring_id").agg(smallest)
+    holes = rings.join(homes, "ring_id").select("shell", "size", "ring")
+    polygons = _gather(shells.union(holes), ["shell"], "-size", "ring")
+    return polygons.selectExpr("shell.ring_id.area", "shell.size", "parts AS polygon")
+
+
+def _gather(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """Each group's values in order, as ``parts``."""
+    entries = f"collect_list(named_struct('place', {order}, 'part', {value}))"
+    return df.groupBy(*keys).agg(F.expr(f"sort_array({entries}).part AS parts"))
+
+
 def _split_at_vertices(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each edge at the vertices of other rings that lie on it."""
     vertices = edges.selectExpr("x1 AS x", "y1 AS y").distinct()

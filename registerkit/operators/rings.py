@@ -1,4 +1,4 @@
-"""The last step of a dissolve: chaining the edges of one finished outline into polygons.
+"""The last step of a dissolve: chaining border edges into paths, rings and polygons.
 
 Vertices are complex numbers here, which numpy sorts, searches and turns as single values.
 """
@@ -26,38 +26,84 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def chain_edges(edges: Column | str) -> Column:
     """An outline from an array of ``[x1, y1, x2, y2]`` edges that have the land on their left."""
 
+    def polygons(tails: np.ndarray, heads: np.ndarray) -> list[Polygon]:
+        return _polygons([tails[[*ring, ring[0]]] for ring in _rings(tails, heads, tails, heads)])
+
     def chain(batch: pa.Array) -> pa.Array:
-        groups = (row.values.flatten().to_numpy().view(complex).reshape(-1, 2) for row in batch)
-        return _to_arrow([_polygons(list(_rings(*group.T))) for group in groups])
+        return _to_arrow([polygons(*_vertices(row, 2)) for row in batch], depth=3)
 
     return F.arrow_udf(chain, OUTLINE)(edges)
 
 
-def _rings(tails: np.ndarray, heads: np.ndarray) -> Iterator[Ring]:
-    """Follow the edges around each piece of land, closing a ring whenever a vertex comes again."""
+def chain_paths(edges: Column | str) -> Column:
+    """The edges that start in one region as paths, which end where they leave it or may branch."""
+
+    def chain(batch: pa.Array) -> pa.Array:
+        return _to_arrow([list(_paths(*_vertices(row, 2))) for row in batch], depth=2)
+
+    return F.arrow_udf(chain, OUTLINE.elementType)(edges)
+
+
+def stitch_paths(ends: Column | str) -> Column:
+    """Rings as lists of places in an array that holds the first and last edge of each path."""
+
+    def stitch(batch: pa.Array) -> pa.Array:
+        rings = [list(_rings(*_vertices(row, 4))) for row in batch]
+        return pa.array(rings, pa.list_(pa.list_(pa.int64())))
+
+    return F.arrow_udf(stitch, "array<array<bigint>>")(ends)
+
+
+def _vertices(row: pa.ListScalar, per_item: int) -> np.ndarray:
+    return row.values.flatten().to_numpy().view(complex).reshape(-1, per_item).T
+
+
+def _paths(tails: np.ndarray, heads: np.ndarray) -> Iterator[np.ndarray]:
     order = np.lexsort((heads, tails))
     tails, heads = tails[order], heads[order]
-    following = _following(tails, heads).tolist()
-    vertex = np.searchsorted(tails, tails).tolist()
-    for edge in range(len(following)):
-        path, places = [], {}
-        while edge is not None:
-            if (start := places.get(vertex[edge])) is not None:
-                yield tails[[*path[start:], edge]]
-                while len(path) > start:
-                    del places[vertex[path.pop()]]
-            places[vertex[edge]] = len(path)
+    onward = np.searchsorted(tails, heads)
+    only_way = np.searchsorted(tails, heads, "right") == onward + 1
+    following = dict(enumerate(np.where(only_way, onward, -1).tolist()))
+    starts = np.setdiff1d(np.arange(len(tails)), onward[only_way]).tolist()
+    # What the paths from those starts leave over are whole rings.
+    for edge in [*starts, *following]:
+        path = []
+        while edge in following:
             path.append(edge)
-            following[edge], edge = None, following[edge]
+            edge = following.pop(edge)
+        if path:
+            yield np.append(tails[path], heads[path[-1]])
+
 
+def _rings(tails, seconds, last_but_ones, heads) -> Iterator[np.ndarray]:
+    """Follow paths around each piece of land, closing a ring whenever a vertex comes again.
 
-def _following(tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """The edge after each edge. Where pieces touch, the sharpest left turn keeps to one of them."""
+    A path is given by its first two and last two vertices, and a ring as the places of its paths.
+    """
+    order = np.lexsort((seconds, tails))
+    tails = tails[order]
+    following = _following(tails, seconds[order], last_but_ones[order], heads[order]).tolist()
+    vertex = np.searchsorted(tails, tails).tolist()
+    for path in range(len(following)):
+        walked, places = [], {}
+        while path is not None:
+            if (start := places.get(vertex[path])) is not None:
+                yield order[walked[start:]]
+                while len(walked) > start:
+                    del places[vertex[walked.pop()]]
+            places[vertex[path]] = len(walked)
+            walked.append(path)
+            following[path], path = None, following[path]
+
+
+def _following(tails, seconds, last_but_ones, heads) -> np.ndarray:
+    """The path after each path. Where pieces touch, the sharpest left turn keeps to one of them."""
     following, end = np.searchsorted(tails, heads), np.searchsorted(tails, heads, "right")
     closed = end > following
-    for edge in np.flatnonzero(end - following > 1):
-        onward = heads[following[edge] : end[edge]] - heads[edge]
-        following[edge] += np.argmin(np.angle((tails[edge] - heads[edge]) / onward) % (2 * np.pi))
+    for path in np.flatnonzero(end - following > 1):
+        back = last_but_ones[path] - heads[path]
+        onward = seconds[following[path] : end[path]] - heads[path]
+        following[path] += np.argmin(np.angle(back / onward) % (2 * np.pi))
     closed &= np.bincount(following)[following] == 1
     if not closed.all():
         at = heads[~closed][0]
@@ -88,12 +134,14 @@ def _encloses(shell: Ring, at: complex) -> bool:
     return np.angle((shell[1:] - at) / (shell[:-1] - at)).sum() > np.pi
 
 
-def _to_arrow(outlines: list[list[Polygon]]) -> pa.Array:
-    polygons = [polygon for outline in outlines for polygon in outline]
-    rings = [ring for polygon in polygons for ring in polygon]
-    vertices = np.concatenate([np.empty(0, complex), *rings])
+def _to_arrow(rows: list, depth: int) -> pa.Array:
+    """Arrays of vertices in lists, ``depth`` levels deep in all, as nested arrays of points."""
+    levels = [rows]
+    while len(levels) < depth:
+        levels.append([part for whole in levels[-1] for part in whole])
+    vertices = np.concatenate([np.empty(0, complex), *levels[-1]])
     axes = [pa.array(vertices.real), pa.array(vertices.imag), pa.nulls(len(vertices), pa.float64())]
     nested = pa.StructArray.from_arrays(axes, names=["x", "y", "z"])
-    for level in (rings, polygons, outlines):
+    for level in reversed(levels):
         nested = pa.ListArray.from_arrays(np.cumsum([0, *map(len, level)]), nested)
     return nested

@@ -10,6 +10,7 @@ from registerkit.operators.components import label_groups
 from registerkit.operators.dissolve import (
     directed_edges,
     dissolve_stretches,
+    dissolved_centres,
     shared_borders,
     stretches,
 )
@@ -41,6 +42,12 @@ def provinces(register: Register, borders: DataFrame | None = None) -> DataFrame
     return _dissolve_towns(register, borders, ["provinciecode", "provincienaam"])
 
 
+def province_centres(register: Register, borders: DataFrame) -> DataFrame:
+    """The centre ``geopunt`` of each province, from :func:`town_stretches` and without rings."""
+    keys = ["provinciecode", "provincienaam"]
+    return dissolved_centres(join_areas(borders, register), keys, "geopunt")
+
+
 def area_boxes(register: Register) -> DataFrame:
     """The bounding box of every municipality and province, found without dissolving them."""
     edges = directed_edges(town_outlines(register), ["town_id"], "geovlak")

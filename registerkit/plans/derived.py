@@ -13,7 +13,7 @@ from registerkit.plans import addresses, boundaries, gazetteers
 from registerkit.plans.register import Register
 from registerkit.session import checkpoint, concurrently
 
-# Not published, but costly, and each the start of two tables that are.
+# Not published, but costly, and each the start of several tables that are.
 NUMBERED_LINKS, TOWN_STRETCHES = "numbered_links", "town_stretches"
 INTERMEDIATES = {
     NUMBERED_LINKS: addresses.numbered_links,
@@ -103,7 +103,9 @@ DERIVATIONS = {
         "gemeente",
     ),
     "geo_provincie": Derivation(
-        lambda tables: gazetteers.geo_provinces(tables["provincie"]), ("provincie",), "provincie"
+        lambda tables: gazetteers.geo_provinces(tables.register, tables[TOWN_STRETCHES]),
+        ("provincie",),
+        TOWN_STRETCHES,
     ),
 }
 

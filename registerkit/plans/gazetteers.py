@@ -11,6 +11,7 @@ from registerkit.functions.geometry import centroid, force_dims
 from registerkit.functions.text import postcode_prefix
 from registerkit.operators.relational import distinct_on
 from registerkit.plans.addresses import GEO_NAMES, join_areas
+from registerkit.plans.boundaries import province_centres
 from registerkit.plans.register import Register
 
 MUNICIPALITY = ("provincie", "gemeente")
@@ -54,9 +55,9 @@ def geo_municipalities(register: Register, municipalities: DataFrame) -> DataFra
     return placed.withColumnsRenamed(GEO_NAMES).select(*MUNICIPALITY, "geopunt")
 
 
-def geo_provinces(provinces: DataFrame) -> DataFrame:
-    """The centre of each province's outline."""
-    return _centred(provinces).selectExpr("provincienaam AS provincie", "geopunt")
+def geo_provinces(register: Register, borders: DataFrame) -> DataFrame:
+    """The centre of each province's outline, given the stretches of the towns' borders."""
+    return province_centres(register, borders).selectExpr("provincienaam AS provincie", "geopunt")
 
 
 def _centred(outlines: DataFrame) -> DataFrame:

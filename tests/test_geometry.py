@@ -11,6 +11,15 @@ from tests.builders import box, frame, ring, tuples
 SHAPES = f"k int, shape {OUTLINE.simpleString()}"
 
 
+@pytest.fixture(params=["short borders", "long borders"])
+def any_border(request, monkeypatch):
+    """Chain each border in one call, or cell by cell with no call that gets a whole one."""
+    if request.param == "long borders":
+        monkeypatch.setattr("registerkit.operators.dissolve.EDGES_PER_CALL", 3)
+        monkeypatch.setattr("registerkit.operators.dissolve.CHAINING_CELL", 700.0)
+        monkeypatch.delattr("registerkit.operators.dissolve.chain_edges")
+
+
 def measures(outlines):
     """Per key: area, perimeter, pieces and holes."""
     functions = geometry.area, geometry.perimeter, F.size, geometry.hole_count
@@ -45,7 +54,7 @@ def test_centroids_weigh_by_area_whatever_the_direction_of_rings(spark):
     ]
 
 
-def test_dissolve_on_hand_made_cases(spark):
+def test_dissolve_on_hand_made_cases(spark, any_border):
     def squares(*corners):
         return [[[box(x, y, x + 1, y + 1)]] for x, y in corners]
 
@@ -72,7 +81,7 @@ def test_dissolve_on_hand_made_cases(spark):
     assert found == {key or None: expected for key, (_, expected) in enumerate(cases)}
 
 
-def test_dissolve_equals_counting_cells_of_random_slanted_grids(spark, scattered):
+def test_dissolve_equals_counting_cells_of_random_slanted_grids(spark, scattered, any_border):
     chance = random.Random(2)
 
     def tile(x, y):
