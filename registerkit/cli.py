@@ -13,10 +13,11 @@ from registerkit import model
 from registerkit.jobs import deduplicate, deliveries, ledger, refresh, rollback, setup, snapshots
 from registerkit.jobs.address_merge import merge_delivery, store_addresses
 from registerkit.jobs.compact import compact_tables
+from registerkit.jobs.declare import declare_tables, register_of
 from registerkit.plans.checks import bookkeeping_violations
 from registerkit.plans.ledger import load_report
 from registerkit.plans.statistics import duplicate_report
-from registerkit.session import build_session, literal_rows
+from registerkit.session import build_session, literal_rows, scratch_scope
 from registerkit.sources.store import Store
 from registerkit.sources.tables import TableFolder
 from registerkit.streaming.deliveries import stream_deltas
@@ -35,7 +36,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if not store.version and args.run not in (_init, _adopt, _restore):
         parser.error(f"there is no store at {store.root}")
     try:
-        return args.run(store, args) or 0
+        with scratch_scope(store.spark):
+            return args.run(store, args) or 0
     except (ValueError, FileExistsError, FileNotFoundError) as refusal:
         parser.error(str(refusal))
 
@@ -54,6 +56,11 @@ def _adopt(store: Store, args: Namespace) -> None:
     setup.adopt_tables(TableFolder(store.spark, args.tables), store.root, names)
 
 
+def _keep_buildings(store: Store, _: Namespace) -> None:
+    """Load and de-duplicate the buildings of later deliveries too, instead of refusing them."""
+    declare_tables(store, model.BUILDING_TABLES.values())
+
+
 def _register(store: Store, args: Namespace) -> None:
     """Enter the URLs of new deliveries in the ledger."""
     now = datetime.now(timezone.utc)
@@ -74,7 +81,8 @@ def _apply_changes(store: Store, args: Namespace) -> None:
 def _process(store: Store, args: Namespace) -> int:
     """Load, de-duplicate and refresh: the oldest pending delivery, or all of them."""
     if args.records:
-        source = deliveries.json_source(_feed(store, model.DELTA_RECORDS, args.records))
+        raw = _feed(store, model.DELTA_RECORDS, args.records)
+        source = deliveries.json_source(raw, register_of(store))
     else:
         source = deliveries.download_source(store, args.downloads)
     options = deliveries.Options(
@@ -189,6 +197,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("dump", help="folder with a subfolder of files per register table")
     sub.add_argument("areas", help="folder with the two municipality tables")
     command("adopt", _adopt).add_argument("tables", help="folder with a <name>.parquet per table")
+    command("keep-buildings", _keep_buildings)
     command("register", _register).add_argument("urls", nargs="+")
     command("apply-changes", _apply_changes).add_argument(
         "changes", help="Parquet ledger statements"

@@ -1,7 +1,8 @@
 """Keeping an address table current by deriving again only what a delivery touches.
 
 Every address row belongs to one house number. The numbers that a delivery can reach, through
-any version of any row, get their addresses derived anew; all others stay as stored.
+any version of any row, get their addresses derived anew. Those that then differ are hidden and
+appended again, so a merge writes only what has changed.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from registerkit.sources.store import Store
 ADDRESS_ROWS = "address_row"
 ADDRESS_CHANGE_SETS = "address_change_set"
 _DERIVED_AT = "address_rows_as_of"
+_NUMBER = ["nummeraanduiding"]
 
 # The tables that link objects to house numbers, and the column that holds the number.
 _HOLDERS = {model.DWELLINGS: "hoofdadres", model.PLOTS: "hoofdadres", model.BRIDGE: "nevenadres"}
@@ -34,7 +36,7 @@ def store_addresses(store: Store, as_of: datetime, tables: Tables | None = None)
     """
     derived = addresses(Register(store if tables is None else tables, as_of))
     with store.transaction() as pending:
-        pending.write(replace={ADDRESS_ROWS: derived.select(*ADDRESS_COLUMNS)})
+        pending.write(replace={ADDRESS_ROWS: _stamped(derived, store)})
         pending.state[_DERIVED_AT] = as_of.isoformat()
 
 
@@ -50,15 +52,19 @@ def merge_delivery(store: Store, file_id: int) -> None:
     fresh = checkpoint(addresses(Register(_around(store, touched), as_of)).select(*ADDRESS_COLUMNS))
 
     numbers = touched.withColumnRenamed(ID, "nummeraanduiding")
-    stale, untouched = (
-        skew_join(store[ADDRESS_ROWS], numbers, ["nummeraanduiding"], how)
-        for how in ("left_semi", "left_anti")
-    )
-    difference = change_set(stale, fresh).selectExpr(f"{file_id}L AS file_id", "*")
+    stale = checkpoint(skew_join(store[ADDRESS_ROWS], numbers, _NUMBER, "left_semi"))
+    difference = scratch_table(change_set(stale.select(*ADDRESS_COLUMNS), fresh))
+    if difference.isEmpty():
+        return
+    changed = difference.select(*_NUMBER).distinct()
+    stale, fresh = (skew_join(rows, changed, _NUMBER, "left_semi") for rows in (stale, fresh))
     with store.transaction() as pending:
+        pending.hide(ADDRESS_ROWS, stale.select(*_NUMBER, "since_version").distinct())
         pending.write(
-            replace={ADDRESS_ROWS: fresh.unionByName(untouched)},
-            append={ADDRESS_CHANGE_SETS: difference},
+            append={
+                ADDRESS_ROWS: _stamped(fresh, store),
+                ADDRESS_CHANGE_SETS: difference.selectExpr(f"{file_id}L AS file_id", "*"),
+            }
         )
 
 
@@ -85,6 +91,10 @@ def touched_numbers(tables: Tables, file_id: int) -> DataFrame:
     ).distinct()
 
 
+def _stamped(rows: DataFrame, store: Store) -> DataFrame:
+    return rows.selectExpr(*ADDRESS_COLUMNS, f"{store.version + 1}L AS since_version")
+
+
 def _around(tables: Tables, numbers: DataFrame) -> Tables:
     """The register cut down to these house numbers and the objects that ever held one.
 

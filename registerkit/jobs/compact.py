@@ -1,13 +1,36 @@
-"""Merging the many small folders that monthly loads and streams append to a table."""
+"""Merging the many small folders that monthly loads and streams add to a table."""
 
 from __future__ import annotations
 
-from registerkit.sources.store import Store
+from collections.abc import Sequence
+from posixpath import dirname
+
+from registerkit.sources.store import Store, Stored, Transaction
 
 
 def compact_tables(store: Store, max_folders: int = 32) -> list[str]:
     """Rewrite each table of more folders as one, in files of even size; return their names."""
-    names = [name for name, table in store.tables.items() if len(table.folders) > max_folders]
+    names = [name for name, table in store.tables.items() if _folder_count(table) > max_folders]
     with store.transaction() as pending:
-        pending.write(replace={name: store[name].hint("rebalance") for name in names})
+        compact(pending, names)
     return names
+
+
+def compact(pending: Transaction, names: Sequence[str]) -> None:
+    """Rewrite tables without their hidden rows, in gid order where they have gids."""
+    sizes = {name: pending.tables[name].size for name in names}
+    tables = {name: pending[name] for name in names}
+    pending.write(
+        replace={
+            name: rows.orderBy("gid") if "gid" in rows.columns else rows.hint("rebalance")
+            for name, rows in tables.items()
+        }
+    )
+    for name, size in sizes.items():
+        pending.note_size(name, size)
+
+
+def _folder_count(table: Stored) -> int:
+    """The files that are left of a partly rewritten folder count as one."""
+    paths = (*table.folders, *table.hidden)
+    return len({dirname(path) if path.endswith(".parquet") else path for path in paths})

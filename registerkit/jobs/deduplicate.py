@@ -1,37 +1,39 @@
 """Moving repeated versions from the register to the archive.
 
-The losers are found on the key columns of all tables at once. Each table that has any is then
-read and written a single time, joined on the unique gid, so no business key can skew it.
+The losers are found on the key columns of all tables at once. Only the files that hold one are
+then read and written, a single time and joined on the unique gid, so no business key can skew it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions.formats import pack_json
 from registerkit.functions.sql import per_table, quoted
-from registerkit.model import ARCHIVE, KEYED, REGISTER, STATISTICS, TableSpec
+from registerkit.jobs.declare import declare_tables, register_of
+from registerkit.jobs.removal import remove_gids
+from registerkit.model import ARCHIVE, BUSINESS_KEY, KEYED, REGISTER, STATISTICS, Specs, TableSpec
 from registerkit.operators.dedup import Mark, contested_keys, replaced_in_turn, split_duplicates
-from registerkit.operators.relational import absent_rows, broadcast_if_small, union_all
+from registerkit.operators.relational import absent_rows, union_all
 from registerkit.plans import statistics
-from registerkit.plans.register import TAGGED_KEY, stacked, version_keys
-from registerkit.session import checkpoint, concurrently, scratch_table
+from registerkit.plans.register import TAGGED_KEY, stacked
+from registerkit.session import checkpoint, concurrently, scratch_table, side_by_side
 from registerkit.sources.store import Store, Transaction, Version
 
+_PER_TABLE = ["file_id", "table_name"]
+_REMOVAL = ["table_name", "_file", "gid", "replaced_by", "replaced_in"]
+_KEYED_TABLES = {name: REGISTER[name] for name in KEYED}
 # Notes which folders, up to which gids, made up the register when it last had no duplicates.
 _CLEAN = "last_clean"
 
 
 def record_statistics(store: Store) -> None:
     """Store the statistics of the loaded deliveries that have none; stored rows stay."""
-    history = statistics.delivery_history(store)
-    with store.transaction() as pending:
-        pending.write(
-            append={STATISTICS: absent_rows(store[STATISTICS], history, ["file_id", "table_name"])}
-        )
+    _add_statistics(store, statistics.delivery_history(store))
 
 
 def deduplicate_delivery(store: Store, file_id: int | None = None) -> int:
@@ -46,26 +48,34 @@ def deduplicate_delivery(store: Store, file_id: int | None = None) -> int:
         steps = statistics.of_delivery(store[STATISTICS], file_id)
     if not steps and file_id is not None:
         raise ValueError(f"delivery {file_id} has not been loaded")
-    if all(step.dup_count is not None for step in steps):
-        return sum(step.dup_count for step in steps)
-    marks = {step.table_name: step.mark for step in steps}
-    return _deduplicate(
-        store, steps[0].file_id, marks, {step.table_name: step.max_gid for step in steps}
-    )
+    return _finish(store, steps, _KEYED_TABLES)
+
+
+def deduplicate_tables(store: Store, file_id: int, specs: Iterable[TableSpec]) -> int:
+    """:func:`deduplicate_delivery` for any tables, each by the business key of its spec.
+
+    The tables are declared to the store, and their sizes are stored first unless they are there.
+    One without statistics of the delivery before is searched whole; one without a key stays whole.
+    """
+    specs = {spec.name: spec for spec in specs}
+    declare_tables(store, specs.values())
+    steps = statistics.of_delivery(store[STATISTICS], file_id, specs)
+    if len(steps) < len(specs):
+        _add_statistics(store, statistics.delivery_sizes(store, specs, file_id))
+        steps = statistics.of_delivery(store[STATISTICS], file_id, specs)
+    keyed = {name: spec for name, spec in specs.items() if spec.key}
+    return _finish(store, [step for step in steps if step.table_name in keyed], keyed)
 
 
 def deduplicate_register(store: Store) -> int:
     """Archive every duplicate, also old ones that deliveries skip, under the latest delivery."""
-    highest = (
-        stacked(store, KEYED, "gid", "file_id")
-        .groupBy("table_name")
-        .max("gid", "file_id")
-        .collect()
-    )
+    keyed = {name: spec for name, spec in register_of(store).items() if spec.key}
+    rows = stacked(store, keyed, "gid", "file_id")
+    highest = rows.groupBy("table_name").max("gid", "file_id").collect()
     if not highest:
         return 0
     latest = max(file_id for _, _, file_id in highest)
-    return _deduplicate(store, latest, {}, {name: gid for name, gid, _ in highest})
+    return _deduplicate(store, latest, keyed, {}, {name: gid for name, gid, _ in highest})
 
 
 def is_clean(version: Version) -> bool:
@@ -81,61 +91,73 @@ def replay_deliveries(store: Store) -> None:
     """
     if ARCHIVE in store:
         raise ValueError("rows have been archived already, so the register's history is incomplete")
+    replaced = replaced_in_turn(_located_keys(store, KEYED, BUSINESS_KEY), TAGGED_KEY)
+    removals = checkpoint(replaced.select(*_REMOVAL))
     with store.transaction() as pending:
-        removals = remove_in_turn(pending, marks={})
-        history = statistics.with_removals(statistics.delivery_history(store), removals)
+        _remove(pending, removals, _count_by_file(removals), REGISTER)
+        caused = removals.withColumnRenamed("replaced_in", "file_id")
+        history = statistics.with_removals(statistics.delivery_history(store), caused)
         pending.write(replace={STATISTICS: history})
 
 
-def remove_in_turn(
-    pending: Transaction, marks: Mapping[str, int], names: Sequence[str] = KEYED
-) -> DataFrame:
-    """Archive the duplicates of several deliveries, each under the one that caused it.
-
-    Returns the ``table_name``, ``gid`` and that ``file_id`` of the rows removed.
-    """
-    replaced = replaced_in_turn(version_keys(pending, names=names), TAGGED_KEY, _as_mark(marks))
-    removals = checkpoint(replaced.selectExpr("table_name", "gid", "replaced_by", "replaced_in"))
-    _remove(pending, removals)
-    return removals.withColumnRenamed("replaced_in", "file_id")
-
-
 def archive_duplicates(removed: DataFrame, spec: TableSpec) -> DataFrame:
     """Removed rows as the archive keeps them: the key in columns and all else as JSON."""
     return removed.withColumn("rest", pack_json(spec.rest)).selectExpr(
         "replaced_in AS file_id",
         f"{quoted(spec.name)} AS table_name",
         "gid",
-        *spec.key,
+        *spec.archived_key,
         "rest",
         "replaced_by",
     )
 
 
+def _add_statistics(store: Store, taken: DataFrame) -> None:
+    with store.transaction() as pending:
+        pending.write(append={STATISTICS: absent_rows(store[STATISTICS], taken, _PER_TABLE)})
+
+
+def _finish(store: Store, steps: Sequence, specs: Specs) -> int:
+    """De-duplicate by one delivery's statistics, unless they say that this has been done."""
+    if all(step.dup_count is not None for step in steps):
+        return sum(step.dup_count for step in steps)
+    marks = {step.table_name: step.mark for step in steps}
+    max_gids = {step.table_name: step.max_gid for step in steps}
+    return _deduplicate(store, steps[0].file_id, specs, marks, max_gids)
+
+
 def _deduplicate(
-    store: Store, file_id: int, marks: Mapping[str, int], max_gids: dict[str, int]
+    store: Store, file_id: int, specs: Specs, marks: Mapping[str, int], max_gids: dict[str, int]
 ) -> int:
-    keys = version_keys(store)
-    winners = scratch_table(contested_keys(keys, TAGGED_KEY, _as_mark(marks)))
-    _, removed = split_duplicates(keys, winners, TAGGED_KEY)
-    removals = checkpoint(
-        removed.selectExpr("table_name", "gid", "replaced_by", f"{file_id}L AS replaced_in")
-    )
-    with store.transaction() as pending:
-        counts = _remove(pending, removals)
+    def losers(key: tuple[str, ...]) -> DataFrame:
+        keys = _located_keys(store, [name for name in specs if specs[name].key == key], key)
+        tagged = (*key, "table_name")
+        winners = scratch_table(contested_keys(keys, tagged, _as_mark(marks)))
+        _, removed = split_duplicates(keys, winners, tagged)
+        return removed.selectExpr("*", f"{file_id}L AS replaced_in").select(*_REMOVAL)
+
+    def add_counts() -> None:
         if STATISTICS in store:
-            total = f"coalesce(dup_count, 0) + {per_table(counts)}"
-            dup_count = F.expr(
-                f"IF(file_id = {file_id} AND {statistics.IS_KEYED}, {total}, dup_count)"
-            )
-            pending.write(
-                replace={STATISTICS: store[STATISTICS].withColumn("dup_count", dup_count)}
-            )
-        if _clean_up_to(store, marks):
+            counted = f"file_id = {file_id} AND table_name IN ({quoted(*specs)})"
+            raised = f"coalesce(dup_count, 0) + {per_table(counts)}"
+            total = F.expr(f"IF({counted}, {raised}, dup_count)")
+            pending.write(replace={STATISTICS: store[STATISTICS].withColumn("dup_count", total)})
+
+    removals = checkpoint(union_all(map(losers, {spec.key for spec in specs.values()})))
+    per_file = _count_by_file(removals)
+    counts = {name: sum(files.values()) for name, files in per_file.items()}
+    with store.transaction() as pending:
+        side_by_side(store.spark, lambda: _remove(pending, removals, per_file, specs), add_counts)
+        if specs.keys() >= set(KEYED) and _clean_up_to(store, marks):
             pending.state[_CLEAN] = {"folders": _folders(pending), "max_gids": max_gids}
     return sum(counts.values())
 
 
+def _located_keys(version: Version, names: Sequence[str], key: Sequence[str]) -> DataFrame:
+    tables = {name: version.located(name) for name in names}
+    return stacked(tables, names, "_file", "gid", "file_id", *key)
+
+
 def _as_mark(marks: Mapping[str, int]) -> Mark:
     return per_table(marks) if any(marks.values()) else 0
 
@@ -157,16 +179,23 @@ def _folders(version: Version) -> dict[str, list[str]]:
     return {name: list(version.tables[name].folders) for name in KEYED}
 
 
-def _remove(pending: Transaction, removals: DataFrame) -> dict[str, int]:
-    """Move the rows named by ``table_name`` and ``gid`` to the archive; return counts per table."""
-    counts = dict(removals.groupBy("table_name").count().collect())
+def _count_by_file(removals: DataFrame) -> dict[str, dict[str, int]]:
+    counts: dict[str, dict[str, int]] = defaultdict(dict)
+    for name, file, count in removals.groupBy("table_name", "_file").count().collect():
+        counts[name][file] = count
+    return counts
+
 
-    def remove_from(name: str) -> DataFrame:
-        losers = removals.where(f"table_name = {quoted(name)}").drop("table_name")
-        marked = pending[name].join(broadcast_if_small(losers, counts[name]), "gid", "left")
-        removed = pending.write_without(name, marked, "replaced_by IS NOT NULL")
-        return archive_duplicates(removed, REGISTER[name])
+def _remove(pending: Transaction, removals: DataFrame, per_file: Mapping, specs: Specs) -> None:
+    """Move the rows named by ``table_name`` and ``gid`` to the archive."""
 
-    if counts:
-        pending.write(append={ARCHIVE: union_all(concurrently(pending.spark, remove_from, counts))})
-    return counts
+    def remove_from(name: str) -> DataFrame:
+        size = pending.tables[name].size
+        losers = removals.where(f"table_name = {quoted(name)}").drop("table_name", "_file")
+        removed = remove_gids(pending, name, losers, per_file[name])
+        pending.note_size(name, size and size.without(sum(per_file[name].values())))
+        return archive_duplicates(removed, specs[name])
+
+    if per_file:
+        entries = concurrently(pending.spark, remove_from, per_file)
+        pending.write(append={ARCHIVE: union_all(entries)})

@@ -16,7 +16,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registerkit.jobs.deduplicate import deduplicate_delivery, record_statistics
+from registerkit.jobs.declare import declared_tables, register_of
+from registerkit.jobs.deduplicate import deduplicate_delivery, deduplicate_tables, record_statistics
 from registerkit.jobs.ledger import enter_download, finish_deliveries
 from registerkit.jobs.load import append_records
 from registerkit.jobs.refresh import refresh_all
@@ -30,8 +31,11 @@ from registerkit.model import (
     LOAD_LOG,
     QUARANTINE,
     REGISTER,
+    REGISTRY,
+    REGISTRY_HISTORY,
     SCHEMAS,
     STATISTICS,
+    Specs,
     Tables,
 )
 from registerkit.operators.numbering import dense_ids
@@ -40,7 +44,7 @@ from registerkit.plans.derived import DERIVATIONS
 from registerkit.session import literal_rows, side_by_side
 from registerkit.sources.exchange import read_archives
 from registerkit.sources.files import Files
-from registerkit.sources.folders import read_dump
+from registerkit.sources.folders import UnreadFiles, read_dump
 from registerkit.sources.records import Records, read_json_records
 from registerkit.sources.store import Store
 
@@ -81,10 +85,15 @@ class Outcome:
     removed_rows: int = 0
     error: Exception | None = None
 
+    def raise_unless_refused(self) -> None:
+        """Raise the error, if there is one for which the delivery itself is not to blame."""
+        if self.error and not isinstance(self.error, DeliveryRefused):
+            raise self.error
 
-def json_source(raw: DataFrame) -> Source:
+
+def json_source(raw: DataFrame, specs: Specs = REGISTER) -> Source:
     """Deliveries out of a table of raw JSON records; only the one asked for is parsed."""
-    return lambda file_id: read_json_records(raw.where(f"file_id = {file_id}"))
+    return lambda file_id: read_json_records(raw.where(f"file_id = {file_id}"), specs)
 
 
 def download_source(store: Store, folder: str) -> Source:
@@ -99,7 +108,10 @@ def download_source(store: Store, folder: str) -> Source:
         if not name or not downloads.exists(name):
             raise DeliveryRefused(f"it has not been downloaded as {name!r}")
         reader = read_archives if name.endswith(".zip") else read_dump
-        return reader(store.spark, f"{downloads.root}/{name}", file_id)
+        try:
+            return reader(store.spark, f"{downloads.root}/{name}", file_id, register_of(store))
+        except UnreadFiles as fault:
+            raise DeliveryRefused(str(fault)) from fault
 
     return read
 
@@ -134,6 +146,8 @@ def process_delta(
         _, removed_rows = side_by_side(
             store.spark, snapshot_as_loaded, lambda: deduplicate_delivery(store, file_id)
         )
+        if declared := declared_tables(store):
+            removed_rows += deduplicate_tables(store, file_id, declared.values())
         log.info("delivery %s: removed %s duplicates", file_id, removed_rows)
         if options.refresh_at:
             refresh_all(store, options.refresh_at)
@@ -151,18 +165,19 @@ def process_delta(
 def process_backlog(
     store: Store, records: Records, options: Options = Options(strict=True)
 ) -> DataFrame:
-    """Process all pending deliveries, oldest first; one that fails does not hold up the others.
+    """Process all pending deliveries, oldest first; one that is refused holds up no other.
 
-    Returns, per delivery, its ``run_no``, final ``file_status``, and rows loaded and removed.
+    Returns, per delivery, its ``run_no``, final ``file_status``, and rows loaded and removed. A
+    failure that is not the delivery's fault is raised, and leaves the later deliveries pending.
     """
     if _UNDER_WAY in store.state:
-        process_next_delivery(store, records.of_delivery, options)
+        process_next_delivery(store, records.of_delivery, options).raise_unless_refused()
     loadable = "all_readable <=> true" if options.strict else "all_readable IS NOT NULL"
     waiting = ledger.pending(store[LEDGER]).join(records.deliveries(), "file_id", "left")
     queue, _ = dense_ids(waiting, ledger.PENDING_ORDER, name="run_no")
     _refuse(store, queue.where(f"NOT ({loadable})"), records, options)
     for delivery in queue.where(loadable).orderBy("run_no").select("file_id").toLocalIterator():
-        process_delta(store, delivery.file_id, records.of_delivery, options)
+        process_delta(store, delivery.file_id, records.of_delivery, options).raise_unless_refused()
     return _backlog_report(store, queue)
 
 
@@ -218,12 +233,13 @@ def _refuse(store: Store, refused: DataFrame, records: Records, options: Options
 def _give_up(store: Store, file_id: int, options: Options) -> None:
     with store.transaction() as pending:
         if pending.state.pop(_UNDER_WAY, None) is not None:
-            before = _as_loaded(store).previous()
-            if before is None:
+            loaded = _as_loaded(store)
+            pending.revert([*DERIVATIONS, REGISTRY, REGISTRY_HISTORY], loaded)
+            if (before := loaded.previous()) is None:
                 # The store was restored from a snapshot of this delivery and has no past.
                 take_out(pending, file_id)
             else:
-                pending.revert([*REGISTER, STATISTICS, ARCHIVE, LOAD_LOG, *DERIVATIONS], before)
+                pending.revert([*register_of(before), STATISTICS, ARCHIVE, LOAD_LOG], before)
         finish_deliveries(pending, _only(store, file_id), "Error", options.clock())
 
 

@@ -59,13 +59,8 @@ def archive_expired_deliveries(store: Store, now: datetime) -> None:
 
 def apply_change_log(store: Store, changes: DataFrame) -> None:
     """Apply the updates and deletes of a growing log that come after the last one applied."""
-    if _LAST_CHANGE in store.state:
-        changes = changes.where(f"change_id > {store.state[_LAST_CHANGE]}")
-    last = changes.selectExpr("max(change_id)").first()[0]
-    if last is not None:
-        with store.transaction() as pending:
-            merge_changes(pending, changes)
-            pending.state[_LAST_CHANGE] = last
+    with store.transaction() as pending:
+        merge_changes(pending, changes)
 
 
 def quarantine_changes(store: Store, changes: DataFrame) -> None:
@@ -77,7 +72,15 @@ def quarantine_changes(store: Store, changes: DataFrame) -> None:
 
 
 def merge_changes(pending: Transaction, changes: DataFrame) -> None:
-    """Apply updates and deletes in ``change_id`` order, and set aside those that break a rule."""
+    """Apply updates and deletes in ``change_id`` order, and set aside those that break a rule.
+
+    Statements up to the last one applied, by a batch or by a stream, are passed over.
+    """
+    if _LAST_CHANGE in pending.state:
+        changes = changes.where(f"change_id > {pending.state[_LAST_CHANGE]}")
+    if (last := changes.selectExpr("max(change_id)").first()[0]) is None:
+        return
+    pending.state[_LAST_CHANGE] = last
     vetted = checkpoint(rules.vet_changes(pending[LEDGER], changes))
     images = checkpoint(rules.effects(vetted))
     pending.write(

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from registerkit.functions.formats import unpack_json
 from registerkit.functions.sql import quoted
+from registerkit.jobs.compact import compact
+from registerkit.jobs.declare import register_of
 from registerkit.jobs.ledger import finish_deliveries
-from registerkit.model import ARCHIVE, KEYED, LEDGER, LOAD_LOG, REGISTER, STATISTICS, TableSpec
+from registerkit.jobs.removal import remove_where
+from registerkit.model import ARCHIVE, LEDGER, LOAD_LOG, STATISTICS, TableSpec
 from registerkit.plans.statistics import latest_delivery
-from registerkit.sources.store import Store
+from registerkit.session import concurrently
+from registerkit.sources.store import Store, Transaction
 
 
 def roll_back_delivery(store: Store, file_id: int) -> None:
@@ -27,18 +31,29 @@ def roll_back_delivery(store: Store, file_id: int) -> None:
 
 
 def take_out(pending: Transaction, file_id: int) -> None:
-    """Drop a delivery's rows, archive, statistics and load log, and put back what it displaced."""
-    others = f"file_id != {file_id}"
-    names = [name for name in (*REGISTER, ARCHIVE, STATISTICS, LOAD_LOG) if name in pending]
-    tables = {name: pending[name].where(others) for name in names}
-    archived = pending[ARCHIVE].where(f"file_id = {file_id}")
-    for name in tables.keys() & set(KEYED):
-        tables[name] = tables[name].unionByName(unarchive(archived, REGISTER[name]).where(others))
-    pending.write(replace=tables)
-
-
-def unarchive(archive: DataFrame, spec: TableSpec) -> DataFrame:
-    """The archived rows of one table, exactly as they were."""
-    rows = archive.where(f"table_name = {quoted(spec.name)}")
-    unpacked = rows.select("gid", *spec.key, F.inline(F.array(unpack_json("rest", spec.rest))))
-    return unpacked.select(*spec.schema.names)
+    """Drop a delivery's rows, archive, statistics and load log, and put back what it displaced.
+
+    Only the files that hold a row of the delivery are rewritten.
+    """
+    own, specs = f"file_id = {file_id}", register_of(pending)
+    names = [name for name in (*specs, ARCHIVE, STATISTICS, LOAD_LOG) if name in pending]
+    # A row that a stream has hidden would stay hidden when it comes back.
+    compact(pending, [name for name in names if pending.tables[name].hidden])
+    archived = pending[ARCHIVE].where(own)
+    concurrently(pending.spark, lambda name: remove_where(pending, name, own), names)
+    pending.write(
+        append={
+            name: unarchive(archived, spec).where(f"NOT {own}").orderBy("gid")
+            for name, spec in specs.items()
+            if spec.key and name in names
+        }
+    )
+
+
+def unarchive(archive: DataFrame, spec: TableSpec, **notes: str) -> DataFrame:
+    """The archived rows of one table, exactly as they were; ``notes`` add archive columns."""
+    entries = archive.where(f"table_name = {quoted(spec.name)}")
+    noted = [F.col(column).alias(name) for name, column in notes.items()]
+    rest = F.inline(F.array(unpack_json("rest", spec.rest)))
+    unpacked = entries.select("gid", *spec.archived_key, *noted, rest)
+    return unpacked.select(*spec.schema.names, *notes)

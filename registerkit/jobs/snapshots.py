@@ -54,3 +54,5 @@ def _copy(source: Store, target: Store) -> None:
         pending.tables = {name: Stored(table.schema) for name, table in source.tables.items()}
         pending.state = dict(source.state)
         pending.write(replace={name: source[name] for name in source.tables if name in source})
+        for name, table in source.tables.items():
+            pending.note_size(name, table.size)

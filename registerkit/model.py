@@ -7,6 +7,7 @@ deliveries repeat versions, and the copy loaded last is the one that counts.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -47,12 +48,15 @@ PLOTS = "ligstandplaats"
 STREETS = "openbareruimte"
 TOWNS = "woonplaats"
 BRIDGE = "adresseerbaarobjectnevenadres"
+BUILDINGS = "pand"
+BUILDING_LINKS = "verblijfsobjectpand"
 TOWN_MUNICIPALITIES = "gemeente_woonplaats"
 MUNICIPALITY_PROVINCES = "gemeente_provincie"
 
 LEDGER = "file_ledger"
 LEDGER_CHANGES = "ledger_change"
 DELTA_RECORDS = "delta_record"
+DELIVERY_ARCHIVES = "delivery_archive"
 REQUESTS = "address_request"
 
 LEDGER_HISTORY = "ledger_history"
@@ -79,15 +83,23 @@ class TableSpec:
         """The columns that a delivery supplies; the loader adds the other two."""
         return self._without("gid", "file_id")
 
+    @property
+    def archived_key(self) -> tuple[str, ...]:
+        """The parts of the key for which the archive has columns."""
+        return tuple(name for name in BUSINESS_KEY if name in self.key)
+
     @property
     def rest(self) -> T.StructType:
         """The columns that the archive keeps as JSON."""
-        return self._without("gid", *self.key)
+        return self._without("gid", *self.archived_key)
 
     def _without(self, *names: str) -> T.StructType:
         return T.StructType([field for field in self.schema if field.name not in names])
 
 
+Specs = Mapping[str, TableSpec]
+
+
 def _versioned(**fields: T.DataType) -> T.StructType:
     return struct(gid=LONG, file_id=LONG, **_KEY_FIELDS, **{END: WALL_CLOCK}, **fields)
 
@@ -139,6 +151,17 @@ REGISTER = {spec.name: spec for spec in _SPECS}
 KEYED = tuple(spec.name for spec in _SPECS if spec.key)
 AREA_TABLES = (TOWN_MUNICIPALITIES, MUNICIPALITY_PROVINCES)
 
+# Further tables, which a store keeps only once they have been declared to it.
+BUILDING_TABLES = {
+    BUILDINGS: TableSpec(
+        BUILDINGS, _versioned(bouwjaar=INT, status=STRING, geovlak=OUTLINE), "Pand gesloopt"
+    ),
+    BUILDING_LINKS: TableSpec(
+        BUILDING_LINKS, _versioned(gerelateerdpand=LONG), status=None, key=()
+    ),
+}
+KNOWN_TABLES = {**REGISTER, **BUILDING_TABLES}
+
 _LEDGER_FIELDS = dict(
     file_id=LONG,
     file_type=STRING,
@@ -194,6 +217,9 @@ FEED_SCHEMAS = {
         log_file_name=STRING,
     ),
     DELTA_RECORDS: struct(record_id=LONG, file_id=LONG, table_name=STRING, payload=STRING),
+    DELIVERY_ARCHIVES: struct(
+        archive_id=LONG, file_id=LONG, archive_name=STRING, content=T.BinaryType()
+    ),
     REQUESTS: struct(
         request_id=LONG,
         received_at=INSTANT,
@@ -216,7 +242,11 @@ FEED_SCHEMAS = {
     ),
 }
 
-SCHEMAS = {**STORE_SCHEMAS, **FEED_SCHEMAS}
+SCHEMAS = {
+    **STORE_SCHEMAS,
+    **FEED_SCHEMAS,
+    **{name: spec.schema for name, spec in BUILDING_TABLES.items()},
+}
 
 # Widths, in characters, of the text columns of the published address tables.
 WIDTHS = {

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from registerkit.functions.sql import all_present
 from registerkit.operators.ordered import with_neighbours
 from registerkit.operators.relational import distinct_on, skew_join
-from registerkit.session import checkpoint
+from registerkit.session import checkpoint, scratch_table
 
 Mark = int | str
 
@@ -57,12 +57,12 @@ def batch_duplicates(df: DataFrame, key: Sequence[str], mark: Mark) -> DataFrame
 
 def cross_batch_duplicates(df: DataFrame, key: Sequence[str], mark: Mark) -> DataFrame:
     """Keys that new rows share with old ones."""
-    return key_counts(df, key, mark).where("new_rows > 0 AND old_rows > 0")
+    return key_counts(_touched(df, key, mark), key, mark).where("old_rows > 0")
 
 
 def duplicate_keys(df: DataFrame, key: Sequence[str], mark: Mark) -> DataFrame:
     """Keys that lose a row to the new rows, in either of the two ways, once each."""
-    return key_counts(df, key, mark).where("new_rows > 0 AND new_rows + old_rows > 1")
+    return key_counts(_touched(df, key, mark), key, mark).where("new_rows + old_rows > 1")
 
 
 def split_duplicates(
@@ -94,7 +94,7 @@ def replaced_in_turn(df: DataFrame, key: Sequence[str], mark: Mark = 0) -> DataF
     """
     copies = df.where(all_present(key))
     if mark:
-        copies = checkpoint(skew_join(copies, new_keys(df, key, mark), key, "left_semi"))
+        copies = checkpoint(_touched(copies, key, mark))
     successor = {
         "replaced_by": f"IF(gid > {mark}, gid, NULL)",
         "replaced_in": f"IF(gid > {mark}, file_id, NULL)",
@@ -114,3 +114,8 @@ def payload_changes(df: DataFrame, key: Sequence[str], compared: Sequence[str])
     return pairs.selectExpr(
         "gid", *key, "replaced_by AS winner_gid", f"concat_ws(',', {changed}) AS changed_columns"
     )
+
+
+def _touched(df: DataFrame, key: Sequence[str], mark: Mark) -> DataFrame:
+    """The rows whose key occurs above the mark. For a small delivery, no other row is shuffled."""
+    return skew_join(df, scratch_table(new_keys(df, key, mark).select(*key)), key, "left_semi")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -30,6 +31,7 @@ def dense_ids(
     partition = f"int(shiftright(_slot, {_PLACE_BITS}))"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    firsts = ", ".join(f"{first}L" for first in accumulate(in_order, initial=start))
-    number = f"array({firsts})[{partition}] + (_slot & {2**_PLACE_BITS - 1}L)"
-    return placed.selectExpr(f"{number} AS {name}", "*").drop("_slot"), sum(sizes.values())
+    # One constant for all partitions, so that the plan stays the same size however many there are.
+    firsts = F.from_json(F.lit(json.dumps([*accumulate(in_order, initial=start)])), "array<bigint>")
+    number = firsts[F.expr(partition)] + F.expr(f"_slot & {2**_PLACE_BITS - 1}L")
+    return placed.select(number.alias(name), "*").drop("_slot"), sum(sizes.values())

@@ -35,7 +35,9 @@ PENDING_ORDER = ("modify_dt", "downloaded_name", "file_id")
 # A delivery without a recorded download is named after the end of its URL's path.
 FILE_NAME = "coalesce(downloaded_name, regexp_extract(update_url, '([^/?#]*)(?:[?#]|$)', 1))"
 
+_REQUIRED = ("file_id", "file_type", "file_status", "update_url", "modify_dt")
 LEDGER_RULES = {
+    **{f"no_{column}": f"{column} IS NOT NULL" for column in _REQUIRED},
     "type_value": f"file_type = {quoted(FILE_TYPE)}",
     "status_value": f"file_status IN ({quoted(*STATUSES)})",
     "no_downloaded_name": (

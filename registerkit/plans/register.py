@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from registerkit.model import BUSINESS_KEY, KEYED, REGISTER, Tables
+from registerkit.model import BUSINESS_KEY, KEYED, KNOWN_TABLES, Tables
 from registerkit.operators.dedup import cleaned
 from registerkit.operators.relational import union_tagged
 from registerkit.operators.temporal import IN_FORCE, current_records
@@ -31,10 +31,8 @@ class Register:
 
     def __getitem__(self, name: str) -> DataFrame:
         """All versions in a table."""
-        table = self.tables[name]
-        return (
-            cleaned(table, REGISTER[name].key) if self.resolve_copies and name in KEYED else table
-        )
+        table, spec = self.tables[name], KNOWN_TABLES.get(name)
+        return cleaned(table, spec.key) if self.resolve_copies and spec and spec.key else table
 
     def current(self, name: str, *columns: str) -> DataFrame:
         """The versions in force, withdrawn or not; ``columns`` are SQL expressions to select."""
@@ -42,7 +40,7 @@ class Register:
 
     def existing(self, name: str, *columns: str) -> DataFrame:
         """The versions in force that have a status and are not withdrawn."""
-        spec = REGISTER[name]
+        spec = KNOWN_TABLES[name]
         return keep(
             current_records(self[name], self.as_of, spec.status, [spec.withdrawn]), *columns
         )

@@ -6,7 +6,9 @@ more rows than there are deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from registerkit import model
@@ -23,18 +25,24 @@ _SO_FAR = "OVER (PARTITION BY table_name ORDER BY file_id ROWS UNBOUNDED PRECEDI
 _SKETCH_BITS = 16
 
 
-def table_stats(tables: Tables) -> DataFrame:
-    """``(table_name, row_count, max_gid)`` of every register table; zeros for an empty one."""
+def table_stats(tables: Tables, names: Collection[str] = REGISTER, *more: Column) -> DataFrame:
+    """``(table_name, row_count, max_gid)`` and ``more`` aggregates; zeros for an empty table."""
     return (
-        with_every(stacked(tables, REGISTER, "gid"), "table_name", REGISTER)
+        with_every(stacked(tables, names, "gid", "file_id"), "table_name", names)
         .groupBy("table_name")
-        .agg(F.expr("count(gid) AS row_count"), F.expr("coalesce(max(gid), 0) AS max_gid"))
+        .agg(F.expr("count(gid) AS row_count"), F.expr("coalesce(max(gid), 0) AS max_gid"), *more)
     )
 
 
-def latest_delivery(tables: Tables) -> int | None:
-    """The highest ``file_id`` in any keyed table; None if they are all empty."""
-    return stacked(tables, KEYED, "file_id").selectExpr("max(file_id)").first()[0]
+def delivery_sizes(tables: Tables, names: Collection[str], file_id: int) -> DataFrame:
+    """The statistics of a delivery that has just been loaded, read off the tables."""
+    sizes = table_stats(tables, names, F.expr(f"count_if(file_id = {file_id}) AS new_rows"))
+    return sizes.selectExpr(f"{file_id}L AS file_id", "*")
+
+
+def latest_delivery(tables: Tables, names: Collection[str] = KEYED) -> int | None:
+    """The highest ``file_id`` in any of the tables; None if they are all empty."""
+    return stacked(tables, names, "file_id").selectExpr("max(file_id)").first()[0]
 
 
 def latest_marks(tables: Tables) -> dict[str, int]:
@@ -42,12 +50,14 @@ def latest_marks(tables: Tables) -> dict[str, int]:
     return {step.table_name: step.mark for step in of_delivery(delivery_history(tables))}
 
 
-def of_delivery(statistics: DataFrame, file_id: int | None = None) -> list[Row]:
-    """The statistics and ``mark`` of a delivery, by default the latest, per keyed table."""
-    marked = previous_high_water_mark(statistics).where(IS_KEYED)
+def of_delivery(
+    statistics: DataFrame, file_id: int | None = None, names: Collection[str] = KEYED
+) -> list[Row]:
+    """The statistics and ``mark`` of a delivery, by default the latest, per named table."""
+    marked = previous_high_water_mark(statistics).where(f"table_name IN ({quoted(*names)})")
     if file_id is not None:
         marked = marked.where(f"file_id = {file_id}")
-    return marked.orderBy(F.desc("file_id")).take(len(KEYED))
+    return marked.orderBy(F.desc("file_id")).take(len(names))
 
 
 def growth(rows: DataFrame) -> DataFrame:

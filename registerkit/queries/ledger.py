@@ -36,7 +36,7 @@ def duplicates_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many ledger rows break each value list, conditional rule and unique key."""
+    """How many ledger rows break each required column, value list, rule and unique key."""
     return rules.constraint_violations(TableFolder(spark, data_dir)[LEDGER])
 
 

@@ -48,7 +48,11 @@ QUALIFY report_rank <= 100""",
 
 LEDGER_CONSTRAINTS = """
 UNPIVOT (
-    SELECT count(*) FILTER (file_type <> 'BAG') AS type_value,
+    SELECT count(*) - count(file_id) AS no_file_id, count(*) - count(file_type) AS no_file_type,
+           count(*) - count(file_status) AS no_file_status,
+           count(*) - count(update_url) AS no_update_url,
+           count(*) - count(modify_dt) AS no_modify_dt,
+           count(*) FILTER (file_type <> 'BAG') AS type_value,
            count(*) FILTER (file_status NOT IN ('Registered', 'Downloaded', 'Updated', 'Error',
                'Archived'))
                AS status_value,

@@ -12,10 +12,11 @@ from registerkit.jobs import deliveries, load, snapshots
 from registerkit.jobs.deduplicate import deduplicate_delivery, record_statistics
 from registerkit.model import BUSINESS_KEY, END, KEYED, REGISTER
 from registerkit.operators.relational import union_tagged
-from registerkit.plans.register import version_keys
+from registerkit.plans.register import stacked
 from registerkit.plans.statistics import latest_delivery
 from registerkit.queries.common import AS_OF, REGISTER_AND_AREAS, stored_statistics, working_store
 from registerkit.session import concurrently, new_folder, spread
+from registerkit.sources.exchange import read_archive_table
 from registerkit.sources.records import parse_json_records, read_json_records
 from registerkit.sources.store import Store
 from registerkit.sources.tables import TableFolder
@@ -33,8 +34,8 @@ def process_next_delivery(
     outcome = deliveries.process_next_delivery(
         store, deliveries.json_source(_raw(spark, data_dir)), options
     )
-    if outcome and outcome.error and not isinstance(outcome.error, deliveries.DeliveryRefused):
-        raise outcome.error
+    if outcome:
+        outcome.raise_unless_refused()
     loaded = outcome is not None and outcome.error is None
     return stored_statistics(store).where(f"file_id = {outcome.file_id}" if loaded else "false")
 
@@ -48,9 +49,8 @@ def process_delivery_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_delta_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all readable records to the register and read each back under its new gid."""
     store = working_store(spark, data_dir, REGISTER)
-    load.load_records(store, read_json_records(_raw(spark, data_dir)))
-    rows = union_tagged({name: store[name] for name in REGISTER})
-    return _with_record_ids(store, rows).select(
+    loaded = load.load_records(store, read_json_records(_raw(spark, data_dir)))
+    return _read_back(store, loaded).select(
         "record_id",
         "file_id",
         "table_name",
@@ -64,6 +64,18 @@ def load_delta_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_delivery_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the zipped deliveries, buildings included, and count what became of their records."""
+    store = working_store(spark, data_dir, model.KNOWN_TABLES)
+    archives = TableFolder(spark, data_dir)[model.DELIVERY_ARCHIVES]
+    loaded = load.load_records(store, read_archive_table(archives, model.KNOWN_TABLES))
+    rows = stacked(load.newly_loaded(store, loaded), model.KNOWN_TABLES, "file_id")
+    refused = store[model.QUARANTINE].select("table_name", "file_id", "reason")
+    outcomes = rows.selectExpr("*", "'loaded' AS outcome").union(refused)
+    counts = outcomes.groupBy("file_id", "table_name", "outcome").count()
+    return counts.withColumnRenamed("count", "row_count")
+
+
 def quarantine_delta_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the records that cannot be loaded, with the reason."""
     store = working_store(spark, data_dir)
@@ -74,8 +86,8 @@ def quarantine_delta_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert only the records with a business key that the register lacks, and list them."""
     store = working_store(spark, data_dir, KEYED)
-    load.append_new_versions(store, read_json_records(_raw(spark, data_dir)))
-    inserted = _with_record_ids(store, version_keys(store, END))
+    loaded = load.append_new_versions(store, read_json_records(_raw(spark, data_dir)))
+    inserted = _read_back(store, loaded)
     return inserted.select("record_id", "file_id", "table_name", *BUSINESS_KEY, END)
 
 
@@ -106,7 +118,6 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir)[model.DELTA_RECORDS]
 
 
-def _with_record_ids(store: Store, rows: DataFrame) -> DataFrame:
-    return rows.join(
-        store[model.LOAD_LOG].select("table_name", "gid", "record_id"), ["table_name", "gid"]
-    )
+def _read_back(store: Store, loaded: list[load.Loaded]) -> DataFrame:
+    origins = store[model.LOAD_LOG].drop("file_id")
+    return union_tagged(load.newly_loaded(store, loaded)).join(origins, ["table_name", "gid"])

@@ -7,8 +7,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from registerkit.sources.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -33,6 +36,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _folder_lock = threading.Lock()
+_scopes: list[list[str]] = []
 
 
 def build_session(
@@ -90,10 +94,23 @@ def scratch_table(
     leaves the other side unshuffled if this one is small.
     """
     folder = new_folder(df.sparkSession, "scratch")
+    if _scopes:
+        _scopes[-1].append(folder)
     df.write.partitionBy(*partition_by).parquet(folder)
     return (reader or df.sparkSession).read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch tables that this process writes during the block, once it ends."""
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _scopes.pop():
+            Files(spark, folder).delete()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan out over all cores before costly work, if it has too few partitions for them."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -48,5 +48,9 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._at(path)):
             raise FileExistsError(f"{self.root}/{path}")
 
+    def delete(self) -> None:
+        """Remove the root with all that is in it."""
+        self._system.delete(self._at(""), True)
+
     def _at(self, path: str):
         return self._path(f"{self.root}/{path}")

@@ -4,21 +4,27 @@ Spark writes every change to a new folder, and nothing is overwritten or deleted
 numbered JSON file lists the folders that make up each table, and writing the next such file
 publishes a change. So readers keep the version they opened, appending never rewrites a table,
 and a job that stops halfway leaves no trace. One job writes to a store at a time.
+
+Rows leave a table in one of two ways. A batch job rewrites the files that hold them, and no
+others. A stream only lists them as hidden, and leaves the rewriting to a later compaction.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from dataclasses import replace as changed
+from posixpath import dirname
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from registerkit.model import QUARANTINE, STORE_SCHEMAS
+from registerkit.model import QUARANTINE, SCHEMAS, STORE_SCHEMAS
 from registerkit.operators.relational import union_all
 from registerkit.session import concurrently, literal_rows
 from registerkit.sources.files import Files
@@ -26,12 +32,30 @@ from registerkit.sources.files import Files
 _PARTITIONED_BY = {QUARANTINE: ("file_id",)}
 
 
+class Size(NamedTuple):
+    """The rows in a register table, and the highest gid that it has given out."""
+
+    row_count: int
+    max_gid: int
+
+    def without(self, rows: int) -> Size:
+        """The size after some rows have left."""
+        return Size(self.row_count - rows, self.max_gid)
+
+
 @dataclass(frozen=True)
 class Stored:
-    """A table: its schema and the Parquet folders that hold its rows."""
+    """A table: its schema and the Parquet folders, or single files, that hold its rows.
+
+    The ``hidden`` folders name, by the columns ``hidden_by``, rows that no longer count. ``size``
+    is kept by the jobs that know it, and any other write forgets it.
+    """
 
     schema: StructType
     folders: tuple[str, ...] = ()
+    hidden: tuple[str, ...] = ()
+    hidden_by: tuple[str, ...] = ()
+    size: Size | None = None
 
 
 class Version:
@@ -49,7 +73,23 @@ class Version:
         return name in self.tables and bool(self.tables[name].folders)
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self._visible(name, self._all_rows(name))
+
+    def located(self, name: str) -> DataFrame:
+        """A table with the ``_file`` that holds each row."""
+        file = "_metadata.file_path" if name in self else "string(NULL)"
+        return self._visible(name, self._all_rows(name).selectExpr("*", f"{file} AS _file"))
+
+    def _visible(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.tables[name]
+        if not table.hidden:
+            return rows
+        keys = StructType([table.schema[column] for column in table.hidden_by])
+        hidden = self.spark.read.schema(keys).parquet(*table.hidden)
+        return rows.join(hidden, keys.names, "left_anti").select(*rows.columns)
+
+    def _all_rows(self, name: str) -> DataFrame:
+        table = Stored(self.tables[name].schema, self.tables[name].folders)
         opened_as, df = self._opened.get(name, (None, None))
         if opened_as != table:
             df = self._open(name, table)
@@ -88,24 +128,46 @@ class Transaction(Version):
                 df = df.to(schema)
             folder = self._new_folder(name)
             df.write.partitionBy(*_PARTITIONED_BY.get(name, ())).parquet(folder)
-            kept = earlier.folders if earlier else ()
-            self.tables[name] = Stored(schema or df.schema.toNullable(), (*kept, folder))
+            table = earlier or Stored(schema or df.schema.toNullable())
+            self.tables[name] = changed(table, folders=(*table.folders, folder), size=None)
 
         concurrently(self.spark, write_one, frames)
 
-    def write_without(self, name: str, rows: DataFrame, condition: str) -> DataFrame:
-        """Replace a table by the ``rows`` that fail a condition, and return those that meet it.
+    def rewrite(
+        self, name: str, files: Iterable[str], mark: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Write some files of a table again, without the rows that ``mark`` sets ``_out`` for.
 
-        Both sorts must occur. They are written in one pass, so ``rows`` is computed once.
+        ``files`` come from :meth:`located`. The marked rows, of which there must be some, are
+        written in the same pass and returned.
         """
+        table = self.tables[name]
+        replaced, kept = self._part_with(table, set(map(unquote, files)))
+        rows = mark(self.spark.read.schema(table.schema).parquet(*replaced))
         folder = self._new_folder(name)
-        rows.selectExpr("*", f"{condition} AS _out").write.partitionBy("_out").parquet(folder)
-        self.tables[name] = Stored(self.tables[name].schema, (f"{folder}/_out=false",))
-        return self.spark.read.schema(rows.schema).parquet(f"{folder}/_out=true")
+        rows.write.partitionBy("_out").parquet(folder)
+        if Files(self.spark, folder).exists("_out=false"):
+            kept.append(f"{folder}/_out=false")
+        self.tables[name] = changed(table, folders=tuple(kept), size=None)
+        return self.spark.read.schema(rows.drop("_out").schema).parquet(f"{folder}/_out=true")
+
+    def hide(self, name: str, keys: DataFrame) -> None:
+        """Leave out, from now on, the rows with these values. A table is hidden by one key."""
+        table, folder = self.tables[name], self._new_folder(name)
+        if table.hidden and list(table.hidden_by) != keys.columns:
+            raise ValueError(f"rows of {name} are hidden by {', '.join(table.hidden_by)}")
+        keys.write.parquet(folder)
+        hidden = (*table.hidden, folder)
+        self.tables[name] = changed(table, hidden=hidden, hidden_by=tuple(keys.columns))
+
+    def note_size(self, name: str, size: Size | None) -> None:
+        """Save later jobs the scan for a table's size."""
+        self.tables[name] = changed(self.tables[name], size=size)
 
     def attach(self, name: str, path: str) -> None:
         """Make existing Parquet data the whole table, without copying it. It is only ever read."""
-        self.tables[name] = Stored(self.tables[name].schema, (path,))
+        schema = self.tables[name].schema if name in self.tables else SCHEMAS[name]
+        self.tables[name] = Stored(schema, (Files(self.spark, path).root,))
 
     def revert(self, names: Iterable[str], earlier: Version) -> None:
         """Make the named tables what they were in an earlier version."""
@@ -114,6 +176,17 @@ class Transaction(Version):
             if name in earlier.tables:
                 self.tables[name] = earlier.tables[name]
 
+    def _part_with(self, table: Stored, files: set[str]) -> tuple[list[str], list[str]]:
+        """The paths that must be rewritten to replace some files, and those that can stay."""
+        parents = set(map(dirname, files))
+        paths = []
+        for folder in table.folders:
+            paths += _data_files(self.spark, folder) if folder in parents else [folder]
+        # A file in a subfolder takes column values from its path, so its whole folder has to go.
+        nested = files.difference(paths)
+        replaced = {p for p in paths if p in files or any(f.startswith(f"{p}/") for f in nested)}
+        return sorted(replaced), [path for path in paths if path not in replaced]
+
     def _new_folder(self, name: str) -> str:
         return f"{self._root}/tables/{name}/{uuid.uuid4().hex}"
 
@@ -164,6 +237,9 @@ class Store(Version):
             name: {
                 "schema": table.schema.jsonValue(),
                 "folders": list(map(self._relative, table.folders)),
+                "hidden": list(map(self._relative, table.hidden)),
+                "hidden_by": table.hidden_by,
+                "size": table.size,
             }
             for name, table in pending.tables.items()
         }
@@ -173,7 +249,7 @@ class Store(Version):
         self.tables, self.state = dict(pending.tables), dict(pending.state)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Folders that the last versions do not read, which an operator may delete."""
+        """Folders and files that the last versions do not read, which an operator may delete."""
         if keep_versions < 1:
             raise ValueError("the latest version has to be kept")
         kept = range(max(self.version - keep_versions, 0) + 1, self.version + 1)
@@ -181,15 +257,18 @@ class Store(Version):
             path
             for number in kept
             for table in self._load(number)[0].values()
-            for path in table.folders
+            for path in (*table.folders, *table.hidden)
         }
-        in_use |= {path.rpartition("/")[0] for path in in_use}
-        written = (
-            f"{self.root}/tables/{table}/{folder}"
-            for table in self._files.names("tables")
-            for folder in self._files.names(f"tables/{table}")
-        )
-        return [folder for folder in written if folder not in in_use]
+        partly_used = {dirname(path) for path in in_use}
+        partly_used |= set(map(dirname, partly_used))
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for path in _data_files(self.spark, folder):
+                if path not in in_use:
+                    yield from unused_in(path) if path in partly_used else [path]
+
+        tables = _data_files(self.spark, f"{self.root}/tables")
+        return [path for table in tables for path in unused_in(table)]
 
     def _latest(self) -> int:
         numbers = (name.removesuffix(".json") for name in self._files.names("versions"))
@@ -199,7 +278,11 @@ class Store(Version):
         listing = json.loads(self._files.read(_version_file(number)))
         tables = {
             name: Stored(
-                StructType.fromJson(table["schema"]), tuple(map(self._absolute, table["folders"]))
+                StructType.fromJson(table["schema"]),
+                tuple(map(self._absolute, table["folders"])),
+                tuple(map(self._absolute, table.get("hidden", ()))),
+                tuple(table.get("hidden_by", ())),
+                Size(*table["size"]) if table.get("size") else None,
             )
             for name, table in listing["tables"].items()
         }
@@ -213,5 +296,11 @@ class Store(Version):
         return self.root + folder[1:] if folder.startswith("./") else folder
 
 
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    """What Spark would read in a folder, which leaves out markers such as ``_SUCCESS``."""
+    names = Files(spark, folder).names("")
+    return [f"{folder}/{name}" for name in names if "=" in name or name[0] not in "._"]
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:08d}.json"

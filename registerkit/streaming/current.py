@@ -11,6 +11,7 @@ from registerkit.model import ID
 from registerkit.operators.relational import distinct_on, skew_join
 from registerkit.operators.temporal import has_begun
 from registerkit.plans.register import Register
+from registerkit.session import scratch_table
 from registerkit.sources.store import Store, Transaction
 from registerkit.streaming.sink import write_to_store
 
@@ -27,18 +28,28 @@ def stream_current(
 
     When a late row closes that version, another must take its place. So all versions that could
     count are kept too, and each batch decides again for the things that it touches. The order in
-    which rows arrive does not matter.
+    which rows arrive does not matter. A batch hides the rows that it ends and appends their
+    successors, each with the version of the store since which it is current.
     """
     current, candidates = current_table(name), f"{current_table(name)}_candidates"
 
     def update(pending: Transaction, batch: DataFrame) -> None:
-        touched = batch.select(ID).distinct()
-        versions = skew_join(pending[candidates], touched, [ID], "left_semi").unionByName(batch)
+        touched = scratch_table(batch.select(ID).distinct(), reader=store.spark)
+        pending.write(append={candidates: batch})
+        versions = skew_join(pending[candidates], touched, [ID], "left_semi")
         existing = Register({name: versions}, as_of).existing(name)
-        others = pending[current].join(touched, ID, "left_anti")
-        merged = others.unionByName(distinct_on(existing, [ID], ["gid DESC"]))
-        pending.write(replace={current: merged.select(*batch.columns)}, append={candidates: batch})
-
-    for table in (current, candidates):
-        store.declare(table, rows.schema)
+        winners = distinct_on(existing, [ID], ["gid DESC"])
+        if current in pending:
+            winners = scratch_table(winners)
+            held = pending[current].join(touched, ID, "left_semi").select("gid", "since_version")
+            held = scratch_table(held)
+            pending.hide(current, held.join(winners, "gid", "left_anti"))
+            winners = winners.join(held, "gid", "left_anti")
+        pending.write(append={current: stamped(winners)})
+
+    def stamped(versions: DataFrame) -> DataFrame:
+        return versions.selectExpr("*", f"{store.version + 1}L AS since_version")
+
+    store.declare(candidates, rows.schema)
+    store.declare(current, stamped(rows).schema)
     return write_to_store(rows.where(has_begun(as_of)), store, current, update, every)

@@ -12,22 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from registerkit.functions.sql import per_table
-from registerkit.jobs.deduplicate import remove_in_turn
+from registerkit.functions.sql import per_table, quoted
 from registerkit.jobs.ledger import finish_deliveries
-from registerkit.jobs.load import Loaded, append_records
+from registerkit.jobs.load import Loaded, append_records, newly_loaded
 from registerkit.jobs.refresh import refresh
-from registerkit.model import BEGIN, REGISTER, STATISTICS
-from registerkit.operators.relational import upsert
+from registerkit.model import (
+    ARCHIVE,
+    BEGIN,
+    KEYED,
+    LEDGER,
+    LOAD_LOG,
+    QUARANTINE,
+    REGISTER,
+    STATISTICS,
+)
+from registerkit.operators.relational import union_all, upsert
+from registerkit.plans import ledger
 from registerkit.plans.register import stacked
-from registerkit.plans.statistics import growth, with_removals
-from registerkit.session import side_by_side
-from registerkit.sources.records import Records, parse_json_records, read_json_records
-from registerkit.sources.store import Store, Transaction
+from registerkit.plans.statistics import IS_KEYED
+from registerkit.session import scratch_table, side_by_side
+from registerkit.sources.records import parse_json_records, read_json_records
+from registerkit.sources.store import Store, Transaction, Version
 from registerkit.streaming.sink import write_to_store
+from registerkit.streaming.successors import archive_replaced
 
 DELIVERY_PROGRESS = "delivery_progress"
 _PER_TABLE = ["file_id", "table_name"]
+_RECORD = ["file_id", "record_id"]
 
 
 def stream_deltas(
@@ -35,17 +46,23 @@ def stream_deltas(
 ) -> StreamingQuery:
     """Load and de-duplicate raw records as they arrive, keeping ledger and statistics.
 
-    Records count in the order of their micro-batches, and within one by ``file_id`` and
-    ``record_id``. A batch may hold several deliveries or part of one; either way each table is
-    rewritten once. With ``refresh_at``, the derived tables are published with each batch.
+    Records count in the order of ``file_id`` and ``record_id``, whichever batch brings them. One
+    that has been loaded or quarantined before, by any job, is passed over. Only pending deliveries
+    become Updated. With ``refresh_at``, the derived tables are published with each batch.
     """
 
     def load(pending: Transaction, batch: DataFrame) -> None:
-        file_ids, now = batch.select("file_id").distinct(), datetime.now(timezone.utc)
+        if (first := batch.selectExpr("min(file_id)").first()[0]) is None:
+            return
+        unseen = batch.dropDuplicates(_RECORD).join(_seen(pending, first), _RECORD, "left_anti")
+        unseen = scratch_table(unseen, reader=store.spark)
+        if unseen.isEmpty():
+            return
+        due = ledger.pending(pending[LEDGER]).join(unseen.select("file_id").distinct(), "file_id")
         side_by_side(
             store.spark,
-            lambda: _absorb(pending, read_json_records(batch)),
-            lambda: finish_deliveries(pending, file_ids, "Updated", now),
+            lambda: _absorb(pending, store, unseen, first),
+            lambda: finish_deliveries(pending, due, "Updated", datetime.now(timezone.utc)),
         )
         if refresh_at:
             refresh(pending, refresh_at)
@@ -56,14 +73,21 @@ def stream_deltas(
 def stream_versions(
     rows: DataFrame, store: Store, name: str, every: str | None = None
 ) -> StreamingQuery:
-    """Add rows that already have gids to one register table, archiving the copies they replace."""
+    """Add rows that already have gids to one register table, archiving the copies they replace.
+
+    Rows may arrive in any order, and a gid that is kept or archived already is passed over.
+    """
 
     def add(pending: Transaction, batch: DataFrame) -> None:
-        lowest = batch.selectExpr("min(gid)").first()[0]
-        if lowest is not None:
-            marks = {name: lowest - 1} if name in pending else {}
-            pending.write(append={name: batch})
-            remove_in_turn(pending, marks, [name])
+        if name in pending:
+            lowest = batch.selectExpr("coalesce(min(gid), 0)").first()[0]
+            archived = pending[ARCHIVE].where(f"table_name = {quoted(name)}")
+            known = pending[name].select("gid").union(archived.select("gid"))
+            batch = batch.join(known.where(f"gid >= {lowest}"), "gid", "left_anti")
+        pending.write(append={name: batch})
+        table = pending.tables[name]
+        appended = store.spark.read.schema(table.schema).parquet(table.folders[-1])
+        archive_replaced(pending, store, {name: appended}, [name])
 
     return write_to_store(rows, store, f"versions-{name}", add, every)
 
@@ -90,27 +114,51 @@ def stream_progress(raw: DataFrame, store: Store, every: str | None = None) -> S
     return write_to_store(counts, store, DELIVERY_PROGRESS, merge, every, stateful_mode="update")
 
 
-def _absorb(pending: Transaction, records: Records) -> None:
+def _seen(version: Version, first: int) -> DataFrame:
+    """The loaded and quarantined raw records of the deliveries from ``first`` on."""
+    logs = (version[name].select(*_RECORD, "source_part") for name in (LOAD_LOG, QUARANTINE))
+    return union_all(logs).where(f"file_id >= {first} AND source_part = ''").select(*_RECORD)
+
+
+def _absorb(pending: Transaction, before: Version, raw: DataFrame, first: int) -> None:
     """Append the records, then archive duplicates and take statistics per delivery."""
-    loaded = append_records(pending, records)
-    marks = {table.table_name: table.mark for table in loaded}
-    arrived = stacked(pending, REGISTER, "gid", "file_id").where(f"gid > {per_table(marks)}")
-    steps = with_removals(growth(arrived), remove_in_turn(pending, marks))
-    pending.write(replace={STATISTICS: _continued(pending[STATISTICS], steps, loaded)})
+    loaded = append_records(pending, read_json_records(raw))
+    arrived = newly_loaded(pending, loaded)
+    added = stacked(arrived, REGISTER, "file_id", "1L AS new_rows", "gid AS max_gid")
+    changes = union_all([added, archive_replaced(pending, before, arrived, KEYED, by_origin=True)])
+    deliveries = _seen(pending, first).select("file_id").distinct()
+    restated = _restated(pending, deliveries, changes, loaded)
+    pending.write(replace={STATISTICS: upsert(pending[STATISTICS], restated, _PER_TABLE)})
+
 
+def _restated(
+    version: Version, deliveries: DataFrame, changes: DataFrame, loaded: list[Loaded]
+) -> DataFrame:
+    """The statistics of the latest deliveries, as if each had come whole and in its turn.
 
-def _continued(stored: DataFrame, steps: DataFrame, loaded: list[Loaded]) -> DataFrame:
-    """The stored statistics plus a batch's, the first of which may carry on a stored delivery."""
-    rows_before = per_table(
-        {table.table_name: table.row_count - table.new_rows for table in loaded}
+    A table's size after each of them is counted back from its size now.
+    """
+    grid = deliveries.selectExpr("file_id", f"explode(array({quoted(*REGISTER)})) AS table_name")
+    stored = version[STATISTICS].join(deliveries, "file_id", "left_semi")
+    totals = (
+        union_all([grid, stored, changes.join(deliveries, "file_id", "left_semi")])
+        .groupBy(*_PER_TABLE)
+        .agg(
+            F.expr("coalesce(sum(new_rows), 0) AS new_rows"),
+            F.expr("coalesce(sum(dup_count), 0) AS dups"),
+            F.expr("max(max_gid) AS own_gid"),
+        )
     )
+    rows_now = per_table({name: version.tables[name].size.row_count for name in REGISTER})
     marks = per_table({table.table_name: table.mark for table in loaded})
-    begun = stored.selectExpr(*_PER_TABLE, "new_rows AS had_rows", "dup_count AS had_dups")
-    totals = steps.join(begun, _PER_TABLE, "left").selectExpr(
-        *_PER_TABLE,
-        "new_rows + coalesce(had_rows, 0) AS new_rows",
-        f"row_count + {rows_before} + coalesce(had_dups, 0) AS row_count",
-        f"greatest(max_gid, {marks}) AS max_gid",
-        "dup_count + coalesce(had_dups, 0) AS dup_count",
+    so_far = "OVER (PARTITION BY table_name ORDER BY file_id)"
+    since = "OVER (PARTITION BY table_name ORDER BY file_id DESC)"
+    return scratch_table(
+        totals.selectExpr(
+            *_PER_TABLE,
+            "new_rows",
+            f"{rows_now} + new_rows + sum(dups - new_rows) {since} AS row_count",
+            f"coalesce(max(own_gid) {so_far}, {marks}) AS max_gid",
+            f"IF({IS_KEYED}, dups, NULL) AS dup_count",
+        )
     )
-    return upsert(stored, totals, _PER_TABLE)

@@ -1,9 +1,12 @@
+from dataclasses import replace
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
 from registerkit import model
 from registerkit.jobs import deduplicate, deliveries, load, refresh, rollback
+from registerkit.jobs.declare import declare_tables, declared_tables, register_of
 from registerkit.jobs.deliveries import Options
 from registerkit.model import (
     ARCHIVE,
@@ -16,6 +19,7 @@ from registerkit.model import (
     TOWNS,
 )
 from registerkit.plans.checks import bookkeeping_violations
+from registerkit.plans.derived import DERIVATIONS
 from registerkit.sources.records import read_json_records
 from registerkit.sources.store import Store
 from tests.builders import (
@@ -104,17 +108,25 @@ def test_a_job_that_is_killed_at_every_publication_ends_like_one_that_is_not(
     assert bookkeeping_violations(store).isEmpty()
 
 
-def test_a_failure_after_loading_takes_the_delivery_out_again(spark, store, monkeypatch):
+@pytest.mark.parametrize("step", ["dups", "deduplicate_delivery", "refresh_all", "de_duplicated"])
+def test_a_failure_after_loading_takes_the_delivery_out_again(
+    step, spark, store, monkeypatch, tmp_path
+):
     def fail(*_):
         raise OSError("no space left")
 
-    monkeypatch.setattr(deliveries, "refresh_all", fail)
+    monkeypatch.setattr(deliveries, "snapshot_tables", lambda *given: step in given and fail())
+    if hasattr(deliveries, step):
+        monkeypatch.setattr(deliveries, step, fail)
     before = tuples(waiting_store(spark, store, 1002)[NUMBERS])
+    refresh.register_tables(store, manual=DERIVATIONS.keys() - {"geo_woonplaats"})
     source = deliveries.json_source(raw(spark, (1002, number(0, 1))))
-    assert isinstance(
-        deliveries.process_next_delivery(store, source, Options(AS_OF)).error, OSError
-    )
+    outcome = deliveries.process_next_delivery(store, source, Options(AS_OF, str(tmp_path)))
+    assert isinstance(outcome.error, OSError)
 
+    assert "geo_woonplaats" not in store
+    for name in (model.REGISTRY, model.REGISTRY_HISTORY):
+        assert tuples(store[name], "refresh_no") == [(0,)] * len(DERIVATIONS)
     assert tuples(store[NUMBERS]) == before
     assert store[ARCHIVE].isEmpty() and store[STATISTICS].where("file_id = 1002").isEmpty()
     history = store[LEDGER_HISTORY].where("file_id = 1002")
@@ -156,6 +168,38 @@ def test_the_delivery_after_a_failed_one_cleans_the_whole_table(spark, store):
     assert store.version == done
 
 
+def test_the_backlog_stops_at_a_failure_that_is_not_the_deliverys_fault(spark, store, monkeypatch):
+    monkeypatch.setattr(deliveries, "append_records", Mock(side_effect=OSError("no space left")))
+    waiting_store(spark, store, 1002, 1003)
+    records = read_json_records(raw(spark, (1002, number(0, 8)), (1003, number(0, 9))))
+    with pytest.raises(OSError, match="no space"):
+        deliveries.process_backlog(store, records)
+    statuses = tuples(store[LEDGER], "file_id", "file_status")
+    assert statuses[1:] == [(1002, "Error"), (1003, "Downloaded")]
+
+
+def test_a_declared_table_is_loaded_deduplicated_and_rolled_back_by_its_own_key(spark, store):
+    def building(gid, thing, year, begin):
+        return version(gid, thing, bouwjaar=year, **{model.BEGIN: datetime(begin, 1, 1)})
+
+    stored = table(spark, model.BUILDINGS, [building(1, 7, 1900, 2001), building(2, 7, 1950, 2001)])
+    fill(waiting_store(spark, store, 1002), {model.BUILDINGS: stored})
+    by_year = replace(model.BUILDING_TABLES[model.BUILDINGS], key=(model.ID, "bouwjaar"))
+    declare_tables(store, [by_year])
+    records = raw(spark, (1002, building(0, 7, 1900, 2002), model.BUILDINGS), (1002, number(0, 9)))
+    source = deliveries.json_source(records, register_of(store))
+    outcome = deliveries.process_next_delivery(store, source, Options(strict=True))
+    assert outcome == deliveries.Outcome(1002, removed_rows=1)
+    assert tuples(store[model.BUILDINGS], "gid", "bouwjaar") == [(2, 1950), (3, 1900)]
+    assert tuples(store[STATISTICS].where("table_name = 'pand'")) == [(1002, "pand", 1, 3, 3, 1)]
+    done = store.version
+    assert deduplicate.deduplicate_tables(store, 1002, declared_tables(store).values()) == 1
+    assert store.version == done
+
+    rollback.roll_back_delivery(store, 1002)
+    assert_same_rows(store[model.BUILDINGS], stored)
+
+
 def test_deduplicating_twice_changes_nothing_and_rolling_back_restores_every_value(spark, store):
     ends = {END: datetime(2030, 3, 31, 2, 30, 0, 1)}
     old = [
@@ -207,7 +251,8 @@ def test_insert_only_merge_loads_a_key_once_even_with_nulls(spark, store):
         0, 2, postcode="second"
     ), "cut"
     records = read_json_records(raw(spark, *[(1002, row) for row in rows]))
-    assert [load.append_new_versions(store, records) for _ in range(2)] == [1, 0]
+    runs = [load.append_new_versions(store, records) for _ in range(2)]
+    assert [sum(loaded.new_rows for loaded in run) for run in runs] == [1, 0]
     assert tuples(store[NUMBERS], "gid", "postcode") == [(7, "1000AA"), (8, "first")]
     assert store[QUARANTINE].count() == 1
 
@@ -226,7 +271,7 @@ def test_a_table_refreshed_by_name_reads_what_is_published(spark, store):
 
 
 def test_broken_bookkeeping_is_reported(spark, store):
-    ledger = [ledger_row(1001, "Updated"), ledger_row(1001, "Lost")]
+    ledger = [ledger_row(1001, "Updated"), ledger_row(1001, "Lost", modified=None)]
     statistics = [{"file_id": 7, "table_name": NUMBERS}]
     fill(
         store,
@@ -235,6 +280,7 @@ def test_broken_bookkeeping_is_reported(spark, store):
     assert tuples(bookkeeping_violations(store)) == [
         (LEDGER, "no_downloaded_name", 1),
         (LEDGER, "no_log_file_name", 1),
+        (LEDGER, "no_modify_dt", 1),
         (LEDGER, "status_value", 1),
         (LEDGER, "unique(file_id)", 2),
         (LEDGER, "unique(update_url)", 2),

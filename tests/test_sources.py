@@ -9,8 +9,8 @@ import pytest
 from registerkit import model
 from registerkit.model import BEGIN, NUMBERS, REGISTER
 from registerkit.sources import zips
-from registerkit.sources.exchange import read_archives
-from registerkit.sources.folders import read_dump, read_files, write_files
+from registerkit.sources.exchange import read_archive_table, read_archives
+from registerkit.sources.folders import UnreadFiles, read_dump, read_files, write_files
 from registerkit.sources.records import ORIGIN, parse_json_records, read_json_records
 from tests.builders import AWKWARD_TEXTS, box, number, record, table, tuples, version
 from tests.compare import assert_same_rows
@@ -42,6 +42,9 @@ JSON_FAULTS = [
         (NUMBERS, payload, "no_id")
         for payload in ("{}", '{"identificatie":null}', '{"Identificatie":1}')
     ],
+    (NUMBERS, '{"identificatie":1,"meta":{"a":1,"a":2}}', None),
+    (NUMBERS, '{"identificatie":"een","identificatie":1}', None),
+    (NUMBERS, '{"identificatie":1,"identificatie":null}', "no_id"),
     (NUMBERS, '{"huisnummer":"twee"}', "bad_value"),
     (NUMBERS, '{"identificatie":9223372036854775808}', "bad_value"),
     (
@@ -159,6 +162,23 @@ def test_a_dump_is_read_in_the_order_of_its_files_and_lines(spark, tmp_path, con
         read_dump(spark, str(tmp_path / NUMBERS), 1001)
 
 
+@pytest.mark.parametrize(
+    "unread",
+    ["verblijfsobject/a.csv", f"{NUMBERS}/b.dat", f"{NUMBERS}/sub/b.json", "pand/a.json", "a.json"],
+)
+def test_a_dump_with_a_file_that_nothing_reads_is_refused(unread, spark, tmp_path):
+    def write(path):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text('{"identificatie":1}')
+
+    for path in (f"{NUMBERS}/a.jsonl", f"{NUMBERS}/a.ndjson", f"{NUMBERS}/_SUCCESS", "readme.txt"):
+        write(path)
+    assert read_dump(spark, str(tmp_path), 1001).readable[NUMBERS].count() == 2
+    write(unread)
+    with pytest.raises(UnreadFiles):
+        read_dump(spark, str(tmp_path), 1001)
+
+
 @pytest.mark.parametrize("size", [1, 7, 1000])
 def test_elements_are_split_alike_whatever_the_size_of_reads(monkeypatch, size):
     monkeypatch.setattr(zips, "_CHARACTERS_PER_READ", size)
@@ -223,3 +243,30 @@ def test_exchange_archives_are_read_through_nested_zips(spark, tmp_path):
     assert tuples(records.readable[model.BRIDGE], "nevenadres", BEGIN) == [(2, begin), (3, begin)]
     reasons = ["unknown_table", "bad_value", "no_id", "malformed"]
     assert tuples(records.rejected, "record_id", "reason") == list(enumerate(reasons, 1))
+
+
+def zipped(**members):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for extension, member in members.items():
+            archive.writestr(f"member.{extension}", member)
+    return content.getvalue()
+
+
+def test_archives_in_a_table_give_nested_links_of_sound_records_and_nothing_if_damaged(spark):
+    def dwelling(*buildings):
+        link = "<p:gerelateerdPand><identificatie>{}</identificatie></p:gerelateerdPand>"
+        links = "".join(map(link.format, buildings))
+        return f"<p:Verblijfsobject><identificatie>05</identificatie>{links}</p:Verblijfsobject>"
+
+    objects = dwelling(7, 8) + dwelling(9, "negen") + "<Brug/>"
+    document = f'<Levering xmlns:p="urn:p"><producten>{objects}</producten></Levering>'
+    whole = zipped(zip=zipped(xml=document), txt=document)
+    contents = [whole, whole[:-30], zipped(zip=whole, xml=document[:-3])]
+    rows = [dict(archive_id=key, file_id=1, content=data) for key, data in enumerate(contents)]
+    records = read_archive_table(table(spark, model.DELIVERY_ARCHIVES, rows), model.KNOWN_TABLES)
+    assert tuples(records.readable[model.DWELLINGS], model.ID) == [(5,)]
+    links = records.readable[model.BUILDING_LINKS]
+    assert tuples(links, model.ID, "gerelateerdpand") == [(5, 7), (5, 8)]
+    reasons = records.rejected.groupBy("reason").count()
+    assert tuples(reasons) == [("bad_value", 3), ("damaged", 2), ("unknown_table", 1)]

@@ -1,13 +1,19 @@
 """Streams that arrive in pieces and are stopped on the way end like one batch of everything."""
 
+import random
+from itertools import pairwise
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from registerkit import model
+from registerkit.jobs.ledger import apply_change_log
+from registerkit.jobs.load import load_records
 from registerkit.jobs.refresh import refresh_table
 from registerkit.model import ARCHIVE, END, LEDGER, LEDGER_HISTORY, NUMBERS, SCHEMAS, STATISTICS
 from registerkit.queries import ledger_sql
+from registerkit.sources.records import read_json_records
 from registerkit.sources.store import Store
 from registerkit.streaming import deliveries
 from registerkit.streaming.current import current_table, stream_current
@@ -81,6 +87,65 @@ def test_deliveries_split_over_batches(spark, store, feed):
     assert tuples(store["adres"], "refresh_no", "postcode") == [(13, "2000BB")]
 
 
+def random_copies(seed):
+    """``(place, file_id, thing)`` in three random, overlapping pieces, and their successors."""
+    chance = random.Random(seed)
+    copies = [(place, 1002 + place // 14, chance.randrange(9)) for place in range(1, 41)]
+    successors = {
+        earlier[0]: later
+        for thing in range(9)
+        for earlier, later in pairwise(copy for copy in copies if copy[2] == thing)
+    }
+    shuffled = chance.sample(copies, len(copies))
+    return [shuffled[:14], shuffled[12:28], shuffled[24:]], successors
+
+
+def test_deliveries_in_any_split_end_like_one_load_of_them_all(spark, store, feed):
+    pieces, successors = random_copies(1)
+    raw = [[record(place, file_id, number(0, key)) for place, file_id, key in p] for p in pieces]
+    feed(model.DELTA_RECORDS, raw, deliveries.stream_deltas)
+
+    record_of = dict(tuples(store[model.LOAD_LOG], "gid", "record_id"))
+    assert sorted(record_of.values()) == list(range(1, 41))
+    kept = sorted(record_of[gid] for (gid,) in tuples(store[NUMBERS], "gid"))
+    assert kept == [place for place in range(1, 41) if place not in successors]
+    archived = tuples(store[ARCHIVE], "gid", "replaced_by", "file_id")
+    assert sorted((record_of[gid], record_of[by], under) for gid, by, under in archived) == sorted(
+        (place, *later[:2]) for place, later in successors.items()
+    )
+    size, expected = 0, []
+    for file_id, new_rows in ((1002, 13), (1003, 14), (1004, 13)):
+        removed = sum(later[1] == file_id for later in successors.values())
+        expected.append((file_id, new_rows, size + new_rows, removed))
+        size += new_rows - removed
+    statistics = store[STATISTICS].where(f"table_name = '{NUMBERS}'")
+    assert tuples(statistics, "file_id", "new_rows", "row_count", "dup_count") == expected
+
+
+def test_loaded_records_are_passed_over_and_closed_deliveries_keep_their_status(spark, store, feed):
+    statuses = [(1002, "Registered"), (1003, "Error"), (1004, "Archived")]
+    fill(store, {LEDGER: table(spark, LEDGER, [ledger_row(*entry) for entry in statuses])})
+    link = record(1, 1002, number(0, 1, nevenadres=2), model.BRIDGE)
+    load_records(store, read_json_records(table(spark, model.DELTA_RECORDS, [link])))
+    faulty = [record(2, 1003, "cut"), record(3, 1004, "cut")]
+    repeated_key = record(4, 1002, '{"identificatie":1,"identificatie":5,"meta":{"a":1,"a":2}}')
+    feed(model.DELTA_RECORDS, [[link, *faulty, repeated_key]] * 2, deliveries.stream_deltas)
+    assert (store[model.BRIDGE].count(), store[model.QUARANTINE].count()) == (1, 2)
+    assert tuples(store[NUMBERS], "identificatie") == [(5,)]
+    assert tuples(store[LEDGER], "file_id", "file_status") == [(1002, "Updated"), *statuses[1:]]
+
+
+def test_rows_in_any_split_get_their_successors_and_no_table_is_rewritten(store, feed):
+    pieces, successors = random_copies(2)
+    rows = [[number(gid, thing, file_id) for gid, file_id, thing in piece] for piece in pieces]
+    feed(NUMBERS, rows, lambda rows, into: deliveries.stream_versions(rows, into, NUMBERS))
+    archived = tuples(store[ARCHIVE], "gid", "replaced_by", "file_id", "identificatie")
+    assert archived == sorted((gid, *later) for gid, later in successors.items())
+    assert tuples(store[NUMBERS], "gid") == [(n,) for n in range(1, 41) if n not in successors]
+    for name in (NUMBERS, ARCHIVE):
+        assert set(store.previous().tables[name].folders) < set(store.tables[name].folders)
+
+
 def test_progress_counts_each_record_once(store, feed):
     feed(model.DELTA_RECORDS, RECORDS[::-1], deliveries.stream_progress)
     assert tuples(store[deliveries.DELIVERY_PROGRESS]) == [
@@ -122,6 +187,7 @@ def test_ledger_statements_are_applied_once(spark, store, feed, tmp_path):
     folder = write_folder(tmp_path / "tables", tables)
     fill(store, {LEDGER: tables[LEDGER]})
     feed(model.LEDGER_CHANGES, [statements[:130], statements[130:]], stream_changes)
+    apply_change_log(store, tables[model.LEDGER_CHANGES])
     assert_same_rows(store[LEDGER], run_sql(ledger_sql.APPLY_LEDGER_CHANGES, folder))
     assert_same_rows(store[LEDGER_HISTORY], run_sql(ledger_sql.LEDGER_AUDIT_TRAIL, folder))
 
