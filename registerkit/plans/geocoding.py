@@ -5,14 +5,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions.sql import all_present, quoted
-from registerkit.functions.text import postcode_key
+from registerkit.functions.text import postcode_key, postcode_prefix
 from registerkit.model import Tables
 from registerkit.operators.nearest import nearest_site
-from registerkit.operators.relational import skew_join, union_all
+from registerkit.operators.relational import distinct_on, skew_join, union_all, union_tagged
 from registerkit.operators.spatial import (
     BOX,
     bbox_join,
@@ -22,7 +24,7 @@ from registerkit.operators.spatial import (
 )
 from registerkit.plans.addresses import ADDRESS_COLUMNS, join_areas
 from registerkit.plans.boundaries import area_boxes, town_outlines
-from registerkit.plans.gazetteers import STREET
+from registerkit.plans.gazetteers import STREET, TOWN
 from registerkit.plans.register import Register
 from registerkit.session import checkpoint
 
@@ -90,6 +92,40 @@ def geocode_by_postcode(requests: DataFrame, derived: Tables) -> DataFrame:
     )
 
 
+def geocode_by_postcode_area(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The place in each request's four-character postcode area, and how many places share it.
+
+    ``gazetteer`` is ``geo_postcode4``, per town or per prefix. A place with the requested town
+    wins, then one with the requested municipality, then the first by name. The best place is
+    chosen once for each way to ask, so a request meets at most four however many share its area.
+    """
+    area = postcode_prefix(postcode_key("postcode"))
+    wanted = requests_of_kind(requests, "address", "postcode", "woonplaats", "gemeente")
+    wanted = wanted.withColumn("postcode", F.when(F.length(area) == 4, area))
+    asked_by = "array(woonplaats, gemeente), array(woonplaats), array(gemeente), array()"
+    ways = f"posexplode(array({asked_by})) AS (_rank, _names)"
+    key, named = ["postcode", "_rank", "_names"], "size(array_compact(_names)) = size(_names)"
+    places = checkpoint(gazetteer.select(*TOWN, "postcode", "geopunt"))
+    by_name = [f"{name} NULLS LAST" for name in TOWN]
+    answers = distinct_on(places.selectExpr("*", ways).where(named), key, by_name)
+    found = skew_join(wanted.selectExpr("request_id", "postcode", ways), answers, key)
+    best = distinct_on(found, ["request_id"], ["_rank"]).drop("postcode")
+    counted = skew_join(
+        wanted.select("request_id", "postcode"),
+        places.groupBy("postcode").count(),
+        ["postcode"],
+        "left",
+    )
+    return counted.join(best, "request_id", "left").selectExpr(
+        "request_id",
+        "postcode AS postcode4",
+        "coalesce(count, 0) AS match_count",
+        *TOWN,
+        "geopunt.x",
+        "geopunt.y",
+    )
+
+
 def count_postcode_matches(wanted: DataFrame, derived: Tables) -> DataFrame:
     """Add ``match_count``, ``x`` and ``y`` to rows with a ``postcode`` and a ``huisnummer``."""
     on = ("postcode", "huisnummer")
@@ -181,6 +217,22 @@ def addresses_in_box(requests: DataFrame, derived: Tables) -> DataFrame:
     return inside.select("request_id", *address).distinct()
 
 
+def layers_in_box(boxes: DataFrame, layers: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of published tables whose ``geopunt`` lies in each box, with their layer's name.
+
+    Returns the columns of ``boxes`` other than the bounds, ``layer``, the columns of all layers
+    (null where a layer lacks one), ``x`` and ``y``. All layers are searched in one join.
+    """
+    points = union_tagged(
+        {
+            name: table.select("*", "geopunt.x", "geopunt.y").drop("geopunt", "refresh_no")
+            for name, table in layers.items()
+        },
+        "layer",
+    )
+    return points_in_boxes(points, boxes).select(*boxes.drop(*BOX).columns, *points.columns)
+
+
 def outlines_in_box(requests: DataFrame, register: Register) -> DataFrame:
     """The municipalities and provinces whose bounding box meets each requested box."""
     met = bbox_join(requests_of_kind(requests, "box", *BOX), area_boxes(register))

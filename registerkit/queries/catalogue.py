@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from registerkit.queries import (
+    buildings,
     checks,
     derived,
     duplicates,
@@ -22,14 +23,16 @@ from registerkit.queries import (
 from registerkit.session import build_session
 
 Query = Callable[[SparkSession, str], DataFrame]
+_MODULES = (
+    loading, duplicates, derived, buildings, ledger, checks, lookups, history, learned, streams
+)
 
 
 def all_queries() -> dict[str, Query]:
     """Every query by its name."""
-    modules = loading, duplicates, derived, ledger, checks, lookups, history, learned, streams
     return {
         name: member
-        for module in modules
+        for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
         if not name.startswith("_")

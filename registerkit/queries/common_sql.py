@@ -65,10 +65,11 @@ clean_{table} AS (
     for table in KEYED
 )
 
-SHAPES = f"""
-outlines AS (
-    SELECT 'ligstandplaats' AS table_name, gid, geovlak FROM ligstandplaats
-    UNION ALL SELECT 'woonplaats', gid, geovlak FROM woonplaats),
+
+def shapes(*tables: str) -> str:
+    """The rings, sides and centres of the outlines in some tables."""
+    return f"""
+outlines AS ({each(tables, "SELECT '{table}' AS table_name, gid, geovlak FROM {table}")}),
 rings AS (
     SELECT table_name, gid, polygon_no, generate_subscripts(polygon, 1) AS ring_no,
            unnest(polygon) AS ring
@@ -93,6 +94,9 @@ centres AS (
     FROM signed_sides GROUP BY table_name, gid HAVING area > 1e-7)"""
 
 
+SHAPES = shapes("ligstandplaats", "woonplaats")
+
+
 def register(at: str = AS_OF, prefix: str = "clean_") -> str:
     """The existing rows at a time, and the addresses made of them; needs CLEANED and SHAPES."""
     return f"""

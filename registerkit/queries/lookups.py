@@ -6,11 +6,31 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registerkit.jobs.refresh import refresh
 from registerkit.model import REQUESTS
+from registerkit.operators.spatial import BOX
 from registerkit.plans import geocoding, search
-from registerkit.queries.common import AS_OF, derived_at, register_at
+from registerkit.plans.gazetteers import STREET, geo_postcode4
+from registerkit.queries.common import (
+    AS_OF,
+    REGISTER_AND_AREAS,
+    derived_at,
+    register_at,
+    working_store,
+)
 from registerkit.sources.tables import TableFolder
 
+# The layers of the map, and the published tables behind them.
+_MAP_LAYERS = {
+    "geo_addresses": "geo_adres",
+    "geo_postcode6": "geo_postcode6",
+    "geo_postcode4": "geo_postcode4",
+    "geo_streets": "geo_straatnaam",
+    "geo_towns": "geo_woonplaats",
+    "geo_municipalities": "geo_gemeente",
+    "geo_provinces": "geo_provincie",
+}
+
 
 def geocode_by_postcode(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The addresses with each requested postcode and house number."""
@@ -19,6 +39,13 @@ def geocode_by_postcode(spark: SparkSession, data_dir: str, as_of: datetime = AS
     )
 
 
+def geocode_by_postcode4(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The place in each requested postcode area, chosen by the requested town and municipality."""
+    postcodes = derived_at(spark, data_dir, as_of)["geo_postcode6"]
+    areas = geo_postcode4(postcodes, per_prefix=True)
+    return geocoding.geocode_by_postcode_area(_requests(spark, data_dir), areas)
+
+
 def lookup_addresses_by_id(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -65,6 +92,18 @@ def addresses_in_box(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     )
 
 
+def map_layers_in_box(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The named points of the geocoding table and of every gazetteer in each map window."""
+    store = working_store(spark, data_dir, REGISTER_AND_AREAS)
+    with store.transaction() as pending:
+        refresh(pending, as_of, ["gemeente", *_MAP_LAYERS.values()])
+    boxes = geocoding.requests_of_kind(_requests(spark, data_dir), "box", *BOX)
+    layers = {layer: store[name] for layer, name in _MAP_LAYERS.items()}
+    house = "huisnummer", "huisletter", "toevoeging", "postcode"
+    found = geocoding.layers_in_box(boxes, layers)
+    return found.select("request_id", "layer", "gid", *STREET, *house, "x", "y")
+
+
 def outlines_in_box(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The municipalities and provinces whose bounding box meets each requested map window."""
     return geocoding.outlines_in_box(

@@ -1,5 +1,6 @@
 """What the lookups return, in DuckDB's SQL: by brute force where the plans use an index."""
 
+from registerkit.queries import derived_sql
 from registerkit.queries.common_sql import (
     AREAS,
     GAZETTEERS,
@@ -121,6 +122,37 @@ SELECT DISTINCT request_id, adresseerbaarobject, nummeraanduiding
 FROM requests JOIN address_rows a ON a.x BETWEEN min_x AND max_x AND a.y BETWEEN min_y AND max_y""",
 )
 
+_LAYERS = " UNION ALL BY NAME ".join(
+    f"SELECT 'geo_{name}' AS layer, * FROM ({getattr(derived_sql, f'GEO_{name.upper()}')})"
+    for name in "addresses postcode6 postcode4 streets towns municipalities provinces".split()
+)
+
+MAP_LAYERS_IN_BOX = statement(
+    requests("box"),
+    select=f"""
+SELECT request_id, layer, gid, provincie, p.gemeente, p.woonplaats, p.straatnaam, p.huisnummer,
+       huisletter, toevoeging, p.postcode, p.x, p.y
+FROM requests JOIN ({_LAYERS}) p
+  ON p.x BETWEEN min_x AND max_x AND p.y BETWEEN min_y AND max_y""",
+)
+
+GEOCODE_BY_POSTCODE4 = statement(
+    requests("address"),
+    """
+asked AS (
+    SELECT *, upper(replace(postcode, ' ', ''))[:4] AS area,
+           if(length(area) = 4, area, NULL) AS postcode4
+    FROM requests)""",
+    select=f"""
+SELECT request_id, postcode4, count(g.gid) OVER (PARTITION BY request_id) AS match_count,
+       g.provincie, g.gemeente, g.woonplaats, g.x, g.y
+FROM asked r LEFT JOIN ({derived_sql.GEO_POSTCODE4_PER_PREFIX}) g ON g.postcode = postcode4
+QUALIFY row_number() OVER (
+    PARTITION BY request_id
+    ORDER BY (g.woonplaats = r.woonplaats) IS NOT TRUE, (g.gemeente = r.gemeente) IS NOT TRUE,
+             g.provincie, g.gemeente, g.woonplaats) = 1""",
+)
+
 OUTLINES_IN_BOX = statement(
     REGISTER,
     AREAS,

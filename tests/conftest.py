@@ -25,6 +25,13 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+def sample_folder(name):
+    """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -48,13 +55,13 @@ def any_tables(request, tmp_path_factory):
     kind, _, seed = request.param.partition("-")
     if kind in ("random", "empty"):
         return write_tables(tmp_path_factory.mktemp(kind), random_tables(int(seed)) if seed else {})
-    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+    return sample_folder(request.param)
 
 
 @pytest.fixture(scope="session")
 def data_dir():
     """Tables that are large and regular enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

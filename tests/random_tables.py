@@ -37,7 +37,7 @@ TOWN_SIZE = 512
 
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
     """Write all input tables, empty where there are no rows for them."""
-    for name in (*model.REGISTER, *model.AREA_TABLES, model.LEDGER, *model.FEED_SCHEMAS):
+    for name in (*model.KNOWN_TABLES, *model.AREA_TABLES, model.LEDGER, *model.FEED_SCHEMAS):
         table = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(model.SCHEMAS[name]))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
@@ -66,6 +66,7 @@ def random_tables(seed: int) -> dict[str, list[dict]]:
     tables[model.DELTA_RECORDS] = [dice.record(record_id) for record_id in range(150)]
     requests = [dice.request(request_id) for request_id in range(300)]
     tables[model.REQUESTS] = requests + requests[:40]
+    tables |= {name: dice.register_table(name, 200) for name in model.BUILDING_TABLES}
     for rows in tables.values():
         dice.shuffle(rows)
     return tables
@@ -87,7 +88,7 @@ class _Dice(random.Random):
         ]
 
     def version(self, name):
-        spec = model.REGISTER[name]
+        spec = model.KNOWN_TABLES[name]
         ids = {model.NUMBERS: NUMBER_IDS, model.STREETS: STREET_IDS, model.TOWNS: TOWN_IDS}
         thing = self.choice(ids.get(name, OBJECT_IDS))
         status = self.maybe(
@@ -116,6 +117,8 @@ class _Dice(random.Random):
             "hoofdadres": self.maybe([*NUMBER_IDS, 1]),
             "nevenadres": self.maybe([*NUMBER_IDS, 2]),
             "status": status,
+            "bouwjaar": 1900 + int(x) % 7,
+            "gerelateerdpand": OBJECT_IDS[int(y) % 23],
             "soort": self.choice(["LIG", "STA"]),
             "openbareruimtenaam": self.maybe(NAMES),
             "woonplaatsnaam": self.maybe(NAMES),

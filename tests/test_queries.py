@@ -1,11 +1,14 @@
 """Every query against its statement in SQL, or against what else is known of its result."""
 
 import json
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.feature import StopWordsRemover
 
@@ -14,6 +17,9 @@ from registerkit.queries import catalogue, derived_sql, duplicates_sql, learned
 from registerkit.queries.common_sql import LABELS, requests, statement, tokens
 from registerkit.queries.common_sql import REGISTER as REGISTER_VIEWS
 from tests.compare import assert_same_rows, run_sql
+from tests.conftest import sample_folder
+from tests.plain_archives import tables_of_rows
+from tests.plain_outlines import pieces_and_holes
 from tests.plain_stemmer import stem
 
 QUERIES = catalogue.all_queries()
@@ -84,6 +90,22 @@ def test_archive_holds_the_displaced_rows_with_all_their_other_columns(result, a
 def test_dissolved_outlines_have_the_measures_of_their_land(name, result, any_tables):
     sql = getattr(derived_sql, name.replace("outlines", "measures").upper())
     assert_same_rows(result.drop(["polygon_count", "hole_count"]), run_sql(sql, any_tables))
+    keys = result.column_names[1:3]
+    counts = pieces_and_holes(keys, any_tables)
+    for row in result.to_pylist():
+        expected = counts.get(tuple(row[key] for key in keys), (0, 0))
+        assert (row["polygon_count"], row["hole_count"]) == expected
+
+
+@checking("load_delivery_archives")
+def test_zipped_deliveries_load_the_rows_that_a_plain_reader_finds(result, any_tables):
+    loaded = [row for row in result.to_pylist() if row["outcome"] == "loaded"]
+    expected = Counter(
+        (archive["file_id"], name)
+        for archive in run_sql("FROM delivery_archive", any_tables).to_pylist()
+        for name in tables_of_rows(archive["content"])
+    )
+    assert {(row["file_id"], row["table_name"]): row["row_count"] for row in loaded} == expected
 
 
 @checking("refresh_selected_tables")
@@ -176,7 +198,8 @@ def test_held_out_postcodes_are_inferred_from_their_own_street(spark, data_dir):
     assert sum(right) >= 0.9 * len(right) > 0
 
 
-def test_held_out_requests_are_matched_to_their_confirmed_address(spark, data_dir):
+def test_held_out_requests_are_matched_to_their_confirmed_address(spark):
+    data_dir = sample_folder("sf0.1")
     askable = """SELECT DISTINCT request_id, confirmed_number FROM address_request
                  WHERE confirmed_number % 5 = 0
                    AND confirmed_number IN (SELECT nummeraanduiding FROM address_rows)"""
@@ -190,7 +213,37 @@ def test_held_out_requests_are_matched_to_their_confirmed_address(spark, data_di
     right = [
         rows[true["request_id"]].predicted_number == true["confirmed_number"] for true in held_out
     ]
-    assert sum(right) >= 0.85 * len(right) > 0
+    assert len(right) >= 100 and sum(right) >= 0.85 * len(right)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "column", "falsified"),
+    [
+        (
+            "infer_missing_postcodes",
+            "nummeraanduiding",
+            "postcode",
+            "if(identificatie % 10 = 0 AND postcode ~ '[0-9]{4}[A-Z]{2}', '9999ZZ', postcode)",
+        ),
+        (
+            "match_addresses_learned",
+            "address_request",
+            "confirmed_number",
+            "if(confirmed_number % 5 = 0, 5, confirmed_number)",
+        ),
+    ],
+    ids=["postcodes", "matches"],
+)
+def test_held_out_answers_have_no_influence(
+    name, table, column, falsified, result, spark, any_tables, tmp_path
+):
+    for path in Path(any_tables).iterdir():
+        if path.stem != table:
+            (tmp_path / path.name).symlink_to(path)
+    changed = run_sql(f"SELECT * REPLACE ({falsified} AS {column}) FROM {table}", any_tables)
+    pq.write_table(changed, tmp_path / f"{table}.parquet")
+    again = QUERIES[name](spark, str(tmp_path)).drop(column)
+    assert_same_rows(again, result.select(again.columns))
 
 
 def test_queries_can_be_listed_and_run_by_name(spark, data_dir, tmp_path, monkeypatch, capsys):

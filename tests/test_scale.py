@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from registerkit import session
 from registerkit.functions.sql import per_table
-from registerkit.model import NUMBERS
+from registerkit.model import DWELLINGS, NUMBERS, STREETS
 from registerkit.operators import dedup, ordered
 from registerkit.operators.numbering import dense_ids
 from registerkit.operators.relational import BROADCAST_ROWS, broadcast_if_small, skew_join
 from registerkit.operators.spatial import points_in_boxes
-from registerkit.plans.addresses import addresses
+from registerkit.plans import geocoding
+from registerkit.plans.addresses import addresses, geo_addresses
 from registerkit.plans.register import TAGGED_KEY, Register, version_keys
-from registerkit.queries import checks, derived, duplicates, history, lookups
+from registerkit.queries import checks, derived, duplicates, history, loading, lookups
+from registerkit.sources.files import Files
 from registerkit.sources.tables import TableFolder
-from tests.builders import AS_OF
+from tests.builders import AS_OF, village
 
 ROWS = 300_000
 
@@ -84,6 +86,29 @@ def test_tiny_boxes_in_a_crowded_cell_do_not_meet_all_its_points(spark):
     assert points_in_boxes(points, boxes).count() == ROWS
 
 
+def test_the_points_of_one_coarse_cell_are_spread(spark, large):
+    points = spark.range(ROWS, numPartitions=16).selectExpr("id % 600 / 1 AS x", "id / 600 AS y")
+    bounds = "-1D AS min_x", "-1D AS min_y", "1e7 + id AS max_x", "1e7 AS max_y"
+    boxes = spark.range(3).selectExpr(*bounds)
+    assert largest_share(points_in_boxes(points, boxes)) < 0.1
+
+
+def test_the_addresses_of_a_hot_street_are_spread(spark, large):
+    def copies(name, **values):
+        ids = spark.range(60_000, numPartitions=16).selectExpr("id + 1 AS n")
+        rows = ids.join(F.broadcast(tables[name].limit(1)))
+        values = {"gid": "n", "identificatie": "n", **values}
+        return rows.withColumns({column: F.expr(sql) for column, sql in values.items()}).drop("n")
+
+    tables = village(spark)
+    tables |= {
+        NUMBERS: copies(NUMBERS, gerelateerdeopenbareruimte="IF(n % 3 = 0, 1, n)"),
+        DWELLINGS: copies(DWELLINGS, hoofdadres="n"),
+        STREETS: copies(STREETS),
+    }
+    assert largest_share(geo_addresses(Register(tables, AS_OF))) < 0.1
+
+
 def test_cleaning_drops_copies_before_its_only_shuffle(hot):
     plan = plan_of(dedup.cleaned(hot, ["k"]))
     assert plan.count("Exchange") == 1
@@ -102,6 +127,13 @@ def test_the_mark_reaches_the_scan(spark, data_dir, large):
     assert "huisnummer" not in plan
 
 
+@pytest.mark.parametrize("query", [loading.load_delta_records, loading.append_new_versions])
+def test_loaded_rows_are_read_back_from_above_the_mark(query, spark, data_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    scans = re.findall(rf"FileScan.*/{NUMBERS}\.parquet.*", plan_of(query(spark, data_dir)))
+    assert scans and all("GreaterThan(gid," in scan for scan in scans)
+
+
 def test_addresses_read_each_large_table_once_and_only_what_they_need(spark, data_dir, large):
     plan = plan_of(addresses(Register(TableFolder(spark, data_dir), AS_OF)))
     assert plan.count("/nummeraanduiding.parquet") == plan.count("/verblijfsobject.parquet") == 1
@@ -126,8 +158,9 @@ def test_addresses_read_each_large_table_once_and_only_what_they_need(spark, dat
     ids=lambda query: query.__name__,
 )
 def test_plans_need_no_broadcast_no_product_no_single_task_and_no_python(
-    query, spark, data_dir, large
+    query, spark, data_dir, large, monkeypatch
 ):
+    monkeypatch.setattr(geocoding, "checkpoint", lambda matches: matches)
     assert not re.findall(
         "Broadcast|CartesianProduct|SinglePartition|Python", plan_of(query(spark, data_dir))
     )
@@ -137,6 +170,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert session.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_deletes_its_own_scratch_tables_and_no_others(spark):
+    earlier = session.scratch_table(spark.range(3))
+    with session.scratch_scope(spark):
+        (file,) = session.scratch_table(spark.range(3, numPartitions=1)).inputFiles()
+    assert earlier.count() == 3 and not Files(spark, file).exists("")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(
         **{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
