@@ -9,9 +9,8 @@ within the pieces of the split pattern that it touches. The time is linear howev
 
 from __future__ import annotations
 
-import base64
-from array import array
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 from os.path import commonprefix
 
 import numpy as np
@@ -22,11 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.llm import arrays, tasks
+from registerkit.llm.vocabulary import Vocabulary
 
 # The split pattern of the GPT-2 vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MOST_REMEMBERED = 600_000
-_LONGEST_REMEMBERED = 48
+# Each distinct piece in this much text is encoded once.
+_ENCODED_AT_ONCE = 2 << 20
+# Fewer pieces than this are finished sooner one by one than side by side.
+_FEW_PIECES = 8
 
 _IDS = pa.list_(pa.int32())
 _ENCODED = pa.schema({"token_ids": _IDS})
@@ -35,13 +37,6 @@ _WITH_TABLE = pa.schema({"token_ids": _IDS, "last_tokens": _IDS})
 _EDITED = pa.schema([pa.field("text", pa.string()), *_WITH_TABLE])
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """The tokens of a ``.tiktoken`` file, whose lines hold a token in Base64 and its rank."""
-    with open(path, "rb") as lines:
-        fields = filter(None, map(bytes.split, lines))
-        return {base64.b64decode(token): int(rank) for token, rank in fields}
-
-
 class Tokenizer:
     """Encodes and decodes columns with one vocabulary, without special tokens.
 
@@ -51,36 +46,27 @@ class Tokenizer:
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = PATTERN):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self._ranks, self._pattern = dict(ranks), pattern
+        self._coder = PrefixCoder(ranks, pattern)
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``token_ids`` of each ``text``."""
-        text = tasks.valid_text()
-        return self._apply(docs, lambda coder, texts: [coder.encode(texts)], _ENCODED, text)
+        return _apply(docs, lambda texts: [self._coder.encode(texts)], _ENCODED, tasks.valid_text())
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes of ``token_ids``; null if they are null or one is unknown."""
-        token_ids = F.col("token_ids")
-        return self._apply(encoded, lambda coder, ids: [coder.decode(ids)], _DECODED, token_ids)
+        return _apply(encoded, lambda ids: [self._coder.decode(ids)], _DECODED, F.col("token_ids"))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """:meth:`encode` and :meth:`decode` in one pass."""
 
-        def both(coder: PrefixCoder, texts: pa.Array) -> list:
-            return [ids := coder.encode(texts), coder.decode(ids)]
+        def both(texts: pa.Array) -> list:
+            return [ids := self._coder.encode(texts), self._coder.decode(ids)]
 
-        return self._apply(docs, both, pa.schema([*_ENCODED, *_DECODED]), tasks.valid_text())
+        return _apply(docs, both, pa.schema([*_ENCODED, *_DECODED]), tasks.valid_text())
 
     def encode_for_edits(self, docs: DataFrame) -> DataFrame:
         """Like :meth:`encode`, and add ``last_tokens``, the table with an entry per byte."""
-
-        def tabulate(coder: PrefixCoder, texts: pa.Array) -> list:
-            tables = [coder.table(text) for text in texts.to_pylist()]
-            return [list(map(coder.walk_back, tables)), tables]
-
-        return self._apply(docs, tabulate, _WITH_TABLE, tasks.valid_text())
+        return _apply(docs, self._coder.encode_with_tables, _WITH_TABLE, tasks.valid_text())
 
     def edit(self, encoded: DataFrame, new_text: Column) -> DataFrame:
         """Replace ``text``, and update ``token_ids`` and ``last_tokens`` only where it changed.
@@ -89,143 +75,125 @@ class Tokenizer:
         null or of the wrong length is encoded afresh.
         """
 
-        def update(coder: PrefixCoder, *columns: pa.Array) -> list:
-            tables = list(map(coder.table, *(column.to_pylist() for column in columns)))
-            return [columns[0], list(map(coder.walk_back, tables)), tables]
+        def update(*columns: pa.Array) -> list:
+            rows = (column.to_pylist() for column in columns)
+            tables = pa.array(list(map(self._coder.table, *rows)), _IDS)
+            return [columns[0], self._coder.walk_back(tables), tables]
 
         new_text = F.make_valid_utf8(F.coalesce(new_text, F.lit("")))
-        stored = tasks.valid_text(), F.col("last_tokens")
-        return self._apply(encoded, update, _EDITED, new_text, *stored)
+        return _apply(encoded, update, _EDITED, new_text, tasks.valid_text(), F.col("last_tokens"))
 
     def append(self, encoded: DataFrame, addition: Column) -> DataFrame:
         """:meth:`edit` that adds to the end of each text; null adds nothing."""
         return self.edit(encoded, F.concat_ws("", "text", addition))
 
-    def _apply(
-        self, df: DataFrame, work: Callable, schema: pa.Schema, *inputs: Column
-    ) -> DataFrame:
-        shared = df.sparkSession.sparkContext.broadcast({"ranks": self._ranks})
-        pattern = self._pattern
-
-        def with_coder(*columns: pa.Array) -> Sequence:
-            # A worker keeps a broadcast value between tasks, and with it what the coder remembers.
-            if "coder" not in shared.value:
-                shared.value["coder"] = PrefixCoder(shared.value["ranks"], pattern)
-            return work(shared.value["coder"], *columns)
-
-        return tasks.with_results(df, with_coder, schema, *inputs)
-
 
 class PrefixCoder:
-    """The dynamic programme for one vocabulary; it remembers the pieces and pairs it has seen."""
+    """The dynamic programme, run over many pieces side by side."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = PATTERN):
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
-        self._tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self._tokens[rank] = token
-        self._token_array = pa.array(self._tokens, pa.binary())
-        # Every ending of a token, with its rank if it is a token itself.
-        self._endings = {token[cut:]: -1 for token in ranks for cut in range(1, len(token))}
-        self._endings.update(ranks)
-        self._pieces: dict[str, bytes] = {}
-        self._pairs: dict[int, bool] = {}
+        self._vocabulary, self._pattern = Vocabulary(ranks), regex.compile(pattern)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        known, new = self._pieces.get, self._encode_piece
-        packed = [
-            b"".join([known(piece) or new(piece) for piece in self._split(text)])
-            for text in texts.to_pylist()
-        ]
-        ids, counts = arrays.unpack(pa.array(packed, pa.binary()), np.int32)
-        return pa.ListArray.from_arrays(arrays.offsets_of(counts), ids)
+        tables, *arrangement = self._piece_tables(texts)
+        return _per_text(self.walk_back(tables), *arrangement)
+
+    def encode_with_tables(self, texts: pa.Array) -> list[pa.Array]:
+        """The ids of each text, and its last token at each byte."""
+        tables, *arrangement = self._piece_tables(texts)
+        return [_per_text(lists, *arrangement) for lists in (self.walk_back(tables), tables)]
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        unknown = (flat < 0) | (flat >= len(self._tokens))
-        tokens = self._token_array.take(pa.array(flat, mask=unknown))
+        flat, tokens = ids.flatten().fill_null(-1).to_numpy(), self._vocabulary.tokens
+        parts = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
         offsets = arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=ids.is_null()), b"")
 
     def table(self, text: str, old_text: str = "", old_table: list[int] | None = None) -> list[int]:
         """The last token at each byte of ``text``, taken over from an older text where possible."""
         if old_table is None or len(old_table) != len(old_text.encode()):
             old_text, old_table = "", []
-        old, new = ([piece.encode() for piece in self._split(each)] for each in (old_text, text))
+        old, new = (self._split(each).to_pylist() for each in (old_text, text))
         head = len(commonprefix([old, new]))
         tail = len(commonprefix([old[head:][::-1], new[head:][::-1]]))
         start, end = (sum(map(len, old[:count])) for count in (head, len(old) - tail))
-        table, replaced = old_table[:start], b"".join(old[head : head + 1])
-        for piece in new[head : len(new) - tail]:
-            # A piece's own last entry may be the whole piece, which no longer prefix builds on.
-            same = max(len(commonprefix([replaced, piece])) - 1, 0)
-            table += self.extend(piece, old_table[start : start + same])
-            replaced = b""
-        return table + old_table[end:]
-
-    def extend(self, piece: bytes, last: list[int]) -> list[int]:
-        """Complete ``last``, the last tokens of a piece's first prefixes, for all its prefixes."""
-        endings, fits = self._endings, self._fits
-        for end in range(len(last) + 1, len(piece) + 1):
-            options = []
-            for start in range(end - 1, -1, -1):
-                if (token := endings.get(piece[start:end])) is None:
+        changed = new[head : len(new) - tail]
+        # A piece's own last entry may be an unmerged token, which no longer prefix builds on.
+        same = commonprefix([b"".join(old[head : head + 1]), b"".join(changed[:1])])[:-1]
+        known = old_table[start : start + len(same)]
+        middle = self.last_tokens(pa.array(changed, pa.binary()), known)
+        return old_table[:start] + middle.values.to_pylist() + old_table[end:]
+
+    def last_tokens(self, pieces: pa.Array, known: Sequence[int] = ()) -> pa.Array:
+        """For each piece, the last token of every prefix; the first entries may be ``known``.
+
+        It is the longest token ending there that fits the last token of the bytes before it.
+        """
+        vocabulary, (data, sizes) = self._vocabulary, arrays.unpack(pieces)
+        offsets, place = arrays.offsets_of(sizes), arrays.ranges(0, sizes)
+        last = vocabulary.longest_ending(data, place)
+        last[: len(known)] = known
+        at, ends = np.maximum(offsets[:-1], len(known)), offsets[1:]
+        while len(at) > _FEW_PIECES:
+            unsure = at
+            while len(unsure := unsure[vocabulary.lengths[last[unsure]] <= place[unsure]]):
+                tried = last[unsure]
+                unsure = unsure[~vocabulary.fit(last[unsure - vocabulary.lengths[tried]], tried)]
+                last[unsure] = vocabulary.shorter[last[unsure]]
+                # Exactly one token fits, so the last one that is left needs no test.
+                unsure = unsure[vocabulary.lengths[last[unsure]] > 1]
+            at, ends = at[at + 1 < ends] + 1, ends[at + 1 < ends]
+        self._finish(last, place, arrays.ranges(at, ends - at))
+
+        whole = pc.index_in(pieces, vocabulary.tokens.take(vocabulary.unmerged)).fill_null(-1)
+        whole = whole.to_numpy()
+        last[offsets[1:][whole >= 0] - 1] = vocabulary.unmerged[whole[whole >= 0]]
+        return pa.ListArray.from_arrays(offsets, last)
+
+    def walk_back(self, tables: pa.Array) -> pa.Array:
+        """The encoding that each table of last tokens stands for."""
+        last, offsets = tables.values.to_numpy(), tables.offsets.to_numpy()
+        used, starts, ends = np.zeros(len(last), bool), offsets[:-1], offsets[1:]
+        while (going := starts < ends).any():
+            starts, ends = starts[going], ends[going]
+            used[ends - 1] = True
+            ends = ends - self._vocabulary.lengths[last[ends - 1]]
+        return pa.ListArray.from_arrays(arrays.offsets_of(used)[offsets], last[used])
+
+    def _finish(self, last: np.ndarray, place: np.ndarray, positions: np.ndarray) -> None:
+        """The same recurrence, one position at a time."""
+        vocabulary = self._vocabulary
+
+        @cache
+        def fit(left: int, right: int) -> bool:
+            return vocabulary.fit(np.array([left]), np.array([right]))[0]
+
+        for at in positions.tolist():
+            while (length := vocabulary.lengths[last[at]]) <= place[at]:
+                if fit(last[at - length], last[at]):
                     break
-                if token >= 0:
-                    options.append((start, token))
-            start, token = options.pop()
-            # Exactly one option fits, so the shortest needs no test.
-            while options and not (fits(last[start - 1] if start else -1, token)):
-                start, token = options.pop()
-            last.append(token)
-        last[-1] = self._ranks.get(piece, last[-1])
-        return last
-
-    def walk_back(self, last: Sequence[int]) -> list[int]:
-        """The encoding that a table of last tokens stands for."""
-        ids, end = [], len(last)
-        while end:
-            ids.append(last[end - 1])
-            end -= len(self._tokens[ids[-1]])
-        return ids[::-1]
-
-    def _split(self, text: str) -> list[str]:
+                last[at] = vocabulary.shorter[last[at]]
+
+    def _piece_tables(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[int]]:
+        """The tables of the distinct pieces, which of them each piece is, and how many per text."""
+        split = [self._split(text) for text in texts.to_pylist()]
+        pieces, which = arrays.distinct(pa.concat_arrays(split))
+        return self.last_tokens(pieces), which, list(map(len, split))
+
+    def _split(self, text: str) -> pa.Array:
         if self._pattern.groups:
-            return [match[0] for match in self._pattern.finditer(text)]
-        return self._pattern.findall(text, concurrent=False)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = array("i", self.walk_back(self.extend(piece.encode(), []))).tobytes()
-        return _remember(self._pieces, piece, ids) if len(piece) <= _LONGEST_REMEMBERED else ids
-
-    def _fits(self, left: int, right: int) -> bool:
-        """Whether two tokens, or ``right`` alone after -1, are the encoding of their bytes."""
-        key = left * len(self._tokens) + right
-        if (answer := self._pairs.get(key)) is None:
-            pair = [self._tokens[token] for token in (left, right) if token >= 0]
-            answer = _remember(self._pairs, key, self._merged(b"".join(pair)) == pair)
-        return answer
-
-    def _merged(self, data: bytes) -> list[bytes]:
-        """The definition of BPE: keep joining the leftmost pair of lowest rank."""
-        rank, never = self._ranks.get, len(self._tokens)
-        parts = [data[at : at + 1] for at in range(len(data))]
-        joins = [rank(data[at : at + 2], never) for at in range(len(data) - 1)]
-        while joins and (lowest := min(joins)) < never:
-            at = joins.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del joins[at]
-            if at:
-                joins[at - 1] = rank(parts[at - 1] + parts[at], never)
-            if at < len(joins):
-                joins[at] = rank(parts[at] + parts[at + 1], never)
-        return parts
-
-
-def _remember(memory: dict, key, value):
-    if len(memory) >= _MOST_REMEMBERED:
-        memory.clear()
-    memory[key] = value
-    return value
+            return pa.array([match[0] for match in self._pattern.finditer(text)], pa.binary())
+        return pa.array(self._pattern.findall(text, concurrent=False), pa.binary())
+
+
+def _per_text(lists: pa.Array, which: np.ndarray, counts: Sequence[int]) -> pa.Array:
+    """The lists of each text's pieces, joined."""
+    per_piece = lists.take(which)
+    offsets = per_piece.offsets.to_numpy()[arrays.offsets_of(counts)]
+    return pa.ListArray.from_arrays(offsets, per_piece.values)
+
+
+def _apply(df: DataFrame, function: Callable, schema: pa.Schema, *inputs: Column) -> DataFrame:
+    return tasks.with_results(df, function, schema, *inputs, size=_ENCODED_AT_ONCE)

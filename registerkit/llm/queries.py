@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registerkit.llm.bpe import Tokenizer, read_ranks
+from registerkit.llm.bpe import Tokenizer
 from registerkit.llm.decontamination import find_leaks
 from registerkit.llm.jaccard import JaccardJoin
 from registerkit.llm.licences import scan_licences, train_licence_model
 from registerkit.llm.repeated_bytes import remove_repeated_bytes
 from registerkit.llm.repeated_words import remove_repeated_words
 from registerkit.llm.toxicity import ClassifierChain, score_toxicity, train_chain
+from registerkit.llm.vocabulary import read_ranks
 from registerkit.session import spread
 
 VOCABULARY = "byte_bpe_50k.tiktoken"

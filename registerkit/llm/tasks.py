@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from registerkit.llm.batches import Batches, sliced, slices
+from registerkit.llm.batches import SLICE_BYTES, Batches, sliced, slices
 from registerkit.session import scratch_table
 
 _SUMMED_AT_ONCE = 1 << 15
@@ -61,12 +61,17 @@ def map_slices(
 
 
 def with_results(
-    df: DataFrame, function: Callable[..., Sequence], schema: pa.Schema, *inputs: Column
+    df: DataFrame,
+    function: Callable[..., Sequence],
+    schema: pa.Schema,
+    *inputs: Column,
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """``df`` with the columns that ``function`` makes of slices of ``inputs``, row for row."""
 
     def apply(*columns):
-        results = (function(*(column[part] for column in columns)) for part in slices(columns[0]))
+        parts = slices(columns[0], size)
+        results = (function(*(column[part] for column in columns)) for part in parts)
         batches = [pa.record_batch(list(result), schema=schema) for result in results]
         return pa.concat_batches(batches).to_struct_array()
 

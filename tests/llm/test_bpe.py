@@ -9,7 +9,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from registerkit.llm.bpe import PATTERN, PrefixCoder, Tokenizer, read_ranks
+from registerkit.llm.bpe import PATTERN, PrefixCoder, Tokenizer
+from registerkit.llm.vocabulary import read_ranks
 from tests.builders import frame, tuples
 from tests.llm.corpus import DOCS, documents, odd_corpus
 
@@ -38,11 +39,18 @@ def test_ids_equal_those_of_tiktoken(name):
     assert PrefixCoder(ranks).encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
 
 
+def test_a_token_that_no_merge_leads_to_stands_only_for_a_whole_piece():
+    coder = PrefixCoder({bytes([byte]): byte for byte in range(256)} | {b"abc": 256})
+    assert coder.encode(pa.array(["abc", "abcd"])).to_pylist() == [[256], list(b"abcd")]
+    assert coder.table("abcd", "abc", coder.table("abc")) == list(b"abcd")
+
+
 def test_the_table_encodes_every_prefix_of_a_piece():
     ranks, expected = vocabulary()
     coder, word = PrefixCoder(ranks), " antidisestablishmentarianism"
-    table = coder.table(word)
-    assert all(coder.walk_back(table[:end]) == expected(word[:end]) for end in range(len(word)))
+    table, ends = coder.table(word), range(len(word))
+    prefixes = coder.walk_back(pa.array([table[:end] for end in ends]))
+    assert prefixes.to_pylist() == [expected(word[:end]) for end in ends]
 
 
 def test_edits_give_the_table_of_the_new_text_and_compute_only_what_is_near(monkeypatch):
@@ -52,16 +60,17 @@ def test_edits_give_the_table_of_the_new_text_and_compute_only_what_is_near(monk
         start = chance.randint(0, len(text))
         new = text[:start] + random_text(chance, 4) + text[start + chance.randint(0, 3) :]
         text, table = new, coder.table(new, text, table)
-        assert table == coder.table(text) and coder.walk_back(table) == expected(text)
+        ids, tables = coder.encode_with_tables(pa.array([text]))
+        assert (ids.to_pylist(), tables.to_pylist()) == ([expected(text)], [table])
 
     text = "many words stay as they are " * 500
-    table, extend, computed = coder.table(text), coder.extend, []
+    table, last_tokens, computed = coder.table(text), coder.last_tokens, []
 
-    def counted(piece, last):
-        computed.append(len(piece) - len(last))
-        return extend(piece, last)
+    def counted(pieces, known):
+        computed.append(sum(map(len, pieces.to_pylist())) - len(known))
+        return last_tokens(pieces, known)
 
-    monkeypatch.setattr(coder, "extend", counted)
+    monkeypatch.setattr(coder, "last_tokens", counted)
     coder.table(f"{text[:7002]}x{text[7002:]}", text, table)
     assert sum(computed) < 10
 
