@@ -100,10 +100,10 @@ def test_the_addresses_of_a_hot_street_are_spread(spark, large):
         values = {"gid": "n", "identificatie": "n", **values}
         return rows.withColumns({column: F.expr(sql) for column, sql in values.items()}).drop("n")
 
-    tables = village(spark)
+    tables, own_point = village(spark), "named_struct('x', sqrt(n), 'y', cbrt(n), 'z', 0D)"
     tables |= {
         NUMBERS: copies(NUMBERS, gerelateerdeopenbareruimte="IF(n % 3 = 0, 1, n)"),
-        DWELLINGS: copies(DWELLINGS, hoofdadres="n"),
+        DWELLINGS: copies(DWELLINGS, hoofdadres="n", geopunt=own_point),
         STREETS: copies(STREETS),
     }
     assert largest_share(geo_addresses(Register(tables, AS_OF))) < 0.1
