@@ -3,8 +3,9 @@
 Order all shingles from rare to common. Two sets that reach the threshold ``t`` share one of the
 first ``n - ceil(t n) + 1`` shingles of each, and they share ``k`` shingles if both prefixes are
 made ``k - 1`` longer. As Wang, Li and Feng propose, each document chooses its own ``k``: a longer
-prefix costs more rows in the join, and saves verifying partners that share only a phrase. Pairs
-that share enough, early enough to still reach the threshold, are verified on their words.
+prefix costs more to compare, and saves verifying partners that share only a phrase. Two documents
+meet where a shingle comes early enough in both for them to still reach the threshold. If their
+prefixes then have as many shingles in common as both demand, they are verified on their words.
 
 Shingles that only one document has take up room in its prefix but are never shuffled, so most
 documents drop out before any join. Documents with equal sets go through it as one.
@@ -28,8 +29,8 @@ from registerkit.operators.relational import skew_join, union_all
 
 PERCENT = 75
 MOST_MATCHES = 12
-# Verifying a pair costs about as much as one row of the join for every so many shingles.
-_SHINGLES_PER_ROW = 8
+# Verifying a shingle on its words costs about as much as comparing so many hashes.
+_VERIFYING_COST = 8
 # The centre of a shingle is the holder with the smallest share of rarer shingles.
 _CENTRALITY = "struct(entry.rest / entry.n_shingles, ~entry.doc_id)"
 
@@ -83,8 +84,7 @@ class JaccardJoin:
         A family of near copies has a link for each of its pairs; :meth:`components` avoids them.
         """
         postings = _postings(self._classes)
-        candidates = self._candidates(postings, postings, "x.doc_id < y.doc_id")
-        return self._verified(candidates).distinct()
+        return self._verified(self._meeting(postings, postings, "x.doc_id < y.doc_id")).distinct()
 
     def components(self) -> DataFrame:
         """``(doc_id, n_shingles, component_id)``: the lowest id that each row can reach by links.
@@ -97,7 +97,7 @@ class JaccardJoin:
         centres = postings.groupBy("token").agg(
             F.expr(f"max_by(entry, {_CENTRALITY}) AS entry"), F.expr("count(*) AS holders")
         )
-        spokes = self._candidates(centres.where("holders > 1"), postings, "x.doc_id != y.doc_id")
+        spokes = self._meeting(centres.where("holders > 1"), postings, "x.doc_id != y.doc_id")
         stars = tasks.settle(self._verified(spokes))
         others = self._verified(self._pairs_across(stars))
         edges = union_all([stars, others, self.membership().toDF("a", "b")])
@@ -117,40 +117,34 @@ class JaccardJoin:
         tokens = postings.groupBy("token").agg(
             F.expr(f"max_by(entry.star, {_CENTRALITY}) AS main_star"),
             F.expr("min(entry.star) < max(entry.star) AS disputed"),
+            F.expr("min(entry.n_shingles) AS smallest"),
         )
         entry = F.col("entry").withField("main", F.expr("entry.star = main_star"))
         disputed = skew_join(postings, tokens.where("disputed"), ["token"])
+        disputed = disputed.where(self._suffices("entry.rest", "entry.n_shingles + smallest"))
         disputed = tasks.settle(disputed.select("token", entry.alias("entry")))
         # A shingle's main star is on one side of the join only, so it never meets itself.
         outsiders = disputed.where("NOT entry.main")
-        return self._candidates(outsiders, disputed, "y.main OR x.star < y.star")
+        return self._meeting(outsiders, disputed, "y.main OR x.star < y.star")
 
-    def _candidates(self, left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
-        """``(a, b)`` for postings that meet as often as the shorter extension demands."""
-        percent = self._percent
+    def _meeting(self, left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+        """``(a, b)`` for the postings whose shingle could be the first common one of a link."""
         left = left.selectExpr("token", "entry AS x")
         right = right.selectExpr("token", "entry AS y")
-        meetings = skew_join(left, right, ["token"]).where(condition).selectExpr(
-            "x.doc_id AS a",
-            "least(x.doc_id, y.doc_id) AS low",
-            "greatest(x.doc_id, y.doc_id) AS high",
-            "least(x.matches, y.matches) AS matches",
-            f"({percent} * (x.n_shingles + y.n_shingles) - 1) div {100 + percent} + 1 AS needed",
-            "least(x.rest, y.rest) AS rest",
-        )
-        # Two documents may meet in either direction, and all their meetings count together.
-        return (
-            meetings.where("matches - 1 + rest >= needed")
-            .groupBy("low", "high", "matches", "needed")
-            .agg(*map(F.expr, ["count(*) AS meetings", "max(rest) AS possible", "min(a) AS a"]))
-            .where("meetings >= matches AND possible >= needed")
-            .selectExpr("a", "IF(a = low, high, low) AS b")
-        )
+        early = self._suffices("least(x.rest, y.rest)", "x.n_shingles + y.n_shingles")
+        met = skew_join(left, right, ["token"]).where(condition).where(early)
+        return met.selectExpr("x.doc_id AS a", "y.doc_id AS b").distinct()
+
+    def _suffices(self, common: str, sizes: str) -> str:
+        """SQL for whether so many common shingles link two sets of that size together."""
+        return f"{100 + self._percent}L * {common} >= {self._percent} * ({sizes})"
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        for end in "ba":
-            texts = self._contenders.selectExpr(f"doc_id AS {end}", f"text AS text_{end}")
-            pairs = skew_join(pairs, texts, [end])
+        """The pairs that have enough prefix shingles in common, and then enough shingles."""
+        matched = _with_both(pairs, self._classes, "prefix", "matches").where(
+            "size(array_intersect(prefix_a, prefix_b)) >= least(matches_a, matches_b)"
+        )
+        pairs = _with_both(matched.select("a", "b"), self._contenders, "text")
         measure = partial(_overlaps, width=self._width)
         overlaps = tasks.map_slices(pairs, measure, _OVERLAPS, by="text_a")
         return overlaps.where(f"100 * n_common >= {self._percent} * n_union")
@@ -159,16 +153,16 @@ class JaccardJoin:
 def choose_matches(frequencies: np.ndarray, percent: int) -> tuple[int, int]:
     """The cheapest number of matches to demand, and the length of the prefix that it takes.
 
-    ``frequencies`` are the document frequencies of a set's shingles, in ascending order. A prefix
-    makes one row of the join per other holder of each shingle, and at most one in ``k`` of those
-    rows can become a candidate if ``k`` matches are demanded.
+    ``frequencies`` are the document frequencies of a set's shingles, in ascending order. Each
+    other holder of a shingle in the shortest prefix may have its prefix compared. If ``k`` matches
+    are demanded, at most one in ``k`` of the holdings in the longer prefix leads to a verification.
     """
     size = len(frequencies)
     least_overlap = -(-size * percent // 100)
     matches = np.arange(1, min(MOST_MATCHES, least_overlap) + 1)
     lengths = size - least_overlap + matches
-    rows = np.cumsum(frequencies[: lengths[-1]] - 1)[lengths - 1]
-    best = np.argmin(rows + rows / matches * size / _SHINGLES_PER_ROW)
+    holdings = np.cumsum(frequencies[: lengths[-1]] - 1.0)[lengths - 1]
+    best = np.argmin(holdings[0] * lengths + holdings / matches * size * _VERIFYING_COST)
     return int(matches[best]), int(lengths[best])
 
 
@@ -194,11 +188,18 @@ def _signatures(block: pa.RecordBatch, census: Census, percent: int, width: int)
 
 
 def _postings(signatures: DataFrame, *more: str) -> DataFrame:
-    """``(token, entry)`` per prefix shingle; ``rest`` counts the shingles from that one on."""
-    rest = F.expr("shared - place AS rest")
-    return signatures.selectExpr("*", "posexplode(prefix) AS (place, token)").select(
-        "token", F.struct("doc_id", "n_shingles", "matches", rest, *more).alias("entry")
-    )
+    """``(token, entry)`` for the shortest prefixes; ``rest`` counts the shingles from there on."""
+    shortest = "posexplode(slice(prefix, 1, size(prefix) - matches + 1)) AS (place, token)"
+    entry = F.struct("doc_id", "n_shingles", F.expr("shared - place AS rest"), *more)
+    return signatures.selectExpr("*", shortest).select("token", entry.alias("entry"))
+
+
+def _with_both(pairs: DataFrame, documents: DataFrame, *columns: str) -> DataFrame:
+    """Add columns of both documents of each pair, as ``<name>_a`` and ``<name>_b``."""
+    for end in "ba":
+        own = documents.selectExpr(f"doc_id AS {end}", *(f"{c} AS {c}_{end}" for c in columns))
+        pairs = skew_join(pairs, own, [end])
+    return pairs
 
 
 def _overlaps(pairs: pa.RecordBatch, width: int) -> list:
