@@ -124,12 +124,18 @@ class _Search:
 
     def matches(self, docs: pa.RecordBatch) -> list:
         """The columns of the candidates that pass the checks."""
-        passages, rows = Passages(docs["text"]), []
-        for (passage, item), cosine in self._candidates(passages).items():
+        passages, rows, complete = Passages(docs["text"]), [], set()
+        candidates = self._candidates(passages)
+        for passage, item in sorted(sorted(candidates), key=candidates.get, reverse=True):
             text, start = passages.text[passage], int(passages.first_word[passage])
+            if (text, item) in complete:
+                continue
             if checked := self._check(item, passages.words(text), start):
                 place = docs["doc_id"][text].as_py(), self._ids[item], start
-                rows.append(dict(zip(_MATCHES.names, (*place, cosine, *checked))))
+                values = *place, candidates[passage, item], *checked
+                rows.append(dict(zip(_MATCHES.names, values)))
+                if checked == (1, True):
+                    complete.add((text, item))
         return pa.RecordBatch.from_pylist(rows, _MATCHES).columns
 
     def _candidates(self, passages: Passages) -> dict[tuple[int, int], float]:

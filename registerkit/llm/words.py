@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from registerkit.llm import arrays
 
 SHINGLE_WORDS = 5
+_OTHER_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
 
 
 @dataclass
@@ -54,7 +55,10 @@ def split_words(texts: pa.Array) -> Words:
 def split_terms(texts: pa.Array) -> Words:
     """The runs of letters and digits, without regard to case."""
     folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-    data, lengths = _terminated(pc.replace_substring_regex(folded, r"[^\x00-\x7f\pL\pM\pN]", " "))
+    data, lengths = _terminated(folded)
+    # From U+00C0 to U+02BF all but × and ÷ are letters, so much Latin text needs no closer look.
+    if ((data == 0xC2) | (data > 0xCA) | (data | 0x20 == 0xB7)).any():
+        data, lengths = _terminated(pc.replace_substring_regex(folded, _OTHER_SEPARATOR, " "))
     return _words(data, lengths, (data > 127) | (data - ord("a") < 26) | (data - ord("0") < 10))
 
 
