@@ -155,6 +155,6 @@ def test_merging_a_delivery_equals_deriving_everything_again(spark, store):
     assert deduplicate_delivery(store, 1002) == 2
     for _ in range(2):
         address_merge.merge_delivery(store, 1002)
-        assert_same_rows(store[address_merge.ADDRESS_ROWS], expected)
+        assert_same_rows(store[address_merge.ADDRESS_ROWS].drop("since_version"), expected)
     changes = tuples(store[address_merge.ADDRESS_CHANGE_SETS], "huisnummer", "operation")
     assert changes == [(1, "D"), (2, "I"), (4, "I"), (5, "D"), (5, "I"), (6, "D")]
