@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from registerkit.llm import arrays, tasks
 from registerkit.llm.licence_texts import GRANTS, LOOKALIKES, NAMES, TEMPLATES
 from registerkit.llm.linear import SparseRows, fit_logistic, log_loss, softmax
+from registerkit.llm.sampling import hash_sample
 from registerkit.llm.words import split_terms
 
 PROSE, UNKNOWN = "prose", "unknown"
@@ -91,7 +92,7 @@ def train_licence_model(
     """
     lines = docs.select(F.split(tasks.valid_text(), LINE_BREAK).alias("lines"))
     offered = lines.selectExpr("lines[pmod(xxhash64(lines), size(lines))] AS line")
-    sample = offered.orderBy(F.xxhash64("line")).limit(most_paragraphs)
+    sample = hash_sample(offered, "line", most_paragraphs)
     return fit_licence_model(sorted({row.line for row in sample.collect()}), templates)
 
 

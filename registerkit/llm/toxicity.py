@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from registerkit.llm import arrays, tasks
 from registerkit.llm.linear import FEATURE_BITS, SparseRows, fit_logistic, softmax
+from registerkit.llm.sampling import hash_sample
 from registerkit.llm.words import shingle_sets, split_terms
 
 MOST_EXAMPLES = 12_000
@@ -93,7 +94,7 @@ def train_chain(
     known = F.array(*(F.coalesce(mark, F.lit(-1).cast("byte")) for mark in marks))
     by_id = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     labelled = by_id.agg(known.alias("labels"))
-    sample = labelled.orderBy(F.xxhash64("doc_id")).limit(most_examples)
+    sample = hash_sample(labelled, "doc_id", most_examples)
     texts = docs.select(F.col("doc_id").cast("long"), tasks.valid_text().alias("text"))
     examples = tasks.map_slices(texts.join(F.broadcast(sample), "doc_id"), _examples, _EXAMPLES)
     return _fit_chain(examples.dropDuplicates(["doc_id"]).toArrow(), categories, folds)
