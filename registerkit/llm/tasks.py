@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from registerkit.llm.batches import SLICE_BYTES, Batches, sliced, slices
+from registerkit.operators.relational import with_costly_column
 from registerkit.session import scratch_table
 
 _SUMMED_AT_ONCE = 1 << 15
@@ -67,7 +68,10 @@ def with_results(
     *inputs: Column,
     size: int = SLICE_BYTES,
 ) -> DataFrame:
-    """``df`` with the columns that ``function`` makes of slices of ``inputs``, row for row."""
+    """``df`` with the columns that ``function`` makes of slices of ``inputs``, row for row.
+
+    ``function`` sees each row once, also if the caller both filters on its results and keeps them.
+    """
 
     def apply(*columns):
         parts = slices(columns[0], size)
@@ -77,7 +81,7 @@ def with_results(
 
     _limit_batches(df)
     name = f"_{uuid.uuid4().hex}"
-    applied = df.withColumn(name, F.arrow_udf(apply, from_arrow_schema(schema))(*inputs))
+    applied = with_costly_column(df, name, F.arrow_udf(apply, from_arrow_schema(schema))(*inputs))
     return applied.drop(*schema.names).select("*", f"{name}.*").drop(name)
 
 
