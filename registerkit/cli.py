@@ -86,7 +86,10 @@ def _process(store: Store, args: Namespace) -> int:
     else:
         source = deliveries.download_source(store, args.downloads)
     options = deliveries.Options(
-        None if args.no_refresh else args.as_of, args.snapshots, args.strict
+        refresh_at=None if args.no_refresh else args.as_of,
+        snapshots=args.snapshots,
+        strict=args.strict,
+        snapshot_base=args.snapshot_base,
     )
     failed = False
     while outcome := deliveries.process_next_delivery(store, source, options):
@@ -139,7 +142,7 @@ def _set_manual(store: Store, args: Namespace) -> None:
 
 def _snapshot(store: Store, args: Namespace) -> None:
     """Export the whole store."""
-    print(snapshots.snapshot_tables(store, args.folder, args.delivery, args.stage).root)
+    print(snapshots.snapshot_tables(store, args.folder, args.delivery, args.stage, args.base).root)
 
 
 def _restore(store: Store, args: Namespace) -> None:
@@ -211,6 +214,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--strict", action="store_true", help="refuse a delivery with a bad record")
     sub.add_argument("--no-refresh", action="store_true", help="skip the refresh and its snapshot")
     sub.add_argument("--snapshots", help="folder for the snapshots; none are taken without it")
+    sub.add_argument("--snapshot-base", help="an earlier snapshot whose files are not copied again")
 
     sub = command("stream", _stream)
     sub.add_argument("records", help="folder in which Parquet files of raw JSON records arrive")
@@ -226,6 +230,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("folder")
     sub.add_argument("delivery", type=int)
     sub.add_argument("stage")
+    sub.add_argument("--base", help="an earlier snapshot whose files are not copied again")
     command("restore", _restore).add_argument("snapshot")
     command("report", _report).add_argument("--size", type=int, default=100)
     command("check", _check)

@@ -23,7 +23,12 @@ from registerkit.jobs.load import append_records
 from registerkit.jobs.refresh import refresh_all
 from registerkit.jobs.rollback import take_out
 from registerkit.jobs.setup import create_store
-from registerkit.jobs.snapshots import AFTER_CLEANING, BEFORE_CLEANING, snapshot_tables
+from registerkit.jobs.snapshots import (
+    AFTER_CLEANING,
+    BEFORE_CLEANING,
+    snapshot_root,
+    snapshot_tables,
+)
 from registerkit.model import (
     ARCHIVE,
     KEYED,
@@ -66,6 +71,7 @@ class Options:
 
     ``refresh_at`` is the time at which to derive the tables; without it, the refresh and the
     snapshot after it are skipped. ``snapshots`` is the folder for snapshots, if any are wanted.
+    A delivery's second snapshot builds on its first, and that on ``snapshot_base``, if given.
     ``strict`` refuses a delivery with an unreadable record instead of loading the others. One
     without any record is refused too, unless it ``may_be_empty``.
     """
@@ -74,6 +80,7 @@ class Options:
     snapshots: str | None = None
     strict: bool = False
     may_be_empty: bool = False
+    snapshot_base: str | None = None
     clock: Callable[[], datetime] = lambda: datetime.now(timezone.utc)
 
 
@@ -138,7 +145,8 @@ def process_delta(
 
     def snapshot_as_loaded() -> None:
         if options.snapshots:
-            snapshot_tables(_as_loaded(store), options.snapshots, file_id, BEFORE_CLEANING)
+            loaded, base = _as_loaded(store), options.snapshot_base
+            snapshot_tables(loaded, options.snapshots, file_id, BEFORE_CLEANING, base)
 
     try:
         if _UNDER_WAY not in store.state:
@@ -152,7 +160,8 @@ def process_delta(
         if options.refresh_at:
             refresh_all(store, options.refresh_at)
             if options.snapshots:
-                snapshot_tables(store, options.snapshots, file_id, AFTER_CLEANING)
+                first = snapshot_root(options.snapshots, file_id, BEFORE_CLEANING)
+                snapshot_tables(store, options.snapshots, file_id, AFTER_CLEANING, first)
     except Exception as error:
         log.error("delivery %s failed: %s", file_id, error)
         _give_up(store, file_id, options)

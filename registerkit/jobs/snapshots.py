@@ -1,22 +1,60 @@
-"""Backups. A snapshot is a whole copy of a store, and can be opened and read like one."""
+"""Backups. A snapshot has every table of a store, and can be opened and read like one.
+
+A store never changes a file, so a snapshot keeps the copy of each file in a folder named after it.
+A later snapshot that is given the earlier one as its *base* lists those folders instead of copying
+the files again. No snapshot needs the store, but one with a base needs that base.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from hashlib import sha256
+from posixpath import basename, dirname
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.jobs.setup import unused_store
 from registerkit.operators.relational import union_tagged, with_every
-from registerkit.sources.store import Store, Stored
+from registerkit.session import concurrently
+from registerkit.sources.store import PARTITIONED_BY, Store, Stored, Transaction, data_files
 
 BEFORE_CLEANING, AFTER_CLEANING = "dups", "de_duplicated"
 
+# Spark writes the same local file as ``file:/x`` in one place and ``file:///x`` in another.
+_SCHEME = "^[^/]*/+"
 
-def snapshot_tables(store: Store, folder: str, file_id: int, stage: str) -> Store:
-    """Export every table to ``<folder>/<file_id>-<stage>``, unless that snapshot is complete."""
-    snapshot = Store(store.spark, f"{folder}/{file_id}-{stage}")
-    if not snapshot.version:
-        _copy(store, snapshot)
+
+def snapshot_root(folder: str, file_id: int, stage: str) -> str:
+    """Where a delivery's snapshot of one stage lies in a folder of snapshots."""
+    return f"{folder}/{file_id}-{stage}"
+
+
+def snapshot_tables(
+    store: Store, folder: str, file_id: int, stage: str, base: str | None = None
+) -> Store:
+    """Export every table to ``<folder>/<file_id>-<stage>``, unless that snapshot is complete.
+
+    Files that the snapshot at ``base`` holds already are not copied again. If there is no complete
+    snapshot there, everything is.
+    """
+    snapshot = _Snapshot(store.spark, snapshot_root(folder, file_id, stage))
+    if snapshot.version:
+        return snapshot
+    earlier = Store(store.spark, base).tables if base else {}
+
+    def export(name: str) -> None:
+        if store.tables[name].hidden or name in PARTITIONED_BY:
+            pending.write(replace={name: store[name]})
+        else:
+            pending.tables[name] = _copy_files(
+                store, name, pending.new_folder(name), earlier.get(name)
+            )
+
+    with _copying(store, snapshot) as pending:
+        concurrently(store.spark, export, [name for name in store.tables if name in store])
     return snapshot
 
 
@@ -25,7 +63,9 @@ def restore_snapshot(snapshot: Store, root: str) -> Store:
     if not snapshot.version:
         raise FileNotFoundError(f"there is no complete snapshot at {snapshot.root}")
     store = unused_store(snapshot.spark, root)
-    _copy(snapshot, store)
+    tables = {name: snapshot[name] for name in snapshot.tables if name in snapshot}
+    with _copying(snapshot, store) as pending:
+        pending.write(replace=tables)
     return store
 
 
@@ -49,10 +89,35 @@ def describe_tables(store: Store, names: list[str]) -> DataFrame:
     )
 
 
-def _copy(source: Store, target: Store) -> None:
+class _Snapshot(Store):
+    def _relative(self, folder: str) -> str:
+        """A base beside the snapshot is listed by its name, so the two can be moved together."""
+        listed, parent = super()._relative(folder), dirname(self.root)
+        return ".." + listed[len(parent) :] if listed.startswith(f"{parent}/") else listed
+
+
+@contextmanager
+def _copying(source: Store, target: Store) -> Iterator[Transaction]:
+    """Publish the rows that the block copies, with the schemas, sizes and state of ``source``."""
     with target.transaction() as pending:
         pending.tables = {name: Stored(table.schema) for name, table in source.tables.items()}
         pending.state = dict(source.state)
-        pending.write(replace={name: source[name] for name in source.tables if name in source})
+        yield pending
         for name, table in source.tables.items():
             pending.note_size(name, table.size)
+
+
+def _copy_files(store: Store, name: str, folder: str, earlier: Stored | None) -> Stored:
+    """A copy of a table, for which only the files that ``earlier`` lacks are read."""
+    schema, rows = store.tables[name].schema, store.located(name)
+    files = {sha256(re.sub(_SCHEME, "", file).encode()).hexdigest() for file in rows.inputFiles()}
+    usable = earlier.folders if earlier and earlier.schema == schema else ()
+    copies = {basename(path).removeprefix("_file="): path for path in usable}
+    shared = {file: path for file, path in copies.items() if file in files}
+    if shared and len(shared) == len(files):
+        return Stored(schema, tuple(shared.values()))
+    named = rows.withColumn("_file", F.sha2(F.regexp_replace("_file", _SCHEME, ""), 256))
+    new = named.where(~F.col("_file").isin(list(shared)))
+    order = ["_file", *(["gid"] if "gid" in schema.names else [])]
+    new.sortWithinPartitions(*order).write.partitionBy("_file").parquet(folder)
+    return Stored(schema, (*shared.values(), *data_files(store.spark, folder)) or (folder,))

@@ -29,7 +29,7 @@ from registerkit.operators.relational import union_all
 from registerkit.session import concurrently, literal_rows
 from registerkit.sources.files import Files
 
-_PARTITIONED_BY = {QUARANTINE: ("file_id",)}
+PARTITIONED_BY = {QUARANTINE: ("file_id",)}
 
 
 class Size(NamedTuple):
@@ -100,7 +100,7 @@ class Version:
         if not table.folders:
             return literal_rows(self.spark, [], table.schema)
         reader = self.spark.read.schema(table.schema)
-        if name in _PARTITIONED_BY:
+        if name in PARTITIONED_BY:
             return union_all(map(reader.parquet, table.folders)).select(*table.schema.names)
         return reader.parquet(*table.folders)
 
@@ -126,8 +126,8 @@ class Transaction(Version):
             schema = earlier.schema if earlier else STORE_SCHEMAS.get(name)
             if schema:
                 df = df.to(schema)
-            folder = self._new_folder(name)
-            df.write.partitionBy(*_PARTITIONED_BY.get(name, ())).parquet(folder)
+            folder = self.new_folder(name)
+            df.write.partitionBy(*PARTITIONED_BY.get(name, ())).parquet(folder)
             table = earlier or Stored(schema or df.schema.toNullable())
             self.tables[name] = changed(table, folders=(*table.folders, folder), size=None)
 
@@ -144,7 +144,7 @@ class Transaction(Version):
         table = self.tables[name]
         replaced, kept = self._part_with(table, set(map(unquote, files)))
         rows = mark(self.spark.read.schema(table.schema).parquet(*replaced))
-        folder = self._new_folder(name)
+        folder = self.new_folder(name)
         rows.write.partitionBy("_out").parquet(folder)
         if Files(self.spark, folder).exists("_out=false"):
             kept.append(f"{folder}/_out=false")
@@ -153,7 +153,7 @@ class Transaction(Version):
 
     def hide(self, name: str, keys: DataFrame) -> None:
         """Leave out, from now on, the rows with these values. A table is hidden by one key."""
-        table, folder = self.tables[name], self._new_folder(name)
+        table, folder = self.tables[name], self.new_folder(name)
         if table.hidden and list(table.hidden_by) != keys.columns:
             raise ValueError(f"rows of {name} are hidden by {', '.join(table.hidden_by)}")
         keys.write.parquet(folder)
@@ -176,20 +176,21 @@ class Transaction(Version):
             if name in earlier.tables:
                 self.tables[name] = earlier.tables[name]
 
+    def new_folder(self, name: str) -> str:
+        """An unused path for rows of a table."""
+        return f"{self._root}/tables/{name}/{uuid.uuid4().hex}"
+
     def _part_with(self, table: Stored, files: set[str]) -> tuple[list[str], list[str]]:
         """The paths that must be rewritten to replace some files, and those that can stay."""
         parents = set(map(dirname, files))
         paths = []
         for folder in table.folders:
-            paths += _data_files(self.spark, folder) if folder in parents else [folder]
+            paths += data_files(self.spark, folder) if folder in parents else [folder]
         # A file in a subfolder takes column values from its path, so its whole folder has to go.
         nested = files.difference(paths)
         replaced = {p for p in paths if p in files or any(f.startswith(f"{p}/") for f in nested)}
         return sorted(replaced), [path for path in paths if path not in replaced]
 
-    def _new_folder(self, name: str) -> str:
-        return f"{self._root}/tables/{name}/{uuid.uuid4().hex}"
-
 
 class Store(Version):
     """The latest version of the store at ``root``, or the numbered ``version``."""
@@ -263,11 +264,11 @@ class Store(Version):
         partly_used |= set(map(dirname, partly_used))
 
         def unused_in(folder: str) -> Iterator[str]:
-            for path in _data_files(self.spark, folder):
+            for path in data_files(self.spark, folder):
                 if path not in in_use:
                     yield from unused_in(path) if path in partly_used else [path]
 
-        tables = _data_files(self.spark, f"{self.root}/tables")
+        tables = data_files(self.spark, f"{self.root}/tables")
         return [path for table in tables for path in unused_in(table)]
 
     def _latest(self) -> int:
@@ -293,10 +294,12 @@ class Store(Version):
         return "." + folder[len(self.root) :] if folder.startswith(f"{self.root}/") else folder
 
     def _absolute(self, folder: str) -> str:
+        if folder.startswith("../"):
+            return dirname(self.root) + folder[2:]
         return self.root + folder[1:] if folder.startswith("./") else folder
 
 
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
+def data_files(spark: SparkSession, folder: str) -> list[str]:
     """What Spark would read in a folder, which leaves out markers such as ``_SUCCESS``."""
     names = Files(spark, folder).names("")
     return [f"{folder}/{name}" for name in names if "=" in name or name[0] not in "._"]

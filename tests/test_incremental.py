@@ -1,16 +1,18 @@
 """What a job reads and writes follows the delivery, not the size of the register."""
 
+import shutil
 from itertools import pairwise
 
 import pytest
 
 from registerkit import model
-from registerkit.jobs import address_merge, deduplicate, load, rollback
+from registerkit.jobs import address_merge, deduplicate, load, rollback, snapshots
 from registerkit.jobs.address_merge import ADDRESS_ROWS
 from registerkit.jobs.compact import compact_tables
 from registerkit.model import ARCHIVE, NUMBERS
 from registerkit.operators import relational
 from registerkit.sources.records import read_json_records
+from registerkit.sources.store import Store
 from tests.builders import AS_OF, fill, number, record, table, tuples, version, village
 
 
@@ -85,3 +87,36 @@ def test_a_merge_writes_only_the_addresses_that_change(spark, store):
     assert compact_tables(store, max_folders=2) == [ADDRESS_ROWS]
     assert not store.tables[ADDRESS_ROWS].hidden
     assert tuples(store[ADDRESS_ROWS], "huisnummer", "postcode", "since_version") == expected
+
+
+def test_a_snapshot_copies_only_the_files_that_its_base_lacks(spark, tmp_path, scattered):
+    store, backups = Store(spark, str(tmp_path / "the store")), tmp_path / "all backups"
+    rows = [number(gid, gid) for gid in range(1, 100)] + [number(100, 30, 1002)]
+    fill(store, {NUMBERS: table(spark, NUMBERS, rows).repartitionByRange(4, "gid")})
+    first = snapshots.snapshot_tables(store, str(backups), 1002, "dups")
+    deduplicate.deduplicate_delivery(store, 1002)
+    second = snapshots.snapshot_tables(store, str(backups), 1002, "de_duplicated", first.root)
+    third = snapshots.snapshot_tables(store, str(backups), 1003, "dups", second.root)
+
+    copied = files_by_range(second).items() - files_by_range(first).items()
+    assert list(dict(copied)) == [(26, 50)]
+    assert third.tables == second.tables
+    assert first[NUMBERS].count() == 100
+
+    shutil.copytree(backups, tmp_path / "elsewhere")
+    moved = Store(spark, str(tmp_path / "elsewhere" / "1003-dups"))
+    assert all("/elsewhere/" in file for file in moved[NUMBERS].inputFiles())
+    restored = snapshots.restore_snapshot(moved, str(tmp_path / "restored"))
+    for name in (NUMBERS, ARCHIVE, model.STATISTICS):
+        assert tuples(restored[name]) == tuples(store[name])
+
+
+def test_a_snapshot_takes_no_hidden_or_replaced_rows_from_its_base(spark, store, tmp_path):
+    fill(store, village(spark))
+    first = snapshots.snapshot_tables(store, str(tmp_path), 1001, "dups", str(tmp_path / "none"))
+    with store.transaction() as pending:
+        pending.hide(NUMBERS, store[NUMBERS].select("gid"))
+        pending.write(replace={model.STREETS: store[model.STREETS].limit(0)})
+    second = snapshots.snapshot_tables(store, str(tmp_path), 1002, "dups", first.root)
+    for name in (NUMBERS, model.STREETS):
+        assert name in second and second[name].isEmpty() and not first[name].isEmpty()
