@@ -7,6 +7,7 @@ shard's index takes quadratic time. So the index is sharded by content:
    A window can repeat only if its anchor does.
 2. A census gives each repeated anchor a *home*, the stretch of text where it first occurs.
    Consecutive windows with one home go there as one passage, so all copies of a window meet.
+   A passage that an earlier document of the same block has whole is marked at once, and stays away.
 3. At each home, equal passages are folded into one. Those of the earliest document go into a
    run-length index, and all later ones are streamed through it. Windows whose matching statistic
    reaches ``width`` are marked. What stays unmatched goes into a second index, which finds the
@@ -23,6 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from registerkit.llm import arrays, tasks
@@ -49,6 +51,7 @@ _HOME_BYTES = 2048
 _STRETCH_BITS = 16
 _PASSAGE_WINDOWS = 256
 
+# A passage without bytes is already known to repeat.
 _PASSAGES = pa.schema(
     {**SPAN_COLUMNS, "bytes": pa.binary(), "shard": pa.int64(), "hot": pa.bool_()}
 )
@@ -150,13 +153,15 @@ def _passages(block: pa.RecordBatch, census: Census, width: int) -> list:
     whole, firsts, counts = arrays.chop(firsts[heads], windows, _PASSAGE_WINDOWS)
     heads = heads[whole]
     excerpts = _excerpts(block, "text", text[heads], firsts, counts + width - 1)
-    return [*excerpts, shard[heads].view(np.int64), shares[heads] > 1]
+    *span, content = excerpts
+    is_copy = _copies(pa.record_batch(excerpts, schema=_FINDINGS))
+    shard = np.where(is_copy, segment[heads], shard[heads])
+    return [*span, pc.if_else(is_copy, b"", content), shard.view(np.int64), shares[heads] > 1]
 
 
 def _match(passages: pa.RecordBatch, width: int) -> Batches:
     """The findings for some whole shards, each of which is in order of ``doc_id``."""
-    _, which, holders = _distinct_passages(passages)
-    is_copy = holders[which] < passages["doc_id"].to_numpy()
+    is_copy = _copies(passages) | (arrays.unpack(passages["bytes"])[1] == 0)
     yield _marks(passages.filter(is_copy))
     passages = passages.filter(~is_copy)
     is_later, is_contested = _standing(passages)
@@ -174,6 +179,12 @@ def _match(passages: pa.RecordBatch, width: int) -> Batches:
     yield _single_windows(unmatched.filter(unmatched["hot"]), width)
 
 
+def _copies(passages: pa.RecordBatch) -> np.ndarray:
+    """For each passage, whether one with a lower id is equal to it."""
+    _, which, holders = _distinct_passages(passages)
+    return holders[which] < passages["doc_id"].to_numpy()
+
+
 def _standing(passages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """For each passage, whether its shard has a lower id, and whether it has any other."""
     ids = passages["doc_id"].to_numpy()

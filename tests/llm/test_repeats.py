@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -107,3 +108,13 @@ def test_windows_are_counted_exactly(spark, any_load):
 )
 def test_an_empty_table_stays_empty(spark, remove):
     assert remove(frame(spark, [], DOCS)).collect() == []
+
+
+def test_a_block_sends_the_bytes_of_a_passage_only_for_its_earliest_holder():
+    text, ids = prose(random.Random(0), 100).encode(), list(range(300, 0, -1))
+    zeros = pa.array([0] * len(ids), pa.int32())
+    block = pa.record_batch({"doc_id": ids, "variant": zeros, "start": zeros, "text": [text] * 300})
+    one_home = Mock(counts=lambda keys: np.full(len(keys), 300), homes=np.zeros_like)
+    doc_id, *_, content, shard, _ = repeated_bytes._passages(block, one_home, width=50)
+    assert {own for own, sent in zip(doc_id.to_pylist(), content.to_pylist()) if sent} == {1}
+    assert len(set(shard)) == len(ids)
