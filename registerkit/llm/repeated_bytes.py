@@ -42,12 +42,14 @@ from registerkit.llm.spans import (
 from registerkit.operators.relational import skew_join
 
 MATCH_BYTES = 50
+_HOME_BYTES = 2048
+_SHARD_BYTES = 1 << 20
 # An anchor that occurs more often than this is hot, and is split into shares of about this size.
-SHARE_COPIES = 4096
+# Each copy may bring a whole home's text along, and a shard is indexed in one piece.
+SHARE_COPIES = _SHARD_BYTES // _HOME_BYTES
 SEGMENT_BYTES = 1 << 16
 _HASHED_AT_ONCE = 1 << 14
 _MATCHED_AT_ONCE = 3 << 19
-_HOME_BYTES = 2048
 _STRETCH_BITS = 16
 _PASSAGE_WINDOWS = 256
 
