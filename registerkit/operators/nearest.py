@@ -23,6 +23,9 @@ _BITS = 3
 _LEAF_SIZE = 64.0
 _SMALLEST_LEAF = 0.001
 _SITES_PER_LEAF = 256
+# All points meet in the few cells of the top levels, so those are broadcast. There are at most
+# 4 * 64**2 of them, however many sites there are.
+_BROADCAST_LEVELS = 2
 # Sites this much farther than the nearest may still tie with it once rounded to millimetres.
 _TIE_MARGIN = 0.002
 
@@ -55,8 +58,9 @@ def nearest_site(points: DataFrame, sites: DataFrame, tie_break: Sequence[str])
         first, last = (extent[f"{end}_{name}"] >> _BITS * levels for end in ("first", "last"))
         search = search.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS _{name}")
     search = search.selectExpr("*", "double('Infinity') AS _reach")
-    for level in reversed(range(levels)):
-        search = _descend(search, pyramid.where(f"_level = {level}"))
+    for depth, level in enumerate(reversed(range(levels))):
+        cells = pyramid.where(f"_level = {level}")
+        search = _descend(search, F.broadcast(cells) if depth < _BROADCAST_LEVELS else cells)
 
     distance = "sqrt((x - _x) * (x - _x) + (y - _y) * (y - _y))"
     measured = search.join(sites, _CELL).where("hypot(x - _x, y - _y) <= _reach")
