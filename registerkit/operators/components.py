@@ -22,8 +22,10 @@ from registerkit.operators.relational import skew_join
 from registerkit.session import checkpoint
 
 EDGES_PER_TASK = 1_000_000
-# A node with more edges than this is a hub, and its edges are dealt out in shares of this size.
-_HUB_EDGES = 10_000
+# A node with more than this part of a task's edges is a hub, and its edges are dealt out in shares
+# of that size. Smaller shares than the least would hardly contract.
+_HUB_PART = 0.01
+_LEAST_SHARE = 32
 
 # Executors get this module's task code with the task, so they need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,8 +45,9 @@ def connected_components(
     least_tasks = edges.sparkSession.sparkContext.defaultParallelism
     layers: list[DataFrame] = []
     while True:
-        tasks = max(math.ceil(edges.count() / edges_per_task), 1 if layers else least_tasks)
-        shares = _share_out(edges, within, tasks, seed=len(layers))
+        count = edges.count()
+        tasks = max(math.ceil(count / edges_per_task), 1 if layers else least_tasks)
+        shares = _share_out(edges, within, count, tasks, seed=len(layers))
         local = checkpoint(shares.mapInPandas(lambda rows: _contract(rows, within), schema))
         if tasks == 1:
             layers.append(local)
@@ -75,13 +78,16 @@ def label_groups(nodes: DataFrame, edges: DataFrame, within: Sequence[str] = ())
     )
 
 
-def _share_out(edges: DataFrame, within: Sequence[str], tasks: int, seed: int) -> DataFrame:
-    """Send each edge to the task of one of its ends; the edges of a hub go to several."""
+def _share_out(
+    edges: DataFrame, within: Sequence[str], count: int, tasks: int, seed: int
+) -> DataFrame:
+    """Send each of ``count`` edges to the task of one of its ends; a hub's go to several."""
     if tasks == 1:
         return edges.coalesce(1)
     owner = [*within, "_owner"]
     owned = edges.selectExpr("*", f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS _owner")
-    hubs = owned.groupBy(*owner).agg(F.expr(f"count(*) div {_HUB_EDGES} + 1 AS _ways"))
+    share = max(int(_HUB_PART * count / tasks), _LEAST_SHARE)
+    hubs = owned.groupBy(*owner).agg(F.expr(f"count(*) div {share} + 1 AS _ways"))
     salted = skew_join(owned, hubs.where("_ways > 1"), owner, "left")
     salt = F.expr("pmod(xxhash64(a, b), coalesce(_ways, 1))")
     return salted.repartition(tasks, *owner, salt).drop("_owner", "_ways")
