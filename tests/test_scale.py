@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from registerkit import session
 from registerkit.functions.sql import per_table
 from registerkit.model import DWELLINGS, NUMBERS, STREETS
-from registerkit.operators import dedup, ordered
+from registerkit.operators import components, dedup, ordered
+from registerkit.operators.intervals import overlap_join
+from registerkit.operators.nearest import nearest_site
 from registerkit.operators.numbering import dense_ids
 from registerkit.operators.relational import BROADCAST_ROWS, broadcast_if_small, skew_join
+from registerkit.operators.search import translate_tokens
 from registerkit.operators.spatial import points_in_boxes
-from registerkit.plans import geocoding
+from registerkit.plans import address_checks, geocoding
 from registerkit.plans.addresses import addresses, geo_addresses
+from registerkit.plans.inflation import address_inflation
 from registerkit.plans.register import TAGGED_KEY, Register, version_keys
 from registerkit.queries import checks, derived, duplicates, history, loading, lookups
 from registerkit.sources.files import Files
@@ -39,6 +43,13 @@ def largest_share(df):
     return max(sizes.to_pylist()) / sum(sizes.to_pylist())
 
 
+def split_keys(df):
+    """The keys of the joins that Spark split over more tasks while it computed ``df``."""
+    df.toArrow()
+    joins = re.findall(r"Join\(skew=true\) \[(.*?)\]", plan_of(df))
+    return set(re.findall(r"(\w+)#", " ".join(joins)))
+
+
 @pytest.fixture
 def large(configure):
     """Make Spark treat small tables as it would large ones."""
@@ -79,6 +90,13 @@ def test_equal_rows_are_spread_when_numbered(hot):
     assert numbered.selectExpr("count(DISTINCT gid)", "max(gid)").first() == (count, ROWS - 1)
 
 
+@pytest.mark.parametrize("count", [9000, ROWS])
+def test_the_edges_of_a_hub_are_spread_in_a_graph_of_any_size(hot, count):
+    for seed in range(3):
+        edges = hot.where(f"gid <= {count}").selectExpr("k AS a", "-gid AS b")
+        assert largest_share(components._share_out(edges, (), count, 64, seed)) < 0.06
+
+
 def test_tiny_boxes_in_a_crowded_cell_do_not_meet_all_its_points(spark):
     # All pairs would be 90 billion comparisons.
     points = spark.range(ROWS).selectExpr("id % 600 / 8 AS x", "id div 600 / 8 AS y")
@@ -93,7 +111,10 @@ def test_the_points_of_one_coarse_cell_are_spread(spark, large):
     assert largest_share(points_in_boxes(points, boxes)) < 0.1
 
 
-def test_the_addresses_of_a_hot_street_are_spread(spark, large):
+@pytest.fixture
+def hot_street(spark, large):
+    """A register in which one street has a third of the house numbers."""
+
     def copies(name, **values):
         ids = spark.range(60_000, numPartitions=16).selectExpr("id + 1 AS n")
         rows = ids.join(F.broadcast(tables[name].limit(1)))
@@ -101,12 +122,51 @@ def test_the_addresses_of_a_hot_street_are_spread(spark, large):
         return rows.withColumns({column: F.expr(sql) for column, sql in values.items()}).drop("n")
 
     tables, own_point = village(spark), "named_struct('x', sqrt(n), 'y', cbrt(n), 'z', 0D)"
+    street, own_town = "IF(n % 3 = 0, 1, n)", "IF(n % 10 = 0, NULL, 2L)"
     tables |= {
-        NUMBERS: copies(NUMBERS, gerelateerdeopenbareruimte="IF(n % 3 = 0, 1, n)"),
+        NUMBERS: copies(
+            NUMBERS, gerelateerdeopenbareruimte=street, gerelateerdewoonplaats=own_town
+        ),
         DWELLINGS: copies(DWELLINGS, hoofdadres="n", geopunt=own_point),
         STREETS: copies(STREETS),
     }
-    assert largest_share(geo_addresses(Register(tables, AS_OF))) < 0.1
+    return Register(tables, AS_OF)
+
+
+def test_the_addresses_of_a_hot_street_are_spread(hot_street):
+    assert largest_share(geo_addresses(hot_street)) < 0.1
+
+
+@pytest.mark.parametrize(
+    "report",
+    [address_inflation, address_checks.town_overrides, address_checks.dwellings_outside_town],
+    ids=lambda report: report.__name__,
+)
+def test_reports_split_a_hot_street(report, hot_street, monkeypatch):
+    monkeypatch.setattr(address_checks, "checkpoint", lambda strays: strays)
+    assert "street_id" in split_keys(report(hot_street))
+
+
+@pytest.mark.parametrize("versions", [2, 200])
+def test_the_periods_of_a_hot_key_are_spread(spark, hot, versions):
+    def period(day):
+        start = f"timestamp_ntz'2020-01-01' + make_dt_interval(int({day}))"
+        return f"{start} AS valid_from", f"{start} + INTERVAL 1 DAY AS valid_to"
+
+    names = spark.range(versions).selectExpr("0L AS k", *period("id"))
+    names = names.union(hot.where("k > 0").selectExpr("k", *period(0)))
+    assert largest_share(overlap_join(hot.selectExpr("*", *period(0)), names, "k")) < 0.1
+
+
+def test_a_common_word_is_split_when_it_is_translated(hot):
+    rows = hot.selectExpr("gid", "array(string(k), 'no' || gid) AS tokens")
+    assert "token" in split_keys(translate_tokens(rows, F.upper))
+
+
+def test_points_are_not_shuffled_to_the_few_cells_at_the_top_of_the_pyramid(spark, large):
+    sites = spark.range(900).selectExpr("id", "id % 30 * 100D AS x", "id div 30 * 100D AS y")
+    plan = plan_of(nearest_site(sites, sites, ["id"]))
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
 
 
 def test_cleaning_drops_copies_before_its_only_shuffle(hot):
