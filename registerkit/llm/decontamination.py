@@ -1,9 +1,10 @@
-"""Benchmark decontamination by latent semantic retrieval.
+"""Benchmark decontamination by word alignment and latent semantic ranking.
 
-Every passage of the corpus is compared with the benchmark's passages by cosine in a latent space,
-which needs no run of words in common and so also finds paraphrases. Each candidate is then
-checked on its words: by the longest common subsequence with the benchmark item, in which rare
-words weigh most, and by whether the item's answer stands next to it.
+Every passage of the corpus with enough of a benchmark item's words around it is a candidate. That
+needs no run of words in common and so also finds paraphrases. Each candidate is then checked on
+its words: by the longest common subsequence with the item, in which rare words weigh most, and by
+whether the item's answer stands next to it. The result is that of checking every passage. The
+cosine in a latent space tells which passage of a leak is most like the item; it rules nothing out.
 """
 
 from __future__ import annotations
@@ -18,14 +19,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from registerkit.llm import latent, tasks
-from registerkit.llm.latent import PASSAGE_WORDS, SLOTS, LatentSpace, Passages, TermWeights
+from registerkit.llm import arrays, latent, tasks
+from registerkit.llm.latent import (
+    PASSAGE_WORDS,
+    SLOTS,
+    TILE_WORDS,
+    LatentSpace,
+    Passages,
+    TermWeights,
+)
 from registerkit.operators.relational import distinct_on, union_all
 
 # The benchmark is searched for in blocks of about this much text, each with a space of its own.
 BLOCK_BYTES = 1 << 18
 # An item without an answer is taken as a text to be continued, and ends in its answer.
 _CLOSING_WORDS = 5
+# This part of the least overlap is granted to every passage, to save looking up common words.
+_GRANTED = 0.5
+# Weights are rounded up to whole steps, so that their running sums are exact.
+_WEIGHT_STEP = 2.0**-20
 
 _MATCHES = pa.schema(
     {
@@ -41,16 +53,16 @@ _MATCHES = pa.schema(
 
 @dataclass(frozen=True)
 class Thresholds:
-    """When a passage is a candidate, and when a candidate is a leak.
-
-    ``cosine`` is a share of the cosine that a passage with a verbatim copy would have. The
-    overlaps are shares of the item's weight in the common subsequence.
-    """
+    """When a passage is a leak, as shares of the item's weight in the common subsequence."""
 
-    cosine: float = 0.5
     overlap: float = 0.6
     overlap_with_answer: float = 0.4
 
+    @property
+    def least(self) -> float:
+        """The overlap below which nothing is a leak."""
+        return min(self.overlap, self.overlap_with_answer)
+
 
 def find_leaks(
     docs: DataFrame,
@@ -66,8 +78,8 @@ def find_leaks(
     ``overlap`` and ``has_answer``. ``answer`` names the benchmark's column of answers, if it has
     one. Case and punctuation do not matter. Null and wordless texts, and rows without an id, match
     nothing. Rows with the same id count as one, and other columns are ignored. Term weights come
-    from all documents and all passages are searched; for ``rank`` and ``fit_passages`` see
-    :func:`~registerkit.llm.latent.fit_latent_space`.
+    from all documents and all passages are searched. ``rank`` and ``fit_passages`` bear only on
+    ``cosine`` and ``first_word``; see :func:`~registerkit.llm.latent.fit_latent_space`.
     """
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), tasks.valid_text().alias("text")
@@ -101,6 +113,68 @@ def common_subsequence(item: np.ndarray, weights: np.ndarray, region: np.ndarray
     return best[-1]
 
 
+class _TermIndex:
+    """The items that have each term, from which follows an upper bound of every overlap.
+
+    A common subsequence weighs no more than those of the item's words that occur at all within
+    its ``reach`` of the passage, whatever their order and whatever other words stand there.
+    """
+
+    def __init__(self, items: Passages, weights: TermWeights, reach: np.ndarray, overlap: float):
+        self._reach, self._needed = reach, np.empty(len(reach), np.int64)
+        entries = []
+        for item in range(len(reach)):
+            slots, counts = np.unique(items.words(item) % SLOTS, return_counts=True)
+            common_first = np.argsort(weights.idf[slots], kind="stable")
+            slots, counts = slots[common_first].astype(np.int64), counts[common_first]
+            steps = weights.idf[slots].astype(float) * counts / _WEIGHT_STEP
+            least = overlap * steps.sum()
+            sought = np.cumsum(steps) > _GRANTED * least
+            self._needed[item] = max(math.floor(least - steps[~sought].sum()), 1)
+            entries.append((slots[sought], np.full(sought.sum(), item), np.ceil(steps[sought])))
+        slots, holders, steps = map(np.concatenate, zip(*entries))
+        order = arrays.sort_order(slots)
+        self._items, self._steps = holders[order], steps[order].astype(np.int64)
+        self._terms, self._counts = np.unique(slots, return_counts=True)
+
+    def candidates(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """The passage and the item of each pair whose bound reaches the overlap."""
+        entry, first, end = self._sightings(passages)
+        stride, steps = len(passages) + 1, self._steps[entry]
+        places = (self._items[entry] * stride + np.stack([first, end])).ravel()
+        order = arrays.sort_order(places)
+        places, bounds = places[order], np.cumsum(np.append(steps, -steps)[order])
+        enough = np.flatnonzero(bounds >= self._needed[places // stride])
+        pairs = arrays.ranges(places[enough], places[enough + 1] - places[enough])
+        return pairs % stride, pairs // stride
+
+    def _sightings(self, passages: Passages) -> tuple[np.ndarray, ...]:
+        """Entries with disjoint ranges ``first, end`` of the passages with their term in reach."""
+        slots, text, first_word, last_word = self._occurrences(passages)
+        term = np.searchsorted(self._terms, slots)
+        entry = arrays.ranges(arrays.offsets_of(self._counts)[term], self._counts[term])
+        order = arrays.sort_order(entry)
+        entry, seen = entry[order], arrays.owners(self._counts[term])[order]
+        reach = self._reach[self._items[entry]]
+        lowest, highest = (np.searchsorted(passages.text, text + later)[seen] for later in (0, 1))
+        first = lowest + np.maximum((first_word[seen] - PASSAGE_WORDS - reach) // TILE_WORDS + 1, 0)
+        end = np.minimum(lowest + (last_word[seen] + reach) // TILE_WORDS + 1, highest)
+        again = np.flatnonzero(~arrays.changes(entry))
+        first[again] = np.maximum(first[again], end[again - 1])
+        return entry, first, end
+
+    def _occurrences(self, passages: Passages) -> tuple[np.ndarray, ...]:
+        """The slot, text, first and last word of each run of a sought term's close repeats."""
+        words = np.flatnonzero(np.isin(passages.word_slots, self._terms, kind="table"))
+        words = words[arrays.sort_order(passages.word_slots[words])]
+        slots = passages.word_slots[words]
+        text = np.searchsorted(passages.word_offsets, words, "right") - 1
+        words -= passages.word_offsets[text]
+        apart = np.diff(words, prepend=0) > PASSAGE_WORDS
+        starts, counts = arrays.runs(arrays.changes(slots) | arrays.changes(text) | apart)
+        return slots[starts], text[starts], words[starts], words[starts + counts - 1]
+
+
 class _Search:
     """One block of benchmark items, ready to be searched for in slices of documents."""
 
@@ -115,12 +189,11 @@ class _Search:
         self._ids = items["item_id"].to_pylist()
         self._queries, self._answers = queries, Passages(items["answer"].combine_chunks())
         self._weights, self._space, self._thresholds = weights, space, thresholds
-        vectors, slots = space.project(queries), queries.slots()
-        lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-        # A copy scores lower if the space holds only part of the query, or other words surround it.
-        filled = np.sqrt(np.mean(slots != SLOTS, axis=1, dtype=np.float32))
-        self._copy_cosines = lengths / weights.norms(slots) * filled
-        self._directions = np.ascontiguousarray(vectors.T / (lengths * self._copy_cosines))
+        self._reach = np.diff(queries.word_offsets + self._answers.word_offsets) * 5 // 4
+        self._index = _TermIndex(queries, weights, self._reach, thresholds.least)
+        vectors = space.project(queries.slots())
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        self._directions = np.split(vectors, np.searchsorted(queries.text, range(1, len(items))))
 
     def matches(self, docs: pa.RecordBatch) -> list:
         """The columns of the candidates that pass the checks."""
@@ -140,26 +213,25 @@ class _Search:
 
     def _candidates(self, passages: Passages) -> dict[tuple[int, int], float]:
         """By passage and item, the cosine of its TF-IDF vector with the item's in the space."""
-        scores = self._space.project(passages) @ self._directions
-        # A vector is at least as long as if no term were repeated, which rules out most passages.
-        squares = (self._weights.idf[passages.tiles] ** 2).sum(axis=1)
-        shortest = np.sqrt(squares[passages.tile] + squares[passages.tile + 1])
-        near = np.flatnonzero(scores.max(axis=1) >= self._thresholds.cosine * shortest)
-        shares = scores[near] / self._weights.norms(passages.slots(near))[:, None]
-        row, query = np.nonzero(shares >= self._thresholds.cosine)
-        cosines = shares[row, query] * self._copy_cosines[query]
-        keys = zip(near[row].tolist(), self._queries.text[query].tolist())
-        return {key: round(cosine, 4) for cosine, key in sorted(zip(cosines.tolist(), keys))}
+        passage, item = self._index.candidates(passages)
+        chosen, rows = np.unique(passage, return_inverse=True)
+        slots = passages.slots(chosen)
+        vectors = self._space.project(slots) / self._weights.norms(slots)[:, None]
+        cosines = np.empty(len(item))
+        for start, count in zip(*arrays.runs(arrays.changes(item))):
+            own = slice(start, start + count)
+            cosines[own] = (vectors[rows[own]] @ self._directions[item[start]].T).max(axis=1)
+        return dict(zip(zip(passage.tolist(), item.tolist()), cosines.round(4).tolist()))
 
     def _check(self, item: int, words: np.ndarray, start: int) -> tuple[float, bool] | None:
         """If the words around a passage leak an item, their overlap and whether they answer it."""
         limits = self._thresholds
         wanted, answer = self._queries.words(item), self._answers.words(item)
-        reach = (len(wanted) + len(answer)) * 5 // 4
+        reach = self._reach[item]
         region = words[max(start - reach, 0) : start + PASSAGE_WORDS + reach]
         weights = self._weights.idf[wanted % SLOTS].astype(float)
         present = weights @ (wanted[:, None] == region).any(axis=1)
-        if present < min(limits.overlap, limits.overlap_with_answer) * weights.sum():
+        if present < limits.least * weights.sum():
             return None
         overlap = common_subsequence(wanted, weights, region) / weights.sum()
         answer = answer if len(answer) else wanted[-_CLOSING_WORDS:]
