@@ -3,8 +3,9 @@
 Outlines must either cover the same area or not overlap, and shared borders must coincide,
 though one side may have vertices that the other lacks. The work is spread by edge and by grid
 cell, not by group, so a few large provinces still use the whole cluster. A short border is then
-chained in one call. A long one is chained into paths cell by cell, the paths are put in order by
-their ends alone, and only finished rings are gathered into the single value that an outline is.
+chained in one call. A long one is chained into paths cell by cell, and each path is joined to the
+next. The paths of one walk around the land are put in order by their ends alone, and only finished
+rings are gathered into the single value that an outline is.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions import geometry
+from registerkit.operators.components import connected_components
 from registerkit.operators.relational import skew_join
 from registerkit.operators.rings import chain_edges, chain_paths, stitch_paths
 from registerkit.operators.spatial import outline_bands, points_in_boxes, points_in_outlines
@@ -118,20 +120,51 @@ def _rings_by_cell(rim: DataFrame) -> DataFrame:
     edges = rim.dropna(subset="edge")
     cells = edges.groupBy("area", *cell).agg(F.expr("collect_list(edge) AS edges"))
     ends = ", ".join(f"element_at(path, {at}).{axis}" for at in (1, 2, -2, -1) for axis in "xy")
-    chained = checkpoint(cells.select("area", chain_paths("edges").alias("paths")))
-    paths = chained.selectExpr("area", "explode(paths) AS path")
-    paths = paths.selectExpr("*", f"array({ends}) AS ends")
-    outlines = paths.groupBy("area").agg(F.expr("collect_list(ends) AS ends"))
+    chained = cells.select("area", F.explode(chain_paths("edges")).alias("path"))
+    paths = checkpoint(
+        chained.selectExpr("*", f"array({ends}) AS ends", "monotonically_increasing_id() AS node")
+    )
+    paths = checkpoint(paths.join(connected_components(_successors(paths)), "node", "left"))
+    finished = F.expr("component IS NULL AND ends[0] = ends[6] AND ends[1] = ends[7]")
+    whole = paths.where(finished).selectExpr("struct(area, node) AS ring_id", "path AS ring")
+    walks = paths.where(~finished).withColumn("walk", F.coalesce("component", "node"))
+    rings = whole.union(_stitched(walks))
+    return checkpoint(rings.withColumn("size", geometry.signed_area("ring")))
+
+
+def _successors(paths: DataFrame) -> DataFrame:
+    """Each path ``a`` with the next, ``b``. Where pieces touch, that is the sharpest left turn."""
+    arriving = paths.selectExpr(
+        "area",
+        "node AS a",
+        "slice(ends, 7, 2) AS vertex",
+        "ends[4] - ends[6] AS back_x",
+        "ends[5] - ends[7] AS back_y",
+    )
+    leaving = paths.selectExpr(
+        "area",
+        "node AS b",
+        "slice(ends, 1, 2) AS vertex",
+        "ends[2] - ends[0] AS on_x",
+        "ends[3] - ends[1] AS on_y",
+    )
+    turn = "pmod(atan2(back_y * on_x - back_x * on_y, back_x * on_x + back_y * on_y), 2 * pi())"
+    ways = arriving.join(leaving, ["area", "vertex"])
+    return ways.groupBy("a").agg(F.expr(f"min_by(b, {turn}) AS b"))
+
+
+def _stitched(paths: DataFrame) -> DataFrame:
+    """``(ring_id, ring)`` from the paths of each ``walk``: one ring, unless it touches itself."""
+    walks = paths.groupBy("area", "walk").agg(F.expr("collect_list(struct(node, ends)) AS steps"))
+    nodes = "transform(rings, ring -> transform(ring, at -> steps[at].node))"
     order = checkpoint(
-        outlines.withColumn("rings", stitch_paths("ends"))
-        .withColumn("rings", F.expr("transform(rings, ring -> transform(ring, at -> ends[at]))"))
-        .selectExpr("area", "posexplode(rings) AS (no, ring)")
-        .selectExpr("area", "struct(area, no) AS ring_id", "posexplode(ring) AS (place, ends)")
+        walks.withColumn("rings", stitch_paths("steps.ends"))
+        .selectExpr("area", f"explode({nodes}) AS ring")
+        .selectExpr("struct(area, ring[0] AS node) AS ring_id", "posexplode(ring) AS (place, node)")
     )
     own_vertices = "IF(place = 0, path, slice(path, 2, size(path)))"
-    rings = _gather(order.join(paths, ["area", "ends"]), ["ring_id"], "place", own_vertices)
-    rings = rings.selectExpr("ring_id", "flatten(parts) AS ring")
-    return checkpoint(rings.withColumn("size", geometry.signed_area("ring")))
+    rings = _gather(order.join(paths, "node"), ["ring_id"], "place", own_vertices)
+    return rings.selectExpr("ring_id", "flatten(parts) AS ring")
 
 
 def _polygons(rings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from registerkit.functions import geometry
 from registerkit.model import OUTLINE
 from registerkit.operators.dissolve import dissolve, shared_borders, stretches
+from registerkit.operators.rings import stitch_paths
 from tests.builders import box, frame, ring, tuples
 
 SHAPES = f"k int, shape {OUTLINE.simpleString()}"
@@ -116,13 +117,28 @@ def test_dissolve_equals_counting_cells_of_random_slanted_grids(spark, scattered
         assert holes == sum(len(pieces(plane - piece)) - 1 for piece in pieces(cells))
 
 
+def test_a_long_border_is_stitched_ring_by_ring(spark, monkeypatch):
+    def stitch_one_square(ends):
+        refusal = F.raise_error(F.lit("not the open paths of one square"))
+        return stitch_paths(F.when(F.size(ends).between(2, 4), F.col(ends)).otherwise(refusal))
+
+    monkeypatch.setattr("registerkit.operators.dissolve.EDGES_PER_CALL", 3)
+    monkeypatch.setattr("registerkit.operators.dissolve.CHAINING_CELL", 100.0)
+    monkeypatch.setattr("registerkit.operators.dissolve.stitch_paths", stitch_one_square)
+    wests = range(10, 910, 30)
+    lakes = [box(west, 10, west + 20, 30) for west in wests]
+    exclaves = [[box(west, 290, west + 20, 310)] for west in wests]
+    shapes = frame(spark, [(1, [[box(0, 0, 1000, 200), *lakes], *exclaves])], SHAPES)
+    assert measures(dissolve(shapes, ["k"], "shape")) == {1: (200_000, 7200, 31, 30)}
+
+
 def test_dissolve_takes_plain_polygons(spark):
     rows = [(1, [box(0, 0, 1, 1)]), (1, [box(1, 0, 2, 1)])]
     polygons = frame(spark, rows, f"k int, shape {OUTLINE.elementType.simpleString()}")
     assert measures(dissolve(polygons, ["k"], "shape")) == {1: (2, 6, 1, 0)}
 
 
-def test_dissolve_fails_when_overlapping_land_leaves_a_border_open(spark):
+def test_dissolve_fails_when_overlapping_land_leaves_a_border_open(spark, any_border):
     rows = [(1, [[box(0, 0, 2, 1)]]), (1, [[box(0, 0, 1, 1)]])]
     with pytest.raises(Exception, match="does not close"):
         dissolve(frame(spark, rows, SHAPES), ["k"], "shape")
