@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -36,7 +37,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _folder_lock = threading.Lock()
-_scopes: list[list[str]] = []
+_scope: ContextVar[list[str]] = ContextVar("scratch folders")
 
 
 def build_session(
@@ -94,20 +95,24 @@ def scratch_table(
     leaves the other side unshuffled if this one is small.
     """
     folder = new_folder(df.sparkSession, "scratch")
-    if _scopes:
-        _scopes[-1].append(folder)
+    _scope.get([]).append(folder)
     df.write.partitionBy(*partition_by).parquet(folder)
     return (reader or df.sparkSession).read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Delete the scratch tables that this process writes during the block, once it ends."""
-    _scopes.append([])
+    """Delete the scratch tables that the block writes, once it ends.
+
+    That includes those of its :func:`concurrently` steps, but none of other threads.
+    """
+    made: list[str] = []
+    outer = _scope.set(made)
     try:
         yield
     finally:
-        for folder in _scopes.pop():
+        _scope.reset(outer)
+        for folder in made:
             Files(spark, folder).delete()
 
 
@@ -133,7 +138,10 @@ def concurrently(
     if len(items) <= 1:
         return [action(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 
