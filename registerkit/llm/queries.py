@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from registerkit.llm.bpe import Tokenizer
 from registerkit.llm.decontamination import find_leaks
+from registerkit.llm.encoders import read_encoder
 from registerkit.llm.jaccard import JaccardJoin
 from registerkit.llm.licences import scan_licences, train_licence_model
 from registerkit.llm.repeated_bytes import remove_repeated_bytes
 from registerkit.llm.repeated_words import remove_repeated_words
+from registerkit.llm.token_files import read_token_files, write_token_files
 from registerkit.llm.toxicity import ClassifierChain, score_toxicity, train_chain
 from registerkit.llm.vocabulary import read_ranks
-from registerkit.session import spread
+from registerkit.session import new_folder, spread
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_ID = 2
 TOXIC_FROM = 0.5
 
 
@@ -102,3 +106,16 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place, size and checksum.
+
+    ``folder`` holds :data:`WORD_VOCABULARY`, and is ``$TOKENIZER_DIR`` by default.
+    """
+    encoder = read_encoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
+    path = new_folder(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), path, encoder, END_ID)
+    return read_token_files(spark, path, packed=True).selectExpr(
+        "doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32"
+    )

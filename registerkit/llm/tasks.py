@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -41,6 +43,11 @@ def settle(df: DataFrame) -> DataFrame:
         conf.set(_RELEASE_SHUFFLES, before)
 
 
+def share(df: DataFrame, value: object) -> Broadcast:
+    """Broadcast an object of bounded size. A worker unpacks it once, and keeps it between tasks."""
+    return df.sparkSession.sparkContext.broadcast(_WithCode(value))
+
+
 def map_batches(
     df: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
@@ -119,6 +126,16 @@ def summed(
     return result
 
 
+class _WithCode:
+    """Pickles as its value, together with the code of that value's classes."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def _limit_batches(df: DataFrame) -> None:
     """Spark's default of 64 MB a batch is held several times over, outside the executor's heap."""
     if df.sparkSession.conf.get(_BATCH_BYTES, None) is None:
