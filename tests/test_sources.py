@@ -7,12 +7,23 @@ from datetime import date, datetime
 import pytest
 
 from registerkit import model
+from registerkit.jobs.deliveries import DeliveryRefused, download_source, process_next_delivery
 from registerkit.model import BEGIN, NUMBERS, REGISTER
 from registerkit.sources import zips
 from registerkit.sources.exchange import read_archive_table, read_archives
 from registerkit.sources.folders import UnreadFiles, read_dump, read_files, write_files
-from registerkit.sources.records import ORIGIN, parse_json_records, read_json_records
-from tests.builders import AWKWARD_TEXTS, box, number, record, table, tuples, version
+from registerkit.sources.records import ORIGIN, ROW_IN_RECORD, parse_json_records, read_json_records
+from tests.builders import (
+    AWKWARD_TEXTS,
+    box,
+    fill,
+    ledger_row,
+    number,
+    record,
+    table,
+    tuples,
+    version,
+)
 from tests.compare import assert_same_rows
 
 JSON_FAULTS = [
@@ -180,15 +191,15 @@ def test_a_dump_with_a_file_that_nothing_reads_is_refused(unread, spark, tmp_pat
 
 
 @pytest.mark.parametrize("size", [1, 7, 1000])
-def test_elements_are_split_alike_whatever_the_size_of_reads(monkeypatch, size):
-    monkeypatch.setattr(zips, "_CHARACTERS_PER_READ", size)
-    text = '<all> <p:A id="1"><AB/>x</p:A><!-- --><B>open <A>y</A> <B>cut'
-    assert list(zips.split_elements(io.StringIO(text), ["A", "B"])) == [
-        ("A", '<p:A id="1"><AB/>x</p:A>'),
-        ("B", "<B>open "),
-        ("A", "<A>y</A>"),
-        ("B", "<B>cut"),
-    ]
+def test_records_are_split_alike_whatever_the_size_of_reads(monkeypatch, size):
+    monkeypatch.setattr(zips, "_BYTES_PER_READ", size)
+    records = '<p:A p:id="1"><A/>é&#13;</p:A><!-- <A>gone</A> --><B><![CDATA[<p:A>]]><?x?></B>'
+    for around in ("<all {}>{}</all>", "<Levering {}><A/><producten>{}</producten></Levering>"):
+        document = around.format('xmlns:p="urn:p"', records).encode()
+        assert list(zips.split_records(io.BytesIO(document))) == [
+            ("A", '<A id="1"><A></A>é&#13;</A>'),
+            ("B", "<B>&lt;p:A&gt;</B>"),
+        ]
 
 
 PLOT = """<?xml version="1.0"?><x:all xmlns:x="urn:x" xmlns:o="urn:o" xmlns:gml="urn:gml">
@@ -213,7 +224,8 @@ FAULTY = """<all><Pand><identificatie>1</identificatie></Pand>
 <Woonplaats><identificatie>1</identificatie>
   <aanduidingRecordInactief>?</aanduidingRecordInactief></Woonplaats>
 <Woonplaats><woonplaatsNaam>Nameless</woonplaatsNaam></Woonplaats>
-<Woonplaats><identificatie>1</identificatie><woonplaatsNa"""
+<!-- <Woonplaats><identificatie>2</identificatie></Woonplaats> -->
+<Brug><identificatie>3</identificatie></Brug></all>"""
 
 
 def test_exchange_archives_are_read_through_nested_zips(spark, tmp_path):
@@ -241,8 +253,9 @@ def test_exchange_archives_are_read_through_nested_zips(spark, tmp_path):
         )
     ]
     assert tuples(records.readable[model.BRIDGE], "nevenadres", BEGIN) == [(2, begin), (3, begin)]
-    reasons = ["unknown_table", "bad_value", "no_id", "malformed"]
+    reasons = ["unknown_table", "bad_value", "no_id", "unknown_table"]
     assert tuples(records.rejected, "record_id", "reason") == list(enumerate(reasons, 1))
+    assert records.readable[model.TOWNS].isEmpty()
 
 
 def zipped(**members):
@@ -253,13 +266,45 @@ def zipped(**members):
     return content.getvalue()
 
 
+def test_a_damaged_archive_in_a_folder_gives_nothing_and_is_rejected_once(spark, tmp_path):
+    town = "<all><Woonplaats><identificatie>1</identificatie></Woonplaats></all>"
+    contents = {
+        "b-1.ZIP": zipped(XML=town),
+        "sub/b-1.ZIP": zipped(xml=town),
+        "cut document-2.zip": zipped(xml=town[:-3], zip=zipped(xml=town)),
+        "cut archive-3.zip": zipped(zip=zipped(xml=town))[:-30],
+        "empty-4.zip": b"",
+        "entities-5.zip": zipped(xml=f'<!DOCTYPE all [<!ENTITY a "b">]>{town}'),
+        "readme.txt": b"notes",
+    }
+    (tmp_path / "sub").mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    records = read_archives(spark, str(tmp_path))
+    loaded = tuples(records.readable[model.TOWNS], "file_id", "source_part")
+    assert loaded == [(1, "b-1.ZIP/member.XML"), (1, "sub/b-1.ZIP/member.xml")]
+    assert tuples(records.rejected, "file_id", "reason") == [(n, "damaged") for n in range(2, 6)]
+    (tmp_path / "more-6.tar").write_bytes(b"")
+    with pytest.raises(UnreadFiles):
+        read_archives(spark, str(tmp_path))
+
+
+def test_the_monthly_job_refuses_a_download_that_is_cut_off(spark, store, tmp_path):
+    (tmp_path / "a.ZIP").write_bytes(zipped(xml=PLOT[:-3]))
+    fill(store, {model.LEDGER: table(spark, model.LEDGER, [ledger_row(1002, name="a.ZIP")])})
+    outcome = process_next_delivery(store, download_source(store, str(tmp_path)))
+    assert isinstance(outcome.error, DeliveryRefused) and store[model.PLOTS].isEmpty()
+    assert tuples(store[model.LEDGER], "file_status") == [("Error",)]
+    assert tuples(store[model.QUARANTINE], "source_part") == [("a.ZIP/member.xml",)]
+
+
 def test_archives_in_a_table_give_nested_links_of_sound_records_and_nothing_if_damaged(spark):
     def dwelling(*buildings):
         link = "<p:gerelateerdPand><identificatie>{}</identificatie></p:gerelateerdPand>"
         links = "".join(map(link.format, buildings))
         return f"<p:Verblijfsobject><identificatie>05</identificatie>{links}</p:Verblijfsobject>"
 
-    objects = dwelling(7, 8) + dwelling(9, "negen") + "<Brug/>"
+    objects = dwelling(8, 7) + dwelling(9, "negen") + "<Brug/>"
     document = f'<Levering xmlns:p="urn:p"><producten>{objects}</producten></Levering>'
     whole = zipped(zip=zipped(xml=document), txt=document)
     contents = [whole, whole[:-30], zipped(zip=whole, xml=document[:-3])]
@@ -267,6 +312,6 @@ def test_archives_in_a_table_give_nested_links_of_sound_records_and_nothing_if_d
     records = read_archive_table(table(spark, model.DELIVERY_ARCHIVES, rows), model.KNOWN_TABLES)
     assert tuples(records.readable[model.DWELLINGS], model.ID) == [(5,)]
     links = records.readable[model.BUILDING_LINKS]
-    assert tuples(links, model.ID, "gerelateerdpand") == [(5, 7), (5, 8)]
+    assert tuples(links, ROW_IN_RECORD, model.ID, "gerelateerdpand") == [(1, 5, 8), (2, 5, 7)]
     reasons = records.rejected.groupBy("reason").count()
-    assert tuples(reasons) == [("bad_value", 3), ("damaged", 2), ("unknown_table", 1)]
+    assert tuples(reasons) == [("bad_value", 1), ("damaged", 2), ("unknown_table", 1)]
