@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from registerkit import model
 from registerkit.jobs import deduplicate, deliveries, ledger, refresh, rollback, setup, snapshots
 from registerkit.jobs.address_merge import merge_delivery, store_addresses
-from registerkit.jobs.compact import compact_tables
+from registerkit.jobs.compact import MAX_FOLDERS, compact_and_analyze, unused_folders
 from registerkit.jobs.declare import declare_tables, register_of
 from registerkit.plans.checks import bookkeeping_violations
 from registerkit.plans.ledger import load_report
@@ -20,7 +20,7 @@ from registerkit.plans.statistics import duplicate_report
 from registerkit.session import build_session, literal_rows, scratch_scope
 from registerkit.sources.store import Store
 from registerkit.sources.tables import TableFolder
-from registerkit.streaming.deliveries import stream_deltas
+from registerkit.streaming.deliveries import stream_archives, stream_deltas
 
 # Runs a command and returns its exit status; None means success.
 Command = Callable[[Store, Namespace], int | None]
@@ -105,6 +105,12 @@ def _stream(store: Store, args: Namespace) -> None:
     stream_deltas(raw, store, every=args.every).awaitTermination()
 
 
+def _stream_zips(store: Store, args: Namespace) -> None:
+    """Load and de-duplicate zipped deliveries as Parquet files of them arrive in a folder."""
+    reader = store.spark.readStream.schema(model.SCHEMAS[model.DELIVERY_ARCHIVES])
+    stream_archives(reader.parquet(args.archives), store, every=args.every).awaitTermination()
+
+
 def _deduplicate(store: Store, args: Namespace) -> None:
     """Archive the duplicates of one delivery, or without one, of the whole register."""
     if args.delivery is None:
@@ -166,14 +172,14 @@ def _check(store: Store, _: Namespace) -> int:
 
 
 def _compact(store: Store, args: Namespace) -> None:
-    """Merge the folders of tables that have been appended to many times."""
-    for name in compact_tables(store, args.max_folders):
+    """Drop removed rows, merge appends, and store statistics of the register's columns."""
+    for name in compact_and_analyze(store, args.max_folders):
         print(f"compacted {name}")
 
 
 def _unused(store: Store, args: Namespace) -> None:
     """List the folders that recent versions no longer read, so that they can be deleted."""
-    for folder in store.unused_folders(args.keep_versions):
+    for folder in unused_folders(store, args.keep_versions):
         print(folder)
 
 
@@ -214,11 +220,14 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--strict", action="store_true", help="refuse a delivery with a bad record")
     sub.add_argument("--no-refresh", action="store_true", help="skip the refresh and its snapshot")
     sub.add_argument("--snapshots", help="folder for the snapshots; none are taken without it")
-    sub.add_argument("--snapshot-base", help="an earlier snapshot whose files are not copied again")
+    sub.add_argument("--snapshot-base", help="an earlier snapshot whose rows are not copied again")
 
     sub = command("stream", _stream)
     sub.add_argument("records", help="folder in which Parquet files of raw JSON records arrive")
     sub.add_argument("--every", help="keep running and look at this interval, such as '1 hour'")
+    sub = command("stream-zips", _stream_zips)
+    sub.add_argument("archives", help="folder in which Parquet files of whole deliveries arrive")
+    sub.add_argument("--every", help="keep running and look at this interval, such as '1 hour'")
     command("deduplicate", _deduplicate).add_argument("delivery", type=int, nargs="?")
     command("roll-back", _roll_back).add_argument("delivery", type=int)
     command("refresh", _refresh, as_of=True).add_argument("tables", nargs="*")
@@ -230,10 +239,10 @@ def _parser() -> ArgumentParser:
     sub.add_argument("folder")
     sub.add_argument("delivery", type=int)
     sub.add_argument("stage")
-    sub.add_argument("--base", help="an earlier snapshot whose files are not copied again")
+    sub.add_argument("--base", help="an earlier snapshot whose rows are not copied again")
     command("restore", _restore).add_argument("snapshot")
     command("report", _report).add_argument("--size", type=int, default=100)
     command("check", _check)
-    command("compact", _compact).add_argument("--max-folders", type=int, default=32)
+    command("compact", _compact).add_argument("--max-folders", type=int, default=MAX_FOLDERS)
     command("unused", _unused).add_argument("--keep-versions", type=int, default=10)
     return parser

@@ -1,7 +1,7 @@
 """Keeping an address table current by deriving again only what a delivery touches.
 
 Every address row belongs to one house number. The numbers that a delivery can reach, through
-any version of any row, get their addresses derived anew. Those that then differ are hidden and
+any version of any row, get their addresses derived anew. Those that then differ are removed and
 appended again, so a merge writes only what has changed.
 """
 
@@ -18,7 +18,7 @@ from registerkit.operators.relational import skew_join, union_all
 from registerkit.plans.addresses import ADDRESS_COLUMNS, addresses
 from registerkit.plans.register import Register, stacked
 from registerkit.session import checkpoint, scratch_table
-from registerkit.sources.store import Store
+from registerkit.sources.store import Store, removed_table
 
 ADDRESS_ROWS = "address_row"
 ADDRESS_CHANGE_SETS = "address_change_set"
@@ -59,10 +59,10 @@ def merge_delivery(store: Store, file_id: int) -> None:
     changed = difference.select(*_NUMBER).distinct()
     stale, fresh = (skew_join(rows, changed, _NUMBER, "left_semi") for rows in (stale, fresh))
     with store.transaction() as pending:
-        pending.hide(ADDRESS_ROWS, stale.select(*_NUMBER, "since_version").distinct())
         pending.write(
             append={
                 ADDRESS_ROWS: _stamped(fresh, store),
+                removed_table(ADDRESS_ROWS): stale.select(*_NUMBER, "since_version").distinct(),
                 ADDRESS_CHANGE_SETS: difference.selectExpr(f"{file_id}L AS file_id", "*"),
             }
         )

@@ -1,36 +1,138 @@
-"""Merging the many small folders that monthly loads and streams add to a table."""
+"""The upkeep of a store: dropping removed rows, merging appends, and describing the columns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from posixpath import dirname
 
-from registerkit.sources.store import Store, Stored, Transaction
+from pyspark.sql import DataFrame
 
+from registerkit.jobs.declare import register_of
+from registerkit.jobs.deduplicate import keeping_clean
+from registerkit.model import COLUMN_STATISTICS, KEY_STATE
+from registerkit.operators.profile import profile_columns
+from registerkit.operators.relational import union_all, union_tagged
+from registerkit.session import concurrently
+from registerkit.sources.files import Files
+from registerkit.sources.partitions import gid_ranges
+from registerkit.sources.store import Store, Transaction, Version, removed_table, write_folder
 
-def compact_tables(store: Store, max_folders: int = 32) -> list[str]:
-    """Rewrite each table of more folders as one, in files of even size; return their names."""
-    names = [name for name, table in store.tables.items() if _folder_count(table) > max_folders]
+MAX_FOLDERS = 32
+# A stream leaves no table with more loose folders than this.
+MOST_LOOSE_FOLDERS = 8
+
+
+def compact_and_analyze(store: Store, max_folders: int = MAX_FOLDERS) -> list[str]:
+    """The upkeep after a delivery; returns the names of the tables that it compacted.
+
+    Every register table, declared ones too, ends in files of even size that hold only its kept
+    rows. Other tables are treated as by :func:`compact_tables`. The statistics of the register's
+    columns replace earlier ones, and are published together with the tables.
+    """
+    specs = register_of(store)
+    names = [n for n in store.tables if _is_due(store, n, 1 if n in specs else max_folders)]
+    with store.transaction() as pending:
+        compact(pending, names)
+        profiles = union_tagged({name: profile_columns(pending[name]) for name in specs})
+        pending.write(replace={COLUMN_STATISTICS: profiles})
+    return names
+
+
+def compact_tables(store: Store, max_folders: int = MAX_FOLDERS) -> list[str]:
+    """Compact each table that has removed rows or was appended to more often; name them."""
+    names = [name for name in store.tables if _is_due(store, name, max_folders)]
     with store.transaction() as pending:
         compact(pending, names)
     return names
 
 
 def compact(pending: Transaction, names: Sequence[str]) -> None:
-    """Rewrite tables without their hidden rows, in gid order where they have gids."""
-    sizes = {name: pending.tables[name].size for name in names}
-    tables = {name: pending[name] for name in names}
-    pending.write(
-        replace={
-            name: rows.orderBy("gid") if "gid" in rows.columns else rows.hint("rebalance")
-            for name, rows in tables.items()
-        }
-    )
-    for name, size in sizes.items():
-        pending.note_size(name, size)
-
-
-def _folder_count(table: Stored) -> int:
-    """The files that are left of a partly rewritten folder count as one."""
-    paths = (*table.folders, *table.hidden)
-    return len({dirname(path) if path.endswith(".parquet") else path for path in paths})
+    """Rewrite tables without their removed rows, in files of even size.
+
+    A table with gids ends in gid order, in one folder per range. Ranges that neither lose nor gain
+    a row stay as they are.
+    """
+
+    def compact_one(name: str) -> None:
+        if "gid" in pending.tables[name].schema.names:
+            _compact_ranges(pending, name)
+        else:
+            pending.write(replace={name: _evenly(pending[name])})
+
+    with keeping_clean(pending):
+        concurrently(pending.spark, compact_one, names)
+
+
+def merge_small_folders(pending: Transaction, name: str, loose: Iterable[str]) -> None:
+    """Merge the smallest of a table's loose folders, if there are too many.
+
+    Half of them go, and any other that is no larger than those together. So a large folder is
+    written again only once about as much has been added.
+    """
+    loose = list(loose)
+    if len(loose) <= MOST_LOOSE_FOLDERS:
+        return
+    merged, total = [], 0
+    for size, folder in sorted((Files(pending.spark, folder).size(), folder) for folder in loose):
+        if len(loose) - len(merged) <= MOST_LOOSE_FOLDERS // 2 and size > total:
+            break
+        merged.append(folder)
+        total += size
+    rows = _evenly(pending.written(name, merged))
+    pending.swap(name, merged, [write_folder(name, rows, pending.new_folder(name))])
+
+
+def merge_appends(pending: Transaction) -> None:
+    """:func:`merge_small_folders` for the tables that a transaction has changed."""
+
+    def merge(name: str) -> None:
+        merge_small_folders(pending, name, gid_ranges().loose(pending.folders(name)))
+
+    changed = (name for name in pending.changed_tables() if name != KEY_STATE)
+    crowded = [name for name in changed if len(pending.folders(name)) > MOST_LOOSE_FOLDERS]
+    concurrently(pending.spark, merge, crowded)
+
+
+def unused_folders(store: Store, keep_versions: int = 1) -> list[str]:
+    """The folders that the last versions do not point to, which an operator may delete."""
+    if keep_versions < 1:
+        raise ValueError("the latest version has to be kept")
+    numbers = range(max(store.version - keep_versions, 0) + 1, store.version + 1)
+    versions = (Store(store.spark, store.root, number) for number in numbers)
+    in_use = {f for version in versions for table in version.tables.values() for f in table.folders}
+    partitioned = set(map(dirname, in_use))
+
+    def inside(folder: str) -> list[str]:
+        names = Files(store.spark, folder).names("")
+        return [f"{folder}/{name}" for name in names if name[0] not in "._"]
+
+    written = (folder for table in inside(f"{store.root}/tables") for folder in inside(table))
+    parts = (inside(folder) if folder in partitioned else [folder] for folder in written)
+    return [folder for folders in parts for folder in folders if folder not in in_use]
+
+
+def _is_due(version: Version, name: str, max_folders: int) -> bool:
+    """All ranges count as one folder."""
+    # The streams look after their key state, and a list of removed rows goes with its table.
+    if name in (KEY_STATE, *map(removed_table, version.tables)):
+        return False
+    folders = version.folders(name)
+    loose = len(gid_ranges().loose(folders))
+    return loose + (loose < len(folders)) > max_folders or removed_table(name) in version
+
+
+def _compact_ranges(pending: Transaction, name: str) -> None:
+    ranges, folders = gid_ranges(), pending.folders(name)
+    if len(loose := ranges.loose(folders)) < len(folders):
+        changes = [pending.written(name, loose)]
+        changes += [pending[removed_table(name)]] if removed_table(name) in pending else []
+        touched = ranges.touched_by(union_all(rows.select("gid") for rows in changes))
+        folders = ranges.holding(folders, touched)
+    rows = ranges.label(pending.kept(name, pending.written(name, folders)))
+    rewritten = ranges.write(rows.orderBy(ranges.column, "gid"), pending.new_folder(name))
+    pending.swap(name, folders, rewritten)
+    pending.tables.pop(removed_table(name), None)
+
+
+def _evenly(rows: DataFrame) -> DataFrame:
+    return rows.orderBy("gid") if "gid" in rows.columns else rows.hint("rebalance")

@@ -1,13 +1,14 @@
 """Moving repeated versions from the register to the archive.
 
-The losers are found on the key columns of all tables at once. Only the files that hold one are
-then read and written, a single time and joined on the unique gid, so no business key can skew it.
+The losers are found on the key columns of all tables at once, and a Bloom filter of the new keys
+keeps nearly all old ones out of the shuffle. Only the losers are then written: their rows to the
+archive, and their gids to each table's list of removed rows. No table is rewritten.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +16,19 @@ from pyspark.sql import functions as F
 from registerkit.functions.formats import pack_json
 from registerkit.functions.sql import per_table, quoted
 from registerkit.jobs.declare import declare_tables, register_of
-from registerkit.jobs.removal import remove_gids
-from registerkit.model import ARCHIVE, BUSINESS_KEY, KEYED, REGISTER, STATISTICS, Specs, TableSpec
+from registerkit.jobs.removal import removed_gids, rows_by_gid
+from registerkit.model import ARCHIVE, KEYED, REGISTER, STATISTICS, Specs, TableSpec
+from registerkit.operators.bloom import may_match
 from registerkit.operators.dedup import Mark, contested_keys, replaced_in_turn, split_duplicates
 from registerkit.operators.relational import absent_rows, union_all
 from registerkit.plans import statistics
-from registerkit.plans.register import TAGGED_KEY, stacked
-from registerkit.session import checkpoint, concurrently, scratch_table, side_by_side
-from registerkit.sources.store import Store, Transaction, Version
+from registerkit.plans.register import TAGGED_KEY, stacked, version_keys
+from registerkit.session import checkpoint, scratch_table, side_by_side
+from registerkit.sources.partitions import gid_ranges
+from registerkit.sources.store import Store, Transaction, Version, removed_table
 
 _PER_TABLE = ["file_id", "table_name"]
-_REMOVAL = ["table_name", "_file", "gid", "replaced_by", "replaced_in"]
+_REMOVAL = ["table_name", "gid", "replaced_by", "replaced_in"]
 _KEYED_TABLES = {name: REGISTER[name] for name in KEYED}
 # Notes which folders, up to which gids, made up the register when it last had no duplicates.
 _CLEAN = "last_clean"
@@ -83,6 +86,15 @@ def is_clean(version: Version) -> bool:
     return _CLEAN in version.state and version.state[_CLEAN]["folders"] == _folders(version)
 
 
+@contextmanager
+def keeping_clean(pending: Transaction) -> Iterator[None]:
+    """For a block that moves kept rows to other folders: a clean register stays known as such."""
+    was_clean = is_clean(pending)
+    yield
+    if was_clean:
+        pending.state[_CLEAN] = {**pending.state[_CLEAN], "folders": _folders(pending)}
+
+
 def replay_deliveries(store: Store) -> None:
     """Clean a register that never was, as if that had been done after every delivery.
 
@@ -91,15 +103,51 @@ def replay_deliveries(store: Store) -> None:
     """
     if ARCHIVE in store:
         raise ValueError("rows have been archived already, so the register's history is incomplete")
-    replaced = replaced_in_turn(_located_keys(store, KEYED, BUSINESS_KEY), TAGGED_KEY)
+    replaced = replaced_in_turn(version_keys(store), TAGGED_KEY)
     removals = checkpoint(replaced.select(*_REMOVAL))
     with store.transaction() as pending:
-        _remove(pending, removals, _count_by_file(removals), REGISTER)
+        move_to_archive(pending, removals, REGISTER)
         caused = removals.withColumnRenamed("replaced_in", "file_id")
         history = statistics.with_removals(statistics.delivery_history(store), caused)
         pending.write(replace={STATISTICS: history})
 
 
+def find_losers(
+    version: Version, names: Sequence[str], key: Sequence[str], mark: Mark
+) -> DataFrame:
+    """``(table_name, gid, replaced_by)`` of the rows with a later copy above the mark.
+
+    The named tables have the same key. Rows that were removed earlier are left out last, so that
+    nothing stands between the scan of the old keys and the filter.
+    """
+    tagged = (*key, "table_name")
+    winners = scratch_table(contested_keys(stacked(version, names, "gid", *key), tagged, mark))
+    written = stacked({name: version.written(name) for name in names}, names, "gid", *key)
+    candidates = may_match(written, winners, tagged, winners.count())
+    _, losers = split_duplicates(candidates, winners, tagged)
+    if (removed := removed_gids(version, names)) is not None:
+        losers = losers.join(removed, ["table_name", "gid"], "left_anti")
+    return losers.select("table_name", "gid", "replaced_by")
+
+
+def move_to_archive(pending: Transaction, removals: DataFrame, specs: Specs) -> dict[str, int]:
+    """Archive the kept rows ``(table_name, gid, replaced_by, replaced_in)``; count them per table.
+
+    ``removals`` is read several times, so it should be a checkpoint.
+    """
+    ranges = F.expr(f"collect_set({gid_ranges().value})")
+    found = removals.groupBy("table_name").agg(F.count("*"), ranges).collect()
+    lists, entries = {}, []
+    for name, count, touched in found:
+        losers = removals.where(f"table_name = {quoted(name)}").select(*_REMOVAL[1:])
+        lists[removed_table(name)] = losers.select("gid").hint("rebalance")
+        removed = rows_by_gid(pending, name, losers, count, touched)
+        entries.append(archive_duplicates(removed, specs[name]))
+    if entries:
+        pending.write(append={**lists, ARCHIVE: union_all(entries)})
+    return {name: count for name, count, _ in found}
+
+
 def archive_duplicates(removed: DataFrame, spec: TableSpec) -> DataFrame:
     """Removed rows as the archive keeps them: the key in columns and all else as JSON."""
     return removed.withColumn("rest", pack_json(spec.rest)).selectExpr(
@@ -130,32 +178,26 @@ def _deduplicate(
     store: Store, file_id: int, specs: Specs, marks: Mapping[str, int], max_gids: dict[str, int]
 ) -> int:
     def losers(key: tuple[str, ...]) -> DataFrame:
-        keys = _located_keys(store, [name for name in specs if specs[name].key == key], key)
-        tagged = (*key, "table_name")
-        winners = scratch_table(contested_keys(keys, tagged, _as_mark(marks)))
-        _, removed = split_duplicates(keys, winners, tagged)
-        return removed.selectExpr("*", f"{file_id}L AS replaced_in").select(*_REMOVAL)
+        names = [name for name in specs if specs[name].key == key]
+        found = find_losers(store, names, key, _as_mark(marks))
+        return found.selectExpr("*", f"{file_id}L AS replaced_in")
 
     def add_counts() -> None:
         if STATISTICS in store:
             counted = f"file_id = {file_id} AND table_name IN ({quoted(*specs)})"
-            raised = f"coalesce(dup_count, 0) + {per_table(counts)}"
-            total = F.expr(f"IF({counted}, {raised}, dup_count)")
-            pending.write(replace={STATISTICS: store[STATISTICS].withColumn("dup_count", total)})
+            total = f"IF({counted}, coalesce(dup_count, 0) + coalesce(count, 0), dup_count)"
+            counts = F.broadcast(removals.groupBy("table_name").count())
+            steps = store[STATISTICS].join(counts, "table_name", "left")
+            pending.write(replace={STATISTICS: steps.withColumn("dup_count", F.expr(total))})
 
     removals = checkpoint(union_all(map(losers, {spec.key for spec in specs.values()})))
-    per_file = _count_by_file(removals)
-    counts = {name: sum(files.values()) for name, files in per_file.items()}
     with store.transaction() as pending:
-        side_by_side(store.spark, lambda: _remove(pending, removals, per_file, specs), add_counts)
+        removed, _ = side_by_side(
+            store.spark, lambda: move_to_archive(pending, removals, specs), add_counts
+        )
         if specs.keys() >= set(KEYED) and _clean_up_to(store, marks):
             pending.state[_CLEAN] = {"folders": _folders(pending), "max_gids": max_gids}
-    return sum(counts.values())
-
-
-def _located_keys(version: Version, names: Sequence[str], key: Sequence[str]) -> DataFrame:
-    tables = {name: version.located(name) for name in names}
-    return stacked(tables, names, "_file", "gid", "file_id", *key)
+    return sum(removed.values())
 
 
 def _as_mark(marks: Mapping[str, int]) -> Mark:
@@ -176,26 +218,4 @@ def _clean_up_to(version: Version, marks: Mapping[str, int]) -> bool:
 
 
 def _folders(version: Version) -> dict[str, list[str]]:
-    return {name: list(version.tables[name].folders) for name in KEYED}
-
-
-def _count_by_file(removals: DataFrame) -> dict[str, dict[str, int]]:
-    counts: dict[str, dict[str, int]] = defaultdict(dict)
-    for name, file, count in removals.groupBy("table_name", "_file").count().collect():
-        counts[name][file] = count
-    return counts
-
-
-def _remove(pending: Transaction, removals: DataFrame, per_file: Mapping, specs: Specs) -> None:
-    """Move the rows named by ``table_name`` and ``gid`` to the archive."""
-
-    def remove_from(name: str) -> DataFrame:
-        size = pending.tables[name].size
-        losers = removals.where(f"table_name = {quoted(name)}").drop("table_name", "_file")
-        removed = remove_gids(pending, name, losers, per_file[name])
-        pending.note_size(name, size and size.without(sum(per_file[name].values())))
-        return archive_duplicates(removed, specs[name])
-
-    if per_file:
-        entries = concurrently(pending.spark, remove_from, per_file)
-        pending.write(append={ARCHIVE: union_all(entries)})
+    return {name: [*version.folders(name), *version.folders(removed_table(name))] for name in KEYED}

@@ -73,7 +73,8 @@ class Options:
     snapshot after it are skipped. ``snapshots`` is the folder for snapshots, if any are wanted.
     A delivery's second snapshot builds on its first, and that on ``snapshot_base``, if given.
     ``strict`` refuses a delivery with an unreadable record instead of loading the others. One
-    without any record is refused too, unless it ``may_be_empty``.
+    with a damaged archive is always refused, and so is one without any record, unless it
+    ``may_be_empty``.
     """
 
     refresh_at: datetime | None = None
@@ -114,7 +115,7 @@ def download_source(store: Store, folder: str) -> Source:
         name = entry.selectExpr(ledger.FILE_NAME).first()[0]
         if not name or not downloads.exists(name):
             raise DeliveryRefused(f"it has not been downloaded as {name!r}")
-        reader = read_archives if name.endswith(".zip") else read_dump
+        reader = read_archives if name.lower().endswith(".zip") else read_dump
         try:
             return reader(store.spark, f"{downloads.root}/{name}", file_id, register_of(store))
         except UnreadFiles as fault:
@@ -205,9 +206,9 @@ def initial_load(
 
 def _load(store: Store, file_id: int, records: Records, options: Options) -> None:
     """Publish the delivery's rows, its statistics and its status Updated together."""
-    if options.strict and not records.rejected.isEmpty():
+    if not (records.rejected if options.strict else records.incomplete()).isEmpty():
         _refuse(store, _only(store, file_id), records, options)
-        raise DeliveryRefused("it has unreadable records")
+        raise DeliveryRefused(f"it has unreadable {'records' if options.strict else 'archives'}")
     if STATISTICS not in store and any(name in store for name in KEYED):
         record_statistics(store)
 
@@ -244,7 +245,7 @@ def _give_up(store: Store, file_id: int, options: Options) -> None:
         if pending.state.pop(_UNDER_WAY, None) is not None:
             loaded = _as_loaded(store)
             pending.revert([*DERIVATIONS, REGISTRY, REGISTRY_HISTORY], loaded)
-            if (before := loaded.previous()) is None:
+            if (before := _before(loaded)) is None:
                 # The store was restored from a snapshot of this delivery and has no past.
                 take_out(pending, file_id)
             else:
@@ -277,10 +278,14 @@ def _backlog_report(store: Store, queue: DataFrame) -> DataFrame:
 def _as_loaded(store: Store) -> Store:
     """The first version in which the present delivery is under way."""
     version = Store(store.spark, store.root, store.version)
-    while (before := version.previous()) is not None and _UNDER_WAY in before.state:
+    while (before := _before(version)) is not None and _UNDER_WAY in before.state:
         version = before
     return version
 
 
+def _before(store: Store) -> Store | None:
+    return Store(store.spark, store.root, store.version - 1) if store.version > 1 else None
+
+
 def _only(store: Store, file_id: int) -> DataFrame:
     return store.spark.sql(f"SELECT {file_id}L AS file_id")

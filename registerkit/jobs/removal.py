@@ -1,49 +1,52 @@
-"""Taking rows out of stored tables by rewriting only the files that hold them."""
+"""Taking rows out of stored tables, at a cost that follows those rows and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from registerkit.operators import relational
-from registerkit.sources.store import Transaction
+from registerkit.operators.bloom import may_match
+from registerkit.operators.relational import broadcast_if_small, union_all
+from registerkit.plans.register import stacked
+from registerkit.sources.partitions import gid_ranges
+from registerkit.sources.store import Transaction, Version, removed_table, write_folder
 
 
-def remove_gids(
-    pending: Transaction, name: str, losers: DataFrame, per_file: Mapping[str, int]
-) -> DataFrame:
-    """Remove the rows that ``losers`` names by ``gid``, and return them with its other columns.
-
-    ``per_file`` counts them by the ``_file`` that holds them. The new files are in gid order
-    however many losers there are, so a filter on gid can go on skipping files.
-    """
-    details = [column for column in losers.columns if column != "gid"]
-    notes = losers.select("gid", F.struct(*details).alias("_loser"))
-
-    def mark(rows: DataFrame) -> DataFrame:
-        if sum(per_file.values()) <= relational.BROADCAST_ROWS:
-            marked = rows.join(F.broadcast(notes), "gid", "left")
-        else:
-            marked = _joined_in_order(rows, notes)
-        flagged = marked.selectExpr("*", "_loser IS NOT NULL AS _out")
-        return flagged.sortWithinPartitions("_out", "gid")
+def removed_gids(version: Version, names: Iterable[str]) -> DataFrame | None:
+    """``(table_name, gid)`` of the removed rows that register tables still hold, if any do."""
+    lists = {name: version[removed_table(name)] for name in names if removed_table(name) in version}
+    return stacked(lists, lists, "gid") if lists else None
 
-    return pending.rewrite(name, per_file, mark).select("*", "_loser.*").drop("_loser")
 
+def rows_by_gid(
+    version: Version, name: str, wanted: DataFrame, count: int, ranges: Collection[int]
+) -> DataFrame:
+    """The ``count`` written rows that ``wanted`` names by ``gid``, with its other columns.
 
-def remove_where(pending: Transaction, name: str, condition: str) -> None:
-    """Remove the rows that meet a SQL condition."""
-    holders = pending.located(name).where(condition).select("_file").distinct().collect()
+    Only their gid ``ranges`` are read, and hardly any other row is shuffled.
+    """
+    rows = version.written(name, gid_ranges().holding(version.folders(name), ranges))
+    if count > relational.BROADCAST_ROWS:
+        rows = may_match(rows, wanted, ["gid"], count)
+    return rows.join(broadcast_if_small(wanted, count), "gid")
+
+
+def drop_where(pending: Transaction, name: str, condition: str) -> None:
+    """Write the folders that hold rows which meet a SQL condition again, without those rows."""
+    ranges, folders = gid_ranges(), pending.folders(name)
+    loose = ranges.loose(folders)
+    ranged = [folder for folder in folders if folder not in loose]
+    places = [([folder], f"{at} AS loose") for at, folder in enumerate(loose)]
+    places += [(ranged, f"{ranges.value} AS gid_range")] if ranged else []
+    hits = union_all(
+        pending.written(name, group).where(condition).selectExpr(place) for group, place in places
+    )
+    hits = [hit.asDict() for hit in hits.distinct().collect()]
+    in_loose, in_ranges = ({hit.get(column) for hit in hits} for column in ("loose", "gid_range"))
+    holders = [folder for at, folder in enumerate(loose) if at in in_loose]
+    holders += [folder for folder in ranged if ranges.of(folder) in in_ranges]
     if holders:
-        out = f"({condition}) <=> true AS _out"
-        pending.rewrite(name, [file for (file,) in holders], lambda rows: rows.selectExpr("*", out))
-
-
-def _joined_in_order(rows: DataFrame, notes: DataFrame) -> DataFrame:
-    """A left join by ranges of the unique gid: one shuffle, where a join and a sort take two."""
-    both = relational.union_all([rows.withColumn("_is_row", F.lit(True)), notes])
-    note = F.first("_loser", ignorenulls=True).over(Window.partitionBy("gid"))
-    noted = both.repartitionByRange("gid").withColumn("_loser", note)
-    return noted.where("_is_row").drop("_is_row")
+        staying = pending.written(name, holders).where(f"({condition}) IS NOT TRUE")
+        pending.swap(name, holders, [write_folder(name, staying, pending.new_folder(name))])

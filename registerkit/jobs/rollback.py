@@ -12,11 +12,11 @@ from registerkit.functions.sql import quoted
 from registerkit.jobs.compact import compact
 from registerkit.jobs.declare import register_of
 from registerkit.jobs.ledger import finish_deliveries
-from registerkit.jobs.removal import remove_where
+from registerkit.jobs.removal import drop_where
 from registerkit.model import ARCHIVE, LEDGER, LOAD_LOG, STATISTICS, TableSpec
 from registerkit.plans.statistics import latest_delivery
 from registerkit.session import concurrently
-from registerkit.sources.store import Store, Transaction
+from registerkit.sources.store import Store, Transaction, removed_table
 
 
 def roll_back_delivery(store: Store, file_id: int) -> None:
@@ -33,21 +33,22 @@ def roll_back_delivery(store: Store, file_id: int) -> None:
 def take_out(pending: Transaction, file_id: int) -> None:
     """Drop a delivery's rows, archive, statistics and load log, and put back what it displaced.
 
-    Only the files that hold a row of the delivery are rewritten.
+    Only the folders that hold a row of the delivery are rewritten. A displaced row comes back from
+    the archive if compaction has dropped it, and otherwise just stops being listed as removed.
     """
     own, specs = f"file_id = {file_id}", register_of(pending)
-    names = [name for name in (*specs, ARCHIVE, STATISTICS, LOAD_LOG) if name in pending]
-    # A row that a stream has hidden would stay hidden when it comes back.
-    compact(pending, [name for name in names if pending.tables[name].hidden])
+    # An entry that a stream has superseded could be written again once the gids are free.
+    if removed_table(ARCHIVE) in pending:
+        compact(pending, [ARCHIVE])
     archived = pending[ARCHIVE].where(own)
-    concurrently(pending.spark, lambda name: remove_where(pending, name, own), names)
-    pending.write(
-        append={
-            name: unarchive(archived, spec).where(f"NOT {own}").orderBy("gid")
-            for name, spec in specs.items()
-            if spec.key and name in names
-        }
-    )
+
+    def undo(name: str) -> None:
+        if name in specs and specs[name].key:
+            _put_back(pending, specs[name], archived, own)
+        drop_where(pending, name, own)
+
+    names = [name for name in (*specs, ARCHIVE, STATISTICS, LOAD_LOG) if name in pending]
+    concurrently(pending.spark, undo, names)
 
 
 def unarchive(archive: DataFrame, spec: TableSpec, **notes: str) -> DataFrame:
@@ -57,3 +58,15 @@ def unarchive(archive: DataFrame, spec: TableSpec, **notes: str) -> DataFrame:
     rest = F.inline(F.array(unpack_json("rest", spec.rest)))
     unpacked = entries.select("gid", *spec.archived_key, *noted, rest)
     return unpacked.select(*spec.schema.names, *notes)
+
+
+def _put_back(pending: Transaction, spec: TableSpec, archived: DataFrame, own: str) -> None:
+    """Restore the archived rows but for the delivery's ``own``, which leave the list as well."""
+    returning, lists = unarchive(archived, spec).where(f"NOT {own}"), {}
+    if removed_table(spec.name) in pending:
+        listed = pending[removed_table(spec.name)]
+        leaving = pending.written(spec.name).where(own).select("gid")
+        unlisted = returning.select("gid").union(leaving)
+        lists = {removed_table(spec.name): listed.join(unlisted, "gid", "left_anti")}
+        returning = returning.join(listed, "gid", "left_anti")
+    pending.write(replace=lists, append={spec.name: returning.orderBy("gid")})

@@ -1,30 +1,30 @@
 """Backups. A snapshot has every table of a store, and can be opened and read like one.
 
-A store never changes a file, so a snapshot keeps the copy of each file in a folder named after it.
-A later snapshot that is given the earlier one as its *base* lists those folders instead of copying
-the files again. No snapshot needs the store, but one with a base needs that base.
+A store never changes a folder, and each folder of a register table is a range of gids: one load, or
+one partition that compaction made. A snapshot names its copy after that folder. A later snapshot
+with the earlier one as its *base* points to those copies, and neither reads nor writes their rows.
+No snapshot needs the store, but one with a base needs that base.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections import defaultdict
 from hashlib import sha256
-from posixpath import basename, dirname
+from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.jobs.setup import unused_store
+from registerkit.model import KEY_STATE
 from registerkit.operators.relational import union_tagged, with_every
 from registerkit.session import concurrently
-from registerkit.sources.store import PARTITIONED_BY, Store, Stored, Transaction, data_files
+from registerkit.sources.partitions import gid_ranges
+from registerkit.sources.store import Store, Stored, Transaction, write_folder
 
 BEFORE_CLEANING, AFTER_CLEANING = "dups", "de_duplicated"
 
-# Spark writes the same local file as ``file:/x`` in one place and ``file:///x`` in another.
-_SCHEME = "^[^/]*/+"
+_COPY_OF = "-copy-of-"
 
 
 def snapshot_root(folder: str, file_id: int, stage: str) -> str:
@@ -37,24 +37,12 @@ def snapshot_tables(
 ) -> Store:
     """Export every table to ``<folder>/<file_id>-<stage>``, unless that snapshot is complete.
 
-    Files that the snapshot at ``base`` holds already are not copied again. If there is no complete
+    What the snapshot at ``base`` holds already is not copied again. If there is no complete
     snapshot there, everything is.
     """
     snapshot = _Snapshot(store.spark, snapshot_root(folder, file_id, stage))
-    if snapshot.version:
-        return snapshot
-    earlier = Store(store.spark, base).tables if base else {}
-
-    def export(name: str) -> None:
-        if store.tables[name].hidden or name in PARTITIONED_BY:
-            pending.write(replace={name: store[name]})
-        else:
-            pending.tables[name] = _copy_files(
-                store, name, pending.new_folder(name), earlier.get(name)
-            )
-
-    with _copying(store, snapshot) as pending:
-        concurrently(store.spark, export, [name for name in store.tables if name in store])
+    if not snapshot.version:
+        _copy(store, snapshot, Store(store.spark, base) if base else None)
     return snapshot
 
 
@@ -63,9 +51,7 @@ def restore_snapshot(snapshot: Store, root: str) -> Store:
     if not snapshot.version:
         raise FileNotFoundError(f"there is no complete snapshot at {snapshot.root}")
     store = unused_store(snapshot.spark, root)
-    tables = {name: snapshot[name] for name in snapshot.tables if name in snapshot}
-    with _copying(snapshot, store) as pending:
-        pending.write(replace=tables)
+    _copy(snapshot, store)
     return store
 
 
@@ -96,28 +82,39 @@ class _Snapshot(Store):
         return ".." + listed[len(parent) :] if listed.startswith(f"{parent}/") else listed
 
 
-@contextmanager
-def _copying(source: Store, target: Store) -> Iterator[Transaction]:
-    """Publish the rows that the block copies, with the schemas, sizes and state of ``source``."""
+def _copy(source: Store, target: Store, base: Store | None = None) -> None:
+    """Publish the tables and state of one store in another. Streams make their key state anew."""
+
+    def copy_table(name: str) -> None:
+        folders = _copy_folders(source, pending, name, base.folders(name) if base else ())
+        pending.tables[name] = Stored(source.tables[name].schema, tuple(sorted(folders)))
+
     with target.transaction() as pending:
-        pending.tables = {name: Stored(table.schema) for name, table in source.tables.items()}
         pending.state = dict(source.state)
-        yield pending
-        for name, table in source.tables.items():
-            pending.note_size(name, table.size)
-
-
-def _copy_files(store: Store, name: str, folder: str, earlier: Stored | None) -> Stored:
-    """A copy of a table, for which only the files that ``earlier`` lacks are read."""
-    schema, rows = store.tables[name].schema, store.located(name)
-    files = {sha256(re.sub(_SCHEME, "", file).encode()).hexdigest() for file in rows.inputFiles()}
-    usable = earlier.folders if earlier and earlier.schema == schema else ()
-    copies = {basename(path).removeprefix("_file="): path for path in usable}
-    shared = {file: path for file, path in copies.items() if file in files}
-    if shared and len(shared) == len(files):
-        return Stored(schema, tuple(shared.values()))
-    named = rows.withColumn("_file", F.sha2(F.regexp_replace("_file", _SCHEME, ""), 256))
-    new = named.where(~F.col("_file").isin(list(shared)))
-    order = ["_file", *(["gid"] if "gid" in schema.names else [])]
-    new.sortWithinPartitions(*order).write.partitionBy("_file").parquet(folder)
-    return Stored(schema, (*shared.values(), *data_files(store.spark, folder)) or (folder,))
+        concurrently(source.spark, copy_table, [n for n in source.tables if n != KEY_STATE])
+
+
+def _copy_folders(
+    source: Store, pending: Transaction, name: str, earlier: tuple[str, ...]
+) -> list[str]:
+    """Copies of a table's folders: ``earlier`` ones, and one Spark job for each write they lack."""
+    ranges, copies, lacking = gid_ranges(), [], defaultdict(list)
+
+    def written_as(folder: str) -> str:
+        return folder if ranges.of(folder) is None else dirname(folder)
+
+    known = {(written_as(copy).rpartition(_COPY_OF)[2], ranges.of(copy)): copy for copy in earlier}
+    for folder in source.folders(name):
+        origin = sha256(written_as(folder).encode()).hexdigest()[:32]
+        if copy := known.get((origin, ranges.of(folder))):
+            copies.append(copy)
+        else:
+            lacking[origin].append(folder)
+    for origin, folders in lacking.items():
+        rows, target = source.written(name, folders), pending.new_folder(name) + _COPY_OF + origin
+        if ranges.loose(folders):
+            copies.append(write_folder(name, rows, target))
+        else:
+            in_order = ranges.label(rows).sortWithinPartitions(ranges.column, "gid")
+            copies += ranges.write(in_order, target)
+    return copies

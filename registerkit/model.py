@@ -66,6 +66,9 @@ LOAD_LOG = "load_log"
 QUARANTINE = "quarantined_record"
 REGISTRY = "refresh_registry"
 REGISTRY_HISTORY = "refresh_history"
+COLUMN_STATISTICS = "column_statistics"
+KEY_STATE = "stream_key_state"
+TABLE_SIZES = "stream_table_size"
 
 
 @dataclass(frozen=True)

@@ -28,6 +28,10 @@ class Files:
         """Whether there is such a file or folder."""
         return self._system.exists(self._at(path))
 
+    def size(self) -> int:
+        """The bytes in all files below the root."""
+        return self._system.getContentSummary(self._at("")).getLength()
+
     def read(self, path: str) -> str:
         """The text of a file."""
         stream = self._system.open(self._at(path))

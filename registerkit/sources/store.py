@@ -1,25 +1,24 @@
 """A folder of Parquet tables that change together.
 
 Spark writes every change to a new folder, and nothing is overwritten or deleted. A small
-numbered JSON file lists the folders that make up each table, and writing the next such file
-publishes a change. So readers keep the version they opened, appending never rewrites a table,
-and a job that stops halfway leaves no trace. One job writes to a store at a time.
+numbered JSON file points to the folders of each table, and writing the next such file publishes a
+change. So readers keep the version they opened, appending never rewrites a table, and a job that
+stops halfway leaves no trace. One job writes to a store at a time.
 
-Rows leave a table in one of two ways. A batch job rewrites the files that hold them, and no
-others. A stream only lists them as hidden, and leaves the rewriting to a later compaction.
+To remove rows, a job appends their keys to the ordinary table ``<name>_removed``. Reading a table
+by its name is an anti-join with that one, until compaction has dropped the rows for good.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from dataclasses import replace as changed
 from posixpath import dirname
-from typing import Any, NamedTuple
-from urllib.parse import unquote
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,33 +28,26 @@ from registerkit.operators.relational import union_all
 from registerkit.session import concurrently, literal_rows
 from registerkit.sources.files import Files
 
-PARTITIONED_BY = {QUARANTINE: ("file_id",)}
-
-
-class Size(NamedTuple):
-    """The rows in a register table, and the highest gid that it has given out."""
-
-    row_count: int
-    max_gid: int
-
-    def without(self, rows: int) -> Size:
-        """The size after some rows have left."""
-        return Size(self.row_count - rows, self.max_gid)
+_PARTITIONED_BY = {QUARANTINE: ("file_id",)}
 
 
 @dataclass(frozen=True)
 class Stored:
-    """A table: its schema and the Parquet folders, or single files, that hold its rows.
-
-    The ``hidden`` folders name, by the columns ``hidden_by``, rows that no longer count. ``size``
-    is kept by the jobs that know it, and any other write forgets it.
-    """
+    """A table: its schema and the Parquet folders that hold its rows."""
 
     schema: StructType
     folders: tuple[str, ...] = ()
-    hidden: tuple[str, ...] = ()
-    hidden_by: tuple[str, ...] = ()
-    size: Size | None = None
+
+
+def removed_table(name: str) -> str:
+    """The table that lists, by whichever of its columns, the rows that have left a table."""
+    return f"{name}_removed"
+
+
+def write_folder(name: str, rows: DataFrame, folder: str) -> str:
+    """Write rows of a table to a new folder, and return that."""
+    rows.write.partitionBy(*_PARTITIONED_BY.get(name, ())).parquet(folder)
+    return folder
 
 
 class Version:
@@ -69,40 +61,43 @@ class Version:
         self._opened: dict[str, tuple[Stored, DataFrame]] = {}
 
     def __contains__(self, name: str) -> bool:
-        """Whether anything was ever written to the table."""
-        return name in self.tables and bool(self.tables[name].folders)
+        """Whether anything has been written to the table."""
+        return bool(self.folders(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._visible(name, self._all_rows(name))
+        return self.kept(name, self.written(name))
 
-    def located(self, name: str) -> DataFrame:
-        """A table with the ``_file`` that holds each row."""
-        file = "_metadata.file_path" if name in self else "string(NULL)"
-        return self._visible(name, self._all_rows(name).selectExpr("*", f"{file} AS _file"))
+    def folders(self, name: str) -> tuple[str, ...]:
+        """Where the rows of a table lie; nowhere if there is no such table."""
+        return self.tables[name].folders if name in self.tables else ()
 
-    def _visible(self, name: str, rows: DataFrame) -> DataFrame:
+    def written(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """All rows in a table's folders, or in some of them, whether removed or not."""
         table = self.tables[name]
-        if not table.hidden:
-            return rows
-        keys = StructType([table.schema[column] for column in table.hidden_by])
-        hidden = self.spark.read.schema(keys).parquet(*table.hidden)
-        return rows.join(hidden, keys.names, "left_anti").select(*rows.columns)
-
-    def _all_rows(self, name: str) -> DataFrame:
-        table = Stored(self.tables[name].schema, self.tables[name].folders)
-        opened_as, df = self._opened.get(name, (None, None))
+        if folders is not None and tuple(folders) != table.folders:
+            return self._open(name, folders)
+        opened_as, rows = self._opened.get(name, (None, None))
         if opened_as != table:
-            df = self._open(name, table)
-            self._opened[name] = table, df
-        return df
+            rows = self._open(name, table.folders)
+            self._opened[name] = table, rows
+        return rows
 
-    def _open(self, name: str, table: Stored) -> DataFrame:
-        if not table.folders:
-            return literal_rows(self.spark, [], table.schema)
-        reader = self.spark.read.schema(table.schema)
-        if name in PARTITIONED_BY:
-            return union_all(map(reader.parquet, table.folders)).select(*table.schema.names)
-        return reader.parquet(*table.folders)
+    def kept(self, name: str, rows: DataFrame) -> DataFrame:
+        """Those of a table's written rows that have not been removed."""
+        if removed_table(name) not in self:
+            return rows
+        removed = self.written(removed_table(name))
+        return rows.join(removed, removed.columns, "left_anti").select(*rows.columns)
+
+    def _open(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """Spark finds the columns in the names of subfolders only below one folder at a time."""
+        schema = self.tables[name].schema
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(schema)
+        apart = [f for f in folders if name in _PARTITIONED_BY or f"/tables/{name}/" not in f]
+        groups = [[folder] for folder in apart] + [[f for f in folders if f not in apart]]
+        return union_all(reader.parquet(*group).select(schema.names) for group in groups if group)
 
 
 class Transaction(Version):
@@ -111,6 +106,8 @@ class Transaction(Version):
     def __init__(self, store: Store):
         super().__init__(store.spark, store.tables, store.state)
         self._root, self._opened = store.root, store._opened
+        self._start = Version(store.spark, store.tables, store.state)
+        self._lock = threading.Lock()
 
     def write(
         self,
@@ -121,57 +118,42 @@ class Transaction(Version):
         frames = {**(replace or {}), **(append or {})}
 
         def write_one(name: str) -> None:
-            df = frames[name]
             earlier = self.tables.get(name) if name in (append or {}) else None
             schema = earlier.schema if earlier else STORE_SCHEMAS.get(name)
-            if schema:
-                df = df.to(schema)
-            folder = self.new_folder(name)
-            df.write.partitionBy(*PARTITIONED_BY.get(name, ())).parquet(folder)
-            table = earlier or Stored(schema or df.schema.toNullable())
-            self.tables[name] = changed(table, folders=(*table.folders, folder), size=None)
+            rows = frames[name].to(schema) if schema else frames[name]
+            folder = write_folder(name, rows, self.new_folder(name))
+            if earlier:
+                self.swap(name, [], [folder])
+            else:
+                self._set(name, Stored(schema or rows.schema.toNullable(), (folder,)))
 
         concurrently(self.spark, write_one, frames)
 
-    def rewrite(
-        self, name: str, files: Iterable[str], mark: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Write some files of a table again, without the rows that ``mark`` sets ``_out`` for.
+    def appended(self, name: str) -> DataFrame:
+        """The rows that this transaction has written to a table."""
+        earlier = set(self._start.folders(name))
+        return self.written(name, [f for f in self.folders(name) if f not in earlier])
 
-        ``files`` come from :meth:`located`. The marked rows, of which there must be some, are
-        written in the same pass and returned.
-        """
-        table = self.tables[name]
-        replaced, kept = self._part_with(table, set(map(unquote, files)))
-        rows = mark(self.spark.read.schema(table.schema).parquet(*replaced))
-        folder = self.new_folder(name)
-        rows.write.partitionBy("_out").parquet(folder)
-        if Files(self.spark, folder).exists("_out=false"):
-            kept.append(f"{folder}/_out=false")
-        self.tables[name] = changed(table, folders=tuple(kept), size=None)
-        return self.spark.read.schema(rows.drop("_out").schema).parquet(f"{folder}/_out=true")
-
-    def hide(self, name: str, keys: DataFrame) -> None:
-        """Leave out, from now on, the rows with these values. A table is hidden by one key."""
-        table, folder = self.tables[name], self.new_folder(name)
-        if table.hidden and list(table.hidden_by) != keys.columns:
-            raise ValueError(f"rows of {name} are hidden by {', '.join(table.hidden_by)}")
-        keys.write.parquet(folder)
-        hidden = (*table.hidden, folder)
-        self.tables[name] = changed(table, hidden=hidden, hidden_by=tuple(keys.columns))
-
-    def note_size(self, name: str, size: Size | None) -> None:
-        """Save later jobs the scan for a table's size."""
-        self.tables[name] = changed(self.tables[name], size=size)
+    def changed_tables(self) -> list[str]:
+        """The tables that this transaction has changed so far."""
+        names = list(self.tables)
+        return [name for name in names if self.folders(name) != self._start.folders(name)]
+
+    def swap(self, name: str, old: Iterable[str], new: Iterable[str]) -> None:
+        """Point a table to ``new`` folders in place of some ``old`` ones."""
+        with self._lock:
+            table, old = self.tables[name], set(old)
+            staying = (folder for folder in table.folders if folder not in old)
+            self.tables[name] = Stored(table.schema, (*staying, *new))
 
     def attach(self, name: str, path: str) -> None:
-        """Make existing Parquet data the whole table, without copying it. It is only ever read."""
+        """Make existing Parquet data the whole table, without copying it. It must never change."""
         schema = self.tables[name].schema if name in self.tables else SCHEMAS[name]
-        self.tables[name] = Stored(schema, (Files(self.spark, path).root,))
+        self._set(name, Stored(schema, (Files(self.spark, path).root,)))
 
-    def revert(self, names: Iterable[str], earlier: Version) -> None:
+    def revert(self, names: Sequence[str], earlier: Version) -> None:
         """Make the named tables what they were in an earlier version."""
-        for name in names:
+        for name in (*names, *map(removed_table, names)):
             self.tables.pop(name, None)
             if name in earlier.tables:
                 self.tables[name] = earlier.tables[name]
@@ -180,16 +162,9 @@ class Transaction(Version):
         """An unused path for rows of a table."""
         return f"{self._root}/tables/{name}/{uuid.uuid4().hex}"
 
-    def _part_with(self, table: Stored, files: set[str]) -> tuple[list[str], list[str]]:
-        """The paths that must be rewritten to replace some files, and those that can stay."""
-        parents = set(map(dirname, files))
-        paths = []
-        for folder in table.folders:
-            paths += data_files(self.spark, folder) if folder in parents else [folder]
-        # A file in a subfolder takes column values from its path, so its whole folder has to go.
-        nested = files.difference(paths)
-        replaced = {p for p in paths if p in files or any(f.startswith(f"{p}/") for f in nested)}
-        return sorted(replaced), [path for path in paths if path not in replaced]
+    def _set(self, name: str, table: Stored) -> None:
+        self.tables[name] = table
+        self.tables.pop(removed_table(name), None)
 
 
 class Store(Version):
@@ -208,12 +183,15 @@ class Store(Version):
         """Move on to what others have published since, or to the numbered ``version``."""
         version = self._latest() if version is None else version
         if version != self.version:
-            self.tables, self.state = self._load(version)
-            self.version = version
-
-    def previous(self) -> Store | None:
-        """The version before this one, if there is any."""
-        return Store(self.spark, self.root, self.version - 1) if self.version > 1 else None
+            listing = json.loads(self._files.read(_version_file(version)))
+            self.tables = {
+                name: Stored(
+                    StructType.fromJson(table["schema"]),
+                    tuple(map(self._absolute, table["folders"])),
+                )
+                for name, table in listing["tables"].items()
+            }
+            self.state, self.version = listing["state"], version
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -238,9 +216,6 @@ class Store(Version):
             name: {
                 "schema": table.schema.jsonValue(),
                 "folders": list(map(self._relative, table.folders)),
-                "hidden": list(map(self._relative, table.hidden)),
-                "hidden_by": table.hidden_by,
-                "size": table.size,
             }
             for name, table in pending.tables.items()
         }
@@ -249,46 +224,10 @@ class Store(Version):
         self.version += 1
         self.tables, self.state = dict(pending.tables), dict(pending.state)
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Folders and files that the last versions do not read, which an operator may delete."""
-        if keep_versions < 1:
-            raise ValueError("the latest version has to be kept")
-        kept = range(max(self.version - keep_versions, 0) + 1, self.version + 1)
-        in_use = {
-            path
-            for number in kept
-            for table in self._load(number)[0].values()
-            for path in (*table.folders, *table.hidden)
-        }
-        partly_used = {dirname(path) for path in in_use}
-        partly_used |= set(map(dirname, partly_used))
-
-        def unused_in(folder: str) -> Iterator[str]:
-            for path in data_files(self.spark, folder):
-                if path not in in_use:
-                    yield from unused_in(path) if path in partly_used else [path]
-
-        tables = data_files(self.spark, f"{self.root}/tables")
-        return [path for table in tables for path in unused_in(table)]
-
     def _latest(self) -> int:
         numbers = (name.removesuffix(".json") for name in self._files.names("versions"))
         return max((int(number) for number in numbers if number.isdigit()), default=0)
 
-    def _load(self, number: int) -> tuple[dict[str, Stored], dict[str, Any]]:
-        listing = json.loads(self._files.read(_version_file(number)))
-        tables = {
-            name: Stored(
-                StructType.fromJson(table["schema"]),
-                tuple(map(self._absolute, table["folders"])),
-                tuple(map(self._absolute, table.get("hidden", ()))),
-                tuple(table.get("hidden_by", ())),
-                Size(*table["size"]) if table.get("size") else None,
-            )
-            for name, table in listing["tables"].items()
-        }
-        return tables, listing["state"]
-
     def _relative(self, folder: str) -> str:
         """The store's own folders are listed without its root, so that it can be moved."""
         return "." + folder[len(self.root) :] if folder.startswith(f"{self.root}/") else folder
@@ -299,11 +238,5 @@ class Store(Version):
         return self.root + folder[1:] if folder.startswith("./") else folder
 
 
-def data_files(spark: SparkSession, folder: str) -> list[str]:
-    """What Spark would read in a folder, which leaves out markers such as ``_SUCCESS``."""
-    names = Files(spark, folder).names("")
-    return [f"{folder}/{name}" for name in names if "=" in name or name[0] not in "._"]
-
-
 def _version_file(number: int) -> str:
     return f"versions/{number:08d}.json"

@@ -12,7 +12,7 @@ from registerkit.operators.relational import distinct_on, skew_join
 from registerkit.operators.temporal import has_begun
 from registerkit.plans.register import Register
 from registerkit.session import scratch_table
-from registerkit.sources.store import Store, Transaction
+from registerkit.sources.store import Store, Transaction, removed_table
 from registerkit.streaming.sink import write_to_store
 
 
@@ -28,7 +28,7 @@ def stream_current(
 
     When a late row closes that version, another must take its place. So all versions that could
     count are kept too, and each batch decides again for the things that it touches. The order in
-    which rows arrive does not matter. A batch hides the rows that it ends and appends their
+    which rows arrive does not matter. A batch removes the rows that it ends and appends their
     successors, each with the version of the store since which it is current.
     """
     current, candidates = current_table(name), f"{current_table(name)}_candidates"
@@ -43,7 +43,7 @@ def stream_current(
             winners = scratch_table(winners)
             held = pending[current].join(touched, ID, "left_semi").select("gid", "since_version")
             held = scratch_table(held)
-            pending.hide(current, held.join(winners, "gid", "left_anti"))
+            pending.write(append={removed_table(current): held.join(winners, "gid", "left_anti")})
             winners = winners.join(held, "gid", "left_anti")
         pending.write(append={current: stamped(winners)})
 

@@ -1,44 +1,39 @@
-"""Streams of delivered records and of register rows.
+"""Streams of zipped deliveries, of delivered records and of register rows.
 
 Any old key can come again, and the last row wins. Streaming ``dropDuplicates`` keeps the first
-and a watermark forgets keys, so the stored register itself is the state.
+and a watermark forgets keys, so the state is a table of the store; see :mod:`.keys`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from registerkit import model
 from registerkit.functions.sql import per_table, quoted
+from registerkit.jobs.declare import declare_tables, register_of
 from registerkit.jobs.ledger import finish_deliveries
-from registerkit.jobs.load import Loaded, append_records, newly_loaded
+from registerkit.jobs.load import Loaded, Size, append_records
 from registerkit.jobs.refresh import refresh
-from registerkit.model import (
-    ARCHIVE,
-    BEGIN,
-    KEYED,
-    LEDGER,
-    LOAD_LOG,
-    QUARANTINE,
-    REGISTER,
-    STATISTICS,
-)
+from registerkit.model import ARCHIVE, BEGIN, LEDGER, LOAD_LOG, QUARANTINE, STATISTICS, TABLE_SIZES
 from registerkit.operators.relational import union_all, upsert
 from registerkit.plans import ledger
-from registerkit.plans.register import stacked
-from registerkit.plans.statistics import IS_KEYED
-from registerkit.session import scratch_table, side_by_side
-from registerkit.sources.records import parse_json_records, read_json_records
+from registerkit.session import literal_rows, scratch_table, side_by_side
+from registerkit.sources.exchange import read_archive_table
+from registerkit.sources.records import Records, parse_json_records, read_json_records
 from registerkit.sources.store import Store, Transaction, Version
+from registerkit.streaming.keys import keeping_keys
 from registerkit.streaming.sink import write_to_store
 from registerkit.streaming.successors import archive_replaced
 
 DELIVERY_PROGRESS = "delivery_progress"
 _PER_TABLE = ["file_id", "table_name"]
 _RECORD = ["file_id", "record_id"]
+_SIZES = model.struct(table_name=model.STRING, row_count=model.LONG, max_gid=model.LONG)
 
 
 def stream_deltas(
@@ -49,6 +44,7 @@ def stream_deltas(
     Records count in the order of ``file_id`` and ``record_id``, whichever batch brings them. One
     that has been loaded or quarantined before, by any job, is passed over. Only pending deliveries
     become Updated. With ``refresh_at``, the derived tables are published with each batch.
+    Tables that have been declared to the store are loaded like the others.
     """
 
     def load(pending: Transaction, batch: DataFrame) -> None:
@@ -59,9 +55,11 @@ def stream_deltas(
         if unseen.isEmpty():
             return
         due = ledger.pending(pending[LEDGER]).join(unseen.select("file_id").distinct(), "file_id")
+        records = read_json_records(unseen, register_of(pending))
+        deliveries = union_all([_seen(pending, first), unseen]).select("file_id").distinct()
         side_by_side(
             store.spark,
-            lambda: _absorb(pending, store, unseen, first),
+            lambda: _absorb(pending, records, deliveries, by_origin=True),
             lambda: finish_deliveries(pending, due, "Updated", datetime.now(timezone.utc)),
         )
         if refresh_at:
@@ -70,6 +68,43 @@ def stream_deltas(
     return write_to_store(raw, store, "deltas", load, every)
 
 
+def stream_archives(
+    archives: DataFrame,
+    store: Store,
+    declared: Iterable[model.TableSpec] = (),
+    every: str | None = None,
+) -> StreamingQuery:
+    """Load and de-duplicate zipped deliveries as they arrive, the ``declared`` tables included.
+
+    ``archives`` brings whole deliveries, as ``(archive_id, file_id, content)``. Those that are not
+    pending in the ledger are passed over. One with a damaged archive loads nothing, ends Error and
+    holds up no other. Damaged archives and unsound records are quarantined.
+    """
+    declare_tables(store, declared)
+
+    def load(pending: Transaction, batch: DataFrame) -> None:
+        waiting = ledger.pending(pending[LEDGER]).select("file_id")
+        due = scratch_table(waiting.join(batch.select("file_id").distinct(), "file_id"))
+        if due.isEmpty():
+            return
+        records = read_archive_table(due.join(batch, "file_id"), register_of(pending))
+        failed = scratch_table(records.incomplete())
+        whole = due.join(failed, "file_id", "left_anti")
+        readable = {
+            name: rows.join(failed, "file_id", "left_anti")
+            for name, rows in records.readable.items()
+        }
+
+        def finish() -> None:
+            for deliveries, status in ((whole, "Updated"), (failed, "Error")):
+                finish_deliveries(pending, deliveries, status, datetime.now(timezone.utc))
+
+        loadable = Records(readable, records.rejected)
+        side_by_side(store.spark, lambda: _absorb(pending, loadable, whole), finish)
+
+    return write_to_store(archives, store, "archives", load, every)
+
+
 def stream_versions(
     rows: DataFrame, store: Store, name: str, every: str | None = None
 ) -> StreamingQuery:
@@ -81,13 +116,14 @@ def stream_versions(
     def add(pending: Transaction, batch: DataFrame) -> None:
         if name in pending:
             lowest = batch.selectExpr("coalesce(min(gid), 0)").first()[0]
-            archived = pending[ARCHIVE].where(f"table_name = {quoted(name)}")
-            known = pending[name].select("gid").union(archived.select("gid"))
+            archived = pending.written(ARCHIVE).where(f"table_name = {quoted(name)}")
+            known = pending.written(name).select("gid").union(archived.select("gid"))
             batch = batch.join(known.where(f"gid >= {lowest}"), "gid", "left_anti")
-        pending.write(append={name: batch})
-        table = pending.tables[name]
-        appended = store.spark.read.schema(table.schema).parquet(table.folders[-1])
-        archive_replaced(pending, store, {name: appended}, [name])
+        with keeping_keys(pending):
+            pending.write(append={name: batch})
+            pending.tables.pop(TABLE_SIZES, None)
+            if (spec := register_of(pending)[name]).key:
+                archive_replaced(pending, {name: spec})
 
     return write_to_store(rows, store, f"versions-{name}", add, every)
 
@@ -95,7 +131,7 @@ def stream_versions(
 def stream_progress(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep running counts of good and bad records per delivery and table."""
     counts = (
-        parse_json_records(raw)
+        parse_json_records(raw, register_of(store))
         .groupBy(*_PER_TABLE)
         .agg(
             F.expr("count(*) AS record_count"),
@@ -120,25 +156,48 @@ def _seen(version: Version, first: int) -> DataFrame:
     return union_all(logs).where(f"file_id >= {first} AND source_part = ''").select(*_RECORD)
 
 
-def _absorb(pending: Transaction, before: Version, raw: DataFrame, first: int) -> None:
-    """Append the records, then archive duplicates and take statistics per delivery."""
-    loaded = append_records(pending, read_json_records(raw))
-    arrived = newly_loaded(pending, loaded)
-    added = stacked(arrived, REGISTER, "file_id", "1L AS new_rows", "gid AS max_gid")
-    changes = union_all([added, archive_replaced(pending, before, arrived, KEYED, by_origin=True)])
-    deliveries = _seen(pending, first).select("file_id").distinct()
-    restated = _restated(pending, deliveries, changes, loaded)
-    pending.write(replace={STATISTICS: upsert(pending[STATISTICS], restated, _PER_TABLE)})
+def _absorb(
+    pending: Transaction, records: Records, deliveries: DataFrame, by_origin: bool = False
+) -> None:
+    """Append the records, then archive duplicates and take the statistics of ``deliveries``.
+
+    The tables' sizes are handed from batch to batch, so only the first one counts their rows.
+    """
+    keyed = {name: spec for name, spec in register_of(pending).items() if spec.key}
+    with keeping_keys(pending):
+        noted = pending[TABLE_SIZES].collect() if TABLE_SIZES in pending else []
+        loaded = append_records(pending, records, {name: Size(*size) for name, *size in noted})
+        removed, dup_counts = archive_replaced(pending, keyed, by_origin)
+        sizes = {
+            t.table_name: Size(t.row_count - removed.get(t.table_name, 0), t.max_gid)
+            for t in loaded
+        }
+        log = pending.appended(LOAD_LOG)
+        added = log.selectExpr(*_PER_TABLE, "1L AS new_rows", "gid AS max_gid")
+        restated = _restated(pending, deliveries, union_all([added, dup_counts]), loaded, sizes)
+        noted = [{"table_name": name, **size._asdict()} for name, size in sizes.items()]
+        pending.write(
+            replace={
+                STATISTICS: upsert(pending[STATISTICS], restated, _PER_TABLE),
+                TABLE_SIZES: literal_rows(pending.spark, noted, _SIZES),
+            }
+        )
 
 
 def _restated(
-    version: Version, deliveries: DataFrame, changes: DataFrame, loaded: list[Loaded]
+    version: Version,
+    deliveries: DataFrame,
+    changes: DataFrame,
+    loaded: list[Loaded],
+    sizes: dict[str, Size],
 ) -> DataFrame:
     """The statistics of the latest deliveries, as if each had come whole and in its turn.
 
     A table's size after each of them is counted back from its size now.
     """
-    grid = deliveries.selectExpr("file_id", f"explode(array({quoted(*REGISTER)})) AS table_name")
+    specs = register_of(version)
+    keyed = quoted(*(name for name in specs if specs[name].key))
+    grid = deliveries.selectExpr("file_id", f"explode(array({quoted(*specs)})) AS table_name")
     stored = version[STATISTICS].join(deliveries, "file_id", "left_semi")
     totals = (
         union_all([grid, stored, changes.join(deliveries, "file_id", "left_semi")])
@@ -149,7 +208,7 @@ def _restated(
             F.expr("max(max_gid) AS own_gid"),
         )
     )
-    rows_now = per_table({name: version.tables[name].size.row_count for name in REGISTER})
+    rows_now = per_table({name: size.row_count for name, size in sizes.items()})
     marks = per_table({table.table_name: table.mark for table in loaded})
     so_far = "OVER (PARTITION BY table_name ORDER BY file_id)"
     since = "OVER (PARTITION BY table_name ORDER BY file_id DESC)"
@@ -159,6 +218,6 @@ def _restated(
             "new_rows",
             f"{rows_now} + new_rows + sum(dups - new_rows) {since} AS row_count",
             f"coalesce(max(own_gid) {so_far}, {marks}) AS max_gid",
-            f"IF({IS_KEYED}, dups, NULL) AS dup_count",
+            f"IF(table_name IN ({keyed}), dups, NULL) AS dup_count",
         )
     )

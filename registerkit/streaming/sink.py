@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from registerkit.session import scratch_table
+from registerkit.jobs.compact import merge_appends
+from registerkit.session import scratch_scope, scratch_table
 from registerkit.sources.store import Store, Transaction
 
 
@@ -25,8 +26,10 @@ def write_to_store(
     The query keeps its offsets in the store under ``name``. It looks for input at the interval
     ``every``, such as ``"1 hour"``, or without one it ends once it has handled what is there.
     A stream that keeps state of its own names its output mode in ``stateful_mode``.
+    Small appends are merged on the way, so a table's folders do not pile up with the batches.
     """
 
+    @scratch_scope(store.spark)
     def handle(batch: DataFrame, batch_id: int) -> None:
         if stateful_mode:
             # Such a batch must be computed exactly once, even if it is then skipped. The store's
@@ -39,6 +42,7 @@ def write_to_store(
         if batch_id > store.state.get(last_batch, -1):
             with store.transaction() as pending:
                 apply_batch(pending, batch)
+                merge_appends(pending)
                 pending.state[last_batch] = batch_id
 
     return (

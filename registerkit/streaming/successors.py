@@ -1,103 +1,79 @@
 """Archiving replaced rows when the copies of a key may arrive in any order.
 
 Each batch lines up all copies of the keys that it touches, kept or archived, and gives each its
-successor. A kept row that has one is hidden and archived. An archived row that a late copy now
+successor. A kept row that has one is removed and archived. An archived row that a late copy now
 follows gets a corrected entry. Nothing is rewritten, so a batch writes no more than it changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registerkit.functions.sql import all_present, quoted
-from registerkit.jobs.deduplicate import archive_duplicates
-from registerkit.model import ARCHIVE, BUSINESS_KEY, LOAD_LOG, REGISTER, Tables
+from registerkit.jobs.deduplicate import move_to_archive
+from registerkit.model import ARCHIVE, KEY_STATE, LOAD_LOG, Specs
 from registerkit.operators.ordered import with_neighbours
-from registerkit.operators.relational import broadcast_if_small, skew_join, union_all
-from registerkit.plans.register import TAGGED_KEY, version_keys
-from registerkit.session import checkpoint, concurrently, scratch_table
-from registerkit.sources.store import Transaction, Version
+from registerkit.operators.relational import union_all
+from registerkit.session import checkpoint, scratch_table, side_by_side
+from registerkit.sources.store import Transaction, removed_table
+from registerkit.streaming.keys import ROW, key_entries, known_copies, with_origins
 
-_ROW = ["table_name", "gid"]
 
+class Replaced(NamedTuple):
+    """How many rows each table lost, and ``(table_name, file_id, dup_count)`` changes to counts."""
 
-def archive_replaced(
-    pending: Transaction,
-    before: Version,
-    arrived: Tables,
-    names: Sequence[str],
-    by_origin: bool = False,
-) -> DataFrame:
-    """Settle the keys of the rows that have ``arrived`` in the named tables since ``before``.
+    removed_rows: dict[str, int]
+    dup_counts: DataFrame
+
+
+def archive_replaced(pending: Transaction, keyed: Specs, by_origin: bool = False) -> Replaced:
+    """Settle the keys of the rows that the transaction has appended to the ``keyed`` tables.
 
     Copies follow each other by gid or, with ``by_origin``, by delivery and record as the load log
-    has them. Returns ``(table_name, file_id, dup_count)``: changes to the deliveries' counts.
+    has them. Call it within :func:`~registerkit.streaming.keys.keeping_keys`.
     """
-    copies = version_keys(arrived, "true AS is_new", names=names).where(all_present(BUSINESS_KEY))
-    copies = copies.selectExpr("*", "bigint(NULL) AS was_by", "bigint(NULL) AS was_in")
-    if has_past := any(name in before for name in names):
-        touched = scratch_table(copies.select(*TAGGED_KEY).distinct())
-        earlier = skew_join(_kept_and_archived(before, names), touched, TAGGED_KEY, "left_semi")
-        copies = union_all([copies, earlier])
-    order, may_follow = ["gid"], "true"
-    if by_origin:
-        origins = pending[LOAD_LOG].withColumnRenamed("file_id", "delivery")
-        copies = copies.join(origins, _ROW, "left")
-        # Rows that were never records have no origin, and come first.
-        order, may_follow = ["delivery", "source_part", "record_id", "gid"], "delivery IS NOT NULL"
+    arrived = union_all(key_entries(pending.appended(name), keyed[name]) for name in keyed)
+    arrived = scratch_table(with_origins(arrived, pending.appended(LOAD_LOG)))
+    copies = arrived.selectExpr("*", "true AS is_new")
+    if KEY_STATE in pending:
+        copies = checkpoint(union_all([copies, known_copies(pending, arrived)]))
+
+    # Rows that were never records have no origin, and come first.
+    order = ["delivery", "source_part", "record_id", "gid"] if by_origin else ["gid"]
+    may_follow = "delivery IS NOT NULL" if by_origin else "true"
     later = {
         "next": f"IF({may_follow}, struct(gid, file_id, is_new), NULL)",
         # The monthly job may have taken deliveries in another order. The last kept copy stays.
         "outlived": "IF(was_by IS NULL, true, NULL)",
     }
-    copies = checkpoint(copies) if has_past or by_origin else copies
-    changes = checkpoint(
-        with_neighbours(copies, TAGGED_KEY, order, after=later)
-        .where("outlived AND next IS NOT NULL AND (was_by IS NULL OR next.is_new)")
-        .withColumns({"replaced_by": F.col("next.gid"), "replaced_in": F.col("next.file_id")})
-        .select(*_ROW, "replaced_by", "replaced_in", "was_by", "was_in")
+    successor = "IF(outlived AND (was_by IS NULL OR next.is_new), next, NULL)"
+    settled = checkpoint(
+        with_neighbours(copies, ["key"], order, after=later)
+        .selectExpr("*", f"{successor}.gid AS replaced_by", f"{successor}.file_id AS replaced_in")
+        .where("is_new OR replaced_by IS NOT NULL")
+        .drop("is_new", *later)
     )
+    changes = settled.where("replaced_by IS NOT NULL")
+    fates = {"was_by": "replaced_by", "was_in": "replaced_in", "revision": "revision + 1"}
+    entries = settled.select(*(F.expr(fates.get(c, c)).alias(c) for c in arrived.columns))
+
     _correct(pending, changes.where("was_by IS NOT NULL"))
-    _archive(pending, changes.where("was_by IS NULL"))
+    removed_rows, _ = side_by_side(
+        pending.spark,
+        lambda: move_to_archive(pending, changes.where("was_by IS NULL"), keyed),
+        lambda: pending.write(append={KEY_STATE: entries}),
+    )
     gained = changes.selectExpr("table_name", "replaced_in AS file_id", "1L AS dup_count")
     lost = changes.where("was_by IS NOT NULL").selectExpr("table_name", "was_in", "-1L")
-    return gained.union(lost)
-
-
-def _kept_and_archived(version: Version, names: Sequence[str]) -> DataFrame:
-    archived = version[ARCHIVE].selectExpr(
-        "gid",
-        "bigint(get_json_object(rest, '$.file_id')) AS file_id",
-        *TAGGED_KEY,
-        "replaced_by AS was_by",
-        "file_id AS was_in",
-    )
-    return union_all([version_keys(version, names=names), archived])
+    return Replaced(removed_rows, gained.union(lost))
 
 
 def _correct(pending: Transaction, changes: DataFrame) -> None:
     """Supersede the archive entries of rows that have a new successor."""
     if ARCHIVE in pending and not changes.isEmpty():
-        successors = changes.selectExpr(*_ROW, "replaced_by", "replaced_in AS file_id")
-        corrected = pending[ARCHIVE].drop("replaced_by", "file_id").join(successors, _ROW)
-        pending.write(append={ARCHIVE: corrected})
-        pending.hide(ARCHIVE, changes.select(*_ROW, F.col("was_by").alias("replaced_by")))
-
-
-def _archive(pending: Transaction, changes: DataFrame) -> None:
-    counts = dict(changes.groupBy("table_name").count().collect())
-
-    def hide(name: str) -> DataFrame:
-        own = changes.where(f"table_name = {quoted(name)}")
-        losers = own.select("gid", "replaced_by", "replaced_in")
-        removed = pending[name].join(broadcast_if_small(losers, counts[name]), "gid")
-        size = pending.tables[name].size
-        pending.hide(name, losers.select("gid"))
-        pending.note_size(name, size and size.without(counts[name]))
-        return archive_duplicates(removed, REGISTER[name])
-
-    if counts:
-        pending.write(append={ARCHIVE: union_all(concurrently(pending.spark, hide, counts))})
+        successors = changes.selectExpr(*ROW, "replaced_by", "replaced_in AS file_id")
+        corrected = pending[ARCHIVE].drop("replaced_by", "file_id").join(successors, ROW)
+        superseded = changes.selectExpr(*ROW, "was_by AS replaced_by")
+        pending.write(append={ARCHIVE: corrected, removed_table(ARCHIVE): superseded})

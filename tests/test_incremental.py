@@ -1,53 +1,122 @@
 """What a job reads and writes follows the delivery, not the size of the register."""
 
+import json
 import shutil
-from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
 from registerkit import model
 from registerkit.jobs import address_merge, deduplicate, load, rollback, snapshots
 from registerkit.jobs.address_merge import ADDRESS_ROWS
-from registerkit.jobs.compact import compact_tables
-from registerkit.model import ARCHIVE, NUMBERS
-from registerkit.operators import relational
+from registerkit.jobs.compact import compact_and_analyze, compact_tables, unused_folders
+from registerkit.jobs.declare import declare_tables
+from registerkit.model import ARCHIVE, NUMBERS, STATISTICS
+from registerkit.operators import bloom, relational
+from registerkit.sources import partitions
 from registerkit.sources.records import read_json_records
-from registerkit.sources.store import Store
+from registerkit.sources.store import Store, removed_table
 from tests.builders import AS_OF, fill, number, record, table, tuples, version, village
 
 
-def files_by_range(store):
-    """The files of the house numbers, by their lowest and highest gid."""
-    gids = {}
-    for gid, file in store.located(NUMBERS).select("gid", "_file").collect():
-        gids.setdefault(file, []).append(gid)
-    assert all(held == sorted(held) for held in gids.values())
-    return dict(sorted(((held[0], held[-1]), file) for file, held in gids.items()))
+@pytest.fixture
+def small_ranges(monkeypatch):
+    monkeypatch.setattr(partitions, "GIDS_PER_RANGE", 25)
 
 
+def append(store, rows, name=NUMBERS):
+    with store.transaction() as pending:
+        pending.write(append={name: table(store.spark, name, rows)})
+
+
+def by_range(store):
+    """The folders of the house numbers that are a range of gids."""
+    ranges = partitions.gid_ranges()
+    return {ranges.of(f): f for f in store.folders(NUMBERS) if ranges.of(f) is not None}
+
+
+def rows_written_since(store, earlier):
+    """Per table, the rows in the folders that an earlier version did not have."""
+    added = {name: set(store.folders(name)) - set(earlier.folders(name)) for name in store.tables}
+    return {name: store.written(name, list(new)).count() for name, new in added.items() if new}
+
+
+def shuffled_rows(df):
+    """The rows that each shuffle took while Spark computed ``df``."""
+
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            yield from walk(node.plan() if "Stage" in kind else node.executedPlan())
+        for place in range(node.children().size()):
+            yield from walk(node.children().apply(place))
+
+    df.collect()
+    return list(walk(df._jdf.queryExecution().executedPlan()))
+
+
+@pytest.mark.parametrize("compacted", [False, True], ids=["as listed", "from the archive"])
 @pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["many losers", "few losers"])
-def test_only_files_with_a_loser_are_rewritten_and_stay_in_gid_order(
-    broadcast_rows, spark, store, monkeypatch, scattered
+def test_with_losers_in_every_file_only_they_are_written_and_a_rollback_returns_them(
+    broadcast_rows, compacted, spark, store, monkeypatch, scattered, small_ranges
 ):
     monkeypatch.setattr(relational, "BROADCAST_ROWS", broadcast_rows)
     old = table(spark, NUMBERS, [number(gid, gid) for gid in range(1, 101)])
-    fill(store, {NUMBERS: old.repartitionByRange(4, "gid").sortWithinPartitions("gid")})
+    fill(store, {NUMBERS: old.repartitionByRange(4, "gid")})
+    append(store, [number(101 + n, thing, 1002) for n, thing in enumerate([5, 30, 60, 90, 90])])
+    deduplicate.record_statistics(store)
+    before = Store(spark, store.root)
+
+    assert deduplicate.deduplicate_delivery(store, 1002) == 5
+    written = rows_written_since(store, before)
+    assert written == {removed_table(NUMBERS): 5, ARCHIVE: 5, STATISTICS: 12}
+    assert tuples(store[ARCHIVE], "gid") == [(5,), (30,), (60,), (90,), (104,)]
+    assert (store[NUMBERS].count(), before[NUMBERS].count()) == (100, 105)
+    assert deduplicate.deduplicate_register(store) == 0
+
+    if compacted:
+        assert compact_tables(store) == [NUMBERS] and store.written(NUMBERS).count() == 100
+    rollback.roll_back_delivery(store, 1002)
+    assert tuples(store[NUMBERS]) == tuples(old) and store[ARCHIVE].isEmpty()
+    assert load.table_sizes(store, [NUMBERS]) == {NUMBERS: (100, 100)}
+
+
+def test_the_manifest_only_points_to_folders(spark, store, tmp_path):
+    append(store, [number(1, 1), number(2, 1, 1002)])
+    deduplicate.deduplicate_delivery(store)
+    manifest = json.loads(max(tmp_path.glob("store/versions/*.json")).read_text())
+    for entry in manifest["tables"].values():
+        assert entry.keys() == {"schema", "folders"}
+        assert all(Path(tmp_path, "store", folder).is_dir() for folder in entry["folders"])
+
+
+def test_old_keys_are_filtered_before_they_are_shuffled(spark, store, configure):
+    def numbers(gids, thing, file_id):
+        one = table(spark, NUMBERS, [number(0, 0, file_id)]).drop("gid", model.ID)
+        return one.selectExpr("*", f"explode(sequence{gids}) AS gid").selectExpr("*", thing)
+
+    with store.transaction() as pending:
+        pending.write(append={NUMBERS: numbers((1, 50_000), f"gid % 49999 AS {model.ID}", 1001)})
+    deduplicate.deduplicate_register(store)
     with store.transaction() as pending:
-        again = [number(101, 30, 1002), number(102, 60, 1002)]
-        pending.write(append={NUMBERS: table(spark, NUMBERS, again)})
-    before = files_by_range(store)
-
-    assert deduplicate.deduplicate_delivery(store, 1002) == 2
-    after = files_by_range(store)
-    assert sorted(dict(before.items() & after.items())) == [(1, 25), (76, 100), (101, 102)]
-    assert all(low[1] < high[0] for low, high in pairwise(after))
-    assert tuples(store[ARCHIVE], "gid", "replaced_by") == [(30, 101), (60, 102)]
-    assert store[NUMBERS].count() == 100
-    assert {before[26, 50], before[51, 75]} == set(store.unused_folders()) & set(before.values())
+        again = f"(gid - 50000) * 100 AS {model.ID}"
+        pending.write(append={NUMBERS: numbers((50_001, 50_400), again, 1002)})
 
-    rollback.roll_back_delivery(store, 1002)
-    assert after.keys() - dict(after.items() & files_by_range(store).items()).keys() == {(101, 102)}
-    assert tuples(store[NUMBERS]) == tuples(old)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    losers = deduplicate.find_losers(store, [NUMBERS], model.BUSINESS_KEY, mark=50_000)
+    assert 800 <= max(shuffled_rows(losers)) < 1000
+    assert tuples(losers, "gid") == [(gid,) for gid in range(100, 40_001, 100)]
+
+
+@pytest.mark.parametrize(("wanted", "most_kept"), [(0, 0), (300, 500), (1200, 9000), (1300, None)])
+def test_a_bloom_filter_of_bounded_size_never_loses_a_match(spark, monkeypatch, wanted, most_kept):
+    monkeypatch.setattr(bloom, "MOST_BLOCKS", 10)
+    rows = spark.range(20_000).selectExpr("id", "nullif(string(id % 7), '0') AS other")
+    kept = bloom.may_match(rows, rows.where(f"id < {wanted}"), ["id", "other"], wanted)
+    assert kept.where(f"id < {wanted}").count() == wanted
+    assert kept is rows if most_kept is None else kept.count() <= most_kept
 
 
 def test_an_adopted_table_keeps_the_column_that_its_subfolders_hold(spark, store, tmp_path):
@@ -55,67 +124,97 @@ def test_an_adopted_table_keeps_the_column_that_its_subfolders_hold(spark, store
     rows.write.partitionBy("file_id").parquet(str(tmp_path / "by delivery"))
     with store.transaction() as pending:
         pending.attach(NUMBERS, str(tmp_path / "by delivery"))
+    append(store, [number(4, 4, 1003)])
     assert deduplicate.deduplicate_register(store) == 1
-    assert tuples(store[NUMBERS], "gid", "file_id") == [(2, 1001), (3, 1002)]
+    assert tuples(store[NUMBERS], "gid", "file_id") == [(2, 1001), (3, 1002), (4, 1003)]
 
 
-def test_only_the_first_load_scans_the_register_for_its_size(spark, store, monkeypatch):
+def test_a_load_counts_only_the_kept_rows(spark, store):
     def deliver(file_id):
         raw = table(spark, model.DELTA_RECORDS, [record(file_id, file_id, number(0, 1))])
         return load.load_records(store, read_json_records(raw))[0]
 
     fill(store, {NUMBERS: table(spark, NUMBERS, [number(5, 1)])})
     assert deliver(1002) == load.Loaded(NUMBERS, new_rows=1, row_count=2, max_gid=6)
-    monkeypatch.delattr(load, "table_stats")
     deduplicate.deduplicate_register(store)
     assert deliver(1003) == load.Loaded(NUMBERS, new_rows=1, row_count=2, max_gid=7)
 
 
+def test_the_insert_only_merge_covers_declared_tables(spark, store):
+    declare_tables(store, model.BUILDING_TABLES.values())
+    append(store, [version(1, 7)], model.BUILDINGS)
+    raw = [record(n, 1002, version(0, thing), model.BUILDINGS) for n, thing in enumerate([7, 8, 8])]
+    records = read_json_records(table(spark, model.DELTA_RECORDS, raw), model.KNOWN_TABLES)
+    load.append_new_versions(store, records)
+    assert tuples(store[model.BUILDINGS], "gid", model.ID) == [(1, 7), (2, 8)]
+
+
+def test_compaction_rewrites_only_the_ranges_that_change(spark, store, small_ranges):
+    append(store, [number(gid, gid, postcode=None) for gid in range(1, 50)])
+    append(store, [number(gid, gid, huisletter="é" * (gid % 2)) for gid in range(50, 100)])
+    assert compact_and_analyze(store) == [NUMBERS] and list(by_range(store)) == [0, 1, 2, 3]
+    first = by_range(store)
+    append(store, [number(100, 30, 1002)])
+    deduplicate.deduplicate_register(store)
+    reader = Store(spark, store.root)
+
+    assert compact_and_analyze(store) == [NUMBERS] and compact_and_analyze(store) == []
+    assert sorted(dict(first.items() & by_range(store).items())) == [0, 2, 3]
+    assert set(unused_folders(store)) & set(first.values()) == {first[1]}
+    assert tuples(store.written(NUMBERS)) == tuples(reader[NUMBERS]) and deduplicate.is_clean(store)
+    assert tuples(store[ARCHIVE]) == tuples(reader[ARCHIVE])
+    described = {row[:2]: row[2:] for row in tuples(store[model.COLUMN_STATISTICS])}
+    assert described[NUMBERS, "postcode"] == (99, 48, 1, 6.0)
+    assert described[NUMBERS, "huisletter"] == (99, 49, 2, 0.5)
+    assert described[NUMBERS, "gid"] == (99, 0, 99, None)
+    assert described[model.TOWNS, "status"] == (0, 0, 0, None)
+    assert (model.TOWNS, "geovlak") not in described
+
+
 def test_a_merge_writes_only_the_addresses_that_change(spark, store):
     dwellings = [version(gid, 500 + gid, hoofdadres=gid) for gid in (1, 2)]
     tables = village(spark, **{NUMBERS: [number(1, 1), number(2, 2)], model.DWELLINGS: dwellings})
     address_merge.store_addresses(fill(store, tables), AS_OF)
-    first, folders = store.version, store.tables[ADDRESS_ROWS].folders
-    with store.transaction() as pending:
-        delivered = [number(3, 1, 1002), number(4, 2, 1002, postcode="2000BB")]
-        pending.write(append={NUMBERS: table(spark, NUMBERS, delivered)})
+    first, folders = store.version, store.folders(ADDRESS_ROWS)
+    append(store, [number(3, 1, 1002), number(4, 2, 1002, postcode="2000BB")])
 
     address_merge.merge_delivery(store, 1002)
     expected = [(1, "1000AA", first), (2, "2000BB", store.version)]
-    assert store.tables[ADDRESS_ROWS].folders[:1] == folders
+    assert store.folders(ADDRESS_ROWS)[:1] == folders
     assert tuples(store[ADDRESS_ROWS], "huisnummer", "postcode", "since_version") == expected
     assert compact_tables(store, max_folders=2) == [ADDRESS_ROWS]
-    assert not store.tables[ADDRESS_ROWS].hidden
+    assert removed_table(ADDRESS_ROWS) not in store
     assert tuples(store[ADDRESS_ROWS], "huisnummer", "postcode", "since_version") == expected
 
 
-def test_a_snapshot_copies_only_the_files_that_its_base_lacks(spark, tmp_path, scattered):
+def test_a_snapshot_copies_only_the_gid_ranges_that_its_base_lacks(spark, tmp_path, small_ranges):
     store, backups = Store(spark, str(tmp_path / "the store")), tmp_path / "all backups"
-    rows = [number(gid, gid) for gid in range(1, 100)] + [number(100, 30, 1002)]
-    fill(store, {NUMBERS: table(spark, NUMBERS, rows).repartitionByRange(4, "gid")})
+    append(store, [number(gid, gid) for gid in range(1, 100)] + [number(100, 30, 1002)])
+    compact_tables(store, max_folders=0)
     first = snapshots.snapshot_tables(store, str(backups), 1002, "dups")
     deduplicate.deduplicate_delivery(store, 1002)
     second = snapshots.snapshot_tables(store, str(backups), 1002, "de_duplicated", first.root)
+    compact_tables(store)
     third = snapshots.snapshot_tables(store, str(backups), 1003, "dups", second.root)
 
-    copied = files_by_range(second).items() - files_by_range(first).items()
-    assert list(dict(copied)) == [(26, 50)]
-    assert third.tables == second.tables
-    assert first[NUMBERS].count() == 100
+    assert rows_written_since(second, first).keys() == {removed_table(NUMBERS), ARCHIVE, STATISTICS}
+    assert rows_written_since(third, second) == {NUMBERS: 24}
+    assert list(dict(by_range(third).items() - by_range(first).items())) == [1]
+    assert [each[NUMBERS].count() for each in (first, second, third)] == [100, 99, 99]
 
     shutil.copytree(backups, tmp_path / "elsewhere")
     moved = Store(spark, str(tmp_path / "elsewhere" / "1003-dups"))
     assert all("/elsewhere/" in file for file in moved[NUMBERS].inputFiles())
     restored = snapshots.restore_snapshot(moved, str(tmp_path / "restored"))
-    for name in (NUMBERS, ARCHIVE, model.STATISTICS):
+    for name in (NUMBERS, ARCHIVE, STATISTICS):
         assert tuples(restored[name]) == tuples(store[name])
 
 
-def test_a_snapshot_takes_no_hidden_or_replaced_rows_from_its_base(spark, store, tmp_path):
+def test_a_snapshot_takes_no_removed_or_replaced_rows_from_its_base(spark, store, tmp_path):
     fill(store, village(spark))
     first = snapshots.snapshot_tables(store, str(tmp_path), 1001, "dups", str(tmp_path / "none"))
     with store.transaction() as pending:
-        pending.hide(NUMBERS, store[NUMBERS].select("gid"))
+        pending.write(append={removed_table(NUMBERS): store[NUMBERS].select("gid")})
         pending.write(replace={model.STREETS: store[model.STREETS].limit(0)})
     second = snapshots.snapshot_tables(store, str(tmp_path), 1002, "dups", first.root)
     for name in (NUMBERS, model.STREETS):

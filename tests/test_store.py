@@ -2,7 +2,7 @@ import pytest
 
 from registerkit import model
 from registerkit.jobs import setup, snapshots
-from registerkit.jobs.compact import compact_tables
+from registerkit.jobs.compact import compact_tables, unused_folders
 from registerkit.model import NUMBERS, QUARANTINE
 from registerkit.sources.store import Store
 from tests.builders import fill, number, table, tuples, village
@@ -20,7 +20,7 @@ def test_readers_keep_their_version_and_a_failed_block_publishes_nothing(spark,
 
     fill(store, {NUMBERS: table(spark, NUMBERS, [number(3, 3)])})
     assert tuples(reader[NUMBERS], "gid") == [(1,)]
-    assert (len(store.unused_folders(keep_versions=2)), len(store.unused_folders())) == (1, 2)
+    assert (len(unused_folders(store, keep_versions=2)), len(unused_folders(store))) == (1, 2)
     with pytest.raises(FileExistsError):
         fill(reader, {NUMBERS: table(spark, NUMBERS, [])})
     reader.reload()

@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from registerkit import model
+from registerkit.jobs.declare import declare_tables
+from registerkit.jobs.deliveries import json_source, process_delta
 from registerkit.jobs.ledger import apply_change_log
 from registerkit.jobs.load import load_records
 from registerkit.jobs.refresh import refresh_table
@@ -29,11 +31,13 @@ from tests.builders import (
     record,
     table,
     tuples,
+    version,
     village,
     write_folder,
 )
 from tests.compare import assert_same_rows, run_sql
 from tests.test_ledger import ledger_tables, random_statements
+from tests.test_sources import zipped
 
 
 class StopsAfterABatch(Store):
@@ -142,8 +146,61 @@ def test_rows_in_any_split_get_their_successors_and_no_table_is_rewritten(store,
     archived = tuples(store[ARCHIVE], "gid", "replaced_by", "file_id", "identificatie")
     assert archived == sorted((gid, *later) for gid, later in successors.items())
     assert tuples(store[NUMBERS], "gid") == [(n,) for n in range(1, 41) if n not in successors]
+    earlier = Store(store.spark, store.root, store.version - 1)
     for name in (NUMBERS, ARCHIVE):
-        assert set(store.previous().tables[name].folders) < set(store.tables[name].folders)
+        assert set(earlier.folders(name)) < set(store.folders(name))
+
+
+def test_a_declared_table_ends_the_same_in_stream_and_batch(spark, store, feed, tmp_path):
+    buildings = model.BUILDING_TABLES[model.BUILDINGS]
+    by_year = model.TableSpec(buildings.name, buildings.schema, key=(model.ID, "bouwjaar"))
+    years = {1002: [1900, 1900, 1950, None], 1003: [1950, None, 2000]}
+    pieces = [
+        [record(n, file_id, version(0, 7, bouwjaar=year), by_year.name) for n, year in listed]
+        for file_id, listed in zip(years, map(enumerate, years.values()))
+    ]
+    batch = Store(spark, str(tmp_path / "batch"))
+    for each in (store, batch):
+        fill(each, {LEDGER: table(spark, LEDGER, map(ledger_row, years))})
+        declare_tables(each, [by_year])
+
+    feed(model.DELTA_RECORDS, pieces, deliveries.stream_deltas)
+    raw = table(spark, model.DELTA_RECORDS, sum(pieces, []))
+    for file_id in years:
+        process_delta(batch, file_id, json_source(raw, {**model.REGISTER, by_year.name: by_year}))
+    assert tuples(store[by_year.name], "gid") == [(2,), (4,), (5,), (6,), (7,)]
+    for name in (by_year.name, ARCHIVE, STATISTICS, model.QUARANTINE):
+        assert tuples(store[name]) == tuples(batch[name])
+
+
+def test_zipped_deliveries_load_whole_or_end_in_error(spark, store, feed):
+    def archive(archive_id, file_id, *things, cut=None):
+        key = "<aanduidingRecordInactief>N</aanduidingRecordInactief>"
+        pand = f"<Pand><identificatie>{{}}</identificatie>{key}</Pand>".format
+        xml = f"<Levering><producten>{''.join(map(pand, things))}</producten></Levering>"
+        return dict(archive_id=archive_id, file_id=file_id, content=zipped(xml=xml)[:cut])
+
+    pand = model.BUILDING_TABLES[model.BUILDINGS]
+    declared = [model.TableSpec(pand.name, pand.schema, key=(model.ID, model.INACTIVE))]
+    statuses = {1002: "Updated", 1003: "Error", 1004: "Updated", 1005: "Updated"}
+    entries = [*map(ledger_row, statuses), ledger_row(1006, "Archived")]
+    fill(store, {LEDGER: table(spark, LEDGER, entries)})
+    first = [archive(2, 1002, 8, "acht"), archive(-1, 1002, 7, 8)]
+    second = [archive(3, 1003, 7), archive(4, 1003, 9, cut=-5), archive(5, 1004, 7)]
+    pieces = [first, [*first, *second, archive(6, 1005), archive(7, 1006, 8), archive(8, 9999, 8)]]
+
+    def start(archives, into):
+        return deliveries.stream_archives(archives, into, declared)
+
+    declare_tables(store, declared)
+    feed(model.DELIVERY_ARCHIVES, pieces, start)
+    assert tuples(store[pand.name], "gid", "file_id", model.ID) == [(3, 1002, 8), (4, 1004, 7)]
+    assert tuples(store[ARCHIVE], "gid", "file_id") == [(1, 1004), (2, 1002)]
+    assert dict(tuples(store[LEDGER], "file_id", "file_status")) == {**statuses, 1006: "Archived"}
+    refused = tuples(store[model.QUARANTINE], "file_id", "reason")
+    assert refused == [(1002, "bad_value"), (1003, "damaged")]
+    statistics = store[STATISTICS].where(f"table_name = '{pand.name}'").drop("table_name")
+    assert tuples(statistics) == [(1002, 3, 3, 3, 1), (1004, 1, 3, 4, 1), (1005, 0, 2, 4, 0)]
 
 
 def test_progress_counts_each_record_once(store, feed):
