@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registerkit import model
+from registerkit.jobs.declare import declare_tables
 from registerkit.jobs.deduplicate import deduplicate_register
 from registerkit.jobs.refresh import refresh_table
 from registerkit.model import BUSINESS_KEY, END, NUMBERS
+from registerkit.operators.relational import union_tagged
 from registerkit.plans.addresses import HOUSE
 from registerkit.plans.register import version_keys
 from registerkit.queries.common import AS_OF, REGISTER_AND_AREAS, working_store
@@ -40,6 +42,26 @@ def stream_deliveries(
     )
 
 
+def stream_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the zipped deliveries into the cleaned register and its buildings; list all rows."""
+    store = working_store(spark, data_dir, [*model.KNOWN_TABLES, model.LEDGER])
+    declare_tables(store, model.BUILDING_TABLES.values())
+    deduplicate_register(store)
+    archives = TableFolder(spark, data_dir).stream(model.DELIVERY_ARCHIVES)
+    deliveries.stream_archives(archives, store).awaitTermination()
+    return union_tagged({name: store[name] for name in model.KNOWN_TABLES}).select(
+        "table_name",
+        "gid",
+        "file_id",
+        *BUSINESS_KEY,
+        END,
+        "hoofdadres",
+        "nevenadres",
+        "bouwjaar",
+        "gerelateerdpand",
+    )
+
+
 def stream_duplicate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the house numbers into an empty store; list each replaced row with its successor."""
     store = working_store(spark, data_dir)

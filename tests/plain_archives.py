@@ -1,4 +1,4 @@
-"""Zipped deliveries read in the plainest way, to count the rows that they should give."""
+"""Zipped deliveries read in the plainest way, to list the rows that they should give."""
 
 import io
 import re
@@ -15,31 +15,53 @@ TABLES = {
 }
 
 
-def tables_of_rows(content):
-    """The table of each row in an archive; none if it is damaged."""
+def rows_in(content):
+    """The rows of an archive in their order, with some of their columns; None if it is damaged."""
     try:
-        return [name for record in records(content) for name in rows_of(record)]
+        found = sorted(records(content), key=lambda entry: entry[0])
     except (zipfile.BadZipFile, ElementTree.ParseError):
-        return []
+        return None
+    return [row for _, record in found for row in rows_of(record)]
 
 
-def records(content):
+def records(content, folder=""):
     if content[-22:-18] != b"PK\x05\x06":
         raise zipfile.BadZipFile("it does not end in its directory")
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         for name in archive.namelist():
             if name.endswith(".zip"):
-                yield from records(archive.read(name))
+                yield from records(archive.read(name), f"{folder}{name}/")
             elif name.endswith(".xml"):
-                yield from ElementTree.fromstring(archive.read(name)).iterfind(".//{*}producten/*")
+                found = ElementTree.fromstring(archive.read(name)).iterfind(".//{*}producten/*")
+                yield from ((folder + name, record) for record in found)
 
 
 def rows_of(record):
+    def values(path, convert=int):
+        return [convert(each.text) for each in record.iterfind("{*}" + path.replace("/", "/{*}"))]
+
+    def value(path, convert=int):
+        return next(iter(values(path, convert)), None)
+
+    def moment(text):
+        return datetime.strptime(text, "%Y%m%d%H%M%S%f")
+
     table = TABLES.get(local_name(record))
-    if table and record.find("{*}identificatie") is not None and all(map(fits, record.iter())):
-        yield table
-        yield from (model.BRIDGE for _ in record.iterfind("{*}gerelateerdeAdressen/{*}nevenadres"))
-        yield from (model.BUILDING_LINKS for _ in record.iterfind("{*}gerelateerdPand"))
+    if not table or record.find("{*}identificatie") is None or not all(map(fits, record.iter())):
+        return
+    shared = {
+        model.ID: value("identificatie"),
+        model.INACTIVE: value("aanduidingRecordInactief", "J".__eq__),
+        model.CORRECTION: value("aanduidingRecordCorrectie"),
+        model.BEGIN: value("tijdvakgeldigheid/begindatumTijdvakGeldigheid", moment),
+        model.END: value("tijdvakgeldigheid/einddatumTijdvakGeldigheid", moment),
+    }
+    main = value("gerelateerdeAdressen/hoofdadres/identificatie")
+    yield {"table_name": table, **shared, "hoofdadres": main, "bouwjaar": value("bouwjaar")}
+    for number in values("gerelateerdeAdressen/nevenadres/identificatie"):
+        yield {"table_name": model.BRIDGE, **shared, "nevenadres": number}
+    for building in values("gerelateerdPand/identificatie"):
+        yield {"table_name": model.BUILDING_LINKS, **shared, "gerelateerdpand": building}
 
 
 def fits(element):

@@ -12,13 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.feature import StopWordsRemover
 
-from registerkit.model import KEYED, REGISTER
+from registerkit.model import BUSINESS_KEY, KEYED, KNOWN_TABLES, REGISTER
 from registerkit.queries import catalogue, derived_sql, duplicates_sql, learned
 from registerkit.queries.common_sql import LABELS, requests, statement, tokens
 from registerkit.queries.common_sql import REGISTER as REGISTER_VIEWS
 from tests.compare import assert_same_rows, run_sql
 from tests.conftest import sample_folder
-from tests.plain_archives import tables_of_rows
+from tests.plain_archives import rows_in
 from tests.plain_outlines import pieces_and_holes
 from tests.plain_stemmer import stem
 
@@ -101,13 +101,36 @@ def test_dissolved_outlines_have_the_measures_of_their_land(name, result, any_ta
 def test_zipped_deliveries_load_the_rows_that_a_plain_reader_finds(result, any_tables):
     loaded = [row for row in result.to_pylist() if row["outcome"] == "loaded"]
     expected = Counter(
-        (archive["file_id"], name)
+        (archive["file_id"], row["table_name"])
         for archive in run_sql("FROM delivery_archive", any_tables).to_pylist()
-        for name in tables_of_rows(archive["content"])
+        for row in rows_in(archive["content"]) or ()
     )
     assert {(row["file_id"], row["table_name"]): row["row_count"] for row in loaded} == expected
 
 
+@checking("stream_declared_tables")
+def test_streamed_zips_end_like_loading_the_whole_deliveries_and_cleaning(result, any_tables):
+    due = """SELECT file_id, list(content ORDER BY archive_id) AS contents
+             FROM delivery_archive JOIN file_ledger USING (file_id)
+             WHERE file_status IN ('Registered', 'Downloaded') GROUP BY ALL ORDER BY file_id"""
+    stored = "SELECT '{0}' AS table_name, * FROM {0} ORDER BY gid"
+    tables = {name: run_sql(stored.format(name), any_tables).to_pylist() for name in KNOWN_TABLES}
+    for delivery in run_sql(due, any_tables).to_pylist():
+        archives = list(map(rows_in, delivery["contents"]))
+        for row in () if None in archives else sum(archives, []):
+            rows = tables[row["table_name"]]
+            gid = rows[-1]["gid"] + 1 if rows else 1
+            rows.append({**row, "gid": gid, "file_id": delivery["file_id"]})
+
+    def identity(row):
+        key = tuple(row[column] for column in BUSINESS_KEY)
+        is_keyed = KNOWN_TABLES[row["table_name"]].key and None not in key
+        return row["table_name"], key if is_keyed else row["gid"]
+
+    kept = {identity(row): row for rows in tables.values() for row in rows}
+    assert_same_rows(result, pa.Table.from_pylist(list(kept.values()), result.schema))
+
+
 @checking("refresh_selected_tables")
 def test_selected_refreshes_share_one_counter(result, any_tables):
     full = run_sql(derived_sql.REFRESH_DERIVED_TABLES, any_tables).sort_by("seq_no").to_pylist()
