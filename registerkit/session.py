@@ -101,15 +101,16 @@ def scratch_table(
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
     """Delete the scratch tables that the block writes, once it ends.
 
-    That includes those of its :func:`concurrently` steps, but none of other threads.
+    That includes those of its :func:`concurrently` steps, but none of other threads. The block gets
+    the list of their folders, and may take out one that it wants to keep.
     """
     made: list[str] = []
     outer = _scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _scope.reset(outer)
         for folder in made:
