@@ -5,6 +5,10 @@ dealt into blocks, and each block sends its distinct keys to their buckets as pa
 about five bytes a key. A bucket adds up the counts and answers only for keys that occur again.
 However hot a key is, it takes one entry per block.
 
+With many buckets, a block's messages would dwindle to a key each. It then writes only to a few
+*spans* of buckets. A relay merges what a few blocks have for one span, asks the narrower spans
+within it in turn, and hands their answers back. So a message stays large at any size of corpus.
+
 A key is known by its bucket and 32 further bits. Two keys that agree in both are counted as one,
 everywhere alike, so a count may be too high but is never too low.
 """
@@ -13,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +30,11 @@ from registerkit.llm import arrays
 
 BLOCK_BYTES = 1 << 20
 BUCKET_KEYS = 1 << 20
+# No block or relay sends more messages than this.
+FAN_OUT = 512
 _BYTES_PER_KEY = 8
 
+# ``block`` is the block or relay that asks, and ``bucket`` the bucket or span that answers.
 _MESSAGES = pa.schema(
     {
         "block": pa.int64(),
@@ -36,15 +44,14 @@ _MESSAGES = pa.schema(
         "places": pa.binary(),
     }
 )
+_COUNTS_AND_PLACES = ("counts", np.uint32), ("places", np.int64)
 
 
 class Census:
     """The answers that one block got."""
 
-    def __init__(self, answers: pa.Table, buckets: int):
-        rests, lengths = _elements(answers, "keys", np.uint32)
-        self._buckets = buckets
-        self._keys = pa.array(np.repeat(answers["bucket"].to_numpy(), lengths) << 32 | rests)
+    def __init__(self, answers: pa.Table, buckets: int, span: int = 1):
+        self._buckets, self._keys = buckets, pa.array(_keys_in(answers, span)[0])
         self._counts = np.append(_elements(answers, "counts", np.uint32)[0], 1)
         self._homes = np.append(_elements(answers, "places", np.int64)[0], -1)
 
@@ -73,6 +80,7 @@ def with_census(
     """
     size = texts.select(F.sum(F.octet_length("text") + _BYTES_PER_KEY)).first()[0] or 1
     buckets = math.ceil(size / _BYTES_PER_KEY / BUCKET_KEYS)
+    fan, span = routing(buckets)
     identity = [name for name in texts.columns if name != "text"]
     block = F.pmod(F.xxhash64(*identity), F.lit(math.ceil(size / BLOCK_BYTES)))
     blocks = texts.withColumn("block", block)
@@ -81,18 +89,52 @@ def with_census(
         return pa.concat_batches(rows.sort_by([(c, "ascending") for c in identity]).to_batches())
 
     def ask(rows):
-        return _ask(rows["block"][0].as_py(), *keys_of(in_order(rows)), buckets)
+        hashes, places = keys_of(in_order(rows))
+        return _ask(rows["block"][0].as_py(), _keys(hashes, buckets), None, places, span)
 
     def conclude(rows, answers):
-        return pa.table(list(finish(in_order(rows), Census(answers, buckets))), schema=schema)
+        census = Census(answers, buckets, span)
+        return pa.table(list(finish(in_order(rows), census)), schema=schema)
 
-    messages = from_arrow_schema(_MESSAGES)
-    asked = blocks.groupBy("block").applyInArrow(ask, messages)
-    answered = asked.groupBy("bucket").applyInArrow(_answer, messages)
-    both = blocks.groupBy("block").cogroup(answered.groupBy("block"))
+    asked = blocks.groupBy("block").applyInArrow(ask, from_arrow_schema(_MESSAGES))
+    both = blocks.groupBy("block").cogroup(_answered(asked, fan, span).groupBy("block"))
     return both.applyInArrow(conclude, from_arrow_schema(schema))
 
 
+def routing(buckets: int) -> tuple[int, int]:
+    """To how many spans each step writes, and how many buckets a span of the first step has."""
+    steps = next(steps for steps in count(1) if FAN_OUT**steps >= buckets)
+    fan = next(fan for fan in count(1) if fan**steps >= buckets)
+    return fan, fan ** (steps - 1)
+
+
+def _answered(asked: DataFrame, fan: int, span: int) -> DataFrame:
+    """The answers to messages that are each meant for ``span`` buckets."""
+    if span == 1:
+        return asked.groupBy("bucket").applyInArrow(_answer, asked.schema)
+    narrower = span // fan
+
+    def pass_on(messages):
+        counts, places = (_elements(messages, *column)[0] for column in _COUNTS_AND_PLACES)
+        relay, keys = messages["relay"][0].as_py(), _keys_in(messages, span)[0]
+        return _ask(relay, keys, counts, places if len(places) else None, narrower)
+
+    def hand_back(messages, answers):
+        keys, lengths = _keys_in(messages, span)
+        found = pc.index_in(keys, pa.array(_keys_in(answers, narrower)[0])).fill_null(-1).to_numpy()
+        counts, homes = (_elements(answers, *column)[0] for column in _COUNTS_AND_PLACES)
+        again = np.flatnonzero(found >= 0)
+        homes = homes[found[again]] if len(homes) else None
+        return _replies(messages, lengths, again, keys[again], counts[found[again]], homes, span)
+
+    relayed = asked.selectExpr("*", f"block div {fan} AS relay", "bucket AS span")
+    onward = relayed.groupBy("span", "relay").applyInArrow(pass_on, asked.schema)
+    back = _answered(onward, fan, narrower)
+    back = back.selectExpr("*", "block AS relay", f"bucket div {fan} AS span")
+    both = relayed.groupBy("span", "relay").cogroup(back.groupBy("span", "relay"))
+    return both.applyInArrow(hand_back, asked.schema)
+
+
 def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes % (buckets << 32)).view(np.int64)
 
@@ -101,42 +143,60 @@ def _elements(messages: pa.Table, column: str, dtype: type) -> tuple[np.ndarray,
     return arrays.unpack(messages[column].combine_chunks(), dtype)
 
 
-def _ask(block: int, hashes: np.ndarray, places: np.ndarray | None, buckets: int) -> pa.Table:
-    """One message per bucket, with the block's distinct keys, their counts and first places."""
-    keys = _keys(hashes, buckets)
+def _keys_in(messages: pa.Table, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The whole keys, and how many each message has. For one bucket they leave out its number."""
+    if span > 1:
+        return _elements(messages, "keys", np.int64)
+    rests, lengths = _elements(messages, "keys", np.uint32)
+    return np.repeat(messages["bucket"].to_numpy(), lengths) << 32 | rests, lengths
+
+
+def _ask(
+    block: int, keys: np.ndarray, counts: np.ndarray | None, places: np.ndarray | None, span: int
+) -> pa.Table:
+    """One message per span, with the distinct keys, their summed counts and lowest places."""
     order = arrays.sort_order(keys)
-    firsts, counts = arrays.runs(arrays.changes(keys[order]))
+    firsts, repeats = arrays.runs(arrays.changes(keys[order]))
     chosen = order[firsts]
+    counts = repeats if counts is None else np.add.reduceat(counts[order], firsts, dtype=np.int64)
     if places is not None:
         # In the order of the text, places compress to a byte or two each.
-        in_text = arrays.sort_order(keys[chosen] >> 32 << 32 | chosen)
+        in_text = arrays.sort_order((keys[chosen] >> 32) // span << 32 | chosen)
         chosen, counts = chosen[in_text], counts[in_text]
-        places = places[chosen]
+        places = np.minimum.reduceat(places[order], firsts)[in_text]
     keys = keys[chosen]
-    starts, lengths = arrays.runs(arrays.changes(keys >> 32))
-    return _messages(np.full(len(starts), block), keys[starts] >> 32, lengths, keys, counts, places)
+    spans = (keys >> 32) // span
+    starts, lengths = arrays.runs(arrays.changes(spans))
+    blocks = np.full(len(starts), block)
+    return _messages(blocks, spans[starts], lengths, keys, counts, places, span)
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """One message per block, with those of its keys that occur again, their counts and homes."""
     keys, lengths = _elements(asked, "keys", np.uint32)
     places = _elements(asked, "places", np.int64)[0]
-    blocks = np.repeat(asked["block"].to_numpy(), lengths)
     order = arrays.sort_order(keys)
     group = np.empty(len(keys), np.int32)
     group[order] = np.cumsum(arrays.changes(keys[order])) - 1
     totals = np.bincount(group, _elements(asked, "counts", np.uint32)[0])
     again = np.flatnonzero((totals > 1)[group])
-    group, blocks, homes = group[again], blocks[again], None
+    group, homes = group[again], None
     if len(places):
         homes = arrays.lowest_by(group, places[again], len(totals))[group]
+    return _replies(asked, lengths, again, keys[again], totals[group], homes, span=1)
+
+
+def _replies(asked: pa.Table, lengths, again, keys, counts, homes, span: int) -> pa.Table:
+    """Send keys back to the blocks that asked; ``again`` are their places in ``asked``."""
+    blocks = np.repeat(asked["block"].to_numpy(), lengths)[again]
     starts, lengths = arrays.runs(arrays.changes(blocks))
     bucket = asked["bucket"][: len(starts)]
-    return _messages(blocks[starts], bucket, lengths, keys[again], totals[group], homes)
+    return _messages(blocks[starts], bucket, lengths, keys, counts, homes, span)
 
 
-def _messages(blocks, buckets, lengths, keys, counts, places) -> pa.Table:
-    counts = np.minimum(counts, np.iinfo(np.uint32).max)
-    packed = [arrays.pack(column.astype(np.uint32), lengths) for column in (keys, counts)]
+def _messages(blocks, buckets, lengths, keys, counts, places, span: int) -> pa.Table:
+    counts = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
+    keys = keys if span > 1 else keys.astype(np.uint32)
+    packed = [arrays.pack(column, lengths) for column in (keys, counts)]
     packed.append([b""] * len(lengths) if places is None else arrays.pack(places, lengths))
     return pa.table([blocks, buckets, *packed], schema=_MESSAGES)

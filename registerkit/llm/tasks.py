@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -18,6 +18,8 @@ from registerkit.operators.relational import with_costly_column
 from registerkit.session import scratch_table
 
 _SUMMED_AT_ONCE = 1 << 15
+# No task adds up the sums of more tasks than this.
+SUMS_PER_TASK = 256
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -97,12 +99,13 @@ def summed(
 ) -> np.ndarray:
     """An array of fixed shape to which ``add`` has added every batch of ``df``.
 
-    The tasks' sums are added up by Spark, stripe by stripe, so the caller gets only one array.
+    Spark adds the tasks' sums up in a tree, stripe by stripe, so the caller gets only one array.
     """
-    schema = pa.schema({"start": pa.int64(), "values": pa.binary()})
+    schema = pa.schema({"start": pa.int64(), "group": pa.int64(), "values": pa.binary()})
+    fan_in = SUMS_PER_TASK
 
-    def stripe(start: int, values: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([[start], [values.tobytes()]], schema=schema)
+    def stripe(start: int, source: int, values: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([[start], [source // fan_in], [values.tobytes()]], schema=schema)
 
     def add_rows(batches: Batches) -> Batches:
         total = np.zeros(shape)
@@ -110,19 +113,21 @@ def summed(
             add(total, batch)
         for start in range(0, total.size, _SUMMED_AT_ONCE):
             if (values := total.ravel()[start : start + _SUMMED_AT_ONCE]).any():
-                yield stripe(start, values)
+                yield stripe(start, TaskContext.get().partitionId(), values)
 
     def add_stripes(batches: Batches) -> Batches:
         total = 0
         for row in (row for batch in batches for row in batch.to_pylist()):
             total = total + np.frombuffer(row["values"])
-        yield stripe(row["start"], total)
+        yield stripe(row["start"], row["group"], total)
 
-    stripes = map_batches(df, add_rows, schema)
+    stripes, sources = map_batches(df, add_rows, schema), df.rdd.getNumPartitions()
+    while sources > 1:
+        stripes = stripes.groupBy("start", "group").applyInArrow(add_stripes, stripes.schema)
+        sources = -(-sources // fan_in)
     result = np.zeros(shape)
-    totals = stripes.groupBy("start").applyInArrow(add_stripes, stripes.schema)
-    for start, values in totals.collect():
-        result.ravel()[start : start + _SUMMED_AT_ONCE] = np.frombuffer(values)
+    for start, _, values in stripes.collect():
+        result.ravel()[start : start + _SUMMED_AT_ONCE] += np.frombuffer(values)
     return result
 
 

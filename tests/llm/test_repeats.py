@@ -20,6 +20,7 @@ def any_load(request, monkeypatch):
         request.getfixturevalue("scattered")
         monkeypatch.setattr(census, "BLOCK_BYTES", 20_000)
         monkeypatch.setattr(census, "BUCKET_KEYS", 5000)
+        monkeypatch.setattr(census, "FAN_OUT", 4)
         monkeypatch.setattr(repeated_bytes, "SHARE_COPIES", 4)
         monkeypatch.setattr(repeated_bytes, "SEGMENT_BYTES", 700)
         monkeypatch.setattr(repeated_words, "CROWDED_STRINGS", 2)
@@ -118,3 +119,7 @@ def test_a_block_sends_the_bytes_of_a_passage_only_for_its_earliest_holder():
     doc_id, *_, content, shard, _ = repeated_bytes._passages(block, one_home, width=50)
     assert {own for own, sent in zip(doc_id.to_pylist(), content.to_pylist()) if sent} == {1}
     assert len(set(shard)) == len(ids)
+
+
+def test_an_empty_table_has_no_windows_to_count(spark):
+    assert repeated_words.count_windows(frame(spark, [], DOCS)).collect() == []

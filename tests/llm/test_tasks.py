@@ -1,5 +1,6 @@
-"""How often Spark runs the Python code of an operator."""
+"""How Spark runs the Python code of an operator."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -18,3 +19,12 @@ def test_a_filter_on_results_repeats_no_work_and_other_filters_come_first(spark)
     measured = tasks.with_results(docs, measure, schema, tasks.raw_text())
     kept = measured.where("size = 2 AND id < 13").collect()
     assert [row.backwards for row in kept] == ["01", "11", "21"] and seen.value == 13
+
+
+def test_sums_are_added_up_in_a_tree(spark, monkeypatch):
+    def add(total, batch):
+        np.add.at(total, batch["id"].to_numpy() % 2 * 70_000, 1)
+
+    monkeypatch.setattr(tasks, "SUMS_PER_TASK", 3)
+    total = tasks.summed(spark.range(1001, numPartitions=11), add, (70_001,))
+    assert (total[0], total[-1], total.sum()) == (501, 500, 1001)
