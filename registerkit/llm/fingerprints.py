@@ -4,8 +4,8 @@ A sketch keeps every shingle hash in the lowest ``1 / scale`` of the hash range.
 text, so a paragraph can be found in a book, which a sketch of fixed size cannot do. And since all
 texts are sampled by the same rule, the sketch of a union is the union of the sketches.
 
-A short text may have no hash below the threshold. It then keeps its one lowest hash, which never
-counts in an estimate but tells such texts apart.
+A short text may have no hash below the threshold. It then keeps all its few hashes. They never
+count in an estimate, but two such texts are compared exactly.
 """
 
 from __future__ import annotations
@@ -58,7 +58,8 @@ class ScaledSketches:
     def merge(self, first: Column | str, second: Column | str) -> Column:
         """The sketch of the shingles of both. Sketches of a finer scale are thinned to this one."""
         both = F.sort_array(F.array_union(first, second))
-        return F.filter(both, lambda value, place: (value <= self.threshold) | (place == 0))
+        sampled = F.filter(both, lambda value: value <= self.threshold)
+        return F.when(F.size(sampled) > 0, sampled).otherwise(both)
 
     def containment(self, part: Column | str, whole: Column | str) -> Column:
         """The estimated share of ``part``'s shingles in ``whole``; null if it is too short."""
@@ -66,10 +67,10 @@ class ScaledSketches:
         return F.try_divide(common, self._sampled(part))
 
     def likeness(self, first: Column | str, second: Column | str) -> Column:
-        """The estimated Jaccard similarity. Two texts too short for it get 1 if equal, else 0."""
+        """The estimated Jaccard similarity. It is exact for two texts too short for that."""
         common, union = F.array_intersect(first, second), F.array_union(first, second)
-        equal = (F.size(common) == F.size(union)).cast("double")
-        return F.coalesce(F.try_divide(self._sampled(common), self._sampled(union)), equal)
+        exact = F.coalesce(F.try_divide(F.size(common), F.size(union)), F.lit(1.0))
+        return F.coalesce(F.try_divide(self._sampled(common), self._sampled(union)), exact)
 
     def merge_groups(self, sketched: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """``(keys..., hash)``: each group's merged sketch, as rows since it may be of any size."""
@@ -92,5 +93,6 @@ class ScaledSketches:
 def _sketches(texts: pa.Array, threshold: int, width: int) -> pa.Array:
     hashes, sizes = shingle_sets(texts, width)
     hashes = (hashes >> 1).view(np.int64)
-    kept = (hashes <= threshold) | arrays.changes(arrays.owners(sizes))
+    lowest = np.repeat(hashes[arrays.offsets_of(sizes[sizes > 0])[:-1]], sizes[sizes > 0])
+    kept = (hashes <= threshold) | (lowest > threshold)
     return pa.ListArray.from_arrays(arrays.offsets_of(kept)[arrays.offsets_of(sizes)], hashes[kept])

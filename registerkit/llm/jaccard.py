@@ -14,7 +14,7 @@ documents drop out before any join. Documents with equal sets go through it as o
 from __future__ import annotations
 
 import hashlib
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from registerkit.llm import arrays, tasks
 from registerkit.llm.census import Census, with_census
 from registerkit.llm.words import SHINGLE_WORDS, shingle_sets
+from registerkit.operators.bloom import may_match
 from registerkit.operators.components import connected_components
 from registerkit.operators.relational import skew_join, union_all
 
@@ -31,6 +32,8 @@ PERCENT = 75
 MOST_MATCHES = 12
 # Verifying a shingle on its words costs about as much as comparing so many hashes.
 _VERIFYING_COST = 8
+# In the first round, a document meets about so many of the holders of each of its shingles.
+_FIRST_CELL = 8
 # The centre of a shingle is the holder with the smallest share of rarer shingles.
 _CENTRALITY = "struct(entry.rest / entry.n_shingles, ~entry.doc_id)"
 
@@ -54,13 +57,13 @@ class JaccardJoin:
     Words lie between ASCII white space, and A to Z count as a to z. A shorter text is a single
     shingle. A null or wordless text has no shingle and links with nothing, nor does a row without
     an id. Rows with the same id are one document, which links through any of their texts. Other
-    columns are ignored.
+    columns are ignored. ``candidates`` counts the pairs that have been sent to verification.
     """
 
     def __init__(self, docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS):
         if not 0 < percent <= 100:
             raise ValueError("percent must be above 0 and at most 100")
-        self._percent, self._width = percent, width
+        self._percent, self._width, self.candidates = percent, width, 0
         texts = docs.select(F.col("doc_id").cast("long"), tasks.raw_text().alias("text"))
         sign = partial(_signatures, percent=percent, width=width)
         self._signed = tasks.settle(
@@ -89,43 +92,72 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """``(doc_id, n_shingles, component_id)``: the lowest id that each row can reach by links.
 
-        The join runs twice, so that a family of near copies costs one pair per member. First each
-        document meets only the centre of each of its prefix shingles. Then all pairs are tried
-        but those that are already linked to one centre.
+        A family of near copies costs a few pairs per member, because pairs within one component are
+        never made. First each document meets the centre of each of its prefix shingles. Then, in
+        rounds, a shingle's holders meet within random cells, and the links merge their components.
+        Cells grow until they hold all holders, so every pair that is still apart gets its turn.
         """
         postings = _postings(self._classes)
         centres = postings.groupBy("token").agg(
             F.expr(f"max_by(entry, {_CENTRALITY}) AS entry"), F.expr("count(*) AS holders")
         )
         spokes = self._meeting(centres.where("holders > 1"), postings, "x.doc_id != y.doc_id")
-        stars = tasks.settle(self._verified(spokes))
-        others = self._verified(self._pairs_across(stars))
-        edges = union_all([stars, others, self.membership().toDF("a", "b")])
-        labels = connected_components(edges).withColumnRenamed("node", "doc_id")
+        alone = self._contenders.selectExpr("doc_id", "doc_id AS component").distinct()
+        first_links = union_all([self._verified(spokes), self.membership().toDF("a", "b")])
+        labels = self._merged_in_rounds(postings, _merged(alone, first_links))
         return self._signed.join(labels, "doc_id", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id"
         )
 
-    def _pairs_across(self, stars: DataFrame) -> DataFrame:
-        """Candidates from different stars; each document counts to the largest star it is in."""
-        spokes = stars.selectExpr("a AS star", "explode(array(a, b)) AS doc_id")
-        sizes = stars.groupBy(F.col("a").alias("star")).count()
-        largest = F.expr("max_by(star, struct(count, star)) AS star")
-        chosen = skew_join(spokes, sizes, ["star"]).groupBy("doc_id").agg(largest)
-        placed = self._classes.join(chosen, "doc_id", "left")
-        postings = _postings(placed.withColumn("star", F.coalesce("star", "doc_id")), "star")
-        tokens = postings.groupBy("token").agg(
-            F.expr(f"max_by(entry.star, {_CENTRALITY}) AS main_star"),
-            F.expr("min(entry.star) < max(entry.star) AS disputed"),
-            F.expr("min(entry.n_shingles) AS smallest"),
+    def _merged_in_rounds(self, postings: DataFrame, labels: DataFrame) -> DataFrame:
+        """The ``(doc_id, component)`` labels once no two components have a link between them."""
+        affordable, cell_size, meetings_before = 2 * postings.count(), _FIRST_CELL, None
+        while True:
+            disputed = self._disputed(postings, labels)
+            outsiders = "NOT entry.main"
+            open_work = disputed.where(outsiders).selectExpr("sum(holders)", "max(holders)")
+            meetings, most_holders = open_work.first()
+            if not meetings:
+                return labels
+            if meetings <= affordable:
+                cell_size = most_holders
+            elif meetings_before:
+                # Where links are rare, small cells only cost rounds.
+                cell_size *= 4 if 2 * meetings <= meetings_before else 16
+            # Powers of two make the cells of different shingles bring the same documents together.
+            cells = f"shiftleft(1L, int(ceil(log2(greatest(holders / {cell_size}, 1)))))"
+            cell = F.expr(f"xxhash64(token, pmod(xxhash64(entry.doc_id), {cells}))")
+            dealt = disputed.withColumn("token", cell)
+            apart = "x.component != y.component AND (y.main OR x.component < y.component)"
+            links = self._verified(self._meeting(dealt.where(outsiders), dealt, apart))
+            if not (links := tasks.settle(links)).isEmpty():
+                between = _with_both(links, labels, "component")
+                labels = _merged(labels, between.selectExpr("component_a AS a", "component_b AS b"))
+            if most_holders <= cell_size:
+                return labels
+            postings, meetings_before = disputed.where(f"holders > {cell_size}"), meetings
+
+    def _disputed(self, postings: DataFrame, labels: DataFrame) -> DataFrame:
+        """``(token, entry, holders)`` for the shingles whose holders lie in several components.
+
+        An entry tells its ``component``, and whether that is the ``main`` one, with most holders.
+        The main one stays on one side of the join, so it never meets itself.
+        """
+        placed = postings.selectExpr("token", "entry.doc_id", "entry.n_shingles", "entry.rest")
+        placed = placed.join(labels, "doc_id")
+        parts = placed.groupBy("token", "component").agg(
+            F.expr("count(*) AS held"), F.expr("min(n_shingles) AS smallest")
+        )
+        tokens = parts.groupBy("token").agg(
+            F.expr("max_by(component, struct(held, component)) AS main_component"),
+            F.expr("count(*) > 1 AS disputed"),
+            F.expr("sum(held) AS holders"),
+            F.expr("min(smallest) AS smallest"),
         )
-        entry = F.col("entry").withField("main", F.expr("entry.star = main_star"))
-        disputed = skew_join(postings, tokens.where("disputed"), ["token"])
-        disputed = disputed.where(self._suffices("entry.rest", "entry.n_shingles + smallest"))
-        disputed = tasks.settle(disputed.select("token", entry.alias("entry")))
-        # A shingle's main star is on one side of the join only, so it never meets itself.
-        outsiders = disputed.where("NOT entry.main")
-        return self._meeting(outsiders, disputed, "y.main OR x.star < y.star")
+        disputed = skew_join(placed, tokens.where("disputed"), ["token"])
+        entry = "struct(doc_id, n_shingles, rest, component, component = main_component AS main)"
+        early = disputed.where(self._suffices("rest", "n_shingles + smallest"))
+        return tasks.settle(early.selectExpr("token", f"{entry} AS entry", "holders"))
 
     def _meeting(self, left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
         """``(a, b)`` for the postings whose shingle could be the first common one of a link."""
@@ -141,11 +173,19 @@ class JaccardJoin:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that have enough prefix shingles in common, and then enough shingles."""
-        matched = _with_both(pairs, self._classes, "prefix", "matches").where(
+        pairs = tasks.settle(pairs)
+        count = pairs.count()
+        self.candidates += count
+        ends = pairs.selectExpr("explode(array(a, b)) AS doc_id")
+        classes, contenders = (
+            may_match(documents, ends, ["doc_id"], 2 * count)
+            for documents in (self._classes, self._contenders)
+        )
+        matched = _with_both(pairs, classes, "prefix", "matches").where(
             "size(array_intersect(prefix_a, prefix_b)) >= least(matches_a, matches_b)"
         )
-        pairs = _with_both(matched.select("a", "b"), self._contenders, "text")
-        measure = partial(_overlaps, width=self._width)
+        pairs = _with_both(matched.select("a", "b"), contenders, "text")
+        measure = partial(_overlaps, percent=self._percent, width=self._width)
         overlaps = tasks.map_slices(pairs, measure, _OVERLAPS, by="text_a")
         return overlaps.where(f"100 * n_common >= {self._percent} * n_union")
 
@@ -187,10 +227,17 @@ def _signatures(block: pa.RecordBatch, census: Census, percent: int, width: int)
     return [block["doc_id"], sizes, digests, matches, shared, prefixes, texts]
 
 
-def _postings(signatures: DataFrame, *more: str) -> DataFrame:
+def _merged(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(doc_id, component)`` once the components that edges ``(a, b)`` link have become one."""
+    lowest = connected_components(edges).toDF("component", "lowest")
+    merged = skew_join(labels, lowest, ["component"], "left")
+    return tasks.settle(merged.selectExpr("doc_id", "coalesce(lowest, component) AS component"))
+
+
+def _postings(signatures: DataFrame) -> DataFrame:
     """``(token, entry)`` for the shortest prefixes; ``rest`` counts the shingles from there on."""
     shortest = "posexplode(slice(prefix, 1, size(prefix) - matches + 1)) AS (place, token)"
-    entry = F.struct("doc_id", "n_shingles", F.expr("shared - place AS rest"), *more)
+    entry = F.struct("doc_id", "n_shingles", F.expr("shared - place AS rest"))
     return signatures.selectExpr("*", shortest).select("token", entry.alias("entry"))
 
 
@@ -202,12 +249,21 @@ def _with_both(pairs: DataFrame, documents: DataFrame, *columns: str) -> DataFra
     return pairs
 
 
-def _overlaps(pairs: pa.RecordBatch, width: int) -> list:
+def _overlaps(pairs: pa.RecordBatch, percent: int, width: int) -> list:
+    """Hashes rule a pair out, and its words rule it in. A text is cut up once for all its pairs."""
+    texts, which = arrays.distinct(pa.concat_arrays([pairs["text_a"], pairs["text_b"]]))
+    hashes, sizes = shingle_sets(texts.view(pa.string()), width)
+    hashed = np.split(hashes, np.cumsum(sizes))
+    worded = cache(lambda text: _shingles(texts[text].as_py(), width))
     common, union = [], []
-    for texts in zip(pairs["text_a"].to_pylist(), pairs["text_b"].to_pylist()):
-        first, second = (_shingles(text, width) for text in texts)
-        common.append(len(first & second))
-        union.append(len(first) + len(second) - common[-1])
+    for a, b in zip(*which.reshape(2, -1).tolist()):
+        first, second = hashed[a], hashed[b]
+        shared = len(np.intersect1d(first, second, assume_unique=True))
+        if (100 + percent) * shared >= percent * (len(first) + len(second)):
+            first, second = worded(a), worded(b)
+            shared = len(first & second)
+        common.append(shared)
+        union.append(len(first) + len(second) - shared)
     return [pairs["a"], pairs["b"], common, union]
 
 

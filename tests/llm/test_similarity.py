@@ -38,6 +38,35 @@ def test_the_join_equals_comparing_all_pairs(percent, spark, monkeypatch):
     assert set(tuples(join.links(), "a", "b")) == {(a, b) for a, b in between if a != b}
 
 
+def templated(count):
+    """Pages of one template of 200 words, with ten slots of four values each."""
+    chance = random.Random(0)
+    parts = [prose(chance, 19) for _ in range(10)]
+    return [
+        (key, " ".join(f"{part} slot{chance.randrange(4)}" for part in parts) + " at the very end")
+        for key in range(count)
+    ]
+
+
+def test_a_templated_family_costs_verifications_in_proportion_to_its_size(spark):
+    candidates = []
+    for count in (500, 2000):
+        join = JaccardJoin(documents(spark, templated(count)))
+        found = dict(tuples(join.components(), "doc_id", "component_id"))
+        expected = lowest_reachable(similar_pairs(templated(count))) if count == 500 else {}
+        assert found == (expected or dict.fromkeys(range(count), 0))
+        candidates.append(join.candidates)
+    assert candidates[1] <= 5 * candidates[0] and candidates[1] < 100 * 2000, candidates
+
+
+def test_pairs_that_small_cells_never_bring_together_get_their_turn(spark):
+    rows = templated(250)
+    lowest = lowest_reachable(similar_pairs(rows, 85))
+    found = tuples(JaccardJoin(documents(spark, rows), 85).components(), "doc_id", "component_id")
+    assert len(set(lowest.values())) > 10
+    assert found == [(doc_id, lowest.get(doc_id, doc_id)) for doc_id, _ in rows]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin(frame(spark, [], DOCS)).components().collect() == []
 
@@ -81,6 +110,12 @@ def test_equal_sets_and_only_those_have_equal_fingerprints_however_short(spark):
     assert sketches.sketch(given.limit(0), a="x").collect() == []
 
 
+def test_texts_too_short_to_sample_are_compared_exactly(spark):
+    sketches = ScaledSketches(scale=10**9)
+    given = frame(spark, [("a b c d e f g", "a b c d e f h")], "x string, y string")
+    assert sketches.sketch(given, a="x", b="y").select(sketches.likeness("a", "b")).head() == (0.5,)
+
+
 def test_a_document_is_found_in_the_merged_sketch_of_a_corpus(spark):
     chance, sketches = random.Random(2), ScaledSketches(scale=2)
     first, second, new = (prose(chance, 600) for _ in range(3))
@@ -88,3 +123,6 @@ def test_a_document_is_found_in_the_merged_sketch_of_a_corpus(spark):
     rows = [(1, f"{first} {second}"), (2, f"{first} {new}"), (3, new), (4, None)]
     found = dict(sketches.containment_in(sketches.sketch(documents(spark, rows)), corpus).collect())
     assert found == pytest.approx({1: 1, 2: 0.5, 3: 0}, abs=0.06)
+    nothing = sketches.sketch(documents(spark, []))
+    assert sketches.containment_in(nothing, corpus).collect() == []
+    assert tuples(sketches.containment_in(corpus, nothing)) == [(1, 0), (2, 0)]
