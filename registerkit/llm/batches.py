@@ -32,6 +32,17 @@ def sliced(batches: Iterable[pa.RecordBatch], by: str, size: int = SLICE_BYTES)
             yield batch[part]
 
 
+def from_rows(rows: Iterable[dict], schema: pa.Schema, by: str) -> Batches:
+    """Batches of the rows as they come, each with about :data:`SLICE_BYTES` in one column."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        if (size := size + len(row.get(by) or b"") + _ROW_BYTES) >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
     """Move the cuts between batches that are sorted by ``key`` so that no key is cut in two."""
     held: list[pa.RecordBatch] = []

@@ -8,23 +8,22 @@ task that runs twice writes the same bytes.
 from __future__ import annotations
 
 import json
-import re
 import uuid
-import zlib
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from registerkit.llm import tasks
-from registerkit.llm.markup import Page, read_page
+from registerkit.llm.batches import Batches, from_rows
+from registerkit.llm.markup import Page, read_in_pieces
+from registerkit.llm.payloads import Payload, gathered
 from registerkit.llm.warc import Message, build_record, digest, digest_matches
 
-METADATA, CONVERSION = "metadata", "conversion"
-# A compressed payload that unpacks to more than this is reported instead of converted.
-MOST_UNPACKED_BYTES = 1 << 27
+METADATA, CONVERSION, CONTINUATION = "metadata", "conversion", "continuation"
+SEGMENT_BYTES = 1 << 24
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
-_CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
-_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 
 _DERIVATIVES = pa.schema(
     {
@@ -40,7 +39,7 @@ _DERIVATIVES = pa.schema(
 )
 
 
-def build_derivatives(records: DataFrame) -> DataFrame:
+def build_derivatives(records: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """A metadata record for each response, and a conversion record if it is HTML or plain text.
 
     The metadata is JSON with all WARC and HTTP headers of the source, its digests, and the page's
@@ -49,68 +48,116 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     digests hold; null without any), ``problem`` and the ``record``, ready for
     :func:`~registerkit.llm.warc.write_warc`.
 
+    A payload is unpacked in pieces, however large it turns out. A text of more than about
+    ``segment_bytes`` goes on in continuation records, as the WARC standard provides. If a payload
+    can be unpacked only in part, its metadata and its last text record have a ``problem``, and that
+    record is marked as truncated; if not at all, it has no conversion.
+
     Null rows and records of other types give nothing. An unreadable record gives a row with only
-    a ``problem``, and a payload that cannot be unpacked gives metadata with one. An empty page has
-    an empty conversion. Repeated rows give equal records, and other columns are ignored.
+    a ``problem``. An empty page has an empty conversion. Repeated rows give equal records, and
+    other columns are ignored.
     """
+
+    def derive(batches: Batches) -> Batches:
+        sources = (Message(record.as_py()) for batch in batches for record in batch["record"])
+        rows = (row for source in sources for row in _derive(source, segment_bytes))
+        return from_rows(rows, _DERIVATIVES, by="record")
+
     present = records.select("record").where("record IS NOT NULL")
-    return tasks.map_slices(present, _derive_all, _DERIVATIVES, by="record")
-
-
-def _derive_all(records: pa.RecordBatch) -> list:
-    rows = []
-    for source in map(Message, records["record"].to_pylist()):
-        try:
-            if len(source.body) < (length := source.declared_length()):
-                raise ValueError("the record is cut off")
-        except ValueError as problem:
-            rows.append({"refers_to": source.get("WARC-Record-ID"), "problem": str(problem)})
-        else:
-            if source.get("WARC-Type") == "response":
-                rows += _derive(source, source.body[:length])
-    return pa.RecordBatch.from_pylist(rows, _DERIVATIVES).columns
-
-
-def _derive(source: Message, block: bytes) -> list[dict]:
-    response = Message(block) if block.startswith(b"HTTP/") else None
-    payload = response.body if response else block
+    return tasks.map_batches(present, derive, _DERIVATIVES)
+
+
+def _derive(source: Message, segment_bytes: int) -> Iterator[dict]:
     try:
-        page, problem = response and _read_payload(response), None
-    except (ValueError, zlib.error) as error:
-        page, problem = None, str(error)
-
-    parts = {"WARC-Block-Digest": block, "WARC-Payload-Digest": payload}
-    digests = {name: source.get(name) or digest(data) for name, data in parts.items()}
-    checks = {digest_matches(source.get(name), data) for name, data in parts.items()} - {None}
-    summary = {
-        "refers_to": source.get("WARC-Record-ID"),
-        "target_uri": source.get("WARC-Target-URI"),
-        "source_digest": digests["WARC-Payload-Digest"],
-        "source_intact": all(checks) if checks else None,
-        "problem": problem,
-    }
-    contents = {METADATA: ("application/json", _describe(source, digests, response, page))}
-    if page:
-        contents[CONVERSION] = "text/plain; charset=utf-8", page.text
-    origin = f"{summary['refers_to']} {digests['WARC-Block-Digest']}"
-    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {origin}').urn}>" for kind in contents}
+        if len(source.body) < (length := source.declared_length()):
+            raise ValueError("the record is cut off")
+    except ValueError as problem:
+        yield {"refers_to": source.get("WARC-Record-ID"), "problem": str(problem)}
+        return
+    if source.get("WARC-Type") == "response":
+        yield from _Derivation(source, source.body[:length]).rows(segment_bytes)
+
+
+class _Derivation:
+    """The records that one response gives."""
+
+    def __init__(self, source: Message, block: bytes):
+        self._source = source
+        self._response = Message(block) if block.startswith(b"HTTP/") else None
+        self._payload = self._response and Payload(self._response)
+        payload = self._response.body if self._response else block
+        parts = {"WARC-Block-Digest": block, "WARC-Payload-Digest": payload}
+        self._digests = {name: source.get(name) or digest(data) for name, data in parts.items()}
+        checks = {digest_matches(source.get(name), data) for name, data in parts.items()} - {None}
+        self._summary = {
+            "refers_to": source.get("WARC-Record-ID"),
+            "target_uri": source.get("WARC-Target-URI"),
+            "source_digest": self._digests["WARC-Payload-Digest"],
+            "source_intact": all(checks) if checks else None,
+        }
 
-    rows = []
-    for kind, (content_type, content) in contents.items():
+    def rows(self, segment_bytes: int) -> Iterator[dict]:
+        """The metadata comes last, since only then have all of the page's links been seen."""
+        page, conversion = Page(), None
+        if (texts := self._texts(page)) is not None:
+            for row in self._text_rows(texts, segment_bytes):
+                conversion = conversion or row["record_id"]
+                yield row
+        about = _describe(self._source, self._digests, self._response, conversion and page)
+        fields = {"WARC-Concurrent-To": conversion, "Content-Type": "application/json"}
+        yield self._row(METADATA, self._id(METADATA), fields, about.encode())
+
+    def _texts(self, page: Page) -> Iterator[str] | None:
+        """None if the response is no text. Without a type it is taken as HTML."""
+        if not self._response:
+            return None
+        content_type = self._response.get("Content-Type") or _HTML_TYPES[0]
+        media_type = content_type.partition(";")[0].strip().lower()
+        if media_type in _HTML_TYPES:
+            return read_in_pieces(self._payload.texts(), page)
+        return self._payload.texts() if media_type == "text/plain" else None
+
+    def _text_rows(self, texts: Iterator[str], segment_bytes: int) -> Iterator[dict]:
+        segments = gathered((text.encode(errors="replace") for text in texts), segment_bytes)
+        if not (first := next(segments, b"")) and self._payload.problem:
+            return
+        origin, total = self._id(CONVERSION), 0
+        for number, (segment, more) in enumerate(pairwise(chain([first], segments, [None])), 1):
+            total += len(segment)
+            cut = self._source.get("WARC-Truncated") or (self._payload.problem and "unspecified")
+            fields = {
+                "WARC-Truncated": None if more else cut,
+                "WARC-Segment-Number": str(number) if more or number > 1 else None,
+            }
+            if number == 1:
+                fields["Content-Type"] = "text/plain; charset=utf-8"
+                yield self._row(CONVERSION, origin, fields, segment)
+            else:
+                fields["WARC-Segment-Origin-ID"] = origin
+                fields["WARC-Segment-Total-Length"] = None if more else str(total)
+                yield self._row(CONTINUATION, self._id(f"segment {number}"), fields, segment)
+
+    def _id(self, name: str) -> str:
+        origin = f"{name} {self._summary['refers_to']} {self._digests['WARC-Block-Digest']}"
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, origin).urn}>"
+
+    def _row(self, kind: str, record_id: str, own_fields: dict, content: bytes) -> dict:
         fields = {
             "WARC-Type": kind,
-            "WARC-Record-ID": ids[kind],
-            "WARC-Date": source.get("WARC-Date"),
-            "WARC-Target-URI": summary["target_uri"],
-            "WARC-Refers-To": summary["refers_to"],
-            "WARC-Concurrent-To": ids.get(CONVERSION) if kind == METADATA else None,
-            "WARC-Source-Payload-Digest": summary["source_digest"],
-            "WARC-Truncated": source.get("WARC-Truncated") if kind == CONVERSION else None,
-            "Content-Type": content_type,
+            "WARC-Record-ID": record_id,
+            "WARC-Date": self._source.get("WARC-Date"),
+            "WARC-Target-URI": self._summary["target_uri"],
+            "WARC-Refers-To": self._summary["refers_to"],
+            "WARC-Source-Payload-Digest": self._summary["source_digest"],
+            **own_fields,
+        }
+        return {
+            "warc_type": kind,
+            "record_id": record_id,
+            **self._summary,
+            "problem": self._payload and self._payload.problem,
+            "record": build_record(fields, content),
         }
-        record = build_record(fields, content.encode(errors="replace"))
-        rows.append({"warc_type": kind, "record_id": ids[kind], **summary, "record": record})
-    return rows
 
 
 def _describe(source: Message, digests: dict, response: Message | None, page: Page | None) -> str:
@@ -129,49 +176,3 @@ def _describe(source: Message, digests: dict, response: Message | None, page: Pa
         about["HTTP-Response-Metadata"]["HTML-Metadata"] = {"Head": head, "Links": page.links}
     envelope = {"Format": "WARC", "WARC-Header-Metadata": source.fields, "Payload-Metadata": about}
     return json.dumps({"Envelope": envelope})
-
-
-def _read_payload(response: Message) -> Page | None:
-    """The page in a response, or None if it is no text. Without a type it is taken as HTML."""
-    content_type = response.get("Content-Type") or _HTML_TYPES[0]
-    media_type = content_type.partition(";")[0].strip().lower()
-    if media_type not in (*_HTML_TYPES, "text/plain"):
-        return None
-    body = response.body
-    if "chunked" in response.get("Transfer-Encoding", "").lower():
-        body = _join_chunks(body)
-    text = _decode(_unpack(body, response.get("Content-Encoding", "").lower()), content_type)
-    return read_page(text) if media_type in _HTML_TYPES else Page(text)
-
-
-def _join_chunks(body: bytes) -> bytes:
-    """Some crawlers join the chunks but keep the header, so a body without any is left as it is."""
-    chunks, at = [], 0
-    while at < len(body) and (header := _CHUNK_SIZE.match(body, at)):
-        at = header.end() + int(header[1], 16)
-        chunks.append(body[header.end() : at])
-        if not chunks[-1]:
-            break
-    return b"".join(chunks) if chunks else body
-
-
-def _unpack(body: bytes, encoding: str) -> bytes:
-    if encoding in ("", "identity"):
-        return body
-    if encoding not in ("gzip", "x-gzip", "deflate"):
-        raise ValueError(f"unknown content encoding {encoding}")
-    unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    unpacked = unpacker.decompress(body, MOST_UNPACKED_BYTES)
-    if unpacker.unconsumed_tail:
-        raise ValueError("the payload is too large to unpack")
-    return unpacked
-
-
-def _decode(body: bytes, content_type: str) -> str:
-    """By the charset that the header or the start of the page names, else as UTF-8."""
-    named = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, 1024)
-    try:
-        text = body.decode(named[1].decode() if named else "utf-8", "replace")
-    except (LookupError, UnicodeError):
-        text = body.decode("utf-8", "replace")
-    return text.removeprefix("\ufeff")

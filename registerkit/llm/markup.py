@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -36,26 +37,60 @@ class Page:
 def read_page(markup: str) -> Page:
     """Any string can be read; what is not a tag is text."""
     page = Page()
-    first, *rest = _TAG.split(_INERT.sub("", markup).replace("\n", " "))
-    pieces, anchor = [first], None
-    for name, attributes, following in zip(map(str.lower, rest[::3]), rest[1::3], rest[2::3]):
-        if name.removeprefix("/") in _BLOCKS:
-            pieces.append("\n")
-            if name == "title" and page.title is None:
-                page.title = _plain(following)
-        elif name == "meta":
-            page.metas.append(_attributes(attributes))
-        elif name in _REFERENCES and (url := _attributes(attributes).get(_REFERENCES[name])):
-            page.links.append({"path": f"{name.upper()}@/{_REFERENCES[name]}", "url": url})
-            anchor = (page.links[-1], len(pieces)) if name == "a" else anchor
-        elif name == "/a" and anchor:
-            link, start = anchor
-            link["text"], anchor = _plain("".join(pieces[start:])), None
-        pieces.append(following)
-    page.text = "\n".join(filter(None, map(_plain, filter(None, "".join(pieces).split("\n")))))
+    page.text = "".join(read_in_pieces([markup], page))
     return page
 
 
+def read_in_pieces(markup: Iterable[str], page: Page) -> Iterator[str]:
+    """The text of a page that comes in pieces, in pieces; all else is noted in ``page``.
+
+    Where the markup is cut makes no difference. Only one block of it has to be in memory at once.
+    """
+    anchor, separator = None, ""
+    for part in _whole_blocks(markup):
+        first, *rest = _TAG.split(_INERT.sub("", part).replace("\n", " "))
+        pieces = [first]
+        for name, attributes, following in zip(map(str.lower, rest[::3]), rest[1::3], rest[2::3]):
+            if name.removeprefix("/") in _BLOCKS:
+                pieces.append("\n")
+                if name == "title" and page.title is None:
+                    page.title = _plain(following)
+            elif name == "meta":
+                page.metas.append(_attributes(attributes))
+            elif name in _REFERENCES and (url := _attributes(attributes).get(_REFERENCES[name])):
+                page.links.append({"path": f"{name.upper()}@/{_REFERENCES[name]}", "url": url})
+                anchor = (page.links[-1], "", len(pieces)) if name == "a" else anchor
+            elif name == "/a" and anchor:
+                link, earlier, start = anchor
+                link["text"], anchor = _plain(earlier + "".join(pieces[start:])), None
+            pieces.append(following)
+        if anchor:
+            link, earlier, start = anchor
+            anchor = link, earlier + "".join(pieces[start:]), 0
+        if text := "\n".join(filter(None, map(_plain, filter(None, "".join(pieces).split("\n"))))):
+            yield separator + text
+            separator = "\n"
+
+
+def _whole_blocks(markup: Iterable[str]) -> Iterator[str]:
+    """The same markup, cut only before tags that start or end a line of text."""
+    held, searched = "", 0
+    for piece in markup:
+        # A search that finds nothing is repeated only once there is twice as much.
+        if len(held) > 2 * searched:
+            cut = _last_block_tag(held)
+            yield held[:cut]
+            held, searched = held[cut:], len(held) - cut
+        held += piece
+    yield held
+
+
+def _last_block_tag(markup: str) -> int:
+    bounds = [0, *(at for inert in _INERT.finditer(markup) for at in inert.span()), len(markup)]
+    tags = (tag for gap in zip(bounds[::2], bounds[1::2]) for tag in _TAG.finditer(markup, *gap))
+    return max((t.start() for t in tags if t[1].lower().removeprefix("/") in _BLOCKS), default=0)
+
+
 def _plain(text: str) -> str:
     return " ".join(unescape(text).split())
 

@@ -9,12 +9,14 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from registerkit.llm import tasks
-from registerkit.llm.batches import SLICE_BYTES, Batches
+from registerkit.llm.batches import SLICE_BYTES, Batches, from_rows
+from registerkit.sources.task_files import can_open, list_uris, open_uri
 
 # What follows each record in a file. The ``record`` column leaves it out.
 RECORD_END = "\r\n\r\n"
@@ -76,12 +78,20 @@ def build_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``(path, offset, record, problem)`` for plain or gzipped WARC files of up to 2 GB each.
+    """``(path, offset, record, problem)`` for the plain or gzipped WARC files below a path.
 
-    Files are unpacked as streams, and offsets count unpacked bytes. Where a file is damaged, its
-    last row has a ``problem`` and no record.
+    Each file is streamed by a task of its own, whatever its size, and offsets count unpacked bytes.
+    Where a file is damaged, its last row has a ``problem`` and no record. An empty file or folder
+    gives no row. Files on a system that only Hadoop can open are fetched whole by Spark, which
+    fails for one of over 2 GB.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    uris = list_uris(spark, path)
+    if all(map(can_open, uris)):
+        listed = spark.createDataFrame(pa.table({"path": pa.array(uris, pa.string())}))
+        files = listed.coalesce(1).repartition(len(uris) or 1)
+    else:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = reader.load(path).select("path", "content")
     return tasks.map_batches(files, _split_files, _RECORDS)
 
 
@@ -92,21 +102,15 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
 
 
 def _split_files(batches: Batches) -> Batches:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            rows, held = [], 0
-            for row in _split_file(content.as_buffer()):
-                rows.append({"path": path, **row})
-                held += len(row.get("record", b""))
-                if held >= SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                    rows, held = [], 0
-            yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-
-
-def _split_file(content: pa.Buffer) -> Iterator[dict]:
-    stream, offset = io.BufferedReader(pa.BufferReader(content)), 0
-    if content[:2].to_pybytes() == _GZIP_MAGIC:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        with io.BytesIO(file["content"]) if "content" in file else open_uri(file["path"]) as source:
+            rows = ({"path": file["path"], **row} for row in _split_file(source))
+            yield from from_rows(rows, _RECORDS, by="record")
+
+
+def _split_file(source: IO[bytes]) -> Iterator[dict]:
+    stream, offset = io.BufferedReader(source, SLICE_BYTES), 0
+    if stream.peek(2)[:2] == _GZIP_MAGIC:
         stream = gzip.GzipFile(fileobj=stream, mode="rb")
     try:
         while line := stream.readline():

@@ -2,14 +2,19 @@
 
 import gzip
 import json
+import random
+import zlib
+from email import message_from_bytes
+from html.parser import HTMLParser
 
 import pytest
 
 from registerkit.llm import warc
 from registerkit.llm.derivatives import build_derivatives
-from registerkit.llm.markup import read_page
+from registerkit.llm.markup import Page, read_in_pieces, read_page
 from registerkit.llm.urls import ALLOW, BLOCK, judge_pages, match_rules, rule_table
 from tests.builders import frame, tuples
+from tests.llm.corpus import lowest_reachable
 
 PAGES = "page_id long, url string, html string"
 RULES = {"bad.test/": BLOCK, "bad.test/help/": ALLOW, "good.test/": ALLOW, "test/ads/pop": BLOCK}
@@ -58,6 +63,32 @@ def test_a_block_reaches_all_aliases_but_those_that_are_allowed(spark):
     assert rows[7][2:] == rows[8][2:] == ("", "", None, None)
 
 
+def test_of_equally_long_rules_the_one_that_allows_wins(spark):
+    urls = frame(spark, [("http://a.test/bc",)], "url string")
+    for actions in ((ALLOW, BLOCK), (BLOCK, ALLOW)):
+        rules = rule_table(spark, dict(zip(["a.test/", "test/bc"], actions)))
+        assert tuples(match_rules(urls, rules), "action") == [(ALLOW,)]
+
+
+def test_blocks_spread_over_a_random_graph_as_they_do_by_plain_labelling(spark):
+    chance = random.Random(0)
+    hosts = chance.choices(["bad", "good", "other"], [1, 3, 20], k=400)
+    urls = [f"http://{host}.test/{place}" for place, host in enumerate(hosts)]
+    edges = [tuple(chance.sample(range(len(urls)), 2)) for _ in range(190)]
+    links = dict(edges[:90])
+    html = {a: f'<link rel="canonical" href="{urls[b]}">' for a, b in links.items()}
+    pages = frame(spark, [(place, url, html.get(place)) for place, url in enumerate(urls)], PAGES)
+    hops = frame(spark, [(urls[a], urls[b]) for a, b in edges[90:]], "source string, target string")
+
+    classes = {place: place for place in range(len(urls))}
+    classes |= lowest_reachable([*links.items(), *edges[90:]])
+    blocked = {classes[place] for place, host in enumerate(hosts) if host == "bad"}
+    assert tuples(judge_pages(pages, rule_table(spark, RULES), hops), "page_id", "verdict") == [
+        (place, BLOCK if classes[place] in blocked and host != "good" else ALLOW)
+        for place, host in enumerate(hosts)
+    ]
+
+
 def test_no_pages_and_no_rules_give_no_verdicts(spark):
     assert judge_pages(frame(spark, [], PAGES), rule_table(spark, {})).collect() == []
 
@@ -81,6 +112,17 @@ def test_markup_that_never_closes_is_read_in_one_pass(opening):
     assert read_page(f"text {opening * 100_000}").text.startswith("text")
 
 
+def test_a_page_reads_the_same_wherever_it_is_cut():
+    parts = ["<p>", "</div>", "<title>", "<b>", "<a href=x>", "</a>", "<meta a=b>", "<!--", "-->"]
+    parts += ["<script>", "</script>", "word", " ", "\n", "&amp;", "<", ">", "<!x"]
+    chance = random.Random(0)
+    for _ in range(2000):
+        markup, size, page = "".join(chance.choices(parts, k=40)), chance.randint(1, 30), Page()
+        pieces = (markup[at : at + size] for at in range(0, len(markup), size))
+        page.text = "".join(read_in_pieces(pieces, page))
+        assert page == read_page(markup)
+
+
 def response(name, headers, body, **fields):
     fields = {
         "WARC-Type": "response",
@@ -142,12 +184,87 @@ def test_derivatives_refer_to_their_responses_and_keep_their_headers_and_digests
     assert build_derivatives(given.limit(0)).collect() == []
 
 
+def derived_from(spark, records, **options):
+    given = frame(spark, [(record,) for record in records], "record binary")
+    return build_derivatives(given, **options)
+
+
+def test_every_payload_is_converted_whole_or_reported(spark):
+    text = b"A short note\n" + b"".join(b"line %d\n" % number for number in range(200_000))
+    packed, chunked = gzip.compress(text), "Transfer-Encoding: chunked"
+    whole = {
+        "joined": (chunked, text, text),
+        "number first": (chunked, b"0\nreasons", b"0\nreasons"),
+        "members": ("Content-Encoding: gzip", packed + packed + b"\0\0", text + text),
+        "zlib": ("Content-Encoding: deflate", zlib.compress(text), text),
+        "bare": ("Content-Encoding: deflate", zlib.compress(text, wbits=-15), text),
+        "twice": ("Content-Encoding: gzip, gzip", gzip.compress(packed), text),
+    }
+    partial = {
+        "cut": ("Content-Encoding: gzip", packed[: len(packed) // 2], text),
+        "cut chunks": (chunked, b"7\r\nA short\r\n", text),
+    }
+    cases = whole | partial
+    records = [response(n, f"Content-Type: text/plain\r\n{c[0]}", c[1]) for n, c in cases.items()]
+    found = derived_from(spark, records).where("warc_type = 'conversion'").collect()
+    assert len(found) == len(cases)
+    for row in found:
+        name, record = row.target_uri.split("/")[-1], warc.Message(row.record)
+        assert record.body and cases[name][2].startswith(record.body)
+        reported = bool(row.problem), bool(record.get("WARC-Truncated"))
+        assert (record.body != cases[name][2], *reported) == (name in partial,) * 3
+
+
+def test_a_payload_that_unpacks_to_any_size_goes_on_in_continuation_records(spark):
+    headers = "Content-Type: text/plain\r\nContent-Encoding: gzip"
+    record = response("huge", headers, gzip.compress("é ".encode() * (1 << 20)) * 44)
+    found = derived_from(spark, [record])
+    rows = found.selectExpr("problem", "substring(record, 1, 900) AS head").collect()
+    first, *rest, metadata = (warc.Message(row.head) for row in rows)
+    assert not any(row.problem for row in rows)
+    numbers = [int(segment.get("WARC-Segment-Number")) for segment in (first, *rest)]
+    assert numbers == list(range(1, len(rows))) and len(rest) > 4
+    origins = {segment.get("WARC-Segment-Origin-ID") for segment in rest}
+    assert origins == {first.get("WARC-Record-ID")} == {metadata.get("WARC-Concurrent-To")}
+    total = sum(segment.declared_length() for segment in (first, *rest))
+    assert total == int(rest[-1].get("WARC-Segment-Total-Length")) == 132 << 20
+
+
+class VisibleText(HTMLParser):
+    """What the standard library's parser finds outside scripts and styles."""
+
+    def __init__(self, markup):
+        super().__init__()
+        self.text = ""
+        self.feed(markup)
+        self.close()
+
+    def handle_data(self, data):
+        self.text += "" if self.cdata_elem in ("script", "style") else data
+
+
+def test_conversions_of_the_sample_pages_equal_those_of_the_standard_parsers(spark, data_dir):
+    pages = dict(tuples(spark.read.parquet(f"{data_dir}/pages.parquet"), "page_id", "html"))
+    records = [response(key, "Server: test", html.encode()) for key, html in pages.items()]
+    found = {}
+    for row in derived_from(spark, records).where("warc_type = 'conversion'").collect():
+        message = message_from_bytes(row.record.removeprefix(b"WARC/1.1\r\n"))
+        body = message.get_payload(decode=True)
+        assert len(body) == int(message["Content-Length"])
+        found[message["WARC-Refers-To"]] = "".join(body.decode().split())
+    assert found == {
+        f"<urn:test:{key}>": "".join(VisibleText(html).text.split()) for key, html in pages.items()
+    }
+
+
 def test_the_digest_of_nothing_is_the_well_known_one():
     assert warc.digest(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
 @pytest.mark.parametrize("compression", ["gzip", "none"])
-def test_records_survive_a_file_byte_for_byte(spark, tmp_path, compression):
+@pytest.mark.parametrize("streamed", [True, False], ids=["opened by tasks", "fetched by Spark"])
+def test_records_survive_a_file_byte_for_byte(spark, tmp_path, monkeypatch, compression, streamed):
+    monkeypatch.setattr(warc, "can_open", lambda _: streamed)
     given = frame(spark, [(record,) for record in [*RESPONSES, None]], "record binary")
     warc.write_warc(given.repartition(2), str(tmp_path / "out"), compression)
     assert tuples(warc.read_warc(spark, str(tmp_path / "out")), "record") == tuples(given.dropna())
@@ -159,3 +276,17 @@ def test_a_cut_off_file_gives_its_whole_records_and_a_problem(spark, tmp_path):
     whole, damaged = warc.read_warc(spark, str(tmp_path)).orderBy("offset").collect()
     assert (whole.record, whole.problem, damaged.record) == (RESPONSES[0], None, None)
     assert damaged.problem and damaged.offset == len(RESPONSES[0]) + 4
+
+
+def test_an_empty_folder_and_an_empty_file_have_no_records(spark, tmp_path):
+    assert warc.read_warc(spark, str(tmp_path)).collect() == []
+    (tmp_path / "an empty file.warc").write_bytes(b"")
+    assert warc.read_warc(spark, str(tmp_path)).collect() == []
+
+
+def test_a_file_of_over_two_gigabytes_is_streamed(spark, tmp_path):
+    with open(tmp_path / "sparse.warc", "wb") as file:
+        file.write(RESPONSES[0] + b"\r\n\r\nno record\r\n\r\n")
+        file.truncate(2**31 + 1)
+    found = tuples(warc.read_warc(spark, str(tmp_path)), "record", "problem")
+    assert found == [(RESPONSES[0], None), (None, "not a WARC record")]
