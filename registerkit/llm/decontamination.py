@@ -1,20 +1,26 @@
-"""Benchmark decontamination by word alignment and latent semantic ranking.
+"""Benchmark decontamination by latent semantic retrieval.
 
-Every passage of the corpus with enough of a benchmark item's words around it is a candidate. That
-needs no run of words in common and so also finds paraphrases. Each candidate is then checked on
-its words: by the longest common subsequence with the item, in which rare words weigh most, and by
-whether the item's answer stands next to it. The result is that of checking every passage. The
-cosine in a latent space tells which passage of a leak is most like the item; it rules nothing out.
+The passages of corpus and benchmark are projected into one latent space. A passage is a candidate
+for an item if their cosine is a fair part of what a copy of the item would give it. That needs no
+run of words in common, and so also finds paraphrases. Each candidate is then checked on its words:
+by the longest common subsequence with the item, in which rare words weigh most, and by whether the
+item's answer stands next to it.
+
+No latent space is lossless. An *exact* search takes its candidates from an index of the items'
+words instead, and gives the result of checking every passage.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -30,14 +36,19 @@ from registerkit.llm.latent import (
 )
 from registerkit.operators.relational import distinct_on, union_all
 
-# The benchmark is searched for in blocks of about this much text, each with a space of its own.
-BLOCK_BYTES = 1 << 18
+# So much benchmark text is broadcast at once, at about twelve times that size, and sought in one
+# pass. A larger benchmark takes a pass for each such block, in the same space.
+BLOCK_BYTES = 1 << 23
+_BENCHMARK_BYTES = "sum(greatest(octet_length(text) + octet_length(answer), 100))"
+_QUERIES_AT_ONCE = 1024
+_LOOKUPS_AT_ONCE = 1 << 20
 # An item without an answer is taken as a text to be continued, and ends in its answer.
 _CLOSING_WORDS = 5
 # This part of the least overlap is granted to every passage, to save looking up common words.
 _GRANTED = 0.5
 # Weights are rounded up to whole steps, so that their running sums are exact.
 _WEIGHT_STEP = 2.0**-20
+_NO_LENGTH = 1e-9
 
 _MATCHES = pa.schema(
     {
@@ -53,10 +64,19 @@ _MATCHES = pa.schema(
 
 @dataclass(frozen=True)
 class Thresholds:
-    """When a passage is a leak, as shares of the item's weight in the common subsequence."""
+    """When a passage is a candidate, and when it is a leak.
+
+    A candidate has ``cosine_share`` of the cosine that a copy would give it. A leak has ``overlap``
+    of the item's weight in the common subsequence, or ``overlap_with_answer`` beside the answer.
+    Common words align by chance, so that subsequence must also weigh as much as ``rare_words``
+    words that only one document has, unless it is an unbroken copy of at least ``copied_words``.
+    """
 
     overlap: float = 0.6
     overlap_with_answer: float = 0.4
+    cosine_share: float = 0.25
+    rare_words: float = 2.0
+    copied_words: int = 8
 
     @property
     def least(self) -> float:
@@ -71,15 +91,20 @@ def find_leaks(
     thresholds: Thresholds = Thresholds(),
     rank: int = latent.RANK,
     fit_passages: int | None = latent.FIT_PASSAGES,
+    corpus_terms: int = latent.CORPUS_TERMS,
+    exact: bool = False,
 ) -> DataFrame:
     """The documents that hold a copy or paraphrase of a benchmark item ``(item_id, text)``.
 
     Returns the best place per ``doc_id`` and ``item_id``: its ``first_word``, ``cosine``,
-    ``overlap`` and ``has_answer``. ``answer`` names the benchmark's column of answers, if it has
-    one. Case and punctuation do not matter. Null and wordless texts, and rows without an id, match
-    nothing. Rows with the same id count as one, and other columns are ignored. Term weights come
-    from all documents and all passages are searched. ``rank`` and ``fit_passages`` bear only on
-    ``cosine`` and ``first_word``; see :func:`~registerkit.llm.latent.fit_latent_space`.
+    ``overlap`` and ``has_answer``. Of places with equal overlap, one with the answer is best, then
+    the highest cosine, then the first. ``answer`` names the benchmark's column of answers, if any.
+
+    Case and punctuation do not matter. Null and wordless texts, rows without an id, and items too
+    short and common to be evidence (see :class:`Thresholds`) match nothing. Rows with the same id
+    count as one, and other columns are ignored. Term weights come from all documents, and all
+    passages are searched. For ``rank``, ``fit_passages`` and ``corpus_terms``, see
+    :func:`~registerkit.llm.latent.fit_latent_space`; an ``exact`` search finds the same with any.
     """
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), tasks.valid_text().alias("text")
@@ -89,17 +114,16 @@ def find_leaks(
         tasks.valid_text().alias("text"),
         (tasks.valid_text(answer) if answer else F.lit("")).alias("answer"),
     )
-    blocks = math.ceil((items.select(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_BYTES)
+    items = tasks.settle(items.distinct())
+    blocks = math.ceil((items.selectExpr(_BENCHMARK_BYTES).first()[0] or 0) / BLOCK_BYTES)
     weights = latent.term_weights(texts)
+    space = latent.fit_latent_space(texts, items, weights, rank, fit_passages, corpus_terms)
     found = [docs.sparkSession.createDataFrame(_MATCHES.empty_table(), from_arrow_schema(_MATCHES))]
     for number in range(blocks):
-        in_block = F.pmod(F.xxhash64("text"), F.lit(blocks)) == number
-        block = items.where(in_block).distinct().toArrow()
-        block = block.sort_by([(name, "ascending") for name in block.column_names])
+        block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number).toArrow()
         if queries := Passages(block["text"].combine_chunks()):
-            space = latent.fit_latent_space(texts, queries, weights, rank, fit_passages)
-            search = _Search(block, queries, weights, space, thresholds)
-            found.append(tasks.map_slices(texts, search.matches, _MATCHES))
+            search = tasks.share(texts, _Search(block, queries, weights, space, thresholds, exact))
+            found.append(tasks.map_slices(texts, partial(_matches, search), _MATCHES))
     best_first = ["overlap DESC", "has_answer DESC", "cosine DESC", "first_word"]
     return distinct_on(union_all(found), ["doc_id", "item_id"], best_first)
 
@@ -113,6 +137,10 @@ def common_subsequence(item: np.ndarray, weights: np.ndarray, region: np.ndarray
     return best[-1]
 
 
+def _matches(search: Broadcast, docs: pa.RecordBatch) -> list:
+    return search.value.matches(docs)
+
+
 class _TermIndex:
     """The items that have each term, from which follows an upper bound of every overlap.
 
@@ -133,10 +161,30 @@ class _TermIndex:
             self._needed[item] = max(math.floor(least - steps[~sought].sum()), 1)
             entries.append((slots[sought], np.full(sought.sum(), item), np.ceil(steps[sought])))
         slots, holders, steps = map(np.concatenate, zip(*entries))
+        self._by_item = slots, steps, np.bincount(holders, minlength=len(reach))
         order = arrays.sort_order(slots)
         self._items, self._steps = holders[order], steps[order].astype(np.int64)
         self._terms, self._counts = np.unique(slots, return_counts=True)
 
+    def sift(self, passages: Passages, pairs: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        """Of arrays of passages and items, the pairs whose bound reaches the overlap."""
+        slots, steps, counts = self._by_item
+        firsts, offsets = arrays.offsets_of(counts), passages.word_offsets
+        words = np.sort(passages.word_slots.astype(np.int64) << 32 | np.arange(offsets[-1]))
+        words = np.append(words, SLOTS << 32)
+        for some in pairs:
+            parts = counts[some[1]].sum() // _LOOKUPS_AT_ONCE + 1
+            for passage, item in np.array_split(some, parts, axis=1):
+                text, reach = passages.text[passage], self._reach[item]
+                start = offsets[text] + passages.first_word[passage]
+                first = np.maximum(start - reach, offsets[text])
+                end = np.minimum(start + PASSAGE_WORDS + reach, offsets[text + 1])
+                pair, entry = arrays.owners(counts[item]), arrays.ranges(firsts[item], counts[item])
+                term = slots[entry] << 32
+                seen = words[np.searchsorted(words, term + first[pair])] < term + end[pair]
+                enough = np.bincount(pair, seen * steps[entry], len(item)) >= self._needed[item]
+                yield np.stack([passage[enough], item[enough]])
+
     def candidates(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """The passage and the item of each pair whose bound reaches the overlap."""
         entry, first, end = self._sightings(passages)
@@ -185,15 +233,17 @@ class _Search:
         weights: TermWeights,
         space: LatentSpace,
         thresholds: Thresholds,
+        exact: bool,
     ):
-        self._ids = items["item_id"].to_pylist()
+        self._ids, self._exact = items["item_id"].to_pylist(), exact
         self._queries, self._answers = queries, Passages(items["answer"].combine_chunks())
         self._weights, self._space, self._thresholds = weights, space, thresholds
         self._reach = np.diff(queries.word_offsets + self._answers.word_offsets) * 5 // 4
         self._index = _TermIndex(queries, weights, self._reach, thresholds.least)
-        vectors = space.project(queries.slots())
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        self._directions = np.split(vectors, np.searchsorted(queries.text, range(1, len(items))))
+        vectors = space.embed(queries)
+        self._lengths = np.maximum(np.linalg.norm(vectors, axis=1), _NO_LENGTH)
+        self._directions = vectors / self._lengths[:, None]
+        self._first_query = np.searchsorted(queries.text, range(len(items) + 1))
 
     def matches(self, docs: pa.RecordBatch) -> list:
         """The columns of the candidates that pass the checks."""
@@ -212,17 +262,34 @@ class _Search:
         return pa.RecordBatch.from_pylist(rows, _MATCHES).columns
 
     def _candidates(self, passages: Passages) -> dict[tuple[int, int], float]:
-        """By passage and item, the cosine of its TF-IDF vector with the item's in the space."""
-        passage, item = self._index.candidates(passages)
-        chosen, rows = np.unique(passage, return_inverse=True)
-        slots = passages.slots(chosen)
-        vectors = self._space.project(slots) / self._weights.norms(slots)[:, None]
-        cosines = np.empty(len(item))
+        """By passage and item, the highest cosine with one of the item's passages."""
+        vectors = self._space.embed(passages)
+        if self._exact:
+            passage, item = self._index.candidates(passages)
+        else:
+            passage, item = np.hstack(list(self._index.sift(passages, self._near(vectors))))
+        lengths, cosines = np.linalg.norm(vectors[passage], axis=1), np.empty(len(item))
         for start, count in zip(*arrays.runs(arrays.changes(item))):
-            own = slice(start, start + count)
-            cosines[own] = (vectors[rows[own]] @ self._directions[item[start]].T).max(axis=1)
+            own, queries = slice(start, start + count), self._first_query[item[start] :]
+            directions = self._directions[queries[0] : queries[1]]
+            cosines[own] = (vectors[passage[own]] @ directions.T).max(axis=1)
+        cosines /= np.maximum(lengths, _NO_LENGTH)
         return dict(zip(zip(passage.tolist(), item.tolist()), cosines.round(4).tolist()))
 
+    def _near(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """Arrays of the passages and items that the cosine search pairs.
+
+        A copy of ``q`` amid other words gives a passage ``p`` the cosine ``|q| / |p|``. Measured
+        against that, a copy is found whatever else stands in its passage.
+        """
+        for first in range(0, len(self._queries), _QUERIES_AT_ONCE):
+            some = slice(first, first + _QUERIES_AT_ONCE)
+            least = self._thresholds.cosine_share * self._lengths[some, None]
+            near = np.flatnonzero(self._directions[some] @ vectors.T >= least)
+            query, passage = np.divmod(near, max(len(vectors), 1))
+            pairs = np.sort(self._queries.text[some][query] << 32 | passage)
+            yield np.stack(np.divmod(pairs[arrays.changes(pairs)], 1 << 32)[::-1])
+
     def _check(self, item: int, words: np.ndarray, start: int) -> tuple[float, bool] | None:
         """If the words around a passage leak an item, their overlap and whether they answer it."""
         limits = self._thresholds
@@ -233,9 +300,16 @@ class _Search:
         present = weights @ (wanted[:, None] == region).any(axis=1)
         if present < limits.least * weights.sum():
             return None
-        overlap = common_subsequence(wanted, weights, region) / weights.sum()
-        answer = answer if len(answer) else wanted[-_CLOSING_WORDS:]
-        places = sliding_window_view(np.pad(region, (0, len(answer))), len(answer))
-        has_answer = bool((places == answer).all(axis=1).any())
+        evidence = common_subsequence(wanted, weights, region)
+        if evidence < limits.rare_words * self._weights.rare:
+            if len(wanted) < limits.copied_words or not _stands_in(wanted, region):
+                return None
+        overlap = evidence / weights.sum()
+        has_answer = _stands_in(answer if len(answer) else wanted[-_CLOSING_WORDS:], region)
         leaks = overlap >= (limits.overlap_with_answer if has_answer else limits.overlap)
         return (round(overlap, 4), has_answer) if leaks else None
+
+
+def _stands_in(words: np.ndarray, region: np.ndarray) -> bool:
+    places = sliding_window_view(np.pad(region, (0, len(words))), len(words))
+    return bool((places == words).all(axis=1).any())
