@@ -1,6 +1,6 @@
 """What the licence classifier learns from: usual notices, and wording that only resembles them."""
 
-# The customary notices and key sentences of each family of licences.
+# The customary notices, titles and key sentences of each family of licences.
 TEMPLATES = {
     "MIT": (
         "Released under the MIT License.",
@@ -15,6 +15,7 @@ TEMPLATES = {
         "SPDX-License-Identifier: Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
         " except in compliance with the License.",
+        "Apache License Version 2.0, January 2004",
     ),
     "BSD": (
         "Licensed under the BSD 3-Clause License.",
@@ -29,6 +30,8 @@ TEMPLATES = {
         "SPDX-License-Identifier: GPL-3.0-or-later",
         "This program is free software: you can redistribute it and/or modify it under the terms of"
         " the GNU General Public License as published by the Free Software Foundation",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     ),
     "LGPL": (
         "Licensed under the GNU Lesser General Public License, version 3.",
@@ -36,6 +39,10 @@ TEMPLATES = {
         "SPDX-License-Identifier: LGPL-3.0-or-later",
         "This library is free software: you can redistribute it and/or modify it under the terms of"
         " the GNU Lesser General Public License as published by the Free Software Foundation",
+        "This library is free software; you can redistribute it and/or modify it under the terms of"
+        " the GNU Library General Public License as published by the Free Software Foundation",
+        "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     ),
     "AGPL": (
         "Licensed under the GNU Affero General Public License, version 3.",
@@ -43,11 +50,15 @@ TEMPLATES = {
         "SPDX-License-Identifier: AGPL-3.0-or-later",
         "This program is free software: you can redistribute it and/or modify it under the terms of"
         " the GNU Affero General Public License as published by the Free Software Foundation",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     ),
     "MPL": (
         "Licensed under the Mozilla Public License, version 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the"
+        ' "License"); you may not use this file except in compliance with the License.',
+        "Mozilla Public License Version 2.0",
     ),
     "CC-BY": (
         "Licensed under CC BY 4.0.",
@@ -75,6 +86,7 @@ TEMPLATES = {
         "This work is dedicated to the public domain.",
         "This work is marked with CC0 1.0 Universal.",
         "This is free and unencumbered software released into the public domain.",
+        "CC0 1.0 Universal",
     ),
     "proprietary": (
         "All rights reserved.",
@@ -95,6 +107,7 @@ GRANTS = (
     "The code is available under a {} license.",
     "Use of this source code is governed by a {} license.",
     "SPDX-License-Identifier: {}",
+    "{} License Version 1.0",
 )
 
 # What a grant calls a family.

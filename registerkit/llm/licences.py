@@ -2,9 +2,9 @@
 
 A logistic regression over word n-grams sorts each paragraph into a licence family, ``unknown``
 (it grants a licence, but none that the model knows) or plain prose. Its probabilities are
-calibrated on held-out examples, which also set the confidence below which a family counts as
-unknown. A comparison with the family's templates then confirms the prediction or leaves it in
-doubt.
+calibrated on templates that it was not trained on, which also set the confidence below which a
+family counts as unknown. A comparison with the family's templates then confirms the prediction or
+leaves it in doubt.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import re
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -26,23 +26,40 @@ from pyspark.sql import functions as F
 from registerkit.llm import arrays, tasks
 from registerkit.llm.licence_texts import GRANTS, LOOKALIKES, NAMES, TEMPLATES
 from registerkit.llm.linear import SparseRows, fit_logistic, log_loss, softmax
+from registerkit.llm.paragraphs import WRAPPED_WITHIN, split_paragraphs
 from registerkit.llm.sampling import hash_sample
 from registerkit.llm.words import split_terms
 
 PROSE, UNKNOWN = "prose", "unknown"
-LINE_BREAK, BLANK_LINE = r"\n", r"\n\s*\n"
 MOST_PARAGRAPHS = 3000
 # The share of a template's word pairs that confirms a prediction.
 CONFIRMING_SHARE = 0.75
-_WANTED_PRECISION = 0.99
+_WANTED_PRECISION = 0.95
+_FOLDS = 3
 _VARIANTS = 24
 _LONGEST_GRAM = 3
 _PENALTY = 0.3
 
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[A-Z])")
+# A clause that denies a grant, as in "is not licensed under the MIT License".
+_DENIAL = re.compile(
+    r"(?:\b(?:not|never|no\s+longer)|n't)\s+(?:\w+\s+)?"
+    r"(?:licen[cs]ed|released|distributed|available|covered|governed|dedicated|subject)"
+    r"\s+(?:under|by|to|into)\b.*?(?=[.;](?:\s|\Z)|\bbut\b|\Z)",
+    re.I | re.S,
+)
+# A choice of licences, as in "MIT OR Apache-2.0".
+_ANY_NAME = "|".join(sorted((n for names in NAMES.values() for n in names), key=len, reverse=True))
+_NAMED = rf"\b(?:{_ANY_NAME.replace(' ', '[ -]')})\b(?:[-.]\w+| v?\d)*\+?"
+_CHOICE = re.compile(
+    rf"{_NAMED}(?:(?i:(?:\s+licen[cs]e)?(?:,?\s+(?:or|and)\s+|\s*[,/]\s*)(?:the\s+)?){_NAMED})+"
+)
+_EXPRESSION = r"^\s*\S+ (OR|AND) "
+
 _NOTICES = pa.schema(
     {
         "doc_id": pa.int64(),
-        "paragraph": pa.int32(),
+        "first_line": pa.int32(),
         "family": pa.string(),
         "probability": pa.float64(),
         "template_share": pa.float64(),
@@ -54,7 +71,7 @@ _NOTICES = pa.schema(
 
 @dataclass
 class LicenceModel:
-    """Weights over the n-grams of licence wording, and what was learned on held-out examples."""
+    """Weights over the n-grams of licence wording, and what was learned on held-out templates."""
 
     classes: list[str]
     templates: dict[str, list[set[tuple[str, str]]]]
@@ -68,17 +85,43 @@ class LicenceModel:
         return softmax(_features(paragraphs, self.grams).scores(self.weights))
 
     def classify(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each paragraph's class, with its probability; for ``unknown``, that of any licence."""
+        """Each paragraph's class, with its probability; for ``unknown``, that of any licence.
+
+        A family that is likeliest but not likely enough is still named if a template confirms it.
+        """
         chances = self.probabilities(paragraphs)
-        prose, best = chances[:, 0], chances[:, 2:].max(axis=1)
-        cases = [prose >= 0.5, best >= self.least_confidence]
-        chosen = np.select(cases, [0, 2 + chances[:, 2:].argmax(axis=1)], 1)
-        return np.array(self.classes)[chosen], np.select(cases, [prose, best], 1 - prose)
+        prose, best = chances[:, 0], 1 + chances[:, 1:].argmax(axis=1)
+        confidence = chances[:, 1:].max(axis=1)
+        named = (best > 1) & (confidence >= self.least_confidence)
+        for row in np.flatnonzero((prose < 0.5) & (best > 1) & ~named):
+            share = self.template_share(paragraphs[row].as_py(), self.classes[best[row]])
+            named[row] = share >= CONFIRMING_SHARE
+        cases = [prose >= 0.5, named]
+        chosen = np.array(self.classes)[np.select(cases, [0, best], 1)]
+        return chosen, np.select(cases, [prose, confidence], 1 - prose)
 
     def template_share(self, paragraph: str, family: str) -> float:
         """The largest share of the word pairs of one of a family's templates in a paragraph."""
         return _best_share(_word_pairs(paragraph), self.templates.get(family, ()))
 
+    def licences_in(self, paragraph: str) -> dict[str, tuple[float, float]]:
+        """The families that a paragraph grants, each with its probability and template share.
+
+        Denials are left out, and a choice is read once for each licence in it. A single sentence
+        adds its family to that of the whole if a template confirms it.
+        """
+        granted = _DENIAL.sub("", paragraph)
+        if _CHOICE.fullmatch(granted.strip()):
+            granted = f"SPDX-License-Identifier: {granted}"
+        wholes, sentences = _readings(granted), _SENTENCE_END.split(granted)
+        parts = [part for each in sentences for part in _readings(each)] if sentences[1:] else []
+        readings, found = wholes + parts, {}
+        for reading, family, chance in zip(readings, *self.classify(pa.array(readings))):
+            share = 0.0 if family == PROSE else self.template_share(reading, family)
+            if family != PROSE and (share >= CONFIRMING_SHARE or reading in wholes):
+                found.setdefault(str(family), (chance, share))
+        return found
+
 
 def train_licence_model(
     docs: DataFrame,
@@ -90,7 +133,7 @@ def train_licence_model(
     Each text offers one line, and a hash chooses among them. Null, empty and repeated texts add
     nothing, and without any text the built-in prose has to do.
     """
-    lines = docs.select(F.split(tasks.valid_text(), LINE_BREAK).alias("lines"))
+    lines = docs.select(F.split(tasks.valid_text(), "\n").alias("lines"))
     offered = lines.selectExpr("lines[pmod(xxhash64(lines), size(lines))] AS line")
     sample = hash_sample(offered, "line", most_paragraphs)
     return fit_licence_model(sorted({row.line for row in sample.collect()}), templates)
@@ -99,7 +142,11 @@ def train_licence_model(
 def fit_licence_model(
     prose: Sequence[str], templates: Mapping[str, Sequence[str]] = TEMPLATES
 ) -> LicenceModel:
-    """Train on reworded templates against ``prose``, and calibrate on a held-out quarter."""
+    """Train on reworded templates against ``prose``, and calibrate by cross-validation.
+
+    A fold holds out whole templates and ways to grant a licence, with all their rewordings, so the
+    calibration and ``held_out_accuracy`` tell how the model does on wording that is new to it.
+    """
     notices = {
         family: [*texts, *(way.format(name) for name in NAMES.get(family, ()) for way in GRANTS)]
         for family, texts in templates.items()
@@ -109,43 +156,58 @@ def fit_licence_model(
     prose = [line for line in prose if _best_share(_word_pairs(line), every_template) < 0.5]
 
     classes = [PROSE, UNKNOWN, *notices]
-    texts, names = zip(*_examples(notices, prose, random.Random(0)))
-    texts, labels = pa.array(texts), np.array([classes.index(name) for name in names])
-    held_out = np.random.default_rng(0).random(len(labels)) < 0.25
+    texts, names, sources = zip(*_examples(templates, prose, random.Random(0)))
+    labels, fold = np.array([classes.index(name) for name in names]), np.array(sources) % _FOLDS
     wording = [text for family in notices.values() for text in family]
     grams = pc.unique(_grams(pa.array(wording))[1])
-    rows = _features(texts, grams)
-    training = rows.rows(~held_out), labels[~held_out]
-    weights = fit_logistic(*training, len(classes), len(grams), _PENALTY)
+    rows = _features(pa.array(texts), grams)
+
+    def fit(chosen: np.ndarray) -> np.ndarray:
+        return fit_logistic(rows.rows(chosen), labels[chosen], len(classes), len(grams), _PENALTY)
 
-    scores, truth = rows.rows(held_out).scores(weights), labels[held_out]
-    temperature = min(np.geomspace(0.25, 4, 33), key=lambda t: log_loss(softmax(scores / t), truth))
+    scores = np.empty((len(labels), len(classes)))
+    for held_out in (fold == number for number in range(_FOLDS)):
+        scores[held_out] = rows.rows(held_out).scores(fit(~held_out))
+    temperatures = np.geomspace(0.25, 4, 33)
+    temperature = min(temperatures, key=lambda t: log_loss(softmax(scores / t), labels))
     chances = softmax(scores / temperature)
-    accuracy = np.mean(chances.argmax(axis=1) == truth)
-    confidence = _least_confidence(chances, truth)
-    return LicenceModel(classes, pairs, grams, weights / temperature, confidence, accuracy)
+    accuracy = np.mean((chances.argmax(axis=1) == labels)[labels > 0])
+    weights, confidence = fit(fold >= 0) / temperature, _least_confidence(chances, labels)
+    return LicenceModel(classes, pairs, grams, weights, confidence, accuracy)
 
 
-def scan_licences(docs: DataFrame, model: LicenceModel, separator: str = LINE_BREAK) -> DataFrame:
-    """One row per paragraph that states a licence; ``separator`` is the pattern between them.
+def scan_licences(
+    docs: DataFrame, model: LicenceModel, wrapped_within: int = WRAPPED_WITHIN
+) -> DataFrame:
+    """One row for each licence that a paragraph grants; wrapped lines are joined first.
 
-    Returns ``doc_id``, ``paragraph`` (counted from 0), ``family``, ``probability``,
-    ``template_share``, ``confirmed`` and the ``notice`` itself. A null or empty text has none.
-    Each row is scanned on its own, also if its id is null or repeated. Other columns are ignored.
+    Returns ``doc_id``, the paragraph's ``first_line`` (counted from 0), ``family``,
+    ``probability``, ``template_share``, ``confirmed`` and the ``notice`` itself. A paragraph with
+    two licences gives two rows, and one that only denies a licence gives none. Nor does a null or
+    empty text. Each row is scanned whole and on its own, also if its id is null or repeated. Other
+    columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), tasks.valid_text().alias("text"))
-    return tasks.map_slices(texts, partial(_scan, model=model, separator=separator), _NOTICES)
+    return tasks.map_slices(texts, partial(_scan, model, wrapped_within), _NOTICES)
+
 
+def _scan(model: LicenceModel, wrapped_within: int, docs: pa.RecordBatch) -> list:
+    paragraphs, owner, first_line = split_paragraphs(docs["text"], wrapped_within)
+    licences_in, rows = cache(model.licences_in), []
+    expressions = pc.match_substring_regex(paragraphs, _EXPRESSION).to_numpy(zero_copy_only=False)
+    for found in np.flatnonzero((model.probabilities(paragraphs)[:, 0] < 0.5) | expressions):
+        place = docs["doc_id"][owner[found]].as_py(), first_line[found]
+        notice = paragraphs[found].as_py()
+        for family, (chance, share) in licences_in(notice).items():
+            values = *place, family, chance, share, share >= CONFIRMING_SHARE, notice
+            rows.append(dict(zip(_NOTICES.names, values)))
+    return pa.RecordBatch.from_pylist(rows, _NOTICES).columns
 
-def _scan(docs: pa.RecordBatch, model: LicenceModel, separator: str) -> list:
-    split = pc.split_pattern_regex(docs["text"], separator)
-    paragraphs, counts = split.flatten(), split.value_lengths().to_numpy()
-    families, chances = model.classify(paragraphs)
-    found = np.flatnonzero(families != PROSE)
-    notices, families = paragraphs.take(found), families[found].tolist()
-    shares = np.array(list(map(model.template_share, notices.to_pylist(), families)), float)
-    place = [docs["doc_id"].take(arrays.owners(counts)[found]), arrays.ranges(0, counts)[found]]
-    return [*place, families, chances[found], shares, shares >= CONFIRMING_SHARE, notices]
+
+def _readings(text: str) -> list[str]:
+    """The text once for each licence in its choices, with that one in their place."""
+    names = (name for choice in _CHOICE.findall(text) for name in re.findall(_NAMED, choice))
+    return [_CHOICE.sub(name, text) for name in dict.fromkeys(names)] or [text]
 
 
 def _grams(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -170,9 +232,12 @@ def _features(paragraphs: pa.Array, grams: pa.Array) -> SparseRows:
 
 
 def _examples(
-    notices: Mapping[str, Sequence[str]], prose: Sequence[str], chance: random.Random
-) -> Iterator[tuple[str, str]]:
-    """Texts with their classes: notices a little reworded, half of them in the midst of prose."""
+    templates: Mapping[str, Sequence[str]], prose: Sequence[str], chance: random.Random
+) -> Iterator[tuple[str, str, int]]:
+    """Texts, their classes, and the number of the wording that each was made from.
+
+    Notices are a little reworded, and half of them stand in the midst of prose.
+    """
     surroundings = [*prose, *LOOKALIKES]
 
     def made_up_name() -> str:
@@ -193,14 +258,17 @@ def _examples(
         chosen = chance.sample(words, min(len(words), 2))
         return " ".join(f"{word} {made_up_name()}" for word in chosen)
 
-    yield from ((line, PROSE) for line in ["", *prose])
+    yield from ((line, PROSE, number) for number, line in enumerate(["", *prose]))
     for _ in range(_VARIANTS):
-        yield from ((varied(text), PROSE) for text in LOOKALIKES)
-        yield from ((varied(grant.format(made_up_name())), UNKNOWN) for grant in GRANTS * 2)
-        for family, texts in notices.items():
-            chosen = [*texts[:4], *chance.choices(texts, k=5)]
-            yield from ((varied(text), family) for text in chosen)
-            yield from ((scattered(text), PROSE) for text in chosen[:2])
+        yield from ((varied(text), PROSE, number) for number, text in enumerate(LOOKALIKES))
+        for number, grant in [*enumerate(GRANTS)] * 2:
+            yield varied(grant.format(made_up_name())), UNKNOWN, number
+        for family, texts in templates.items():
+            for number, text in enumerate(texts):
+                yield varied(text), family, number
+                yield scattered(text), PROSE, number
+            for number, grant in chance.sample([*enumerate(GRANTS)], 4 * (family in NAMES)):
+                yield varied(grant.format(chance.choice(NAMES[family]))), family, number
 
 
 def _least_confidence(chances: np.ndarray, truth: np.ndarray) -> float:

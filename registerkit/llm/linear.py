@@ -97,9 +97,9 @@ def _minimise(function: Callable, point: np.ndarray, most_steps: int = 200) -> n
     value, gradient = function(point)
     for _ in range(most_steps):
         move = -_inverse_hessian_times(gradient, history)
-        while (trial := function(point + move))[0] > value + 1e-4 * (gradient @ move) + 1e-9:
+        while (trial := function(point + move))[0] > value + 1e-4 * _dot(gradient, move) + 1e-9:
             move /= 2
-        if move @ (change := trial[1] - gradient) > 0:
+        if _dot(move, change := trial[1] - gradient) > 0:
             history.append((move, change))
         gain, point, (value, gradient) = value - trial[0], point + move, trial
         if gain <= 1e-5 * value:
@@ -109,13 +109,18 @@ def _minimise(function: Callable, point: np.ndarray, most_steps: int = 200) -> n
 
 def _inverse_hessian_times(vector: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return vector / max(np.linalg.norm(vector), 1)
+        return vector / max(_dot(vector, vector) ** 0.5, 1)
     factors = []
     for move, change in reversed(history):
-        factors.append(move @ vector / (move @ change))
+        factors.append(_dot(move, vector) / _dot(move, change))
         vector = vector - factors[-1] * change
     move, change = history[-1]
-    vector = vector * (move @ change) / (change @ change)
+    vector = vector * _dot(move, change) / _dot(change, change)
     for (move, change), factor in zip(history, reversed(factors)):
-        vector = vector + (factor - change @ vector / (move @ change)) * move
+        vector = vector + (factor - _dot(change, vector) / _dot(move, change)) * move
     return vector
+
+
+def _dot(first: np.ndarray, second: np.ndarray) -> float:
+    """Without BLAS, whose threads mostly wait for each other on a busy machine."""
+    return np.einsum("i,i", first, second)

@@ -25,7 +25,7 @@ MOST_EXAMPLES = 12_000
 FOLDS = 4
 _STEM_BYTES = 5
 _MARKED_SHARE = 0.04
-_MOST_FEATURES = 2000
+MOST_FEATURES = 2000
 # The likelihood-ratio statistic by which a feature must go with a category to be used.
 _LEAST_EVIDENCE = 12.0
 _PENALTY = 0.03
@@ -82,13 +82,15 @@ def train_chain(
     categories: Sequence[str],
     most_examples: int = MOST_EXAMPLES,
     folds: int = FOLDS,
+    most_features: int | None = MOST_FEATURES,
 ) -> ClassifierChain:
     """Fit a chain on at most ``most_examples`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` has a ``doc_id`` and a 0/1 column per category. A null label leaves the document out
     of that category's training, and of conflicting labels 1 wins. Documents without an id or
     words are not used, and copies count once. A category without a positive example is never
-    predicted. Other columns are ignored.
+    predicted. Other columns are ignored. Each model keeps the ``most_features`` features that tell
+    most for its category, or with None, all that tell for it.
     """
     marks = [F.max(F.col(name).cast("boolean")).cast("byte") for name in categories]
     known = F.array(*(F.coalesce(mark, F.lit(-1).cast("byte")) for mark in marks))
@@ -97,7 +99,8 @@ def train_chain(
     sample = hash_sample(labelled, "doc_id", most_examples)
     texts = docs.select(F.col("doc_id").cast("long"), tasks.valid_text().alias("text"))
     examples = tasks.map_slices(texts.join(F.broadcast(sample), "doc_id"), _examples, _EXAMPLES)
-    return _fit_chain(examples.dropDuplicates(["doc_id"]).toArrow(), categories, folds)
+    examples = examples.dropDuplicates(["doc_id"])
+    return _fit_chain(examples.toArrow(), categories, folds, most_features)
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
@@ -143,7 +146,9 @@ def _examples(batch: pa.RecordBatch) -> list:
     return pa.record_batch(columns, schema=_EXAMPLES).filter(sizes > 0).columns
 
 
-def _fit_chain(examples: pa.Table, categories: Sequence[str], folds: int) -> ClassifierChain:
+def _fit_chain(
+    examples: pa.Table, categories: Sequence[str], folds: int, most_features: int | None
+) -> ClassifierChain:
     """A family counts once per labelling and stays in one fold, so its words look no surer."""
     ids, families = examples["doc_id"].to_numpy(), examples["family"].to_numpy()
     labels = examples["labels"].combine_chunks().flatten().to_numpy().reshape(-1, len(categories))
@@ -159,18 +164,18 @@ def _fit_chain(examples: pa.Table, categories: Sequence[str], folds: int) -> Cla
     for category, truth in zip(categories, labels[used].T):
         out_of_fold = np.zeros(rows.size)
         for held_out in (fold == number for number in range(folds)):
-            link = _fit_link(rows, earlier, np.where(held_out, -1, truth))
+            link = _fit_link(rows, earlier, np.where(held_out, -1, truth), most_features)
             out_of_fold[held_out] = link.predict(rows, earlier)[held_out]
-        chain.links[category] = _fit_link(rows, earlier, truth)
+        chain.links[category] = _fit_link(rows, earlier, truth, most_features)
         found, real = (out_of_fold >= 0.5) & (truth >= 0), truth == 1
         chain.held_out_f1[category] = 2 * (found & real).sum() / max(found.sum() + real.sum(), 1)
         earlier = np.column_stack([earlier, out_of_fold])
     return chain
 
 
-def _fit_link(rows: SparseRows, earlier: np.ndarray, truth: np.ndarray) -> Link:
+def _fit_link(rows: SparseRows, earlier: np.ndarray, truth: np.ndarray, most: int | None) -> Link:
     """Choose features and fit their weights, both on the rows whose truth is not -1."""
-    link, known = Link(*_telling_features(rows, truth)), truth >= 0
+    link, known = Link(*_telling_features(rows, truth, most)), truth >= 0
     width = len(link.features) + earlier.shape[1]
     if (truth == 1).any():
         inputs = link.inputs(rows, earlier).rows(known)
@@ -180,7 +185,9 @@ def _fit_link(rows: SparseRows, earlier: np.ndarray, truth: np.ndarray) -> Link:
     return link
 
 
-def _telling_features(rows: SparseRows, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(
+    rows: SparseRows, truth: np.ndarray, most: int | None
+) -> tuple[np.ndarray, np.ndarray]:
     """The features that are surely more common in the category, and the log of how much."""
     holders = [
         np.bincount(rows.column[(truth == label)[rows.row]], minlength=1 << FEATURE_BITS)
@@ -194,6 +201,6 @@ def _telling_features(rows: SparseRows, truth: np.ndarray) -> tuple[np.ndarray,
     gains = having * np.log(rates / overall)
     gains += (totals - having) * np.log((1 - rates) / (1 - overall))
     evidence = np.where(rates[1] > rates[0], 2 * gains.sum(axis=0), 0)
-    best = np.argsort(-evidence, kind="stable")[:_MOST_FEATURES]
+    best = np.argsort(-evidence, kind="stable")[:most]
     best = np.sort(best[evidence[best] >= _LEAST_EVIDENCE])
     return seen[best], np.log1p(having[1, best] / (having[0, best] + 1))

@@ -1,6 +1,8 @@
 """The classifiers on held-out texts. The rude words and notices are made up for the tests."""
 
 import random
+import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,8 @@ def test_logistic_regression_recovers_the_chances_of_each_class():
 def test_the_chain_predicts_held_out_texts_and_passes_on_out_of_fold_chances(spark, monkeypatch):
     chance, fits, fit_link = random.Random(0), [], toxicity._fit_link
 
-    def watched(rows, earlier, truth):
-        link = fit_link(rows, earlier, truth)
+    def watched(rows, earlier, truth, most):
+        link = fit_link(rows, earlier, truth, most)
         fits.append((earlier, truth, link.predict(rows, earlier)))
         return link
 
@@ -64,6 +66,26 @@ def test_the_chain_predicts_held_out_texts_and_passes_on_out_of_fold_chances(spa
     assert verdicts[300:] == [(doc_id, 0, 0, 0) for doc_id, _ in odd]
 
 
+def test_the_chain_equals_dense_models_in_a_row_and_of_conflicting_labels_one_wins(spark):
+    chance = random.Random(3)
+    rows, labels = labelled_texts(chance, range(300))
+    labels += [(doc_id, 0, 0, 0) for doc_id, _ in rows]
+    given = documents(spark, rows), frame(spark, labels, LABELS)
+    chain = toxicity.train_chain(*given, CATEGORIES, folds=2, most_features=None)
+    assert chain.predict(pa.array(["blorf snargle"]))[0, 0] > 0.5
+
+    texts = pa.array([text for _, text in labelled_texts(chance, range(40))[0]])
+    sparse = toxicity._features(texts)
+    for row, predicted in enumerate(chain.predict(texts)):
+        own, chances = sparse.row == row, []
+        values = dict(zip(sparse.column[own], sparse.value[own]))
+        for link in chain.links.values():
+            dense = np.array([values.get(feature, 0) for feature in link.features]) * link.strengths
+            against, in_favour = link.weights @ [*dense, *chances, 1]
+            chances.append(1 / (1 + np.exp(against - in_favour)))
+        assert predicted == pytest.approx(chances, abs=1e-5)
+
+
 def test_a_chain_without_examples_rejects_nothing(spark):
     chain = toxicity.train_chain(frame(spark, [], DOCS), frame(spark, [], LABELS), CATEGORIES)
     assert toxicity.score_toxicity(frame(spark, [(1, "blorf")], DOCS), chain).first().p_toxic == 0
@@ -100,7 +122,57 @@ def licence_model(spark):
 def test_held_out_notices_get_their_family_and_strange_ones_are_unknown(licence_model):
     families, _ = licence_model.classify(pa.array(list(NOTICES)))
     assert dict(zip(NOTICES, families)) == NOTICES
-    assert licence_model.held_out_accuracy > 0.97
+
+
+def test_new_rewordings_are_recognised_and_new_templates_set_the_calibration(licence_model):
+    chance = random.Random(9)
+    lines = [prose(chance, 30) for _ in range(200)]
+    texts, classes, _ = zip(*licences._examples(licences.TEMPLATES, lines, chance))
+    likeliest = licence_model.probabilities(pa.array(texts)).argmax(axis=1)
+    assert np.mean(np.array(licence_model.classes)[likeliest] == classes) > 0.97
+    assert 0.5 < licence_model.held_out_accuracy < 0.9 and licence_model.least_confidence > 0.5
+
+
+def test_the_sparse_scores_equal_a_dense_product_over_plain_n_grams(licence_model):
+    known = licence_model.grams.to_pylist()
+    for text, found in zip(NOTICES, licence_model.probabilities(pa.array(list(NOTICES)))):
+        words = re.findall(r"[^\W_]+", text.lower())
+        grams = {" ".join(words[at : at + n]) for at in range(len(words)) for n in (1, 2, 3)}
+        hashes = {int(licences._grams(pa.array([gram]))[1][-1]) for gram in grams}
+        scores = np.exp(licence_model.weights @ [*(gram in hashes for gram in known), 1])
+        assert found == pytest.approx(scores / scores.sum())
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["Apache-2.0", "BSD", "CC0-1.0", "GPL-1", "GPL-2", "GPL-3"]
+    + ["LGPL-2", "LGPL-2.1", "LGPL-3", "MPL-1.1", "MPL-2.0"],
+)
+def test_a_real_wrapped_licence_gets_its_family_confirmed(spark, licence_model, name):
+    if not (path := Path("/usr/share/common-licenses", name)).exists():
+        pytest.skip("this system does not have the text")
+    found = licences.scan_licences(frame(spark, [(1, path.read_text())], DOCS), licence_model)
+    family = name.partition("-")[0].replace("CC0", "public-domain")
+    assert (family, True) in tuples(found, "family", "confirmed")
+
+
+def test_a_denial_grants_nothing_and_a_choice_grants_each_licence(spark, licence_model):
+    expected = {
+        "This code is not licensed under the MIT License.": [],
+        "It isn't released under the GPL, but licensed under the MIT License.": ["MIT"],
+        "MIT OR Apache-2.0": ["Apache", "MIT"],
+        "TEA OR COFFEE": [],
+        "// SPDX-License-Identifier: GPL-2.0-or-later OR BSD-3-Clause": ["BSD", "GPL"],
+        "Licensed under the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
+        "Copyright Acme. All rights reserved. Released under the MIT License.": [
+            "MIT",
+            "proprietary",
+        ],
+    }
+    found = licences.scan_licences(frame(spark, enumerate(expected), DOCS), licence_model)
+    assert tuples(found, "notice", "family", "confirmed") == sorted(
+        (text, family, True) for text, families in expected.items() for family in families
+    )
 
 
 def test_a_scan_reports_each_notice_and_confirms_those_that_fit_a_template(spark, licence_model):
@@ -114,7 +186,7 @@ def test_a_scan_reports_each_notice_and_confirms_those_that_fit_a_template(spark
         *[(5, None), (6, ""), (7, filler)],
     ]
     found = licences.scan_licences(documents(spark, rows), licence_model)
-    assert tuples(found, "doc_id", "paragraph", "family", "confirmed") == [
+    assert tuples(found, "doc_id", "first_line", "family", "confirmed") == [
         (1, 2, "MIT", True),
         (1, 3, "proprietary", True),
         (2, 0, "CC-BY-NC", True),
@@ -123,8 +195,8 @@ def test_a_scan_reports_each_notice_and_confirms_those_that_fit_a_template(spark
         *[(None, 0, "proprietary", True)] * 2,
     ]
     wrapped = frame(spark, [(1, "Title\n\nLicensed under the Apache\nLicense, Version 2.0")], DOCS)
-    found = licences.scan_licences(wrapped, licence_model, licences.BLANK_LINE)
-    assert tuples(found, "paragraph", "family", "confirmed") == [(1, "Apache", True)]
+    found = licences.scan_licences(wrapped, licence_model)
+    assert tuples(found, "first_line", "family", "confirmed") == [(2, "Apache", True)]
 
 
 def test_an_empty_table_trains_a_model_and_has_no_notices(spark):
