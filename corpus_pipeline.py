@@ -4,6 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``
 ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever
 their names. A null or empty text gives no reason to drop its row, and a row without an id is no
 other document's copy. Repeated rows become one in the second stage. An empty table stays empty.
+Every stage reads a text whole, however long. Of equal texts or passages, the lowest id's stays.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from registerkit.llm.repeated_words import remove_repeated_words
 from registerkit.llm.tasks import settle
 from registerkit.llm.toxicity import score_toxicity
 from registerkit.operators.relational import distinct_on
-from registerkit.session import spread
+from registerkit.session import scratch_scope, spread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +29,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of linked documents, and one row of each id and text."""
+    """Keep the lowest id of each group of linked documents, and one row of each id and text.
+
+    Of rows that differ only in other columns, a hash picks one, whatever order they come in.
+    """
     copies = JaccardJoin(docs).components().where("component_id < doc_id")
     kept = _wrapped(docs).join(copies, "doc_id", "left_anti")
     return distinct_on(kept, ["doc_id", "sha2(text, 256)"], ["hash(string(row))"]).select("row.*")
@@ -72,10 +76,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``; each result is written to the shared folder and reread.
+
+    Once a stage's result is written, its scratch tables and the result before it are deleted.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = settle(stage(spark, spread(docs), sf_dir))
+        with scratch_scope(spark) as scratch:
+            scratch += previous
+            docs = settle(stage(spark, spread(docs), sf_dir))
+            previous = [scratch.pop()]
     return docs
 
 

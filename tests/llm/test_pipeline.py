@@ -1,16 +1,30 @@
 """The pipeline's stages, each judged on its own input."""
 
+import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from registerkit.llm.queries import read_table
 from registerkit.llm.tasks import settle
-from tests.llm.corpus import CLASHING, documents, lowest_reachable, removed_places, similar_pairs
+from registerkit.session import shared_folder
+from tests.builders import frame
+from tests.llm.corpus import (
+    CLASHING,
+    DOCS,
+    documents,
+    lowest_reachable,
+    prose,
+    removed_places,
+    similar_pairs,
+)
 from tests.llm.test_bpe import vocabulary
 
 ODD_ROWS = [(-1, None), (-2, ""), (None, "a row without an id"), *[(-3, "a repeated row")] * 2]
+LONG = prose(random.Random(0), 60_000)
+ODD_ROWS += [(-6, LONG), (-5, LONG), (-4, f"{LONG[-2000:]} and an ending of its own")]
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +58,18 @@ def test_the_first_of_each_group_of_near_duplicates_stays(steps):
     assert Counter(kept) == Counter(expected) and len(kept) < len(given) - 1
 
 
+def test_rows_that_differ_only_in_other_columns_keep_the_same_one_in_any_order(spark, data_dir):
+    rows = [(1, "a repeated row", source) for source in "abcd"]
+    given = (frame(spark, order, f"{DOCS}, source string") for order in (rows, rows[::-1]))
+    first, second = (corpus_pipeline.drop_near_duplicates(spark, docs, data_dir) for docs in given)
+    assert first.collect() == second.collect() and first.count() == 1
+
+
+def test_a_very_long_text_is_read_to_its_end(steps):
+    kept = dict(texts(steps["decontamination"][1]))
+    assert kept[-6] == LONG and -5 not in kept and len(kept[-4]) < 50
+
+
 def test_repeated_passages_are_cut_out(steps):
     given, kept = steps["substring_dedup"]
     kept = {row.doc_id: row for row in kept}
@@ -75,7 +101,9 @@ def test_what_is_left_is_encoded(steps):
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in encoded)
 
 
-def test_empty_tables_give_an_empty_result(spark, data_dir, tmp_path):
+def test_empty_tables_give_an_empty_result_and_only_that_is_left_behind(spark, data_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, data_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = set(Path(shared_folder(spark)).glob("scratch-*"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(set(Path(shared_folder(spark)).glob("scratch-*")) - before) == 1
