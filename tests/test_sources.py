@@ -202,6 +202,15 @@ def test_records_are_split_alike_whatever_the_size_of_reads(monkeypatch, size):
         ]
 
 
+def test_without_an_envelope_known_records_are_found_in_any_wrapping_with_all_beside_them():
+    def split(document):
+        return [xml for _, xml in zips.split_records(io.BytesIO(document.encode()), ["A"])]
+
+    records = ["<x><y></y></x>", "<z></z>", "<A><A></A></A>", "<w>1</w>", "<A></A>"]
+    assert split("<all><u>{}<v>{}{}{}</v></u>{}</all>".format(*records)) == records
+    assert (split("<A><b></b></A>"), split("<all/>")) == (["<A><b></b></A>"], [])
+
+
 PLOT = """<?xml version="1.0"?><x:all xmlns:x="urn:x" xmlns:o="urn:o" xmlns:gml="urn:gml">
 <o:Ligplaats>
   <o:gerelateerdeAdressen>
