@@ -90,6 +90,7 @@ def _process(store: Store, args: Namespace) -> int:
         snapshots=args.snapshots,
         strict=args.strict,
         snapshot_base=args.snapshot_base,
+        compact=args.compact,
     )
     failed = False
     while outcome := deliveries.process_next_delivery(store, source, options):
@@ -218,6 +219,7 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--downloads", help="folder with the zips or dumps that the ledger names")
     sub.add_argument("--all", action="store_true", help="go on until nothing is pending")
     sub.add_argument("--strict", action="store_true", help="refuse a delivery with a bad record")
+    sub.add_argument("--compact", action="store_true", help="compact the tables before the refresh")
     sub.add_argument("--no-refresh", action="store_true", help="skip the refresh and its snapshot")
     sub.add_argument("--snapshots", help="folder for the snapshots; none are taken without it")
     sub.add_argument("--snapshot-base", help="an earlier snapshot whose rows are not copied again")

@@ -30,7 +30,7 @@ def compact_and_analyze(store: Store, max_folders: int = MAX_FOLDERS) -> list[st
     columns replace earlier ones, and are published together with the tables.
     """
     specs = register_of(store)
-    names = [n for n in store.tables if _is_due(store, n, 1 if n in specs else max_folders)]
+    names = [n for n in store.tables if _is_due(store, n, 0 if n in specs else max_folders)]
     with store.transaction() as pending:
         compact(pending, names)
         profiles = union_tagged({name: profile_columns(pending[name]) for name in specs})
@@ -39,7 +39,7 @@ def compact_and_analyze(store: Store, max_folders: int = MAX_FOLDERS) -> list[st
 
 
 def compact_tables(store: Store, max_folders: int = MAX_FOLDERS) -> list[str]:
-    """Compact each table that has removed rows or was appended to more often; name them."""
+    """Compact each table that has removed rows or more loose folders; return their names."""
     names = [name for name in store.tables if _is_due(store, name, max_folders)]
     with store.transaction() as pending:
         compact(pending, names)
@@ -112,13 +112,11 @@ def unused_folders(store: Store, keep_versions: int = 1) -> list[str]:
 
 
 def _is_due(version: Version, name: str, max_folders: int) -> bool:
-    """All ranges count as one folder."""
     # The streams look after their key state, and a list of removed rows goes with its table.
     if name in (KEY_STATE, *map(removed_table, version.tables)):
         return False
-    folders = version.folders(name)
-    loose = len(gid_ranges().loose(folders))
-    return loose + (loose < len(folders)) > max_folders or removed_table(name) in version
+    crowded = len(gid_ranges().loose(version.folders(name))) > max_folders
+    return crowded or removed_table(name) in version
 
 
 def _compact_ranges(pending: Transaction, name: str) -> None:

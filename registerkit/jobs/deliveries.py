@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registerkit.jobs.compact import compact_and_analyze
 from registerkit.jobs.declare import declared_tables, register_of
 from registerkit.jobs.deduplicate import deduplicate_delivery, deduplicate_tables, record_statistics
 from registerkit.jobs.ledger import enter_download, finish_deliveries
@@ -31,6 +32,7 @@ from registerkit.jobs.snapshots import (
 )
 from registerkit.model import (
     ARCHIVE,
+    COLUMN_STATISTICS,
     KEYED,
     LEDGER,
     LOAD_LOG,
@@ -74,7 +76,7 @@ class Options:
     A delivery's second snapshot builds on its first, and that on ``snapshot_base``, if given.
     ``strict`` refuses a delivery with an unreadable record instead of loading the others. One
     with a damaged archive is always refused, and so is one without any record, unless it
-    ``may_be_empty``.
+    ``may_be_empty``. With ``compact``, the tables are compacted and analysed before the refresh.
     """
 
     refresh_at: datetime | None = None
@@ -82,6 +84,7 @@ class Options:
     strict: bool = False
     may_be_empty: bool = False
     snapshot_base: str | None = None
+    compact: bool = False
     clock: Callable[[], datetime] = lambda: datetime.now(timezone.utc)
 
 
@@ -158,6 +161,8 @@ def process_delta(
         if declared := declared_tables(store):
             removed_rows += deduplicate_tables(store, file_id, declared.values())
         log.info("delivery %s: removed %s duplicates", file_id, removed_rows)
+        if options.compact:
+            compact_and_analyze(store)
         if options.refresh_at:
             refresh_all(store, options.refresh_at)
             if options.snapshots:
@@ -244,7 +249,7 @@ def _give_up(store: Store, file_id: int, options: Options) -> None:
     with store.transaction() as pending:
         if pending.state.pop(_UNDER_WAY, None) is not None:
             loaded = _as_loaded(store)
-            pending.revert([*DERIVATIONS, REGISTRY, REGISTRY_HISTORY], loaded)
+            pending.revert([*DERIVATIONS, REGISTRY, REGISTRY_HISTORY, COLUMN_STATISTICS], loaded)
             if (before := _before(loaded)) is None:
                 # The store was restored from a snapshot of this delivery and has no past.
                 take_out(pending, file_id)

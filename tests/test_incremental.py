@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from registerkit import model
-from registerkit.jobs import address_merge, deduplicate, load, rollback, snapshots
+from registerkit.jobs import address_merge, deduplicate, deliveries, load, rollback, snapshots
 from registerkit.jobs.address_merge import ADDRESS_ROWS
 from registerkit.jobs.compact import compact_and_analyze, compact_tables, unused_folders
 from registerkit.jobs.declare import declare_tables
@@ -16,7 +16,7 @@ from registerkit.operators import bloom, relational
 from registerkit.sources import partitions
 from registerkit.sources.records import read_json_records
 from registerkit.sources.store import Store, removed_table
-from tests.builders import AS_OF, fill, number, record, table, tuples, version, village
+from tests.builders import AS_OF, fill, ledger_row, number, record, table, tuples, version, village
 
 
 @pytest.fixture
@@ -171,6 +171,24 @@ def test_compaction_rewrites_only_the_ranges_that_change(spark, store, small_ran
     assert (model.TOWNS, "geovlak") not in described
 
 
+def test_the_monthly_job_compacts_on_request_and_a_later_failure_undoes_that(
+    spark, store, monkeypatch
+):
+    def process(file_id, **options):
+        raw = table(spark, model.DELTA_RECORDS, [record(1, file_id, number(0, 1))])
+        options = deliveries.Options(compact=True, **options)
+        return deliveries.process_delta(store, file_id, deliveries.json_source(raw), options)
+
+    fill(store, {model.LEDGER: table(spark, model.LEDGER, map(ledger_row, [1002, 1003]))})
+    append(store, [number(1, 1)])
+    assert process(1002) == deliveries.Outcome(1002, removed_rows=1)
+    described = store.folders(model.COLUMN_STATISTICS)
+    monkeypatch.setattr(deliveries, "refresh_all", lambda *_: 1 / 0)
+    assert isinstance(process(1003, refresh_at=AS_OF).error, ZeroDivisionError)
+    assert tuples(store.written(NUMBERS), "gid") == tuples(store[NUMBERS], "gid") == [(2,)]
+    assert described and store.folders(model.COLUMN_STATISTICS) == described
+
+
 def test_a_merge_writes_only_the_addresses_that_change(spark, store):
     dwellings = [version(gid, 500 + gid, hoofdadres=gid) for gid in (1, 2)]
     tables = village(spark, **{NUMBERS: [number(1, 1), number(2, 2)], model.DWELLINGS: dwellings})
