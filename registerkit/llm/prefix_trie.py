@@ -28,7 +28,7 @@ from registerkit.llm.perfect_hash import PerfectHash
 from registerkit.operators.relational import skew_join
 
 # A node with more members than this is part of the trunk. It bears on no result.
-BRANCH_MEMBERS = 64
+BRANCH_MEMBERS = 16
 _DIGEST_BYTES = 16
 ROOT = bytes(_DIGEST_BYTES)
 # Lists of ids are hashed in runs that agree in all but so many low bits.
