@@ -33,7 +33,7 @@ class Payload:
                 yield decoder.decode(piece)
             else:
                 decoder = _decoder(self._response.get("Content-Type", ""), piece[:CHARSET_WITHIN])
-                yield decoder.decode(piece).removeprefix("﻿")
+                yield decoder.decode(piece).removeprefix("\ufeff")
         if decoder and (rest := decoder.decode(b"", True)):
             yield rest
 

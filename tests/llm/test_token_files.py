@@ -20,8 +20,8 @@ from registerkit.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import documents, odd_corpus
 
 PIECES = [
-    *("a", "Z", "word", "É", "İ", "ΟΔΟΣ", "J̌", "́", "한", "가", "😀", "42", "²"),
-    *(" ", "  ", "\n", "\t", " ", "\0", ".", ",", "...", "'s", "'", "</w>", "<|endoftext|>"),
+    *("a", "Z", "word", "É", "İ", "ΟΔΟΣ", "J\u030c", "\u0301", "한", "가", "😀", "42", "²"),
+    *(" ", "  ", "\n", "\t", "\u00a0", "\0", ".", ",", "...", "'s", "'", "</w>", "<|endoftext|>"),
 ]
 
 
