@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The filter is never larger than 64 MB of bits.
@@ -26,8 +26,30 @@ def may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: in
     The keys must be of the same types on both sides. ``rows`` are not shuffled, and all of them
     stay if there are too many wanted keys for a filter to tell apart.
     """
-    if count > MOST_BLOCKS * _MOST_KEYS_PER_BLOCK:
-        return rows
+    return rows.join(*_filter_of(wanted, keys, count), "left_semi") if _fits(count) else rows
+
+
+def without_matches(rows: DataFrame, unwanted: DataFrame, count: int) -> DataFrame:
+    """An exact anti-join on all columns of the ``count`` rows of ``unwanted``.
+
+    ``rows`` are scanned twice, and only those that the filter cannot clear are shuffled. With too
+    many keys for a filter, they are scanned once and all shuffled.
+    """
+    keys = unwanted.columns
+    unwanted = unwanted.to(rows.select(*keys).schema.toNullable())
+    doubtful = may_match(rows, unwanted, keys, count)
+    cleared = doubtful.join(unwanted.hint("merge"), keys, "left_anti").select(*rows.columns)
+    if not _fits(count):
+        return cleared
+    return rows.join(*_filter_of(unwanted, keys, count), "left_anti").union(cleared)
+
+
+def _fits(count: int) -> bool:
+    return count <= MOST_BLOCKS * _MOST_KEYS_PER_BLOCK
+
+
+def _filter_of(wanted: DataFrame, keys: Sequence[str], count: int) -> tuple[DataFrame, Column]:
+    """The filter's blocks, and the condition on which a row that may be wanted joins one."""
     blocks, key = min(count // _KEYS_PER_BLOCK + 1, MOST_BLOCKS), ", ".join(keys)
     block = f"pmod(hash({key}), {blocks})"
     places = (f"int(shiftright(xxhash64({key}), {6 * word}) & 63)" for word in range(_WORDS))
@@ -35,5 +57,4 @@ def may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: in
     words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
     bloom_filter = wanted.groupBy(F.expr(f"{block} AS _block")).agg(*words)
     all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items())
-    may_be_there = F.expr(f"{block} = _block AND {all_set}")
-    return rows.join(F.broadcast(bloom_filter), may_be_there, "left_semi")
+    return F.broadcast(bloom_filter), F.expr(f"{block} = _block AND {all_set}")

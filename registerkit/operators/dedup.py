@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions.sql import all_present
+from registerkit.operators.bloom import may_match
 from registerkit.operators.ordered import with_neighbours
 from registerkit.operators.relational import distinct_on, skew_join
 from registerkit.session import checkpoint, scratch_table
@@ -117,5 +118,6 @@ def payload_changes(df: DataFrame, key: Sequence[str], compared: Sequence[str])
 
 
 def _touched(df: DataFrame, key: Sequence[str], mark: Mark) -> DataFrame:
-    """The rows whose key occurs above the mark. For a small delivery, no other row is shuffled."""
-    return skew_join(df, scratch_table(new_keys(df, key, mark).select(*key)), key, "left_semi")
+    """The rows whose key occurs above the mark. Hardly any other row is shuffled."""
+    wanted = scratch_table(new_keys(df, key, mark).select(*key))
+    return skew_join(may_match(df, wanted, key, wanted.count()), wanted, key, "left_semi")

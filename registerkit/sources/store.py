@@ -24,10 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from registerkit.model import QUARANTINE, SCHEMAS, STORE_SCHEMAS
+from registerkit.operators.bloom import without_matches
 from registerkit.operators.relational import union_all
 from registerkit.session import concurrently, literal_rows
 from registerkit.sources.files import Files
 
+# Spark broadcasts a list of removed rows up to this size by itself.
+FEW_REMOVED_BYTES = 8 << 20
 _PARTITIONED_BY = {QUARANTINE: ("file_id",)}
 
 
@@ -83,10 +86,12 @@ class Version:
         return rows
 
     def kept(self, name: str, rows: DataFrame) -> DataFrame:
-        """Those of a table's written rows that have not been removed."""
-        if removed_table(name) not in self:
+        """Those of a table's written rows that have not been removed; few others are shuffled."""
+        if not (lists := self.folders(removed_table(name))):
             return rows
         removed = self.written(removed_table(name))
+        if sum(Files(self.spark, folder).size() for folder in lists) > FEW_REMOVED_BYTES:
+            return without_matches(rows, removed, removed.count())
         return rows.join(removed, removed.columns, "left_anti").select(*rows.columns)
 
     def _open(self, name: str, folders: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from registerkit.jobs.address_merge import ADDRESS_ROWS
 from registerkit.jobs.compact import compact_and_analyze, compact_tables, unused_folders
 from registerkit.jobs.declare import declare_tables
 from registerkit.model import ARCHIVE, NUMBERS, STATISTICS
-from registerkit.operators import bloom, relational
+from registerkit.operators import bloom, dedup, relational
 from registerkit.sources import partitions
 from registerkit.sources.records import read_json_records
 from registerkit.sources.store import Store, removed_table
@@ -24,6 +24,17 @@ def small_ranges(monkeypatch):
     monkeypatch.setattr(partitions, "GIDS_PER_RANGE", 25)
 
 
+@pytest.fixture
+def numbers(spark):
+    """Makes a house number for each gid of a range, whose id is given in SQL."""
+
+    def make(gids, thing, file_id):
+        one = table(spark, NUMBERS, [number(0, 0, file_id)]).drop("gid", model.ID)
+        return one.selectExpr("*", f"explode(sequence{gids}) AS gid").selectExpr("*", thing)
+
+    return make
+
+
 def append(store, rows, name=NUMBERS):
     with store.transaction() as pending:
         pending.write(append={name: table(store.spark, name, rows)})
@@ -92,11 +103,7 @@ def test_the_manifest_only_points_to_folders(spark, store, tmp_path):
         assert all(Path(tmp_path, "store", folder).is_dir() for folder in entry["folders"])
 
 
-def test_old_keys_are_filtered_before_they_are_shuffled(spark, store, configure):
-    def numbers(gids, thing, file_id):
-        one = table(spark, NUMBERS, [number(0, 0, file_id)]).drop("gid", model.ID)
-        return one.selectExpr("*", f"explode(sequence{gids}) AS gid").selectExpr("*", thing)
-
+def test_old_keys_are_filtered_before_they_are_shuffled(store, configure, numbers):
     with store.transaction() as pending:
         pending.write(append={NUMBERS: numbers((1, 50_000), f"gid % 49999 AS {model.ID}", 1001)})
     deduplicate.deduplicate_register(store)
@@ -119,6 +126,45 @@ def test_a_bloom_filter_of_bounded_size_never_loses_a_match(spark, monkeypatch,
     assert kept is rows if most_kept is None else kept.count() <= most_kept
 
 
+@pytest.mark.parametrize("unwanted", [0, 300, 1200, 1300])
+def test_a_filtered_anti_join_is_exact_however_full_its_filter(spark, monkeypatch, unwanted):
+    monkeypatch.setattr(bloom, "MOST_BLOCKS", 10)
+    rows = spark.range(6000).selectExpr("nullif(string(id % 5), '0') AS other", "id % 3000 AS id")
+    gone = rows.where(f"id < {unwanted // 2}").selectExpr("int(id) AS id", "other")
+    plain = rows.join(gone, gone.columns, "left_anti").select(*rows.columns)
+    assert tuples(bloom.without_matches(rows, gone, unwanted)) == tuples(plain)
+
+
+def test_a_long_list_of_removed_rows_does_not_shuffle_the_table(
+    store, configure, monkeypatch, numbers
+):
+    with store.transaction() as pending:
+        pending.write(append={NUMBERS: numbers((1, 50_000), f"gid % 49000 AS {model.ID}", 1001)})
+    assert deduplicate.deduplicate_register(store) == 1000
+
+    monkeypatch.setattr("registerkit.sources.store.FEW_REMOVED_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert max(shuffled_rows(store[NUMBERS].select("gid", "postcode"))) < 1200
+    kept = [(gid,) for gid in range(1001, 50_001)]
+    assert tuples(store[NUMBERS], "gid") == kept
+    assert compact_tables(store) == [NUMBERS] and tuples(store.written(NUMBERS), "gid") == kept
+
+
+def test_the_dry_run_and_the_insert_only_merge_shuffle_few_old_keys(store, configure, numbers):
+    with store.transaction() as pending:
+        thing = f"IF(gid > 50000, (gid - 50000) * 250, gid) AS {model.ID}"
+        pending.write(append={NUMBERS: numbers((1, 50_400), thing, 1001)})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    repeated = dedup.duplicate_keys(store[NUMBERS], model.BUSINESS_KEY, mark=50_000)
+    old, new = (store[NUMBERS].where(f"gid {side} 50000") for side in ("<=", ">"))
+    records = new.selectExpr("*", "'' AS source_part", "gid AS record_id")
+    unseen = load.unseen_versions(old, records, model.BUSINESS_KEY)
+    assert max(shuffled_rows(repeated) + shuffled_rows(unseen)) < 800
+    things = [(thing,) for thing in range(250, 100_001, 250)]
+    assert (tuples(repeated, model.ID), tuples(unseen, model.ID)) == (things[:200], things[200:])
+
+
 def test_an_adopted_table_keeps_the_column_that_its_subfolders_hold(spark, store, tmp_path):
     rows = table(spark, NUMBERS, [number(1, 1), number(2, 2), number(3, 1, 1002)])
     rows.write.partitionBy("file_id").parquet(str(tmp_path / "by delivery"))
