@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import sys
 from typing import IO
 from urllib.parse import quote, unquote
@@ -17,6 +18,40 @@ _SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs",
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class StorageFault(Exception):
+    """Bytes could not be fetched. That says nothing about them, so Spark tries the task again."""
+
+
+class GuardedFile(io.IOBase):
+    """A file whose failed reads raise :class:`StorageFault`.
+
+    Unpacking raises ``OSError`` for bad content too, and at times takes any such error for that.
+    """
+
+    def __init__(self, file: IO[bytes]):
+        self._file, self._size, self._place = file, file.seek(0, io.SEEK_END), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        place = offset + (0, self._place, self._size)[whence]
+        if not 0 <= place <= self._size:
+            raise OSError("the file points outside itself")
+        self._place = place
+        return place
+
+    def read(self, size: int = -1) -> bytes:
+        left = self._size - self._place
+        try:
+            self._file.seek(self._place)
+            data = self._file.read(left if size < 0 else min(size, left))
+        except OSError as fault:
+            raise StorageFault(str(fault)) from fault
+        self._place += len(data)
+        return data
+
+
 def list_uris(spark: SparkSession, path: str) -> list[str]:
     """The files that Spark finds at or anywhere below a path, empty ones too, in order."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
