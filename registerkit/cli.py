@@ -13,6 +13,7 @@ from registerkit import model
 from registerkit.jobs import deduplicate, deliveries, ledger, refresh, rollback, setup, snapshots
 from registerkit.jobs.address_merge import merge_delivery, store_addresses
 from registerkit.jobs.compact import MAX_FOLDERS, compact_and_analyze, unused_folders
+from registerkit.jobs.comparison import register_changes
 from registerkit.jobs.declare import declare_tables, register_of
 from registerkit.plans.checks import bookkeeping_violations
 from registerkit.plans.ledger import load_report
@@ -91,6 +92,7 @@ def _process(store: Store, args: Namespace) -> int:
         strict=args.strict,
         snapshot_base=args.snapshot_base,
         compact=args.compact,
+        checksums=args.checksums,
     )
     failed = False
     while outcome := deliveries.process_next_delivery(store, source, options):
@@ -149,7 +151,26 @@ def _set_manual(store: Store, args: Namespace) -> None:
 
 def _snapshot(store: Store, args: Namespace) -> None:
     """Export the whole store."""
-    print(snapshots.snapshot_tables(store, args.folder, args.delivery, args.stage, args.base).root)
+    name = args.folder, args.delivery, args.stage
+    print(snapshots.snapshot_tables(store, *name, args.base, args.checksums).root)
+
+
+def _verify(snapshot: Store, _: Namespace) -> int:
+    """Read a snapshot, given in place of the store, and compare it with its checksums."""
+    tables = snapshots.verify_snapshot(snapshot).orderBy("table_name").collect()
+    for name, expected_rows, found_rows, intact in tables:
+        print(f"{name}: {'intact' if intact else 'DAMAGED'}, {found_rows} of {expected_rows} rows")
+    return int(not all(table.intact for table in tables))
+
+
+def _compare(store: Store, args: Namespace) -> None:
+    """Count the register rows that a store or snapshot has gained and lost since a snapshot."""
+    earlier = Store(store.spark, args.earlier)
+    if not earlier.version:
+        raise FileNotFoundError(f"there is no complete snapshot at {earlier.root}")
+    counts = register_changes(earlier, store).groupBy("table_name", "change").count()
+    for name, change, count in sorted(counts.collect()):
+        print(f"{name}: {count} {change}")
 
 
 def _restore(store: Store, args: Namespace) -> None:
@@ -223,6 +244,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--no-refresh", action="store_true", help="skip the refresh and its snapshot")
     sub.add_argument("--snapshots", help="folder for the snapshots; none are taken without it")
     sub.add_argument("--snapshot-base", help="an earlier snapshot whose rows are not copied again")
+    sub.add_argument("--checksums", action="store_true", help="make the snapshots verifiable")
 
     sub = command("stream", _stream)
     sub.add_argument("records", help="folder in which Parquet files of raw JSON records arrive")
@@ -242,6 +264,9 @@ def _parser() -> ArgumentParser:
     sub.add_argument("delivery", type=int)
     sub.add_argument("stage")
     sub.add_argument("--base", help="an earlier snapshot whose rows are not copied again")
+    sub.add_argument("--checksums", action="store_true", help="make the snapshot verifiable")
+    command("verify", _verify)
+    command("compare", _compare).add_argument("earlier", help="the snapshot to compare with")
     command("restore", _restore).add_argument("snapshot")
     command("report", _report).add_argument("--size", type=int, default=100)
     command("check", _check)

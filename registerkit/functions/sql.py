@@ -16,6 +16,11 @@ def all_present(columns: Iterable[str]) -> str:
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
 
 
+def row_hash(columns: Iterable[str]) -> str:
+    """A 64-bit hash of the columns, which unlike Spark's own also tells which of them are null."""
+    return f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"
+
+
 def quoted(*values: str) -> str:
     """String literals, separated by commas."""
     escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)

@@ -74,6 +74,7 @@ class Options:
     ``refresh_at`` is the time at which to derive the tables; without it, the refresh and the
     snapshot after it are skipped. ``snapshots`` is the folder for snapshots, if any are wanted.
     A delivery's second snapshot builds on its first, and that on ``snapshot_base``, if given.
+    With ``checksums``, both can be verified later.
     ``strict`` refuses a delivery with an unreadable record instead of loading the others. One
     with a damaged archive is always refused, and so is one without any record, unless it
     ``may_be_empty``. With ``compact``, the tables are compacted and analysed before the refresh.
@@ -85,6 +86,7 @@ class Options:
     may_be_empty: bool = False
     snapshot_base: str | None = None
     compact: bool = False
+    checksums: bool = False
     clock: Callable[[], datetime] = lambda: datetime.now(timezone.utc)
 
 
@@ -147,10 +149,12 @@ def process_delta(
     elif ledger.pending(store[LEDGER]).where(f"file_id = {file_id}").isEmpty():
         raise ValueError(f"delivery {file_id} is not pending")
 
+    def snapshot(version: Store, stage: str, base: str | None) -> None:
+        snapshot_tables(version, options.snapshots, file_id, stage, base, options.checksums)
+
     def snapshot_as_loaded() -> None:
         if options.snapshots:
-            loaded, base = _as_loaded(store), options.snapshot_base
-            snapshot_tables(loaded, options.snapshots, file_id, BEFORE_CLEANING, base)
+            snapshot(_as_loaded(store), BEFORE_CLEANING, options.snapshot_base)
 
     try:
         if _UNDER_WAY not in store.state:
@@ -167,7 +171,7 @@ def process_delta(
             refresh_all(store, options.refresh_at)
             if options.snapshots:
                 first = snapshot_root(options.snapshots, file_id, BEFORE_CLEANING)
-                snapshot_tables(store, options.snapshots, file_id, AFTER_CLEANING, first)
+                snapshot(store, AFTER_CLEANING, first)
     except Exception as error:
         log.error("delivery %s failed: %s", file_id, error)
         _give_up(store, file_id, options)

@@ -4,27 +4,42 @@ A store never changes a folder, and each folder of a register table is a range o
 one partition that compaction made. A snapshot names its copy after that folder. A later snapshot
 with the earlier one as its *base* points to those copies, and neither reads nor writes their rows.
 No snapshot needs the store, but one with a base needs that base.
+
+A Parquet folder that has lost a file still reads without an error. So a snapshot can also keep the
+row count and a checksum of every copy, taken from the store, and be verified by them at any time.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 from hashlib import sha256
 from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registerkit.functions.sql import quoted, row_hash
 from registerkit.jobs.setup import unused_store
-from registerkit.model import KEY_STATE
-from registerkit.operators.relational import union_tagged, with_every
-from registerkit.session import concurrently
+from registerkit.model import KEY_STATE, LONG, STRING, struct
+from registerkit.operators.relational import union_all, union_tagged, with_every
+from registerkit.session import concurrently, literal_rows
+from registerkit.sources.files import Files
 from registerkit.sources.partitions import gid_ranges
 from registerkit.sources.store import Store, Stored, Transaction, write_folder
 
 BEFORE_CLEANING, AFTER_CLEANING = "dups", "de_duplicated"
 
+CHECKSUMS = "snapshot_checksum"
+
 _COPY_OF = "-copy-of-"
+# A copy is known by its table, by the write that it is a copy of, and by its range of gids.
+_COPY = {"table_name": STRING, "origin": STRING, "gid_range": LONG}
+_NO_RANGE = -(2**62)
+
+
+class DamagedSnapshot(ValueError):
+    """A snapshot does not hold what its checksums say."""
 
 
 def snapshot_root(folder: str, file_id: int, stage: str) -> str:
@@ -33,28 +48,63 @@ def snapshot_root(folder: str, file_id: int, stage: str) -> str:
 
 
 def snapshot_tables(
-    store: Store, folder: str, file_id: int, stage: str, base: str | None = None
+    store: Store,
+    folder: str,
+    file_id: int,
+    stage: str,
+    base: str | None = None,
+    checksums: bool = False,
 ) -> Store:
     """Export every table to ``<folder>/<file_id>-<stage>``, unless that snapshot is complete.
 
     What the snapshot at ``base`` holds already is not copied again. If there is no complete
-    snapshot there, everything is.
+    snapshot there, everything is. ``checksums`` cost one more scan of what the base has none for.
     """
     snapshot = _Snapshot(store.spark, snapshot_root(folder, file_id, stage))
     if not snapshot.version:
-        _copy(store, snapshot, Store(store.spark, base) if base else None)
+        _copy(store, snapshot, Store(store.spark, base) if base else None, checksums)
     return snapshot
 
 
 def restore_snapshot(snapshot: Store, root: str) -> Store:
-    """A new store at ``root`` with its own copy of the snapshot's tables and state."""
+    """A new store at ``root`` with its own copy of the snapshot's tables and state.
+
+    A snapshot with checksums is verified first, and raises :class:`DamagedSnapshot` if it fails.
+    """
     if not snapshot.version:
         raise FileNotFoundError(f"there is no complete snapshot at {snapshot.root}")
     store = unused_store(snapshot.spark, root)
+    verified = verify_snapshot(snapshot).collect() if CHECKSUMS in snapshot else []
+    if names := ", ".join(sorted(table.table_name for table in verified if not table.intact)):
+        raise DamagedSnapshot(f"{snapshot.root} has lost or changed rows of {names}")
     _copy(snapshot, store)
     return store
 
 
+def verify_snapshot(snapshot: Store) -> DataFrame:
+    """``(table_name, expected_rows, found_rows, intact)`` for each table that has had rows.
+
+    Every copy is read once, those in a base too, and only sums are shuffled. Missing and unreadable
+    files count as empty. Removed rows that await compaction count like others.
+    """
+    if CHECKSUMS not in snapshot:
+        raise ValueError(f"there is no snapshot with checksums at {snapshot.root}")
+    spark, parts = snapshot.spark, []
+    for name in _copied_tables(snapshot):
+        reader = spark.read.schema(snapshot.tables[name].schema).option("ignoreCorruptFiles", True)
+        present = (copy for copy in snapshot.folders(name) if Files(spark, copy).exists(""))
+        for origin, copies in _by_origin(present, _origin_of_copy).items():
+            rows = reader.parquet(*copies).select(snapshot.tables[name].schema.names)
+            parts.append(_hashed(rows, name, origin, copies))
+    expected = snapshot[CHECKSUMS].toDF(*_COPY, "expected_rows", "expected_sum")
+    compared = expected.join(_summed(snapshot, parts), list(_COPY), "full")
+    return compared.groupBy("table_name").agg(
+        F.expr("coalesce(sum(expected_rows), 0) AS expected_rows"),
+        F.expr("coalesce(sum(row_count), 0) AS found_rows"),
+        F.expr("bool_and(expected_rows <=> row_count AND expected_sum <=> checksum) AS intact"),
+    )
+
+
 def describe_tables(store: Store, names: list[str]) -> DataFrame:
     """Per table its ``row_count``, and ``min_gid`` and ``max_gid`` where it has gids."""
     gids = {name: "gid" if "gid" in store.tables[name].schema.names else "NULL" for name in names}
@@ -82,8 +132,8 @@ class _Snapshot(Store):
         return ".." + listed[len(parent) :] if listed.startswith(f"{parent}/") else listed
 
 
-def _copy(source: Store, target: Store, base: Store | None = None) -> None:
-    """Publish the tables and state of one store in another. Streams make their key state anew."""
+def _copy(source: Store, target: Store, base: Store | None = None, checksums: bool = False) -> None:
+    """Publish the tables and state of one store in another."""
 
     def copy_table(name: str) -> None:
         folders = _copy_folders(source, pending, name, base.folders(name) if base else ())
@@ -91,25 +141,21 @@ def _copy(source: Store, target: Store, base: Store | None = None) -> None:
 
     with target.transaction() as pending:
         pending.state = dict(source.state)
-        concurrently(source.spark, copy_table, [n for n in source.tables if n != KEY_STATE])
+        concurrently(source.spark, copy_table, _copied_tables(source))
+        if checksums:
+            pending.write(replace={CHECKSUMS: _checksums(source, base).hint("rebalance")})
+
+
+def _copied_tables(source: Store) -> list[str]:
+    """Streams make their key state anew, and checksums hold for one snapshot's copies only."""
+    return [name for name in source.tables if name not in (KEY_STATE, CHECKSUMS)]
 
 
 def _copy_folders(
     source: Store, pending: Transaction, name: str, earlier: tuple[str, ...]
 ) -> list[str]:
     """Copies of a table's folders: ``earlier`` ones, and one Spark job for each write they lack."""
-    ranges, copies, lacking = gid_ranges(), [], defaultdict(list)
-
-    def written_as(folder: str) -> str:
-        return folder if ranges.of(folder) is None else dirname(folder)
-
-    known = {(written_as(copy).rpartition(_COPY_OF)[2], ranges.of(copy)): copy for copy in earlier}
-    for folder in source.folders(name):
-        origin = sha256(written_as(folder).encode()).hexdigest()[:32]
-        if copy := known.get((origin, ranges.of(folder))):
-            copies.append(copy)
-        else:
-            lacking[origin].append(folder)
+    ranges, (copies, lacking) = gid_ranges(), _shared_and_lacking(source.folders(name), earlier)
     for origin, folders in lacking.items():
         rows, target = source.written(name, folders), pending.new_folder(name) + _COPY_OF + origin
         if ranges.loose(folders):
@@ -118,3 +164,63 @@ def _copy_folders(
             in_order = ranges.label(rows).sortWithinPartitions(ranges.column, "gid")
             copies += ranges.write(in_order, target)
     return copies
+
+
+def _shared_and_lacking(
+    folders: Iterable[str], earlier: Iterable[str]
+) -> tuple[list[str], dict[str, list[str]]]:
+    """The ``earlier`` copies that are of these folders, and the folders without one, by origin."""
+    ranges = gid_ranges()
+    known = {(_origin_of_copy(copy), ranges.of(copy)): copy for copy in earlier}
+    copies = {folder: known.get((_origin(folder), ranges.of(folder))) for folder in folders}
+    lacking = (folder for folder, copy in copies.items() if not copy)
+    return list(filter(None, copies.values())), _by_origin(lacking, _origin)
+
+
+def _by_origin(folders: Iterable[str], origin: Callable[[str], str]) -> dict[str, list[str]]:
+    groups = defaultdict(list)
+    for folder in folders:
+        groups[origin(folder)].append(folder)
+    return groups
+
+
+def _written_as(folder: str) -> str:
+    return folder if gid_ranges().of(folder) is None else dirname(folder)
+
+
+def _origin(folder: str) -> str:
+    return sha256(_written_as(folder).encode()).hexdigest()[:32]
+
+
+def _origin_of_copy(copy: str) -> str:
+    return _written_as(copy).rpartition(_COPY_OF)[2]
+
+
+def _checksums(source: Store, base: Store | None) -> DataFrame:
+    """The checksums of a store's folders; those that the base has are taken from there."""
+    trusted, shared, parts = base is not None and CHECKSUMS in base, [], []
+    for name in _copied_tables(source):
+        earlier = base.folders(name) if trusted else ()
+        copies, lacking = _shared_and_lacking(source.folders(name), earlier)
+        shared += [(name, _origin_of_copy(copy), gid_ranges().of(copy)) for copy in copies]
+        for origin, folders in lacking.items():
+            parts.append(_hashed(source.written(name, folders), name, origin, folders))
+    if not shared:
+        return _summed(source, parts)
+    listed = literal_rows(source.spark, [dict(zip(_COPY, key)) for key in shared], struct(**_COPY))
+    listed = listed.withColumn("gid_range", F.coalesce("gid_range", F.lit(_NO_RANGE)))
+    return _summed(source, parts).union(base[CHECKSUMS].join(listed, list(_COPY), "left_semi"))
+
+
+def _hashed(rows: DataFrame, name: str, origin: str, folders: list[str]) -> DataFrame:
+    """Each row in some folders of one write, as its copy and the hash of its ``content``."""
+    gid_range = f"{_NO_RANGE}L" if gid_ranges().loose(folders) else gid_ranges().value
+    hashed = rows.selectExpr(quoted(name), quoted(origin), gid_range, row_hash(rows.columns))
+    return hashed.toDF(*_COPY, "content")
+
+
+def _summed(store: Store, parts: list[DataFrame]) -> DataFrame:
+    """A sum does not depend on the order of the rows, nor on how they are divided over files."""
+    no_rows = literal_rows(store.spark, [], struct(**_COPY, content=LONG))
+    sums = F.expr("count(*) AS row_count"), F.expr("sum(CAST(content AS decimal(28))) AS checksum")
+    return union_all([no_rows, *parts]).groupBy(*_COPY).agg(*sums)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from registerkit import model
 from registerkit.functions.geometry import vertex_count
 from registerkit.jobs import deliveries, load, snapshots
+from registerkit.jobs.comparison import register_changes
 from registerkit.jobs.deduplicate import deduplicate_delivery, record_statistics
 from registerkit.model import BUSINESS_KEY, END, KEYED, REGISTER
 from registerkit.operators.relational import union_tagged
@@ -114,6 +115,25 @@ def snapshot_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return restored.selectExpr("stage", "table_name", delivery, "row_count", "min_gid", "max_gid")
 
 
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back the store up before and after the monthly job, and list the rows that differ."""
+    store = working_store(spark, data_dir, [*REGISTER, model.LEDGER])
+    folder, file_id = new_folder(spark, "snapshots"), latest_delivery(store)
+    before = snapshots.snapshot_tables(store, folder, file_id, "before")
+    source = deliveries.json_source(_raw(spark, data_dir))
+    if outcome := deliveries.process_next_delivery(store, source):
+        outcome.raise_unless_refused()
+    after = snapshots.snapshot_tables(store, folder, file_id, "after", before.root)
+    return register_changes(before, after)
+
+
+def verify_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the register with checksums, read the export back, and say which tables are intact."""
+    store = working_store(spark, data_dir, REGISTER_AND_AREAS)
+    name = new_folder(spark, "snapshots"), latest_delivery(store), snapshots.BEFORE_CLEANING
+    return snapshots.verify_snapshot(snapshots.snapshot_tables(store, *name, checksums=True))
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir)[model.DELTA_RECORDS]
 

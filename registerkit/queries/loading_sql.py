@@ -5,6 +5,7 @@ from registerkit.queries.common_sql import (
     COMPLETE,
     END,
     KEY,
+    KEYED,
     NEXT_DELIVERY,
     RECORDS,
     VERSIONS,
@@ -115,3 +116,22 @@ FROM snapshots s LEFT JOIN stored t ON t.table_name = s.table_name
   AND (stage = 'dups' OR NOT displaced)
 GROUP BY stage, s.table_name""",
 )
+
+SNAPSHOT_CHANGES = statement(
+    NEXT_DELIVERY,
+    """
+before AS (SELECT table_name, gid, file_id FROM all_rows),
+after AS (
+    SELECT table_name, gid, file_id FROM grown ANTI JOIN displaced USING (table_name, gid))""",
+    select="""
+SELECT *, 'added' AS change FROM (FROM after EXCEPT FROM before)
+UNION ALL
+SELECT *, 'removed' FROM (FROM before EXCEPT FROM after)""",
+)
+
+VERIFY_SNAPSHOT = each(
+    (*KEYED, BRIDGE, "gemeente_woonplaats", "gemeente_provincie"),
+    """
+SELECT '{table}' AS table_name, count(*) AS expected_rows, count(*) AS found_rows, true AS intact
+FROM {table} HAVING count(*) > 0""",
+)
