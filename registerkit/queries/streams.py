@@ -21,6 +21,7 @@ from registerkit.streaming import deliveries
 from registerkit.streaming.current import current_table, stream_current
 from registerkit.streaming.geocoding import ANSWERS, stream_geocoding
 from registerkit.streaming.ledger import stream_changes
+from registerkit.streaming.receipts import RECEIPTS
 
 
 def stream_deliveries(
@@ -62,6 +63,14 @@ def stream_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_archive_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the zipped deliveries into an empty register, and say what became of each archive."""
+    store = working_store(spark, data_dir, [model.LEDGER])
+    archives = TableFolder(spark, data_dir).stream(model.DELIVERY_ARCHIVES)
+    deliveries.stream_archives(archives, store, model.BUILDING_TABLES.values()).awaitTermination()
+    return store[RECEIPTS]
+
+
 def stream_duplicate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the house numbers into an empty store; list each replaced row with its successor."""
     store = working_store(spark, data_dir)

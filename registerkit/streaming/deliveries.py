@@ -27,6 +27,7 @@ from registerkit.sources.exchange import read_archive_table
 from registerkit.sources.records import Records, parse_json_records, read_json_records
 from registerkit.sources.store import Store, Transaction, Version
 from registerkit.streaming.keys import keeping_keys
+from registerkit.streaming.receipts import RECEIPT, RECEIPTS, new_receipts
 from registerkit.streaming.sink import write_to_store
 from registerkit.streaming.successors import archive_replaced
 
@@ -78,15 +79,20 @@ def stream_archives(
 
     ``archives`` brings whole deliveries, as ``(archive_id, file_id, content)``. Those that are not
     pending in the ledger are passed over. One with a damaged archive loads nothing, ends Error and
-    holds up no other. Damaged archives and unsound records are quarantined.
+    holds up no other. Damaged archives and unsound records are quarantined, and every archive gets
+    a receipt; see :mod:`.receipts`.
     """
     declare_tables(store, declared)
+    store.declare(RECEIPTS, RECEIPT)
 
     def load(pending: Transaction, batch: DataFrame) -> None:
         waiting = ledger.pending(pending[LEDGER]).select("file_id")
-        due = scratch_table(waiting.join(batch.select("file_id").distinct(), "file_id"))
-        if due.isEmpty():
-            return
+        offered = scratch_table(batch.select("archive_id", "file_id"), reader=store.spark)
+        due = scratch_table(waiting.join(offered.select("file_id").distinct(), "file_id"))
+        rejected = pending[QUARANTINE].limit(0) if due.isEmpty() else unpack(pending, batch, due)
+        pending.write(append={RECEIPTS: new_receipts(offered, due, rejected, pending[RECEIPTS])})
+
+    def unpack(pending: Transaction, batch: DataFrame, due: DataFrame) -> DataFrame:
         records = read_archive_table(due.join(batch, "file_id"), register_of(pending))
         failed = scratch_table(records.incomplete())
         whole = due.join(failed, "file_id", "left_anti")
@@ -101,6 +107,7 @@ def stream_archives(
 
         loadable = Records(readable, records.rejected)
         side_by_side(store.spark, lambda: _absorb(pending, loadable, whole), finish)
+        return records.rejected
 
     return write_to_store(archives, store, "archives", load, every)
 

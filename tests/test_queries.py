@@ -131,6 +131,21 @@ def test_streamed_zips_end_like_loading_the_whole_deliveries_and_cleaning(result
     assert_same_rows(result, pa.Table.from_pylist(list(kept.values()), result.schema))
 
 
+@checking("stream_archive_receipts")
+def test_every_streamed_archive_gets_the_receipt_that_a_plain_reader_gives(result, any_tables):
+    offered = """SELECT *, file_status IN ('Registered', 'Downloaded') AS due
+                 FROM delivery_archive LEFT JOIN file_ledger USING (file_id)"""
+    archives = run_sql(offered, any_tables).to_pylist()
+    damaged = [row for row in archives if row["due"] and rows_in(row["content"]) is None]
+    failed = {row["file_id"] for row in damaged}
+    for row in archives:
+        unpacked = "withheld" if row["file_id"] in failed else "loaded"
+        row["outcome"] = unpacked if row["due"] else "not_pending"
+    for row in damaged:
+        row["outcome"] = "damaged"
+    assert_same_rows(result, pa.Table.from_pylist(archives, result.schema))
+
+
 @checking("refresh_selected_tables")
 def test_selected_refreshes_share_one_counter(result, any_tables):
     full = run_sql(derived_sql.REFRESH_DERIVED_TABLES, any_tables).sort_by("seq_no").to_pylist()

@@ -188,6 +188,7 @@ def test_zipped_deliveries_load_whole_or_end_in_error(spark, store, feed):
     first = [archive(2, 1002, 8, "acht"), archive(-1, 1002, 7, 8)]
     second = [archive(3, 1003, 7), archive(4, 1003, 9, cut=-5), archive(5, 1004, 7)]
     pieces = [first, [*first, *second, archive(6, 1005), archive(7, 1006, 8), archive(8, 9999, 8)]]
+    pieces.append([archive(9, 1002, 7), archive(9, 1002, 7), archive(8, 9999, 8)])
 
     def start(archives, into):
         return deliveries.stream_archives(archives, into, declared)
@@ -201,6 +202,10 @@ def test_zipped_deliveries_load_whole_or_end_in_error(spark, store, feed):
     assert refused == [(1002, "bad_value"), (1003, "damaged")]
     statistics = store[STATISTICS].where(f"table_name = '{pand.name}'").drop("table_name")
     assert tuples(statistics) == [(1002, 3, 3, 3, 1), (1004, 1, 3, 4, 1), (1005, 0, 2, 4, 0)]
+    outcomes = {3: "withheld", 4: "damaged", 7: "not_pending", 8: "not_pending", 9: "late"}
+    assert tuples(store[deliveries.RECEIPTS], "archive_id", "outcome") == [
+        (archive_id, outcomes.get(archive_id, "loaded")) for archive_id in (-1, *range(2, 10))
+    ]
 
 
 def test_progress_counts_each_record_once(store, feed):
