@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from registerkit.llm import tasks
-from registerkit.operators.components import connected_components
+from registerkit.llm.aliases import spread_blocks
 from registerkit.operators.relational import skew_join, union_all
 from registerkit.session import literal_rows
 
@@ -65,17 +65,8 @@ def judge_pages(
     crawled = pages.select("page_id", tasks.raw_text("url").alias("url"))
     linked = links.selectExpr("explode(array(source, target)) AS url")
     ruled = match_rules(crawled.select("url").union(linked), rules)
-    ruled = ruled.withColumn("node", address("url"))
-
-    edges = links.select(address("source").alias("a"), address("target").alias("b"))
-    classified = tasks.settle(
-        skew_join(ruled, connected_components(edges), ["node"], "left").selectExpr(
-            "url", "rule", "action", "coalesce(component, node) AS alias_class"
-        )
-    )
-    blocked = classified.where(F.col("action") == BLOCK).groupBy("alias_class")
-    culprits = blocked.agg(F.min("url").alias("blocked_by"))
-    judged = skew_join(classified, culprits, ["alias_class"], "left")
+    ruled = ruled.withColumns({"address": address("url"), "is_blocked": F.col("action") == BLOCK})
+    judged = spread_blocks(ruled, links.withColumns({end: address(end) for end in links.columns}))
     verdict = F.coalesce("action", F.nvl2("blocked_by", F.lit(BLOCK), F.lit(ALLOW)))
     return skew_join(crawled, judged, ["url"]).select(
         "page_id",
