@@ -71,8 +71,7 @@ def read_token_files(
     are decoded. With ``packed``, the ids come as the bytes of little-endian 32-bit numbers instead
     of an array. A damaged block fails the job.
     """
-    listed = spark.read.schema(from_arrow_schema(_FREQUENCIES)).parquet(f"{path}/frequencies")
-    table = FrequencyTable(listed.toArrow().sort_by("token_id")["frequency"].to_numpy())
+    table, _ = _frequencies(spark, path)
     blocks = spark.read.parquet(f"{path}/blocks")
     if between:
         blocks = blocks.where((F.col("highest") >= between[0]) & (F.col("lowest") <= between[1]))
@@ -86,6 +85,47 @@ def read_token_files(
     return tasks.map_batches(blocks.select("start", *_CONTENTS), decode, schema)
 
 
+def check_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(start, problem)`` for each place in the sequence at which the files are not as written.
+
+    Every block is decoded against its checksums. One that fails is ``damaged``. Where a block ends,
+    or the sequence begins, and no block starts, ids are ``missing``, as after the loss of a whole
+    file; where several start, they are ``repeated``. An unreadable file counts as lost. Sound files
+    give no row, and neither do those of an empty table.
+    """
+    table, total = _frequencies(spark, path)
+    stored = from_arrow_schema(pa.schema({"start": pa.int64(), **_CONTENTS}))
+    blocks = spark.read.schema(stored).option("ignoreCorruptFiles", True).parquet(f"{path}/blocks")
+    schema = pa.schema({"start": pa.int64(), "stop": pa.int64(), "sound": pa.bool_()})
+    spans = tasks.map_slices(blocks, partial(_spans, table), schema, by="data")
+
+    # Each block tells the next where to start, so the blocks need not be put in order.
+    ends = spans.selectExpr("stack(2, start, 1, sound, stop, 0, true) AS (start, starts, sound)")
+    bounds = spark.sql(f"VALUES (0L, 0, true), ({total}L, 1, true)")
+    problem = """CASE WHEN NOT bool_and(sound) THEN 'damaged' WHEN sum(starts) = 0 THEN 'missing'
+                      WHEN sum(starts) > 1 THEN 'repeated' END AS problem"""
+    return ends.union(bounds).groupBy("start").agg(F.expr(problem)).where("problem IS NOT NULL")
+
+
+def _frequencies(spark: SparkSession, path: str) -> tuple[FrequencyTable, int]:
+    """The table that a folder is coded with, and the number of ids in it."""
+    listed = spark.read.schema(from_arrow_schema(_FREQUENCIES)).parquet(f"{path}/frequencies")
+    listed = listed.toArrow().sort_by("token_id")
+    return FrequencyTable(listed["frequency"].to_numpy()), pc.sum(listed["count"]).as_py()
+
+
+def _spans(table: FrequencyTable, blocks: pa.RecordBatch) -> list:
+    def span(block: dict) -> tuple[int, int, bool]:
+        count = sum(block["lengths"])
+        try:
+            sound = len(table.decode(block["data"])) == count
+        except DamagedBlock:
+            sound = False
+        return block["start"], block["start"] + count, sound
+
+    return list(zip(*map(span, blocks.to_pylist())))
+
+
 def _in_order(docs: DataFrame) -> DataFrame:
     """Where a row comes from breaks the last ties, so that many equal rows can still be divided."""
     texts = docs.select(

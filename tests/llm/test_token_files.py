@@ -16,7 +16,8 @@ from registerkit.llm import token_files
 from registerkit.llm.encoders import WordEncoder, read_encoder
 from registerkit.llm.queries import END_ID, WORD_VOCABULARY
 from registerkit.llm.rans import DamagedBlock, FrequencyTable
-from registerkit.llm.token_files import read_token_files, write_token_files
+from registerkit.llm.token_files import check_token_files, read_token_files, write_token_files
+from tests.builders import tuples
 from tests.llm.corpus import documents, odd_corpus
 
 PIECES = [
@@ -133,6 +134,25 @@ def test_a_damaged_file_fails_the_read(spark, written, tmp_path):
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_a_check_names_each_damaged_missing_and_repeated_block(spark, written, tmp_path):
+    _, folder = written
+    assert check_token_files(spark, str(folder)).isEmpty()
+    stored = pq.read_table(folder / "blocks").sort_by("start")
+    blocks = stored.to_pylist()
+    blocks[2]["data"] = blocks[2]["data"][::-1]
+    spark.read.parquet(str(folder / "frequencies")).write.parquet(str(tmp_path / "frequencies"))
+    (tmp_path / "blocks").mkdir()
+    (tmp_path / "blocks" / "cut.parquet").write_bytes(b"PAR1 and no more")
+    left = pa.Table.from_pylist([*blocks[1:4], *blocks[3:5], *blocks[6:-1]], stored.schema)
+    pq.write_table(left, tmp_path / "blocks" / "left.parquet")
+
+    problems = {0: "missing", 2: "damaged", 3: "repeated", 5: "missing", -1: "missing"}
+    assert tuples(check_token_files(spark, str(tmp_path))) == [
+        (blocks[place]["start"], problem) for place, problem in problems.items()
+    ]
+
+
 def test_an_empty_table_is_written_and_read_back_empty(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), read_encoder(vocabulary_file()), END_ID)
     assert read_token_files(spark, str(tmp_path)).collect() == []
+    assert check_token_files(spark, str(tmp_path)).isEmpty()
