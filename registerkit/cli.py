@@ -15,6 +15,7 @@ from registerkit.jobs.address_merge import merge_delivery, store_addresses
 from registerkit.jobs.compact import MAX_FOLDERS, compact_and_analyze, unused_folders
 from registerkit.jobs.comparison import register_changes
 from registerkit.jobs.declare import declare_tables, register_of
+from registerkit.jobs.reclaim import WORN_SHARE, reclaim_space
 from registerkit.plans.checks import bookkeeping_violations
 from registerkit.plans.ledger import load_report
 from registerkit.plans.statistics import duplicate_report
@@ -199,6 +200,12 @@ def _compact(store: Store, args: Namespace) -> None:
         print(f"compacted {name}")
 
 
+def _reclaim(store: Store, args: Namespace) -> None:
+    """Drop removed rows only from those folders of the register that have lost many."""
+    for name, count in reclaim_space(store, args.share).items():
+        print(f"{name}: dropped {count} removed rows")
+
+
 def _unused(store: Store, args: Namespace) -> None:
     """List the folders that recent versions no longer read, so that they can be deleted."""
     for folder in unused_folders(store, args.keep_versions):
@@ -271,5 +278,7 @@ def _parser() -> ArgumentParser:
     command("report", _report).add_argument("--size", type=int, default=100)
     command("check", _check)
     command("compact", _compact).add_argument("--max-folders", type=int, default=MAX_FOLDERS)
+    sub = command("reclaim", _reclaim)
+    sub.add_argument("--share", type=float, default=WORN_SHARE, help="what a folder must have lost")
     command("unused", _unused).add_argument("--keep-versions", type=int, default=10)
     return parser

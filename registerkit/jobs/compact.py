@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from hashlib import sha256
 from posixpath import dirname
 
 from pyspark.sql import DataFrame
 
 from registerkit.jobs.declare import register_of
 from registerkit.jobs.deduplicate import keeping_clean
-from registerkit.model import COLUMN_STATISTICS, KEY_STATE
+from registerkit.model import ARCHIVE, COLUMN_STATISTICS, KEY_STATE
 from registerkit.operators.profile import profile_columns
 from registerkit.operators.relational import union_all, union_tagged
 from registerkit.session import concurrently
@@ -20,6 +23,8 @@ from registerkit.sources.store import Store, Transaction, Version, removed_table
 MAX_FOLDERS = 32
 # A stream leaves no table with more loose folders than this.
 MOST_LOOSE_FOLDERS = 8
+# Notes which register the streams' key state describes.
+_KEY_STATE_OF = "key_state_of"
 
 
 def compact_and_analyze(store: Store, max_folders: int = MAX_FOLDERS) -> list[str]:
@@ -59,10 +64,38 @@ def compact(pending: Transaction, names: Sequence[str]) -> None:
         else:
             pending.write(replace={name: _evenly(pending[name])})
 
-    with keeping_clean(pending):
+    with moving_rows(pending):
         concurrently(pending.spark, compact_one, names)
 
 
+@contextmanager
+def moving_rows(pending: Transaction) -> Iterator[None]:
+    """For a block that only moves kept rows to other folders: what is known of them still holds."""
+    were_current = keys_are_current(pending)
+    with keeping_clean(pending):
+        yield
+    if were_current:
+        mark_keys_current(pending)
+
+
+def keys_are_current(version: Version) -> bool:
+    """Whether the streams' key state describes the register and its archive as they are."""
+    return version.state.get(_KEY_STATE_OF) == _fingerprint(version)
+
+
+def mark_keys_current(pending: Transaction) -> None:
+    """Note that the key state has every change so far."""
+    pending.state[_KEY_STATE_OF] = _fingerprint(pending)
+
+
+def rewrite_as_ranges(pending: Transaction, name: str, folders: Sequence[str]) -> None:
+    """Replace some folders of a table by their kept rows, in gid order and one folder per range."""
+    ranges = gid_ranges()
+    rows = ranges.label(pending.kept(name, pending.written(name, folders)))
+    rewritten = ranges.write(rows.orderBy(ranges.column, "gid"), pending.new_folder(name))
+    pending.swap(name, folders, rewritten)
+
+
 def merge_small_folders(pending: Transaction, name: str, loose: Iterable[str]) -> None:
     """Merge the smallest of a table's loose folders, if there are too many.
 
@@ -126,11 +159,15 @@ def _compact_ranges(pending: Transaction, name: str) -> None:
         changes += [pending[removed_table(name)]] if removed_table(name) in pending else []
         touched = ranges.touched_by(union_all(rows.select("gid") for rows in changes))
         folders = ranges.holding(folders, touched)
-    rows = ranges.label(pending.kept(name, pending.written(name, folders)))
-    rewritten = ranges.write(rows.orderBy(ranges.column, "gid"), pending.new_folder(name))
-    pending.swap(name, folders, rewritten)
+    rewrite_as_ranges(pending, name, folders)
     pending.tables.pop(removed_table(name), None)
 
 
+def _fingerprint(version: Version) -> str:
+    specs = register_of(version)
+    folders = [(version.folders(n), version.folders(removed_table(n))) for n in (*specs, ARCHIVE)]
+    return sha256(json.dumps([folders, [spec.key for spec in specs.values()]]).encode()).hexdigest()
+
+
 def _evenly(rows: DataFrame) -> DataFrame:
     return rows.orderBy("gid") if "gid" in rows.columns else rows.hint("rebalance")

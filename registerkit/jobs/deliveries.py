@@ -21,6 +21,7 @@ from registerkit.jobs.declare import declared_tables, register_of
 from registerkit.jobs.deduplicate import deduplicate_delivery, deduplicate_tables, record_statistics
 from registerkit.jobs.ledger import enter_download, finish_deliveries
 from registerkit.jobs.load import append_records
+from registerkit.jobs.reclaim import reclaim_when_due
 from registerkit.jobs.refresh import refresh_all
 from registerkit.jobs.rollback import take_out
 from registerkit.jobs.setup import create_store
@@ -78,6 +79,7 @@ class Options:
     ``strict`` refuses a delivery with an unreadable record instead of loading the others. One
     with a damaged archive is always refused, and so is one without any record, unless it
     ``may_be_empty``. With ``compact``, the tables are compacted and analysed before the refresh.
+    Without it, removed rows are dropped only where there are many; see :mod:`.reclaim`.
     """
 
     refresh_at: datetime | None = None
@@ -167,6 +169,9 @@ def process_delta(
         log.info("delivery %s: removed %s duplicates", file_id, removed_rows)
         if options.compact:
             compact_and_analyze(store)
+        else:
+            with store.transaction() as pending:
+                reclaim_when_due(pending, register_of(store))
         if options.refresh_at:
             refresh_all(store, options.refresh_at)
             if options.snapshots:

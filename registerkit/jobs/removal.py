@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +13,8 @@ from registerkit.plans.register import stacked
 from registerkit.sources.partitions import gid_ranges
 from registerkit.sources.store import Transaction, Version, removed_table, write_folder
 
+PART = "_part"
+
 
 def removed_gids(version: Version, names: Iterable[str]) -> DataFrame | None:
     """``(table_name, gid)`` of the removed rows that register tables still hold, if any do."""
@@ -33,20 +35,31 @@ def rows_by_gid(
     return rows.join(broadcast_if_small(wanted, count), "gid")
 
 
+def in_parts(version: Version, name: str) -> tuple[DataFrame, dict[str, int]]:
+    """A table's written rows with their number in :data:`PART`, and the number of each folder.
+
+    A part is the least that can be written again: a range of gids, or a loose folder.
+    """
+    ranges, folders = gid_ranges(), version.folders(name)
+    loose = {folder: -1 - place for place, folder in enumerate(ranges.loose(folders))}
+    ranged = {folder: ranges.of(folder) for folder in folders if folder not in loose}
+    groups = [([folder], f"{part}L") for folder, part in loose.items()]
+    groups += [(list(ranged), ranges.value)] if ranged else []
+    rows = union_all(
+        version.written(name, group).selectExpr("*", f"{part} AS {PART}") for group, part in groups
+    )
+    return rows, loose | ranged
+
+
+def folders_of(rows: DataFrame, parts: Mapping[str, int]) -> list[str]:
+    """The folders in which some rows of :func:`in_parts` lie. One number per part is collected."""
+    found = {part for (part,) in rows.select(PART).distinct().collect()}
+    return [folder for folder, part in parts.items() if part in found]
+
+
 def drop_where(pending: Transaction, name: str, condition: str) -> None:
     """Write the folders that hold rows which meet a SQL condition again, without those rows."""
-    ranges, folders = gid_ranges(), pending.folders(name)
-    loose = ranges.loose(folders)
-    ranged = [folder for folder in folders if folder not in loose]
-    places = [([folder], f"{at} AS loose") for at, folder in enumerate(loose)]
-    places += [(ranged, f"{ranges.value} AS gid_range")] if ranged else []
-    hits = union_all(
-        pending.written(name, group).where(condition).selectExpr(place) for group, place in places
-    )
-    hits = [hit.asDict() for hit in hits.distinct().collect()]
-    in_loose, in_ranges = ({hit.get(column) for hit in hits} for column in ("loose", "gid_range"))
-    holders = [folder for at, folder in enumerate(loose) if at in in_loose]
-    holders += [folder for folder in ranged if ranges.of(folder) in in_ranges]
-    if holders:
+    rows, parts = in_parts(pending, name)
+    if holders := folders_of(rows.where(condition), parts):
         staying = pending.written(name, holders).where(f"({condition}) IS NOT TRUE")
         pending.swap(name, holders, [write_folder(name, staying, pending.new_folder(name))])

@@ -3,22 +3,26 @@
 The key state has an entry for each copy of a complete key, kept or archived. It lies in buckets by
 the key's hash, and a batch reads only the buckets of its own keys and the latest appends. A copy
 whose fate changes gets a further entry, of which the newest counts. When any other job has changed
-the register, the next batch makes the state anew.
+the register's rows, the next batch makes the state anew; compaction only moves them.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from hashlib import sha256
 from posixpath import dirname
 
 from pyspark.sql import DataFrame
 
 from registerkit.functions.sql import all_present, quoted
-from registerkit.jobs.compact import merge_appends, merge_small_folders
+from registerkit.jobs.compact import (
+    keys_are_current,
+    mark_keys_current,
+    merge_appends,
+    merge_small_folders,
+)
 from registerkit.jobs.declare import register_of
+from registerkit.jobs.reclaim import reclaim_when_due
 from registerkit.jobs.rollback import unarchive
 from registerkit.model import ARCHIVE, KEY_STATE, LOAD_LOG, TABLE_SIZES, TableSpec
 from registerkit.operators.relational import distinct_on, skew_join, union_all
@@ -30,7 +34,7 @@ BUCKET_BYTES = 1 << 25
 MOST_BUCKETS = 1 << 14
 # Appends are sorted into the buckets once they are this part of the state.
 _LOOSE_PART = 1 / 8
-_BUCKETS, _STATE_OF = "key_buckets", "key_state_of"
+_BUCKETS = "key_buckets"
 
 ROW = ["table_name", "gid"]
 
@@ -38,12 +42,14 @@ ROW = ["table_name", "gid"]
 @contextmanager
 def keeping_keys(pending: Transaction) -> Iterator[None]:
     """For a block that changes the register, and enters those changes in the key state."""
-    if pending.state.get(_STATE_OF) != _fingerprint(pending):
+    if not keys_are_current(pending):
         _rebuild(pending)
     yield
+    changed = pending.changed_tables()
+    reclaim_when_due(pending, [n for n in register_of(pending) if removed_table(n) in changed])
     merge_appends(pending)
     _tidy(pending)
-    pending.state[_STATE_OF] = _fingerprint(pending)
+    mark_keys_current(pending)
 
 
 def key_entries(rows: DataFrame, spec: TableSpec, archived: bool = False) -> DataFrame:
@@ -85,12 +91,6 @@ def _buckets(version: Version) -> Partitioning:
     return key_buckets(version.state.get(_BUCKETS, 1))
 
 
-def _fingerprint(version: Version) -> str:
-    specs = register_of(version)
-    folders = [(version.folders(n), version.folders(removed_table(n))) for n in (*specs, ARCHIVE)]
-    return sha256(json.dumps([folders, [spec.key for spec in specs.values()]]).encode()).hexdigest()
-
-
 def _rebuild(pending: Transaction) -> None:
     keyed = [spec for spec in register_of(pending).values() if spec.key and spec.name in pending]
     parts = [key_entries(pending[spec.name], spec) for spec in keyed]

@@ -49,6 +49,7 @@ def test_from_the_first_dump_to_a_restored_snapshot(spark, run, tmp_path):
     assert run("compare", root, tmp_path / "1002-dups") == f"{NUMBERS}: 1 removed\n"
     assert run("refresh", root, "adres") == "adres: refresh 11\n"
     assert run("deduplicate", root, 1002) == "removed 1 duplicates\n"
+    assert run("reclaim", root) == f"{NUMBERS}: dropped 2 removed rows\n"
     assert "Error" in run("report", root)
     run("check", root)
     store.reload()

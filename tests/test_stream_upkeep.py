@@ -3,9 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
-from registerkit.jobs import compact, deduplicate
+from registerkit.jobs import compact, deduplicate, reclaim
 from registerkit.model import ARCHIVE, KEY_STATE, NUMBERS, REGISTER, SCHEMAS
-from registerkit.sources.store import Store
+from registerkit.sources.store import Store, removed_table
 from registerkit.streaming import keys
 from registerkit.streaming.deliveries import stream_versions
 from tests.builders import fill, number, table, tuples
@@ -66,3 +66,31 @@ def test_the_key_state_follows_what_other_jobs_do_between_batches(spark, store,
     archived = tuples(store[ARCHIVE], "gid", "replaced_by", "file_id")
     assert archived == [(1, 3, 1002), (3, 5, 1003), (5, 6, 1004)]
     assert tuples(store[NUMBERS], "gid") == [(2,), (6,)]
+
+
+@pytest.mark.parametrize("upkeep", [compact.compact_tables, reclaim.reclaim_space])
+def test_the_key_state_outlasts_upkeep_that_only_moves_rows(store, stream, upkeep):
+    stream([number(1, 1), number(2, 2), number(5, 1, 1003)])
+    state = store.folders(KEY_STATE)
+    assert NUMBERS in upkeep(store)
+    stream([number(3, 1, 1002), number(6, 2, 1004)])
+    assert store.folders(KEY_STATE)[:-1] == state
+    assert tuples(store[ARCHIVE], "gid", "replaced_by") == [(1, 3), (2, 6), (3, 5)]
+    assert tuples(store[NUMBERS], "gid") == [(5,), (6,)]
+
+
+def test_a_stream_drops_removed_rows_and_still_knows_them_when_they_come_again(
+    store, stream, monkeypatch
+):
+    monkeypatch.setattr(reclaim, "FEW_REMOVED_BYTES", 0)
+    stream([number(gid, gid) for gid in range(1, 5001)])
+    stream([number(10_000 + n, n, 1002) for n in range(1, 801)], [number(11_000, 801, 1003)])
+    # The list has not doubled, so the last batch has not looked for worn folders.
+    assert len(store.folders(removed_table(NUMBERS))) == 2
+    assert store.written(NUMBERS).count() == 5801
+
+    stream([number(20_000 + n, n, 1004) for n in range(1001, 2001)])
+    assert removed_table(NUMBERS) not in store and store.written(NUMBERS).count() == 5000
+    stream([number(7, 7), number(9000, 7)])
+    archived = tuples(store[ARCHIVE].where("gid IN (7, 9000)"), "gid", "replaced_by")
+    assert archived == [(7, 9000), (9000, 10_007)] and store[NUMBERS].count() == 5000
