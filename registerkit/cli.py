@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("registerkit").setLevel(logging.INFO)
     store = Store(build_session(), args.store)
-    if not store.version and args.run not in (_init, _adopt, _restore):
+    if not store.version and args.run not in (_init, _adopt, _restore, _expire):
         parser.error(f"there is no store at {store.root}")
     try:
         with scratch_scope(store.spark):
@@ -94,6 +94,7 @@ def _process(store: Store, args: Namespace) -> int:
         snapshot_base=args.snapshot_base,
         compact=args.compact,
         checksums=args.checksums,
+        incremental=args.incremental,
     )
     failed = False
     while outcome := deliveries.process_next_delivery(store, source, options):
@@ -174,6 +175,12 @@ def _compare(store: Store, args: Namespace) -> None:
         print(f"{name}: {count} {change}")
 
 
+def _expire(backups: Store, args: Namespace) -> None:
+    """List what to delete to give up snapshots; their folder is given in place of the store."""
+    for path in snapshots.expired_copies(backups.spark, backups.root, args.names):
+        print(path)
+
+
 def _restore(store: Store, args: Namespace) -> None:
     """Create a store from a snapshot."""
     snapshots.restore_snapshot(Store(store.spark, args.snapshot), store.root)
@@ -251,6 +258,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--no-refresh", action="store_true", help="skip the refresh and its snapshot")
     sub.add_argument("--snapshots", help="folder for the snapshots; none are taken without it")
     sub.add_argument("--snapshot-base", help="an earlier snapshot whose rows are not copied again")
+    sub.add_argument("--incremental", action="store_true", help="build on the closest snapshot")
     sub.add_argument("--checksums", action="store_true", help="make the snapshots verifiable")
 
     sub = command("stream", _stream)
@@ -274,6 +282,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--checksums", action="store_true", help="make the snapshot verifiable")
     command("verify", _verify)
     command("compare", _compare).add_argument("earlier", help="the snapshot to compare with")
+    command("expire", _expire).add_argument("names", nargs="+", help="such as 1002-dups")
     command("restore", _restore).add_argument("snapshot")
     command("report", _report).add_argument("--size", type=int, default=100)
     command("check", _check)

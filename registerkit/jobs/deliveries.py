@@ -28,6 +28,7 @@ from registerkit.jobs.setup import create_store
 from registerkit.jobs.snapshots import (
     AFTER_CLEANING,
     BEFORE_CLEANING,
+    closest_snapshot,
     snapshot_root,
     snapshot_tables,
 )
@@ -74,8 +75,8 @@ class Options:
 
     ``refresh_at`` is the time at which to derive the tables; without it, the refresh and the
     snapshot after it are skipped. ``snapshots`` is the folder for snapshots, if any are wanted.
-    A delivery's second snapshot builds on its first, and that on ``snapshot_base``, if given.
-    With ``checksums``, both can be verified later.
+    A delivery's second snapshot builds on its first, and that on ``snapshot_base``, if given, or
+    with ``incremental``, on the closest one there. With ``checksums``, both can be verified later.
     ``strict`` refuses a delivery with an unreadable record instead of loading the others. One
     with a damaged archive is always refused, and so is one without any record, unless it
     ``may_be_empty``. With ``compact``, the tables are compacted and analysed before the refresh.
@@ -89,6 +90,7 @@ class Options:
     snapshot_base: str | None = None
     compact: bool = False
     checksums: bool = False
+    incremental: bool = False
     clock: Callable[[], datetime] = lambda: datetime.now(timezone.utc)
 
 
@@ -156,7 +158,10 @@ def process_delta(
 
     def snapshot_as_loaded() -> None:
         if options.snapshots:
-            snapshot(_as_loaded(store), BEFORE_CLEANING, options.snapshot_base)
+            loaded, base = _as_loaded(store), options.snapshot_base
+            if options.incremental and not base:
+                base = closest_snapshot(loaded, options.snapshots)
+            snapshot(loaded, BEFORE_CLEANING, base)
 
     try:
         if _UNDER_WAY not in store.state:

@@ -12,11 +12,11 @@ row count and a checksum of every copy, taken from the store, and be verified by
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from hashlib import sha256
 from posixpath import dirname
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registerkit.functions.sql import quoted, row_hash
@@ -66,6 +66,43 @@ def snapshot_tables(
     return snapshot
 
 
+def complete_snapshots(spark: SparkSession, folder: str) -> list[Store]:
+    """The snapshots in a folder, by name, without stores and those that are not finished."""
+    return list(filter(_is_snapshot, _stores_in(spark, folder).values()))
+
+
+def closest_snapshot(store: Store, folder: str) -> str | None:
+    """The best base in a folder of snapshots: the one with most of the store's folders, if any."""
+
+    def shared(snapshot: Store) -> int:
+        tables = ((store.folders(name), snapshot.folders(name)) for name in _copied_tables(store))
+        return sum(len(_shared_and_lacking(*folders)[0]) for folders in tables)
+
+    counts = {each.root: shared(each) for each in complete_snapshots(store.spark, folder)}
+    return max(filter(counts.get, counts), key=counts.get, default=None)
+
+
+def expired_copies(spark: SparkSession, folder: str, expired: Collection[str]) -> list[str]:
+    """What an operator may delete, in this order, to give up the ``expired`` snapshots of a folder.
+
+    Their manifests come first, so that none of them passes for complete afterwards. Then come the
+    copies that nothing else in the folder points to, also those left from earlier expiries.
+    Do not ask while a snapshot is being taken, or if one in another folder builds on these.
+    """
+    stores, inside = _stores_in(spark, folder), f"{Files(spark, folder).root}/"
+    for name in expired:
+        if name not in stores or not _is_snapshot(stores[name]):
+            raise FileNotFoundError(f"there is no complete snapshot {name} in {folder}")
+
+    def copies(names: Iterable[str]) -> set[str]:
+        tables = (table for name in names for table in stores[name].tables.values())
+        return {copy for table in tables for copy in table.folders}
+
+    unused = copies(expired) - copies(stores.keys() - set(expired))
+    manifests = {f"{stores[name].root}/versions" for name in expired}
+    return sorted(manifests) + sorted(copy for copy in unused if copy.startswith(inside))
+
+
 def restore_snapshot(snapshot: Store, root: str) -> Store:
     """A new store at ``root`` with its own copy of the snapshot's tables and state.
 
@@ -146,6 +183,17 @@ def _copy(source: Store, target: Store, base: Store | None = None, checksums: bo
             pending.write(replace={CHECKSUMS: _checksums(source, base).hint("rebalance")})
 
 
+def _stores_in(spark: SparkSession, folder: str) -> dict[str, Store]:
+    files = Files(spark, folder)
+    return {name: Store(spark, f"{files.root}/{name}") for name in files.names("")}
+
+
+def _is_snapshot(store: Store) -> bool:
+    """All that a snapshot holds, but for its checksums, is a copy."""
+    folders = (folder for name in _copied_tables(store) for folder in store.folders(name))
+    return store.version == 1 and all(_COPY_OF in folder for folder in folders)
+
+
 def _copied_tables(source: Store) -> list[str]:
     """Streams make their key state anew, and checksums hold for one snapshot's copies only."""
     return [name for name in source.tables if name not in (KEY_STATE, CHECKSUMS)]

@@ -43,7 +43,7 @@ def test_from_the_first_dump_to_a_restored_snapshot(spark, run, tmp_path):
     assert tuples(answers) == [(1, "town", 1, 15, 5)]
 
     assert "1003" in run("register", root, "https://example.org/a.zip", "https://example.org/b.zip")
-    backups = "--snapshots", tmp_path, "--checksums"
+    backups = "--snapshots", tmp_path, "--checksums", "--incremental"
     run("process", root, *records, "--all", "--no-refresh", *backups, status=1)
     assert f"{NUMBERS}: intact, 3 of 3 rows" in run("verify", tmp_path / "1002-dups")
     assert run("compare", root, tmp_path / "1002-dups") == f"{NUMBERS}: 1 removed\n"
