@@ -31,6 +31,11 @@ BLOCK_BYTES = 1 << 20
 _CONTENTS = {"doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "data": pa.binary()}
 _BLOCKS = pa.schema({"part": pa.int32(), "start": pa.int64(), **_CONTENTS})
 _FREQUENCIES = pa.schema({"token_id": pa.int32(), "count": pa.int64(), "frequency": pa.int32()})
+_STOP = "aggregate(lengths, start, (total, length) -> total + length)"
+
+
+class BrokenSequence(ValueError):
+    """The blocks of a folder do not follow each other from the first id to the last."""
 
 
 def write_token_files(docs: DataFrame, path: str, encoder: Encoder, end_id: int) -> None:
@@ -54,33 +59,44 @@ def write_token_files(docs: DataFrame, path: str, encoder: Encoder, end_id: int)
         table, firsts = FrequencyTable.from_counts(counts), _first_ids(plain)
         coded = tasks.map_slices(plain, partial(_coded, table, firsts, dtype), _BLOCKS, by="data")
         files = coded.repartitionById(len(firsts), "part").sortWithinPartitions("start")
-        files.selectExpr(
-            "start", "array_min(doc_ids) AS lowest", "array_max(doc_ids) AS highest", *_CONTENTS
-        ).write.parquet(f"{path}/blocks", compression="none")
+        bounds = f"{_STOP} AS stop", "array_min(doc_ids) AS lowest", "array_max(doc_ids) AS highest"
+        blocks = files.selectExpr("start", *bounds, *_CONTENTS)
+        blocks.write.parquet(f"{path}/blocks", compression="none")
     # Written last, so that a folder which has its frequencies is complete.
     frequencies = pa.table([np.arange(size), counts, table.frequencies], schema=_FREQUENCIES)
     docs.sparkSession.createDataFrame(frequencies).coalesce(1).write.parquet(f"{path}/frequencies")
 
 
 def read_token_files(
-    spark: SparkSession, path: str, between: tuple[int, int] | None = None, packed: bool = False
+    spark: SparkSession,
+    path: str,
+    between: tuple[int, int] | None = None,
+    packed: bool = False,
+    places: tuple[int, int] | None = None,
 ) -> DataFrame:
     """``(doc_id, start, n_tokens, token_ids)``; ``start`` counts the ids of all earlier documents.
 
-    ``between`` keeps the documents from one id to another, both included, and only their segments
-    are decoded. With ``packed``, the ids come as the bytes of little-endian 32-bit numbers instead
-    of an array. A damaged block fails the job.
+    ``between`` keeps the documents from one id to another, both included. ``places`` keeps those
+    that start from one place up to another, so adjoining ranges share the corpus out by its ids.
+    Only the segments of such documents are decoded. With ``packed``, the ids come as the bytes of
+    little-endian 32-bit numbers instead of an array. A damaged block fails the job, and a lost or
+    repeated one, wanted or not, raises :class:`BrokenSequence` at once.
     """
-    table, _ = _frequencies(spark, path)
+    table, total = _frequencies(spark, path)
     blocks = spark.read.parquet(f"{path}/blocks")
+    if not _is_unbroken(blocks, total):
+        raise BrokenSequence(f"{path} has lost or repeated blocks; check_token_files says where")
     if between:
         blocks = blocks.where((F.col("highest") >= between[0]) & (F.col("lowest") <= between[1]))
+    if places:
+        blocks = blocks.where((F.col("stop") > places[0]) & (F.col("start") < places[1]))
     numbers = dict.fromkeys(["doc_id", "start", "n_tokens"], pa.int64())
     schema = pa.schema({**numbers, "token_ids": pa.binary() if packed else pa.list_(pa.int32())})
 
     def decode(batches: Batches) -> Batches:
         for block in (block for batch in batches for block in batch.to_pylist()):
-            yield pa.record_batch(_documents(table, block, between, packed), schema=schema)
+            wanted = _wanted(block, between, places)
+            yield pa.record_batch(_documents(table, block, *wanted, packed), schema=schema)
 
     return tasks.map_batches(blocks.select("start", *_CONTENTS), decode, schema)
 
@@ -114,6 +130,17 @@ def _frequencies(spark: SparkSession, path: str) -> tuple[FrequencyTable, int]:
     return FrequencyTable(listed["frequency"].to_numpy()), pc.sum(listed["count"]).as_py()
 
 
+def _is_unbroken(blocks: DataFrame, total: int) -> bool:
+    """Each block stops where the next starts, so the hashes of all inner bounds cancel.
+
+    Two numbers of each block are read, and nothing is sorted.
+    """
+    size = "coalesce(sum(stop - start), 0)"
+    outer = "coalesce(bit_xor(xxhash64(start) ^ xxhash64(stop)), 0)"
+    whole = f"{size} = {total} AND {outer} = (xxhash64(0L) ^ xxhash64({total}L))"
+    return blocks.selectExpr(whole).first()[0]
+
+
 def _spans(table: FrequencyTable, blocks: pa.RecordBatch) -> list:
     def span(block: dict) -> tuple[int, int, bool]:
         count = sum(block["lengths"])
@@ -150,8 +177,7 @@ def _tokenised(encoder: Broadcast, end_id: int, dtype: np.dtype, batches: Batche
 
 def _first_ids(blocks: DataFrame) -> np.ndarray:
     """Where each part starts in the whole sequence. One number per part is collected."""
-    end = F.max(F.expr("aggregate(lengths, start, (total, length) -> total + length)"))
-    sizes = dict(blocks.groupBy("part").agg(end).collect())
+    sizes = dict(blocks.groupBy("part").agg(F.max(F.expr(_STOP))).collect())
     return arrays.offsets_of([sizes.get(part, 0) for part in range(max(sizes, default=0))])
 
 
@@ -163,14 +189,25 @@ def _coded(
     return [rows["part"], starts, rows["doc_ids"], rows["lengths"], data]
 
 
-def _documents(
-    table: FrequencyTable, block: dict, between: tuple[int, int] | None, packed: bool
-) -> list:
-    doc_ids, offsets = pa.array(block["doc_ids"], pa.int64()), arrays.offsets_of(block["lengths"])
+def _wanted(
+    block: dict, between: tuple[int, int] | None, places: tuple[int, int] | None
+) -> tuple[int, int]:
+    """The first of a block's documents that is asked for, and the first after those."""
+    first, stop = 0, len(block["lengths"])
     if between:
+        doc_ids = pa.array(block["doc_ids"], pa.int64())
         first = pc.less(doc_ids, between[0]).fill_null(True).true_count
-        stop = max(pc.less_equal(doc_ids, between[1]).fill_null(True).true_count, first)
-        doc_ids, offsets = doc_ids[first:stop], offsets[first : stop + 1]
+        stop = pc.less_equal(doc_ids, between[1]).fill_null(True).true_count
+    if places:
+        starts = block["start"] + arrays.offsets_of(block["lengths"])[:-1]
+        earliest, latest = np.searchsorted(starts, places).tolist()
+        first, stop = max(first, earliest), min(stop, latest)
+    return first, max(first, stop)
+
+
+def _documents(table: FrequencyTable, block: dict, first: int, stop: int, packed: bool) -> list:
+    doc_ids = pa.array(block["doc_ids"][first:stop], pa.int64())
+    offsets = arrays.offsets_of(block["lengths"])[first : stop + 1]
     ids, lengths = table.decode(block["data"], offsets[0], offsets[-1]), np.diff(offsets)
     if len(ids) != lengths.sum():
         raise DamagedBlock("the block is shorter than its documents")

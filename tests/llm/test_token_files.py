@@ -2,8 +2,9 @@
 
 import os
 import random
-from functools import cache
-from itertools import accumulate
+import shutil
+from functools import cache, partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from registerkit.llm.encoders import WordEncoder, read_encoder
 from registerkit.llm.queries import END_ID, WORD_VOCABULARY
 from registerkit.llm.rans import DamagedBlock, FrequencyTable
 from registerkit.llm.token_files import check_token_files, read_token_files, write_token_files
-from tests.builders import tuples
+from tests.builders import frame, tuples
 from tests.llm.corpus import documents, odd_corpus
 
 PIECES = [
@@ -124,6 +125,34 @@ def test_the_files_hold_every_document_in_the_order_of_the_ids(spark, written):
     ]
 
 
+def test_ranges_of_places_give_each_document_once(spark, written):
+    _, folder = written
+    read = partial(read_token_files, spark, str(folder), packed=True)
+    everything = tuples(read(), "start", "doc_id", "token_ids")
+    cuts = [0, everything[9][0], everything[60][0] + 1, everything[60][0] + 2, 2**62]
+    for places in pairwise(cuts):
+        expected = [row for row in everything if row[0] in range(*places)]
+        assert tuples(read(places=places), "start", "doc_id", "token_ids") == expected
+    both = read(places=(cuts[1], cuts[2]), between=(everything[30][1], 2**62))
+    assert tuples(both, "start", "doc_id", "token_ids") == everything[30:61]
+
+
+def test_a_lost_or_repeated_file_is_refused_before_anything_is_decoded(spark, written, tmp_path):
+    _, folder = written
+    files = [f for f in sorted(folder.glob("blocks/*.parquet")) if pq.read_metadata(f).num_rows]
+    broken = [
+        shutil.copytree(folder, tmp_path / lost.stem, ignore=shutil.ignore_patterns(lost.name))
+        for lost in (files[0], files[1], files[-1])
+    ]
+    broken.append(shutil.copytree(folder, tmp_path / "repeated"))
+    shutil.copy(files[1], broken[-1] / "blocks" / "again.parquet")
+    for copy in broken:
+        with pytest.raises(token_files.BrokenSequence):
+            read_token_files(spark, str(copy), between=(0, 0))
+    in_place_of_another = frame(spark, [(0, 5), (0, 5), (10, 15)], "start long, stop long")
+    assert not token_files._is_unbroken(in_place_of_another, 15)
+
+
 def test_a_damaged_file_fails_the_read(spark, written, tmp_path):
     _, folder = written
     blocks = spark.read.parquet(str(folder / "blocks"))
