@@ -90,7 +90,7 @@ def find_leaks(
     answer: str | None = None,
     thresholds: Thresholds = Thresholds(),
     rank: int = latent.RANK,
-    fit_passages: int | None = latent.FIT_PASSAGES,
+    fit_passages: int | None = None,
     corpus_terms: int = latent.CORPUS_TERMS,
     exact: bool = False,
 ) -> DataFrame:
@@ -102,9 +102,9 @@ def find_leaks(
 
     Case and punctuation do not matter. Null and wordless texts, rows without an id, and items too
     short and common to be evidence (see :class:`Thresholds`) match nothing. Rows with the same id
-    count as one, and other columns are ignored. Term weights come from all documents, and all
-    passages are searched. For ``rank``, ``fit_passages`` and ``corpus_terms``, see
-    :func:`~registerkit.llm.latent.fit_latent_space`; an ``exact`` search finds the same with any.
+    count as one, and other columns are ignored. Term weights and the latent space come from all
+    documents, and all passages are searched. For ``rank``, ``fit_passages`` and ``corpus_terms``,
+    see :func:`.latent.fit_latent_space`; an ``exact`` search finds the same with any.
     """
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), tasks.valid_text().alias("text")

@@ -15,21 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.llm import arrays, tasks
-from registerkit.llm.batches import sliced
+from registerkit.llm.batches import Batches, sliced
 from registerkit.llm.words import split_terms
 
 TILE_WORDS = 16
 PASSAGE_WORDS = 2 * TILE_WORDS
 RANK = 128
-FIT_PASSAGES = 20_000
 CORPUS_TERMS = 4096
 # Terms are hashed into this many slots. One more slot pads short passages, and weighs nothing.
 SLOTS = 1 << 18
 _SPARE_DIMENSIONS = 16
 _POWER_STEPS = 2
-_ROWS_PER_TASK = 8000
+_BLOCK_BYTES = 1 << 21
+# So many vectors are gathered at once, which keeps them in the processor's cache.
+_GATHERED_AT_ONCE = 512
 
-_MATRIX_ROWS = pa.schema({"columns": pa.binary(), "values": pa.binary()})
+_MATRIX_BLOCKS = pa.schema(dict.fromkeys(["columns", "values", "tiles", "scales"], pa.binary()))
 
 
 class Passages:
@@ -75,8 +76,12 @@ class TermWeights:
 
     def norms(self, slots: np.ndarray) -> np.ndarray:
         """The length of the TF-IDF vector of each row of slots."""
-        frequencies = (slots[:, :, None] == slots[:, None, :]).sum(axis=2, dtype=np.int8)
-        return np.sqrt((self.idf[slots] ** 2 * frequencies).sum(axis=1))
+        terms = np.ascontiguousarray(np.sort(slots, axis=1).T)
+        # The square of a term's frequency is 1 + 3 + 5 + ... over its occurrences.
+        odd = np.ones(terms.shape, np.int8)
+        for place in range(1, len(terms)):
+            odd[place] += (odd[place - 1] + 1) * (terms[place] == terms[place - 1])
+        return np.sqrt((self.idf.take(terms) ** 2 * odd).sum(axis=0))
 
 
 @dataclass
@@ -112,15 +117,15 @@ def fit_latent_space(
     queries: DataFrame,
     weights: TermWeights,
     rank: int = RANK,
-    fit_passages: int | None = FIT_PASSAGES,
+    fit_passages: int | None = None,
     corpus_terms: int = CORPUS_TERMS,
 ) -> LatentSpace:
     """The leading singular vectors of the TF-IDF matrix of query and corpus passages.
 
-    The corpus gives about ``fit_passages`` rows, from texts chosen by hash, or with None all its
-    passages. Together they weigh as much as the queries, so the space tells the queries apart and
-    still knows which terms go together. Its terms are all of the queries' and the ``corpus_terms``
-    most common others; :data:`SLOTS` takes all.
+    Every passage of the corpus is a row, unless ``fit_passages`` asks for about that many, from
+    texts chosen by hash. Together they weigh as much as the queries, so the space tells the queries
+    apart and still knows which terms go together. Its terms are all of the queries' and the
+    ``corpus_terms`` most common others; :data:`SLOTS` takes all.
     """
     counts = tasks.summed(queries.select("text"), _count_terms, (SLOTS + 2,))
     common = np.argsort(weights.idf[:SLOTS], kind="stable")[:corpus_terms]
@@ -129,13 +134,15 @@ def fit_latent_space(
     column[terms] = np.arange(len(terms))
 
     total = max(weights.passages, 1)
-    sampled = min(fit_passages or total, total)
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < sampled)
-    sample = sample.repartition(sampled // _ROWS_PER_TASK + 1)
-    rows = partial(_matrix_rows, weights=weights, column=column)
-    share = min(counts[-1] / sampled, 1) ** 0.5
-    corpus = tasks.map_slices(sample, lambda b: rows(Passages(b["text"]), share), _MATRIX_ROWS)
-    own = tasks.map_slices(queries, lambda b: rows(Passages(b["text"]), 1.0), _MATRIX_ROWS)
+    fitted = min(fit_passages or total, total)
+    if fitted < total:
+        texts = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < fitted)
+
+    def rows(source: DataFrame, length: float) -> DataFrame:
+        blocks = partial(_matrix_blocks, length=length, weights=weights, terms=terms, column=column)
+        return tasks.map_batches(source.select("text"), blocks, _MATRIX_BLOCKS)
+
+    corpus, own = rows(texts, min(counts[-1] / fitted, 1) ** 0.5), rows(queries, 1.0)
     basis = right_singular_vectors(tasks.settle(corpus.union(own)), len(terms), rank)
     return LatentSpace(column, (basis * weights.idf[terms, None]).astype(np.float32))
 
@@ -143,14 +150,16 @@ def fit_latent_space(
 def right_singular_vectors(matrix: DataFrame, width: int, rank: int) -> np.ndarray:
     """The randomised SVD of Halko, Martinsson and Tropp, for a tall sparse matrix ``A``.
 
-    Each row has :data:`PASSAGE_WORDS` ``columns`` and ``values``. Spark computes ``A' A Q`` for a
-    thin ``Q``, first random and then each time the orthonormal basis of the last product.
+    Spark computes ``A' A Q`` for a thin ``Q``, first random and then each time the orthonormal
+    basis of the last product. ``matrix`` holds blocks of entries as ``columns`` and ``values``,
+    :data:`PASSAGE_WORDS` to a row. A compact block lists each entry once, and its ``tiles`` pick
+    :data:`TILE_WORDS` of them each; row ``i`` is then ``scales[i]`` times tile ``i`` and the next.
     """
     product = np.random.default_rng(0).standard_normal((width, rank + _SPARE_DIMENSIONS))
     for _ in range(_POWER_STEPS + 1):
         basis = np.linalg.qr(product)[0]
-        directions = np.ascontiguousarray(basis.T, np.float32)
-        product = tasks.summed(matrix, partial(_add_product, directions), directions.shape).T
+        directions = np.ascontiguousarray(basis, np.float32)
+        product = tasks.summed(matrix, partial(_add_product, directions), directions.shape)
     rotation = np.linalg.eigh(basis.T @ product)[1]
     return basis @ rotation[:, ::-1][:, :rank]
 
@@ -164,20 +173,65 @@ def _count_terms(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         counts[SLOTS:] += len(part), len(passages)
 
 
-def _matrix_rows(
-    passages: Passages, length: float, weights: TermWeights, column: np.ndarray
-) -> list:
-    """TF-IDF vectors scaled to ``length``, with an entry per word; unknown terms count as 0."""
-    slots = passages.slots()
-    known = column[slots] != column[SLOTS]
-    values = known * weights.idf[slots] * (length / weights.norms(slots))[:, None]
-    sizes = np.full(len(slots), PASSAGE_WORDS)
-    return [arrays.pack(part.ravel(), sizes) for part in (column[slots], values.astype(np.float32))]
-
-
-def _add_product(directions: np.ndarray, total: np.ndarray, rows: pa.RecordBatch) -> None:
-    columns = arrays.unpack(rows["columns"], np.int32)[0].astype(np.intp)
-    values = arrays.unpack(rows["values"], np.float32)[0].reshape(-1, PASSAGE_WORDS)
-    for direction, own in zip(directions, total):
-        along = (direction[columns].reshape(values.shape) * values).sum(axis=1, keepdims=True)
-        own += np.bincount(columns, (along * values).ravel(), len(own))
+def _matrix_blocks(
+    batches: Batches, length: float, weights: TermWeights, terms: np.ndarray, column: np.ndarray
+) -> Batches:
+    """Compact blocks of TF-IDF vectors scaled to ``length``; unknown terms count as 0."""
+    for part in sliced(batches, "text", _BLOCK_BYTES):
+        if not (passages := Passages(part["text"])):
+            continue
+        words = column.take(passages.tiles)
+        used = np.bincount(words.ravel()) > 0
+        columns = np.flatnonzero(used).astype(np.int32)
+        tiles = (np.cumsum(used) - used).astype(np.min_scalar_type(len(columns))).take(words)
+        scales = np.zeros(len(tiles) - 1, np.float32)
+        scales[passages.tile] = length / weights.norms(passages.slots())
+        block = columns, weights.idf[terms[columns]], tiles, scales
+        yield pa.record_batch([[field.tobytes()] for field in block], schema=_MATRIX_BLOCKS)
+
+
+def _unpack_block(block: dict[str, bytes]) -> tuple[np.ndarray, ...]:
+    columns = np.frombuffer(block["columns"], np.int32).astype(np.intp)
+    if "tiles" in block:
+        tiles = np.frombuffer(block["tiles"], np.min_scalar_type(len(columns)))
+        scales = np.frombuffer(block["scales"], np.float32)
+    else:
+        tiles = np.arange(len(columns))
+        scales = np.tile(np.float32([1, 0]), len(columns) // PASSAGE_WORDS)[:-1]
+    values = np.frombuffer(block["values"], np.float32)
+    return columns, values, tiles.reshape(-1, TILE_WORDS), scales
+
+
+def _add_product(directions: np.ndarray, total: np.ndarray, blocks: pa.RecordBatch) -> None:
+    for columns, values, tiles, scales in map(_unpack_block, blocks.to_pylist()):
+        along = _gathered_sums(directions[columns] * values[:, None], tiles)
+        rows = along[:-1] + along[1:]
+        rows *= scales[:, None] ** 2
+        # Each tile gets back the two rows that it is part of.
+        along[0], along[-1] = rows[0], rows[-1]
+        np.add(rows[:-1], rows[1:], out=along[1:-1])
+
+        # Entries that occur equally often are summed together, as one rectangle of their tiles.
+        counts = np.bincount(tiles.ravel(), minlength=len(columns))
+        holders = np.argsort(tiles, axis=None, kind="stable") // TILE_WORDS
+        entries = np.flatnonzero(values)
+        entries = entries[np.argsort(counts[entries])]
+        firsts, counts = arrays.offsets_of(counts)[entries], counts[entries]
+        sums = np.empty((len(entries), total.shape[1]))
+        for start, size in zip(*arrays.runs(arrays.changes(counts))):
+            alike = slice(start, start + size)
+            picks = holders[firsts[alike, None] + np.arange(counts[start])]
+            sums[alike] = _gathered_sums(along, picks)
+        sums *= values[entries, None]
+        cells = columns[entries, None] * total.shape[1] + np.arange(total.shape[1])
+        np.add.at(total.ravel(), cells.ravel(), sums.ravel())
+
+
+def _gathered_sums(vectors: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each row of ``picks``, the sum of the vectors that it names."""
+    sums = np.empty((len(picks), vectors.shape[1]), vectors.dtype)
+    step = max(_GATHERED_AT_ONCE // picks.shape[1], 1)
+    for start in range(0, len(picks), step):
+        some = slice(start, start + step)
+        np.add.reduce(vectors.take(picks[some].T, axis=0), out=sums[some])
+    return sums

@@ -172,3 +172,38 @@ def test_common_words_are_no_evidence_but_a_much_copied_item_is(spark):
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b c", None)]), ([(1, "a b c")], [])])
 def test_an_empty_table_leaks_nothing(spark, rows, items):
     assert find_leaks(frame(spark, rows, DOCS), frame(spark, items, ITEMS), rank=4).collect() == []
+
+
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark, monkeypatch):
+    fitted, decompose = [], latent.right_singular_vectors
+
+    def counting(matrix, *shape):
+        blocks = map(latent._unpack_block, matrix.toArrow().to_pylist())
+        fitted.append(sum(np.count_nonzero(scales) for *_, scales in blocks))
+        return decompose(matrix, *shape)
+
+    monkeypatch.setattr(latent, "right_singular_vectors", counting)
+    rows = [(key, f"word{key} " * 101 * latent.TILE_WORDS) for key in range(300)]
+    find_leaks(documents(spark, rows), frame(spark, [(1, "a b c", None)], ITEMS), rank=4)
+    assert fitted == [300 * 100 + 1]
+
+
+def test_compact_blocks_multiply_like_the_dense_matrix():
+    chance = random.Random(8)
+    texts = pa.array(["", "again " * 40, *(prose(chance, size) for size in (3, 16, 33, 400))])
+    passages, numbers = latent.Passages(texts), np.random.default_rng(8)
+    idf = np.append(numbers.uniform(1, 5, latent.SLOTS), 0).astype(np.float32)
+    present = np.unique(passages.word_slots)
+    dense = (passages.slots()[:, :, None] == present).sum(axis=1) * idf[present]
+    dense = (0.5 * dense / np.linalg.norm(dense, axis=1, keepdims=True))[:, ::2]
+
+    terms = np.append(present[::2], latent.SLOTS)
+    column = np.full(latent.SLOTS + 1, len(terms) - 1, np.int32)
+    column[terms] = np.arange(len(terms))
+    directions = numbers.standard_normal((len(terms), 3), np.float32)
+    total, weights = np.zeros(directions.shape), latent.TermWeights(idf, 6, len(passages))
+    batches = [pa.record_batch({"text": texts})]
+    for blocks in latent._matrix_blocks(batches, 0.5, weights, terms, column):
+        latent._add_product(directions, total, blocks)
+    assert total[:-1] == pytest.approx(dense.T @ dense @ directions[:-1], abs=1e-5)
+    assert not total[-1].any()
