@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.functions.text import token_set
+from registerkit.operators.bloom import may_match
 from registerkit.operators.relational import skew_join, with_costly_column
 from registerkit.session import checkpoint, scratch_table
 
@@ -49,17 +50,19 @@ class TokenIndex:
 
         The result has the columns of both, with the document's ``tokens``. Equal token sets
         are searched once. Each is joined on its rarest token, or on its two rarest if that one
-        is common, so that house number 1 or a large city never fans out.
+        is common, so that house number 1 or a large city never fans out. A document is hardly
+        ever shuffled under tokens that no query is joined on.
         """
         keyed = queries.selectExpr("*", f"{_SET_KEY} AS _query")
         probes = scratch_table(self._probes(keyed))
-        postings = skew_join(
-            self.documents.selectExpr("*", "explode(tokens) AS _first"),
-            probes.select("_first", "_paired").distinct(),
-            ["_first"],
-        ).selectExpr("*", "explode(IF(_paired, tokens, array(_first))) AS _second")
+        count, key = probes.count(), ["_paired", "_first", "_second"]
+        words = self.documents.selectExpr("*", "explode(tokens) AS _first")
+        firsts = words.selectExpr("*", "explode(array(false, true)) AS _paired")
+        postings = may_match(firsts, probes, key[:2], count).selectExpr(
+            "*", "explode(IF(_paired, tokens, array(_first))) AS _second"
+        )
         found = (
-            postings.join(probes.drop("_paired"), ["_first", "_second"])
+            skew_join(may_match(postings, probes, key, count), probes, key)
             .where("size(array_except(_wanted, tokens)) = 0")
             .select("_query", *self.documents.columns)
         )
