@@ -23,6 +23,8 @@ _GROWTH = 8
 _TINY_BOXES_PER_CELL = 512
 _LOWEST_LEVEL = -4
 _CELL = ["_level", "_column", "_row"]
+# A cell with more points than this is divided over tasks.
+POINTS_PER_SHARE = 50_000
 # An outline is cut into about one horizontal band per this many sides.
 _SIDES_PER_BAND = 8
 
@@ -40,7 +42,11 @@ def box_around_boxes() -> list[Column]:
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
-    """Every pair of a point and a box that holds it, once, with the columns of both."""
+    """Every pair of a point and a box that holds it, once, with the columns of both.
+
+    The points of a crowded cell are dealt into shares, each of which meets all the cell's boxes.
+    They are counted for that first, so they should be cheap to read twice.
+    """
     boxes, levels = _assign_levels(boxes, cell_size)
     on_levels = points.where("x IS NOT NULL AND y IS NOT NULL").selectExpr(
         "*", f"explode({levels}) AS _level"
@@ -49,7 +55,10 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_size: float = CELL
         "*", f"{_index('x', cell_size)} AS _column", f"{_index('y', cell_size)} AS _row"
     )
     inside = "x >= min_x AND x <= max_x AND y >= min_y AND y <= max_y"
-    return located.join(_cover(boxes, cell_size), _CELL).where(inside).drop(*_CELL)
+    shares, key = _shares(located), [*_CELL, "_share"]
+    dealt = located.selectExpr("*", f"pmod(hash(x, y), {shares}) AS _share")
+    cover = _cover(boxes, cell_size).selectExpr("*", f"explode(sequence(0, {shares} - 1)) _share")
+    return dealt.join(cover, key).where(inside).drop(*key)
 
 
 def bbox_join(boxes: DataFrame, others: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
@@ -140,6 +149,20 @@ def _assign_levels(boxes: DataFrame, cell_size: float) -> tuple[DataFrame, str]:
     return placed, f"array({', '.join(map(str, levels))})"
 
 
+def _shares(located: DataFrame) -> str:
+    """SQL for the number of shares of a row's cell. One hash per crowded cell is collected."""
+    cell = f"xxhash64({', '.join(_CELL)})"
+    counted = located.groupBy(F.expr(f"{cell} AS cell")).count()
+    crowded = (
+        counted.where(f"count > {POINTS_PER_SHARE}")
+        .groupBy(F.expr(f"int(pow(2, ceil(log2(count / {POINTS_PER_SHARE}))))"))
+        .agg(F.expr("array_join(sort_array(collect_list(cell || 'L')), ', ')"))
+        .collect()
+    )
+    cases = " ".join(f"WHEN {cell} IN ({cells}) THEN {shares}" for shares, cells in crowded)
+    return f"CASE {cases} ELSE 1 END" if cases else "1"
+
+
 def _lift(boxes: DataFrame, levels: str) -> DataFrame:
     return boxes.withColumn("_level", F.expr(f"explode({levels})"))
 

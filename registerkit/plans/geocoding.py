@@ -212,7 +212,7 @@ def geocode_with_fallback(requests: DataFrame, derived: Tables) -> DataFrame:
 def addresses_in_box(requests: DataFrame, derived: Tables) -> DataFrame:
     """The addresses whose point lies in each requested box."""
     address = ["adresseerbaarobject", "nummeraanduiding"]
-    points = derived["adres"].select(*address, "geopunt.x", "geopunt.y")
+    points = checkpoint(derived["adres"].select(*address, "geopunt.x", "geopunt.y"))
     inside = points_in_boxes(points, requests_of_kind(requests, "box", *BOX))
     return inside.select("request_id", *address).distinct()
 

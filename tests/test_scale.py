@@ -244,3 +244,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+def test_a_crowded_cell_is_divided_before_spark_finds_it_skewed(spark, large, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    points = spark.range(ROWS).selectExpr("id % 600 / 1 AS x", "id / 600 AS y")
+    bounds = "-1D AS min_x", "-1D AS min_y", "1e7 + id AS max_x", "1e7 AS max_y"
+    found = points_in_boxes(points, spark.range(2).selectExpr(*bounds))
+    assert found.count() == 2 * ROWS
+    assert largest_share(found) < 0.4
