@@ -2,7 +2,7 @@
 
 Every address row belongs to one house number. The numbers that a delivery can reach, through
 any version of any row, get their addresses derived anew. Those that then differ are removed and
-appended again, so a merge writes only what has changed.
+appended again, so a merge writes only what has changed, and shuffles little more than it reaches.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 
 from registerkit import model
 from registerkit.model import ID, Tables
+from registerkit.operators.bloom import with_matches
 from registerkit.operators.changes import change_set
-from registerkit.operators.relational import skew_join, union_all
-from registerkit.plans.addresses import ADDRESS_COLUMNS, addresses
+from registerkit.operators.relational import union_all
+from registerkit.plans.addresses import ADDRESS_COLUMNS, addresses, number_sites
 from registerkit.plans.register import Register, stacked
 from registerkit.session import checkpoint, scratch_table
 from registerkit.sources.store import Store, removed_table
@@ -34,7 +35,8 @@ def store_addresses(store: Store, as_of: datetime, tables: Tables | None = None)
 
     It is derived from the store itself, or from ``tables`` such as an earlier version of it.
     """
-    derived = addresses(Register(store if tables is None else tables, as_of))
+    register = Register(store if tables is None else tables, as_of)
+    derived = addresses(register, sites=number_sites(register))
     with store.transaction() as pending:
         pending.write(replace={ADDRESS_ROWS: _stamped(derived, store)})
         pending.state[_DERIVED_AT] = as_of.isoformat()
@@ -52,12 +54,11 @@ def merge_delivery(store: Store, file_id: int) -> None:
     fresh = checkpoint(addresses(Register(_around(store, touched), as_of)).select(*ADDRESS_COLUMNS))
 
     numbers = touched.withColumnRenamed(ID, "nummeraanduiding")
-    stale = checkpoint(skew_join(store[ADDRESS_ROWS], numbers, _NUMBER, "left_semi"))
+    stale = checkpoint(with_matches(store[ADDRESS_ROWS], numbers, _NUMBER))
     difference = scratch_table(change_set(stale.select(*ADDRESS_COLUMNS), fresh))
     if difference.isEmpty():
         return
-    changed = difference.select(*_NUMBER).distinct()
-    stale, fresh = (skew_join(rows, changed, _NUMBER, "left_semi") for rows in (stale, fresh))
+    stale, fresh = (with_matches(rows, difference, _NUMBER) for rows in (stale, fresh))
     with store.transaction() as pending:
         pending.write(
             append={
@@ -75,9 +76,8 @@ def touched_numbers(tables: Tables, file_id: int) -> DataFrame:
         return stacked(tables, names, ID, "file_id").where(f"file_id = {file_id}").select(ID)
 
     towns = delivered(model.TOWNS)
-    streets = delivered(model.STREETS).union(
-        _referring(tables[model.STREETS], "gerelateerdewoonplaats", towns)
-    )
+    in_towns = _referring(tables[model.STREETS], "gerelateerdewoonplaats", towns)
+    streets = scratch_table(delivered(model.STREETS).union(in_towns))
     # The version that gave an object its stored address may be in the archive by now.
     stored = tables[ADDRESS_ROWS].select("adresseerbaarobject", "nummeraanduiding")
     held = _holdings(tables).union(stored)
@@ -103,8 +103,8 @@ def _around(tables: Tables, numbers: DataFrame) -> Tables:
     holders = scratch_table(_referring(_holdings(tables), "number", numbers).distinct())
     return {
         **{name: tables[name] for name in (model.STREETS, model.TOWNS, *model.AREA_TABLES)},
-        **{name: skew_join(tables[name], holders, [ID], "left_semi") for name in _HOLDERS},
-        model.NUMBERS: skew_join(tables[model.NUMBERS], numbers, [ID], "left_semi"),
+        **{name: with_matches(tables[name], holders, [ID]) for name in _HOLDERS},
+        model.NUMBERS: with_matches(tables[model.NUMBERS], numbers, [ID]),
     }
 
 
@@ -116,5 +116,5 @@ def _holdings(tables: Tables) -> DataFrame:
 
 def _referring(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     """The ``identificatie`` of the rows whose ``column`` is among the targets."""
-    wanted = targets.distinct().withColumnRenamed(ID, column)
-    return skew_join(rows.where(f"{column} IS NOT NULL"), wanted, [column], "left_semi").select(ID)
+    wanted = targets.withColumnRenamed(ID, column)
+    return with_matches(rows.where(f"{column} IS NOT NULL"), wanted, [column]).select(ID)

@@ -7,7 +7,8 @@ the register, so none is broadcast by hint; Spark decides that from their measur
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from registerkit import model
 from registerkit.functions import geometry
@@ -43,17 +44,27 @@ REQUIRED_NUMBER_TYPE = """CASE WHEN NOT nevenadres THEN NULL
 NUMBER_FITS_LINK = f"({REQUIRED_NUMBER_TYPE}) IS NULL OR ({REQUIRED_NUMBER_TYPE}) = number_type"
 
 
-def addresses(register: Register, links: DataFrame | None = None) -> DataFrame:
+def addresses(
+    register: Register, links: DataFrame | None = None, sites: DataFrame | None = None
+) -> DataFrame:
     """Every main and secondary address of every object, also those without a postcode.
 
     A house number that names its own town takes its place names from there. ``label`` is made
     before the columns are cut to their widths. ``links`` are ready :func:`numbered_links`.
+    Given the :func:`number_sites`, names are looked up per site and not per address. That takes
+    another scan of two columns, and saves the widest shuffle of all addresses.
     """
     links = numbered_links(register) if links is None else links
     towns = register.existing(model.TOWNS, "identificatie AS town_id", "woonplaatsnaam")
-    placed = join_hierarchy(links.where(NUMBER_FITS_LINK), register, towns)
+    fitting = links.where(NUMBER_FITS_LINK)
+    if sites is None:
+        placed = join_override(join_hierarchy(fitting, register, towns), register, towns)
+    else:
+        names = join_override(join_hierarchy(sites, register, towns), register, towns, "street_id")
+        sides = (side.withColumns(_site_key()).drop("own_town_id") for side in (fitting, names))
+        placed = join_in_force(*sides, ["street_id", *_site_key()])
     label = address_label("openbareruimtenaam", *HOUSE[:3], "woonplaatsnaam")
-    labelled = join_override(placed, register, towns).withColumn("label", label)
+    labelled = placed.withColumn("label", label)
     return conform_columns(keep(labelled, *ADDRESS_COLUMNS, "label"), model.WIDTHS)
 
 
@@ -117,6 +128,12 @@ def house_numbers(register: Register) -> DataFrame:
     )
 
 
+def number_sites(register: Register) -> DataFrame:
+    """Each pair of a street and an own town, or none, that any house number has ever named."""
+    site = "gerelateerdeopenbareruimte AS street_id", "gerelateerdewoonplaats AS own_town_id"
+    return register.tables[model.NUMBERS].selectExpr(*site).distinct()
+
+
 def streets(register: Register) -> DataFrame:
     """Existing streets with their town."""
     return register.existing(
@@ -145,7 +162,9 @@ def join_hierarchy(rows: DataFrame, register: Register, towns: DataFrame) -> Dat
     return join_in_force(rows, join_in_force(streets(register), places, ["town_id"]), ["street_id"])
 
 
-def join_override(rows: DataFrame, register: Register, towns: DataFrame) -> DataFrame:
+def join_override(
+    rows: DataFrame, register: Register, towns: DataFrame, row_id: str = "nummeraanduiding"
+) -> DataFrame:
     """Replace each place name by that of the number's own town, as far as that one resolves."""
     overrides = {name: f"own_{name}" for name in PLACE_NAMES}
     own = keep(
@@ -153,14 +172,20 @@ def join_override(rows: DataFrame, register: Register, towns: DataFrame) -> Data
         "town_id",
         *[f"{name} AS {override}" for name, override in overrides.items()],
     )
-    return override_columns(join_own_town(rows, with_absences(own, "town_id")), overrides)
+    return override_columns(join_own_town(rows, with_absences(own, "town_id"), row_id), overrides)
 
 
-def join_own_town(rows: DataFrame, towns: DataFrame) -> DataFrame:
+def join_own_town(rows: DataFrame, towns: DataFrame, row_id: str = "nummeraanduiding") -> DataFrame:
     """Left join house numbers, by their ``own_town_id``, to rows with a ``town_id``."""
     # Few numbers have an own town. The rest are shuffled by their id and not all as one null.
     left = rows.selectExpr(
-        "*", "coalesce(own_town_id, nummeraanduiding) AS _town", "own_town_id IS NOT NULL AS _own"
+        "*", f"coalesce(own_town_id, {row_id}) AS _town", "own_town_id IS NOT NULL AS _own"
     )
     right = towns.withColumnRenamed("town_id", "_town").selectExpr("*", "true AS _own")
     return join_in_force(left, right, ["_town", "_own"], "left").drop("_town", "_own")
+
+
+def _site_key() -> dict[str, Column]:
+    """``own_town_id`` as join keys under which null equals null."""
+    own = F.col("own_town_id")
+    return {"_site_town": F.coalesce(own, F.lit(0)), "_has_town": own.isNotNull()}

@@ -69,7 +69,9 @@ DERIVATIONS = {
         TOWN_STRETCHES,
     ),
     "adres": Derivation(
-        lambda tables: addresses.addresses(tables.register, tables[NUMBERED_LINKS]),
+        lambda tables: addresses.addresses(
+            tables.register, tables[NUMBERED_LINKS], addresses.number_sites(tables.register)
+        ),
         addresses.WRITTEN_ADDRESS,
         NUMBERED_LINKS,
         addresses.with_search_tokens,
