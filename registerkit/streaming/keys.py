@@ -25,7 +25,8 @@ from registerkit.jobs.declare import register_of
 from registerkit.jobs.reclaim import reclaim_when_due
 from registerkit.jobs.rollback import unarchive
 from registerkit.model import ARCHIVE, KEY_STATE, LOAD_LOG, TABLE_SIZES, TableSpec
-from registerkit.operators.relational import distinct_on, skew_join, union_all
+from registerkit.operators.bloom import with_matches, without_matches
+from registerkit.operators.relational import distinct_on, union_all
 from registerkit.sources.files import Files
 from registerkit.sources.partitions import Partitioning, key_buckets
 from registerkit.sources.store import Transaction, Version, removed_table
@@ -74,19 +75,23 @@ def with_origins(entries: DataFrame, load_log: DataFrame) -> DataFrame:
 
 
 def known_copies(version: Version, keys: DataFrame) -> DataFrame:
-    """The newest entry of every copy of the keys."""
+    """The newest entry of every copy of the keys, which should be cheap to read again."""
     buckets, folders = _buckets(version), version.folders(KEY_STATE)
     if len(buckets.loose(folders)) < len(folders):
         folders = buckets.holding(folders, buckets.touched_by(keys))
-    wanted = keys.select("key").distinct()
-    entries = skew_join(version.written(KEY_STATE, folders), wanted, ["key"], "left_semi")
-    return _newest(entries)
+    return _newest(with_matches(version.written(KEY_STATE, folders), keys, ["key"]))
 
 
 def _newest(entries: DataFrame) -> DataFrame:
     return distinct_on(entries, ROW, ["revision DESC"])
 
 
+def _without_outdated(entries: DataFrame) -> DataFrame:
+    """:func:`_newest` for the whole state: copies that were never revised are not shuffled."""
+    first, revised = entries.where("revision = 0"), entries.where("revision > 0")
+    return without_matches(first, revised.select(*ROW), revised.count()).union(_newest(revised))
+
+
 def _buckets(version: Version) -> Partitioning:
     return key_buckets(version.state.get(_BUCKETS, 1))
 
@@ -128,5 +133,5 @@ def _tidy(pending: Transaction) -> None:
         return
     pending.state[_BUCKETS] = min(total // BUCKET_BYTES + 1, MOST_BUCKETS)
     buckets = _buckets(pending)
-    entries = buckets.label(_newest(pending[KEY_STATE])).hint("rebalance", buckets.column)
+    entries = buckets.label(_without_outdated(pending[KEY_STATE])).hint("rebalance", buckets.column)
     pending.swap(KEY_STATE, folders, buckets.write(entries, pending.new_folder(KEY_STATE)))
