@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from registerkit import model
 from registerkit.jobs.declare import declare_tables
 from registerkit.jobs.deduplicate import deduplicate_register
+from registerkit.jobs.load import with_record_ids
 from registerkit.jobs.refresh import refresh_table
 from registerkit.model import BUSINESS_KEY, END, NUMBERS
 from registerkit.operators.relational import union_tagged
@@ -32,8 +33,7 @@ def stream_deliveries(
     deduplicate_register(store)
     raw = TableFolder(spark, data_dir).stream(model.DELTA_RECORDS)
     deliveries.stream_deltas(raw, store, refresh_at).awaitTermination()
-    records = store[model.LOAD_LOG].select("table_name", "gid", "record_id")
-    return version_keys(store, END).join(records, ["table_name", "gid"], "left").selectExpr(
+    return with_record_ids(version_keys(store, END), store[model.LOAD_LOG]).selectExpr(
         "table_name",
         "IF(record_id IS NULL, 'register', 'delta') AS origin",
         "coalesce(record_id, gid) AS origin_id",

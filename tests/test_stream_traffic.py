@@ -1,8 +1,9 @@
 """A stream leaves the rows that it does not touch out of its shuffles."""
 
 from registerkit import model
+from registerkit.jobs.load import with_record_ids
 from registerkit.streaming import keys
-from tests.builders import fill, number, table, tuples
+from tests.builders import fill, frame, number, table, tuples
 from tests.shuffles import ALL_LARGE, shuffled_rows
 
 ROWS = 3000
@@ -24,3 +25,15 @@ def test_only_touched_entries_of_the_key_state_are_shuffled(spark, store, config
     tidied = keys._without_outdated(store[model.KEY_STATE])
     assert tuples(tidied, "gid", "revision") == [(n, int(n == 7)) for n in range(1, ROWS + 1)]
     assert max(shuffled_rows(tidied)) < 100
+
+
+def test_rows_from_before_the_load_log_are_not_shuffled_to_find_their_record(spark, configure):
+    configure(ALL_LARGE)
+    rows = spark.range(ROWS).selectExpr("explode(array('a', 'b')) AS table_name", "id AS gid")
+    logged = {("a", ROWS - 3): 70, ("a", ROWS - 1): 71}
+    entries = [(*row, record_id) for row, record_id in logged.items()]
+    log = frame(spark, entries, "table_name string, gid long, record_id long")
+    traced = with_record_ids(rows, log)
+    assert tuples(traced) == [(*row, logged.get(row)) for row in tuples(rows)]
+    assert max(shuffled_rows(traced)) < 100
+    assert tuples(with_record_ids(rows, log.limit(0))) == [(*row, None) for row in tuples(rows)]
