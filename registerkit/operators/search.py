@@ -71,13 +71,28 @@ class TokenIndex:
     def respell(self, queries: DataFrame, eligible: str) -> DataFrame:
         """Each query once for every way to replace one token by an indexed token one edit away.
 
-        ``eligible`` is a SQL condition on the ``token`` that is replaced.
+        ``eligible`` is a SQL condition on the ``token`` that is replaced. A word has more
+        neighbours the larger the index is, so most respellings that cannot match are left out:
+        those whose new token shares no document with the query's longest other eligible one.
         """
         keyed = queries.selectExpr("*", f"{_SET_KEY} AS _query").where(
             f"size(tokens) <= {self.most_respelled_tokens}"
         )
-        typed = keyed.selectExpr("_query", "explode(tokens) AS token").where(eligible).distinct()
-        swaps = skew_join(typed, self.one_edit_away(typed.select("token")), ["token"])
+        names = f"filter(tokens, token -> {eligible}) AS _names"
+        others = "transform(array_remove(_names, token), name -> (length(name) AS n, name AS name))"
+        typed = (
+            keyed.selectExpr("_query", names)
+            .distinct()
+            .selectExpr("*", "explode(_names) AS token")
+            .selectExpr("_query", "token", f"array_max({others}).name AS _companion")
+        )
+        near = self.one_edit_away(typed.select("token")).selectExpr(
+            "*", f"exists(array(indexed), token -> {eligible}) AS _is_name"
+        )
+        pair = "IF(_is_name AND _companion IS NOT NULL, xxhash64(indexed, _companion), 0L)"
+        offered = with_costly_column(skew_join(typed, near, ["token"]), "_pair", F.expr(pair))
+        known = self._pairs_of(names)
+        swaps = may_match(offered, known, ["_pair"], known.count())
         swapped = token_set(F.expr("array_append(array_remove(tokens, token), indexed)"))
         return keyed.join(swaps, "_query").withColumn("tokens", swapped).select(*queries.columns)
 
@@ -93,6 +108,12 @@ class TokenIndex:
         close = pairs.where("levenshtein(token, indexed, 1) = 1")
         return close.select("token", "indexed").distinct()
 
+    def _pairs_of(self, names: str) -> DataFrame:
+        """The hash of each ``_pair`` of ``_names`` that a document has, and 0 for no pair."""
+        firsts = self.documents.selectExpr(names).distinct().selectExpr("*", "explode(_names) AS a")
+        pairs = firsts.selectExpr("a", "explode(_names) AS b").selectExpr("xxhash64(a, b) AS _pair")
+        return scratch_table(pairs.union(pairs.sparkSession.range(1)).distinct())
+
     def _probes(self, keyed: DataFrame) -> DataFrame:
         """Per distinct query that can match: the tokens to join on and the others to check."""
         words = keyed.selectExpr("_query", "explode(tokens) AS token").distinct()

@@ -20,3 +20,14 @@ def test_documents_that_no_query_reaches_are_not_shuffled(spark, index):
     found = index.containing(frame(spark, [(1, ["7", "city", "street3"]), (2, ["9"])], QUERIES))
     assert tuples(found, "q", "id") == [(1, 607), *((2, key) for key in range(9, 30_000, 200))]
     assert max(shuffled_rows(found)) < 500
+
+
+def test_a_name_is_not_respelled_as_streets_of_other_towns(spark):
+    labels = [(ord(letter), ["1", f"{letter}ade", f"town{letter * 2}"]) for letter in "bcdfghjk"]
+    index = search.TokenIndex(frame(spark, [*labels, (0, ["ade", "townkk"])], QUERIES))
+    queries = frame(spark, [(1, ["townkk", "xade"]), (2, ["1", "xade"])], QUERIES)
+    assert tuples(index.respell(queries, "length(token) >= 4")) == [
+        (1, ["ade", "townkk"]),
+        (1, ["kade", "townkk"]),
+        *((2, ["1", f"{letter}ade"]) for letter in ["", *"bcdfghjk"]),
+    ]
