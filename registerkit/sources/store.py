@@ -26,10 +26,10 @@ from pyspark.sql.types import StructType
 from registerkit.model import QUARANTINE, SCHEMAS, STORE_SCHEMAS
 from registerkit.operators.bloom import without_matches
 from registerkit.operators.relational import union_all
-from registerkit.session import concurrently, literal_rows
+from registerkit.session import broadcast_limit, concurrently, literal_rows
 from registerkit.sources.files import Files
 
-# Spark broadcasts a list of removed rows up to this size by itself.
+# Spark broadcasts a list of removed rows up to this size by itself, unless the session says less.
 FEW_REMOVED_BYTES = 8 << 20
 _PARTITIONED_BY = {QUARANTINE: ("file_id",)}
 
@@ -90,7 +90,8 @@ class Version:
         if not (lists := self.folders(removed_table(name))):
             return rows
         removed = self.written(removed_table(name))
-        if sum(Files(self.spark, folder).size() for folder in lists) > FEW_REMOVED_BYTES:
+        few = min(FEW_REMOVED_BYTES, broadcast_limit(self.spark) or FEW_REMOVED_BYTES)
+        if sum(Files(self.spark, folder).size() for folder in lists) > few:
             return without_matches(rows, removed, removed.count())
         return rows.join(removed, removed.columns, "left_anti").select(*rows.columns)
 
