@@ -16,7 +16,7 @@ from registerkit.session import checkpoint, scratch_table
 # A token in more documents than this is too common to select candidates on its own.
 COMMON_TOKEN = 128
 # Stands in for a set of tokens of any size.
-_SET_KEY = "unhex(sha2(array_join(tokens, ' '), 256))"
+_SET_KEY = "unhex(left(sha2(array_join(tokens, ' '), 256), 32))"
 
 
 class TokenIndex:
@@ -116,7 +116,10 @@ class TokenIndex:
 
     def _probes(self, keyed: DataFrame) -> DataFrame:
         """Per distinct query that can match: the tokens to join on and the others to check."""
-        words = keyed.selectExpr("_query", "explode(tokens) AS token").distinct()
+        sets = keyed.select("tokens").distinct()
+        words = with_costly_column(sets, "_query", F.expr(_SET_KEY)).selectExpr(
+            "_query", "explode(tokens) AS token"
+        )
         by_rarity = "sort_array(collect_list(struct(coalesce(frequency, 0) AS frequency, token)))"
         ranked = (
             skew_join(words, self.frequencies, ["token"], "left")

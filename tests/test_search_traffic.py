@@ -4,7 +4,7 @@ import pytest
 
 from registerkit.operators import search
 from tests.builders import frame, tuples
-from tests.shuffles import ALL_LARGE, shuffled_rows
+from tests.shuffles import ALL_LARGE, shuffled_rows, watch_shuffles
 
 QUERIES = "q int, tokens array<string>"
 
@@ -31,3 +31,11 @@ def test_a_name_is_not_respelled_as_streets_of_other_towns(spark):
         (1, ["kade", "townkk"]),
         *((2, ["1", f"{letter}ade"]) for letter in ["", *"bcdfghjk"]),
     ]
+
+
+def test_equal_queries_are_folded_before_they_are_cut_into_words(spark, index, monkeypatch):
+    tokens = "array(string(id % 200), 'city', 'street' || (id div 200 % 5)) AS tokens"
+    shuffled = watch_shuffles(monkeypatch, search, "scratch_table")
+    found = index.containing(spark.range(2000, numPartitions=2).selectExpr("id AS q", tokens))
+    assert tuples(found, "q", "id") == [(q, q % 1000) for q in range(2000)]
+    assert max(shuffled) <= 3 * 1000
