@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from registerkit.functions.sql import all_present, quoted
 from registerkit.functions.text import postcode_key, postcode_prefix
 from registerkit.model import Tables
+from registerkit.operators.bloom import may_match
 from registerkit.operators.nearest import nearest_site
 from registerkit.operators.relational import distinct_on, skew_join, union_all, union_tagged
 from registerkit.operators.spatial import (
@@ -26,7 +27,7 @@ from registerkit.plans.addresses import ADDRESS_COLUMNS, join_areas
 from registerkit.plans.boundaries import area_boxes, town_outlines
 from registerkit.plans.gazetteers import STREET, TOWN
 from registerkit.plans.register import Register
-from registerkit.session import checkpoint
+from registerkit.session import broadcast_limit, checkpoint
 
 # From best to worst: the level, its table, and the columns that must match.
 _FALLBACKS = (
@@ -139,7 +140,8 @@ def count_postcode_matches(wanted: DataFrame, derived: Tables) -> DataFrame:
 def lookup_by_id(requests: DataFrame, derived: Tables) -> DataFrame:
     """The addresses of the requested object or house number, once even if both ids match.
 
-    An "either id" condition cannot be hashed, so each id becomes a key of its own.
+    An "either id" condition cannot be hashed, so each id becomes a key of its own. Unless the
+    session has broadcasts turned off, hardly any address that nobody asks for is shuffled for that.
     """
     wanted = requests_of_kind(requests, "id", "object_id", "number_id")
     probes = wanted.selectExpr(
@@ -149,7 +151,12 @@ def lookup_by_id(requests: DataFrame, derived: Tables) -> DataFrame:
         *ADDRESS_COLUMNS,
         "stack(2, true, adresseerbaarobject, false, nummeraanduiding) AS (_by_object, _id)",
     )
-    found = probes.join(keyed, ["_by_object", "_id"])
+    key = ["_by_object", "_id"]
+    if broadcast_limit(requests.sparkSession):
+        asked = probes.select("_by_object", F.col("_id").try_cast(keyed.schema["_id"].dataType))
+        asked = asked.where("_id IS NOT NULL")
+        keyed = may_match(keyed, asked, key, asked.count())
+    found = probes.join(keyed, key)
     once = found.where("_by_object OR NOT object_id <=> adresseerbaarobject")
     return with_unmatched(once.select("request_id", *ADDRESS_COLUMNS), wanted.select("request_id"))
 

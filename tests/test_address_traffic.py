@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from registerkit import model
 from registerkit.jobs import address_merge
-from registerkit.plans import addresses
+from registerkit.plans import addresses, geocoding
 from registerkit.plans.derived import DerivedTables
 from registerkit.plans.register import Register
-from tests.builders import AS_OF, fill, number, table, tuples, village
+from registerkit.session import scratch_table
+from tests.builders import AS_OF, fill, frame, number, table, tuples, village
 from tests.shuffles import ALL_LARGE, shuffled_rows, watch_shuffles
 
 HOUSES = 3000
@@ -48,3 +49,14 @@ def test_a_merge_shuffles_only_what_the_delivery_reaches(spark, store, city, mon
     merged = tuples(store[address_merge.ADDRESS_ROWS], "nummeraanduiding", "postcode")
     assert merged == [(n, "2000BB" if n == 7 else "1000AA") for n in range(1, HOUSES + 1)]
     assert max(shuffled) < 100
+
+
+def test_a_lookup_by_id_shuffles_only_the_addresses_asked_for(spark, city, monkeypatch):
+    derived = {"adres": scratch_table(addresses.addresses(Register(city, AS_OF)))}
+    asked = [(1, "id", 5, 5), (2, "id", 6, 7), (3, "id", None, None), (4, "id", None, 8)]
+    schema = "request_id long, request_kind string, object_id int, number_id int"
+    shuffled = watch_shuffles(monkeypatch, geocoding, "checkpoint")
+    found = geocoding.lookup_by_id(frame(spark, asked, schema), derived)
+    expected = [(1, 5), (2, 6), (2, 7), (3, None), (4, 8)]
+    assert tuples(found, "request_id", "nummeraanduiding") == expected
+    assert max(shuffled) < 100
