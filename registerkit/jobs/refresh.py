@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from registerkit.jobs.deduplicate import is_clean
-from registerkit.model import REGISTRY, REGISTRY_HISTORY, SCHEMAS
+from registerkit.model import AREA_TABLES, REGISTER, REGISTRY, REGISTRY_HISTORY, SCHEMAS
 from registerkit.plans.derived import (
     DERIVATIONS,
     INTERMEDIATES,
@@ -25,7 +25,7 @@ from registerkit.plans.derived import (
 )
 from registerkit.plans.register import Register
 from registerkit.session import checkpoint, concurrently, literal_rows
-from registerkit.sources.store import Store, Transaction, Version
+from registerkit.sources.store import Store, Transaction, Version, removed_table
 
 Entry = dict[str, Any]
 
@@ -69,12 +69,13 @@ def refresh(
 ) -> dict[str, int]:
     """Rebuild the named tables, or the automatic ones, under the next numbers of one counter."""
     entries, history = _registry(pending)
+    expected = list(entries if names is None else names)
     if names is None:
         names = [name for name, entry in entries.items() if entry["refresh_type"] == "A"]
     _check_names(names, entries)
     counter = max(entry["refresh_no"] for entry in entries.values())
     numbers = {name: number for number, name in enumerate(names, counter + 1)}
-    sizes = _rebuild(pending, numbers, as_of)
+    sizes = _rebuild(pending, numbers, as_of, expected)
     for name, number in numbers.items():
         entries[name].update(refresh_no=number, modify_dt=datetime.now(timezone.utc))
         history.append({**entries[name], "operation": "U", "row_count": sizes[name]})
@@ -82,8 +83,14 @@ def refresh(
     return numbers
 
 
-def _rebuild(pending: Transaction, numbers: Mapping[str, int], as_of: datetime) -> dict[str, int]:
-    """Write each table after the one it is made from, and independent tables side by side."""
+def _rebuild(
+    pending: Transaction, numbers: Mapping[str, int], as_of: datetime, expected: Collection[str]
+) -> dict[str, int]:
+    """Write each table after the one it is made from, and independent tables side by side.
+
+    What several of the ``expected`` tables start from is computed once. The open store remembers
+    it while the register and ``as_of`` stay the same, for manual tables that follow the others.
+    """
     published = {
         name: pending[name] for name in DERIVATIONS if name in pending and name not in numbers
     }
@@ -91,13 +98,18 @@ def _rebuild(pending: Transaction, numbers: Mapping[str, int], as_of: datetime)
         Register(pending, as_of, resolve_copies=not is_clean(pending)), published
     )
     sources = {name: DERIVATIONS[name].source for name in numbers}
-    readers = Counter(sources.values())
-    sources.update({name: None for name in INTERMEDIATES if readers[name] > 1})
+    inputs = (*REGISTER, *AREA_TABLES)
+    basis = as_of.isoformat(), [*map(pending.folders, (*inputs, *map(removed_table, inputs)))]
+    tables.ready |= {name: rows for name, (of, rows) in pending.computed.items() if of == basis}
+    readers = Counter(DERIVATIONS[name].source for name in expected)
+    needed = INTERMEDIATES.keys() & set(sources.values()) - tables.ready.keys()
+    sources.update({name: None for name in sorted(needed) if readers[name] > 1})
     sizes = {}
 
     def build(name: str) -> None:
         if name in INTERMEDIATES:
             tables.ready[name] = checkpoint(tables[name])
+            pending.computed[name] = basis, tables.ready[name]
         else:
             sizes[name] = materialize(pending, name, tables[name], numbers[name])
             tables.ready[name] = pending[name].drop("refresh_no", "gid")

@@ -62,6 +62,8 @@ class Version:
         self.state = dict(state)
         # Opening a table lists its files, which is worth doing only once.
         self._opened: dict[str, tuple[Stored, DataFrame]] = {}
+        # Checkpoints that a later job may use again, each with what it was computed from.
+        self.computed: dict[str, tuple[object, DataFrame]] = {}
 
     def __contains__(self, name: str) -> bool:
         """Whether anything has been written to the table."""
@@ -111,7 +113,7 @@ class Transaction(Version):
 
     def __init__(self, store: Store):
         super().__init__(store.spark, store.tables, store.state)
-        self._root, self._opened = store.root, store._opened
+        self._root, self._opened, self.computed = store.root, store._opened, store.computed
         self._start = Version(store.spark, store.tables, store.state)
         self._lock = threading.Lock()
 
