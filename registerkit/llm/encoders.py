@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain, pairwise
+import string
+import unicodedata
+from functools import reduce
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from registerkit.llm import arrays
@@ -17,6 +21,9 @@ from registerkit.llm import arrays
 REMEMBERED_WORDS = 1 << 20
 _REMEMBERED_BYTES = 32
 _WORDS_PER_CALL = 200
+# The memory has so many hash slots for each word, and a word may take one of so many in a row.
+_SLOTS_PER_WORD = 4
+_PROBES = 4
 
 # The settings of a tokenizer that drops white space and encodes each run of letters on its own.
 _WORD_NORMALIZERS = [
@@ -56,7 +63,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        encoded = self._ids(texts.to_pylist())
+        return self._flat_ids(texts.to_pylist())
+
+    def _flat_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._ids(texts)
         lengths = np.fromiter(map(len, encoded), np.int64)
         return np.fromiter(chain.from_iterable(encoded), np.uint32), lengths
 
@@ -73,41 +83,118 @@ class WordEncoder(Encoder):
 
     def __init__(self, definition: str, specials_as_text: bool = False):
         super().__init__(definition, specials_as_text)
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = _WordMemory(REMEMBERED_WORDS, np.min_scalar_type(self.size - 1))
         suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
         self._ends_word = np.zeros(self.size, bool)
         self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        marks = set(string.punctuation) - {"_", *added, *unicodedata.normalize("NFC", added)}
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, first_words = _words(texts)
+        words, first_words = _words(texts, self._is_mark)
         distinct, which = arrays.distinct(words)
-        ids, lengths = arrays.unpack(self._packed_ids(distinct.to_pylist()).take(which), np.uint32)
+        distinct = pc.ascii_ltrim(distinct.view(pa.string()), " \n")
+        ids, lengths = arrays.unpack(self._packed_ids(distinct).take(which), np.uint32)
         return ids, np.diff(arrays.offsets_of(lengths)[first_words])
 
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
-        packed = list(map(self._remembered.get, words))
-        missing = {words[at].decode(): at for at, ids in enumerate(packed) if ids is None}
-        plain = [word for word in missing if word.isalpha()]
-        others = [word for word in missing if not word.isalpha()]
-        calls = (plain[at : at + _WORDS_PER_CALL] for at in range(0, len(plain), _WORDS_PER_CALL))
-        for word, ids in zip(plain + others, chain(*map(self._joined, calls), self._apart(others))):
-            at = missing[word]
-            packed[at] = ids
-            if len(words[at]) <= _REMEMBERED_BYTES and len(self._remembered) < REMEMBERED_WORDS:
-                self._remembered[words[at]] = ids
-        return pa.array(packed, pa.large_binary())
-
-    def _apart(self, words: list[str]) -> list[bytes]:
-        return [np.array(ids, np.uint32).tobytes() for ids in self._ids(words)]
-
-    def _joined(self, words: list[str]) -> list[bytes]:
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. Only the words that are not remembered leave Arrow."""
+        known, recalled = self._memory.recall(words)
+        new = np.flatnonzero(~known)
+        is_plain = np.asarray(pc.utf8_is_alpha(words.take(new)))
+        new = np.concatenate((new[is_plain], new[~is_plain]))
+        new_words = words.take(new)
+        ids, lengths = self._asked(np.asarray(new_words).tolist(), is_plain.sum())
+        self._memory.add(new_words, ids, lengths)
+
+        order = np.cumsum(known) - 1
+        order[new] = np.arange(len(recalled), len(words))
+        return pa.concat_arrays([recalled, arrays.pack(ids, lengths)]).take(order)
+
+    def _asked(self, words: list[str], n_plain: int) -> tuple[np.ndarray, np.ndarray]:
+        """What the tokenizer makes of each word. The first ``n_plain`` are runs of letters."""
+        plain, others = words[:n_plain], words[n_plain:]
+        calls = (plain[at : at + _WORDS_PER_CALL] for at in range(0, n_plain, _WORDS_PER_CALL))
+        ids, lengths = zip(*map(self._joined, calls), self._flat_ids(others))
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One call for many runs of letters, if its ids have just one word end for each."""
         ids = np.array(self._ids([" ".join(words)])[0], np.uint32)
-        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize
+        ends = np.flatnonzero(self._ends_word[ids])
         if len(ends) != len(words):
-            return self._apart(words)
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+            return self._flat_ids(words)
+        return ids, np.diff(ends, prepend=-1)
+
+
+class _WordMemory:
+    """A hash table of the ids of the first ``size`` short words, asked for whole arrays at once.
+
+    A row counts only if it holds the very word that is asked for. So collisions can leave a word
+    unknown, but never give it the ids of another.
+    """
+
+    def __init__(self, size: int, dtype: np.dtype):
+        # A free slot leads to row 0, which is the empty word.
+        self._size, self._count = size, 0
+        self._row_of_slot = np.zeros(size * _SLOTS_PER_WORD + _PROBES, np.int32)
+        self._keys = np.zeros((size + 1, _REMEMBERED_BYTES // 8), np.uint64)
+        self._offsets = np.zeros(size + 2, np.int32)
+        self._ids = np.zeros(size * _REMEMBERED_BYTES, dtype)
+
+    def __reduce__(self) -> tuple:
+        """Travels empty; each worker fills its own."""
+        return type(self), (self._size, self._ids.dtype)
+
+    def recall(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Whether each word is known, and the ids of each known one as bytes."""
+        keys, is_short = _keys(words)
+        found, slots, sought = np.full(len(keys), -1), self._slots(keys), np.flatnonzero(is_short)
+        for probe in range(_PROBES):
+            rows = self._row_of_slot.take(slots[sought] + probe)
+            differences = self._keys.take(rows, axis=0) ^ keys.take(sought, axis=0)
+            same = reduce(np.bitwise_or, differences.T) == 0
+            found[sought] = np.where(same, rows, -1)
+            sought = sought[~same & (rows > 0)]
+        known = found >= 0
+        starts = self._offsets.take(rows := found[known])
+        lengths = self._offsets.take(rows + 1) - starts
+        ids = self._ids.take(arrays.ranges(starts, lengths))
+        return known, arrays.pack(ids.astype(np.uint32), lengths)
+
+    def add(self, words: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Remember the short words, as far as there is room."""
+        keys, is_short = _keys(words)
+        kept = np.flatnonzero(is_short & (lengths <= _REMEMBERED_BYTES))[: self._size - self._count]
+        ids = ids[arrays.ranges(arrays.offsets_of(lengths)[kept], lengths[kept])]
+        rows, start = self._count + 1 + np.arange(len(kept)), self._offsets[self._count + 1]
+        self._keys[rows], self._offsets[rows + 1] = keys[kept], start + np.cumsum(lengths[kept])
+        self._ids[start : start + len(ids)] = ids
+        self._count += len(kept)
+        slots = self._slots(keys[kept])
+        for _ in range(_PROBES):
+            free = self._row_of_slot[slots] == 0
+            self._row_of_slot[slots[free]] = rows[free]
+            waiting = self._row_of_slot[slots] != rows
+            slots, rows = slots[waiting] + 1, rows[waiting]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        hashes = arrays.mix(reduce(lambda left, right: arrays.mix(left) + right, keys.T))
+        return (hashes % (self._size * _SLOTS_PER_WORD)).astype(np.intp)
+
+
+def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The leading bytes of each word as a row of numbers, and whether those are all its bytes.
+
+    The bytes are inverted. UTF-8 has no byte 255, so the zeros that fill a row are like no text.
+    """
+    data, sizes = arrays.unpack(words)
+    width = _REMEMBERED_BYTES
+    windows = np.ndarray(len(data) + 1, f"V{width}", arrays.padded(~data, width), strides=(1,))
+    keys = windows[arrays.offsets_of(sizes)[:-1]].view(np.uint8).reshape(-1, width)
+    keys *= np.tri(width + 1, width, -1, np.uint8).take(sizes, axis=0, mode="clip")
+    return keys.view(np.uint64), sizes <= width
 
 
 def _encodes_words_apart(settings: dict) -> bool:
@@ -121,18 +208,20 @@ def _encodes_words_apart(settings: dict) -> bool:
     )
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and where each text's words start.
+def _words(texts: pa.Array, is_mark: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the blanks before it, and where each text's words start.
 
-    A word ends at a space or line feed, and between a letter from A to Z and a full stop or comma.
+    A word ends at a space or line feed, and between a Latin-1 or Cyrillic letter and a byte for
+    which ``is_mark`` is set. No match of the split pattern goes on from a letter to a mark.
     """
     data, lengths = arrays.unpack(texts)
     offsets = arrays.offsets_of(lengths)
-    kept = (data != ord(" ")) & (data != ord("\n"))
-    is_stop, is_letter = (data == ord(".")) | (data == ord(",")), (data | 32) - ord("a") < 26
+    blank, letter = (data == ord(" ")) | (data == ord("\n")), (data | 32) - ord("a") < 26
+    # From U+00C0 to U+00FF all but × and ÷ are letters, and so are all from U+0400 to U+047F.
+    letter[1:] |= ((data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)) | (data[:-1] | 1 == 0xD1)
+    mark = np.frombuffer(data.tobytes().translate(is_mark), bool)
     cut = np.ones(len(data) + 1, bool)
-    cut[1:-1] = (kept[1:] != kept[:-1]) | (is_stop[1:] & is_letter[:-1])
+    cut[1:-1] = (blank[1:] & ~blank[:-1]) | (mark[1:] & letter[:-1])
     cut[offsets] = True
     starts, sizes = arrays.runs(cut[:-1])
-    is_word = kept[starts]
-    return arrays.pack(data[kept], sizes[is_word]), np.searchsorted(starts[is_word], offsets)
+    return arrays.pack(data, sizes), np.searchsorted(starts, offsets)

@@ -69,19 +69,20 @@ class FrequencyTable:
         lanes = min(len(ids) // _IDS_PER_LANE + 1, MOST_LANES)
         segments = -(-len(ids) // (lanes * SEGMENT_STEPS))
         grid = np.pad(ids, (0, -len(ids) % (lanes * segments)), "edge").reshape(segments, -1, lanes)
-        if not self.frequencies[grid].all():
+        if not self.frequencies.take(grid).all():
             raise ValueError("an id has no frequency")
 
         # A coder is a stack, so it takes the ids from last to first.
         state, states, written = np.full(lanes, _LOWEST_STATE, np.uint64), [], []
         for segment in grid[::-1, ::-1]:
-            words = []
-            for width, start in zip(self._widths[segment], self._starts[segment]):
-                full = np.flatnonzero(state >> (63 - PRECISION) >= width)
+            words, widths, starts = [], self._widths.take(segment), self._starts.take(segment)
+            limits, gaps = widths << (63 - PRECISION), (1 << PRECISION) - widths
+            for width, start, limit, gap in zip(widths, starts, limits, gaps):
+                full = (state >= limit).nonzero()[0]
                 words.append(state[full])
                 state[full] = words[-1] >> 32
-                quotient, remainder = np.divmod(state, width)
-                state = (quotient << PRECISION) + remainder + start
+                state += state // width * gap
+                state += start
             states.insert(0, state.astype("<u8"))
             written.insert(0, np.concatenate(words[::-1]).astype("<u4"))
 
@@ -100,14 +101,17 @@ class FrequencyTable:
         state, (cursors, checksums) = states[needed].flatten(), checkpoints[needed].T.astype(int)
 
         ids = np.empty((len(cursors), steps, lanes), "<u4")
+        bounds, counting = np.arange(len(cursors) + 1) * lanes, np.arange(len(state))
         for step in range(steps):
             slot = state & ((1 << PRECISION) - 1)
-            found = self._id_of_slot[slot.view(np.int64)].astype(np.intp)
+            found = self._id_of_slot.take(slot.view(np.int64)).astype(np.intp)
             ids[:, step] = found.reshape(-1, lanes)
             state = self._widths[found] * (state >> PRECISION) + slot - self._starts[found]
-            low = np.flatnonzero(state < _LOWEST_STATE)
-            taken = np.bincount(low // lanes, minlength=len(cursors))
-            state[low] = state[low] << 32 | words[arrays.ranges(cursors, taken)]
+            low = (state < _LOWEST_STATE).nonzero()[0]
+            before = low.searchsorted(bounds)
+            taken = before[1:] - before[:-1]
+            places = (cursors - before[:-1]).repeat(taken) + counting[: len(low)]
+            state[low] = state[low] << 32 | words[places]
             cursors += taken
         if list(map(_checksum, ids)) != checksums.tolist():
             raise DamagedBlock("the decoded ids do not have their checksum")

@@ -1,8 +1,11 @@
 """Token files by exact round trips. The odd texts and damaged blocks are made up for the tests."""
 
+import cProfile
 import os
+import pstats
 import random
 import shutil
+import string
 from functools import cache, partial
 from itertools import accumulate, pairwise
 
@@ -13,7 +16,7 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from registerkit.llm import token_files
+from registerkit.llm import encoders, token_files
 from registerkit.llm.encoders import WordEncoder, read_encoder
 from registerkit.llm.queries import END_ID, WORD_VOCABULARY
 from registerkit.llm.rans import DamagedBlock, FrequencyTable
@@ -93,6 +96,46 @@ def test_the_encoder_gives_the_ids_of_the_library(name, specials_as_text):
         assert found == list(map(library(name, specials_as_text), ["", *texts]))
 
 
+def encoded(encoder, texts):
+    ids, lengths = encoder.encode(pa.array(texts))
+    return [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])]
+
+
+def test_words_are_encoded_without_a_python_call_each():
+    chance, encoder = random.Random(1), read_encoder(vocabulary_file())
+    text = " ".join("".join(chance.choices("abcdéfgh", k=7)) for _ in range(20_000))
+    with cProfile.Profile() as profile:
+        found = [encoded(encoder, [text]) for _ in range(2)]
+    assert found == [[library()(text)]] * 2 and pstats.Stats(profile).total_calls < 10_000
+
+
+def test_a_known_word_before_a_known_mark_is_not_asked_for_again(monkeypatch):
+    encoder, asked = read_encoder(vocabulary_file()), []
+    encoded(encoder, ["word café слово . ! ? ; 's"])
+    ask, text = encoder._ids, "word! café. café's слово? word;"
+    monkeypatch.setattr(encoder, "_ids", lambda texts: asked.extend(texts) or ask(texts))
+    assert encoded(encoder, [text]) == [library()(text)] and asked == []
+
+
+def test_every_mark_after_any_character_gives_the_ids_of_the_library():
+    texts = [f"{chr(code)}{mark}s" for code in range(0x500) for mark in string.punctuation]
+    assert encoded(read_encoder(vocabulary_file()), texts) == list(map(library(), texts))
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+@pytest.mark.parametrize("size", [1, 50, 5000])
+def test_a_full_memory_and_colliding_words_change_no_id(monkeypatch, size, colliding):
+    monkeypatch.setattr(encoders, "REMEMBERED_WORDS", size)
+    if colliding:
+        monkeypatch.setattr(encoders.arrays, "mix", np.zeros_like)
+    chance, encoder = random.Random(2), read_encoder(vocabulary_file())
+    alike = [head * count + tail for head in "a\0İ" for count in range(35) for tail in ("", "b")]
+    for _ in range(4):
+        texts = ["".join(chance.choices([*PIECES, *string.punctuation], k=6)) for _ in range(500)]
+        texts = chance.sample(texts + alike, len(texts + alike))
+        assert encoded(encoder, texts) == list(map(library(), texts))
+
+
 @pytest.fixture
 def written(spark, tmp_path, monkeypatch, scattered):
     """Odd documents in many small blocks, and their folder."""
