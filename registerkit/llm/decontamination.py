@@ -41,6 +41,7 @@ from registerkit.operators.relational import distinct_on, union_all
 BLOCK_BYTES = 1 << 23
 _BENCHMARK_BYTES = "sum(greatest(octet_length(text) + octet_length(answer), 100))"
 _QUERIES_AT_ONCE = 1024
+_PASSAGES_AT_ONCE = 384
 _LOOKUPS_AT_ONCE = 1 << 20
 # An item without an answer is taken as a text to be continued, and ends in its answer.
 _CLOSING_WORDS = 5
@@ -284,9 +285,12 @@ class _Search:
         """
         for first in range(0, len(self._queries), _QUERIES_AT_ONCE):
             some = slice(first, first + _QUERIES_AT_ONCE)
-            least = self._thresholds.cosine_share * self._lengths[some, None]
-            near = np.flatnonzero(self._directions[some] @ vectors.T >= least)
-            query, passage = np.divmod(near, max(len(vectors), 1))
+            least = self._thresholds.cosine_share * self._lengths[some]
+            near = np.empty((len(vectors), len(least)), bool)
+            for start in range(0, len(vectors), _PASSAGES_AT_ONCE):
+                part = slice(start, start + _PASSAGES_AT_ONCE)
+                np.greater_equal(vectors[part] @ self._directions[some].T, least, out=near[part])
+            passage, query = np.divmod(np.flatnonzero(near), len(least))
             pairs = np.sort(self._queries.text[some][query] << 32 | passage)
             yield np.stack(np.divmod(pairs[arrays.changes(pairs)], 1 << 32)[::-1])
 

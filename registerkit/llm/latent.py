@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from registerkit.llm import arrays, tasks
 from registerkit.llm.batches import Batches, sliced
 from registerkit.llm.words import split_terms
+from registerkit.session import scratch_scope
 
 TILE_WORDS = 16
 PASSAGE_WORDS = 2 * TILE_WORDS
@@ -27,8 +28,13 @@ SLOTS = 1 << 18
 _SPARE_DIMENSIONS = 16
 _POWER_STEPS = 2
 _BLOCK_BYTES = 1 << 21
+# A task shuffles a dense product however few rows it has. With so many rows for each number in that
+# product, it is about a tenth of the size of the rows.
+_ROWS_PER_NUMBER = 2
 # So many vectors are gathered at once, which keeps them in the processor's cache.
 _GATHERED_AT_ONCE = 512
+# A term that occurs once in so many tiles is multiplied faster as a dense column.
+_DENSE_FROM = 32
 
 _MATRIX_BLOCKS = pa.schema(dict.fromkeys(["columns", "values", "tiles", "scales"], pa.binary()))
 
@@ -93,15 +99,16 @@ class LatentSpace:
 
     def project(self, slots: np.ndarray) -> np.ndarray:
         """The latent vector of each row of slots."""
-        sums = np.zeros((len(slots), self.vectors.shape[1]), np.float32)
-        for terms in self.column[slots].T:
-            sums += self.vectors.take(terms, axis=0)
-        return sums
+        terms = self.column.take(slots)
+        known = terms != self.column[SLOTS]
+        sums = np.empty((len(slots), self.vectors.shape[1]), np.float32)
+        return _gathered_sums(self.vectors, terms.compress(known.ravel()), known.sum(axis=1), sums)
 
     def embed(self, passages: Passages) -> np.ndarray:
         """The latent vector of each passage."""
         tiles = self.project(passages.tiles)
-        return tiles[passages.tile] + tiles[passages.tile + 1]
+        tiles[:-1] += tiles[1:]
+        return tiles.take(passages.tile, axis=0)
 
 
 def term_weights(texts: DataFrame) -> TermWeights:
@@ -143,7 +150,12 @@ def fit_latent_space(
         return tasks.map_batches(source.select("text"), blocks, _MATRIX_BLOCKS)
 
     corpus, own = rows(texts, min(counts[-1] / fitted, 1) ** 0.5), rows(queries, 1.0)
-    basis = right_singular_vectors(tasks.settle(corpus.union(own)), len(terms), rank)
+    rows_per_task = _ROWS_PER_NUMBER * len(terms) * (rank + _SPARE_DIMENSIONS)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    waves = -(-(fitted + int(counts[-1])) // (rows_per_task * cores))
+    with scratch_scope(texts.sparkSession):
+        matrix = tasks.settle(corpus.union(own)).coalesce(waves * cores)
+        basis = right_singular_vectors(matrix, len(terms), rank)
     return LatentSpace(column, (basis * weights.idf[terms, None]).astype(np.float32))
 
 
@@ -203,35 +215,75 @@ def _unpack_block(block: dict[str, bytes]) -> tuple[np.ndarray, ...]:
 
 
 def _add_product(directions: np.ndarray, total: np.ndarray, blocks: pa.RecordBatch) -> None:
-    for columns, values, tiles, scales in map(_unpack_block, blocks.to_pylist()):
-        along = _gathered_sums(directions[columns] * values[:, None], tiles)
-        rows = along[:-1] + along[1:]
-        rows *= scales[:, None] ** 2
-        # Each tile gets back the two rows that it is part of.
-        along[0], along[-1] = rows[0], rows[-1]
-        np.add(rows[:-1], rows[1:], out=along[1:-1])
-
-        # Entries that occur equally often are summed together, as one rectangle of their tiles.
-        counts = np.bincount(tiles.ravel(), minlength=len(columns))
-        holders = np.argsort(tiles, axis=None, kind="stable") // TILE_WORDS
-        entries = np.flatnonzero(values)
-        entries = entries[np.argsort(counts[entries])]
-        firsts, counts = arrays.offsets_of(counts)[entries], counts[entries]
-        sums = np.empty((len(entries), total.shape[1]))
-        for start, size in zip(*arrays.runs(arrays.changes(counts))):
-            alike = slice(start, start + size)
-            picks = holders[firsts[alike, None] + np.arange(counts[start])]
-            sums[alike] = _gathered_sums(along, picks)
-        sums *= values[entries, None]
-        cells = columns[entries, None] * total.shape[1] + np.arange(total.shape[1])
-        np.add.at(total.ravel(), cells.ravel(), sums.ravel())
-
-
-def _gathered_sums(vectors: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """For each row of ``picks``, the sum of the vectors that it names."""
-    sums = np.empty((len(picks), vectors.shape[1]), vectors.dtype)
-    step = max(_GATHERED_AT_ONCE // picks.shape[1], 1)
-    for start in range(0, len(picks), step):
-        some = slice(start, start + step)
-        np.add.reduce(vectors.take(picks[some].T, axis=0), out=sums[some])
+    unpacked = list(map(_unpack_block, blocks.to_pylist()))
+    most_tiles = max((len(tiles) for _, _, tiles, _ in unpacked), default=0)
+    room = np.empty((most_tiles, total.shape[1]), np.float32)
+    for columns, values, tiles, scales in unpacked:
+        counts = np.bincount(tiles.ravel(), minlength=len(columns)) * (values != 0)
+        common = np.flatnonzero(counts > max(len(tiles) // _DENSE_FROM, 1))
+        dense, counts[common] = _dense_counts(tiles, common, len(columns)), 0
+        places = np.flatnonzero((counts > 0).take(tiles))
+        entries, holders = tiles.take(places), places // TILE_WORDS
+
+        vectors, along = directions.take(columns, axis=0), room[: len(tiles)]
+        vectors *= values[:, None]
+        _gathered_sums(vectors, entries, np.bincount(holders, minlength=len(tiles)), along)
+        dense_sums = _through_rows(along, dense, vectors[common], scales[:, None] ** 2)
+
+        sums = _gathered_sums(along, holders[np.argsort(entries, kind="stable")], counts, vectors)
+        sums[common] = dense_sums
+        sums *= values[:, None]
+        if (np.diff(columns) > 0).all():
+            for start in range(0, len(columns), _GATHERED_AT_ONCE):
+                some = slice(start, start + _GATHERED_AT_ONCE)
+                total[columns[some]] += sums[some]
+        else:
+            np.add.at(total, columns, sums)
+
+
+def _dense_counts(tiles: np.ndarray, entries: np.ndarray, width: int) -> np.ndarray:
+    """How often each tile has each of ``entries``, which are some of ``width`` in all."""
+    column = np.full(width, len(entries))
+    column[entries] = np.arange(len(entries))
+    counts, cells = np.zeros((len(tiles), len(entries) + 1), np.float32), column.take(tiles)
+    cells += np.arange(len(tiles))[:, None] * counts.shape[1]
+    np.add.at(counts.ravel(), cells.ravel(), np.float32(1))
+    return counts[:, :-1]
+
+
+def _through_rows(
+    tiles: np.ndarray, dense: np.ndarray, vectors: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Add ``dense @ vectors`` to the tiles, and replace each by the weighted sum of its two rows.
+
+    Returns ``dense.T @ tiles``. All three steps are done while a stretch of tiles is in the cache.
+    """
+    tiles[0] += dense[0] @ vectors
+    last, sums = 0, np.zeros_like(vectors)
+    for start in range(0, len(weights), _GATHERED_AT_ONCE):
+        stop = start + _GATHERED_AT_ONCE
+        some, counts = tiles[start : stop + 1], dense[start : stop + 1]
+        some[1:] += counts[1:] @ vectors
+        rows = some[:-1] + some[1:]
+        rows *= weights[start:stop]
+        some[0], last = last + rows[0], rows[-1]
+        np.add(rows[:-1], rows[1:], out=some[1:-1])
+        sums += counts[:-1].T @ some[:-1]
+    tiles[-1] = last
+    return sums + np.outer(dense[-1], last)
+
+
+def _gathered_sums(
+    vectors: np.ndarray, picks: np.ndarray, counts: np.ndarray, sums: np.ndarray
+) -> np.ndarray:
+    """Fill ``sums`` with those of the vectors that ``picks`` names, in runs of ``counts``."""
+    firsts, order = arrays.offsets_of(counts), arrays.sort_order(counts)
+    # Runs of one length are summed together, as one rectangle.
+    for start, size in zip(*arrays.runs(arrays.changes(counts[order]))):
+        alike, count = order[start : start + size], int(counts[order[start]])
+        rectangle = picks.take(firsts[alike] + np.arange(count)[:, None])
+        step = max(_GATHERED_AT_ONCE // max(count, 1), 1)
+        for first in range(0, size, step):
+            some = slice(first, first + step)
+            sums[alike[some]] = np.add.reduce(vectors.take(rectangle[:, some], axis=0))
     return sums

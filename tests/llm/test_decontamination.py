@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 
 from registerkit.llm import decontamination, latent
 from registerkit.llm.decontamination import Thresholds, common_subsequence, find_leaks
+from registerkit.session import shared_folder
 from tests.builders import frame, tuples
 from tests.llm.corpus import DOCS, documents, edited, prose
 
@@ -188,6 +190,27 @@ def test_every_passage_of_a_large_corpus_shapes_the_space(spark, monkeypatch):
     assert fitted == [300 * 100 + 1]
 
 
+def test_small_partitions_share_a_product_and_give_the_same_space(spark, configure, monkeypatch):
+    products, decompose = [], latent.right_singular_vectors
+
+    def counting(matrix, *shape):
+        products.append(matrix.rdd.getNumPartitions())
+        return decompose(matrix, *shape)
+
+    rows, items = paraphrased(random.Random(9))
+    docs, queries = documents(spark, rows).coalesce(1), frame(spark, items, ITEMS).coalesce(1)
+    weights, cores = latent.term_weights(docs), spark.sparkContext.defaultParallelism
+    scratch = set(Path(shared_folder(spark)).glob("scratch-*"))
+    whole = latent.fit_latent_space(docs, queries, weights, rank=4)
+
+    monkeypatch.setattr(latent, "right_singular_vectors", counting)
+    configure({"spark.sql.files.maxPartitionBytes": "64k"})
+    divided = latent.fit_latent_space(docs.repartition(3 * cores), queries, weights, rank=4)
+    assert products == [cores]
+    assert abs(divided.vectors) == pytest.approx(abs(whole.vectors), abs=1e-4)
+    assert set(Path(shared_folder(spark)).glob("scratch-*")) == scratch
+
+
 def test_compact_blocks_multiply_like_the_dense_matrix():
     chance = random.Random(8)
     texts = pa.array(["", "again " * 40, *(prose(chance, size) for size in (3, 16, 33, 400))])
@@ -207,3 +230,10 @@ def test_compact_blocks_multiply_like_the_dense_matrix():
         latent._add_product(directions, total, blocks)
     assert total[:-1] == pytest.approx(dense.T @ dense @ directions[:-1], abs=1e-5)
     assert not total[-1].any()
+
+
+@pytest.mark.parametrize("dense_from", [1, 8, 1000])
+def test_the_product_is_the_same_in_small_steps_and_with_any_dense_part(monkeypatch, dense_from):
+    monkeypatch.setattr(latent, "_GATHERED_AT_ONCE", 5)
+    monkeypatch.setattr(latent, "_DENSE_FROM", dense_from)
+    test_compact_blocks_multiply_like_the_dense_matrix()

@@ -1,5 +1,8 @@
 """How Spark runs the Python code of an operator."""
 
+import time
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,3 +31,21 @@ def test_sums_are_added_up_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(tasks, "SUMS_PER_TASK", 3)
     total = tasks.summed(spark.range(1001, numPartitions=11), add, (70_001,))
     assert (total[0], total[-1], total.sum()) == (501, 500, 1001)
+
+
+def test_a_sum_leaves_no_shuffle_files(spark):
+    def add(total, batch):
+        total += len(batch)
+
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    assert tasks.summed(spark.range(9, numPartitions=3), add, (2,)).tolist() == [9, 9]
+    # Spark deletes the files in the background.
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
